@@ -9,8 +9,8 @@ class Files:
     """The contents of one folder, addressed by names relative to it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.folder = folder
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(folder)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import once
+from gaugeline.functions.json_values import object_members
+from gaugeline.functions.payloads import ID_MEMBER
+
 # Reports quote this many characters of an answer; the logs keep all of it.
 EXCERPT_LENGTH = 500
 
@@ -38,3 +42,26 @@ def location_id(location: Column) -> Column:
     """The id in the brackets that end a Location header, without its quotes; else null."""
     bracketed = F.regexp_extract(location, r"\(([^)]+)\)\z", 1)
     return F.btrim(F.nullif(bracketed, F.lit("")), F.lit("'"))
+
+
+def with_entity_ids(responses: DataFrame) -> DataFrame:
+    """Add ``entity_id`` and its ``id_source``, whatever the status, unless the log has them.
+
+    The body's ``@iot.id`` comes first, then its ``id``, then the Location header. An empty id is
+    an answer too and does not fall through to the next source.
+    """
+    if {"entity_id", "id_source"} <= set(responses.columns):
+        return responses
+    members = F.col("_members")
+    sources = {
+        "iot_id": F.try_element_at(members, F.lit(ID_MEMBER)),
+        "id": F.try_element_at(members, F.lit("id")),
+        "location": location_id(F.col("location_header")),
+    }
+    names = [F.when(found.isNotNull(), name) for name, found in sources.items()]
+    return (
+        responses.withColumn("_members", once(object_members(F.col("response_text"))))
+        .withColumn("entity_id", F.coalesce(*sources.values()))
+        .withColumn("id_source", F.coalesce(*names, F.lit("none")))
+        .drop("_members")
+    )

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import let
 from gaugeline.functions.times import MICROS_PER_SECOND, from_epoch_micros, micros
 
 # JSON types by the first two letters of the SQL type that Spark infers for a value.
@@ -33,6 +34,8 @@ _ISO_TIME = (
     r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?\z"
 )
 
+_ZERO_OFFSET = r"Z|[+-]00:?00"
+
 # A Unix time of greater magnitude counts milliseconds instead of seconds.
 _LARGEST_UNIX_SECONDS = 20_000_000_000
 _EARLIEST_MICROS = micros(datetime.min - datetime(1970, 1, 1))
@@ -45,6 +48,11 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
 
 
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object, without looking at its members."""
     return value.try_cast("struct<member:variant>").isNotNull()
@@ -56,30 +64,38 @@ def object_members(text: Column) -> Column:
     The variant parser decides what is an object. ``from_json`` reads the values, because it
     keeps the digits of an integer of any length.
     """
-    members = F.when(is_object(F.try_parse_json(text)), F.from_json(text, "map<string,string>"))
+    # A failed parse is slow, so text that cannot be an object is not tried.
+    is_valid = text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
+    members = F.when(is_valid, F.from_json(text, "map<string,string>"))
     return F.map_filter(members, lambda _, value: value.isNotNull())
 
 
-def to_number(value: Column, kind: Column) -> Column:
+def to_text(value: Column) -> Column:
+    """A JSON string as it is, and the spelling of any other value but null."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def to_number(value: Column) -> Column:
     """A JSON number, boolean or decimal string as a double; null for anything else."""
-    text = value.try_cast("string")
-    return F.when(kind != "string", value.try_cast("double")).when(
-        text.rlike(_DECIMAL_NUMBER), text.try_cast("double")
-    )
+    is_decimal = to_text(value).rlike(_DECIMAL_NUMBER)
+    return F.when(~is_string(value) | is_decimal, F.try_variant_get(value, "$", "double"))
 
 
-def to_wall_clock(value: Column, kind: Column) -> Column:
+def to_wall_clock(value: Column) -> Column:
     """The wall clock of an ISO 8601 string or a Unix time, cut to microseconds; else null."""
-    written = F.regexp_extract(value.try_cast("string"), _ISO_TIME, 1).try_cast("timestamp_ntz")
-    return F.when(kind == "string", written).when(kind == "number", _unix_time(value))
+    written = F.regexp_extract(to_text(value), _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.when(is_string(value), written).when(json_type(value) == "number", _unix_time(value))
+
+
+def to_utc_offset(value: Column) -> Column:
+    """The offset of a valid time as ``Z`` or ``±HH:MM``; null if it has none."""
+    written = F.when(is_string(value), F.regexp_extract(to_text(value), _ISO_TIME, 2))
 
+    def normalised(offset: Column) -> Column:
+        with_colon = F.concat_ws(":", offset.substr(1, 3), offset.substr(-2, 2))
+        return F.when(offset.rlike(_ZERO_OFFSET), "Z").when(offset != "", with_colon)
 
-def to_utc_offset(value: Column, kind: Column) -> Column:
-    """The offset of a time as ``Z`` or ``±HH:MM``; null if it has none."""
-    written = F.regexp_extract(value.try_cast("string"), _ISO_TIME, 2)
-    with_colon = F.regexp_replace(written, r"\A([+-]\d\d)(\d\d)", "$1:$2")
-    offset = F.regexp_replace(with_colon, r"[+-]00:00", "Z")
-    return F.when(kind == "number", "Z").otherwise(F.nullif(offset, F.lit("")))
+    return let(written.otherwise("Z"), normalised)
 
 
 def _unix_time(value: Column) -> Column:

@@ -211,7 +211,7 @@ def paced_delivery(
     backlog = deliverable
     if attempts.exists():
         backlog = backlog.join(attempts.read().where(~is_pending), INPUT_ORDER, "anti")
-    slices = _slices(backlog, poster.connections * pacing.slice_rows)
+    slices = _slices(backlog, poster.connections, pacing.slice_rows)
     for part in slices:
         poster.post_by_batch(part, pacing=pacing)
         first_tries = attempts.read_newest().where("retry_no = 0")
@@ -234,10 +234,11 @@ def paced_delivery(
     )
 
 
-def _slices(backlog: DataFrame, rows_per_slice: int) -> list[DataFrame]:
-    count = math.ceil(backlog.count() / rows_per_slice)
+def _slices(backlog: DataFrame, connections: int, rows_per_connection: int) -> list[DataFrame]:
+    """Deal out stretches of consecutive rows, which needs no shuffle and keeps the files large."""
+    count = math.ceil(backlog.count() / (connections * rows_per_connection))
     if count <= 1:
         return [backlog]
-    number = F.pmod(F.xxhash64(*INPUT_ORDER), F.lit(count))
-    sliced = stage(backlog.withColumn("slice", number).hint("rebalance", "slice"), "slice")
+    stretch = F.floor(F.monotonically_increasing_id() / rows_per_connection)
+    sliced = stage(backlog.withColumn("slice", F.pmod(F.xxhash64(stretch), F.lit(count))), "slice")
     return [sliced.where(F.col("slice") == index) for index in range(count)]

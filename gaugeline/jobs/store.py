@@ -1,7 +1,7 @@
 """Keep the stored observations and their hourly means up to date as requests arrive.
 
-Both tables are kept by day. A merge rewrites only the days that the new readings fall on, and
-readers see either all of its changes to a table or none.
+Both tables are kept by day. An update rewrites only the days that the new readings fall on, and
+readers see either all of its changes or none.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.readings import INPUT_ORDER
+from gaugeline.functions.readings import INPUT_ORDER, instant
 from gaugeline.jobs.screening import screened
-from gaugeline.operators.points import POINT_KEY, clean, points
+from gaugeline.operators.points import POINT_KEY, clean, clean_series, points
 from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN, DailyTable, days_of, with_day
+from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
 
@@ -29,32 +29,54 @@ def merge_observation_store(archive: DataFrame, envelopes: DataFrame, out: Outpu
     The result is the whole store, with what this merge did to each row: ``inserted``, ``updated``
     or ``kept``.
     """
-    store = _open_store(archive, out)
-    days = _merge(store, _incoming_points(envelopes, out))
+    store = out.daily("observations")
+    if not store.exists():
+        store.replace_days(_stored_points(archive).withColumn("last_action", F.lit("kept")))
+
+    incoming = _incoming_points(envelopes, out)
+    days = days_of(incoming)
+    key = [*POINT_KEY, DAY_COLUMN]
+    old = store.read(days).select(*key, F.struct(*_CONTENT).alias("old"))
+    new = incoming.select(*key, F.struct(*_CONTENT).alias("new"))
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    merged = old.join(new, key, "full").withColumn("winner", F.coalesce("new", "old"))
+    store.replace_days(merged.select(*key, "winner.*", action.alias("last_action")))
+
     was_rewritten = F.col(DAY_COLUMN).cast("string").isin(days)
-    action = F.when(was_rewritten, F.col("last_action")).otherwise("kept")
-    return store.read().select(*POINT_KEY, *_CONTENT, action.alias("action"))
+    this_action = F.when(was_rewritten, F.col("last_action")).otherwise("kept")
+    return store.read().select(*POINT_KEY, *_CONTENT, this_action.alias("action"))
 
 
 def refresh_hourly_means(
     archive: DataFrame, envelopes: DataFrame, unit_rules: DataFrame, out: Output
 ) -> DataFrame:
-    """Merge the valid requests into the store and redo the hours of ``hourly_means`` they touch.
+    """Redo the hours of ``hourly_means`` that the valid requests touch; return them, old and new.
 
-    A correction can replace a point or spoil it, so a touched hour is recomputed from its points
-    rather than adjusted. The result has the figures of these hours before and after.
+    The table starts from ``archive``. A correction can replace a point or spoil it, so a touched
+    hour is recomputed from its points rather than adjusted. The points that came after the archive
+    are kept in ``later_points`` for the refreshes that follow.
     """
-    store = _open_store(archive, out)
-    hourly = out.daily("hourly_means")
+    hourly, later_points = out.daily("hourly_means"), out.daily("later_points")
     if not hourly.exists():
-        hourly.replace_days(with_day(hourly_means(clean(store.read(), unit_rules)), "hour_start"))
+        means = hourly_means(clean_series(archive, unit_rules).rows)
+        hourly.replace_days(with_day(means, "hour_start"))
 
-    incoming = _incoming_points(envelopes, out)
-    days = _merge(store, incoming)
-    touched = incoming.select("sensor_id", hour_start()).distinct()
-    affected = lookup(store.read(days).select("*", hour_start()), touched, _HOUR_KEY, ["instant"], "semi")
+    later = incoming = _incoming_points(envelopes, out)
+    days = days_of(incoming)
+    if later_points.exists():
+        later = _overlaid(later_points.read(days), incoming)
+    later_points.replace_days(later)
+
+    touched = stage(incoming.select("sensor_id", hour_start()).distinct())
+
+    def in_touched_hours(rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", hour_start())
+        return lookup(placed, touched, _HOUR_KEY, INPUT_ORDER, "semi").drop("hour_start")
+
+    archived = _stored_points(in_touched_hours(archive.withColumn("instant", instant())))
+    current = _overlaid(archived, in_touched_hours(later_points.read(days)))
     old = hourly.read(days).drop(DAY_COLUMN)
-    new = stage(hourly_means(clean(affected, unit_rules)))
+    new = stage(hourly_means(clean(current, unit_rules)))
     refreshed = old.join(touched, _HOUR_KEY, "anti").unionByName(new)
     hourly.replace_days(with_day(refreshed, "hour_start"), days)
     return (
@@ -64,13 +86,6 @@ def refresh_hourly_means(
     )
 
 
-def _open_store(archive: DataFrame, out: Output) -> DailyTable:
-    store = out.daily("observations")
-    if not store.exists():
-        store.replace_days(_stored_points(archive).withColumn("last_action", F.lit("kept")))
-    return store
-
-
 def _stored_points(readings: DataFrame) -> DataFrame:
     return with_day(points(readings).select(*POINT_KEY, *_CONTENT), "instant")
 
@@ -80,13 +95,5 @@ def _incoming_points(envelopes: DataFrame, out: Output) -> DataFrame:
         return stage(_stored_points(accepted_readings(checked)))
 
 
-def _merge(store: DailyTable, incoming: DataFrame) -> list[str]:
-    """Let the incoming points replace stored ones, and return the days that were rewritten."""
-    days = days_of(incoming)
-    key = [*POINT_KEY, DAY_COLUMN]
-    old = store.read(days).select(*key, F.struct(*_CONTENT).alias("old"))
-    new = incoming.select(*key, F.struct(*_CONTENT).alias("new"))
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    merged = old.join(new, key, "full").withColumn("winner", F.coalesce("new", "old"))
-    store.replace_days(merged.select(*key, "winner.*", action.alias("last_action")))
-    return days
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.join(newer, POINT_KEY, "anti").unionByName(newer)

@@ -9,50 +9,55 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import let, once
 from gaugeline.functions.payloads import record
+from gaugeline.operators.points import point_series
 from gaugeline.skew.lookup import lookup
+from gaugeline.skew.series import Fold
 from gaugeline.workspace import stage
 
 _KEYS = ["sensor_id", "unit"]
-_RESULT = [*_KEYS, "points", "kept", "rounds", "mean_value", "low_value", "high_value"]
 
 
 def clipped_sensor_ranges(
-    points: DataFrame, sigmas: float = 3.0, max_rounds: int = 10, longest_array: int = 100_000
+    readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 10, longest_array: int = 100_000
 ) -> DataFrame:
-    """Per sensor and unit, drop the values beyond ``sigmas`` standard deviations until none are.
+    """Per sensor and unit, drop the points beyond ``sigmas`` standard deviations until none are.
 
     A series of at most ``longest_array`` points goes through all rounds inside one row. Longer
     ones are clipped by one distributed aggregation per round, with the same result.
     """
-    values = stage(points.select(*_KEYS, "instant", "value"))
-    long_series = stage(
-        _describe(values, _KEYS).where(F.col("kept") > longest_array).withColumn("points", F.col("kept"))
-    )
-    short_values = lookup(values, long_series.select(_KEYS), _KEYS, ["instant"], "anti")
-    results = [_clip_in_arrays(short_values, sigmas, max_rounds)]
+    sized = point_series(readings).divided_by("unit").with_folds({}, {"points": Fold.count()})
+    values = stage(sized.rows.select(*_KEYS, "instant", "value", "points"))
+    is_long = F.col("points") > longest_array
+    ranges = _clip_in_arrays(values.where(~is_long), sigmas, max_rounds)
+    if values.where(is_long).isEmpty():
+        return ranges
+    return ranges.unionByName(_clip_by_aggregation(values.where(is_long), sigmas, max_rounds))
+
+
+def _clip_by_aggregation(values: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+    """What is left of a series is always a range of values, so its bounds are all the state."""
 
     def is_inlier(value: str) -> Column:
         return F.abs(F.col(value) - F.col("mean_value")) <= sigmas * F.col("deviation")
 
-    is_settled = (F.col("low_value") == F.col("high_value")) | (
-        is_inlier("low_value") & is_inlier("high_value")
-    )
-    for rounds in range(max_rounds + 1):
-        if long_series.isEmpty():
+    is_constant = F.col("low_value") == F.col("high_value")
+    is_settled = is_constant | (is_inlier("low_value") & is_inlier("high_value"))
+    state, finished = stage(_describe(values, 0)), []
+    for rounds in range(1, max_rounds + 1):
+        unsettled = state.where(~is_settled)
+        if unsettled.isEmpty():
             break
-        finished = long_series if rounds == max_rounds else long_series.where(is_settled)
-        results.append(finished.withColumn("rounds", F.lit(rounds)).select(_RESULT))
-        if rounds < max_rounds:
-            # What is left of a series is always a range of values, so its bounds are all the state.
-            active = lookup(values, long_series.where(~is_settled), _KEYS, ["instant"], "inner")
-            left = active.where("value BETWEEN low_value AND high_value").where(is_inlier("value"))
-            long_series = stage(_describe(left, [*_KEYS, "points"]))
-    return reduce(DataFrame.unionByName, results)
-
-
-def _describe(values: DataFrame, keys: list[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
+        finished.append(state.where(is_settled))
+        active = lookup(values, unsettled.drop("points"), _KEYS, ["instant"], "inner")
+        left = active.where("value BETWEEN low_value AND high_value").where(is_inlier("value"))
+        state = stage(_describe(left, rounds))
+    return reduce(DataFrame.unionByName, finished, state).drop("deviation")
+
+
+def _describe(values: DataFrame, rounds: int) -> DataFrame:
+    return values.groupBy(*_KEYS, "points").agg(
         F.count("*").alias("kept"),
+        F.lit(rounds).alias("rounds"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("deviation"),
         F.min("value").alias("low_value"),

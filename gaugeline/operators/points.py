@@ -16,14 +16,25 @@ from gaugeline.functions.readings import DEFAULT_QUALITY, INPUT_ORDER, has_finit
 from gaugeline.operators.validation import apply_defaults
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import last_rows
+from gaugeline.skew.series import Series
 
 POINT_KEY = ["sensor_id", "instant"]
 
 
 def points(readings: DataFrame) -> DataFrame:
     """The readings that are points, with their ``instant`` and their defaults filled in."""
-    finite = readings.where(has_finite_value()).withColumn("instant", instant())
-    return apply_defaults(last_rows(finite, POINT_KEY, INPUT_ORDER))
+    return apply_defaults(last_rows(_measurements(readings), POINT_KEY, INPUT_ORDER))
+
+
+def point_series(readings: DataFrame, key: str = "sensor_id", ties: Sequence[str] = ()) -> Series:
+    """The points in time order per sensor, or per a ``key`` that pools sensors, like a station.
+
+    Windows and aggregations by that key reuse the shuffle that finds the points. Pooled points of
+    one instant are sorted by ``ties``, which must be properties of the sensor, and by sensor id.
+    """
+    order = ["instant"] if key == "sensor_id" else ["instant", *ties, "sensor_id"]
+    series = Series.of_latest(_measurements(readings), [key], order, INPUT_ORDER)
+    return series.transform(apply_defaults)
 
 
 def with_rules(rows: DataFrame, unit_rules: DataFrame, how: str = "left") -> DataFrame:
@@ -50,9 +61,18 @@ def clean(all_points: DataFrame, unit_rules: DataFrame) -> DataFrame:
     return ruled.where(breached_side().isNull()).withColumn("base_value", base_value)
 
 
-def installed_points(
-    readings: DataFrame, installations: DataFrame, unit_rules: DataFrame, roles: Sequence[str]
-) -> DataFrame:
-    """The clean points of the sensors with these roles, with ``station_id`` and ``sensor_role``."""
+def clean_series(
+    readings: DataFrame, unit_rules: DataFrame, key: str = "sensor_id", ties: Sequence[str] = ()
+) -> Series:
+    """The clean points of ``point_series``."""
+    return point_series(readings, key, ties).transform(lambda rows: clean(rows, unit_rules))
+
+
+def of_roles(readings: DataFrame, installations: DataFrame, *roles: str) -> DataFrame:
+    """The readings of the sensors installed in these roles, with ``station_id`` and ``sensor_role``."""
     mounted = installations.where(F.col("sensor_role").isin(*roles))
-    return clean(points(lookup(readings, mounted, ["sensor_id"], INPUT_ORDER, "inner")), unit_rules)
+    return lookup(readings, mounted, ["sensor_id"], INPUT_ORDER, "inner")
+
+
+def _measurements(readings: DataFrame) -> DataFrame:
+    return readings.where(has_finite_value()).withColumn("instant", instant())

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import DAY, HOUR, MICROS_PER_SECOND, epoch_micros, micros
-from gaugeline.operators.points import installed_points
+from gaugeline.operators.points import clean_series, of_roles
 from gaugeline.operators.summaries import LONGEST_STEP, hour_start, steps, value_on_step
-from gaugeline.skew.series import Fold, Series
+from gaugeline.skew.series import Fold
 
 PUMP_ROLES = ["inlet", "outlet", "speed", "flow"]
 
@@ -24,17 +24,16 @@ def pump_operating_points(
     """
     role = F.col("sensor_role")
     others = [name for name in PUMP_ROLES if name != "flow"]
-    timeline = installed_points(readings, installations, unit_rules, PUMP_ROLES).withColumns(
-        {"is_flow": role == "flow", "age_us": -epoch_micros(F.col("instant"))}
-    )
+    mounted = of_roles(readings, installations, *PUMP_ROLES).withColumn("is_flow", role == "flow")
+    age_us = -epoch_micros(F.col("instant"))
     # The least of these is the newest point and, among simultaneous ones, that of the least sensor.
-    candidate = F.struct("age_us", "sensor_id", "base_value")
-    series = Series.of(timeline, ["station_id"], ["instant", "is_flow", "sensor_id"]).with_running(
+    candidate = F.struct(age_us.alias("age_us"), "sensor_id", "base_value")
+    series = clean_series(mounted, unit_rules, "station_id", ties=["is_flow"]).with_running(
         **{name: Fold.min(F.when(role == name, candidate)) for name in others}
     )
 
     def if_fresh(name: str) -> Column:
-        is_fresh = F.col(name)["age_us"] - F.col("age_us") <= micros(max_age)
+        is_fresh = F.col(name)["age_us"] - age_us <= micros(max_age)
         return F.when(is_fresh, F.col(name)["base_value"])
 
     return series.rows.where("is_flow").select(
@@ -54,12 +53,12 @@ def daily_pumped_volume(
     longest_step: timedelta = LONGEST_STEP,
 ) -> DataFrame:
     """The integral of each meter's flow per day, by trapezoids that are cut at midnight."""
-    flows = installed_points(readings, installations, unit_rules, ["flow"])
+    flows = clean_series(of_roles(readings, installations, "flow"), unit_rules)
     start, end, day = F.col("start_us"), F.col("end_us"), F.col("day")
     day_us = F.lit(micros(DAY))
     days = F.sequence(start - F.pmod(start, day_us), end - 1, day_us)
     pieces = (
-        steps(flows, ["sensor_id"])
+        steps(flows)
         .where(end - start <= micros(longest_step))
         .withColumn("day", F.explode(days))
     )
@@ -79,9 +78,9 @@ def pump_runs(
     longest_step: timedelta = LONGEST_STEP,
 ) -> DataFrame:
     """The stretches in which a pump turned, each ended by a ``stop``, by a ``gap`` or still ``open``."""
-    speeds = installed_points(readings, installations, unit_rules, ["speed"])
-    states = speeds.withColumn("is_running", F.col("base_value") > 0)
-    runs = Series.of(states, ["sensor_id"], ["instant"]).runs(
+    speeds = clean_series(of_roles(readings, installations, "speed"), unit_rules)
+    states = speeds.transform(lambda rows: rows.withColumn("is_running", F.col("base_value") > 0))
+    runs = states.runs(
         ["is_running", "station_id"],
         {"points": Fold.count(), "total_speed": Fold.sum(F.col("base_value"))},
         max_gap=longest_step,
@@ -104,7 +103,8 @@ def running_hours(
     readings: DataFrame, installations: DataFrame, unit_rules: DataFrame
 ) -> DataFrame:
     """The mean inlet, outlet, speed and flow of each hour in which a station's pump never stood."""
-    station_points = installed_points(readings, installations, unit_rules, PUMP_ROLES)
+    mounted = of_roles(readings, installations, *PUMP_ROLES)
+    station_points = clean_series(mounted, unit_rules, "station_id").rows
 
     def value_of(role: str) -> Column:
         return F.when(F.col("sensor_role") == role, F.col("base_value"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.answers import is_usable_id
+from gaugeline.functions.answers import is_usable_id, with_entity_ids
 from gaugeline.functions.json_values import object_members
 from gaugeline.functions.readings import INPUT_ORDER
-from gaugeline.operators.entity_ids import with_entity_ids
 from gaugeline.settings import DATASTREAM
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import last_rows
@@ -106,6 +105,7 @@ def registry_history(registry: DataFrame, responses: DataFrame) -> DataFrame:
     versions = (
         Series.of(assigned, ["sensor_id"], ["response_id"])
         .runs(["datastream_id"], {"first": Fold.min(F.struct("response_id", "responded_at"))})
+        .settled()
         .numbered("version_no")
         .with_neighbours(lambda window: {"valid_to": F.lead("first.responded_at").over(window)})
     )

@@ -79,7 +79,7 @@ def sensor_metadata_history(readings: DataFrame) -> DataFrame:
     metadata = ["sensor_name", "observed_property", "unit", "thing_name"]
     timed = readings.withColumns({"instant": instant(), "thing_name": thing_name()})
     series = Series.of(timed, ["sensor_id"], ["instant", *INPUT_ORDER])
-    versions = series.runs(metadata, {"readings": Fold.count()}).numbered("version_no")
+    versions = series.runs(metadata, {"readings": Fold.count()}).settled().numbered("version_no")
     return versions.rows.select(
         "sensor_id",
         "version_no",

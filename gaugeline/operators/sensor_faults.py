@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
 from gaugeline.functions.readings import DEFAULT_QUALITY
-from gaugeline.operators.points import breached_side, with_rules
-from gaugeline.skew.series import Fold, Series
+from gaugeline.operators.points import breached_side, point_series, with_rules
+from gaugeline.skew.series import Fold
 
 # Five standard deviations, in median absolute deviations of a normal distribution.
 SPIKE_THRESHOLD = 7.413
 
 
-def stuck_sensor_runs(points: DataFrame, min_points: int = 6) -> DataFrame:
+def stuck_sensor_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """Runs of one and the same value. Zero is exempt, because an idle pump reports it."""
-    runs = Series.of(points, ["sensor_id"], ["instant"]).runs(
+    runs = point_series(readings).runs(
         ["value"],
         {"points": Fold.count(), "flagged": Fold.count(F.col("quality") != DEFAULT_QUALITY)},
         keep=(F.col("points") >= min_points) & (F.col("value") != 0),
@@ -32,7 +32,7 @@ def stuck_sensor_runs(points: DataFrame, min_points: int = 6) -> DataFrame:
 
 
 def spike_points(
-    points: DataFrame, reach: int = 5, threshold: float = SPIKE_THRESHOLD
+    readings: DataFrame, reach: int = 5, threshold: float = SPIKE_THRESHOLD
 ) -> DataFrame:
     """Points far from the median of themselves and ``reach`` neighbours on either side.
 
@@ -43,7 +43,7 @@ def spike_points(
     def surroundings(window: WindowSpec) -> dict[str, Column]:
         return {"around": F.collect_list("value").over(window.rowsBetween(-reach, reach))}
 
-    series = Series.of(points, ["sensor_id", "unit"], ["instant"])
+    series = point_series(readings).divided_by("unit")
     windows = series.with_neighbours(surroundings, reach).rows.where(F.size("around") == width)
     median, spread = F.col("local_median"), F.col("local_spread")
     distances = F.array(*[F.abs(F.col("around")[index] - median) for index in range(width)])
@@ -55,11 +55,11 @@ def spike_points(
     )
 
 
-def range_excursions(points: DataFrame, unit_rules: DataFrame, min_points: int = 2) -> DataFrame:
+def range_excursions(readings: DataFrame, unit_rules: DataFrame, min_points: int = 2) -> DataFrame:
     """Episodes in which consecutive points lie beyond the same limit, and the point after each."""
     side = F.col("side")
-    sided = with_rules(points, unit_rules).withColumn("side", breached_side())
-    episodes = Series.of(sided, ["sensor_id"], ["instant"]).runs(
+    sided = with_rules(readings, unit_rules).withColumn("side", breached_side())
+    episodes = point_series(sided).runs(
         ["side", "rule_id", "unit"],
         {
             "points": Fold.count(),

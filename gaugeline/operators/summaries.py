@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import DEFAULT_QUALITY, INPUT_ORDER, phenomenon_time
-from gaugeline.functions.times import (
-    HOUR,
-    epoch_micros,
-    floor_time,
-    from_epoch_micros,
-    micros,
-)
+from gaugeline.functions.times import HOUR, epoch_micros, floor_time, from_epoch_micros, micros
+from gaugeline.operators.observations import resolve_datastreams
+from gaugeline.operators.points import clean_series, point_series
 from gaugeline.skew.ranking import top_rows
 from gaugeline.skew.series import Series
 
@@ -28,10 +23,11 @@ def hour_start() -> Column:
     return floor_time(F.col("instant"), HOUR).alias("hour_start")
 
 
-def latest_observations(mapped_points: DataFrame, count: int = 3) -> DataFrame:
+def latest_observations(readings: DataFrame, registry: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` newest points of each datastream, by time of measurement."""
+    pooled = point_series(resolve_datastreams(readings, registry), "datastream_id").rows
     newest_first = [F.desc(name) for name in ("instant", *INPUT_ORDER)]
-    return top_rows(mapped_points, ["datastream_id"], newest_first, count, "recency").select(
+    return top_rows(pooled, ["datastream_id"], newest_first, count, "recency").select(
         "datastream_id",
         "recency",
         "sensor_id",
@@ -43,12 +39,13 @@ def latest_observations(mapped_points: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def hourly_datastream_stats(mapped_points: DataFrame) -> DataFrame:
+def hourly_datastream_stats(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Statistics of the good points of each datastream, unit and hour."""
+    pooled = point_series(resolve_datastreams(readings, registry), "datastream_id").rows
     is_good = F.col("quality") == DEFAULT_QUALITY
     good_value = F.when(is_good, F.col("value"))
     good_position = F.when(is_good, F.struct("instant", *INPUT_ORDER))
-    return mapped_points.groupBy("datastream_id", "unit", hour_start()).agg(
+    return pooled.groupBy("datastream_id", "unit", hour_start()).agg(
         F.count("*").alias("points"),
         F.count_if(is_good).alias("good_points"),
         F.min(good_value).alias("min_value"),
@@ -66,8 +63,9 @@ def hourly_means(clean_points: DataFrame) -> DataFrame:
     )
 
 
-def thing_property_rollup(clean_points: DataFrame) -> DataFrame:
+def thing_property_rollup(readings: DataFrame, unit_rules: DataFrame) -> DataFrame:
     """Statistics of each property in its base unit by asset and day, with all subtotals."""
+    clean_points = clean_series(readings, unit_rules).rows
     quantity = ["observed_property", "base_unit"]
     day = F.col("instant").cast("date").alias("utc_day")
     # The four grains multiply their input, so they start from one row per sensor and day.
@@ -93,20 +91,20 @@ def thing_property_rollup(clean_points: DataFrame) -> DataFrame:
     ).select(*quantity, "grain", *details[0], *figures)
 
 
-def steps(clean_points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def steps(series: Series) -> DataFrame:
     """Add each point's step to the next of its series.
 
     The step runs from ``start_us`` to ``end_us``, in microseconds since 1970, and from
     ``base_value`` to ``next_value``. The last point of a series has nulls for its end.
     """
-    series = Series.of(clean_points, keys, ["instant"]).with_neighbours(
+    stepped = series.with_neighbours(
         lambda window: {
             "start_us": epoch_micros(F.col("instant")),
             "end_us": epoch_micros(F.lead("instant").over(window)),
             "next_value": F.lead("base_value").over(window),
         }
     )
-    return series.rows
+    return stepped.rows
 
 
 def value_on_step(time_us: Column) -> Column:
@@ -116,7 +114,8 @@ def value_on_step(time_us: Column) -> Column:
 
 
 def resample_series(
-    clean_points: DataFrame,
+    readings: DataFrame,
+    unit_rules: DataFrame,
     grid: timedelta = timedelta(minutes=15),
     longest_step: timedelta = LONGEST_STEP,
 ) -> DataFrame:
@@ -127,7 +126,7 @@ def resample_series(
     width = F.lit(micros(grid)).cast("long")
     ticks = F.sequence(start - F.pmod(start, width), last_time, width)
     return (
-        steps(clean_points, ["sensor_id", "base_unit"])
+        steps(clean_series(readings, unit_rules).divided_by("base_unit"))
         .withColumn("tick", F.explode(ticks))
         .where(tick >= start)
         .select(

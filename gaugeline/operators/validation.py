@@ -6,14 +6,19 @@ therefore needs no shuffle, and the same code serves tables and streams.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
 from gaugeline.functions.json_values import (
     is_object,
+    is_string,
     json_type,
     to_number,
+    to_text,
     to_utc_offset,
     to_wall_clock,
 )
@@ -54,7 +59,7 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
     ``body``. The functions below take the result; cache it if more than one of them is used.
     """
     raw_fields = ",".join(f"{name}:variant" for name in FIELD_TYPES)
-    readings = F.transform(F.transform(_elements(f"struct<{raw_fields}>"), _typed), _judged)
+    readings = F.transform(F.transform(_elements(f"struct<{raw_fields}>"), _converted), _judged)
     valid = F.coalesce(F.forall("readings", is_sound), F.lit(False))
     return (
         envelopes.withColumn("readings", once(readings))
@@ -125,39 +130,42 @@ def _elements(element_type: str) -> Column:
     return F.try_variant_get(F.try_parse_json("body"), "$.readings", f"array<{element_type}>")
 
 
-def _typed(raw: Column) -> Column:
-    """Convert the fields of an element. A field that cannot be converted becomes null."""
-    kinds = {name: json_type(raw[name]) for name in FIELD_TYPES}
+def _converted(raw: Column) -> Column:
+    """An element with its value and time converted, or null where that is not possible."""
+    return record(raw=raw, value=to_number(raw["value"]), timestamp=to_wall_clock(raw["timestamp"]))
+
+
+def _judged(element: Column) -> Column:
+    """The typed fields of a converted element and its faults."""
+    raw = element["raw"]
+    usable = {name: is_string(raw[name]) for name in SENSOR_FIELDS}
+    usable |= {"value": is_finite(element["value"]), "timestamp": element["timestamp"].isNotNull()}
+    usable |= {name: raw[name].isNull() | is_string(raw[name]) for name in OPTIONAL_FIELDS}
+    failures = [F.when(usable[name], None).otherwise(_fault(name, raw[name])) for name in usable]
+    faults = (
+        F.when(reduce(operator.and_, usable.values()), F.array())
+        .when(raw.isNull(), F.array(record(field="reading", reason="not_object")))
+        .otherwise(F.array_compact(F.array(*failures)))
+    )
     return record(
-        kinds=F.when(raw.isNotNull(), record(**kinds)),
-        **{name: raw[name].try_cast("string") for name in [*SENSOR_FIELDS, *OPTIONAL_FIELDS]},
-        value=to_number(raw["value"], kinds["value"]),
-        event_time=to_wall_clock(raw["timestamp"], kinds["timestamp"]),
-        utc_offset=to_utc_offset(raw["timestamp"], kinds["timestamp"]),
+        **{name: to_text(raw[name]) for name in [*SENSOR_FIELDS, *OPTIONAL_FIELDS]},
+        value=element["value"],
+        event_time=element["timestamp"],
+        utc_offset=to_utc_offset(raw["timestamp"]),
+        faults=faults,
     )
 
 
-def _judged(typed: Column) -> Column:
-    """List the faults of a converted element beside its fields."""
-    unusable = {
-        "value": typed["value"].isNull() | ~is_finite(typed["value"]),
-        "timestamp": typed["event_time"].isNull(),
-    }
-    verdicts = []
-    for name, accepted in FIELD_TYPES.items():
-        kind = typed["kinds"][name]
-        bad_value = F.when(unusable[name], "bad_value") if name in unusable else None
-        reason = (
-            F.when(kind.isin(accepted), bad_value)
-            .when(kind.isNull(), None if name in OPTIONAL_FIELDS else "missing")
-            .when(kind == "null", "null")
-            .otherwise("wrong_type")
-        )
-        verdicts.append(record(field=name, reason=reason))
-    faults = F.when(
-        typed["kinds"].isNull(), F.array(record(field="reading", reason="not_object"))
-    ).otherwise(F.filter(F.array(*verdicts), lambda verdict: verdict["reason"].isNotNull()))
-    return record(**{name: typed[name] for name in _READING_COLUMNS}, faults=faults)
+def _fault(name: str, value: Column) -> Column:
+    """Why a field is not usable."""
+    kind = json_type(value)
+    reason = (
+        F.when(value.isNull(), "missing")
+        .when(kind == "null", "null")
+        .when(kind.isin(FIELD_TYPES[name]), "bad_value")
+        .otherwise("wrong_type")
+    )
+    return record(field=name, reason=reason)
 
 
 def _envelope_fault() -> Column:

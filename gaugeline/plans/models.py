@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.models import drift, forecast, profiles, quality, stations
-from gaugeline.operators.points import installed_points
+from gaugeline.operators.points import clean_series, of_roles
 from gaugeline.operators.pumps import running_hours
 from gaugeline.operators.summaries import hourly_means
 from gaugeline.sinks.output import Output
@@ -84,4 +84,5 @@ def _running_hours(tables: Tables) -> DataFrame:
 
 
 def _flow_points(tables: Tables) -> DataFrame:
-    return installed_points(tables.readings, tables.installations, tables.unit_rules, ["flow"])
+    flows = of_roles(tables.readings, tables.installations, "flow")
+    return clean_series(flows, tables.unit_rules).rows

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.jobs import screening
 from gaugeline.operators import clipping, data_checks, repeats, sensor_faults
-from gaugeline.operators.points import points
 from gaugeline.sinks.output import Output
 from gaugeline.sources.tables import Tables
 
@@ -57,20 +56,20 @@ def repeated_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the periods in which a sensor froze on one value."""
-    return sensor_faults.stuck_sensor_runs(points(Tables(spark, folder).readings))
+    return sensor_faults.stuck_sensor_runs(Tables(spark, folder).readings)
 
 
 def spike_points(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the single values that stand far out from those around them."""
-    return sensor_faults.spike_points(points(Tables(spark, folder).readings))
+    return sensor_faults.spike_points(Tables(spark, folder).readings)
 
 
 def range_excursions(spark: SparkSession, folder: str) -> DataFrame:
     """Gather consecutive out-of-range values into episodes, with worst value and recovery."""
     tables = Tables(spark, folder)
-    return sensor_faults.range_excursions(points(tables.readings), tables.unit_rules)
+    return sensor_faults.range_excursions(tables.readings, tables.unit_rules)
 
 
 def clipped_sensor_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Work out each sensor's usual range by dropping its outliers until none are left."""
-    return clipping.clipped_sensor_ranges(points(Tables(spark, folder).readings))
+    return clipping.clipped_sensor_ranges(Tables(spark, folder).readings)

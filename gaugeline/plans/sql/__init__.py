@@ -7,15 +7,30 @@ against them. ``<plan>.sql`` may use the named subqueries in ``terms/`` like tab
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
 def statements() -> dict[str, str]:
     """The complete statement of each plan that has one."""
+    return {name: with_terms(text) for name, text in _read(".").items()}
+
+
+def with_terms(statement: str) -> str:
+    """The statement preceded by the definitions of the terms that it uses."""
     terms = _read("terms")
-    return {name: _with_terms(text, terms) for name, text in _read(".").items()}
+
+    def used_by(sql: str) -> list[str]:
+        named = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in terms]
+        return [term for name in named for term in (*used_by(terms[name]), name)]
+
+    definitions = [f"{name} AS (\n{terms[name]})" for name in dict.fromkeys(used_by(statement))]
+    if not definitions:
+        return statement
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
 
 
+@cache
 def _read(folder: str) -> dict[str, str]:
     entries = sorted(files(__name__).joinpath(folder).iterdir(), key=lambda entry: entry.name)
     return {
@@ -23,14 +38,3 @@ def _read(folder: str) -> dict[str, str]:
         for entry in entries
         if entry.name.endswith(".sql")
     }
-
-
-def _with_terms(text: str, terms: dict[str, str]) -> str:
-    def used_by(sql: str) -> list[str]:
-        named = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in terms]
-        return [term for name in named for term in (*used_by(terms[name]), name)]
-
-    definitions = [f"{name} AS (\n{terms[name]})" for name in dict.fromkeys(used_by(text))]
-    if not definitions:
-        return text
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})"

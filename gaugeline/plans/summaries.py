@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import store
 from gaugeline.operators import estimates, pumps, summaries
-from gaugeline.operators.observations import resolve_datastreams
-from gaugeline.operators.points import clean, points
 from gaugeline.sinks.output import Output
 from gaugeline.sources.tables import Tables
 
 
 def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Give the three newest observations of every datastream."""
-    return summaries.latest_observations(_mapped_points(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    return summaries.latest_observations(tables.readings, tables.registry)
 
 
 def hourly_datastream_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write hourly statistics of every datastream, for charts and for keeping."""
-    stats = summaries.hourly_datastream_stats(_mapped_points(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    stats = summaries.hourly_datastream_stats(tables.readings, tables.registry)
     return Output.at(spark, out).publish("hourly_stats", stats)
 
 
@@ -33,12 +33,14 @@ def refresh_hourly_means(spark: SparkSession, folder: str, out: str | None = Non
 
 def thing_property_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the assets in common units, by property and day and with subtotals."""
-    return summaries.thing_property_rollup(_clean_points(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    return summaries.thing_property_rollup(tables.readings, tables.unit_rules)
 
 
 def resample_series(spark: SparkSession, folder: str) -> DataFrame:
     """Put every sensor's series on a quarter-hour grid, in base units."""
-    return summaries.resample_series(_clean_points(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    return summaries.resample_series(tables.readings, tables.unit_rules)
 
 
 def pump_operating_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +81,3 @@ def approx_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 def approx_chatty_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the sensors that send a hundredth or more of a day's readings."""
     return estimates.chatty_sensors(Tables(spark, folder).readings)
-
-
-def _mapped_points(tables: Tables) -> DataFrame:
-    return points(resolve_datastreams(tables.readings, tables.registry))
-
-
-def _clean_points(tables: Tables) -> DataFrame:
-    return clean(points(tables.readings), tables.unit_rules)

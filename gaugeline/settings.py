@@ -25,7 +25,7 @@ class Settings:
     auth_token: str = field(default="", repr=False)
     timeout_s: float = 15.0
     connections: int | None = None
-    wave_rows: int = 250_000
+    wave_rows: int = 100_000
 
     things_path: str = "/Things"
     sensors_path: str = "/Sensors"

@@ -19,7 +19,7 @@ from gaugeline.sinks.transport import Answer, HttpTransport, Transport
 SETTINGS = Settings(base_url="https://store.example/v1")
 
 # The stand-in answers at once and its outages are over after a few tries.
-PACING = Pacing(posts_per_second=500_000, first_pause_s=0.001)
+PACING = Pacing(posts_per_second=2_000_000, first_pause_s=0.001)
 
 _CREATED = Answer(201)
 _FAILED = Answer(500, text="error")

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 import gaugeline
+from gaugeline.functions.answers import with_entity_ids
 from gaugeline.functions.payloads import SENSOR_FIELDS, json_body, live_observation
 from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import add_micros
@@ -127,7 +128,7 @@ class ObservationPoster(_Poster):
         if not backlog.is_split:
             self._post(readings.repartition(self.connections, "sensor_id"))
             return
-        waves = stage(backlog.segments("wave"), partition_by="wave")
+        waves = stage(backlog.in_waves("wave"), partition_by="wave")
         for number in range(waves.agg(F.max("wave")).first()[0] + 1):
             wave = waves.where(F.col("wave") == number)
             self._post(wave.repartition(self.connections, "sensor_id"))
@@ -151,7 +152,7 @@ class ObservationPoster(_Poster):
 
 
 class EntityPoster(_Poster):
-    """Creates entities. The log has the columns of ``entity_responses``."""
+    """Creates entities. The log has the columns of ``entity_responses`` and each answer's id."""
 
     def post(
         self, entities: DataFrame, url: Column, body: Column, also_log: Sequence[str] = ()
@@ -164,6 +165,6 @@ class EntityPoster(_Poster):
         order = [*INPUT_ORDER, "kind"]
         lanes = entities.repartitionByRange(self.connections, *order).sortWithinPartitions(*order)
         requests = lanes.withColumns({"url": url, "body": body})
-        answers = self._answers(requests, [*order, "local_key", *also_log])
+        answers = with_entity_ids(self._answers(requests, [*order, "local_key", *also_log]))
         responded_at = add_micros(F.col("sent_at"), F.col("latency_ms").cast("long") * 1000)
         self._commit(answers.withColumn("responded_at", responded_at).drop("sent_at", "retry_no"))

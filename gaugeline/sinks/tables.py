@@ -87,10 +87,7 @@ class _CommittedFolder:
         taken = [name.removeprefix(_COMMIT_PREFIX).partition("-")[0] for name in self._folders()]
         commit = f"{_COMMIT_PREFIX}{int(max(taken, default=0)) + 1:08d}"
         commit += f"-{tag}" if tag else ""
-        writer = rows.write
-        if self._by_day:
-            # A rebalance gathers each day into few files and still splits a large day over tasks.
-            writer = rows.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN)
+        writer = rows.write.partitionBy(DAY_COLUMN) if self._by_day else rows.write
         writer.save(f"{self.path}/{commit}", self._format, **_FORMAT_OPTIONS[self._format])
         for day in days:
             self._files.make_folder(f"{commit}/{_DAY_PREFIX}{day}")

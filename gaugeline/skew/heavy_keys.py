@@ -18,6 +18,7 @@ CUTS = "_cuts"
 _PIECES_PER_PARTITION = 8
 _SAMPLES_PER_PIECE = 16
 _FEWEST_PIECES = 4
+_CUTS_PER_EXPECTED_PIECE = 2
 
 
 def smallest_piece(spark: SparkSession) -> int:
@@ -30,11 +31,17 @@ class HeavyKeys:
     """For each heavy key, the ascending positions that cut its rows into even pieces.
 
     The table is bounded by the number of shuffle partitions, not by the data, so it is broadcast.
+    ``longest_pieces`` is about how many pieces the heaviest key has.
     """
 
     table: DataFrame
     keys: list[str]
-    most_cuts: int
+    longest_pieces: int
+
+    @property
+    def most_cuts(self) -> int:
+        """No key has more cuts than this."""
+        return _CUTS_PER_EXPECTED_PIECE * self.longest_pieces
 
     def attach(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add a value computed from the key's cuts; it is null for keys that are not heavy."""
@@ -43,15 +50,23 @@ class HeavyKeys:
             return rows.withColumn(name, values.scalar())
         return rows.join(F.broadcast(values), self.keys, "left")
 
+    def has_heavy_position(self) -> bool:
+        """Whether the rows at a single position fill a piece, so that no cut can part them."""
+        return not self.table.where(F.size(F.array_distinct(CUTS)) < F.size(CUTS)).isEmpty()
+
 
 def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    row_id: Sequence[str] | None = None,
+    piece_rows: int | None = None,
 ) -> HeavyKeys | None:
     """Look for keys that would fill half of an average shuffle partition or more.
 
-    This runs one job over the ``keys`` and ``order`` columns, which together should identify a
-    row. It decides from a hash sample. The sample only steers where rows go, never what a query
-    returns.
+    This runs one job over the named columns. It samples by a hash of ``row_id``, the columns that
+    identify a row, which are by default the keys and the order. The sample only steers where rows
+    go, never what a query returns.
     """
     spark = rows.sparkSession
     piece_rows = piece_rows or smallest_piece(spark)
@@ -59,24 +74,26 @@ def find_heavy_keys(
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     rate = piece_rows // stride
 
-    def one_in(share: int) -> Column:
-        return F.xxhash64(*keys, *order) % share == 0
-
-    with cached(rows.select(*keys, *order).where(one_in(rate))) as sample:
+    draw = F.col("draw")
+    drawn = rows.select(
+        *keys,
+        F.struct(*order).alias("position"),
+        F.xxhash64(*(row_id or [*keys, *order])).alias("draw"),
+    )
+    with cached(drawn.where(draw % rate == 0)) as sample:
         total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         thinning = (total or 0) // (most_pieces * stride) + 1
         pieces = (largest or 0) // (thinning * stride)
         if pieces < _FEWEST_PIECES:
             return None
-        most_cuts = 2 * pieces
-        cuts = F.filter("marks", lambda _, index: (index + 1) % stride == 0)
+        cuts = F.filter("marks.position", lambda _, index: (index + 1) % stride == 0)
         table = (
-            sample.where(one_in(rate * thinning))
+            sample.where(draw % (rate * thinning) == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("marks"))
-            .select(*keys, F.slice(cuts, 1, most_cuts).alias(CUTS))
+            .agg(F.sort_array(F.collect_set(F.struct("position", "draw"))).alias("marks"))
+            .select(*keys, F.slice(cuts, 1, _CUTS_PER_EXPECTED_PIECE * pieces).alias(CUTS))
             .where(F.size(CUTS) >= _FEWEST_PIECES - 1)
             .orderBy(F.size(CUTS).desc())
             .limit(most_pieces)
         )
-        return HeavyKeys(stage(table), list(keys), most_cuts)
+        return HeavyKeys(stage(table), list(keys), pieces)

@@ -8,15 +8,19 @@ the plain window is what runs when no key is heavy.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
 from gaugeline.skew.heavy_keys import CUTS, HeavyKeys, find_heavy_keys
+from gaugeline.skew.ranking import last_rows
+from gaugeline.workspace import stage
 
 # Counts from 0 within a heavy key and is null for all other keys.
 _SEGMENT = "_segment"
@@ -54,7 +58,7 @@ class Series:
     _rows: DataFrame
     keys: list[str]
     order: list[str]
-    is_split: bool
+    _most_segments: int
 
     @classmethod
     def of(
@@ -65,20 +69,64 @@ class Series:
         piece_rows: int | None = None,
     ) -> Series:
         """Look for heavy keys, which takes one narrow job, and cut them into segments."""
-        heavy = find_heavy_keys(rows, keys, order, piece_rows)
+        return cls._cut(rows, keys, order, find_heavy_keys(rows, keys, order, piece_rows=piece_rows))
+
+    @classmethod
+    def of_latest(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str]
+    ) -> Series:
+        """Like ``of``, but of rows that tie only the one with the greatest ``version`` stays.
+
+        The ties are resolved within the shuffle that the series needs anyway. Only a heavy group
+        of ties costs a shuffle of its own, before which it is reduced.
+        """
+        heavy = find_heavy_keys(rows, keys, order, row_id=version)
+        if heavy and heavy.has_heavy_position():
+            return cls.of(last_rows(rows, [*keys, *order], version), keys, order)
+        series = cls._cut(rows, keys, order, heavy)
+        window = replace(series, order=[*order, *version])._segment_window()
+        ties = [F.lead(name).over(window).eqNullSafe(F.col(name)) for name in order]
+        marked = series._rows.withColumn("_is_replaced", reduce(operator.and_, ties))
+        return replace(series, _rows=marked.where("NOT _is_replaced").drop("_is_replaced"))
+
+    @classmethod
+    def _cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None
+    ) -> Series:
         if heavy:
             rows = _with_segments(rows, heavy, F.struct(*order))
-        return cls(rows, list(keys), list(order), heavy is not None)
+        return cls(rows, list(keys), list(order), heavy.longest_pieces if heavy else 1)
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any key is heavy."""
+        return self._most_segments > 1
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns that were added to them."""
         return self._rows.drop(_SEGMENT)
 
-    def segments(self, name: str) -> DataFrame:
-        """The rows with the number of their segment, which never falls along a key's order."""
-        number = F.coalesce(_SEGMENT, F.lit(0)) if self.is_split else F.lit(0)
-        return self._rows.withColumn(name, number).drop(_SEGMENT)
+    def in_waves(self, name: str) -> DataFrame:
+        """The rows with a wave number from 0 that never falls along a key's order.
+
+        A heavy key has one segment in each wave, and all other keys are dealt out evenly.
+        """
+        dealt = F.pmod(F.xxhash64(*self.keys), F.lit(self._most_segments)).cast("int")
+        wave = F.coalesce(_SEGMENT, dealt) if self.is_split else dealt
+        return self._rows.withColumn(name, wave).drop(_SEGMENT)
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
+        """Filter the rows or add columns to them. ``change`` must keep all columns that it gets."""
+        return replace(self, _rows=change(self._rows))
+
+    def divided_by(self, *keys: str) -> Series:
+        """Divide each key's rows by further keys, which needs no new shuffle."""
+        return replace(self, keys=[*self.keys, *keys])
+
+    def settled(self) -> Series:
+        """Stage a split series, because the repair of its seams reads it a second time."""
+        return self.transform(stage) if self.is_split else self
 
     def with_neighbours(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int = 1
@@ -102,27 +150,44 @@ class Series:
         rows = inner.where("NOT _edge").unionByName(seams.where("_edge"))
         return replace(self, _rows=rows.drop("_edge"))
 
-    def with_running(self, **folds: Fold) -> Series:
-        """Add aggregates over the key's rows up to and including each row."""
-        rows = self._with_folds(folds, Window.currentRow)
-        if self.is_split:
-            rows = self._with_carried(rows, folds, last_segment=-1).withColumns(
-                {
-                    name: fold.combine(F.col("_carried")[name], F.col(name))
-                    for name, fold in folds.items()
-                }
-            )
-        return replace(self, _rows=rows.drop("_carried"))
+    def with_folds(self, running: Mapping[str, Fold], whole: Mapping[str, Fold]) -> Series:
+        """Add aggregates over the key's rows: ``running`` up to and with each row, ``whole`` over all.
 
-    def with_totals(self, **folds: Fold) -> Series:
-        """Add aggregates over all of the key's rows."""
-        rows = self._with_folds(folds, Window.unboundedFollowing)
-        if self.is_split:
-            rows = self._with_carried(rows, folds, Window.unboundedFollowing).withColumns(
-                {name: F.coalesce(F.col("_carried")[name], name) for name in folds}
-            )
+        Each segment is folded by itself and then takes in the totals of the key's other segments.
+        """
+        folds = {**running, **whole}
+
+        def frame(window: WindowSpec, name: str, running_end: int) -> WindowSpec:
+            end = running_end if name in running else Window.unboundedFollowing
+            return window.rowsBetween(Window.unboundedPreceding, end)
+
+        rows = self._rows.withColumns(
+            {
+                name: fold.aggregate(fold.value).over(frame(self._segment_window(), name, 0))
+                for name, fold in folds.items()
+            }
+        )
+        if not self.is_split:
+            return replace(self, _rows=rows)
+
+        segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
+        across = [f.aggregate(name).over(frame(segments, name, -1)).alias(name) for name, f in folds.items()]
+        totals = (
+            self._heavy_rows()
+            .groupBy(*self.keys, _SEGMENT)
+            .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+            .select(*self.keys, _SEGMENT, F.struct(*across).alias("_carried"))
+        )
+        carried = F.col("_carried")
+        combined = {name: fold.combine(carried[name], F.col(name)) for name, fold in running.items()}
+        combined |= {name: F.coalesce(carried[name], name) for name in whole}
+        rows = rows.join(totals, [*self.keys, _SEGMENT], "left").withColumns(combined)
         return replace(self, _rows=rows.drop("_carried"))
 
+    def with_running(self, **folds: Fold) -> Series:
+        """Add aggregates over the key's rows up to and including each row."""
+        return self.with_folds(folds, {})
+
     def numbered(self, name: str) -> Series:
         """Number each key's rows from 1."""
         return self.with_running(**{name: Fold.count()})
@@ -172,28 +237,6 @@ class Series:
         )
         return replace(self, _rows=runs.where(keep).drop("_lane"))
 
-    def _with_folds(self, folds: Mapping[str, Fold], last_row: int) -> DataFrame:
-        """Fold each segment from its start to ``last_row``, counted from the current row."""
-        frame = self._segment_window().rowsBetween(Window.unboundedPreceding, last_row)
-        return self._rows.withColumns(
-            {name: fold.aggregate(fold.value).over(frame) for name, fold in folds.items()}
-        )
-
-    def _with_carried(
-        self, rows: DataFrame, folds: Mapping[str, Fold], last_segment: int
-    ) -> DataFrame:
-        """Join the folds of a heavy key's segments up to ``last_segment``, counted from the own."""
-        frame = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        frame = frame.rowsBetween(Window.unboundedPreceding, last_segment)
-        across = [fold.aggregate(name).over(frame).alias(name) for name, fold in folds.items()]
-        carried = (
-            self._heavy_rows()
-            .groupBy(*self.keys, _SEGMENT)
-            .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-            .select(*self.keys, _SEGMENT, F.struct(*across).alias("_carried"))
-        )
-        return rows.join(carried, [*self.keys, _SEGMENT], "left")
-
     def _join_runs(
         self,
         parts: DataFrame,

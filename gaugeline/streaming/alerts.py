@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.functions.payloads import record
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
+from gaugeline.functions.times import micros, micros_between
 from gaugeline.operators.points import breached_limit, breached_side, with_rules
 from gaugeline.sinks.output import Output
 from gaugeline.skew.lookup import lookup
@@ -18,7 +20,7 @@ from gaugeline.streaming.runner import for_each_batch
 from gaugeline.workspace import cached, stage
 
 QUIET_PERIOD = timedelta(hours=6)
-BREACHES_PER_PASS = 1_000
+BREACHES_PER_PERIOD = 1_000
 
 _ARRIVAL_ORDER = ["received_at", *INPUT_ORDER]
 _DETAILS = ["value", "unit", "side", "limit_value"]
@@ -56,42 +58,57 @@ def raise_alerts(
     breaches: DataFrame,
     last_alerts: DataFrame | None,
     quiet: timedelta = QUIET_PERIOD,
-    per_pass: int = BREACHES_PER_PASS,
+    per_period: int = BREACHES_PER_PERIOD,
 ) -> DataFrame:
     """The breaches that raise an alert, given each sensor's ``last_alert`` before them.
 
-    Each alert depends on the one before it. A pass walks the first ``per_pass`` breaches of every
-    sensor that lie beyond its quiet period, and sensors with more go into another pass. Every pass
-    gains at least one quiet period, so a micro-batch shorter than that needs two at most.
+    Each alert depends on the one before it, yet a busy sensor's breaches must not meet in one task.
+    Its alerts follow each other closely by the quiet period, so a pass walks only the first
+    ``per_period`` breaches of each such period after the last alert. Where those do not settle a
+    period, the walk stops and another pass goes on from the alert that it reached.
     """
-
-    def beyond_quiet(waits: DataFrame, how: str) -> DataFrame:
-        is_due = F.isnull("last_alert") | (F.col("received_at") >= F.col("last_alert") + quiet)
-        return lookup(breaches, waits, ["sensor_id"], INPUT_ORDER, how).where(is_due)
-
-    def last_time(alerts: Column) -> Column:
-        return F.element_at(alerts, -1)["received_at"]
-
-    def consider(alerts: Column, breach: Column) -> Column:
-        is_due = breach["received_at"] >= last_time(alerts) + quiet
-        return F.when(is_due, F.array_append(alerts, breach)).otherwise(alerts)
-
-    walk = F.aggregate(F.slice("ahead", 2, per_pass), F.slice("ahead", 1, 1), consider)
     passes = []
     with cached(breaches):
-        due = breaches if last_alerts is None else beyond_quiet(last_alerts, "left")
+        if last_alerts is None:
+            timed = breaches.withColumn("last_alert", F.lit(None).cast("timestamp_ntz"))
+        else:
+            timed = lookup(breaches, last_alerts, ["sensor_id"], INPUT_ORDER)
         while True:
-            walked = stage(
-                top_rows(due, ["sensor_id"], _ARRIVAL_ORDER, per_pass, "rank")
-                .groupBy("sensor_id")
-                .agg(F.sort_array(F.collect_list(F.struct(*_ARRIVAL_ORDER, *_DETAILS))).alias("ahead"))
-                .select("sensor_id", walk.alias("alerts"), F.size("ahead").alias("walked"))
-            )
+            walked = stage(_walk(timed, quiet, per_period))
             passes.append(walked.select("sensor_id", F.inline("alerts")))
-            unfinished = walked.where(F.col("walked") == per_pass)
-            if unfinished.isEmpty():
+            stopped = walked.where("has_stopped")
+            if stopped.isEmpty():
                 break
-            waits = unfinished.select("sensor_id", last_time(F.col("alerts")).alias("last_alert"))
-            due = beyond_quiet(waits, "inner")
+            reached = stopped.select("sensor_id", _last(F.col("alerts"), "received_at").alias("last_alert"))
+            timed = lookup(breaches, reached, ["sensor_id"], INPUT_ORDER, "inner")
     alerts = reduce(DataFrame.unionByName, passes)
     return alerts.select(*INPUT_ORDER, "sensor_id", "received_at", *_DETAILS)
+
+
+def _walk(timed: DataFrame, quiet: timedelta, per_period: int) -> DataFrame:
+    """Per sensor: the ``alerts`` that are certain, and whether the walk ``has_stopped`` early."""
+
+    def step(state: Column, breach: Column) -> Column:
+        alerts, has_stopped = state["alerts"], state["has_stopped"]
+        is_due = ~has_stopped & (breach["received_at"] >= _last(alerts, "received_at") + quiet)
+        # A period holds one alert at most, so once it has one its unseen breaches do not matter.
+        is_settled = breach["period"].isNotNull() & (
+            is_due | (breach["period"] == _last(alerts, "period"))
+        )
+        return record(
+            alerts=F.when(is_due, F.array_append(alerts, breach)).otherwise(alerts),
+            has_stopped=has_stopped | ((breach["rank"] == per_period) & ~is_settled),
+        )
+
+    # A sensor without an alert so far has a single period, which is null.
+    period = F.floor(micros_between(F.col("last_alert"), F.col("received_at")) / micros(quiet))
+    due = timed.withColumn("period", period).where("period IS NULL OR period >= 1")
+    leading = top_rows(due, ["sensor_id", "period"], _ARRIVAL_ORDER, per_period, "rank")
+    ahead = F.sort_array(F.collect_list(F.struct(*_ARRIVAL_ORDER, *_DETAILS, "period", "rank")))
+    start = record(alerts=F.slice(ahead, 1, 1), has_stopped=F.lit(False))
+    walks = leading.groupBy("sensor_id").agg(F.aggregate(ahead, start, step).alias("walk"))
+    return walks.select("sensor_id", "walk.*")
+
+
+def _last(alerts: Column, field: str) -> Column:
+    return F.element_at(alerts, -1)[field]

@@ -9,6 +9,7 @@ from gaugeline.sinks.output import Output
 from gaugeline.skew.heavy_keys import PIECE_ROWS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
+from tests.support.servers import Recorder
 from tests.support.sessions import session_settings
 
 
@@ -40,6 +41,11 @@ def out(spark, tmp_path):
     return Output(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def server(tmp_path):
+    return Recorder(tmp_path / "server")
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -90,8 +90,10 @@ def add_file(folder, table, rows):
     """Let one more file of a table arrive."""
     directory = Path(folder, f"{table}.parquet")
     directory.mkdir(parents=True, exist_ok=True)
-    number = len(list(directory.iterdir()))
-    pq.write_table(arrow_table(table, rows), directory / f"part-{number:03d}.parquet")
+    name = f"part-{len(list(directory.iterdir())):03d}.parquet"
+    # A running stream must not see the file half written, and it ignores hidden names.
+    pq.write_table(arrow_table(table, rows), directory / f".{name}")
+    (directory / f".{name}").rename(directory / name)
 
 
 def write_tables(folder, **tables):
