@@ -6,15 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULT_OPTIONS = {
+    "spark.ui.enabled": False,
+    # Recording the call site of every column operation triples the time to build a large plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(
     name: str = "gaugeline", master: str | None = None, options: Mapping[str, object] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULT_OPTIONS, **(options or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,11 +6,10 @@ import pytest
 
 from gaugeline.session import build_session
 from gaugeline.sinks.output import Output
-from gaugeline.skew.heavy_keys import PIECE_ROWS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 from tests.support.servers import Recorder
-from tests.support.sessions import session_settings
+from tests.support.sessions import FORCED_SKEW, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Amsterdam",
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": False,
     }
@@ -30,9 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def forced_skew(spark):
-    """Treat even small keys as heavy and no table as fit for broadcast."""
-    settings = {PIECE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, FORCED_SKEW):
         yield
 
 

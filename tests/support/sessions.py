@@ -2,6 +2,11 @@
 
 from contextlib import contextmanager
 
+from gaugeline.skew.heavy_keys import PIECE_ROWS_SETTING
+
+# Treat even small keys as heavy and no table as fit for broadcast.
+FORCED_SKEW = {PIECE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def session_settings(spark, settings):
