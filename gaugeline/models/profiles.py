@@ -1,9 +1,9 @@
 """Group flow meters by the shape of their day, with k-means.
 
 Good starting centres are searched on a lightweight coreset of fixed size (Bachem, Lucic and
-Krause, 2018), where restarts are cheap. Lloyd's iterations then run over all profiles on the
-cluster. The coreset is drawn by hash, so the clusters do not depend on the partitioning, as they
-would with the sampled start of ``pyspark.ml``.
+Krause, 2018), where restarts and Hartigan's single moves are cheap. Lloyd's iterations then run
+over all profiles on the cluster. The coreset is drawn by hash, so the clusters do not depend on
+the partitioning, as they would with the sampled start of ``pyspark.ml``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ CORESET_SIZE = 1_000
 _RESTARTS = 20
 _MOST_ITERATIONS = 30
 _SETTLED_MOVEMENT = 1e-4
-_CENTRES_SCHEMA = "cluster_id INT, sensors BIGINT, mean_profile ARRAY<DOUBLE>"
 
 
 def daily_profiles(flow_points: DataFrame) -> DataFrame:
@@ -59,13 +58,16 @@ def cluster_profiles(
         centres = np.round([group.mean for group in groups], 9)
         groups = _describe_groups(profiles, centres)
 
-    rows = [(g.nearest, number, g.sensors, g.mean) for number, g in enumerate(groups)]
-    table = profiles.sparkSession.createDataFrame(rows, f"nearest INT, {_CENTRES_SCHEMA}")
-    distance = F.sqrt(_squared_distance(F.col("mean_profile")))
-    members = _with_nearest(profiles, centres).join(F.broadcast(table), "nearest")
+    in_order = F.lit([group.nearest for group in groups]).cast("array<int>")
+    means = _literal(np.array([group.mean for group in groups]))
+    cluster_id = (F.array_position(in_order, F.col("nearest")) - 1).cast("int")
+    members = _with_nearest(profiles, centres).withColumn("cluster_id", cluster_id)
+    mean = F.get(means, "cluster_id")
+    distance = F.sqrt(_squared_distance(mean))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("sensors"))
     return (
         members.select("sensor_id", "profile", "cluster_id", distance.alias("distance")),
-        table.drop("nearest"),
+        sizes.withColumn("mean_profile", mean),
     )
 
 
@@ -112,21 +114,43 @@ def _best_start(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
     """The centres of the best of several weighted k-means++ runs on the coreset."""
     random = np.random.default_rng(0)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
     def run() -> np.ndarray:
         centres, odds = np.empty((0, HOURS)), weights
         while len(centres) < clusters and odds.sum() > 0:
             centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MOST_ITERATIONS):
-            nearest = distances(centres).argmin(axis=1)
-            members = [weights * (nearest == index) for index in np.unique(nearest)]
-            moved = np.array([np.average(sample, 0, member) for member in members])
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    return min((run() for _ in range(_RESTARTS)), key=lambda c: weights @ distances(c).min(axis=1))
+            odds = weights * _distances(sample, centres).min(axis=1)
+        return _improved(sample, weights, centres)
+
+    runs = [run() for _ in range(_RESTARTS)]
+    return min(runs, key=lambda centres: weights @ _distances(sample, centres).min(axis=1))
+
+
+def _improved(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move all profiles to their nearest centre or, when none would move, the one that gains most.
+
+    A profile pulls the centre of a small cluster towards itself, so leaving can pay even if no
+    other centre is nearer.
+    """
+    rows, labels = np.arange(len(sample)), _distances(sample, centres).argmin(axis=1)
+    for _ in range(_MOST_ITERATIONS):
+        used, labels = np.unique(labels, return_inverse=True)
+        members = weights * (labels == np.arange(len(used))[:, None])
+        sizes = members.sum(axis=1)
+        centres = members @ sample / sizes[:, None]
+        distances = _distances(sample, centres)
+        if (distances.argmin(axis=1) != labels).any():
+            labels = distances.argmin(axis=1)
+            continue
+        others = sizes[labels] - weights
+        saved = distances[rows, labels] * sizes[labels] / np.where(others > 0, others, np.inf)
+        gains = weights[:, None] * (saved[:, None] - distances * sizes / (sizes + weights[:, None]))
+        gains[rows, labels] = 0
+        if gains.max() <= 0:
+            break
+        row, cluster = np.unravel_index(gains.argmax(), gains.shape)
+        labels[row] = cluster
+    return centres
+
+
+def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((sample[:, None] - centres) ** 2).sum(axis=2)
