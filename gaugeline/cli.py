@@ -28,11 +28,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(PLANS[name]).parameters
     if "settings" in parameters:
         options["settings"] = _settings(options["settings"], options["base_url"])
-    given = {key: value for key, value in options.items() if key in parameters and value is not None}
+    given = {key: options[key] for key in parameters if options.get(key) is not None}
 
     spark = build_session(f"gaugeline {name}")
-    result = Output(spark, out).publish("result", PLANS[name](spark, folder, **given))
-    print(f"{name}: {result.count()} rows in {out}/result")
+    result = PLANS[name](spark, folder, **given)
+    if not options.get("skip_result"):
+        stored = Output(spark, out).publish("result", result)
+        print(f"{name}: {stored.count()} rows in {out}/result")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,12 +48,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
     parameters = inspect.signature(plan).parameters
-    parser.add_argument("--tables", required=True, help="folder of the input tables")
+    parser.add_argument("--tables", required=True, help="input folders, with commas between them")
     parser.add_argument("--out", required=True, help="output folder; reuse it to resume")
+    if "out" in parameters:
+        parser.add_argument(
+            "--skip-result", action="store_true", help="write only the job's own tables"
+        )
     if "settings" in parameters:
         parser.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
         server = parser.add_mutually_exclusive_group()
-        server.add_argument("--base-url", help=f"the server; its token is read from {TOKEN_VARIABLE}")
+        server.add_argument("--base-url", help=f"the server; put its token in {TOKEN_VARIABLE}")
         server.add_argument(
             "--rehearse",
             dest="base_url",
@@ -80,4 +86,5 @@ def _add_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
 def _settings(file: Path | None, base_url: str | None) -> Settings:
     fields = json.loads(file.read_text("utf-8")) if file else {}
     overrides = {"base_url": base_url, "auth_token": os.environ.get(TOKEN_VARIABLE)}
-    return Settings(**fields | {key: value for key, value in overrides.items() if value is not None})
+    fields.update({key: value for key, value in overrides.items() if value is not None})
+    return Settings(**fields)

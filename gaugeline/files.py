@@ -10,8 +10,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(folder)
+        self._jvm = spark._jvm
+        self._root = self._java("org.apache.hadoop.fs.Path")(folder)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, below: str = ".") -> list[str]:
@@ -19,18 +19,21 @@ class Files:
         if not self.exists(below):
             return []
         entries = self._system.listStatus(self._path(below))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The paths come over as one text, "{a,b}", which spares three JVM calls for each of them.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(path.rpartition("/")[2] for path in listing[1:-1].split(",") if path)
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._system.exists(self._path(name))
 
     def is_file(self, name: str) -> bool:
+        """Whether the name is that of a file rather than a folder."""
         return self._system.isFile(self._path(name))
 
-    def make_folder(self, name: str) -> None:
-        self._system.mkdirs(self._path(name))
-
     def read_text(self, name: str) -> str:
+        """The whole content of a UTF-8 file."""
         stream = self._system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -45,9 +48,25 @@ class Files:
         finally:
             stream.close()
 
+    def _path(self, name: str):
+        return self._java("org.apache.hadoop.fs.Path")(self._root, name)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
+
+
+class ScratchFolder(Files):
+    """A folder that does not exist yet, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        if self.exists("."):
+            raise FileExistsError(folder)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._root, True)
+
     def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._root)
-
-    def _path(self, name: str):
-        return self._new_path(self._root, name)

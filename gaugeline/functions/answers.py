@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
-from gaugeline.functions.json_values import object_members
+from gaugeline.functions.json_values import starts_an_object
 from gaugeline.functions.payloads import ID_MEMBER
 
 # Reports quote this many characters of an answer; the logs keep all of it.
@@ -52,16 +52,23 @@ def with_entity_ids(responses: DataFrame) -> DataFrame:
     """
     if {"entity_id", "id_source"} <= set(responses.columns):
         return responses
-    members = F.col("_members")
+    body = F.when(F.isnull("_body.malformed"), F.col("_body"))
     sources = {
-        "iot_id": F.try_element_at(members, F.lit(ID_MEMBER)),
-        "id": F.try_element_at(members, F.lit("id")),
+        "iot_id": body[ID_MEMBER],
+        "id": body["id"],
         "location": location_id(F.col("location_header")),
     }
     names = [F.when(found.isNotNull(), name) for name, found in sources.items()]
     return (
-        responses.withColumn("_members", once(object_members(F.col("response_text"))))
+        responses.withColumn("_body", once(_id_members(F.col("response_text"))))
         .withColumn("entity_id", F.coalesce(*sources.values()))
         .withColumn("id_source", F.coalesce(*names, F.lit("none")))
-        .drop("_members")
+        .drop("_body")
     )
+
+
+def _id_members(text: Column) -> Column:
+    """The id members of a JSON object as text, which keeps the digits of the longest integer."""
+    schema = f"`{ID_MEMBER}` STRING, id STRING, malformed STRING"
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
+    return F.when(starts_an_object(text), F.from_json(text, schema, options))

@@ -58,14 +58,18 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<member:variant>").isNotNull()
 
 
+def starts_an_object(text: Column) -> Column:
+    """Whether text can be a JSON object. A failed parse is slow, so other text is not tried."""
+    return text.rlike(r"\A\s*\{")
+
+
 def object_members(text: Column) -> Column:
     """The non-null members of a JSON object as a map of text; null for any other text.
 
     The variant parser decides what is an object. ``from_json`` reads the values, because it
     keeps the digits of an integer of any length.
     """
-    # A failed parse is slow, so text that cannot be an object is not tried.
-    is_valid = text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
+    is_valid = starts_an_object(text) & F.try_parse_json(text).isNotNull()
     members = F.when(is_valid, F.from_json(text, "map<string,string>"))
     return F.map_filter(members, lambda _, value: value.isNotNull())
 

@@ -76,6 +76,21 @@ def live_observation(field: Fields = F.col) -> Column:
     )
 
 
+def bulk_observations() -> Column:
+    """The row's ``entries``, each a measurement, as one data array for its ``datastream_id``."""
+    names = list(measurement())
+
+    def cells(entry: Column) -> Column:
+        return F.array(*[entry[name].cast("variant") for name in names])
+
+    data_array = record(
+        **{DATASTREAM: link(F.col("datastream_id"))},
+        components=F.lit(names),
+        dataArray=F.transform("entries", cells),
+    )
+    return F.array(data_array)
+
+
 def thing(name: Column, settings: Settings, connector: Column | str) -> Column:
     """The monitored asset."""
     return record(

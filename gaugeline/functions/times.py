@@ -26,9 +26,13 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _one_microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole microseconds."""
-    return ((end - start).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, _one_microsecond())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -38,7 +42,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def add_micros(time: Column, amount: Column) -> Column:
     """The time that lies ``amount`` microseconds later."""
-    return F.timestamp_add("MICROSECOND", amount, time)
+    return time + amount * _one_microsecond()
 
 
 def epoch_micros(time: Column) -> Column:
@@ -72,6 +76,6 @@ def to_instant(wall_clock: Column, utc_offset: Column) -> Column:
 
 def time_text(wall_clock: Column, utc_offset: Column) -> Column:
     """ISO 8601 text of a time as it was sent: no fraction or six digits, then its offset."""
-    padded = F.rpad(F.overlay(wall_clock.cast("string"), F.lit("T"), 11), 26, "0")
-    text = F.when(padded.contains("."), padded).otherwise(padded.substr(1, 19))
-    return F.concat(text, F.coalesce(utc_offset, F.lit("")))
+    text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+    padded = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+    return F.concat(padded, F.coalesce(utc_offset, F.lit("")))

@@ -1,9 +1,8 @@
-"""Post readings to the server. Every job appends its posts to the log ``attempts``."""
+"""Post readings to the server. Every single post is logged in ``observation_responses``."""
 
 from __future__ import annotations
 
 import logging
-import math
 import time
 
 from pyspark.sql import DataFrame
@@ -15,12 +14,14 @@ from gaugeline.jobs.registration import register_new_sensors
 from gaugeline.operators.delivery_reports import (
     SENT,
     UNMAPPED,
-    attempts_per_reading,
+    bulk_outcomes,
+    never_delivered,
     of_last_attempt,
 )
 from gaugeline.operators.documents import PREVIEW
 from gaugeline.operators.observations import (
     UNMAPPED_MESSAGE,
+    bulk_requests,
     deliverable_readings,
     resolve_datastreams,
     unmapped_readings,
@@ -28,12 +29,12 @@ from gaugeline.operators.observations import (
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.pacing import OUTAGE_STATUSES, OVERLOAD_STATUS, Pacing
-from gaugeline.sinks.server import POSTED_COLUMNS, ObservationPoster
+from gaugeline.sinks.server import POSTED_COLUMNS, BulkPoster, ObservationPoster
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
-ATTEMPTS = "attempts"
+ATTEMPTS = "observation_responses"
 INVALID = "invalid"
 
 _logger = logging.getLogger(__name__)
@@ -65,8 +66,7 @@ def push_observations(
     waiting = resolve_datastreams(attempts.unseen(readings, INPUT_ORDER), registry, "left")
     if is_live:
         poster = ObservationPoster(attempts, settings, transport)
-        post = poster.post_by_sensor if in_sensor_order else poster.post_by_batch
-        post(waiting.where(outcome == SENT))
+        poster.drain(waiting.where(outcome == SENT), in_sensor_order)
 
     log = waiting.where(outcome != SENT).select(
         *INPUT_ORDER,
@@ -121,10 +121,10 @@ def resume_delivery(
     continue its response ids.
     """
     attempts = out.log(ATTEMPTS)
-    attempted = earlier.select(INPUT_ORDER).distinct()
+    attempted = earlier.select(INPUT_ORDER).distinct().hint("merge")
     outstanding = deliverable_readings(readings, registry).join(attempted, INPUT_ORDER, "anti")
     outbox = stage(attempts.unseen(outstanding, INPUT_ORDER).select(POSTED_COLUMNS))
-    ObservationPoster(attempts, settings, transport, earlier).post_by_sensor(outbox)
+    ObservationPoster(attempts, settings, transport, earlier).drain(outbox, in_sensor_order=True)
     numbered = Series.of(attempts.read(), ["sensor_id"], INPUT_ORDER).numbered("send_no")
     return numbered.rows.select(
         *INPUT_ORDER,
@@ -153,7 +153,7 @@ def retry_failed_deliveries(
     ends as ``delivered``, as ``permanent`` if the server refused it, or as ``exhausted``. The last
     two also go to ``dead_letters``, with everything that is needed to post them.
     """
-    failures = attempts_per_reading(earlier).where("ok_attempts = 0").select(
+    failures = never_delivered(earlier).select(
         *INPUT_ORDER, F.col("attempts").alias("earlier_attempts"), "last_status"
     )
     deliverable = deliverable_readings(readings, registry).select(POSTED_COLUMNS)
@@ -168,7 +168,7 @@ def retry_failed_deliveries(
             due = due.join(handled, INPUT_ORDER, "anti")
         if first_pause_s and retry_no > 1 and not due.isEmpty():
             time.sleep(first_pause_s * 2 ** (retry_no - 2))
-        poster.post_by_batch(due, retry_no=retry_no)
+        poster.post(due, retry_no=retry_no)
 
     retries = attempts.read().groupBy(*INPUT_ORDER).agg(
         F.max("retry_no").alias("rounds"), of_last_attempt("status_code").alias("new_status")
@@ -211,11 +211,11 @@ def paced_delivery(
     backlog = deliverable
     if attempts.exists():
         backlog = backlog.join(attempts.read().where(~is_pending), INPUT_ORDER, "anti")
-    slices = _slices(backlog, poster.connections, pacing.slice_rows)
-    for part in slices:
-        poster.post_by_batch(part, pacing=pacing)
+    waves = poster.waves(backlog)
+    for wave in waves:
+        poster.post(wave, pacing=pacing)
         first_tries = attempts.read_newest().where("retry_no = 0")
-        if part is not slices[-1] and first_tries.count() < part.count():
+        if wave is not waves[-1] and first_tries.count() < wave.count():
             _logger.warning("The server stays down; the rest of the backlog is left pending")
             break
 
@@ -228,17 +228,31 @@ def paced_delivery(
     outcome = F.when(is_ok(), "delivered").when(is_pending, "pending").otherwise("refused")
     return (
         deliverable.select(*INPUT_ORDER, "sensor_id", "datastream_id")
-        .join(tried, INPUT_ORDER, "left")
+        .join(tried.hint("merge"), INPUT_ORDER, "left")
         .fillna(0, ["attempts", "overload_answers", "outage_answers"])
         .withColumn("outcome", outcome)
     )
 
 
-def _slices(backlog: DataFrame, connections: int, rows_per_connection: int) -> list[DataFrame]:
-    """Deal out stretches of consecutive rows, which needs no shuffle and keeps the files large."""
-    count = math.ceil(backlog.count() / (connections * rows_per_connection))
-    if count <= 1:
-        return [backlog]
-    stretch = F.floor(F.monotonically_increasing_id() / rows_per_connection)
-    sliced = stage(backlog.withColumn("slice", F.pmod(F.xxhash64(stretch), F.lit(count))), "slice")
-    return [sliced.where(F.col("slice") == index) for index in range(count)]
+def deliver_in_bulk(
+    readings: DataFrame,
+    registry: DataFrame,
+    out: Output,
+    settings: Settings,
+    transport: Transport,
+    chunk_size: int = 50,
+) -> DataFrame:
+    """Post the deliverable readings in chunks of one datastream; return a row for each reading.
+
+    The answers go to ``bulk_responses``. The next run posts again the readings of the chunks that
+    met a transient fault, but not those that the server refused.
+    """
+    answers = out.log("bulk_responses")
+    poster = BulkPoster(answers, settings, transport)
+    backlog, settled = deliverable_readings(readings, registry), None
+    if answers.exists():
+        settled = bulk_outcomes(answers.read().where(~is_transient()))
+        backlog = backlog.join(settled.hint("merge"), INPUT_ORDER, "anti")
+    poster.post(bulk_requests(backlog, chunk_size, with_members=True))
+    posted = bulk_outcomes(answers.read_newest())
+    return posted if settled is None else posted.unionByName(settled)

@@ -35,6 +35,16 @@ def registration_preview(envelopes: DataFrame, out: Output, settings: Settings)
         return out.documents("registration_previews").replace(plans)
 
 
+def dry_run(
+    envelopes: DataFrame, connector_settings: DataFrame, out: Output, settings: Settings
+) -> DataFrame:
+    """Write to ``push_dry_runs`` the answer to each valid request that its bridge cannot push."""
+    with screened(envelopes, out) as checked:
+        batches = reject_invalid_batches(checked)
+        configured = routing.with_settings_in_force(batches, connector_settings, settings)
+        return _write_dry_runs(configured, out, settings, routing.PUSH)
+
+
 def route_and_dry_run(
     envelopes: DataFrame, connector_settings: DataFrame, out: Output, settings: Settings
 ) -> DataFrame:
@@ -106,5 +116,5 @@ def _mode(is_live: bool) -> Column:
     return F.when(F.col("valid"), LIVE if is_live else PREVIEW).otherwise(REJECTED).alias("mode")
 
 
-def _write_dry_runs(configured: DataFrame, out: Output, settings: Settings, action: str) -> None:
-    out.documents(f"{action}_dry_runs").replace(routing.dry_run(configured, settings, action))
+def _write_dry_runs(batches: DataFrame, out: Output, settings: Settings, action: str) -> DataFrame:
+    return out.documents(f"{action}_dry_runs").replace(routing.dry_run(batches, settings, action))

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.readings import INPUT_ORDER, instant
+from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.jobs.screening import screened
-from gaugeline.operators.points import POINT_KEY, clean, clean_series, points
+from gaugeline.operators.points import POINT_KEY, clean, points
 from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
 from gaugeline.skew.lookup import lookup
+from gaugeline.skew.ranking import last_rows
 from gaugeline.workspace import stage
 
 _CONTENT = [*INPUT_ORDER, "observed_property", "unit", "value", "quality"]
@@ -31,16 +32,18 @@ def merge_observation_store(archive: DataFrame, envelopes: DataFrame, out: Outpu
     """
     store = out.daily("observations")
     if not store.exists():
-        store.replace_days(_stored_points(archive).withColumn("last_action", F.lit("kept")))
+        store.replace_days(_marked(_stored_points(archive), "kept"))
 
     incoming = _incoming_points(envelopes, out)
     days = days_of(incoming)
-    key = [*POINT_KEY, DAY_COLUMN]
-    old = store.read(days).select(*key, F.struct(*_CONTENT).alias("old"))
-    new = incoming.select(*key, F.struct(*_CONTENT).alias("new"))
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    merged = old.join(new, key, "full").withColumn("winner", F.coalesce("new", "old"))
-    store.replace_days(merged.select(*key, "winner.*", action.alias("last_action")))
+    stored = store.read(days)
+    # Only keys meet in this join. Corrections are few, so the next ones move no stored rows.
+    replaced = stage(stored.select(POINT_KEY).join(incoming, POINT_KEY, "semi"))
+    store.replace_days(
+        _marked(stored.join(replaced, POINT_KEY, "anti"), "kept")
+        .unionByName(_marked(incoming.join(replaced, POINT_KEY, "semi"), "updated"))
+        .unionByName(_marked(incoming.join(replaced, POINT_KEY, "anti"), "inserted"))
+    )
 
     was_rewritten = F.col(DAY_COLUMN).cast("string").isin(days)
     this_action = F.when(was_rewritten, F.col("last_action")).otherwise("kept")
@@ -52,29 +55,32 @@ def refresh_hourly_means(
 ) -> DataFrame:
     """Redo the hours of ``hourly_means`` that the valid requests touch; return them, old and new.
 
-    The table starts from ``archive``. A correction can replace a point or spoil it, so a touched
-    hour is recomputed from its points rather than adjusted. The points that came after the archive
-    are kept in ``later_points`` for the refreshes that follow.
+    A correction can replace a point or spoil it, so a touched hour is recomputed from its points
+    rather than adjusted. Only the first run reads ``archive``. It files the points by day in
+    ``archived_points``, and those that come after it are kept in ``later_points``.
     """
-    hourly, later_points = out.daily("hourly_means"), out.daily("later_points")
+    hourly = out.daily("hourly_means")
+    archived_points, later_points = out.daily("archived_points"), out.daily("later_points")
     if not hourly.exists():
-        means = hourly_means(clean_series(archive, unit_rules).rows)
+        archived_points.replace_days(_stored_points(archive))
+        means = hourly_means(clean(archived_points.read(), unit_rules))
         hourly.replace_days(with_day(means, "hour_start"))
 
     later = incoming = _incoming_points(envelopes, out)
     days = days_of(incoming)
     if later_points.exists():
-        later = _overlaid(later_points.read(days), incoming)
+        later = later_points.read(days).join(incoming, POINT_KEY, "anti").unionByName(incoming)
     later_points.replace_days(later)
 
     touched = stage(incoming.select("sensor_id", hour_start()).distinct())
-
-    def in_touched_hours(rows: DataFrame) -> DataFrame:
-        placed = rows.select("*", hour_start())
-        return lookup(placed, touched, _HOUR_KEY, INPUT_ORDER, "semi").drop("hour_start")
-
-    archived = _stored_points(in_touched_hours(archive.withColumn("instant", instant())))
-    current = _overlaid(archived, in_touched_hours(later_points.read(days)))
+    versions = (
+        archived_points.read(days)
+        .withColumn("is_later", F.lit(False))
+        .unionByName(later_points.read(days).withColumn("is_later", F.lit(True)))
+        .select("*", hour_start())
+    )
+    in_touched_hours = lookup(versions, touched, _HOUR_KEY, INPUT_ORDER, "semi")
+    current = last_rows(in_touched_hours, POINT_KEY, ["is_later"])
     old = hourly.read(days).drop(DAY_COLUMN)
     new = stage(hourly_means(clean(current, unit_rules)))
     refreshed = old.join(touched, _HOUR_KEY, "anti").unionByName(new)
@@ -86,6 +92,10 @@ def refresh_hourly_means(
     )
 
 
+def _marked(stored_points: DataFrame, action: str) -> DataFrame:
+    return stored_points.withColumn("last_action", F.lit(action))
+
+
 def _stored_points(readings: DataFrame) -> DataFrame:
     return with_day(points(readings).select(*POINT_KEY, *_CONTENT), "instant")
 
@@ -93,7 +103,3 @@ def _stored_points(readings: DataFrame) -> DataFrame:
 def _incoming_points(envelopes: DataFrame, out: Output) -> DataFrame:
     with screened(envelopes, out) as checked:
         return stage(_stored_points(accepted_readings(checked)))
-
-
-def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return older.join(newer, POINT_KEY, "anti").unionByName(newer)

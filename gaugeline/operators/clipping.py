@@ -22,12 +22,12 @@ def clipped_sensor_ranges(
 ) -> DataFrame:
     """Per sensor and unit, drop the points beyond ``sigmas`` standard deviations until none are.
 
-    A series of at most ``longest_array`` points goes through all rounds inside one row. Longer
-    ones are clipped by one distributed aggregation per round, with the same result.
+    The series of a sensor with at most ``longest_array`` points go through all rounds inside one
+    row each. All others are clipped by one distributed aggregation per round, with the same result.
     """
-    sized = point_series(readings).divided_by("unit").with_folds({}, {"points": Fold.count()})
-    values = stage(sized.rows.select(*_KEYS, "instant", "value", "points"))
-    is_long = F.col("points") > longest_array
+    sized = point_series(readings).with_folds({}, {"size": Fold.count()})
+    values = stage(sized.rows.select(*_KEYS, "instant", "value", "size"))
+    is_long = F.col("size") > longest_array
     ranges = _clip_in_arrays(values.where(~is_long), sigmas, max_rounds)
     if values.where(is_long).isEmpty():
         return ranges
@@ -42,20 +42,21 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float, max_rounds: int) -> D
 
     is_constant = F.col("low_value") == F.col("high_value")
     is_settled = is_constant | (is_inlier("low_value") & is_inlier("high_value"))
-    state, finished = stage(_describe(values, 0)), []
+    state, finished = stage(_describe(values, F.count("*"), 0)), []
     for rounds in range(1, max_rounds + 1):
         unsettled = state.where(~is_settled)
         if unsettled.isEmpty():
             break
         finished.append(state.where(is_settled))
-        active = lookup(values, unsettled.drop("points"), _KEYS, ["instant"], "inner")
+        active = lookup(values, unsettled, _KEYS, ["instant"], "inner")
         left = active.where("value BETWEEN low_value AND high_value").where(is_inlier("value"))
-        state = stage(_describe(left, rounds))
+        state = stage(_describe(left, F.max("points"), rounds))
     return reduce(DataFrame.unionByName, finished, state).drop("deviation")
 
 
-def _describe(values: DataFrame, rounds: int) -> DataFrame:
-    return values.groupBy(*_KEYS, "points").agg(
+def _describe(values: DataFrame, points: Column, rounds: int) -> DataFrame:
+    return values.groupBy(*_KEYS).agg(
+        points.alias("points"),
         F.count("*").alias("kept"),
         F.lit(rounds).alias("rounds"),
         F.avg("value").alias("mean_value"),
@@ -71,7 +72,8 @@ def _clip_in_arrays(values: DataFrame, sigmas: float, max_rounds: int) -> DataFr
             has_dropped = F.size(left) < F.size(state["left"])
             return record(left=left, rounds=state["rounds"] + has_dropped.cast("int"))
 
-        is_settled = state["rounds"] < number - 1
+        is_constant = F.array_min(state["left"]) == F.array_max(state["left"])
+        is_settled = (state["rounds"] < number - 1) | is_constant
         clipped = let(_inliers(state["left"], sigmas), after)
         return F.when(is_settled, state).otherwise(clipped)
 

@@ -13,6 +13,7 @@ from gaugeline.operators.points import breached_limit, breached_side, with_rules
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.quantiles import exact_quantiles
 from gaugeline.skew.series import Series
+from gaugeline.workspace import stage
 
 
 def with_violations(readings: DataFrame, unit_rules: DataFrame) -> DataFrame:
@@ -63,21 +64,42 @@ def sampling_gaps(
     readings: DataFrame, installations: DataFrame, tolerance: float = 2.5
 ) -> DataFrame:
     """The silences of a sensor that last more than ``tolerance`` times its planned interval."""
-    timed = _of_scheduled_sensors(readings, installations)
-    # Repeats of an instant are steps of length zero, so they need not be removed first.
-    steps = Series.of(timed, ["sensor_id"], ["instant", *INPUT_ORDER]).with_neighbours(
-        lambda window: {"gap_start": F.lag("instant").over(window)}
-    )
-    gap_s = seconds_between(F.col("gap_start"), F.col("instant"))
-    return steps.rows.where(gap_s > tolerance * F.col("interval_s")).select(
+    pauses, gap_s = _with_gaps(_of_scheduled_sensors(readings, installations)), F.col("gap_s")
+    return pauses.where(gap_s > tolerance * F.col("interval_s")).select(
         "sensor_id",
         "gap_start",
         F.col("instant").alias("gap_end"),
-        gap_s.alias("gap_s"),
+        gap_s,
         (F.round(gap_s / F.col("interval_s")).cast("long") - 1).alias("missed"),
     )
 
 
+def sampling_intervals(
+    readings: DataFrame, installations: DataFrame, tolerance: float = 0.1
+) -> DataFrame:
+    """The median time between a sensor's measurements, beside the ``interval_s`` planned for it.
+
+    The ``verdict`` is ``unplanned`` without a positive interval. Otherwise it is ``faster`` or
+    ``slower`` if the two differ by more than the share ``tolerance``, and else ``as_planned``.
+    """
+    steps = _with_gaps(readings.withColumn("instant", instant())).where("gap_s > 0")
+    # Whole seconds are as fine as a plan is, and they keep the histogram small.
+    step_s = F.round("gap_s").cast("long").alias("step_s")
+    histogram = stage(steps.groupBy("sensor_id", step_s).count())
+    observed = exact_quantiles(
+        histogram, ["sensor_id"], "step_s", {"median_step_s": 0.5}, F.sum("count").alias("steps")
+    )
+    excess = F.col("median_step_s") - F.col("interval_s")
+    verdict = (
+        F.when(F.isnull("interval_s"), "unplanned")
+        .when(F.abs(excess) <= tolerance * F.col("interval_s"), "as_planned")
+        .otherwise(F.when(excess > 0, "slower").otherwise("faster"))
+    )
+    return observed.join(_scheduled(installations), "sensor_id", "left").select(
+        "sensor_id", "steps", "median_step_s", "interval_s", verdict.alias("verdict")
+    )
+
+
 def daily_completeness(readings: DataFrame, installations: DataFrame) -> DataFrame:
     """The share of its planned slots that each sensor filled, on each day on which data arrived."""
     timed = _of_scheduled_sensors(readings.where(has_finite_value()), installations)
@@ -101,6 +123,16 @@ def daily_completeness(readings: DataFrame, installations: DataFrame) -> DataFra
     )
 
 
+def _with_gaps(timed: DataFrame) -> DataFrame:
+    """Add the sensor's previous instant as ``gap_start``, and the time since as ``gap_s``.
+
+    Repeats of an instant give gaps of length zero, so they need not be removed first.
+    """
+    series = Series.of(timed, ["sensor_id"], ["instant", *INPUT_ORDER], row_id=INPUT_ORDER)
+    steps = series.with_neighbours(lambda window: {"gap_start": F.lag("instant").over(window)})
+    return steps.rows.withColumn("gap_s", seconds_between(F.col("gap_start"), F.col("instant")))
+
+
 def _scheduled(installations: DataFrame) -> DataFrame:
     return installations.where("interval_s > 0")
 

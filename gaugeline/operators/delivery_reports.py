@@ -1,7 +1,8 @@
 """What became of each reading, from the log of attempts to post it.
 
 Attempts are reduced to one row per reading before they meet the readings, so neither a reading
-that was tried very often nor a busy sensor can unbalance that join.
+that was tried very often nor a busy sensor can unbalance that join. Both of its sides grow with
+the archive, so it is hinted as a merge join and never becomes a broadcast.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.answers import excerpt, is_ok
+from gaugeline.functions.answers import excerpt, is_ok, location_id
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.operators.observations import UNMAPPED_MESSAGE, resolve_datastreams
 
@@ -35,7 +36,7 @@ def delivery_log(readings: DataFrame, registry: DataFrame, attempts: DataFrame)
     not_sent = F.when(F.col("datastream_id").isNull(), UNMAPPED).otherwise(UNSENT)
     outcome = F.coalesce("outcome", not_sent)
     message = F.when(outcome == UNMAPPED, UNMAPPED_MESSAGE).otherwise(F.col("transport_error"))
-    return resolved.join(last, INPUT_ORDER, "left").select(
+    return resolved.join(last.hint("merge"), INPUT_ORDER, "left").select(
         *INPUT_ORDER,
         "sensor_id",
         "datastream_id",
@@ -86,6 +87,33 @@ def attempts_per_reading(attempts: DataFrame) -> DataFrame:
     )
 
 
+def never_delivered(attempts: DataFrame) -> DataFrame:
+    """The rows of ``attempts_per_reading`` for the readings of which every attempt failed."""
+    delivered = attempts.where(is_ok()).select(INPUT_ORDER).distinct().hint("merge")
+    return attempts_per_reading(attempts.where(~is_ok())).join(delivered, INPUT_ORDER, "anti")
+
+
+def bulk_outcomes(answers: DataFrame) -> DataFrame:
+    """One row per reading of each bulk request, with the ``observation_id`` that it was given.
+
+    The server answers a bulk request with a list that holds a link or ``error`` for each entry.
+    """
+    links = F.when(is_ok(), F.from_json("response_text", "array<string>"))
+    pairs = F.inline(F.arrays_zip("members", F.coalesce(links, F.array()).alias("link")))
+    observation_id = location_id(F.col("link"))
+    return (
+        answers.select("datastream_id", "status_code", pairs)
+        .where("members IS NOT NULL")
+        .select(
+            "members.*",
+            "datastream_id",
+            "status_code",
+            observation_id.alias("observation_id"),
+            observation_id.isNotNull().alias("ok"),
+        )
+    )
+
+
 def delivery_reconciliation(
     readings: DataFrame, registry: DataFrame, attempts: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gaugeline.functions.answers import is_ok
 from gaugeline.functions.readings import INPUT_ORDER, arrival_day, has_finite_value, instant
 from gaugeline.functions.times import seconds_between
-from gaugeline.skew.lookup import lookup
 
 # The rank of an estimated quantile is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 5_000
@@ -38,7 +37,7 @@ def approx_delivery_delay(readings: DataFrame, attempts: DataFrame) -> DataFrame
     delay = seconds_between(instant(), F.col("sent_at"))
     shares = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
     return (
-        readings.join(accepted, INPUT_ORDER)
+        readings.join(accepted.hint("merge"), INPUT_ORDER)
         .groupBy("observed_property", arrival_day().alias("utc_day"))
         .agg(F.count("*").alias("delivered"), *_quantiles(delay, shares))
     )
@@ -52,8 +51,9 @@ def chatty_sensors(readings: DataFrame, min_percent: float = 1) -> DataFrame:
     counts = readings.groupBy(arrival_day().alias("utc_day"), "sensor_id").agg(
         F.count("*").alias("readings")
     )
+    # There is one total per day, so the calendar bounds this broadcast.
     totals = counts.groupBy("utc_day").agg(F.sum("readings").alias("total_readings"))
-    shares = lookup(counts, totals, ["utc_day"], ["sensor_id"], "inner")
+    shares = counts.join(F.broadcast(totals), "utc_day")
     return shares.where(100 * F.col("readings") >= min_percent * F.col("total_readings"))
 
 

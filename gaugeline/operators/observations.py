@@ -63,16 +63,28 @@ def live_observations(deliverable: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def bulk_requests(deliverable: DataFrame, chunk_size: int = 50) -> DataFrame:
-    """Cut each datastream's day into chunks of ``chunk_size`` observations in time order."""
+def bulk_requests(
+    deliverable: DataFrame, chunk_size: int = 50, with_members: bool = False
+) -> DataFrame:
+    """Cut each datastream's day into chunks of ``chunk_size`` observations in time order.
+
+    ``with_members`` adds the reading behind each of the ``entries``, in the same order.
+    """
+
+    def in_order(item: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("number", item.alias("item"))))["item"]
+
+    lists = [in_order(payloads.record(**payloads.measurement())).alias("entries")]
+    if with_members:
+        lists.append(in_order(F.struct(*INPUT_ORDER, "sensor_id")).alias("members"))
     keys = ["datastream_id", "utc_day"]
     timed = deliverable.withColumns({"instant": instant(), "utc_day": instant().cast("date")})
-    numbered = Series.of(timed, keys, ["instant", *INPUT_ORDER]).numbered("number").rows
-    entry = F.struct("number", payloads.record(**payloads.measurement()).alias("entry"))
+    series = Series.of(timed, keys, ["instant", *INPUT_ORDER], row_id=INPUT_ORDER)
+    numbered = series.numbered("number").rows
     chunk_no = F.floor((F.col("number") - 1) / chunk_size)
     return numbered.groupBy(*keys, chunk_no.alias("chunk_no")).agg(
         F.count("*").alias("observations"),
         F.min("instant").alias("first_instant"),
         F.max("instant").alias("last_instant"),
-        F.sort_array(F.collect_list(entry))["entry"].alias("entries"),
+        *lists,
     )

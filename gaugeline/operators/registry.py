@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.answers import is_usable_id, with_entity_ids
-from gaugeline.functions.json_values import object_members
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.settings import DATASTREAM
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import last_rows
 from gaugeline.skew.series import Fold, Series
+from gaugeline.sources.datastream_map import map_entries
 
 _VERSION_ORDER = ["deployed_at", "config_id"]
 
@@ -21,14 +21,6 @@ def usable_mappings(registry: DataFrame) -> DataFrame:
     return registry.select("sensor_id", "datastream_id").where(is_usable_id("datastream_id"))
 
 
-def map_entries() -> Column:
-    """Generator: the ``sensor_id`` and ``datastream_id`` pairs in a row's ``datastream_map``.
-
-    Null ids are skipped, and text that is not a JSON object has no entries.
-    """
-    return F.explode(object_members(F.col("datastream_map"))).alias("sensor_id", "datastream_id")
-
-
 def assignments(responses: DataFrame) -> DataFrame:
     """The answers that gave a sensor a usable datastream id, whatever their status."""
     answers = with_entity_ids(responses.where(F.col("kind") == DATASTREAM))
@@ -40,13 +32,17 @@ def assignments(responses: DataFrame) -> DataFrame:
     )
 
 
+def current_settings(connector_settings: DataFrame) -> DataFrame:
+    """The newest version of each bridge's settings."""
+    return last_rows(connector_settings, ["bridge_id"], _VERSION_ORDER)
+
+
 def load_datastream_maps(connector_settings: DataFrame) -> DataFrame:
     """The registry rows that each version of the settings seeds, the newest version marked."""
-    newest = last_rows(connector_settings, ["bridge_id"], _VERSION_ORDER)
-    marks = newest.select("config_id", F.lit(True).alias("is_newest"))
+    marks = current_settings(connector_settings).select("config_id", F.lit(True).alias("is_newest"))
     return (
         connector_settings.join(marks, "config_id", "left")
-        .select("config_id", "bridge_id", F.isnotnull("is_newest").alias("is_current"), map_entries())
+        .select("*", F.isnotnull("is_newest").alias("is_current"), map_entries())
         .select("config_id", "sensor_id", "bridge_id", "datastream_id", "is_current")
     )
 

@@ -9,10 +9,11 @@ from gaugeline.functions.answers import is_ok, is_usable_id
 from gaugeline.functions.readings import INPUT_ORDER, instant, thing_name
 from gaugeline.functions.text import ascii_lower
 from gaugeline.operators.observations import unmapped_readings
-from gaugeline.operators.registry import assignments, map_entries, usable_mappings
+from gaugeline.operators.registry import assignments, current_settings, usable_mappings
 from gaugeline.skew.components import least_connected
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.series import Fold, Series
+from gaugeline.sources.datastream_map import map_entries
 from gaugeline.workspace import stage
 
 
@@ -74,11 +75,42 @@ def registry_audit(registry: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def bridge_map_audit(
+    connector_settings: DataFrame, registry: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """Hold the map in each bridge's current settings against its readings and the registry.
+
+    The ``finding`` is ``missing`` for a sensor that the bridge sends and its map cannot deliver,
+    ``unused`` for an entry that it never sends, and else ``conflicting`` where the registry has
+    another id.
+    """
+    keys = ["bridge_id", "sensor_id"]
+    configured = (
+        current_settings(connector_settings)
+        .select("bridge_id", map_entries())
+        .where(is_usable_id("datastream_id"))
+        .withColumnRenamed("datastream_id", "configured_id")
+    )
+    sent = readings.groupBy(*keys).agg(F.count("*").alias("readings"))
+    stored = usable_mappings(registry).withColumnRenamed("datastream_id", "registry_id")
+    finding = (
+        F.when(F.isnull("configured_id"), "missing")
+        .when(F.isnull("readings"), "unused")
+        .when(F.col("configured_id") != F.col("registry_id"), "conflicting")
+    )
+    return (
+        lookup(stage(configured.join(sent, keys, "full")), stored, ["sensor_id"], ["bridge_id"])
+        .select(*keys, finding.alias("finding"), "configured_id", "registry_id", "readings")
+        .where("finding IS NOT NULL")
+        .fillna(0, ["readings"])
+    )
+
+
 def sensor_metadata_history(readings: DataFrame) -> DataFrame:
     """The successive names, properties, units and assets of each sensor, in time order."""
     metadata = ["sensor_name", "observed_property", "unit", "thing_name"]
     timed = readings.withColumns({"instant": instant(), "thing_name": thing_name()})
-    series = Series.of(timed, ["sensor_id"], ["instant", *INPUT_ORDER])
+    series = Series.of(timed, ["sensor_id"], ["instant", *INPUT_ORDER], row_id=INPUT_ORDER)
     versions = series.runs(metadata, {"readings": Fold.count()}).settled().numbered("version_no")
     return versions.rows.select(
         "sensor_id",

@@ -104,19 +104,35 @@ def server_outages(
 
 
 def delivery_error_classes(attempts: DataFrame) -> DataFrame:
-    """Group the failed attempts by status, 0 for no answer, and the pattern of their message."""
+    """Group the failed attempts by status, 0 for no answer, and the pattern of their message.
+
+    An outage repeats one long error page very often. Each distinct message is therefore reduced to
+    its pattern once, and the attempts carry only a digest of it through their shuffles.
+    """
     message = F.coalesce("transport_error", "response_text", F.lit(""))
-    failures = attempts.where(~is_ok()).select(
-        "response_id",
-        "sensor_id",
-        "sent_at",
-        F.coalesce("status_code", F.lit(0)).alias("status"),
-        message.alias("message"),
+    failures = attempts.where(~is_ok()).withColumns(
+        {"status": F.coalesce("status_code", F.lit(0)), "message": message}
     )
+    digest = F.sha2("message", 256).alias("digest")
     signature = message_signature(F.col("message")).alias("signature")
-    return failures.distinct().groupBy("status", signature).agg(
-        F.count("*").alias("attempts"),
-        F.count_distinct("sensor_id").alias("sensors"),
-        F.min("sent_at").alias("first_seen"),
-        F.max("sent_at").alias("last_seen"),
+    signatures = stage(failures.select("message").distinct().select(digest, signature))
+    per_sensor = (
+        failures.select("response_id", "status", digest, "sensor_id", "sent_at")
+        .distinct()
+        .groupBy("status", "digest", "sensor_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("sent_at").alias("first_seen"),
+            F.max("sent_at").alias("last_seen"),
+        )
+    )
+    return (
+        lookup(per_sensor, signatures, ["digest"], ["status", "sensor_id"], "inner")
+        .groupBy("status", "signature")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count_distinct("sensor_id").alias("sensors"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

@@ -73,6 +73,17 @@ def is_sound(element: Column) -> Column:
     return F.size(element["faults"]) == 0
 
 
+def validate_readings(checked: DataFrame) -> DataFrame:
+    """The verdict on each element of the well-formed requests: ``valid``, or its ``faults``."""
+    elements = checked.select("*", F.posexplode("readings").alias("pos", "reading"))
+    return elements.select(
+        *_ORIGIN,
+        is_sound(F.col("reading")).alias("valid"),
+        F.col("valid").alias("batch_valid"),
+        "reading.faults",
+    )
+
+
 def reject_invalid_batches(checked: DataFrame) -> DataFrame:
     """The requests without any fault, empty ones included. One bad reading rejects its batch."""
     return checked.where("valid").drop("body")

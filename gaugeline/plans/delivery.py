@@ -30,6 +30,21 @@ def push_observations(
     return log.drop("message")
 
 
+def deliver_in_bulk(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = rehearsal.SETTINGS,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Load the archive with 50 observations per request, and give the outcome of each reading."""
+    tables = Tables(spark, folder)
+    transport = transport or rehearsal.transport_for(settings)
+    return delivery.deliver_in_bulk(
+        tables.readings, tables.registry, Output.at(spark, out), settings, transport
+    )
+
+
 def onboard_and_backfill(
     spark: SparkSession,
     folder: str,

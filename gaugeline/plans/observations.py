@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.jobs import screening, store
-from gaugeline.operators import observations
+from gaugeline.operators import observations, validation
 from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sinks.output import Output
 from gaugeline.sources.tables import Tables
 
 
+def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the archive as consumers should read it, with absent quality and asset filled in."""
+    return validation.apply_defaults(Tables(spark, folder).readings)
+
+
 def preview_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the readings as observations in files by day, for use without a server."""
     return screening.publish_observations(Tables(spark, folder).readings, Output.at(spark, out))
@@ -32,6 +37,12 @@ def observation_requests(
     return Output.at(spark, out).publish("outbox", requests)
 
 
+def resolve_datastreams(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the readings of mapped sensors, each with the datastream to which it belongs."""
+    tables = Tables(spark, folder)
+    return observations.resolve_datastreams(tables.readings, tables.registry)
+
+
 def unmapped_readings(spark: SparkSession, folder: str) -> DataFrame:
     """List the readings that a delivery would hold back because their sensor has no datastream."""
     tables = Tables(spark, folder)

@@ -38,6 +38,12 @@ def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return data_checks.sampling_gaps(tables.readings, tables.installations)
 
 
+def sampling_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how often each sensor really reports, to correct or complete the planned intervals."""
+    tables = Tables(spark, folder)
+    return data_checks.sampling_intervals(tables.readings, tables.installations)
+
+
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Give the share of planned readings that exist per sensor and day, silent sensors too."""
     tables = Tables(spark, folder)

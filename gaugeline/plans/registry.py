@@ -39,6 +39,14 @@ def registry_audit(spark: SparkSession, folder: str) -> DataFrame:
     return registry_audits.registry_audit(tables.registry, tables.readings)
 
 
+def bridge_map_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Find where a bridge's current map misses a sensor, is stale or contradicts the registry."""
+    tables = Tables(spark, folder)
+    return registry_audits.bridge_map_audit(
+        tables.connector_settings, tables.registry, tables.readings
+    )
+
+
 def unmapped_sensor_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Size the backlog of each unmapped sensor and suggest the id that was probably meant."""
     tables = Tables(spark, folder)

@@ -23,6 +23,11 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     return elements.withColumns({"reading": F.to_json(element), "json_type": json_type(element)})
 
 
+def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each element of every well-formed request, and say whether its batch gets through."""
+    return validation.validate_readings(validation.check_envelopes(Tables(spark, folder).envelopes))
+
+
 def accepted_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Give the typed readings, defaults filled in, of the requests that have no fault at all."""
     return validation.accepted_readings(validation.check_envelopes(Tables(spark, folder).envelopes))
@@ -70,6 +75,14 @@ def registration_preview(
     )
 
 
+def dry_run(
+    spark: SparkSession, folder: str, out: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Answer each request that its bridge's settings cannot push with the reason and a preview."""
+    tables, output = Tables(spark, folder), Output.at(spark, out)
+    return ingest.dry_run(tables.envelopes, tables.connector_settings, output, settings)
+
+
 def route_and_dry_run(
     spark: SparkSession, folder: str, out: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -1,22 +1,16 @@
-WITH configured AS (
-    SELECT batch_id, config_id, coalesce(connector_name, 'field link') AS connector,
-           nullif(rtrim(base_url, '/'), '') AS base
-    FROM valid_envelopes e
-    LEFT JOIN connector_settings s ON s.bridge_id = e.bridge_id AND deployed_at <= received_at
-    QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY deployed_at DESC, config_id DESC) = 1
-), sized AS (
+WITH sized AS (
     SELECT batch_id, count(pos) AS n, count(DISTINCT observed_property) AS p,
            unnest(['push', 'register']) AS action
     FROM valid_envelopes LEFT JOIN incoming_readings USING (batch_id)
     GROUP BY batch_id
 ), judged AS (
     SELECT *, CASE WHEN base IS NULL THEN 'no_server'
-                   WHEN action = 'push' AND config_id NOT IN (SELECT config_id FROM configured_ids)
-                   THEN 'no_datastreams' END AS reason
-    FROM configured JOIN sized USING (batch_id)
+                   WHEN action = 'push' AND NOT has_datastreams THEN 'no_datastreams' END AS reason
+    FROM configured_requests JOIN sized USING (batch_id)
 )
-SELECT batch_id, action, config_id, connector, if(reason IS NULL, 'live', 'preview') AS mode, reason,
-       base || if(action = 'push', '/Observations', '/Datastreams') AS endpoint,
-       CASE reason WHEN 'no_server' THEN 'preview' WHEN 'no_datastreams' THEN 'live' END AS inner_mode,
+SELECT batch_id, action, config_id, connector, if(reason IS NULL, 'live', 'preview') AS mode,
+       reason, base || if(action = 'push', '/Observations', '/Datastreams') AS endpoint,
+       CASE reason WHEN 'no_server' THEN 'preview' WHEN 'no_datastreams' THEN 'live' END
+           AS inner_mode,
        if(action = 'push', n, 1 + 2 * n + p) AS items
 FROM judged

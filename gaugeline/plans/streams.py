@@ -14,6 +14,7 @@ from gaugeline.sinks.tables import DAY_COLUMN
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import Tables
 from gaugeline.streaming import alerts, deliveries, readings, requests
+from gaugeline.streaming.runner import await_all
 
 
 def stream_preview(
@@ -25,6 +26,15 @@ def stream_preview(
     return output.log("observations").read()
 
 
+def stream_land_readings(
+    spark: SparkSession, folder: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Turn arriving requests into files of typed readings, which feed the streams of readings."""
+    tables, output = Tables(spark, folder), Output.at(spark, out)
+    await_all(requests.stream_land_readings(tables.stream("envelopes"), output, every))
+    return Tables(spark, output.folder).readings
+
+
 def stream_ingest(
     spark: SparkSession,
     folder: str,

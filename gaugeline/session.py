@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULT_OPTIONS = {
     "spark.ui.enabled": False,
-    # Recording the call site of every column operation triples the time to build a large plan.
+    # Recording the call site of every column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 

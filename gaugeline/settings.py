@@ -9,6 +9,7 @@ SENSOR = "Sensor"
 OBSERVED_PROPERTY = "ObservedProperty"
 DATASTREAM = "Datastream"
 OBSERVATION = "Observation"
+BULK = "Bulk"
 PARENT_KINDS = (THING, SENSOR, OBSERVED_PROPERTY)
 
 
@@ -17,21 +18,22 @@ class Settings:
     """Connector settings. Without a ``base_url`` nothing is ever sent.
 
     ``connections`` is the number of tasks that share the posts of a step, each over one
-    connection; unset, it follows the session's shuffle partitions. ``wave_rows`` is the least
-    size of the waves into which an ordered delivery cuts the backlog of a very busy sensor.
+    connection; unset, it follows the session's shuffle partitions. ``wave_rows`` is about how
+    many posts a connection makes before the answers to a large backlog are committed to the log.
     """
 
     base_url: str = ""
     auth_token: str = field(default="", repr=False)
     timeout_s: float = 15.0
     connections: int | None = None
-    wave_rows: int = 100_000
+    wave_rows: int = 250_000
 
     things_path: str = "/Things"
     sensors_path: str = "/Sensors"
     observed_properties_path: str = "/ObservedProperties"
     datastreams_path: str = "/Datastreams"
     observations_path: str = "/Observations"
+    bulk_path: str = "/CreateObservations"
 
     connector_name: str = "field link"
     project: str = "water network"
@@ -46,6 +48,8 @@ class Settings:
             raise ValueError("auth_token must be printable ASCII")
         if self.connections is not None and self.connections < 1:
             raise ValueError("connections must be at least 1")
+        if self.wave_rows < 1:
+            raise ValueError("wave_rows must be at least 1")
 
     @property
     def base(self) -> str | None:
@@ -60,6 +64,7 @@ class Settings:
             OBSERVED_PROPERTY: self.observed_properties_path,
             DATASTREAM: self.datastreams_path,
             OBSERVATION: self.observations_path,
+            BULK: self.bulk_path,
         }[kind]
 
     def endpoint(self, kind: str) -> str | None:

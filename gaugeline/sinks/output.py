@@ -23,16 +23,19 @@ class Output:
         return cls(spark, folder or new_folder(spark, "output"))
 
     def log(self, name: str, by_day: bool = False) -> Log:
+        """A table that is appended to."""
         return Log(self.spark, f"{self.folder}/{name}", by_day)
 
     def snapshot(self, name: str) -> Snapshot:
+        """A table that is replaced as a whole."""
         return Snapshot(self.spark, f"{self.folder}/{name}")
 
     def documents(self, name: str) -> Snapshot:
         """A snapshot in JSON Lines files, one document per line."""
-        return Snapshot(self.spark, f"{self.folder}/{name}", "json")
+        return Snapshot(self.spark, f"{self.folder}/{name}", file_format="json")
 
     def daily(self, name: str) -> DailyTable:
+        """A table that is replaced day by day."""
         return DailyTable(self.spark, f"{self.folder}/{name}")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

@@ -23,8 +23,7 @@ class Pacing:
     ``posts_per_second`` holds for all connections together. In an outage a connection
     pauses for ``first_pause_s``, and twice as long after each further failure, up to
     ``longest_pause_s``. A request is given up after ``attempts`` tries. A connection that has to
-    give up ``give_ups`` requests in a row takes the server for down and stops. The log is
-    committed whenever each connection has had about ``slice_rows`` requests.
+    give up ``give_ups`` requests in a row takes the server for down and stops.
     """
 
     posts_per_second: float
@@ -32,11 +31,10 @@ class Pacing:
     longest_pause_s: float = 60.0
     attempts: int = 8
     give_ups: int = 3
-    slice_rows: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.posts_per_second, self.attempts, self.give_ups, self.slice_rows) <= 0:
-            raise ValueError("The rate, attempts, give_ups and slice_rows must be positive")
+        if min(self.posts_per_second, self.attempts, self.give_ups) <= 0:
+            raise ValueError("The rate, attempts and give_ups must be positive")
 
 
 class Pacer:

@@ -38,7 +38,7 @@ def transport_for(settings: Settings, stand_in: Transport | None = None) -> Tran
 
 
 class FaultyServer:
-    """Fails one entity in 16. Of 16 observations it fails one and leaves one unanswered."""
+    """Fails one in 16 of everything, and leaves another single observation in 16 unanswered."""
 
     def __init__(self, settings: Settings = SETTINGS) -> None:
         self._settings = settings
@@ -49,6 +49,8 @@ class FaultyServer:
             if draw == "1":
                 raise ConnectionError("connection dropped")
             return _FAILED if draw == "0" else _CREATED
+        if url.endswith(self._settings.bulk_path):
+            return self._create_all(*json.loads(body))
         entity_id = _digest(":".join(self._identify(json.loads(body))))
         if entity_id[0] == "0":
             return _FAILED
@@ -58,6 +60,12 @@ class FaultyServer:
         member = "id" if entity_id[0] in "45" else "@iot.id"
         return Answer(201, text=f'{{"{member}":"{entity_id}"}}')
 
+    def _create_all(self, data_array: dict) -> Answer:
+        datastream_id = data_array[DATASTREAM]["@iot.id"]
+        draws = [_digest(datastream_id + time)[:8] for time, *_ in data_array["dataArray"]]
+        links = ["error" if draw[0] == "0" else f"Observations('{draw}')" for draw in draws]
+        return Answer(201, text=json.dumps(links))
+
     def _identify(self, entity: dict) -> tuple[str, str]:
         if "unitOfMeasurement" in entity:
             return DATASTREAM, entity["properties"]["sensor_id"]

@@ -66,6 +66,7 @@ class Sender:
         self._pacing = pacing
 
     def post_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The function for ``mapInArrow``. The batches need the ``REQUEST_COLUMNS``."""
         pacer = self._pacing and Pacer(self._pacing, self._connections)
         try:
             for batch in batches:
@@ -75,7 +76,8 @@ class Sender:
                 self._transport.close()
 
     def _post_batch(self, batch: pa.RecordBatch, pacer: Pacer | None) -> pa.RecordBatch:
-        requests = zip(*[batch.column(name).to_pylist() for name in REQUEST_COLUMNS])
+        texts = [batch.column(name).to_numpy(zero_copy_only=False) for name in REQUEST_COLUMNS]
+        requests = zip(*texts)
         logged = batch.drop_columns(REQUEST_COLUMNS)
         if pacer is None:
             attempts = [self._attempt(*request, self._retry_no) for request in requests]

@@ -9,7 +9,9 @@ Delivery is at least once. A task that is lost and run again repeats its posts,
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -19,17 +21,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 import gaugeline
+from gaugeline.files import Files
+from gaugeline.functions import payloads
 from gaugeline.functions.answers import with_entity_ids
-from gaugeline.functions.payloads import SENSOR_FIELDS, json_body, live_observation
 from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import add_micros
 from gaugeline.session import shuffle_partitions
-from gaugeline.settings import OBSERVATION, Settings
+from gaugeline.settings import BULK, OBSERVATION, Settings
 from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import ANSWER_SCHEMA, REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Transport
-from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
 # The sender travels with its tasks, so executors do not need this package installed.
@@ -38,7 +40,7 @@ cloudpickle.register_pickle_by_value(gaugeline)
 # What is needed of a reading in order to post it.
 POSTED_COLUMNS = [
     *INPUT_ORDER,
-    *SENSOR_FIELDS,
+    *payloads.SENSOR_FIELDS,
     "datastream_id",
     "value",
     "event_time",
@@ -49,6 +51,9 @@ POSTED_COLUMNS = [
 # A batch is posted in order by one task, unless it is longer than this.
 _BATCH_PIECE_ROWS = 10_000
 
+# A backlog that would need more waves gets larger ones instead.
+_MOST_WAVES = 64
+
 _logger = logging.getLogger(__name__)
 
 
@@ -62,8 +67,9 @@ class _Poster:
             raise ValueError("Posting needs a base_url")
         if log.spark.conf.get("spark.speculation", "false").lower() == "true":
             _logger.warning("spark.speculation is on: speculative tasks will repeat posts")
+        _tie_to_server(log, settings.base)
         self.log = log
-        self.connections = settings.connections or shuffle_partitions(log.spark)
+        self._connections = settings.connections or shuffle_partitions(log.spark)
         self._settings = settings
         self._transport = transport
         self._next_id = 1
@@ -81,8 +87,9 @@ class _Poster:
         """Post the ``url`` and ``body`` of each row when the result is written."""
         key = F.md5(F.concat_ws(":", *INPUT_ORDER, "body"))
         outgoing = requests.select(*logged, "url", "body", key).toDF(*logged, *REQUEST_COLUMNS)
-        schema = StructType([*outgoing.schema[: len(logged)], *from_arrow_schema(ANSWER_SCHEMA, True)])
-        sender = Sender(self._settings, self._transport, self.connections, retry_no, pacing)
+        added = from_arrow_schema(ANSWER_SCHEMA, prefer_timestamp_ntz=True)
+        schema = StructType([*outgoing.schema[: len(logged)], *added])
+        sender = Sender(self._settings, self._transport, self._connections, retry_no, pacing)
         response_id = F.monotonically_increasing_id() + self._first_free_id()
         answers = outgoing.mapInArrow(sender.post_partition, schema)
         return answers.select(response_id.alias("response_id"), "*")
@@ -101,55 +108,70 @@ class _Poster:
 class ObservationPoster(_Poster):
     """Posts readings that have a ``datastream_id``, one JSON observation each.
 
+    Batches are posted side by side, each in its own order, so no sensor can hold up a task.
+    ``in_sensor_order`` keeps each sensor's input order instead, which makes its posts serial.
     The log has the columns of ``observation_responses``, so all delivery reports can read it.
     """
 
-    def post_by_batch(
+    def post(
         self,
         readings: DataFrame,
+        in_sensor_order: bool = False,
         tag: str | None = None,
         retry_no: int = 0,
         pacing: Pacing | None = None,
     ) -> None:
-        """Post batches side by side, each in its own order. No sensor can hold up a task."""
-        piece = F.floor(F.col("pos") / _BATCH_PIECE_ROWS)
-        lanes = readings.select(POSTED_COLUMNS).repartition(self.connections, "batch_id", piece)
-        self._post(lanes, tag, retry_no, pacing)
-
-    def post_by_sensor(self, readings: DataFrame) -> None:
-        """Post sensors side by side, each in input order.
-
-        The order makes one sensor's posts serial. A very large backlog of one sensor is cut into
-        waves that are posted and logged one after the other, so no task has to carry all of it and
-        a lost task repeats one wave at most.
-        """
-        readings = readings.select(POSTED_COLUMNS)
-        backlog = Series.of(readings, ["sensor_id"], INPUT_ORDER, self._settings.wave_rows)
-        if not backlog.is_split:
-            self._post(readings.repartition(self.connections, "sensor_id"))
-            return
-        waves = stage(backlog.in_waves("wave"), partition_by="wave")
-        for number in range(waves.agg(F.max("wave")).first()[0] + 1):
-            wave = waves.where(F.col("wave") == number)
-            self._post(wave.repartition(self.connections, "sensor_id"))
-
-    def _post(
-        self,
-        lanes: DataFrame,
-        tag: str | None = None,
-        retry_no: int = 0,
-        pacing: Pacing | None = None,
-    ) -> None:
+        """Post the readings and log all answers in one commit."""
+        lanes = readings.select(POSTED_COLUMNS).repartition(
+            self._connections, *_lane_key(in_sensor_order)
+        )
         requests = lanes.sortWithinPartitions(*INPUT_ORDER).withColumns(
             {
                 "phenomenon_time": phenomenon_time(),
                 "url": F.lit(self._settings.endpoint(OBSERVATION)),
-                "body": json_body(live_observation()),
+                "body": payloads.json_body(payloads.live_observation()),
             }
         )
         logged = [*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time"]
         self._commit(self._answers(requests, logged, retry_no, pacing), tag)
 
+    def drain(self, readings: DataFrame, in_sensor_order: bool = False) -> None:
+        """Post a backlog wave by wave, so that a stop or a lost task repeats one wave at most."""
+        for wave in self.waves(readings, in_sensor_order):
+            self.post(wave, in_sensor_order)
+
+    def waves(self, readings: DataFrame, in_sensor_order: bool = False) -> list[DataFrame]:
+        """Cut a backlog into stretches of the input order, the oldest first.
+
+        The busiest connection gets about ``wave_rows`` readings of each, so no task has to carry
+        the whole backlog of a busy sensor.
+        """
+        backlog = readings.select(POSTED_COLUMNS)
+        lane = F.pmod(F.hash(*_lane_key(in_sensor_order)), F.lit(self._connections))
+        longest = backlog.groupBy(lane).count().agg(F.max("count")).first()[0] or 0
+        count = min(math.ceil(longest / self._settings.wave_rows), _MOST_WAVES)
+        if count <= 1:
+            return [backlog]
+        stretches = backlog.repartitionByRange(count * self._connections, *INPUT_ORDER)
+        wave = F.floor(F.spark_partition_id() / self._connections)
+        staged = stage(stretches.withColumn("wave", wave), partition_by="wave")
+        return [staged.where(F.col("wave") == number) for number in range(count)]
+
+
+class BulkPoster(_Poster):
+    """Posts many observations of one datastream per request."""
+
+    def post(self, chunks: DataFrame) -> None:
+        """Post the ``entries`` of each row and log the answer with the row's ``members``."""
+        lanes = chunks.withColumns({name: F.col("members")[0][name] for name in INPUT_ORDER})
+        requests = lanes.repartition(self._connections, *INPUT_ORDER).withColumns(
+            {
+                "url": F.lit(self._settings.endpoint(BULK)),
+                "body": payloads.json_body(payloads.bulk_observations()),
+            }
+        )
+        self._commit(self._answers(requests, ["datastream_id", "members"]))
+
 
 class EntityPoster(_Poster):
     """Creates entities. The log has the columns of ``entity_responses`` and each answer's id."""
@@ -163,8 +185,25 @@ class EntityPoster(_Poster):
         "the last answer wins" means the last reading's.
         """
         order = [*INPUT_ORDER, "kind"]
-        lanes = entities.repartitionByRange(self.connections, *order).sortWithinPartitions(*order)
+        lanes = entities.repartitionByRange(self._connections, *order).sortWithinPartitions(*order)
         requests = lanes.withColumns({"url": url, "body": body})
         answers = with_entity_ids(self._answers(requests, [*order, "local_key", *also_log]))
         responded_at = add_micros(F.col("sent_at"), F.col("latency_ms").cast("long") * 1000)
         self._commit(answers.withColumn("responded_at", responded_at).drop("sent_at", "retry_no"))
+
+
+def _lane_key(in_sensor_order: bool) -> list[Column]:
+    """Readings that agree in these columns go over the same connection."""
+    if in_sensor_order:
+        return [F.col("sensor_id")]
+    return [F.col("batch_id"), F.floor(F.col("pos") / _BATCH_PIECE_ROWS)]
+
+
+def _tie_to_server(log: Log, base: str) -> None:
+    """Refuse a log of another server, whose posts, like a rehearsal's, would pass for delivered."""
+    servers = Files(log.spark, f"{log.path}/_server")
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    if not servers.names():
+        servers.create(digest)
+    elif not servers.exists(digest):
+        raise ValueError(f"{log.path} belongs to another server; choose a new output folder")

@@ -1,8 +1,9 @@
 """Output tables that a stop never leaves half written.
 
-Every write goes to a new subfolder ``commit=<number>`` and counts once its marker file exists.
-Nothing is overwritten or removed, so a reader sees a table as it was before a write or after it.
-A table takes one writer at a time.
+Every write goes to a new subfolder ``commit=<number>``, with a manifest of all the folders that
+make up the table from then on. It counts once its marker file exists. Nothing is overwritten or
+removed, so a reader sees a table as it was before a write or after it. A table takes one writer at
+a time.
 
 A write may carry a tag, such as the number of a micro-batch. Repeating the tag of the newest
 commit writes nothing, which makes the replay of a micro-batch harmless.
@@ -11,7 +12,7 @@ commit writes nothing, which makes the replay of a micro-batch harmless.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ DAY_COLUMN = "utc_day"
 
 _COMMIT_PREFIX = "commit="
 _DAY_PREFIX = f"{DAY_COLUMN}="
-_SCHEMA_FILE = "_schema.json"
+_MANIFEST_FILE = "_manifest.json"
 _MARKER_FILE = "_COMMITTED"
 
 # By default JSON files lose their null members and everything finer than a millisecond.
@@ -32,6 +33,9 @@ _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
+# Given a table's folders and those of a new write, returns the former that stay.
+_Keep = Callable[[list[str], list[str]], list[str]]
+
 
 def with_day(rows: DataFrame, time: Column | str) -> DataFrame:
     """Add ``utc_day``, the date of a time, under which a table by day files each row."""
@@ -44,8 +48,12 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(day for (day,) in days.collect())
 
 
-class _CommittedFolder:
-    def __init__(self, spark: SparkSession, path: str, by_day: bool, file_format: str) -> None:
+class Table:
+    """Reads an output table of any kind."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, by_day: bool = False, file_format: str = "parquet"
+    ) -> None:
         self.spark = spark
         self.path = path
         self._by_day = by_day
@@ -54,62 +62,68 @@ class _CommittedFolder:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return next(self._commits(), None) is not None
+        return self._newest() is not None
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows or, in a table by day, those of some days."""
+        return self._scan(lambda folder: days is None or _day(folder) in days)
 
-    def ends_with(self, tag: str | None) -> bool:
-        """Whether the newest completed write carries this tag."""
-        return tag is not None and next(self._commits(), "").partition("-")[2] == tag
+    def unused_folders(self) -> list[str]:
+        """What replaced and unfinished writes left behind, for a retention job to clear."""
+        used = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
+        newest = self._newest()
+        older = [commit for commit in self._commits() if commit < newest]
+        return [f"{self.path}/{commit}" for commit in older if commit not in used]
 
-    def _folders(self) -> list[str]:
+    def _commits(self) -> list[str]:
         return [name for name in self._files.names() if name.startswith(_COMMIT_PREFIX)]
 
-    def _commits(self) -> Iterator[str]:
-        """The completed writes, newest first."""
-        folders = reversed(self._folders())
-        return (name for name in folders if self._files.exists(f"{name}/{_MARKER_FILE}"))
-
-    def _newest(self) -> str:
-        for commit in self._commits():
-            return commit
-        raise FileNotFoundError(f"No table has been written to {self.path}")
-
-    def _day_folders(self, days: Collection[str] | None) -> Iterator[tuple[str, str]]:
-        """Each wanted day with a folder that holds it, newest commit first."""
-        for commit in self._commits():
-            for name in self._files.names(commit):
-                day = name.removeprefix(_DAY_PREFIX)
-                if name.startswith(_DAY_PREFIX) and (days is None or day in days):
-                    yield day, f"{commit}/{name}"
-
-    def _write(self, rows: DataFrame, tag: str | None, days: Collection[str] = ()) -> None:
-        if self.ends_with(tag):
+    def _newest(self) -> str | None:
+        for commit in reversed(self._commits()):
+            if self._files.exists(f"{commit}/{_MARKER_FILE}"):
+                return commit
+        return None
+
+    def _manifest(self) -> dict:
+        newest = self._newest()
+        if newest is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return json.loads(self._files.read_text(f"{newest}/{_MANIFEST_FILE}"))
+
+    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        manifest = self._manifest()
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path}/{folder}" for folder in manifest["folders"] if is_wanted(folder)]
+        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
+        return reader.load(paths, self._format, schema).select(schema.names)
+
+    def _write(self, rows: DataFrame, tag: str | None, keep: _Keep) -> None:
+        newest = self._newest()
+        if tag and newest and newest.endswith(f"-{tag}"):
             return
-        taken = [name.removeprefix(_COMMIT_PREFIX).partition("-")[0] for name in self._folders()]
-        commit = f"{_COMMIT_PREFIX}{int(max(taken, default=0)) + 1:08d}"
-        commit += f"-{tag}" if tag else ""
+        taken = [int(name.removeprefix(_COMMIT_PREFIX).split("-")[0]) for name in self._commits()]
+        commit = f"{_COMMIT_PREFIX}{max(taken, default=0) + 1:08d}" + (f"-{tag}" if tag else "")
         writer = rows.write.partitionBy(DAY_COLUMN) if self._by_day else rows.write
         writer.save(f"{self.path}/{commit}", self._format, **_FORMAT_OPTIONS[self._format])
-        for day in days:
-            self._files.make_folder(f"{commit}/{_DAY_PREFIX}{day}")
-        self._files.create(f"{commit}/{_SCHEMA_FILE}", rows.schema.json())
+
+        old, new = self._manifest()["folders"] if newest else [], self._data_folders(commit)
+        manifest = {"schema": rows.schema.jsonValue(), "folders": keep(old, new) + new}
+        self._files.create(f"{commit}/{_MANIFEST_FILE}", json.dumps(manifest))
         self._files.create(f"{commit}/{_MARKER_FILE}")
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        stored = self._files.read_text(f"{self._newest()}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(stored))
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, self._format, schema).select(schema.names)
+    def _data_folders(self, commit: str) -> list[str]:
+        if not self._by_day:
+            return [commit]
+        names = self._files.names(commit)
+        return [f"{commit}/{name}" for name in names if name.startswith(_DAY_PREFIX)]
 
 
-class Log(_CommittedFolder):
+class Log(Table):
     """A table to which rows are only ever added, optionally in one folder per ``utc_day``."""
 
-    def __init__(self, spark: SparkSession, path: str, by_day: bool = False) -> None:
-        super().__init__(spark, path, by_day, "parquet")
-
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, tag)
+        """Add the rows."""
+        self._write(rows, tag, keep=lambda old, new: old)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not in the table yet, so that a rerun adds nothing."""
@@ -119,43 +133,37 @@ class Log(_CommittedFolder):
         """The rows whose key is not in the table."""
         return rows.join(self.read(), list(key), "anti") if self.exists() else rows
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some days."""
-        if days is None:
-            return self._scan(list(self._commits()))
-        return self._scan([folder for _, folder in self._day_folders(days)])
-
     def read_newest(self) -> DataFrame:
         """The rows that the newest write added."""
-        return self._scan([self._newest()])
+        newest = self._newest()
+        return self._scan(lambda folder: folder.partition("/")[0] == newest)
 
 
-class Snapshot(_CommittedFolder):
+class Snapshot(Table):
     """A table that every write replaces as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
-        super().__init__(spark, path, False, file_format)
-
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the table's content and return a scan of it."""
-        self._write(rows, tag)
+        self._write(rows, tag, keep=lambda old, new: [])
         return self.read()
 
-    def read(self) -> DataFrame:
-        return self._scan([self._newest()])
 
-
-class DailyTable(_CommittedFolder):
+class DailyTable(Table):
     """A table of which a write replaces some days and leaves the files of all others alone."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, True, "parquet")
+        super().__init__(spark, path, by_day=True)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str] = (), tag: str | None = None
     ) -> None:
         """Replace the days that occur in the rows, and empty those of ``days`` that do not."""
-        self._write(rows, tag, days)
+
+        def other_days(old: list[str], new: list[str]) -> list[str]:
+            replaced = {*days, *map(_day, new)}
+            return [folder for folder in old if _day(folder) not in replaced]
+
+        self._write(rows, tag, other_days)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """The rows together with all that is stored for their days, ready to be merged."""
@@ -164,14 +172,9 @@ class DailyTable(_CommittedFolder):
         return rows.unionByName(self.read(days_of(rows)).select(rows.columns))
 
     def days(self) -> list[str]:
-        """The days that have been written."""
-        return sorted({day for day, _ in self._day_folders(None)})
+        """The days that have rows."""
+        return sorted(map(_day, self._manifest()["folders"]))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some days."""
-        current: dict[str, str] = {}
-        for day, folder in self._day_folders(days):
-            current.setdefault(day, folder)
-            if days is not None and len(current) == len(days):
-                break
-        return self._scan(current.values())
+
+def _day(folder: str) -> str:
+    return folder.partition(_DAY_PREFIX)[2]

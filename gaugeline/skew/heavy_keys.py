@@ -31,17 +31,15 @@ class HeavyKeys:
     """For each heavy key, the ascending positions that cut its rows into even pieces.
 
     The table is bounded by the number of shuffle partitions, not by the data, so it is broadcast.
-    ``longest_pieces`` is about how many pieces the heaviest key has.
+    No key has more than ``most_cuts``. ``has_heavy_position`` tells whether the rows at a single
+    position fill a piece, so that no cut can part them.
     """
 
     table: DataFrame
     keys: list[str]
-    longest_pieces: int
-
-    @property
-    def most_cuts(self) -> int:
-        """No key has more cuts than this."""
-        return _CUTS_PER_EXPECTED_PIECE * self.longest_pieces
+    key_hashes: list[int]
+    most_cuts: int
+    has_heavy_position: bool
 
     def attach(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add a value computed from the key's cuts; it is null for keys that are not heavy."""
@@ -50,9 +48,9 @@ class HeavyKeys:
             return rows.withColumn(name, values.scalar())
         return rows.join(F.broadcast(values), self.keys, "left")
 
-    def has_heavy_position(self) -> bool:
-        """Whether the rows at a single position fill a piece, so that no cut can part them."""
-        return not self.table.where(F.size(F.array_distinct(CUTS)) < F.size(CUTS)).isEmpty()
+    def may_be_heavy(self) -> Column:
+        """A filter that keeps all heavy keys and that Spark can push down to the scan."""
+        return _key_hash(self.keys).isin(self.key_hashes)
 
 
 def find_heavy_keys(
@@ -60,7 +58,6 @@ def find_heavy_keys(
     keys: Sequence[str],
     order: Sequence[str],
     row_id: Sequence[str] | None = None,
-    piece_rows: int | None = None,
 ) -> HeavyKeys | None:
     """Look for keys that would fill half of an average shuffle partition or more.
 
@@ -69,7 +66,7 @@ def find_heavy_keys(
     go, never what a query returns.
     """
     spark = rows.sparkSession
-    piece_rows = piece_rows or smallest_piece(spark)
+    piece_rows = smallest_piece(spark)
     most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     rate = piece_rows // stride
@@ -86,14 +83,22 @@ def find_heavy_keys(
         pieces = (largest or 0) // (thinning * stride)
         if pieces < _FEWEST_PIECES:
             return None
+        most_cuts = _CUTS_PER_EXPECTED_PIECE * pieces
         cuts = F.filter("marks.position", lambda _, index: (index + 1) % stride == 0)
-        table = (
+        # The thinned sample has about ``stride`` rows for each of at most ``most_pieces`` pieces.
+        table = stage(
             sample.where(draw % (rate * thinning) == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set(F.struct("position", "draw"))).alias("marks"))
-            .select(*keys, F.slice(cuts, 1, _CUTS_PER_EXPECTED_PIECE * pieces).alias(CUTS))
+            .select(*keys, F.slice(cuts, 1, most_cuts).alias(CUTS))
             .where(F.size(CUTS) >= _FEWEST_PIECES - 1)
             .orderBy(F.size(CUTS).desc())
             .limit(most_pieces)
         )
-        return HeavyKeys(stage(table), list(keys), pieces)
+    has_ties = F.size(F.array_distinct(CUTS)) < F.size(CUTS)
+    ties_by_hash = dict(table.select(_key_hash(keys), has_ties).collect())
+    return HeavyKeys(table, list(keys), list(ties_by_hash), most_cuts, any(ties_by_hash.values()))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)

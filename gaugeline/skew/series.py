@@ -58,7 +58,7 @@ class Series:
     _rows: DataFrame
     keys: list[str]
     order: list[str]
-    _most_segments: int
+    _heavy: HeavyKeys | None
 
     @classmethod
     def of(
@@ -66,10 +66,14 @@ class Series:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        piece_rows: int | None = None,
+        row_id: Sequence[str] | None = None,
     ) -> Series:
-        """Look for heavy keys, which takes one narrow job, and cut them into segments."""
-        return cls._cut(rows, keys, order, find_heavy_keys(rows, keys, order, piece_rows=piece_rows))
+        """Look for heavy keys in a sample, which takes one narrow job, and cut them into segments.
+
+        If stored columns identify a row, name them as ``row_id``. The sample is then drawn in the
+        scan, before any join.
+        """
+        return cls._cut(rows, keys, order, find_heavy_keys(rows, keys, order, row_id))
 
     @classmethod
     def of_latest(
@@ -81,8 +85,8 @@ class Series:
         of ties costs a shuffle of its own, before which it is reduced.
         """
         heavy = find_heavy_keys(rows, keys, order, row_id=version)
-        if heavy and heavy.has_heavy_position():
-            return cls.of(last_rows(rows, [*keys, *order], version), keys, order)
+        if heavy and heavy.has_heavy_position:
+            return cls._cut(last_rows(rows, [*keys, *order], version), keys, order, heavy)
         series = cls._cut(rows, keys, order, heavy)
         window = replace(series, order=[*order, *version])._segment_window()
         ties = [F.lead(name).over(window).eqNullSafe(F.col(name)) for name in order]
@@ -95,29 +99,20 @@ class Series:
     ) -> Series:
         if heavy:
             rows = _with_segments(rows, heavy, F.struct(*order))
-        return cls(rows, list(keys), list(order), heavy.longest_pieces if heavy else 1)
+        return cls(rows, list(keys), list(order), heavy)
 
     @property
     def is_split(self) -> bool:
         """Whether any key is heavy."""
-        return self._most_segments > 1
+        return self._heavy is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns that were added to them."""
         return self._rows.drop(_SEGMENT)
 
-    def in_waves(self, name: str) -> DataFrame:
-        """The rows with a wave number from 0 that never falls along a key's order.
-
-        A heavy key has one segment in each wave, and all other keys are dealt out evenly.
-        """
-        dealt = F.pmod(F.xxhash64(*self.keys), F.lit(self._most_segments)).cast("int")
-        wave = F.coalesce(_SEGMENT, dealt) if self.is_split else dealt
-        return self._rows.withColumn(name, wave).drop(_SEGMENT)
-
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
-        """Filter the rows or add columns to them. ``change`` must keep all columns that it gets."""
+        """Filter the rows or add columns to them. ``change`` must keep the columns that it gets."""
         return replace(self, _rows=change(self._rows))
 
     def divided_by(self, *keys: str) -> Series:
@@ -151,7 +146,7 @@ class Series:
         return replace(self, _rows=rows.drop("_edge"))
 
     def with_folds(self, running: Mapping[str, Fold], whole: Mapping[str, Fold]) -> Series:
-        """Add aggregates over the key's rows: ``running`` up to and with each row, ``whole`` over all.
+        """Add aggregates of the key's rows: ``running`` up to and with each row, ``whole`` of all.
 
         Each segment is folded by itself and then takes in the totals of the key's other segments.
         """
@@ -171,7 +166,10 @@ class Series:
             return replace(self, _rows=rows)
 
         segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        across = [f.aggregate(name).over(frame(segments, name, -1)).alias(name) for name, f in folds.items()]
+        across = [
+            fold.aggregate(name).over(frame(segments, name, -1)).alias(name)
+            for name, fold in folds.items()
+        ]
         totals = (
             self._heavy_rows()
             .groupBy(*self.keys, _SEGMENT)
@@ -179,7 +177,7 @@ class Series:
             .select(*self.keys, _SEGMENT, F.struct(*across).alias("_carried"))
         )
         carried = F.col("_carried")
-        combined = {name: fold.combine(carried[name], F.col(name)) for name, fold in running.items()}
+        combined = {name: running[name].combine(carried[name], F.col(name)) for name in running}
         combined |= {name: F.coalesce(carried[name], name) for name in whole}
         rows = rows.join(totals, [*self.keys, _SEGMENT], "left").withColumns(combined)
         return replace(self, _rows=rows.drop("_carried"))
@@ -281,7 +279,7 @@ class Series:
         return Window.partitionBy(*groups).orderBy(*self.order)
 
     def _heavy_rows(self) -> DataFrame:
-        return self._rows.where(F.col(_SEGMENT).isNotNull())
+        return self._rows.where(self._heavy.may_be_heavy() & F.col(_SEGMENT).isNotNull())
 
     def _near_end(self, distance: int) -> Column:
         """Whether a heavy key's row is among the first or last ``distance`` of its segment."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.functions.times import from_epoch_micros
 
@@ -11,14 +12,13 @@ _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 _FILE_NAME = r"/(\d+)-(\d+)\.json\z"
 
 
-def read_request_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def read_request_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Read files called ``<bridge_id>-<batch_id>.json`` as envelopes.
 
     A request counts as received when its file was last modified. Content that is not UTF-8 gives
     a null body, which validation quarantines. A JSON file with another name fails the read, since
-    a request without an identity could not be delivered exactly once.
+    a request without an identity could not be told from one that was already delivered.
     """
-    reader = spark.readStream if stream else spark.read
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder, pathGlobFilter="*.json")
     return files.select(
         _name_part(2).alias("batch_id"),

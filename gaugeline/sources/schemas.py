@@ -51,3 +51,8 @@ BY_TABLE = {
     "installations": INSTALLATIONS,
     "unit_rules": UNIT_RULES,
 }
+
+
+def columns(table: str) -> list[str]:
+    """The names of a table's columns."""
+    return [column.split()[0] for column in BY_TABLE[table].split(",")]

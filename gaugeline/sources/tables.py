@@ -1,13 +1,39 @@
-"""A folder of input tables."""
+"""The input tables, found by name in one or more folders."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.files import Files
+from gaugeline.sinks.tables import Table
 from gaugeline.sources import schemas
+from gaugeline.sources.datastream_map import read_datastream_map
+from gaugeline.sources.request_files import read_request_files
+
+FILES_PER_TRIGGER_SETTING = "spark.gaugeline.filesPerTrigger"
+
+_FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+    },
+}
+_JOB_OUTPUT = ""
+_SPOOL = "spool"
+_MAP = "map"
+_SPECIAL_FORMS = {"envelopes": [_SPOOL], "registry": [_MAP]}
+
+# These describe the present, so a later folder replaces them. All other tables add up.
+_REPLACED = {"registry", "installations", "unit_rules"}
 
 
 def spread_envelopes(scan: DataFrame) -> DataFrame:
@@ -21,28 +47,29 @@ def spread_envelopes(scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The inputs in ``folder``, each a Parquet file or directory called ``<table>.parquet``."""
+    """The inputs in ``folder``, which may also be several folders with commas between them.
+
+    A table is a file or directory ``<table>.parquet``, ``.orc``, ``.json`` or ``.csv``, or the
+    directory ``<table>`` that a job has written. ``envelopes.spool`` is a directory with one file
+    per request, and ``registry.map`` a JSON object from sensor id to datastream id.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
-
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
-
-    def stream(self, table: str, files_per_trigger: int | None = None) -> DataFrame:
-        """The table's files as they arrive, oldest first."""
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[table])
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        if Files(self.spark, self.folder).is_file(f"{table}.parquet"):
-            # The file source takes a plain path for a directory, but a pattern may match one file.
-            return reader.parquet(self.path(f"{{{table}}}"))
-        return reader.parquet(self.path(table))
+        places = self._places(table)
+        current = places[-1:] if table in _REPLACED else places
+        return reduce(DataFrame.unionByName, [self._read(table, *place) for place in current])
+
+    def stream(self, table: str) -> DataFrame:
+        """The table's files as they arrive, oldest first.
+
+        A micro-batch takes all new files, or ``spark.gaugeline.filesPerTrigger`` of them.
+        """
+        streams = [self._stream(table, *place) for place in self._places(table)]
+        return reduce(DataFrame.unionByName, streams)
 
     @property
     def envelopes(self) -> DataFrame:
@@ -75,3 +102,44 @@ class Tables:
     @property
     def unit_rules(self) -> DataFrame:
         return self.read("unit_rules")
+
+    def _places(self, table: str) -> list[tuple[str, str]]:
+        """Each folder that has the table, with the form that it has there."""
+        forms = [*_SPECIAL_FORMS.get(table, []), *_FILE_FORMATS, _JOB_OUTPUT]
+        places = []
+        for folder in str(self.folder).split(","):
+            files = Files(self.spark, folder)
+            if not files.exists("."):
+                raise FileNotFoundError(f"There is no folder {folder}")
+            names = files.names()
+            places += [(folder, form) for form in forms if _name(table, form) in names]
+        if not places:
+            raise FileNotFoundError(f"There is no table {table} in {self.folder}")
+        return places
+
+    def _read(self, table: str, folder: str, form: str) -> DataFrame:
+        path = f"{folder}/{_name(table, form)}"
+        if form == _JOB_OUTPUT:
+            return Table(self.spark, path).read().select(schemas.columns(table))
+        if form == _SPOOL:
+            return read_request_files(self.spark.read, path)
+        if form == _MAP:
+            return read_datastream_map(self.spark, path)
+        return self.spark.read.load(path, form, schemas.BY_TABLE[table], **_FILE_FORMATS[form])
+
+    def _stream(self, table: str, folder: str, form: str) -> DataFrame:
+        name, reader = _name(table, form), self.spark.readStream
+        if files := self.spark.conf.get(FILES_PER_TRIGGER_SETTING, None):
+            reader = reader.option("maxFilesPerTrigger", files)
+        if form == _SPOOL:
+            return read_request_files(reader, f"{folder}/{name}")
+        if form not in _FILE_FORMATS:
+            raise ValueError(f"{folder}/{name} cannot be read as a stream")
+        if Files(self.spark, folder).is_file(name):
+            # The file source takes a plain path for a directory, but a pattern may match one file.
+            name = f"{{{name}}}"
+        return reader.load(f"{folder}/{name}", form, schemas.BY_TABLE[table], **_FILE_FORMATS[form])
+
+
+def _name(table: str, form: str) -> str:
+    return f"{table}.{form}" if form else table

@@ -48,10 +48,10 @@ def stream_overdue_deliveries(
     )
 
     def settle(events: DataFrame, tag: str) -> None:
-        days = days_of(events)
         ledger.append(events.where("response_id IS NOT NULL").select(tries.columns), tag)
         arrived = events.where("response_id IS NULL")
-        waiting = resolve_datastreams(arrived, registry(), "semi").select(arrivals.columns)
+        waiting = stage(resolve_datastreams(arrived, registry(), "semi").select(arrivals.columns))
+        days = days_of(waiting.select(DAY_COLUMN).union(ledger.read_newest().select(DAY_COLUMN)))
         if overdue.exists():
             waiting = waiting.unionByName(overdue.read(days).select(arrivals.columns))
         overdue.replace_days(_unconfirmed(waiting, ledger.read(days), patience), days, tag)

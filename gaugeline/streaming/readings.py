@@ -12,7 +12,6 @@ from gaugeline.functions.readings import INPUT_ORDER, has_finite_value, instant,
 from gaugeline.functions.times import HOUR, seconds_between
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.tables import with_day
-from gaugeline.skew.lookup import lookup
 from gaugeline.skew.series import Fold, Series
 from gaugeline.streaming.first_seen import append_first_seen
 from gaugeline.streaming.runner import for_each_batch, for_each_update
@@ -134,14 +133,14 @@ def _late_readings(timeline: DataFrame, late_after: timedelta) -> DataFrame:
 
 
 def _high_water_marks(timeline: DataFrame) -> DataFrame:
-    """Each sensor's newest instant in its last arrival, and before that arrival.
+    """Each sensor's newest instant in the stream's last arrival, and before that arrival.
 
     The two are kept apart because the next micro-batch may bring more of the last arrival.
     """
-    last = timeline.groupBy("sensor_id").agg(F.max("received_at").alias("last_arrival"))
+    last_arrival = timeline.agg(F.max("received_at")).scalar()
     return (
-        lookup(timeline, last, ["sensor_id"], INPUT_ORDER, "inner")
-        .groupBy("sensor_id", F.expr("received_at = last_arrival AS is_last"))
+        timeline.withColumn("is_last", F.col("received_at") == last_arrival)
+        .groupBy("sensor_id", "is_last")
         .agg(F.max("received_at").alias("received_at"), F.max("instant").alias("instant"))
         .drop("is_last")
     )

@@ -13,16 +13,16 @@ from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import floor_time
 from gaugeline.jobs.delivery import ATTEMPTS
 from gaugeline.jobs.screening import screened
+from gaugeline.operators import validation
 from gaugeline.operators.observations import preview_observations, unmapped_readings
 from gaugeline.operators.registry import with_datastreams_at_arrival
-from gaugeline.operators.validation import accepted_readings
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.server import ObservationPoster
 from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import spread_envelopes
-from gaugeline.streaming.runner import Current, Handler, for_each_batch
+from gaugeline.streaming.runner import Current, Handler, for_each_batch, to_files
 
 SESSION_GAP = timedelta(minutes=90)
 
@@ -37,6 +37,20 @@ def stream_preview(envelopes: DataFrame, out: Output, every: str | None = None)
     return _for_accepted_readings(envelopes, out, append, every)
 
 
+def stream_land_readings(
+    envelopes: DataFrame, out: Output, every: str | None = None
+) -> list[StreamingQuery]:
+    """Append every valid reading to ``readings.parquet``, where the streams of readings find it.
+
+    A second query appends everything else to ``rejected_elements.parquet``.
+    """
+    checked = validation.check_envelopes(envelopes)
+    return [
+        to_files(validation.valid_readings(checked), out, "readings", every),
+        to_files(validation.rejected_elements(checked), out, "rejected_elements", every),
+    ]
+
+
 def stream_ingest(
     envelopes: DataFrame,
     registry: Current,
@@ -55,7 +69,7 @@ def stream_ingest(
 
     def deliver(readings: DataFrame, tag: str) -> None:
         resolved = with_datastreams_at_arrival(readings, registry(), entity_responses())
-        poster.post_by_batch(resolved.where("datastream_id IS NOT NULL"), tag)
+        poster.post(resolved.where("datastream_id IS NOT NULL"), tag=tag)
         posted = poster.log.read_newest().select(*INPUT_ORDER, "datastream_id", "status_code")
         log = readings.select(*INPUT_ORDER, "sensor_id", phenomenon_time().alias("phenomenon_time"))
         log = log.join(posted, INPUT_ORDER, "left").withColumn("ok", is_ok())
@@ -120,7 +134,7 @@ def _for_accepted_readings(
 ) -> StreamingQuery:
     def screen(requests: DataFrame, tag: str) -> None:
         with screened(spread_envelopes(requests), out, tag) as checked:
-            handle(accepted_readings(checked), tag)
+            handle(validation.accepted_readings(checked), tag)
 
     return for_each_batch(envelopes, out, screen, every)
 

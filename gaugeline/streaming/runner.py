@@ -1,14 +1,17 @@
-"""Start a stream whose micro-batches are written to output tables."""
+"""Start a stream whose micro-batches are written to output tables.
+
+A stream runs at the interval ``every``. Without one it works off what has arrived and then stops.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.sinks.output import Output
-from gaugeline.workspace import stage
+from gaugeline.workspace import stage, staging_scope
 
 # Takes the rows of a micro-batch and the tag for its writes.
 Handler = Callable[[DataFrame, str], None]
@@ -20,15 +23,14 @@ Current = Callable[[], DataFrame]
 def for_each_batch(
     stream: DataFrame, out: Output, handle: Handler, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Run ``handle`` at the interval ``every``; without one, on what has arrived, and then stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"batch{number}"))
-        .outputMode(mode)
-        .option("checkpointLocation", f"{out.folder}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    """Run ``handle`` on the rows of each micro-batch."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        with staging_scope():
+            handle(rows, f"batch{number}")
+
+    writer = stream.writeStream.foreachBatch(run).outputMode(mode)
+    return _start(writer, f"{out.folder}/_checkpoint", every)
 
 
 def for_each_update(
@@ -41,3 +43,25 @@ def for_each_update(
         handle(stage(rows), tag)
 
     return for_each_batch(aggregates, out, handle_staged, every, "update")
+
+
+def to_files(stream: DataFrame, out: Output, table: str, every: str | None) -> StreamingQuery:
+    """Append the rows to ``<table>.parquet`` with Spark's file sink, for other streams to read."""
+    writer = stream.writeStream.format("parquet").option("path", f"{out.folder}/{table}.parquet")
+    return _start(writer, f"{out.folder}/_checkpoint_{table}", every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one of them fails, stop the others and raise."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.files import Files
+from gaugeline.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -38,13 +41,26 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and return a scan of them.
 
     This cuts the lineage and gives later joins the true size of the rows. The folder made here
-    is removed when the application ends.
+    is removed when the application ends, or with the enclosing ``staging_scope``.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    Files(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = ScratchFolder(spark, new_folder(spark, "stage"))
+    try:
+        rows.write.parquet(scratch.folder, partitionBy=partition_by)
+    finally:
+        if scope := _scope.get():
+            scope.callback(scratch.remove)
+        else:
+            scratch.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(scratch.folder)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a stream leaves nothing."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

@@ -57,5 +57,6 @@ def _is_close(got, wanted):
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_is_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted

@@ -6,6 +6,7 @@ import pytest
 
 from gaugeline import cli
 from gaugeline.plans.catalogue import PLANS
+from gaugeline.sinks.output import Output
 from tests.support.compare import tuples
 from tests.support.rows import element, envelope, mappings, reading, write_tables
 
@@ -49,3 +50,24 @@ def test_a_paced_delivery_to_a_real_server_needs_its_rate(run):
         run("paced_live_delivery", "--base-url", "http://store.test")
     paced = run("paced_live_delivery", "--rehearse", "--posts-per-second", "100")
     assert tuples(paced, "outcome") == [("delivered",)]
+
+
+def test_jobs_are_chained_by_naming_earlier_outputs_as_inputs(spark, tmp_path):
+    spool = tmp_path / "data" / "envelopes.spool"
+    spool.mkdir(parents=True)
+    elements = [element(sensor_id="known"), element(sensor_id="new"), element(value=None)]
+    (spool / "7-1.json").write_text(json.dumps({"readings": elements}))
+    (spool.parent / "registry.map").write_text('{\n  "known": 42\n}\n')
+
+    folders = [str(spool.parent)]
+    for plan, *options in (
+        ["land_readings", "--skip-result"],
+        ["register_new_sensors", "--rehearse", "--skip-result"],
+        ["push_observations", "--rehearse", "--skip-result"],
+        ["delivery_summary"],
+    ):
+        cli.main([plan, "--tables", ",".join(folders), "--out", str(tmp_path / plan), *options])
+        folders.append(str(tmp_path / plan))
+    assert [path.parent.name for path in tmp_path.glob("*/result")] == ["delivery_summary"]
+    summary = Output(spark, folders[-1]).snapshot("result").read()
+    assert tuples(summary, "batch_id", "readings", "sent", "unmapped") == [(1, 2, 2, 0)]

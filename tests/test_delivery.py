@@ -1,5 +1,6 @@
 """What the delivery jobs send, in which order, and what they send again."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -154,8 +155,9 @@ def test_all_connections_together_keep_to_the_rate_limit(spark, registry, out, s
 
 
 def test_a_long_outage_leaves_the_backlog_pending_for_the_next_run(spark, registry, out, server):
-    pacing = Pacing(10_000, first_pause_s=0.001, attempts=2, give_ups=1, slice_rows=10)
-    arguments = (numbered_readings(spark, "abc" * 30), registry, out, LIVE, server, pacing)
+    pacing = Pacing(10_000, first_pause_s=0.001, attempts=2, give_ups=1)
+    settings = replace(LIVE, wave_rows=10)
+    arguments = (numbered_readings(spark, "abc" * 30), registry, out, settings, server, pacing)
     server.transport = answering(503)
     assert tuples(delivery.paced_delivery(*arguments).groupBy("outcome").count()) == [("pending", 90)]
     wasted = len(server.results())
@@ -167,3 +169,43 @@ def test_a_long_outage_leaves_the_backlog_pending_for_the_next_run(spark, regist
     server.transport = accepting
     delivery.paced_delivery(*arguments)
     assert sorted(server.results()[wasted:]) == list(range(90))
+
+
+def test_the_log_of_one_server_is_not_continued_with_another(spark, registry, out, server):
+    readings = numbered_readings(spark, "a")
+    delivery.push_observations(readings, registry, out, LIVE, server)
+    elsewhere = replace(LIVE, base_url="http://other.test/v1")
+    with pytest.raises(ValueError, match="another server"):
+        delivery.push_observations(readings, registry, out, elsewhere, server)
+
+
+def test_a_bulk_request_is_a_data_array_in_time_order(spark, registry, out, server):
+    rows = [reading(1, 0, "a", 1.5, minute=1, quality="süß"), reading(1, 1, "a", 1e-7, minute=0)]
+    server.transport = lambda *request: Answer(201, text='["http://s/Observations(7)", "error"]')
+    outcomes = delivery.deliver_in_bulk(frame(spark, "readings", rows), registry, out, LIVE, server)
+    ((data_array,),) = server.bodies("/v1/CreateObservations")
+    assert data_array == {
+        "Datastream": {"@iot.id": "1"},
+        "components": ["phenomenonTime", "result", "resultQuality"],
+        "dataArray": [["2026-03-28T22:00:00Z", 1e-7, "good"], ["2026-03-28T22:01:00Z", 1.5, "süß"]],
+    }
+    assert tuples(outcomes, "pos", "observation_id", "ok") == [(0, None, False), (1, "7", True)]
+
+
+def test_a_bulk_rerun_repeats_only_the_chunks_that_met_a_fault(spark, registry, out, server):
+    def by_datastream(url, body, headers, timeout):
+        # The first answer deliberately has more links than the request had entries.
+        answers = {"1": Answer(201, text='["O(1)","O(2)","O(3)"]'), "2": Answer(400)}
+        return answers.get(json.loads(body)[0]["Datastream"]["@iot.id"], Answer(503))
+
+    def run(transport):
+        server.transport = transport
+        readings = numbered_readings(spark, "abccc")
+        outcomes = delivery.deliver_in_bulk(readings, registry, out, LIVE, server, chunk_size=2)
+        return tuples(outcomes, "sensor_id", "status_code", "ok")
+
+    settled = [("a", 201, True), ("b", 400, False)]
+    assert run(by_datastream) == settled + [("c", 503, False)] * 3
+    created = Answer(201, text='["O(4)","O(5)"]')
+    assert run(lambda *request: created) == settled + [("c", 201, True)] * 3
+    assert len(server.requests()) == 4 + 2

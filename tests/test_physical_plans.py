@@ -7,7 +7,9 @@ import pytest
 from gaugeline.operators import documents, observations, validation
 from gaugeline.plans.catalogue import PLANS
 from gaugeline.settings import Settings
+from gaugeline.skew.series import Series
 from gaugeline.sources.tables import Tables
+from gaugeline.workspace import stage
 from tests.support.sessions import session_settings
 
 
@@ -65,3 +67,14 @@ def test_the_registry_is_filtered_in_its_scan_and_broadcast_only_when_small(spar
 @pytest.mark.parametrize("name", ["daily_completeness", "server_outages", "pump_operating_points"])
 def test_split_plans_form_no_cross_products(spark, awkward_folder, explained, forced_skew, name):
     assert not re.search("Cartesian|NestedLoop", explained(PLANS[name](spark, awkward_folder)))
+
+
+@pytest.mark.parametrize("name", ["delivery_summary", "approx_delivery_delay"])
+def test_the_attempt_log_is_never_broadcast(spark, awkward_folder, explained, name):
+    assert count_nodes(explained(PLANS[name](spark, awkward_folder)), "SortMergeJoin") == 1
+
+
+def test_the_seams_of_a_series_drop_light_keys_right_after_the_scan(spark, explained, forced_skew):
+    rows = stage(spark.range(900).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key"))
+    plan = explained(Series.of(rows, ["key"], ["id"]).numbered("number").rows)
+    assert re.search(r"ReadSchema: .*\n\n\(\d+\) Filter\n.*\nCondition : .*xxhash64\(key", plan)

@@ -1,20 +1,18 @@
-"""Output tables, the shared folder and the file sources."""
+"""Output tables and the shared folder."""
 
 import json
-import os
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import workspace
-from gaugeline.sources.request_files import read_request_files
-from gaugeline.streaming.requests import stream_preview
+from gaugeline.files import ScratchFolder
 from tests.support.compare import tuples
 from tests.support.crashes import crash_at_commit
-from tests.support.rows import element
 
 MONDAY, TUESDAY, WEDNESDAY = date(2026, 3, 30), date(2026, 3, 31), date(2026, 4, 1)
 
@@ -64,6 +62,17 @@ def test_days_are_replaced_emptied_and_read_one_by_one(spark, out):
     assert table.read([str(MONDAY)]).inputFiles() == monday_files
 
 
+def test_a_write_is_unused_once_all_of_its_days_are_replaced(spark, out):
+    table = out.daily("table")
+    table.replace_days(by_day(spark, (MONDAY, 1), (TUESDAY, 2)))
+    table.replace_days(by_day(spark, (TUESDAY, 20)))
+    assert table.unused_folders() == []
+    table.replace_days(by_day(spark, (MONDAY, 10)))
+    with crash_at_commit("table", committed=False):
+        table.replace_days(by_day(spark, (MONDAY, 100)))
+    assert table.unused_folders() == [f"{table.path}/commit=00000001"]
+
+
 def test_documents_keep_null_members_and_microseconds(spark, out):
     row = (datetime(2026, 3, 29, 2, 30, 0, 123_456), None, "")
     stored = out.documents("docs").replace(spark.createDataFrame([row], "at timestamp_ntz, a string, b string"))
@@ -85,23 +94,19 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
         workspace.shared_folder(cluster)
 
 
-def test_spooled_request_files_are_read_as_a_table_or_a_stream(spark, tmp_path, out):
-    spool = tmp_path / "spool"
-    spool.mkdir()
-    body = json.dumps({"readings": [element()]}, indent=2)
-    # The second request is deliberately not UTF-8, and the third is still being written.
-    for name, content in {"7-1.json": body.encode(), "8-2.json": b"\xff", "8-3.tmp": b"{"}.items():
-        (spool / name).write_bytes(content)
-        os.utime(spool / name, (1774751400, 1774751400))
+def test_a_staging_scope_removes_only_what_was_staged_in_it(spark):
+    def folder_of(staged):
+        return Path(urlsplit(staged.inputFiles()[0]).path).parent
 
-    arrival = datetime(2026, 3, 29, 2, 30)
-    assert tuples(read_request_files(spark, str(spool))) == [(1, 7, arrival, body), (2, 8, arrival, None)]
-    stream_preview(read_request_files(spark, str(spool), stream=True), out).awaitTermination()
-    assert tuples(out.log("observations").read(), "batch_id", "result") == [(1, 1.5)]
-    assert tuples(out.log("rejected_envelopes").read(), "batch_id") == [(2,)]
+    before = folder_of(workspace.stage(spark.range(3)))
+    with pytest.raises(RuntimeError, match="micro-batch failed"), workspace.staging_scope():
+        inside = folder_of(workspace.stage(spark.range(3)))
+        assert inside.exists()
+        raise RuntimeError("micro-batch failed")
+    after = folder_of(workspace.stage(spark.range(3)))
+    assert (before.exists(), inside.exists(), after.exists()) == (True, False, True)
 
 
-def test_a_request_file_without_an_identity_is_refused(spark, tmp_path):
-    (tmp_path / "request.json").write_text("{}")
-    with pytest.raises(Exception, match="request.json"):
-        read_request_files(spark, str(tmp_path)).collect()
+def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        ScratchFolder(spark, str(tmp_path))

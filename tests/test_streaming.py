@@ -2,23 +2,26 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from gaugeline.plans.catalogue import PLANS
 from gaugeline.plans.sql import statements
 from gaugeline.settings import Settings
-from gaugeline.sources.tables import Tables
+from gaugeline.sources.tables import FILES_PER_TRIGGER_SETTING, Tables
 from gaugeline.streaming import alerts, requests
+from gaugeline.workspace import CHECKPOINT_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import crash_at_commit
-from tests.support.rows import add_file, at, element, envelope, reading, write_tables
+from tests.support.rows import add_file, at, element, envelope, reading, rule, write_tables
+from tests.support.sessions import session_settings
 
 # Each plan with the tables that it streams, and a table after whose write it is made to crash.
 IN_ANY_ORDER = [
     ("stream_preview", ["envelopes"], "observations"),
-    ("stream_ingest", ["envelopes"], "attempts"),
+    ("stream_ingest", ["envelopes"], "observation_responses"),
     ("stream_discover_sensors", ["envelopes"], "registration_queue"),
     ("stream_bridge_sessions", ["envelopes"], "sessions"),
     ("stream_drop_repeats", ["readings"], "measurements"),
@@ -103,6 +106,30 @@ def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(sp
     assert server.results() == [3]
 
 
+def test_landed_readings_feed_the_next_stream_across_restarts(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", unit_rules=[rule(max_value=5.0)])
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for minute in (0, 359, 360):
+        add_file(folder, "envelopes", [envelope(minute, [element(value=9), None], minute)])
+        landed = PLANS["stream_land_readings"](spark, folder, landing)
+        raised = PLANS["stream_range_alerts"](spark, f"{folder},{landing}", out)
+    assert tuples(landed, "batch_id") == [(0,), (359,), (360,)]
+    assert tuples(raised, "batch_id") == [(0,), (360,)]
+    assert tuples(spark.read.parquet(f"{landing}/rejected_elements.parquet"), "pos") == [(1,)] * 3
+
+
+def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", readings=[reading(1)])
+    add_file(folder, "readings", [reading(2), reading(3, value=2)])
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    staged = set(shared.glob("stage-*"))
+    with session_settings(spark, {FILES_PER_TRIGGER_SETTING: "1"}):
+        measurements = PLANS["stream_drop_repeats"](spark, folder, out.folder)
+    assert tuples(measurements, "value") == [(1,), (2,)]
+    assert len(list(Path(out.folder, "measurements").glob("commit=*"))) == 2
+    assert set(shared.glob("stage-*")) == staged
+
+
 @pytest.mark.parametrize("per_period", [1, 3, 1_000])
 def test_alerts_do_not_depend_on_how_many_breaches_a_pass_sees(spark, per_period):
     draw, quiet = random.Random(per_period), timedelta(minutes=100)
