@@ -50,7 +50,7 @@ def publish_observations(readings: DataFrame, out: Output) -> DataFrame:
 
 
 def check_units_and_ranges(readings: DataFrame, unit_rules: DataFrame, out: Output) -> DataFrame:
-    """Split the readings into ``checked_readings`` and ``violating_readings``; return the latter."""
+    """File each reading in ``checked_readings`` or ``violating_readings``; return the latter."""
     judged = with_violations(readings, unit_rules)
     out.publish("checked_readings", judged.where("violation IS NULL").select(readings.columns))
     return out.publish("violating_readings", judged.where("violation IS NOT NULL"))

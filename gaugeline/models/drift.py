@@ -52,7 +52,8 @@ def detect_sensor_drift(
     ).drop("ramps")
     drifting = (F.col("sensor_role") == F.col("suspect")) & (F.col("t_score") >= threshold)
     details = ["began_at", "drift_per_day", "current_error"]
-    return lookup(installations, verdicts, ["station_id", "sensor_role"], ["sensor_id"], "inner").select(
+    sensors = lookup(installations, verdicts, ["station_id", "sensor_role"], ["sensor_id"], "inner")
+    return sensors.select(
         "sensor_id",
         "station_id",
         "sensor_role",

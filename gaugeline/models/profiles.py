@@ -26,8 +26,8 @@ _SETTLED_MOVEMENT = 1e-4
 
 def daily_profiles(flow_points: DataFrame) -> DataFrame:
     """Each meter's mean flow by hour of day, relative to its average. All 24 hours are needed."""
-    hour = F.col("hour")
-    means = F.array(*[F.avg(F.when(hour == number, F.col("base_value"))) for number in range(HOURS)])
+    hour, flow = F.col("hour"), F.col("base_value")
+    means = F.array(*[F.avg(F.when(hour == number, flow)) for number in range(HOURS)])
     average = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / HOURS
     return (
         flow_points.withColumn("hour", F.hour("instant"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER, arrival_day, has_finite_value
@@ -29,11 +29,13 @@ _EVEN_ODDS_LEVEL = 9
 _PRIOR_READINGS = 2
 
 
-def describe_readings(readings: DataFrame, usual_values: DataFrame, unit_rules: DataFrame) -> DataFrame:
-    """Add the features ``surprise`` and ``standing`` and the label ``is_bad`` to finite readings."""
+def describe_readings(
+    readings: DataFrame, usual_values: DataFrame, unit_rules: DataFrame
+) -> DataFrame:
+    """The finite readings with the features ``surprise`` and ``standing``, and ``is_bad``."""
     value = F.col("value")
-    finite = readings.where(has_finite_value())
-    placed = lookup(with_rules(finite, unit_rules), usual_values, ["sensor_id", "unit"], INPUT_ORDER)
+    ruled = with_rules(readings.where(has_finite_value()), unit_rules)
+    placed = lookup(ruled, usual_values, ["sensor_id", "unit"], INPUT_ORDER)
     distance = F.try_divide(F.abs(value - F.col("usual_value")), F.col("usual_spread"))
     level = F.log2(1 + F.nanvl(F.coalesce(distance, F.lit(0.0)), F.lit(0.0))) * LEVELS_PER_DOUBLING
     standing = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def fit_pump_curves(hours: DataFrame, min_hours: int = 24) -> DataFrame:
     The fit is null where a quantity is constant or speed and lift cannot be told apart.
     """
     names = ["speed", "lift", "flow"]
-    pairs = {a[0] + b[0]: (a, b) for index, a in enumerate(names) for b in names[index:]}
+    # Each covariance is named by the initials of its two quantities.
+    pairs = {a[0] + b[0]: (a, b) for a, b in combinations_with_replacement(names, 2)}
     moments = (
         hours.withColumn("lift", F.col("outlet") - F.col("inlet"))
         .groupBy("station_id")
@@ -42,10 +45,11 @@ def fit_pump_curves(hours: DataFrame, min_hours: int = 24) -> DataFrame:
     determinant = F.when(is_determined, ss * ll - sl * sl)
     speed_coef = F.try_divide(sf * ll - lf * sl, determinant)
     lift_coef = F.try_divide(lf * ss - sf * sl, determinant)
+    intercept = F.col("flow") - speed_coef * F.col("speed") - lift_coef * F.col("lift")
     return moments.select(
         "station_id",
         "running_hours",
-        (F.col("flow") - speed_coef * F.col("speed") - lift_coef * F.col("lift")).alias("intercept"),
+        intercept.alias("intercept"),
         speed_coef.alias("speed_coef"),
         lift_coef.alias("lift_coef"),
         F.try_divide(speed_coef * sf + lift_coef * lf, ff).alias("r_squared"),
@@ -67,7 +71,8 @@ def fit_normal_behaviour(hours: DataFrame, min_hours: int = 48) -> DataFrame:
         F.array(*[F.avg(role) for role in PUMP_ROLES]).alias("means"),
         F.array(*covariances).alias("covariance"),
     )
-    is_regular = F.col("all_vary") & (F.col("inverted.determinant") >= LEAST_CORRELATION_DETERMINANT)
+    determinant = F.col("inverted.determinant")
+    is_regular = F.col("all_vary") & (determinant >= LEAST_CORRELATION_DETERMINANT)
     return (
         moments.where(F.col("running_hours") >= min_hours)
         .withColumn("inverted", once(_inverted(F.col("covariance"))))
@@ -127,8 +132,11 @@ def _inverted(covariance: Column) -> Column:
             )
             return F.try_divide(numerator, pivot)
 
+        def new_row(row: Column, i: Column) -> Column:
+            return F.transform(row, lambda value, j: entry(value, i, j))
+
         return record(
-            matrix=F.transform(matrix, lambda row, i: F.transform(row, lambda v, j: entry(v, i, j))),
+            matrix=F.transform(matrix, new_row),
             determinant=F.try_divide(state["determinant"] * pivot, covariance[k][k]),
         )
 

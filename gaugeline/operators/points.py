@@ -69,7 +69,7 @@ def clean_series(
 
 
 def of_roles(readings: DataFrame, installations: DataFrame, *roles: str) -> DataFrame:
-    """The readings of the sensors installed in these roles, with ``station_id`` and ``sensor_role``."""
+    """The readings of the sensors in these roles, with ``station_id`` and ``sensor_role``."""
     mounted = installations.where(F.col("sensor_role").isin(*roles))
     return lookup(readings, mounted, ["sensor_id"], INPUT_ORDER, "inner")
 

@@ -77,7 +77,7 @@ def pump_runs(
     unit_rules: DataFrame,
     longest_step: timedelta = LONGEST_STEP,
 ) -> DataFrame:
-    """The stretches in which a pump turned, each ended by a ``stop``, by a ``gap`` or still ``open``."""
+    """The stretches in which a pump turned, ended by a ``stop`` or a ``gap``, or still ``open``."""
     speeds = clean_series(of_roles(readings, installations, "speed"), unit_rules)
     states = speeds.transform(lambda rows: rows.withColumn("is_running", F.col("base_value") > 0))
     runs = states.runs(

@@ -18,7 +18,7 @@ from gaugeline.workspace import stage
 
 
 def unmapped_sensor_backlog(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """The sensors that cannot be delivered, with a mapped id that differs only in case or padding."""
+    """The unmapped sensors, each with a mapped id that differs only in case or padding, if any."""
     loose_id = ascii_lower(F.trim("sensor_id")).alias("loose_id")
     backlog = unmapped_readings(readings, registry).groupBy("sensor_id").agg(
         loose_id,
@@ -123,7 +123,7 @@ def sensor_metadata_history(readings: DataFrame) -> DataFrame:
 
 
 def misattached_sensors(readings: DataFrame) -> DataFrame:
-    """Sensors that name another asset than the first reading of their batch, whose Thing they get."""
+    """Sensors that name another asset than their batch's first reading, whose Thing they get."""
     own = readings.select(*INPUT_ORDER, "sensor_id", thing_name().alias("own_thing"))
     mixed_batches = (
         own.groupBy("batch_id")

@@ -64,7 +64,9 @@ def _fingerprints(readings: DataFrame) -> DataFrame:
         quality(),
         thing_name(),
     ]
-    hashed = readings.withColumns({name: F.xxhash64(F.lit(name), *content) for name in _FINGERPRINT})
+    hashed = readings.withColumns(
+        {name: F.xxhash64(F.lit(name), *content) for name in _FINGERPRINT}
+    )
     ranked = Series.of(hashed, ["batch_id"], ["pos"]).numbered("rank").rows
     return ranked.groupBy("batch_id").agg(
         F.count("*").alias("readings"),

@@ -125,6 +125,7 @@ def resample_series(
     last_time = F.when(end - start <= micros(longest_step), end - 1).otherwise(start)
     width = F.lit(micros(grid)).cast("long")
     ticks = F.sequence(start - F.pmod(start, width), last_time, width)
+    value = F.when(tick == start, F.col("base_value")).otherwise(value_on_step(tick))
     return (
         steps(clean_series(readings, unit_rules).divided_by("base_unit"))
         .withColumn("tick", F.explode(ticks))
@@ -133,7 +134,7 @@ def resample_series(
             "sensor_id",
             "base_unit",
             from_epoch_micros(tick).alias("grid_time"),
-            F.when(tick == start, F.col("base_value")).otherwise(value_on_step(tick)).alias("value"),
+            value.alias("value"),
             (tick != start).alias("interpolated"),
         )
     )

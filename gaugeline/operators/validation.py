@@ -113,7 +113,7 @@ def reading_rejects(checked: DataFrame) -> DataFrame:
 
 
 def rejected_envelopes(checked: DataFrame) -> DataFrame:
-    """The invalid requests with their ``faults``, whole, so that they can be repaired and fed in."""
+    """The invalid requests with their ``faults``, whole, to be repaired and fed in again."""
     return checked.where("NOT valid").select(
         "batch_id", "bridge_id", "received_at", "body", _all_faults().alias("faults")
     )

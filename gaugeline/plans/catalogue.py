@@ -19,7 +19,9 @@ from gaugeline.plans import (
     summaries,
 )
 
-MODULES = [requests, observations, entities, registry, delivery, quality, summaries, models, streams]
+MODULES = [
+    requests, observations, entities, registry, delivery, quality, summaries, models, streams
+]
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: member

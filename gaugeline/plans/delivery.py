@@ -108,7 +108,7 @@ def paced_live_delivery(
     transport: Transport | None = None,
     pacing: Pacing | None = None,
 ) -> DataFrame:
-    """Drain a backlog within the server's rate limit, slowing on overload and pausing in outages."""
+    """Drain a backlog within a rate limit, slowing on overload and pausing in outages."""
     if pacing is None and not rehearsal.is_rehearsal(settings):
         raise ValueError("A paced delivery to a real server needs its rate limit")
     tables = Tables(spark, folder)

@@ -54,7 +54,9 @@ def unmapped_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bulk_observation_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def bulk_observation_requests(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Write each datastream's observations as JSON documents of 50, for loading in bulk."""
     tables = Tables(spark, folder)
     deliverable = observations.deliverable_readings(tables.readings, tables.registry)

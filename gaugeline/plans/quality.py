@@ -12,7 +12,9 @@ from gaugeline.sinks.output import Output
 from gaugeline.sources.tables import Tables
 
 
-def unit_and_range_violations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def unit_and_range_violations(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Set aside the readings with an unknown unit or an implausible value, and list why."""
     tables = Tables(spark, folder)
     output = Output.at(spark, out)
@@ -39,7 +41,7 @@ def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampling_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how often each sensor really reports, to correct or complete the planned intervals."""
+    """Measure how often each sensor really reports, to review the planned intervals."""
     tables = Tables(spark, folder)
     return data_checks.sampling_intervals(tables.readings, tables.installations)
 

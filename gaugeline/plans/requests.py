@@ -100,7 +100,7 @@ def ingest_and_deliver(
     settings: Settings = rehearsal.SETTINGS,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Validate the requests, post their mapped readings and answer each request with its results."""
+    """Validate the requests, post their mapped readings and answer each with its results."""
     tables = Tables(spark, folder)
     transport = transport or rehearsal.transport_for(settings)
     return ingest.ingest_and_deliver(

@@ -3,7 +3,8 @@ WITH planned AS (
            ceil(86400 / interval_s)::BIGINT AS expected_slots
     FROM installations WHERE interval_s > 0
 ), finite AS (
-    SELECT sensor_id, instant::DATE AS utc_day, epoch_us(instant) - epoch_us(instant::DATE) AS micros
+    SELECT sensor_id, instant::DATE AS utc_day,
+           epoch_us(instant) - epoch_us(instant::DATE) AS micros
     FROM timed_readings WHERE isfinite(value)
 )
 SELECT sensor_id, utc_day, station_id, expected_slots,

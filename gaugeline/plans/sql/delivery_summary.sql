@@ -1,4 +1,5 @@
-SELECT batch_id, count(*) AS readings, count(last_ok) AS sent, count(*) FILTER (last_ok) AS succeeded,
+SELECT batch_id, count(*) AS readings, count(last_ok) AS sent,
+       count(*) FILTER (last_ok) AS succeeded,
        count(*) FILTER (last_ok IS NULL AND datastream_id IS NULL) AS unmapped,
        count(*) FILTER (last_ok IS NULL AND datastream_id IS NOT NULL) AS unsent,
        coalesce(list(pos ORDER BY pos) FILTER (NOT last_ok), []) AS failed_positions

@@ -13,7 +13,8 @@ WITH moments AS (
     FROM moments
 )
 SELECT station_id, running_hours,
-       flow_mean - speed_beta * per_speed * speed_mean - lift_beta * per_lift * lift_mean AS intercept,
+       flow_mean - speed_beta * per_speed * speed_mean - lift_beta * per_lift * lift_mean
+           AS intercept,
        speed_beta * per_speed AS speed_coef, lift_beta * per_lift AS lift_coef,
        speed_beta * sf + lift_beta * lf AS r_squared
 FROM standardised

@@ -1,5 +1,6 @@
 WITH modes AS (
-    SELECT batch_id, CASE WHEN batch_id NOT IN (SELECT batch_id FROM valid_envelopes) THEN 'rejected'
+    SELECT batch_id, CASE WHEN batch_id NOT IN (SELECT batch_id FROM valid_envelopes)
+               THEN 'rejected'
                           WHEN EXISTS (FROM registry) THEN 'live' ELSE 'preview' END AS mode
     FROM envelopes
 ), outcomes AS (

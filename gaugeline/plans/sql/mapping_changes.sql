@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT *, lag(config_id) OVER (PARTITION BY bridge_id ORDER BY deployed_at, config_id) AS previous
+    SELECT *, lag(config_id) OVER (PARTITION BY bridge_id ORDER BY deployed_at, config_id)
+               AS previous
     FROM connector_settings
 ), old_ids AS (
     SELECT v.config_id, sensor_id, datastream_id AS old_id

@@ -10,7 +10,8 @@ WITH marked AS (
                 WHEN next_instant > instant + INTERVAL 2 HOUR THEN 'gap' ELSE 'stop' END AS ending
     FROM marked WHERE base_value > 0
 )
-SELECT sensor_id, min(instant) AS started_at, max(instant) AS ended_at, station_id, count(*) AS points,
+SELECT sensor_id, min(instant) AS started_at, max(instant) AS ended_at, station_id,
+       count(*) AS points,
        avg(base_value) AS mean_speed, arg_max(ending, instant) AS ended_by
 FROM runs
 GROUP BY sensor_id, station_id, run

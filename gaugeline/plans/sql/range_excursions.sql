@@ -7,7 +7,8 @@ WITH sided AS (
            - row_number() OVER (PARTITION BY sensor_id, side, rule_id ORDER BY instant) AS run
     FROM sided
 )
-SELECT sensor_id, min(instant) AS started_at, max(instant) AS ended_at, side, unit, count(*) AS points,
+SELECT sensor_id, min(instant) AS started_at, max(instant) AS ended_at, side, unit,
+       count(*) AS points,
        if(side = 'low', min(value), max(value)) AS worst_value,
        last(next_instant ORDER BY instant) AS next_at
 FROM runs WHERE side IS NOT NULL

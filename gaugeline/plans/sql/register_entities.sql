@@ -8,12 +8,14 @@ WITH datastreams AS (
     FROM incoming_readings
 ), reports AS (
     SELECT batch_id, count(*) FILTER (ok) AS created,
-           md5('Thing:' || coalesce(arg_min(thing_name, pos), 'Wastewater Treatment Demo')) AS thing,
+           md5('Thing:' || coalesce(arg_min(thing_name, pos), 'Wastewater Treatment Demo'))
+               AS thing,
            list(struct_pack(sensor_id, datastream_id, status_code, ok, body) ORDER BY pos)
                FILTER (pos IS NOT NULL) AS results
     FROM valid_envelopes LEFT JOIN datastreams USING (batch_id)
     GROUP BY batch_id
 )
-SELECT batch_id, if(thing IS NULL, 'rejected', 'live') AS mode, if(thing >= '1', thing, NULL) AS thing_id,
+SELECT batch_id, if(thing IS NULL, 'rejected', 'live') AS mode,
+       if(thing >= '1', thing, NULL) AS thing_id,
        coalesce(created, 0) AS created, coalesce(results, []) AS results
 FROM envelopes LEFT JOIN reports USING (batch_id)

@@ -5,7 +5,8 @@ SELECT batch_id, 'live' AS mode,
                       encodingType: 'application/json',
                       metadata: 'https://example.org/sensors/' || sensor_id} ORDER BY pos)
                 FILTER (pos IS NOT NULL), []) AS sensors,
-       coalesce(list(struct_pack(key := observed_property, name, definition, description) ORDER BY pos)
+       coalesce(list(struct_pack(key := observed_property, name, definition, description)
+           ORDER BY pos)
                 FILTER (is_first), []) AS observed_properties,
        coalesce(list({sensor_id: sensor_id, sensor_name: sensor_name,
                       observed_property_key: observed_property, name: sensor_name || ' Datastream',

@@ -3,7 +3,8 @@ WITH steps AS (
     FROM clean_points
     WINDOW series AS (PARTITION BY sensor_id, base_unit ORDER BY instant)
 ), ticks AS (
-    SELECT *, unnest(range(time_bucket(INTERVAL 15 MINUTE, instant), next_instant, INTERVAL 15 MINUTE))
+    SELECT *, unnest(range(time_bucket(INTERVAL 15 MINUTE, instant), next_instant,
+               INTERVAL 15 MINUTE))
            AS grid_time
     FROM steps WHERE next_instant <= instant + INTERVAL 2 HOUR
 )

@@ -7,7 +7,8 @@ WITH loose_ids AS (
     FROM loose_ids JOIN mapped_sensors USING (sensor_id)
     GROUP BY ALL
 )
-SELECT sensor_id, if(sensor_id IN (SELECT sensor_id FROM registry), 'blank_id', 'not_registered') AS cause,
+SELECT sensor_id, if(sensor_id IN (SELECT sensor_id FROM registry), 'blank_id', 'not_registered')
+           AS cause,
        count(*) AS readings, count(DISTINCT batch_id) AS batches,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at, suggested_id
 FROM readings ANTI JOIN mapped_sensors USING (sensor_id)

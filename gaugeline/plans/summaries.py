@@ -67,7 +67,7 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_fleet_activity(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write mergeable daily sketches and estimate from them the distinct sensors and measurements."""
+    """Write mergeable daily sketches and estimate distinct sensors and measurements from them."""
     sketches = estimates.daily_activity_sketches(Tables(spark, folder).readings)
     return estimates.fleet_activity(Output.at(spark, out).publish("daily_sketches", sketches))
 

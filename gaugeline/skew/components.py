@@ -46,5 +46,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points at a root is in no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (member, points)")
-    degrees = ends.groupBy("member").agg(F.count("*").alias("links"), F.max("points").alias("points"))
+    degrees = ends.groupBy("member").agg(
+        F.count("*").alias("links"), F.max("points").alias("points")
+    )
     return degrees.where("points AND links > 1").isEmpty()

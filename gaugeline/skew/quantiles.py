@@ -24,7 +24,8 @@ def exact_quantiles(
     values of a group in the memory of one task.
     """
     weight = Fold.sum(F.col("count"))
-    rows = Series.of(histogram, keys, [column]).with_folds({"_rank": weight}, {"_size": weight}).rows
+    ascending = Series.of(histogram, keys, [column])
+    rows = ascending.with_folds({"_rank": weight}, {"_size": weight}).rows
     quantiles = [
         F.min(F.when(F.col("_rank") >= F.col("_size") * share, F.col(column))).alias(name)
         for name, share in shares.items()

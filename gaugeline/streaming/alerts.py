@@ -79,7 +79,8 @@ def raise_alerts(
             stopped = walked.where("has_stopped")
             if stopped.isEmpty():
                 break
-            reached = stopped.select("sensor_id", _last(F.col("alerts"), "received_at").alias("last_alert"))
+            last_alert = _last(F.col("alerts"), "received_at")
+            reached = stopped.select("sensor_id", last_alert.alias("last_alert"))
             timed = lookup(breaches, reached, ["sensor_id"], INPUT_ORDER, "inner")
     alerts = reduce(DataFrame.unionByName, passes)
     return alerts.select(*INPUT_ORDER, "sensor_id", "received_at", *_DETAILS)

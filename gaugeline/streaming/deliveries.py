@@ -17,6 +17,7 @@ from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
 from gaugeline.skew.lookup import lookup
 from gaugeline.streaming.first_seen import append_first_seen
 from gaugeline.streaming.runner import Current, for_each_batch
+from gaugeline.workspace import stage
 
 
 def stream_overdue_deliveries(
@@ -95,9 +96,10 @@ def stream_delivery_health(
 
     def add(rows: DataFrame, tag: str) -> None:
         append_first_seen(ledger, with_day(rows, "sent_at"), ["response_id"], tag)
-        fresh = ledger.read_newest().groupBy(floor_time(F.col("sent_at"), width).alias("window_start"))
+        window_start = floor_time(F.col("sent_at"), width).alias("window_start")
+        fresh = ledger.read_newest().groupBy(window_start, DAY_COLUMN)
         parts = fresh.agg(*[count.alias(name) for name, count in counts.items()])
-        totals = health.with_stored(with_day(parts, "window_start")).groupBy("window_start", DAY_COLUMN)
+        totals = health.with_stored(parts).groupBy("window_start", DAY_COLUMN)
         merged = totals.agg(*[F.sum(name).alias(name) for name in counts])
         health.replace_days(merged.withColumns(rates), tag=tag)
 

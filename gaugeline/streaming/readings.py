@@ -17,7 +17,9 @@ from gaugeline.streaming.first_seen import append_first_seen
 from gaugeline.streaming.runner import for_each_batch, for_each_update
 
 
-def stream_drop_repeats(readings: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
+def stream_drop_repeats(
+    readings: DataFrame, out: Output, every: str | None = None
+) -> StreamingQuery:
     """Append each distinct measurement to ``measurements`` once. A correction is a new one."""
     measurements = readings.where(has_finite_value()).select(
         "sensor_id", instant().alias("instant"), "unit", "value", quality().alias("quality")
@@ -37,7 +39,7 @@ def stream_window_stats(
     length: str = "3 hours",
     slide: str = "1 hour",
 ) -> StreamingQuery:
-    """Keep ``windows``: sliding statistics of the finite values of each asset, property and unit."""
+    """Keep ``windows``: sliding statistics of the finite values by asset, property and unit."""
     windows = out.daily("windows")
     series = ["thing_name", "observed_property", "unit"]
     values = readings.where(has_finite_value()).select(
@@ -45,19 +47,20 @@ def stream_window_stats(
     )
 
     def add(rows: DataFrame, tag: str) -> None:
-        fresh = rows.groupBy(*series, F.window("instant", length, slide).start.alias("window_start"))
-        parts = fresh.agg(
+        window_start = F.window("instant", length, slide).start.alias("window_start")
+        fresh = rows.groupBy(*series, window_start).agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
         )
-        totals = windows.with_stored(with_day(parts, "window_start")).groupBy(*series, "window_start")
-        merged = totals.agg(
+        parts = windows.with_stored(with_day(fresh, "window_start"))
+        total = F.sum(F.col("mean_value") * F.col("readings"))
+        merged = parts.groupBy(*series, "window_start").agg(
             F.sum("readings").alias("readings"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
-            (F.sum(F.col("mean_value") * F.col("readings")) / F.sum("readings")).alias("mean_value"),
+            (total / F.sum("readings")).alias("mean_value"),
         )
         windows.replace_days(with_day(merged, "window_start"), tag=tag)
 
@@ -89,7 +92,8 @@ def stream_sensor_state(
         if state.exists():
             rows = rows.unionByName(state.read().drop("silent").join(changed, "sensor_id", "anti"))
         now = rows.agg(F.max("last_received_at")).scalar()
-        state.replace(rows.withColumn("silent", F.col("last_received_at") < now - silent_after), tag)
+        is_silent = F.col("last_received_at") < now - silent_after
+        state.replace(rows.withColumn("silent", is_silent), tag)
 
     return for_each_update(sensors, out, upsert, every)
 

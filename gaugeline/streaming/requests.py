@@ -93,7 +93,8 @@ def stream_discover_sensors(
         if queue.exists():
             seen = seen.unionByName(queue.read())
         sensors = unmapped_readings(seen, registry()).groupBy("sensor_id").agg(
-            F.min(F.struct(*INPUT_ORDER, *details)).alias("first"), F.sum("waiting").alias("waiting")
+            F.min(F.struct(*INPUT_ORDER, *details)).alias("first"),
+            F.sum("waiting").alias("waiting"),
         )
         queue.replace(sensors.select("sensor_id", "first.*", "waiting"), tag)
 

@@ -43,6 +43,7 @@ TIMES += ["2026-03-29 02:30", "2026-03-29T02:30:00.1234567+0545", "2026-03-29T01
 TIMES += ["2026-02-30T10:00Z", "2026-03-29T24:00", "2026-03-29Z", "2026-03-29T10:00Z\n", "10:00"]
 ID_TEXTS = ['{"@iot.id":%d}', '{"@iot.id":"%d"}', '{"@iot.id":null,"id":%d}', '[{"id":%d}]']
 ID_TEXTS += ['{"@iot.id":"","id":%d}', '{"ID":%d}', '{"a":{"id":%d}}', '{"id":%d', "é" * 600 + "%d"]
+MAPS = [None, "", "{", "[1]", "{}", '{"a":null}', '{"":""}']
 LOCATIONS = [None, "", "/T(4)", "/T('a-b')", "/T('')", "/T(1)/D(9)", "/T(4)/", "/T((2)", "/T(3)\n"]
 STATUSES = [201] * 6 + [200, 303, 400, 404, 429, 500, 503, 503, 599, 600, None, None]
 
@@ -51,18 +52,32 @@ def awkward_tables(seed):
     """The rows of all input tables."""
     draw = random.Random(seed)
     readings = _readings(draw)
+    installed = {**SENSORS, "mute": ("flow", 3, 60)}
     tables = {
         "readings": readings,
         "envelopes": _envelopes(draw, readings),
         "registry": mappings(
-            **{"main": "1", "side": "1", "Main": "0", "in-1": "x y", "out": "", "rpm": None, "": "7"}
+            **{
+                "main": "1",
+                "side": "1",
+                "Main": "0",
+                "in-1": "x y",
+                "out": "",
+                "rpm": None,
+                "": "7",
+            }
         ),
         "connector_settings": _connector_settings(draw),
         "entity_responses": _entity_responses(draw, readings),
         "observation_responses": _attempts(draw, readings),
         "installations": [
-            {"sensor_id": sensor, "sensor_role": role, "station_id": station, "interval_s": interval}
-            for sensor, (*_, role, station, interval) in {**SENSORS, "mute": ("flow", 3, 60)}.items()
+            {
+                "sensor_id": sensor,
+                "sensor_role": role,
+                "station_id": station,
+                "interval_s": interval,
+            }
+            for sensor, (*_, role, station, interval) in installed.items()
         ],
         "unit_rules": RULES,
     }
@@ -81,7 +96,7 @@ def _reading(draw):
     sensor = _sensor(draw)
     instant = _time(draw)
     if draw.random() < 0.02:
-        instant = datetime(1969, 12, 31, 23, 20) + timedelta(minutes=draw.randrange(80), seconds=0.5)
+        instant = datetime(1969, 12, 31, 23, 20, 0, 500_000) + timedelta(minutes=draw.randrange(80))
     hour = instant.hour
     value = [0, 2.5, 7, -2][hour % 4] if hour < 12 else round(draw.gauss(2, 0.3), 2)
     if draw.random() < 0.1:
@@ -106,7 +121,9 @@ def _readings(draw):
     contents.append([_reading(draw) for _ in range(300)])
     rows = []
     for batch_id, content in zip(draw.sample(range(-500, 500), len(contents)), contents):
-        batch = {"batch_id": batch_id, "bridge_id": draw.choice([1, 1, 2]), "received_at": _time(draw)}
+        batch = {
+            "batch_id": batch_id, "bridge_id": draw.choice([1, 1, 2]), "received_at": _time(draw)
+        }
         positions = sorted(draw.sample(range(3 * len(content)), len(content)))
         rows += [{**row, **batch, "pos": pos} for row, pos in zip(content, positions)]
     return rows
@@ -133,7 +150,10 @@ def _envelopes(draw, readings):
     bodies = [[_element(draw, readings) for _ in range(draw.randrange(6))] for _ in range(200)]
     bodies += BODIES + bodies[:5]
     return [
-        {**envelope(batch_id, body, 0, draw.choice([1] * 12 + [2, 3, 4])), "received_at": _time(draw)}
+        {
+            **envelope(batch_id, body, 0, draw.choice([1] * 12 + [2, 3, 4])),
+            "received_at": _time(draw),
+        }
         for batch_id, body in zip(draw.sample(range(-2000, -500), len(bodies)), bodies)
     ]
 
@@ -141,7 +161,9 @@ def _envelopes(draw, readings):
 def _connector_settings(draw):
     def datastream_map():
         ids = [draw.randrange(60), str(draw.randrange(60)), "", None]
-        return json.dumps({f"s{draw.randrange(50)}": draw.choice(ids) for _ in range(3)} | {"k": ids[0] % 2})
+        return json.dumps(
+            {f"s{draw.randrange(50)}": draw.choice(ids) for _ in range(3)} | {"k": ids[0] % 2}
+        )
 
     return [
         {
@@ -150,9 +172,7 @@ def _connector_settings(draw):
             "deployed_at": at(60 * draw.randint(1, 20)),
             "connector_name": draw.choice([None, "", "north link"]),
             "base_url": draw.choice([None, "", "//", " ", "http://a/v1//"] + ["http://b"] * 4),
-            "datastream_map": draw.choice(
-                [f" {datastream_map()}\n"] * 10 + [None, "", "{", "[1]", "{}", '{"a":null}', '{"":""}']
-            ),
+            "datastream_map": draw.choice([f" {datastream_map()}\n"] * 10 + MAPS),
         }
         for config_id in range(60)
     ]

@@ -24,7 +24,8 @@ def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in BY_TABLE:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 

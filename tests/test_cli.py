@@ -13,7 +13,11 @@ from tests.support.rows import element, envelope, mappings, reading, write_table
 
 @pytest.fixture
 def run(spark, tmp_path, out):
-    tables = {"readings": [reading()], "registry": mappings(a="1"), "envelopes": [envelope(1, [element()])]}
+    tables = {
+        "readings": [reading()],
+        "registry": mappings(a="1"),
+        "envelopes": [envelope(1, [element()])],
+    }
     folder = write_tables(tmp_path / "in", **tables)
 
     def run_plan(plan, *options):
@@ -42,7 +46,9 @@ def test_options_override_the_settings_file(run, tmp_path):
     file = tmp_path / "settings.json"
     file.write_text(json.dumps({"connector_name": "north link", "base_url": "http://old"}))
     previews = run("ingest_preview", "--settings", str(file), "--base-url", "http://new/")
-    assert tuples(previews, "connector", "observations_endpoint") == [("north link", "http://new/Observations")]
+    assert tuples(previews, "connector", "observations_endpoint") == [
+        ("north link", "http://new/Observations")
+    ]
 
 
 def test_a_paced_delivery_to_a_real_server_needs_its_rate(run):

@@ -33,7 +33,12 @@ def earlier_log(spark, statuses):
     """A log with the given statuses for the reading at each place."""
     tries = [(place, status) for place, own in statuses.items() for status in own]
     rows = [
-        {"response_id": 1_000 + number, "batch_id": place // 3, "pos": place % 3, "status_code": status}
+        {
+            "response_id": 1_000 + number,
+            "batch_id": place // 3,
+            "pos": place % 3,
+            "status_code": status,
+        }
         | {"sensor_id": "a", "sent_at": at(0)}
         for number, (place, status) in enumerate(tries)
     ]
@@ -41,10 +46,14 @@ def earlier_log(spark, statuses):
 
 
 @pytest.mark.parametrize("wave_rows, has_waves", [(1_000, False), (32, True)])
-def test_each_sensor_is_posted_once_and_in_input_order(spark, registry, out, server, wave_rows, has_waves):
+def test_each_sensor_is_posted_once_and_in_input_order(
+    spark, registry, out, server, wave_rows, has_waves
+):
     sensors = "aaabaaac" * 40
     settings = replace(LIVE, wave_rows=wave_rows)
-    log = delivery.push_observations(numbered_readings(spark, sensors), registry, out, settings, server)
+    log = delivery.push_observations(
+        numbered_readings(spark, sensors), registry, out, settings, server
+    )
     assert log.count() == len(log.collect()) == len(sensors)
     for sensor in "abc":
         posted = [value for value in server.results() if sensors[int(value)] == sensor]
@@ -55,7 +64,9 @@ def test_each_sensor_is_posted_once_and_in_input_order(spark, registry, out, ser
 
 
 def test_a_push_that_stopped_between_waves_goes_on_where_it_was(spark, registry, out, server):
-    arguments = (numbered_readings(spark, "a" * 200), registry, out, replace(LIVE, wave_rows=32), server)
+    arguments = (
+        numbered_readings(spark, "a" * 200), registry, out, replace(LIVE, wave_rows=32), server
+    )
     with crash_at_commit(delivery.ATTEMPTS, committed=True):
         delivery.push_observations(*arguments)
     assert 0 < len(server.results()) < 200
@@ -67,7 +78,9 @@ def test_a_rerun_posts_only_what_has_become_deliverable(spark, registry, out, se
     readings = numbered_readings(spark, "axa")
     first = delivery.push_observations(readings, registry, out, LIVE, server)
     assert tuples(first, "pos", "outcome") == [(0, "sent"), (1, "unmapped"), (2, "sent")]
-    second = delivery.push_observations(readings, frame(spark, "registry", mappings(x="9")), out, LIVE, server)
+    second = delivery.push_observations(
+        readings, frame(spark, "registry", mappings(x="9")), out, LIVE, server
+    )
     assert tuples(second, "pos", "datastream_id") == [(0, "1"), (1, "9"), (2, "1")]
     assert server.results() == [0, 2, 1]
 
@@ -82,7 +95,9 @@ def test_the_token_is_sent_but_never_stored(spark, registry, out, server):
         return Answer(401, str(headers), f"refused {headers}")
 
     server.transport = echoing
-    log = delivery.push_observations(numbered_readings(spark, "ab"), registry, out, settings, server)
+    log = delivery.push_observations(
+        numbered_readings(spark, "ab"), registry, out, settings, server
+    )
     request = server.requests()[0]
     assert (request["headers"]["Authorization"], request["timeout"]) == ("Bearer made-up-token", 15)
     assert request["headers"]["Content-Type"] == "application/json"
@@ -97,7 +112,9 @@ def test_no_token_means_no_authorization_header(spark, registry, out, server):
     assert "Authorization" not in server.requests()[0]["headers"]
 
 
-def test_a_lost_task_repeats_its_posts_under_the_same_keys_and_logs_them_once(spark, registry, out, server):
+def test_a_lost_task_repeats_its_posts_under_the_same_keys_and_logs_them_once(
+    spark, registry, out, server
+):
     server.transport = crashing_once(if_body_has='"result":2.0')
     log = delivery.push_observations(numbered_readings(spark, "aaaa"), registry, out, LIVE, server)
     assert server.results() == [0, 1, 2, 0, 1, 2, 3]
@@ -151,7 +168,8 @@ def test_all_connections_together_keep_to_the_rate_limit(spark, registry, out, s
     outcomes = delivery.paced_delivery(readings, registry, out, LIVE, server, Pacing(90))
     assert outcomes.where("outcome = 'delivered'").count() == 180
     times = [request["at"] / 1e9 for request in server.requests()]
-    assert max(sum(start <= time < start + 1 for time in times) for start in times) <= 90 + LIVE.connections
+    busiest_second = max(sum(start <= time < start + 1 for time in times) for start in times)
+    assert busiest_second <= 90 + LIVE.connections
 
 
 def test_a_long_outage_leaves_the_backlog_pending_for_the_next_run(spark, registry, out, server):
@@ -159,7 +177,8 @@ def test_a_long_outage_leaves_the_backlog_pending_for_the_next_run(spark, regist
     settings = replace(LIVE, wave_rows=10)
     arguments = (numbered_readings(spark, "abc" * 30), registry, out, settings, server, pacing)
     server.transport = answering(503)
-    assert tuples(delivery.paced_delivery(*arguments).groupBy("outcome").count()) == [("pending", 90)]
+    outcomes = delivery.paced_delivery(*arguments).groupBy("outcome").count()
+    assert tuples(outcomes) == [("pending", 90)]
     wasted = len(server.results())
     assert wasted <= 12
 

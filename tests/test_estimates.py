@@ -46,17 +46,21 @@ def test_delivery_delay_quantiles(spark, folder):
         SELECT observed_property, received_at::DATE AS utc_day,
                list((epoch_us(accepted_at) - epoch_us(instant)) / 1e6) AS "values"
         FROM timed_readings
-        JOIN (SELECT batch_id, pos, min(sent_at) AS accepted_at FROM logged_attempts WHERE ok GROUP BY ALL)
+        JOIN (SELECT batch_id, pos, min(sent_at) AS accepted_at
+              FROM logged_attempts WHERE ok GROUP BY ALL)
         USING (batch_id, pos) GROUP BY ALL"""
     shares = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
     estimated = records(summaries.approx_delivery_delay(spark, folder))
     groups = run_sql(folder, with_terms(delays))
-    assert_quantiles(estimated, groups, ["observed_property", "utc_day"], "delivered", shares, 0.005)
+    assert_quantiles(
+        estimated, groups, ["observed_property", "utc_day"], "delivered", shares, 0.005
+    )
 
 
 def test_fleet_activity(spark, folder):
     counts = """
-        SELECT DISTINCT observed_property, received_at::DATE AS utc_day, count(*) OVER day AS readings,
+        SELECT DISTINCT observed_property, received_at::DATE AS utc_day,
+               count(*) OVER day AS readings,
                count(DISTINCT sensor_id) OVER day AS sensors,
                count(DISTINCT (sensor_id, instant)) OVER day AS measurements,
                count(DISTINCT sensor_id) OVER so_far AS sensors_to_date,
@@ -65,7 +69,9 @@ def test_fleet_activity(spark, folder):
         WINDOW day AS (PARTITION BY observed_property, received_at::DATE),
                so_far AS (PARTITION BY observed_property ORDER BY received_at::DATE)
         ORDER BY ALL"""
-    estimated = summaries.approx_fleet_activity(spark, folder).orderBy("observed_property", "utc_day")
+    estimated = summaries.approx_fleet_activity(spark, folder).orderBy(
+        "observed_property", "utc_day"
+    )
     for row, exact in zip(estimated.collect(), run_sql(folder, with_terms(counts)), strict=True):
         truth = tuple(exact.values())
         assert row[:3] == truth[:3]
@@ -78,6 +84,8 @@ def test_any_span_of_days_is_estimated_from_the_stored_sketches(spark, sample_fo
     span = estimates.activity_between(sketches, date(2026, 3, 27), date(2026, 3, 30))
     exact = """
         SELECT observed_property, count(DISTINCT (sensor_id, instant)) AS measurements
-        FROM timed_readings WHERE received_at::DATE BETWEEN '2026-03-27' AND '2026-03-30' GROUP BY ALL"""
+        FROM timed_readings
+        WHERE received_at::DATE BETWEEN '2026-03-27' AND '2026-03-30' GROUP BY ALL"""
     truth = dict(row.values() for row in run_sql(sample_folder, with_terms(exact)))
-    assert dict(span.select("observed_property", "measurements").collect()) == pytest.approx(truth, rel=0.05)
+    estimated = dict(span.select("observed_property", "measurements").collect())
+    assert estimated == pytest.approx(truth, rel=0.05)

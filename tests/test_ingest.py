@@ -13,7 +13,9 @@ from tests.support.rows import at, element, envelope, frame, mappings
 from tests.support.servers import answering
 
 LIVE = Settings(base_url="http://store.test/v1//")
-PUMP = {"sensor_id": "rpm", "sensor_name": "Tacho", "observed_property": "pump_speed", "unit": "rpm"}
+PUMP = {
+    "sensor_id": "rpm", "sensor_name": "Tacho", "observed_property": "pump_speed", "unit": "rpm"
+}
 STATION = [
     element(sensor_id="inlet", value=1.82, thing_name="North"),
     element(sensor_id="outlet", value=1.37),
@@ -25,7 +27,9 @@ MEASUREMENT = {"phenomenonTime": "2026-04-17T10:00:00Z", "result": 1450.0, "resu
 
 @pytest.fixture
 def envelopes(spark):
-    return frame(spark, "envelopes", [envelope(1, STATION), envelope(2, []), envelope(3, [*STATION, 7])])
+    return frame(
+        spark, "envelopes", [envelope(1, STATION), envelope(2, []), envelope(3, [*STATION, 7])]
+    )
 
 
 def registry(spark, **ids):
@@ -33,7 +37,11 @@ def registry(spark, **ids):
 
 
 def documents(out, name):
-    lines = [line for file in Path(out.folder, name).rglob("part-*") for line in file.read_text().splitlines()]
+    lines = [
+        line
+        for file in Path(out.folder, name).rglob("part-*")
+        for line in file.read_text().splitlines()
+    ]
     return {document["batch_id"]: document for document in map(json.loads, lines)}
 
 
@@ -49,13 +57,17 @@ def test_a_preview_shows_readings_and_observations(envelopes, out):
         "payloads": [],
     }
     assert previews[1]["readings"][3] == {**STATION[3], "quality": "good"}
-    assert previews[1]["payloads"][3] == {**MEASUREMENT, "parameters": {**PUMP, "thing_name": "South"}}
+    assert previews[1]["payloads"][3] == {
+        **MEASUREMENT, "parameters": {**PUMP, "thing_name": "South"}
+    }
     assert set(previews) == {1, 2}
     assert tuples(out.log("rejected_envelopes").read(), "batch_id") == [(3,)]
 
 
 def test_a_registration_preview_shows_the_full_entities(envelopes, out):
-    settings = Settings(base_url="http://s/", things_path="/Assets", project="p", connector_name="c")
+    settings = Settings(
+        base_url="http://s/", things_path="/Assets", project="p", connector_name="c"
+    )
     ingest.registration_preview(envelopes, out, settings)
     plan = documents(out, "registration_previews")[1]
     assert plan["thing"] == {
@@ -63,9 +75,15 @@ def test_a_registration_preview_shows_the_full_entities(envelopes, out):
         "description": "Monitored asset",
         "properties": {"project": "p", "connector": "c"},
     }
-    assert [entity["name"] for entity in plan["observed_properties"]] == ["Pressure", "Flow", "Pump Speed"]
-    assert plan["datastreams"][3]["unitOfMeasurement"] == {"name": "rpm", "symbol": "rpm", "definition": "rpm"}
-    assert plan["datastreams"][3]["properties"] == {"sensor_id": "rpm", "unit": "rpm", "connector": "c"}
+    assert [entity["name"] for entity in plan["observed_properties"]] == [
+        "Pressure", "Flow", "Pump Speed"
+    ]
+    assert plan["datastreams"][3]["unitOfMeasurement"] == {
+        "name": "rpm", "symbol": "rpm", "definition": "rpm"
+    }
+    assert plan["datastreams"][3]["properties"] == {
+        "sensor_id": "rpm", "unit": "rpm", "connector": "c"
+    }
     assert plan["endpoints"]["things"] == "http://s/Assets"
 
 
@@ -76,7 +94,9 @@ def test_dry_runs_use_the_settings_of_the_bridge(spark, envelopes, out):
     dry_run = documents(out, "push_dry_runs")[1]
     assert (dry_run["mode"], dry_run["message"]) == ("preview", MESSAGES[NO_DATASTREAMS])
     preview = dry_run["preview"]
-    assert (preview["mode"], preview["connector"], len(preview["payloads"])) == ("live", "north link", 4)
+    assert (
+        preview["mode"], preview["connector"], len(preview["payloads"])
+    ) == ("live", "north link", 4)
     assert preview["observations_endpoint"] == "http://n/Observations"
     assert documents(out, "register_dry_runs") == {}
 
@@ -85,12 +105,16 @@ def test_a_delivery_goes_on_after_failures_and_counts_them_as_sent(spark, envelo
     server.transport = answering(500, if_body_has="inlet")
     known = registry(spark, inlet="1", outlet="", main="3", rpm="42")
     answers = ingest.ingest_and_deliver(envelopes, known, out, LIVE, server)
-    assert tuples(answers.drop("results")) == [(1, "live", 3, 2, 1), (2, "live", 0, 0, 0), (3, "rejected", 0, 0, 0)]
+    assert tuples(answers.drop("results")) == [
+        (1, "live", 3, 2, 1), (2, "live", 0, 0, 0), (3, "rejected", 0, 0, 0)
+    ]
     results = records(answers.where("batch_id = 1"))[0]["results"]
     assert [result["status_code"] for result in results] == [500, None, 201, 201]
     assert server.results() == [1.82, 24.6, 1450]
     assert server.requests()[2]["url"] == "http://store.test/v1/Observations"
-    assert server.bodies()[2] == {**MEASUREMENT, "Datastream": {"@iot.id": "42"}, "parameters": PUMP}
+    assert server.bodies()[2] == {
+        **MEASUREMENT, "Datastream": {"@iot.id": "42"}, "parameters": PUMP
+    }
     assert out.snapshot("delivery_log").read().count() == 4
 
 
@@ -116,7 +140,9 @@ def test_a_registry_of_blank_ids_is_live_but_sends_nothing(spark, envelopes, out
 
 def test_registering_creates_parents_first_and_links_their_ids(spark, envelopes, out, server):
     answers = ingest.ingest_and_register(envelopes, registry(spark, old="9"), out, LIVE, server)
-    assert tuples(answers, "batch_id", "mode", "created") == [(1, "live", 4), (2, "live", 0), (3, "rejected", 0)]
+    assert tuples(answers, "batch_id", "mode", "created") == [
+        (1, "live", 4), (2, "live", 0), (3, "rejected", 0)
+    ]
     kinds = [request["url"].rpartition("/")[2] for request in server.requests()]
     assert sorted(kinds[:9]) == ["ObservedProperties"] * 3 + ["Sensors"] * 4 + ["Things"] * 2
     assert kinds[9:] == ["Datastreams"] * 4

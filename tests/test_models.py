@@ -17,7 +17,9 @@ from gaugeline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.rows import at, frame, reading, write_tables
 
-HOURS_SCHEMA = "station_id long, hour_start timestamp_ntz, " + ", ".join(f"{r} double" for r in PUMP_ROLES)
+HOURS_SCHEMA = "station_id long, hour_start timestamp_ntz, " + ", ".join(
+    f"{r} double" for r in PUMP_ROLES
+)
 FORECAST_DAY, TEST_FROM = date(2026, 4, 1), date(2026, 3, 31)
 
 
@@ -26,7 +28,8 @@ def station_hours(seed, count=168):
     draw = np.random.default_rng(seed)
     hidden = draw.normal(size=(count, 2))
     effects = np.array([[0.05, 0.2, 60, 9], [0.04, -0.1, 25, 8]])
-    return [0.8, 2.5, 900, 60] + hidden @ effects + draw.normal(size=(count, 4)) * [0.004, 0.01, 4, 0.6]
+    noise = draw.normal(size=(count, 4)) * [0.004, 0.01, 4, 0.6]
+    return [0.8, 2.5, 900, 60] + hidden @ effects + noise
 
 
 def hours_frame(spark, by_station):
@@ -84,7 +87,9 @@ def test_anomaly_scores_on_the_sample(spark, sample_folder, out):
                FROM pumping_hours GROUP BY ALL HAVING count(*) >= 48 ORDER BY station_id"""
     tables = [np.array(row["hours"]) for row in run_sql(sample_folder, with_terms(hours))]
     scores = tuples(models.pump_anomaly_scores(spark, sample_folder, out.folder))
-    assert [row[2] for row in scores] == pytest.approx(np.concatenate([mahalanobis(t) for t in tables]))
+    assert [row[2] for row in scores] == pytest.approx(
+        np.concatenate([mahalanobis(t) for t in tables])
+    )
     assert out.snapshot("station_models").read().count() == len(tables) > 0
 
 
@@ -98,8 +103,14 @@ def test_a_planted_drift_is_blamed_on_its_sensor_and_dated(spark):
     by_station[0][30, 0] = by_station[4][160, 3] = 5
     by_station[5] += np.outer(days_since_start, [0.05, 0.2, 60, 9])
 
-    mounted = [{"sensor_id": f"{s}{r}", "station_id": s, "sensor_role": r} for s in by_station for r in PUMP_ROLES]
-    verdicts = drift.detect_sensor_drift(hours_frame(spark, by_station), frame(spark, "installations", mounted))
+    mounted = [
+        {"sensor_id": f"{s}{r}", "station_id": s, "sensor_role": r}
+        for s in by_station
+        for r in PUMP_ROLES
+    ]
+    verdicts = drift.detect_sensor_drift(
+        hours_frame(spark, by_station), frame(spark, "installations", mounted)
+    )
     rows = verdicts.orderBy("station_id").collect()
     found = [row for row in rows if row.drifting]
     assert len(rows) == len(mounted)
@@ -116,20 +127,27 @@ def test_drift_on_the_sample_is_rare(spark, sample_folder):
 def test_the_forecast_beats_the_baseline_on_the_held_out_day(spark, sample_folder, out):
     hourly = """SELECT sensor_id, date_trunc('hour', instant) AS hour_start, avg(base_value) AS flow
                 FROM station_points WHERE sensor_role = 'flow' GROUP BY ALL"""
-    flows = {(r["sensor_id"], r["hour_start"]): r["flow"] for r in run_sql(sample_folder, with_terms(hourly))}
+    flows = {
+        (r["sensor_id"], r["hour_start"]): r["flow"]
+        for r in run_sql(sample_folder, with_terms(hourly))
+    }
     expected = []
     for sensor in {sensor for sensor, _ in flows}:
-        history = {t: flow for (own, t), flow in flows.items() if own == sensor and t.date() < FORECAST_DAY}
+        history = {
+            t: flow for (own, t), flow in flows.items() if own == sensor and t.date() < FORECAST_DAY
+        }
         for hour in range(24 if len(history) >= 48 else 0):
             start = datetime(2026, 4, 1, hour)
-            like = [flow for time, flow in history.items() if time.hour == hour] or list(history.values())
+            at_that_hour = [flow for time, flow in history.items() if time.hour == hour]
+            like = at_that_hour or list(history.values())
             row = {"sensor_id": sensor, "hour_start": start, "actual": flows.get((sensor, start))}
             expected.append({**row, "baseline": sum(like) / len(like)})
 
     forecasts = models.forecast_hourly_flow(spark, sample_folder, out.folder)
     assert_same_rows(records(forecasts.drop("forecast")), expected)
     known = forecasts.dropna().collect()
-    ratio = sum(abs(r.forecast - r.actual) for r in known) / sum(abs(r.baseline - r.actual) for r in known)
+    forecast_error = sum(abs(row.forecast - row.actual) for row in known)
+    ratio = forecast_error / sum(abs(row.baseline - row.actual) for row in known)
     assert out.snapshot("forecast_report").read().first().error_ratio == pytest.approx(ratio)
     assert ratio < 1
 
@@ -139,22 +157,28 @@ def test_the_forecast_sees_no_future_and_fills_unseen_hours(spark):
         starts = [datetime(2026, 3, 27) + timedelta(hours=hour) for hour in range(7 * 24)]
         rows = [
             (sensor, start, future_flow if start.date() >= FORECAST_DAY else flow)
-            for sensor, flow, hours in [("half days", 5.0, 12), ("backflow", -1.0, 24), ("too new", 1.0, 9)]
+            for sensor, flow, hours in [
+                ("half days", 5.0, 12), ("backflow", -1.0, 24), ("too new", 1.0, 9)
+            ]
             for start in starts
             if start.hour < hours
         ]
-        return spark.createDataFrame(rows, "sensor_id string, hour_start timestamp_ntz, mean double")
+        return spark.createDataFrame(
+            rows, "sensor_id string, hour_start timestamp_ntz, mean double"
+        )
 
     for future_flow in (0.0, 1e6):
         method = forecast.choose_method(hourly(future_flow), FORECAST_DAY)
         forecasts = forecast.forecast_hourly_flow(hourly(future_flow), FORECAST_DAY, method)
-        assert tuples(forecasts, "sensor_id", "forecast") == [("backflow", 0)] * 24 + [("half days", 5)] * 24
+        expected = [("backflow", 0)] * 24 + [("half days", 5)] * 24
+        assert tuples(forecasts, "sensor_id", "forecast") == expected
 
 
 def test_bad_readings_are_recognised_on_held_out_days(spark, sample_folder, out):
     scores = models.predict_reading_quality(spark, sample_folder, out.folder)
     wanted = """
-        SELECT batch_id, pos, if(quality IS NULL, 'unlabelled', 'test') AS subset, quality = 'bad' AS is_bad
+        SELECT batch_id, pos, if(quality IS NULL, 'unlabelled', 'test') AS subset,
+               quality = 'bad' AS is_bad
         FROM readings WHERE isfinite(value)
         AND (quality IS NULL OR quality IN ('good', 'bad') AND received_at >= '2026-03-31')"""
     assert_same_rows(records(scores.drop("p_bad")), run_sql(sample_folder, wanted))
@@ -170,11 +194,17 @@ def test_quality_scores_ignore_later_flags_and_partitioning(spark, awkward_folde
     tables, test_from = Tables(spark, awkward_folder), date(2026, 3, 29)
 
     def scores(readings):
-        described = quality.describe_readings(readings, quality.usual_values(readings), tables.unit_rules)
-        return tuples(quality.score(described, quality.train(described, test_from), test_from).drop("is_bad"))
+        described = quality.describe_readings(
+            readings, quality.usual_values(readings), tables.unit_rules
+        )
+        return tuples(
+            quality.score(described, quality.train(described, test_from), test_from).drop("is_bad")
+        )
 
     is_flipped = (F.col("received_at").cast("date") >= test_from) & (F.col("quality") == "good")
-    flipped = tables.readings.withColumn("quality", F.when(is_flipped, "bad").otherwise(F.col("quality")))
+    flipped = tables.readings.withColumn(
+        "quality", F.when(is_flipped, "bad").otherwise(F.col("quality"))
+    )
     expected = scores(tables.readings)
     assert scores(flipped.repartition(5)) == expected
     assert all(0 <= p_bad <= 1 for *_, p_bad in expected)
@@ -184,7 +214,9 @@ def test_a_stored_quality_model_scores_data_without_flags(spark, sample_folder,
     models.predict_reading_quality(spark, sample_folder, out.folder)
     model_files = out.snapshot("quality_model").read().inputFiles()
     values = [2 + pos % 5 / 10 for pos in range(40)] + [1.7e308]
-    folder = write_tables(tmp_path / "in", readings=[reading(1, pos, value=v) for pos, v in enumerate(values)])
+    folder = write_tables(
+        tmp_path / "in", readings=[reading(1, pos, value=v) for pos, v in enumerate(values)]
+    )
     scores = models.predict_reading_quality(spark, folder, out.folder)
     assert tuples(scores.where("p_bad > 0.5"), "pos") == [(40,)]
     assert out.snapshot("quality_model").read().inputFiles() == model_files
@@ -192,15 +224,19 @@ def test_a_stored_quality_model_scores_data_without_flags(spark, sample_folder,
 
 def clustered(spark, shapes, partitions=1, **options):
     rows = [(f"s{number:04d}", shape.tolist()) for number, shape in enumerate(shapes)]
-    table = spark.createDataFrame(rows, "sensor_id string, profile array<double>").repartition(partitions)
-    return tuples(profiles.cluster_profiles(table, **options)[0], "sensor_id", "cluster_id", "distance")
+    table = spark.createDataFrame(rows, "sensor_id string, profile array<double>")
+    members, _ = profiles.cluster_profiles(table.repartition(partitions), **options)
+    return tuples(members, "sensor_id", "cluster_id", "distance")
 
 
 def test_clusters_of_a_few_profiles_are_the_best_possible(spark):
     shapes = np.random.default_rng(1).normal(1, 0.3, size=(8, 24))
 
     def cost(labels):
-        return sum(shapes[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+        return sum(
+            shapes[labels == label].var(axis=0).sum() * (labels == label).sum()
+            for label in set(labels)
+        )
 
     least = min(cost(np.array((0, *labels))) for labels in itertools.product(range(4), repeat=7))
     assert sum(distance**2 for *_, distance in clustered(spark, shapes)) == pytest.approx(least)
@@ -227,13 +263,17 @@ def test_flow_profiles_on_the_sample(spark, sample_folder, out):
                     FROM station_points WHERE sensor_role = 'flow' GROUP BY ALL) GROUP BY ALL)
         WHERE len(means) = 24 AND list_avg(means) > 0"""
     members = models.cluster_flow_profiles(spark, sample_folder, out.folder)
-    assert_same_rows(records(members.select("sensor_id", "profile")), run_sql(sample_folder, with_terms(shapes)))
+    assert_same_rows(
+        records(members.select("sensor_id", "profile")), run_sql(sample_folder, with_terms(shapes))
+    )
     rows = members.orderBy("sensor_id").collect()
     assert list(dict.fromkeys(row.cluster_id for row in rows)) == [0, 1, 2, 3]
     for cluster in out.snapshot("cluster_profiles").read().collect():
         own = [row for row in rows if row.cluster_id == cluster.cluster_id]
         assert cluster.mean_profile == pytest.approx(np.mean([row.profile for row in own], axis=0))
-        assert [row.distance for row in own] == pytest.approx([math.dist(r.profile, cluster.mean_profile) for r in own])
+        assert [row.distance for row in own] == pytest.approx(
+            [math.dist(r.profile, cluster.mean_profile) for r in own]
+        )
 
 
 @pytest.mark.parametrize("longest_array", [0, 50, 10_000])
@@ -253,7 +293,9 @@ def test_clipping_is_the_same_in_one_row_and_across_the_cluster(spark, longest_a
             if len(inliers) == len(left):
                 break
             left, rounds = inliers, rounds + 1
-        expected.append((sensor, "bar", len(values), len(left), rounds, left.mean(), left.min(), left.max()))
+        expected.append(
+            (sensor, "bar", len(values), len(left), rounds, left.mean(), left.min(), left.max())
+        )
 
     rows = [
         reading(batch_id, pos, sensor, value, pos)

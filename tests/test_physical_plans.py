@@ -29,7 +29,9 @@ def count_nodes(plan, name):
 def test_requests_are_parsed_once_and_previewed_without_a_shuffle(spark, awkward_folder, explained):
     checked = validation.check_envelopes(Tables(spark, awkward_folder).read("envelopes"))
     batches = validation.reject_invalid_batches(checked)
-    for frame in (validation.accepted_readings(checked), documents.registration_plan(batches, Settings())):
+    for frame in (
+        validation.accepted_readings(checked), documents.registration_plan(batches, Settings())
+    ):
         plan = explained(frame)
         assert plan.count("parseJson") == 1
         assert count_nodes(plan, "Exchange") == 0
@@ -50,18 +52,24 @@ def test_requests_are_parsed_once_and_previewed_without_a_shuffle(spark, awkward
         "pump_runs",
     ],
 )
-def test_a_time_series_query_shuffles_once_and_reads_no_names(spark, awkward_folder, explained, name):
+def test_a_time_series_query_shuffles_once_and_reads_no_names(
+    spark, awkward_folder, explained, name
+):
     plan = explained(PLANS[name](spark, awkward_folder))
     assert count_nodes(plan, "Exchange") == 1
     assert not re.search("sensor_name|thing_name|Python|Cartesian|NestedLoop", plan)
 
 
-def test_the_registry_is_filtered_in_its_scan_and_broadcast_only_when_small(spark, awkward_folder, explained):
+def test_the_registry_is_filtered_in_its_scan_and_broadcast_only_when_small(
+    spark, awkward_folder, explained
+):
     tables = Tables(spark, awkward_folder)
     plan = explained(observations.resolve_datastreams(tables.readings, tables.registry))
     assert "Not(EqualTo(datastream_id,))" in plan and "BroadcastHashJoin" in plan
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert "Broadcast" not in explained(observations.resolve_datastreams(tables.readings, tables.registry))
+        assert "Broadcast" not in explained(
+            observations.resolve_datastreams(tables.readings, tables.registry)
+        )
 
 
 @pytest.mark.parametrize("name", ["daily_completeness", "server_outages", "pump_operating_points"])

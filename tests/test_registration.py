@@ -40,7 +40,8 @@ def test_the_last_reading_decides_which_duplicate_is_remembered(readings, regist
     assert len(server.requests()) == 2 + 2 + 5 + 5
     results = {(row.batch_id, row.pos): row for row in rows}
     (renamed,) = [note for note in server.requests("/Sensors") if note["body"]["name"] == "Renamed"]
-    assert results[1, 1].sensor_ref == results[1, 2].sensor_ref == json.loads(renamed["answer"])["@iot.id"]
+    renamed_id = json.loads(renamed["answer"])["@iot.id"]
+    assert results[1, 1].sensor_ref == results[1, 2].sensor_ref == renamed_id
     assert dict(tuples(out.snapshot("registry").read()))["a"] == results[2, 1].datastream_id
 
     left_behind = entity_ids.superseded_entities(out.log(registration.RESPONSES).read())
@@ -49,7 +50,9 @@ def test_the_last_reading_decides_which_duplicate_is_remembered(readings, regist
     )
 
 
-def test_a_datastream_is_posted_with_a_null_for_a_parent_that_failed(readings, registry, out, server):
+def test_a_datastream_is_posted_with_a_null_for_a_parent_that_failed(
+    readings, registry, out, server
+):
     server.transport = answering(None, if_body_has="Monitored asset")
     registration.register_new_sensors(readings, registry, out, LIVE, server)
     assert [body["Thing"] for body in server.bodies("/Datastreams")] == [{"@iot.id": None}] * 2
@@ -58,19 +61,27 @@ def test_a_datastream_is_posted_with_a_null_for_a_parent_that_failed(readings, r
 def test_a_second_run_posts_only_what_still_has_no_id(readings, registry, out, server):
     server.transport = answering(500, if_body_has="Gauge blank")
     first = registration.register_new_sensors(readings, registry, out, LIVE, server)
-    assert tuples(first, "sensor_id", "action") == [("a", "registered"), ("blank", "failed"), ("known", "kept")]
-    assert tuples(out.snapshot("parent_ids").read(), "local_key") == [("North",), ("a",), ("pressure",)]
+    assert tuples(first, "sensor_id", "action") == [
+        ("a", "registered"), ("blank", "failed"), ("known", "kept")
+    ]
+    assert tuples(out.snapshot("parent_ids").read(), "local_key") == [
+        ("North",), ("a",), ("pressure",)
+    ]
     assert len(server.requests()) == 6
 
     server.transport = accepting
     second = registration.register_new_sensors(readings, registry, out, LIVE, server)
-    assert [body["name"] for body in server.bodies()[6:]] == ["Gauge blank", "Gauge blank Datastream"]
+    assert [body["name"] for body in server.bodies()[6:]] == [
+        "Gauge blank", "Gauge blank Datastream"
+    ]
     assert second.where("action = 'registered'").select("thing_id").distinct().count() == 1
     assert tuples(out.snapshot("registry").read()) == tuples(second, "sensor_id", "datastream_id")
 
 
 @pytest.mark.parametrize("table", ["parent_ids", "registry", "delivery_log"])
-def test_onboarding_after_a_crash_creates_and_posts_nothing_twice(readings, registry, out, server, table):
+def test_onboarding_after_a_crash_creates_and_posts_nothing_twice(
+    readings, registry, out, server, table
+):
     with crash_at_commit(table, committed=False):
         delivery.onboard_and_backfill(readings, registry, out, LIVE, server)
     assert bool(server.results()) == out.snapshot("registry").exists()

@@ -75,8 +75,14 @@ def test_a_write_is_unused_once_all_of_its_days_are_replaced(spark, out):
 
 def test_documents_keep_null_members_and_microseconds(spark, out):
     row = (datetime(2026, 3, 29, 2, 30, 0, 123_456), None, "")
-    stored = out.documents("docs").replace(spark.createDataFrame([row], "at timestamp_ntz, a string, b string"))
-    (line,) = [line for file in Path(out.folder).rglob("part-*.json") for line in file.read_text().splitlines()]
+    stored = out.documents("docs").replace(
+        spark.createDataFrame([row], "at timestamp_ntz, a string, b string")
+    )
+    (line,) = [
+        line
+        for file in Path(out.folder).rglob("part-*.json")
+        for line in file.read_text().splitlines()
+    ]
     assert json.loads(line) == {"at": "2026-03-29T02:30:00.123456", "a": None, "b": ""}
     assert tuples(stored) == [row]
 

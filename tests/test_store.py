@@ -16,7 +16,9 @@ FIRST_DAY = "2026-03-28"
 @pytest.fixture
 def archive(spark):
     values = {0: 1, 180: 2, 190: 4, 240: 8}
-    rows = [reading(50, pos, "a", value, minute) for pos, (minute, value) in enumerate(values.items())]
+    rows = [
+        reading(50, pos, "a", value, minute) for pos, (minute, value) in enumerate(values.items())
+    ]
     return frame(spark, "readings", rows)
 
 
@@ -56,14 +58,17 @@ def test_refreshes_build_on_each_other_and_leave_other_hours_alone(spark, archiv
     assert refresh(correction) == [(at(0), 1, 1), (at(180), 2, 12)]
     untouched_files = table.read([FIRST_DAY]).inputFiles()
     assert refresh(correction) == [(at(0), 1, 1), (at(180), 2, 12)]
-    assert refresh(arriving(spark, 1, {200: 30, 240: 9})) == [(at(0), 1, 1), (at(180), 3, 18), (at(240), 1, 9)]
+    assert refresh(arriving(spark, 1, {200: 30, 240: 9})) == [
+        (at(0), 1, 1), (at(180), 3, 18), (at(240), 1, 9)
+    ]
     assert table.read([FIRST_DAY]).inputFiles() == untouched_files
 
 
 def test_publishing_twice_leaves_the_same_observations(spark, archive, out):
     readings = archive.unionByName(frame(spark, "readings", [reading(51, value=math.inf)]))
     first = screening.publish_observations(readings, out)
-    assert set(screening.publish_observations(readings, out).inputFiles()) == set(first.inputFiles())
+    second = screening.publish_observations(readings, out)
+    assert set(second.inputFiles()) == set(first.inputFiles())
     assert tuples(out.log("observations").read([FIRST_DAY]), "result") == [(1,)]
     assert tuples(out.log("non_finite_readings").read(), "batch_id") == [(51,)]
 
@@ -71,5 +76,7 @@ def test_publishing_twice_leaves_the_same_observations(spark, archive, out):
 def test_the_range_check_files_every_reading_exactly_once(spark, awkward_folder, out):
     tables = Tables(spark, awkward_folder)
     violating = screening.check_units_and_ranges(tables.readings, tables.unit_rules, out)
-    filed = out.snapshot("checked_readings").read().unionByName(violating.select(tables.readings.columns))
+    filed = out.snapshot("checked_readings").read().unionByName(
+        violating.select(tables.readings.columns)
+    )
     assert tuples(filed, "batch_id", "pos") == tuples(tables.readings, "batch_id", "pos")

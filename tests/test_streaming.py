@@ -38,7 +38,9 @@ IN_ARRIVAL_ORDER = [
 
 
 def check_in_three_runs(spark, tmp_path, name, tables, streamed, crash_table):
-    folder = write_tables(tmp_path / "in", **{t: rows for t, rows in tables.items() if t not in streamed})
+    folder = write_tables(
+        tmp_path / "in", **{t: rows for t, rows in tables.items() if t not in streamed}
+    )
     out = str(tmp_path / "out")
     for part in range(3):
         for table in streamed:
@@ -69,7 +71,10 @@ def test_readings_of_one_arrival_are_not_late_for_each_other_across_a_cut(spark,
         return reading(1, pos, event_time=at(measured), received_at=at(received))
 
     folder, out = write_tables(tmp_path / "in"), str(tmp_path / "out")
-    for rows in ([arrival(0, 100, 0), arrival(1, 500, 1)], [arrival(2, 40, 1), arrival(3, 39, 1), arrival(4, 40, 2)]):
+    for rows in (
+        [arrival(0, 100, 0), arrival(1, 500, 1)],
+        [arrival(2, 40, 1), arrival(3, 39, 1), arrival(4, 40, 2)],
+    ):
         add_file(folder, "readings", rows)
         late = PLANS["stream_late_readings"](spark, folder, out)
     assert tuples(late, "pos", "newest_known") == [(3, at(100)), (4, at(500))]
@@ -84,12 +89,16 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     assert tuples(result) == [(1, at(0), at(180), 3, 6)]
 
 
-def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(spark, tmp_path, out, server):
+def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(
+    spark, tmp_path, out, server
+):
     folder = write_tables(tmp_path / "in", envelopes=[envelope(1, [element(value=1)], minute=0)])
     tables = Tables(spark, folder)
 
     def start(every):
-        sources = (tables.stream("envelopes"), lambda: tables.registry, lambda: tables.entity_responses)
+        sources = (
+            tables.stream("envelopes"), lambda: tables.registry, lambda: tables.entity_responses
+        )
         return requests.stream_ingest(*sources, out, Settings(base_url="http://s"), server, every)
 
     query = start("100 milliseconds")
@@ -97,12 +106,16 @@ def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(sp
         query.processAllAvailable()
         answer = {"response_id": 1, "kind": "Datastream", "local_key": "a", "responded_at": at(5)}
         add_file(folder, "entity_responses", [{**answer, "response_text": '{"id": 7}'}])
-        add_file(folder, "envelopes", [envelope(n, [element(value=n)], minute=3 + n) for n in (2, 3)])
+        add_file(
+            folder, "envelopes", [envelope(n, [element(value=n)], minute=3 + n) for n in (2, 3)]
+        )
         query.processAllAvailable()
     finally:
         query.stop()
     start(None).awaitTermination()
-    assert tuples(out.log("delivery_log").read(), "batch_id", "datastream_id") == [(1, None), (2, None), (3, "7")]
+    assert tuples(out.log("delivery_log").read(), "batch_id", "datastream_id") == [
+        (1, None), (2, None), (3, "7")
+    ]
     assert server.results() == [3]
 
 
@@ -133,7 +146,9 @@ def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_pat
 @pytest.mark.parametrize("per_period", [1, 3, 1_000])
 def test_alerts_do_not_depend_on_how_many_breaches_a_pass_sees(spark, per_period):
     draw, quiet = random.Random(per_period), timedelta(minutes=100)
-    minutes = {"busy": draw.choices(range(500), k=400) + [900, 950, 1000], "calm": [0, 99, 100, 700]}
+    minutes = {
+        "busy": draw.choices(range(500), k=400) + [900, 950, 1000], "calm": [0, 99, 100, 700]
+    }
     rows = [
         (sensor, at(minute), number, 0, 9.0, "bar", "high", 6.0)
         for sensor, own in minutes.items()
@@ -146,6 +161,8 @@ def test_alerts_do_not_depend_on_how_many_breaches_a_pass_sees(spark, per_period
             expected.append((sensor, time, batch_id))
 
     schema = "sensor_id string, received_at timestamp_ntz, batch_id long, pos int, "
-    breaches = spark.createDataFrame(rows, schema + "value double, unit string, side string, limit_value double")
+    breaches = spark.createDataFrame(
+        rows, schema + "value double, unit string, side string, limit_value double"
+    )
     raised = alerts.raise_alerts(breaches, None, quiet, per_period)
     assert tuples(raised, "sensor_id", "received_at", "batch_id") == expected

@@ -88,7 +88,8 @@ def test_a_broken_reply_is_a_connection_error_and_the_next_post_works(wire):
 def test_redirects_are_not_followed_and_waits_are_reported(wire):
     wire.replies = [
         b"HTTP/1.1 307 Moved\r\nLocation: http://other.test/\r\nContent-Length: 0\r\n\r\n",
-        b"HTTP/1.1 429 Slow\r\nRetry-After: 3\r\nContent-Type: text/plain; charset=none\r\n\r\n\xff",
+        b"HTTP/1.1 429 Slow\r\nRetry-After: 3\r\n"
+        b"Content-Type: text/plain; charset=none\r\n\r\n\xff",
     ]
     post = HttpTransport()
     assert post(URL, "{}", {}, 15) == Answer(307, "http://other.test/")
@@ -96,18 +97,22 @@ def test_redirects_are_not_followed_and_waits_are_reported(wire):
 
 
 def test_only_the_rehearsal_url_gets_a_stand_in():
-    assert isinstance(rehearsal.transport_for(Settings(base_url="http://store.test")), HttpTransport)
+    assert isinstance(
+        rehearsal.transport_for(Settings(base_url="http://store.test")), HttpTransport
+    )
     assert isinstance(rehearsal.transport_for(rehearsal.SETTINGS), rehearsal.FaultyServer)
 
 
 def test_a_mistake_in_the_settings_fails_instead_of_being_logged_as_an_outage():
-    requests = pa.record_batch({"_url": ["store.test/Things"], "_body": ["{}"], "_request_key": ["1"]})
+    requests = pa.record_batch(
+        {"_url": ["store.test/Things"], "_body": ["{}"], "_request_key": ["1"]}
+    )
     with pytest.raises(ValueError, match="http://"):
         list(Sender(Settings(), HttpTransport(), 1).post_partition(iter([requests])))
 
 
 def paced_posts(pacing, connections, requests, answer):
-    """The times and statuses of one connection's posts. ``answer`` gets the time and those so far."""
+    """Time and status of each post of a connection. ``answer`` gets the time and those so far."""
     clock, posts = Clock(), []
     pacer = Pacer(pacing, connections, clock.read, clock.sleep)
     for _ in range(requests):
@@ -137,12 +142,16 @@ def test_the_pace_settles_near_a_limit_that_is_lower_than_promised():
 
 
 def test_an_outage_is_waited_out_with_growing_pauses():
-    posts = paced_posts(Pacing(1000, longest_pause_s=8), 1, 1, lambda now, _: (None if now < 30 else 201, None))
+    posts = paced_posts(
+        Pacing(1000, longest_pause_s=8), 1, 1, lambda now, _: (None if now < 30 else 201, None)
+    )
     assert posts == [(0, None), (1, None), (3, None), (7, None), (15, None), (23, None), (31, 201)]
 
 
 def test_the_wait_that_the_server_asks_for_is_kept():
-    posts = paced_posts(Pacing(1000), 1, 1, lambda now, posts: (201, None) if posts else (503, 120.0))
+    posts = paced_posts(
+        Pacing(1000), 1, 1, lambda now, posts: (201, None) if posts else (503, 120.0)
+    )
     assert posts == [(0, 503), (120, 201)]
 
 
