@@ -1,6 +1,8 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +35,11 @@ def test_the_help_lists_every_plan(capsys):
     assert set(PLANS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_plan():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text("utf-8")
+    assert re.findall(r"^\| \[?`(\w+)`", listing, re.MULTILINE) == list(PLANS)
+
+
 def test_a_report_is_stored_as_the_result(run):
     assert tuples(run("approx_chatty_sensors"), "sensor_id", "readings") == [("a", 1)]
 
