@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import delivery, registration
-from gaugeline.jobs.screening import screened
+from gaugeline.jobs.screening import screen
 from gaugeline.operators import documents, entities, routing
 from gaugeline.operators.delivery_reports import request_answers
 from gaugeline.operators.documents import LIVE, PREVIEW
@@ -23,26 +23,26 @@ REJECTED = "rejected"
 
 def ingest_preview(envelopes: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Write one JSON document per valid request to ``previews``. Nothing is sent."""
-    with screened(envelopes, out) as checked:
-        previews = documents.preview_documents(reject_invalid_batches(checked), settings)
-        return out.documents("previews").replace(previews)
+    checked = screen(envelopes, out)
+    previews = documents.preview_documents(reject_invalid_batches(checked), settings)
+    return out.documents("previews").replace(previews)
 
 
 def registration_preview(envelopes: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Write the entities of each valid request to ``registration_previews``. Nothing is sent."""
-    with screened(envelopes, out) as checked:
-        plans = documents.registration_plan(reject_invalid_batches(checked), settings)
-        return out.documents("registration_previews").replace(plans)
+    checked = screen(envelopes, out)
+    plans = documents.registration_plan(reject_invalid_batches(checked), settings)
+    return out.documents("registration_previews").replace(plans)
 
 
 def dry_run(
     envelopes: DataFrame, connector_settings: DataFrame, out: Output, settings: Settings
 ) -> DataFrame:
     """Write to ``push_dry_runs`` the answer to each valid request that its bridge cannot push."""
-    with screened(envelopes, out) as checked:
-        batches = reject_invalid_batches(checked)
-        configured = routing.with_settings_in_force(batches, connector_settings, settings)
-        return _write_dry_runs(configured, out, settings, routing.PUSH)
+    checked = screen(envelopes, out)
+    batches = reject_invalid_batches(checked)
+    configured = routing.with_settings_in_force(batches, connector_settings, settings)
+    return _write_dry_runs(configured, out, settings, routing.PUSH)
 
 
 def route_and_dry_run(
@@ -52,9 +52,9 @@ def route_and_dry_run(
 
     What cannot go live gets a document in ``push_dry_runs`` or ``register_dry_runs``.
     """
-    with screened(envelopes, out) as checked:
-        batches = reject_invalid_batches(checked)
-        configured = stage(routing.with_settings_in_force(batches, connector_settings, settings))
+    checked = screen(envelopes, out)
+    batches = reject_invalid_batches(checked)
+    configured = stage(routing.with_settings_in_force(batches, connector_settings, settings))
     for action in (routing.PUSH, routing.REGISTER):
         _write_dry_runs(configured, out, settings, action)
     return routing.route_batches(configured, settings)
@@ -69,16 +69,16 @@ def ingest_and_deliver(
     """
     has_datastreams = not registry.isEmpty()
     is_live = settings.base is not None and has_datastreams
-    with screened(envelopes, out) as checked:
-        if not is_live:
-            batches = reject_invalid_batches(checked)
-            configured = routing.with_fixed_settings(batches, settings, has_datastreams)
-            _write_dry_runs(configured, out, settings, routing.PUSH)
-        log = delivery.push_observations(
-            accepted_readings(checked), registry, out, settings, transport, in_sensor_order=False
-        )
-        requests = checked.select("batch_id", _mode(is_live))
-        return out.publish("answers", request_answers(requests, log.where(F.lit(is_live))))
+    checked = screen(envelopes, out)
+    if not is_live:
+        batches = reject_invalid_batches(checked)
+        configured = routing.with_fixed_settings(batches, settings, has_datastreams)
+        _write_dry_runs(configured, out, settings, routing.PUSH)
+    log = delivery.push_observations(
+        accepted_readings(checked), registry, out, settings, transport, in_sensor_order=False
+    )
+    requests = checked.select("batch_id", _mode(is_live))
+    return out.publish("answers", request_answers(requests, log.where(F.lit(is_live))))
 
 
 def ingest_and_register(
@@ -89,27 +89,27 @@ def ingest_and_register(
     Without a server, ``register_dry_runs`` shows what would have been created.
     """
     is_live = settings.base is not None
-    with screened(envelopes, out) as checked:
-        batches = reject_invalid_batches(checked)
-        if is_live:
-            readings = accepted_readings(checked)
-            parents = entities.parents_per_batch(readings).unionByName(
-                entities.default_things(batches.where(F.size("readings") == 0)),
-                allowMissingColumns=True,
-            )
-            registration.register_batches(readings, registry, out, settings, transport, parents)
-            responses = out.log(registration.RESPONSES).read()
-        else:
-            configured = routing.with_fixed_settings(batches, settings, has_datastreams=False)
-            _write_dry_runs(configured, out, settings, routing.REGISTER)
-            responses = out.spark.createDataFrame([], schemas.ENTITY_RESPONSES)
-        answers = (
-            checked.select("batch_id", _mode(is_live))
-            .join(registration_report(responses).drop("mode"), "batch_id", "left")
-            .fillna(0, ["created"])
-            .withColumn("results", F.coalesce("results", F.array()))
+    checked = screen(envelopes, out)
+    batches = reject_invalid_batches(checked)
+    if is_live:
+        readings = accepted_readings(checked)
+        parents = entities.parents_per_batch(readings).unionByName(
+            entities.default_things(batches.where(F.size("readings") == 0)),
+            allowMissingColumns=True,
         )
-        return out.publish("answers", answers)
+        registration.register_batches(readings, registry, out, settings, transport, parents)
+        responses = out.log(registration.RESPONSES).read()
+    else:
+        configured = routing.with_fixed_settings(batches, settings, has_datastreams=False)
+        _write_dry_runs(configured, out, settings, routing.REGISTER)
+        responses = out.spark.createDataFrame([], schemas.ENTITY_RESPONSES)
+    answers = (
+        checked.select("batch_id", _mode(is_live))
+        .join(registration_report(responses).drop("mode"), "batch_id", "left")
+        .fillna(0, ["created"])
+        .withColumn("results", F.coalesce("results", F.array()))
+    )
+    return out.publish("answers", answers)
 
 
 def _mode(is_live: bool) -> Column:

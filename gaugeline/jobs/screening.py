@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
@@ -12,21 +9,20 @@ from gaugeline.operators import validation
 from gaugeline.operators.data_checks import with_violations
 from gaugeline.operators.observations import preview_observations
 from gaugeline.sinks.output import Output
-from gaugeline.workspace import cached
+from gaugeline.workspace import stage
 
 
-@contextmanager
-def screened(envelopes: DataFrame, out: Output, tag: str | None = None) -> Iterator[DataFrame]:
-    """Parse the requests once, log the invalid ones in ``rejected_envelopes`` and yield them all.
+def screen(envelopes: DataFrame, out: Output, tag: str | None = None) -> DataFrame:
+    """Parse the requests once, log the invalid ones in ``rejected_envelopes`` and return all.
 
     A stream passes the ``tag`` of its micro-batch, which spares it the search for rows that an
     earlier run has quarantined.
     """
-    with cached(validation.check_envelopes(envelopes)) as checked:
-        quarantine = out.log("rejected_envelopes")
-        rejected = validation.rejected_envelopes(checked)
-        quarantine.append(rejected if tag else quarantine.unseen(rejected, ["batch_id"]), tag)
-        yield checked
+    checked = stage(validation.check_envelopes(envelopes))
+    quarantine = out.log("rejected_envelopes")
+    rejected = validation.rejected_envelopes(checked)
+    quarantine.append(rejected if tag else quarantine.unseen(rejected, ["batch_id"]), tag)
+    return checked
 
 
 def land_readings(envelopes: DataFrame, out: Output) -> DataFrame:
@@ -35,9 +31,9 @@ def land_readings(envelopes: DataFrame, out: Output) -> DataFrame:
     Unlike the ingest jobs, this keeps the good readings of a faulty batch.
     """
     landed = out.log("readings")
-    with cached(validation.check_envelopes(envelopes)) as checked:
-        out.log("rejected_elements").append_new(validation.rejected_elements(checked), INPUT_ORDER)
-        landed.append_new(validation.valid_readings(checked), INPUT_ORDER)
+    checked = stage(validation.check_envelopes(envelopes))
+    out.log("rejected_elements").append_new(validation.rejected_elements(checked), INPUT_ORDER)
+    landed.append_new(validation.valid_readings(checked), INPUT_ORDER)
     return landed.read()
 
 

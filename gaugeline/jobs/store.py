@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER
-from gaugeline.jobs.screening import screened
+from gaugeline.jobs.screening import screen
 from gaugeline.operators.points import POINT_KEY, clean, points
 from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
@@ -101,5 +101,5 @@ def _stored_points(readings: DataFrame) -> DataFrame:
 
 
 def _incoming_points(envelopes: DataFrame, out: Output) -> DataFrame:
-    with screened(envelopes, out) as checked:
-        return stage(_stored_points(accepted_readings(checked)))
+    checked = screen(envelopes, out)
+    return stage(_stored_points(accepted_readings(checked)))

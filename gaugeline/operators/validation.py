@@ -7,7 +7,7 @@ therefore needs no shuffle, and the same code serves tables and streams.
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +56,11 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
 
     ``readings`` is null unless the body is a JSON object with an array of that name. Each of its
     elements has the typed fields of a reading and its ``faults``. Only invalid requests keep their
-    ``body``. The functions below take the result; cache it if more than one of them is used.
+    ``body``. The functions below take the result; stage it if more than one of them is used.
     """
-    raw_fields = ",".join(f"{name}:variant" for name in FIELD_TYPES)
-    readings = F.transform(F.transform(_elements(f"struct<{raw_fields}>"), _converted), _judged)
     valid = F.coalesce(F.forall("readings", is_sound), F.lit(False))
     return (
-        envelopes.withColumn("readings", once(readings))
+        envelopes.withColumn("readings", once(_judged_elements()))
         .withColumn("valid", valid)
         .withColumn("body", F.when(~F.col("valid"), F.col("body")))
     )
@@ -141,6 +139,13 @@ def _elements(element_type: str) -> Column:
     return F.try_variant_get(F.try_parse_json("body"), "$.readings", f"array<{element_type}>")
 
 
+@cache
+def _judged_elements() -> Column:
+    """Kept once built, because a stream asks for this large expression in every micro-batch."""
+    raw_fields = ",".join(f"{name}:variant" for name in FIELD_TYPES)
+    return F.transform(F.transform(_elements(f"struct<{raw_fields}>"), _converted), _judged)
+
+
 def _converted(raw: Column) -> Column:
     """An element with its value and time converted, or null where that is not possible."""
     return record(raw=raw, value=to_number(raw["value"]), timestamp=to_wall_clock(raw["timestamp"]))

@@ -78,10 +78,22 @@ def stream_bridge_sessions(
 
 
 def stream_drop_repeats(
-    spark: SparkSession, folder: str, out: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    every: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
-    """Pass each measurement on once however often it is submitted, and let corrections through."""
+    """Pass each measurement on once however often it is submitted, and let corrections through.
+
+    With a ``horizon``, such as ``"2 days"``, a measurement is forgotten that long after it arrived.
+    """
     tables, output = Tables(spark, folder), Output.at(spark, out)
+    if horizon:
+        readings.stream_drop_recent_repeats(
+            tables.stream("readings"), output, horizon, every
+        ).awaitTermination()
+        return spark.read.parquet(f"{output.folder}/measurements.parquet")
     readings.stream_drop_repeats(tables.stream("readings"), output, every).awaitTermination()
     return output.log("measurements").read().drop(DAY_COLUMN)
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs. Each takes streams and an ``Output`` and returns the running query.
 
-Sensor data may come days late and must still count, so no job has a watermark. State that would
-then grow for ever is not held in Spark's state store. It is kept in the job's own tables, by day,
-and a micro-batch reads only the days that it touches.
+Readings may come days late or from a wrong clock and must still count, so no job has a watermark
+on the time of measurement. State that would then grow for ever is not held in Spark's state store.
+It is kept in the job's own tables, by day, and a micro-batch reads only the days that it touches.
 
 Every write carries the tag of its micro-batch, so a replay after a crash counts nothing twice.
 """

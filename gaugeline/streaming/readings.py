@@ -9,27 +9,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value, instant, quality, thing_name
-from gaugeline.functions.times import HOUR, seconds_between
+from gaugeline.functions.times import HOUR, epoch_micros, seconds_between
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.tables import with_day
 from gaugeline.skew.series import Fold, Series
 from gaugeline.streaming.first_seen import append_first_seen
-from gaugeline.streaming.runner import for_each_batch, for_each_update
+from gaugeline.streaming.runner import for_each_batch, for_each_update, to_files
+
+# Readings that agree in these are one measurement.
+MEASUREMENT = ["sensor_id", "instant", "unit", "value", "quality"]
 
 
 def stream_drop_repeats(
     readings: DataFrame, out: Output, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct measurement to ``measurements`` once. A correction is a new one."""
-    measurements = readings.where(has_finite_value()).select(
-        "sensor_id", instant().alias("instant"), "unit", "value", quality().alias("quality")
-    )
 
     def append(rows: DataFrame, tag: str) -> None:
         log = out.log("measurements", by_day=True)
-        append_first_seen(log, with_day(rows, "instant"), measurements.columns, tag)
+        append_first_seen(log, with_day(rows, "instant"), MEASUREMENT, tag)
+
+    return for_each_batch(_measurements(readings).select(MEASUREMENT), out, append, every)
 
-    return for_each_batch(measurements, out, append, every)
+
+def stream_drop_recent_repeats(
+    readings: DataFrame, out: Output, horizon: str, every: str | None = None
+) -> StreamingQuery:
+    """Append to ``measurements.parquet`` what has not arrived before within the ``horizon``.
+
+    This suits short intervals, since a micro-batch looks up only its own rows. In return a repeat
+    that comes later gets through, and the stream has to come in order of ``received_at``.
+    """
+    arrival = F.timestamp_micros(epoch_micros(F.col("received_at")))
+    distinct = (
+        _measurements(readings)
+        .select(*MEASUREMENT, arrival.alias("arrival"))
+        .withWatermark("arrival", horizon)
+        .dropDuplicatesWithinWatermark(MEASUREMENT)
+    )
+    return to_files(distinct.drop("arrival"), out, "measurements", every)
 
 
 def stream_window_stats(
@@ -122,6 +140,13 @@ def stream_late_readings(
     return for_each_batch(readings, out, check, every)
 
 
+def _measurements(readings: DataFrame) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which the state store would take for another key.
+    return readings.where(has_finite_value()).withColumns(
+        {"instant": instant(), "value": F.col("value") + 0.0, "quality": quality()}
+    )
+
+
 def _late_readings(timeline: DataFrame, late_after: timedelta) -> DataFrame:
     # Readings that arrive together are sorted by instant, so none can make another late.
     series = Series.of(timeline, ["sensor_id"], ["received_at", "instant", *INPUT_ORDER])

@@ -12,7 +12,7 @@ from gaugeline.functions.answers import is_ok
 from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import floor_time
 from gaugeline.jobs.delivery import ATTEMPTS
-from gaugeline.jobs.screening import screened
+from gaugeline.jobs.screening import screen
 from gaugeline.operators import validation
 from gaugeline.operators.observations import preview_observations, unmapped_readings
 from gaugeline.operators.registry import with_datastreams_at_arrival
@@ -133,11 +133,11 @@ def stream_bridge_sessions(
 def _for_accepted_readings(
     envelopes: DataFrame, out: Output, handle: Handler, every: str | None
 ) -> StreamingQuery:
-    def screen(requests: DataFrame, tag: str) -> None:
-        with screened(spread_envelopes(requests), out, tag) as checked:
-            handle(validation.accepted_readings(checked), tag)
+    def handle_requests(requests: DataFrame, tag: str) -> None:
+        checked = screen(spread_envelopes(requests), out, tag)
+        handle(validation.accepted_readings(checked), tag)
 
-    return for_each_batch(envelopes, out, screen, every)
+    return for_each_batch(envelopes, out, handle_requests, every)
 
 
 def _join_periods(periods: DataFrame, gap: timedelta) -> DataFrame:

@@ -131,6 +131,21 @@ def test_landed_readings_feed_the_next_stream_across_restarts(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{landing}/rejected_elements.parquet"), "pos") == [(1,)] * 3
 
 
+def test_repeats_are_dropped_within_the_horizon_and_forgotten_after_it(spark, tmp_path, out):
+    def arrival(minute, value):
+        return reading(minute, value=value, received_at=at(minute))
+
+    folder = write_tables(tmp_path / "in")
+    for rows, passed in (
+        ([arrival(0, 0.0), arrival(1, -0.0), arrival(2, "nan")], [0]),
+        ([arrival(30, 0.0), arrival(200, 5.0)], [0, 5]),
+        ([arrival(210, 0.0), arrival(211, 5.0)], [0, 0, 5]),
+    ):
+        add_file(folder, "readings", rows)
+        measurements = PLANS["stream_drop_repeats"](spark, folder, out.folder, horizon="1 hour")
+        assert sorted(row.value for row in measurements.collect()) == passed
+
+
 def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_path, out):
     folder = write_tables(tmp_path / "in", readings=[reading(1)])
     add_file(folder, "readings", [reading(2), reading(3, value=2)])
