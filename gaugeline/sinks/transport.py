@@ -6,7 +6,7 @@ import http.client
 import selectors
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 
 
 class Answer(NamedTuple):
@@ -22,17 +22,37 @@ class Answer(NamedTuple):
 # gets its own pickled copy and calls its close(), if it has one, when it is done.
 Transport = Callable[[str, str, Mapping[str, str], float], Answer]
 
+_MOVED_STATUSES = (301, 307, 308)
+_MOST_REDIRECTS = 5
+
 
 class HttpTransport:
     """Posts over one kept-alive connection per host.
 
-    Redirects are logged and not followed, so the bearer token never goes to another host.
+    A server that has moved has stored nothing. Its redirect is followed if it stays on the host or
+    only upgrades to HTTPS. Otherwise the post fails, so the bearer token never goes elsewhere.
     """
 
     def __init__(self) -> None:
         self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
 
     def __call__(self, url: str, body: str, headers: Mapping[str, str], timeout: float) -> Answer:
+        for _ in range(_MOST_REDIRECTS + 1):
+            answer = self._post(url, body, headers, timeout)
+            if answer.status_code not in _MOVED_STATUSES:
+                return answer
+            old, new = urlsplit(url), urlsplit(urljoin(url, answer.location))
+            if new.netloc != old.netloc or new.scheme not in (old.scheme, "https"):
+                break
+            url = new.geturl()
+        raise ConnectionError(f"Redirect {answer.status_code} to {answer.location} not followed")
+
+    def close(self) -> None:
+        """Close all connections; the next post opens a new one."""
+        while self._connections:
+            self._connections.popitem()[1].close()
+
+    def _post(self, url: str, body: str, headers: Mapping[str, str], timeout: float) -> Answer:
         target = urlsplit(url)
         connection = self._connection(target.scheme, target.netloc, timeout)
         path = f"{target.path}?{target.query}" if target.query else target.path
@@ -51,10 +71,6 @@ class HttpTransport:
             float(wait) if wait.isdecimal() else None,
         )
 
-    def close(self) -> None:
-        while self._connections:
-            self._connections.popitem()[1].close()
-
     def _connection(self, scheme: str, host: str, timeout: float) -> http.client.HTTPConnection:
         if (scheme, host) not in self._connections:
             kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}

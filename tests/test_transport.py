@@ -85,15 +85,29 @@ def test_a_broken_reply_is_a_connection_error_and_the_next_post_works(wire):
     assert post(URL, "{}", {}, 15).status_code == 201
 
 
-def test_redirects_are_not_followed_and_waits_are_reported(wire):
+def moved_to(location):
+    return f"HTTP/1.1 307 Moved\r\nLocation: {location}\r\nContent-Length: 0\r\n\r\n".encode()
+
+
+def test_a_redirect_on_the_same_host_is_followed(wire):
+    wire.replies = [moved_to("/v2/Things"), CREATED]
+    assert HttpTransport()(URL, "{}", {}, 15).status_code == 201
+    assert b"POST /v2/Things" in wire.sent
+
+
+@pytest.mark.parametrize("location, posts", [("http://other.test/", 1), (URL, 6)])
+def test_a_redirect_elsewhere_or_in_a_circle_fails_the_post(wire, location, posts):
+    wire.replies = [moved_to(location)] * 10
+    with pytest.raises(ConnectionError, match="not followed"):
+        HttpTransport()(URL, "{}", {}, 15)
+    assert wire.sent.count(b"POST ") == wire.sent.count(b"Host: store.test") == posts
+
+
+def test_the_wait_in_an_answer_is_reported_and_any_text_is_decoded(wire):
     wire.replies = [
-        b"HTTP/1.1 307 Moved\r\nLocation: http://other.test/\r\nContent-Length: 0\r\n\r\n",
-        b"HTTP/1.1 429 Slow\r\nRetry-After: 3\r\n"
-        b"Content-Type: text/plain; charset=none\r\n\r\n\xff",
+        b"HTTP/1.1 429 Slow\r\nRetry-After: 3\r\nContent-Type: text/plain; charset=none\r\n\r\n\xff"
     ]
-    post = HttpTransport()
-    assert post(URL, "{}", {}, 15) == Answer(307, "http://other.test/")
-    assert post(URL, "{}", {}, 15) == Answer(429, None, "�", 3.0)
+    assert HttpTransport()(URL, "{}", {}, 15) == Answer(429, None, "�", 3.0)
 
 
 def test_only_the_rehearsal_url_gets_a_stand_in():
