@@ -26,15 +26,19 @@ _JSON_TYPES = {
     "OB": "object",
 }
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+# A number in quotes may be padded, and its digits may be grouped by underscores.
+_DIGITS = r"\d++(?:_\d++)*+"
+_DECIMAL_NUMBER = (
+    rf"\A\s*+[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\s*+\z"
+)
 
-# Group 1 is the wall clock, group 2 the offset.
+# Group 1 is the wall clock, and the rest is the offset.
 _ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
-    r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?\z"
+    r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[Tt ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?))"
+    r"(?:[Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?\z"
 )
-
-_ZERO_OFFSET = r"Z|[+-]00:?00"
+_ZERO_OFFSETS = ["Z", "z", "+00:00", "-00:00", "+0000", "-0000"]
+_QUOTED_UNIX_TIME = r"\A[+-]?\d++(?:\.\d++)?\z"
 
 # A Unix time of greater magnitude counts milliseconds instead of seconds.
 _LARGEST_UNIX_SECONDS = 20_000_000_000
@@ -81,25 +85,31 @@ def to_text(value: Column) -> Column:
 
 def to_number(value: Column) -> Column:
     """A JSON number, boolean or decimal string as a double; null for anything else."""
-    is_decimal = to_text(value).rlike(_DECIMAL_NUMBER)
-    return F.when(~is_string(value) | is_decimal, F.try_variant_get(value, "$", "double"))
+    text = to_text(value)
+    spelled = F.when(text.rlike(_DECIMAL_NUMBER), F.replace(text, F.lit("_")).try_cast("double"))
+    return F.when(is_string(value), spelled).otherwise(F.try_variant_get(value, "$", "double"))
+
 
+def to_time(value: Column) -> Column:
+    """An ISO 8601 string or a Unix time as a struct of ``wall_clock`` and ``utc_offset``.
 
-def to_wall_clock(value: Column) -> Column:
-    """The wall clock of an ISO 8601 string or a Unix time, cut to microseconds; else null."""
-    written = F.regexp_extract(to_text(value), _ISO_TIME, 1).try_cast("timestamp_ntz")
-    return F.when(is_string(value), written).when(json_type(value) == "number", _unix_time(value))
+    The wall clock is cut to microseconds, and null if the value is no valid time. The offset is
+    ``Z`` or ``±HH:MM``, and null if none was written.
+    """
 
+    def from_text(text: Column) -> Column:
+        written = let(F.regexp_extract(text, _ISO_TIME, 1), lambda clock: _iso_time(text, clock))
+        return F.when(text.rlike(_QUOTED_UNIX_TIME), _unix_time(text)).otherwise(written)
 
-def to_utc_offset(value: Column) -> Column:
-    """The offset of a valid time as ``Z`` or ``±HH:MM``; null if it has none."""
-    written = F.when(is_string(value), F.regexp_extract(to_text(value), _ISO_TIME, 2))
+    quoted = F.when(is_string(value), let(to_text(value), from_text))
+    return quoted.when(json_type(value) == "number", _unix_time(value))
 
-    def normalised(offset: Column) -> Column:
-        with_colon = F.concat_ws(":", offset.substr(1, 3), offset.substr(-2, 2))
-        return F.when(offset.rlike(_ZERO_OFFSET), "Z").when(offset != "", with_colon)
 
-    return let(written.otherwise("Z"), normalised)
+def _iso_time(text: Column, clock: Column) -> Column:
+    wall_clock = F.replace(F.upper(clock), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    offset = F.substr(text, F.length(clock) + 1)
+    with_colon = F.concat_ws(":", offset.substr(1, 3), offset.substr(-2, 2))
+    return _time(wall_clock, F.when(offset.isin(_ZERO_OFFSETS), "Z").when(offset != "", with_colon))
 
 
 def _unix_time(value: Column) -> Column:
@@ -107,4 +117,9 @@ def _unix_time(value: Column) -> Column:
     in_millis = F.abs(number) > _LARGEST_UNIX_SECONDS
     scaled = F.when(in_millis, number * 1000).otherwise(number * MICROS_PER_SECOND)
     amount = F.floor(scaled).try_cast("long")
-    return F.when(amount.between(_EARLIEST_MICROS, _LATEST_MICROS), from_epoch_micros(amount))
+    is_in_range = amount.between(_EARLIEST_MICROS, _LATEST_MICROS)
+    return _time(F.when(is_in_range, from_epoch_micros(amount)), F.lit("Z"))
+
+
+def _time(wall_clock: Column, utc_offset: Column) -> Column:
+    return F.struct(wall_clock.alias("wall_clock"), utc_offset.alias("utc_offset"))

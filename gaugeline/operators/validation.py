@@ -19,8 +19,7 @@ from gaugeline.functions.json_values import (
     json_type,
     to_number,
     to_text,
-    to_utc_offset,
-    to_wall_clock,
+    to_time,
 )
 from gaugeline.functions.payloads import SENSOR_FIELDS, record
 from gaugeline.functions.readings import is_finite, quality, thing_name
@@ -148,14 +147,14 @@ def _judged_elements() -> Column:
 
 def _converted(raw: Column) -> Column:
     """An element with its value and time converted, or null where that is not possible."""
-    return record(raw=raw, value=to_number(raw["value"]), timestamp=to_wall_clock(raw["timestamp"]))
+    return record(raw=raw, value=to_number(raw["value"]), time=to_time(raw["timestamp"]))
 
 
 def _judged(element: Column) -> Column:
     """The typed fields of a converted element and its faults."""
-    raw = element["raw"]
+    raw, time = element["raw"], element["time"]
     usable = {name: is_string(raw[name]) for name in SENSOR_FIELDS}
-    usable |= {"value": is_finite(element["value"]), "timestamp": element["timestamp"].isNotNull()}
+    usable |= {"value": is_finite(element["value"]), "timestamp": time["wall_clock"].isNotNull()}
     usable |= {name: raw[name].isNull() | is_string(raw[name]) for name in OPTIONAL_FIELDS}
     failures = [F.when(usable[name], None).otherwise(_fault(name, raw[name])) for name in usable]
     faults = (
@@ -166,8 +165,8 @@ def _judged(element: Column) -> Column:
     return record(
         **{name: to_text(raw[name]) for name in [*SENSOR_FIELDS, *OPTIONAL_FIELDS]},
         value=element["value"],
-        event_time=element["timestamp"],
-        utc_offset=to_utc_offset(raw["timestamp"]),
+        event_time=time["wall_clock"],
+        utc_offset=time["utc_offset"],
         faults=faults,
     )
 

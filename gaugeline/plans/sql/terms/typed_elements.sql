@@ -11,19 +11,22 @@ SELECT batch_id, pos, bridge_id, received_at, element,
                 floor(unix_time * if(abs(unix_time) > 20000000000, 1000, 1000000))::BIGINT)
             WHEN parts.day >= '0001' THEN try_cast(
                 parts.day || ' ' || coalesce(nullif(parts.minute, ''), '00:00')
-                || coalesce(nullif(parts.second[:10], ''), ':00') AS TIMESTAMP) END AS event_time,
-       CASE WHEN unix_time IS NOT NULL OR regexp_full_match(parts.zone, 'Z|.00:?00') THEN 'Z'
+                || coalesce(nullif(replace(parts.second[:10], ',', '.'), ''), ':00') AS TIMESTAMP)
+            END AS event_time,
+       CASE WHEN unix_time IS NOT NULL OR regexp_full_match(parts.zone, '[Zz]|.00:?00') THEN 'Z'
             WHEN parts.zone <> '' THEN parts.zone[:3] || ':' || parts.zone[-2:] END AS utc_offset,
        coalesce(element ->> 'quality', 'good') AS quality,
        coalesce(element ->> 'thing_name', 'Wastewater Treatment Demo') AS thing_name
 FROM (
-    SELECT *, element ->> 'value' AS value_text,
+    SELECT *, regexp_replace(regexp_replace(element ->> 'value', '(\d)_(\d)', '\1\2', 'g'),
+                             '(\d)_(\d)|^\s+|\s+$', '\1\2', 'g') AS value_text,
            CASE WHEN json_type(element, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                     OR regexp_full_match(element ->> 'timestamp', '[+-]?\d+(\.\d+)?')
                 THEN try_cast(element ->> 'timestamp' AS DECIMAL(28, 10)) END AS unix_time,
            regexp_extract(
                element ->> 'timestamp',
-               '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?'
-               || '(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?$',
+               '^(\d{4}-\d\d-\d\d)(?:[Tt ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:[.,]\d+)?)?'
+               || '([Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?$',
                ['day', 'minute', 'second', 'zone']) AS parts
     FROM raw_elements
 )

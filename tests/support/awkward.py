@@ -38,9 +38,11 @@ OFFSET_MINUTES = {"Z": 0, None: 0, "+02:00": 120, "-03:30": -210, "-00:30": -30,
 BODIES = [None, "", " ", "restart", '{"readings":[{', "[]", "7", "null", '"x"', "{}"]
 BODIES += ['{"readings":null}', '{"readings":{}}', '{"readings":"[]"}', '{"Readings":[]}']
 VALUES = ["1.5", "-2e1", "+.5", True, False, 10**30, "", "3,5", "12d", "NaN", "1e999", [1], None]
+VALUES += [" 1_0_0.5\t", "1__0"]
 TIMES = [1774735200, 1774735200.25, 1774735200250, -1.5, 2e10, 1e18, "2026-03-29", True, None]
 TIMES += ["2026-03-29 02:30", "2026-03-29T02:30:00.1234567+0545", "2026-03-29T01:00-00:00"]
 TIMES += ["2026-02-30T10:00Z", "2026-03-29T24:00", "2026-03-29Z", "2026-03-29T10:00Z\n", "10:00"]
+TIMES += ["1774735200.5", "2026-03-29t02:30:00,5z"]
 ID_TEXTS = ['{"@iot.id":%d}', '{"@iot.id":"%d"}', '{"@iot.id":null,"id":%d}', '[{"id":%d}]']
 ID_TEXTS += ['{"@iot.id":"","id":%d}', '{"ID":%d}', '{"a":{"id":%d}}', '{"id":%d', "é" * 600 + "%d"]
 MAPS = [None, "", "{", "[1]", "{}", '{"a":null}', '{"":""}']
