@@ -93,8 +93,8 @@ def onboard_and_backfill(
     readings: DataFrame, registry: DataFrame, out: Output, settings: Settings, transport: Transport
 ) -> DataFrame:
     """Register the unmapped sensors, then post what was held back for them; one row per sensor."""
-    sensors = register_new_sensors(readings, registry, out, settings, transport)
-    held = unmapped_readings(readings, registry)
+    held = stage(unmapped_readings(readings, registry))
+    sensors = register_new_sensors(held, registry, out, settings, transport)
     updated = out.snapshot("registry").read()
     log = push_observations(held, updated, out, settings, transport, in_sensor_order=False)
     counts = log.groupBy("sensor_id").agg(

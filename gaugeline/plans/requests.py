@@ -24,7 +24,7 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each element of every well-formed request, and say whether its batch gets through."""
+    """Check each element of every well-formed request, and say whether its batch gets through."""
     return validation.validate_readings(validation.check_envelopes(Tables(spark, folder).envelopes))
 
 

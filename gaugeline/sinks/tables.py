@@ -48,6 +48,17 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(day for (day,) in days.collect())
 
 
+def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows within the span that the other rows have in a column.
+
+    New rows mostly have new ids and times, so this lets the scan skip the files of the past.
+    """
+    # The bounds travel as text, because Python's times have a narrower range than Spark's.
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(text).cast(rows.schema[column].dataType) for text in bounds)
+    return stored.where(F.col(column).between(least, greatest))
+
+
 class Table:
     """Reads an output table of any kind."""
 
@@ -130,8 +141,10 @@ class Log(Table):
         self.append(self.unseen(rows, key))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not in the table."""
-        return rows.join(self.read(), list(key), "anti") if self.exists() else rows
+        """The rows whose key is not in the table. The key's first column should rise over time."""
+        if not self.exists():
+            return rows
+        return rows.join(in_range_of(self.read(), rows, key[0]), list(key), "anti")
 
     def read_newest(self) -> DataFrame:
         """The rows that the newest write added."""

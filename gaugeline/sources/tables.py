@@ -105,7 +105,7 @@ class Tables:
 
     def _places(self, table: str) -> list[tuple[str, str]]:
         """Each folder that has the table, with the form that it has there."""
-        forms = [*_SPECIAL_FORMS.get(table, []), *_FILE_FORMATS, _JOB_OUTPUT]
+        forms = [*_SPECIAL_FORMS.get(table, []), *_FILE_FORMATS]
         places = []
         for folder in str(self.folder).split(","):
             files = Files(self.spark, folder)
@@ -113,6 +113,8 @@ class Tables:
                 raise FileNotFoundError(f"There is no folder {folder}")
             names = files.names()
             places += [(folder, form) for form in forms if _name(table, form) in names]
+            if table in names and Table(self.spark, f"{folder}/{table}").exists():
+                places.append((folder, _JOB_OUTPUT))
         if not places:
             raise FileNotFoundError(f"There is no table {table} in {self.folder}")
         return places

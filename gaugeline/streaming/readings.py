@@ -27,7 +27,8 @@ def stream_drop_repeats(
 
     def append(rows: DataFrame, tag: str) -> None:
         log = out.log("measurements", by_day=True)
-        append_first_seen(log, with_day(rows, "instant"), MEASUREMENT, tag)
+        key = ["instant", *(name for name in MEASUREMENT if name != "instant")]
+        append_first_seen(log, with_day(rows, "instant"), key, tag)
 
     return for_each_batch(_measurements(readings).select(MEASUREMENT), out, append, every)
 
@@ -38,7 +39,8 @@ def stream_drop_recent_repeats(
     """Append to ``measurements.parquet`` what has not arrived before within the ``horizon``.
 
     This suits short intervals, since a micro-batch looks up only its own rows. In return a repeat
-    that comes later gets through, and the stream has to come in order of ``received_at``.
+    that comes later gets through, all copies of a measurement pass through one task, and the stream
+    has to come in order of ``received_at``.
     """
     arrival = F.timestamp_micros(epoch_micros(F.col("received_at")))
     distinct = (

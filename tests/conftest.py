@@ -11,6 +11,9 @@ from tests.support.rows import write_tables
 from tests.support.servers import Recorder
 from tests.support.sessions import FORCED_SKEW, session_settings
 
+# Code that sees a few rows never repays the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -Xmn2g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Amsterdam",
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.codegen.cache.maxEntries": 5_000,
+        "spark.default.parallelism": 2,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": False,
     }

@@ -86,3 +86,10 @@ def test_the_seams_of_a_series_drop_light_keys_right_after_the_scan(spark, expla
     rows = stage(spark.range(900).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key"))
     plan = explained(Series.of(rows, ["key"], ["id"]).numbered("number").rows)
     assert re.search(r"ReadSchema: .*\n\n\(\d+\) Filter\n.*\nCondition : .*xxhash64\(key", plan)
+
+
+def test_the_search_for_known_rows_is_limited_in_the_scan_of_the_log(spark, out, explained):
+    log = out.log("log")
+    log.append(spark.range(10))
+    plan = explained(log.unseen(spark.range(8, 20), ["id"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,.*LessThanOrEqual\(id,", plan)
