@@ -95,11 +95,12 @@ def stream_delivery_health(
     }
 
     def add(rows: DataFrame, tag: str) -> None:
-        append_first_seen(ledger, with_day(rows, "sent_at"), ["response_id"], tag)
+        append_first_seen(ledger, rows, ["response_id"], "sent_at", tag)
         window_start = floor_time(F.col("sent_at"), width).alias("window_start")
-        fresh = ledger.read_newest().groupBy(window_start, DAY_COLUMN)
-        parts = fresh.agg(*[count.alias(name) for name, count in counts.items()])
-        totals = health.with_stored(parts).groupBy("window_start", DAY_COLUMN)
+        fresh = ledger.read_newest().groupBy(window_start)
+        added = fresh.agg(*[count.alias(name) for name, count in counts.items()])
+        parts = health.with_stored(with_day(added, "window_start"))
+        totals = parts.groupBy("window_start", DAY_COLUMN)
         merged = totals.agg(*[F.sum(name).alias(name) for name in counts])
         health.replace_days(merged.withColumns(rates), tag=tag)
 

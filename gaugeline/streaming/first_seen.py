@@ -6,22 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugeline.sinks.tables import Log, days_of, in_range_of
+from gaugeline.sinks.tables import Log, days_of, in_range_of, with_day
 from gaugeline.workspace import stage
 
 
-def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], tag: str) -> None:
-    """Append each distinct row once, unless the log has its key.
+def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], time: str, tag: str) -> None:
+    """Append each distinct row once, under the day of its ``time``, unless the log has its key.
 
-    Copies must share a ``utc_day``, and the key's first column should rise over time.
     ``dropDuplicates`` on the stream would hold every key ever seen in the state store and send all
     copies of a row to one task. Here copies collapse before the shuffle, and the log is the memory.
     """
-    fresh = rows.distinct()
+    fresh = with_day(rows.distinct(), time)
     if log.exists():
         fresh = stage(fresh)
-        candidates = in_range_of(log.read(days_of(fresh)), fresh, key[0])
+        candidates = in_range_of(log.read(days_of(fresh)), fresh, time)
         # A small micro-batch is broadcast to the scan of its days, which then need no shuffle.
         repeats = candidates.join(fresh, list(key), "semi")
-        fresh = fresh.join(repeats, list(key), "anti").select(rows.columns)
+        fresh = fresh.join(repeats, list(key), "anti").select(fresh.columns)
     log.append(fresh, tag)

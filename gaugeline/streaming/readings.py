@@ -26,9 +26,7 @@ def stream_drop_repeats(
     """Append each distinct measurement to ``measurements`` once. A correction is a new one."""
 
     def append(rows: DataFrame, tag: str) -> None:
-        log = out.log("measurements", by_day=True)
-        key = ["instant", *(name for name in MEASUREMENT if name != "instant")]
-        append_first_seen(log, with_day(rows, "instant"), key, tag)
+        append_first_seen(out.log("measurements", by_day=True), rows, MEASUREMENT, "instant", tag)
 
     return for_each_batch(_measurements(readings).select(MEASUREMENT), out, append, every)
 

@@ -40,7 +40,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and return a scan of them.
 
-    This cuts the lineage and gives later joins the true size of the rows. The folder made here
+    This cuts the lineage and lets later joins go by the size of the files. The folder made here
     is removed when the application ends, or with the enclosing ``staging_scope``.
     """
     spark = rows.sparkSession

@@ -7,10 +7,13 @@ import pytest
 
 from gaugeline.jobs import delivery
 from gaugeline.operators import delivery_reports, server_health
+from gaugeline.plans.catalogue import PLANS
+from gaugeline.plans.sql import statements
 from gaugeline.settings import Settings
+from gaugeline.sinks import rehearsal
 from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.transport import Answer
-from tests.support.compare import records, tuples
+from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import crash_at_commit
 from tests.support.rows import at, frame, mappings, reading
 from tests.support.servers import accepting, answering, crashing_once
@@ -74,6 +77,15 @@ def test_a_push_that_stopped_between_waves_goes_on_where_it_was(spark, registry,
     assert server.results() == list(range(200))
 
 
+@pytest.mark.parametrize("name", ["push_observations", "resume_delivery", "paced_live_delivery"])
+def test_waves_change_no_result(spark, awkward_folder, out, name):
+    settings = replace(rehearsal.SETTINGS, connections=2, wave_rows=150)
+    result = PLANS[name](spark, awkward_folder, out.folder, settings)
+    assert_same_rows(records(result), run_sql(awkward_folder, statements()[name]))
+    attempts = out.log(delivery.ATTEMPTS)
+    assert attempts.read_newest().count() < attempts.read().count()
+
+
 def test_a_rerun_posts_only_what_has_become_deliverable(spark, registry, out, server):
     readings = numbered_readings(spark, "axa")
     first = delivery.push_observations(readings, registry, out, LIVE, server)
