@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,8 @@ from gaugeline.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -43,13 +45,31 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage and lets later joins go by the size of the files. The folder made here
     is removed when the application ends, or with the enclosing ``staging_scope``.
     """
+    return _stage(rows, partition_by, _scope.get())
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free the disk that it used on the way.
+
+    Its shuffle files go as soon as their query has ended, and its own staged tables at the end.
+    """
+    owner, cleanup = _scope.get(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with staging_scope():
+            return _stage(build(), None, owner)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
+def _stage(rows: DataFrame, partition_by: str | None, owner: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, new_folder(spark, "stage"))
     try:
         rows.write.parquet(scratch.folder, partitionBy=partition_by)
     finally:
-        if scope := _scope.get():
-            scope.callback(scratch.remove)
+        if owner:
+            owner.callback(scratch.remove)
         else:
             scratch.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(scratch.folder)
