@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -48,18 +48,20 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _stage(rows, partition_by, _scope.get())
 
 
-def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def stage_result(
+    spark: SparkSession, build: Callable[[], DataFrame], settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Stage what ``build`` returns, and free the disk that it used on the way.
 
     Its shuffle files go as soon as their query has ended, and its own staged tables at the end.
+    The session has the given ``settings`` until then.
     """
-    owner, cleanup = _scope.get(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with staging_scope():
-            return _stage(build(), None, owner)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    owner, wanted = _scope.get(), {_SHUFFLE_CLEANUP_SETTING: "true", **(settings or {})}
+    with ExitStack() as restoring, staging_scope():
+        for name, value in wanted.items():
+            restoring.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        return _stage(build(), None, owner)
 
 
 def _stage(rows: DataFrame, partition_by: str | None, owner: ExitStack | None) -> DataFrame:
