@@ -74,13 +74,14 @@ def scan_credentials(docs: DataFrame, reach: int = 256, mask: str = "[REDACTED]"
     Repeated rows agree, and a null text stays null and has no spans.
     """
     parts = F.col("parts")
-    rows = carrying(docs, parts=once(detect(whole_text(), STRONG_PARTS + WEAK_PARTS)))
+    candidates = detect(whole_text(), STRONG_PARTS + WEAK_PARTS)
+    rows = carrying(docs, text=F.col("text"), parts=once(candidates))
     for step in (_scoped, _without_enclosed, lambda parts: _linked(parts, reach)):
         rows = rows.withColumn("parts", once(F.when(F.size(parts) > 0, step(parts))))
     reported = F.filter(parts, lambda part: _is_strong(part) | part["partner"].isNotNull())
     spans = F.transform(reported, lambda part: part.dropFields("rank", "value", "scope"))
     rows = rows.withColumn("spans", once(F.coalesce(spans, F.array())))
-    masked = replace_spans(F.col("row.text"), F.col("spans"), lambda _: F.lit(mask))
+    masked = replace_spans(F.col("text"), F.col("spans"), lambda _: F.lit(mask))
     return restored(rows, text=masked, spans=F.col("spans"))
 
 
@@ -101,7 +102,7 @@ def _scoped(parts: Column) -> Column:
         scoped = F.zip_with(marks, scopes, lambda mark, scope: mark.withField("scope", scope))
         return F.filter(scoped, lambda mark: mark["kind"] != _SCOPE_BREAK.kind)
 
-    return let(F.sort_array(F.concat(parts, detect(F.col("row.text"), [_SCOPE_BREAK]))), number)
+    return let(F.sort_array(F.concat(parts, detect(F.col("text"), [_SCOPE_BREAK]))), number)
 
 
 def _without_enclosed(parts: Column) -> Column:

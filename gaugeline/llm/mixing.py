@@ -76,8 +76,8 @@ def mix_sources(
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row as often as its ``copies`` says, with ``epoch`` counting from 0."""
-    rows = carrying(mixed).select("row", F.posexplode(F.array_repeat(F.lit(0), "row.copies")))
-    return restored(rows, epoch=F.col("pos"))
+    epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return mixed.where("copies > 0").withColumn("epoch", epochs)
 
 
 def _log_key(quality: Column, seed: int) -> Column:
