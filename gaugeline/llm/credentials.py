@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import let, once
-from gaugeline.llm.columns import carrying, record, restored, whole_text
+from gaugeline.functions.payloads import record
+from gaugeline.llm.columns import carrying, restored, whole_text
 from gaugeline.llm.spans import Detector, detect, replace_spans, running
 
 _IS_SET_TO = r"""["']?\x20*+[:=]\x20*+["']?"""

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import let
-from gaugeline.llm.columns import WORD, count_of, record, whole_text, with_fields, words_of
+from gaugeline.functions.payloads import record
+from gaugeline.llm.columns import WORD, count_of, whole_text, with_fields, words_of
 
 # Frequent function words of English, German, French and Spanish, a language to a line.
 STOP_WORDS = """
