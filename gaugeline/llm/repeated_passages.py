@@ -13,11 +13,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.payloads import record
 from gaugeline.llm import seeds
 from gaugeline.llm.batches import text_function
-from gaugeline.llm.columns import carrying, record, restored, whole_text
+from gaugeline.llm.columns import carrying, restored, whole_text
+from gaugeline.llm.execution import evaluated, narrowed
 from gaugeline.skew.lookup import lookup
-from gaugeline.workspace import stage, stage_result
+from gaugeline.workspace import stage
 
 # Rows may share an id, so a hash of the text tells their versions apart.
 _DOCUMENT = ["doc_id", "version"]
@@ -54,7 +56,7 @@ def remove_repeated_passages(
             .agg(F.collect_list(F.struct("first", "windows")).alias("repeats"))
         )
 
-    repeats = stage_result(docs.sparkSession, find_repeats)
+    repeats = evaluated(docs.sparkSession, find_repeats)
     cut = text_function(lambda: partial(seeds.cut, window=window), seeds.CUT_TYPE)
     result = F.col("result")
     return restored(
@@ -76,7 +78,8 @@ def _aligned_pairs(all_seeds: DataFrame) -> DataFrame:
         )
         .where("leader.doc_id < last_id")
     )
-    hits = lookup(all_seeds, leaders, ["anchor"], ["doc_id", "position"], "inner")
+    likely = narrowed(all_seeds, leaders, ["anchor"])
+    hits = lookup(likely, leaders, ["anchor"], ["doc_id", "position"], "inner")
 
     def stretch(side: str) -> Column:
         return record(
@@ -112,7 +115,7 @@ def _with_passages(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     stretch = F.expr("substring(cast(text AS binary), byte_from + 1, byte_to - byte_from)")
     is_own = F.col("alignment").isNotNull()
     return (
-        lookup(requests, texts, _DOCUMENT, ["pair"], "inner")
+        lookup(requests, narrowed(texts, requests, _DOCUMENT), _DOCUMENT, ["pair"], "inner")
         .select("pair", "alignment", stretch.alias("stretch"))
         .groupBy("pair")
         .agg(
@@ -132,7 +135,7 @@ def _repeats_among_followers(extended: DataFrame) -> DataFrame:
         .where("first_id < last_id")
     )
     return (
-        lookup(windows, shared, fingerprint, ["doc_id"], "inner")
+        lookup(narrowed(windows, shared, fingerprint), shared, fingerprint, ["doc_id"], "inner")
         .where("doc_id > first_id")
         .select(*_DOCUMENT, "first", F.lit(1).alias("windows"))
     )
