@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import let, once
-from gaugeline.llm.columns import carrying, record, restored, text_digest, whole_text
+from gaugeline.functions.payloads import record
+from gaugeline.llm.columns import carrying, restored, text_digest, whole_text
+from gaugeline.llm.execution import evaluated, narrowed
 from gaugeline.llm.spans import (
     Detector,
     Excerpt,
@@ -26,7 +28,7 @@ from gaugeline.llm.spans import (
     with_excerpts,
 )
 from gaugeline.skew.lookup import lookup
-from gaugeline.workspace import stage, stage_result
+from gaugeline.workspace import stage
 
 TERM_KIND = "term"
 
@@ -104,9 +106,9 @@ def sanitise(
     """
     found = F.col("found")
     rows = carrying(docs, digest=text_digest(), found=once(detect(whole_text(), identifiers)))
-    affected = stage(rows.where(F.size(found) > 0))
+    affected = evaluated(docs.sparkSession, lambda: rows.where(F.size(found) > 0))
     texts = affected.select("digest", "found", F.col("row.text").alias("text"))
-    terms = stage_result(docs.sparkSession, lambda: _exposed_terms(docs, texts, policy))
+    terms = evaluated(docs.sparkSession, lambda: _exposed_terms(docs, texts, policy))
 
     # Copies of one text differ only in their other columns, so those spread them.
     spread = affected.withColumn("origin", F.hash(F.col("row").cast("string")))
@@ -178,10 +180,9 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePo
         "term", F.explode(_terms_and_stems(F.col("context"), policy))
     )
     pairs = supported(nearby, ["entity", "with_entity", "term"], "with_both")
+    everywhere = docs.select(F.explode(_terms_and_stems(whole_text(), policy)).alias("term"))
     vocabulary = (
-        docs.select(F.explode(_terms_and_stems(whole_text(), policy)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        narrowed(everywhere, pairs, ["term"]).groupBy("term").agg(F.count("*").alias("with_term"))
     )
     frequencies = stage(vocabulary.join(pairs.select("term").distinct(), "term"))
     information = -F.log(F.col("with_entity") / max(docs.count(), 1))
@@ -195,7 +196,9 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePo
 
 def _terms_and_stems(text: Column, policy: DisclosurePolicy) -> Column:
     def with_stems(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy)))
+        heads = F.transform(terms, lambda term: F.substring(term, 1, policy.stem_length))
+        stems = F.transform(F.array_distinct(heads), lambda head: _stem(head, policy))
+        return F.array_union(terms, stems)
 
     spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
     return let(F.transform(spellings, lambda spelling: F.lower(spelling)), with_stems)
