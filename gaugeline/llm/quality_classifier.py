@@ -6,6 +6,7 @@ vectors of a text's hashed words and character n-grams are averaged and fed to a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import chunks, text_function
 from gaugeline.llm.columns import whole_text
+from gaugeline.llm.execution import evaluated
 from gaugeline.llm.subwords import Subwords
-from gaugeline.session import shuffle_partitions
 from gaugeline.skew.ranking import first_rows
-from gaugeline.workspace import stage, staging_scope
+from gaugeline.workspace import staging_scope
 
 _CLASSES = 2
 
@@ -111,10 +112,10 @@ def train_quality_model(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with staging_scope():
-        examples = stage(first_rows(labelled, ["doc_id"], ["text"]))
-        if not examples.isEmpty():
+        examples = evaluated(docs.sparkSession, lambda: first_rows(labelled, ["doc_id"], ["text"]))
+        if count := examples.count():
             for epoch in range(training.epochs):
-                model = _after_epoch(model, examples, epoch, training)
+                model = _after_epoch(model, examples, count, epoch, training)
     return model
 
 
@@ -134,28 +135,27 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _after_epoch(
-    model: QualityModel, examples: DataFrame, epoch: int, training: Training
+    model: QualityModel, examples: DataFrame, count: int, epoch: int, training: Training
 ) -> QualityModel:
     shared = examples.sparkSession.sparkContext.broadcast(model.weights)
 
-    def descend(shard: pa.Table) -> pa.Table:
-        own = QualityModel(shared.value.copy())
-        progress = np.linspace(epoch, epoch + 1, len(shard), endpoint=False) / training.epochs
-        rates = iter((training.learning_rate * (1 - progress)).tolist())
-        for chunk in chunks(shard.sort_by("draw").to_batches()):
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, steps = QualityModel(shared.value.copy()), 0
+        for chunk in chunks(batches):
             subwords = Subwords.of(chunk["text"], own.bucket_bits)
             for text, label in enumerate(chunk["label"].to_pylist()):
-                own.learn(*subwords.shares(text), label, next(rates))
-        return pa.table({"shard": shard["shard"][:1], "weights": [own.weights.tobytes()]})
+                progress = (epoch + min(1, steps * training.shards / count)) / training.epochs
+                own.learn(*subwords.shares(text), label, training.learning_rate * (1 - progress))
+                steps += 1
+        yield pa.record_batch({"weights": [own.weights.tobytes()], "steps": [steps]})
 
     shards = (
         examples.withColumn("draw", F.xxhash64(F.lit(epoch), "draw"))
-        .withColumn("shard", F.pmod("draw", F.lit(training.shards)))
-        .repartition(shuffle_partitions(examples.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInArrow(descend, "shard long, weights binary")
+        .repartitionById(training.shards, F.hash("draw"))
+        .sortWithinPartitions("draw")
+        .mapInArrow(descend, "weights binary, steps long")
         .collect()
     )
     shared.destroy()
-    total = sum(np.frombuffer(weights, np.float32) for _, weights in sorted(shards))
-    return QualityModel(total.reshape(model.weights.shape) / len(shards))
+    mean = sum(np.frombuffer(weights, np.float32) * (steps / count) for weights, steps in shards)
+    return QualityModel(mean.reshape(model.weights.shape))
