@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import carrying, restored
 from gaugeline.llm.credentials import scan_credentials
+from gaugeline.llm.execution import evaluated
 from gaugeline.llm.mixing import repeat_copies
 from gaugeline.llm.near_duplicates import drop_near_duplicates
 from gaugeline.llm.plans import packing_layout, read_table, usual_mix
 from gaugeline.llm.quality_rules import apply_quality_rules
-from gaugeline.workspace import stage_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the packed pieces."""
     docs = read_table(spark, sf_dir)
     for _, step in STAGES:
-        docs = stage_result(spark, partial(step, spark, docs, sf_dir))
+        docs = evaluated(spark, partial(step, spark, docs, sf_dir))
     return docs
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
 from gaugeline.llm.columns import WORD, carrying, count_of, restored, whole_text
+from gaugeline.llm.execution import evaluated
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.series import Fold, Series
-from gaugeline.workspace import stage, stage_result
+from gaugeline.workspace import stage
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
 
@@ -67,7 +68,7 @@ def mix_sources(
         targets = _targets(_weighted(sources, weights), total_share, most_epochs)
         return _with_last_keys(stage(targets), draws)
 
-    planned = lookup(rows, stage_result(docs.sparkSession, plan), ["stratum"], ["key"])
+    planned = lookup(rows, evaluated(docs.sparkSession, plan), ["stratum"], ["key"])
     is_drawn = F.expr("key < last_key OR (key = last_key AND takes_last)")
     copies = (F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).cast("int")
     sizes = {name: F.col(name) for name in ("size", "source_size", "target")}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import whole_text, words_of
 from gaugeline.llm.credentials import STRONG_PARTS, scan_credentials
+from gaugeline.llm.execution import evaluated
 from gaugeline.llm.mixing import letter_share, mix_sources
 from gaugeline.llm.near_duplicates import link_near_duplicates
 from gaugeline.llm.packing import cut_into_pieces, place_pieces
@@ -46,7 +47,7 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words lost to passages of earlier documents and a digest of the rest."""
     kept = F.sha2(F.array_join(words_of(whole_text()), " "), 256).alias("kept_sha256")
     trimmed = remove_repeated_passages(read_table(spark, folder), window=50)
-    return trimmed.select("doc_id", "n_words", "n_removed", kept)
+    return evaluated(spark, lambda: trimmed.select("doc_id", "n_words", "n_removed", kept))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +63,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     model = train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    scored = score_quality(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model).withColumn("held_out", held_out)
+    return evaluated(spark, lambda: scored.select("doc_id", "held_out", "score", predicted))
 
 
 def token_count_report(
@@ -72,7 +73,7 @@ def token_count_report(
     """Per document, its number of tokens under a unigram model of 32,000 pieces."""
     path = tokenizer_file(COUNTING_VOCABULARY, tokenizer_folder)
     counted = count_tokens(read_table(spark, folder), UnigramVocabulary.from_sentencepiece(path))
-    return counted.select("doc_id", "n_tokens")
+    return evaluated(spark, lambda: counted.select("doc_id", "n_tokens"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +97,8 @@ def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that the mix takes from it."""
-    mixed = usual_mix(read_table(spark, folder))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "copies"]
+    return evaluated(spark, lambda: usual_mix(read_table(spark, folder)).select(columns))
 
 
 def usual_mix(docs: DataFrame) -> DataFrame:
