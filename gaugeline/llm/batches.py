@@ -14,7 +14,7 @@ CHUNK_BYTES = 1 << 20
 
 
 def text_function(
-    prepare: Callable[[], Callable[..., pa.Array]], result_type: str, chunk_bytes: int = CHUNK_BYTES
+    prepare: Callable[[], Callable[..., pa.Array]], result_type: str
 ) -> Callable[..., Column]:
     """A column function of a text, and perhaps of further columns, that runs chunk by chunk.
 
@@ -26,25 +26,23 @@ def text_function(
         compute = prepare()
         for batch in batches:
             columns = batch.flatten()
-            for rows in chunk_slices(columns[0], chunk_bytes):
+            for rows in chunk_slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
 
     return lambda *columns: run(F.struct(*columns))
 
 
-def chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each has about ``chunk_bytes`` in a column. No row is cut."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each has about ``CHUNK_BYTES`` in a column. No row is cut."""
     for batch in batches:
-        for rows in chunk_slices(batch[column], chunk_bytes):
+        for rows in chunk_slices(batch[column]):
             yield batch[rows]
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive runs of texts that exceed ``chunk_bytes`` by one text at most."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of texts that exceed ``CHUNK_BYTES`` by one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // chunk_bytes, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // CHUNK_BYTES, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import binaries_of, chunks, offsets_of, ranges
 from gaugeline.llm.columns import carrying, restored
+from gaugeline.llm.execution import evaluated, per_worker
 from gaugeline.llm.packing_plan import Configuration, plan_packing
-from gaugeline.llm.segments import SEGMENT_CHUNK_BYTES
 from gaugeline.llm.token_ids import Encoder
 from gaugeline.session import shuffle_partitions
 from gaugeline.workspace import stage
@@ -32,12 +32,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     Every row is cut, so repeated rows give repeated pieces, and a null id is passed on.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder = per_worker(docs.sparkSession, lambda: Encoder(definition.value))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in chunks(batches, chunk_bytes=SEGMENT_CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"])
+        for chunk in chunks(batches):
+            ids, offsets = encoder().encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
@@ -53,7 +52,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(spark)))
-    rows = stage(carrying(pieces, length=F.col("length"), lane=lane))
+    rows = evaluated(spark, lambda: carrying(pieces, length=F.col("length"), lane=lane))
     lanes = stage(rows.groupBy("length", "lane").count())
     histogram = dict(lanes.groupBy("length").sum("count").take(capacity + 1))
     slots = spark.createDataFrame(_slot_runs(plan_packing(histogram, capacity)))

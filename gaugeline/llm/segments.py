@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gaugeline.llm.batches import binaries_of
+from gaugeline.llm.batches import binaries_of, bytes_of
+from gaugeline.llm.words import stretch_hashes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Every lookup hashes the known segments again, so chunks should be large beside the memo.
-SEGMENT_CHUNK_BYTES = 4 << 20
-_MEMO_BYTES = 12 << 20
+_MEMO_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,26 +33,67 @@ def cut_segments(
 
 
 class SegmentMemo:
-    """Applies ``compute`` to segments and remembers the results, within a bounded memory.
+    """Applies ``compute`` to non-empty segments and remembers the results, in bounded memory.
 
-    When it is full it forgets the half that came last, since frequent segments come early.
+    A hash only suggests where a segment may be known; the bytes decide. When the memo is full it
+    forgets the quarter that came last, since frequent segments come early.
     """
 
     def __init__(
-        self, compute: Callable[[pa.BinaryArray], pa.Array], capacity: int = _MEMO_BYTES
+        self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], capacity: int = _MEMO_BYTES
     ) -> None:
         self._compute = compute
         self._capacity = capacity
-        self._known = pa.array([], pa.binary())
-        self._results = compute(self._known)
-
-    def __call__(self, segments: pa.BinaryArray) -> pa.Array:
-        count = len(self._known)
-        encoded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        known = encoded.dictionary
-        results = pa.concat_arrays([self._results, self._compute(known[count:])])
-        self._known, self._results = known, results
-        while self._known.nbytes > self._capacity:
-            kept = len(self._known) // 2
-            self._known, self._results = known[:kept], results[:kept]
-        return results.take(encoded.indices[count:])
+        self._places = np.zeros(capacity // 4, np.int32)
+        self._known, self._results = _Shelf(), _Shelf()
+        # Unused slots point to the first place, so that has to hold something.
+        self._learn(pa.array([b" "]))
+
+    def __call__(self, segments: pa.BinaryArray) -> pa.BinaryArray:
+        data, offsets = bytes_of(segments)
+        slots = (stretch_hashes(data, offsets[:-1], offsets[1:]) % len(self._places)).view(np.int64)
+        places = self._places[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._known.take(places), segments)).to_numpy()
+        fresh = segments.take(new).dictionary_encode()
+        self._places[slots[new]] = places[new] = self._known.count + fresh.indices.to_numpy()
+        self._learn(fresh.dictionary)
+        results = self._results.take(places)
+        while self._known.size > self._capacity:
+            self._known.count = self._results.count = self._known.count * 3 // 4
+            self._places[self._places >= self._known.count] = 0
+        return results
+
+    def _learn(self, segments: pa.BinaryArray) -> None:
+        self._results.extend(self._compute(segments))
+        self._known.extend(segments)
+
+
+class _Shelf:
+    """A list of byte strings that, unlike an Arrow array, can grow without being copied."""
+
+    def __init__(self) -> None:
+        self.count = 0
+        self._data, self._offsets = np.empty(0, np.uint8), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        return int(self._offsets[self.count])
+
+    def extend(self, items: pa.BinaryArray) -> None:
+        data, offsets = bytes_of(items)
+        self._data = _put(self._data, self.size, data)
+        self._offsets = _put(self._offsets, self.count, self.size + offsets)
+        self.count += len(items)
+
+    def take(self, places: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(places)
+
+
+def _put(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(buffer):
+        buffer, kept = np.empty(2 * end, buffer.dtype), buffer[:start]
+        buffer[:start] = kept
+    buffer[start:end] = values
+    return buffer

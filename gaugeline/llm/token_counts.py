@@ -7,7 +7,7 @@ those matches carries only the best score and its number of pieces, and never tr
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from gaugeline.llm.batches import bytes_of, run_sums, text_function
+from gaugeline.llm.batches import binaries_of, bytes_of, run_sums, text_function
 from gaugeline.llm.columns import whole_text
-from gaugeline.llm.segments import SEGMENT_CHUNK_BYTES, SegmentMemo, cut_segments
+from gaugeline.llm.execution import per_worker
+from gaugeline.llm.segments import SegmentMemo, cut_segments
 
 # How unigram tokenizers write a blank, and how far below all pieces they score the unknown one.
 BLANK = "▁"
@@ -52,10 +53,10 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     tie, the one with the longer last piece wins. A null or empty text has no tokens, and each row
     is counted alone, so repeated rows agree.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (dict(vocabulary.scores), vocabulary.byte_fallback)
-    )
-    count = text_function(lambda: _text_counter(*shared.value), "long", SEGMENT_CHUNK_BYTES)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((dict(vocabulary.scores), vocabulary.byte_fallback))
+    counter = per_worker(spark, lambda: _text_counter(*shared.value))
+    count = text_function(counter, "long")
     return docs.withColumn("n_tokens", count(whole_text()))
 
 
@@ -90,7 +91,7 @@ class _Viterbi:
                     unknown_until = end
         return pieces[-1]
 
-    def _matches(self, text: str):
+    def _matches(self, text: str) -> Iterable[tuple[int, tuple[int, float, bool]]]:
         known = self._automaton.iter(text)
         if self._characters.issuperset(text):
             return known
@@ -110,7 +111,8 @@ def _text_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable:
 
     def count_segments(segments: pa.Array) -> pa.Array:
         texts = segments.cast(pa.string()).to_numpy(zero_copy_only=False)
-        return pa.array(np.fromiter(map(viterbi.count, texts), np.int64, len(texts)))
+        counts = np.fromiter(map(viterbi.count, texts), np.uint32, len(texts))
+        return binaries_of(counts, np.arange(len(counts) + 1))
 
     memo = SegmentMemo(count_segments)
 
@@ -121,6 +123,7 @@ def _text_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable:
         is_blank = data == ord(" ")
         is_cut = is_blank & ~np.roll(is_blank, 1) & cuts_words
         segments, bounds = cut_segments(data, offsets, is_cut)
-        return pa.array(run_sums(memo(segments).to_numpy(), bounds))
+        counts, _ = bytes_of(memo(segments))
+        return pa.array(run_sums(counts.view(np.uint32), bounds))
 
     return count_texts

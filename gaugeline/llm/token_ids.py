@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gaugeline.llm.batches import bytes_of, lists_of, offsets_of
+from gaugeline.llm.batches import binaries_of, bytes_of, offsets_of
 from gaugeline.llm.segments import SegmentMemo, cut_segments
 
 _SEGMENTS_PER_CALL = 256
@@ -19,13 +20,16 @@ _SEGMENTS_PER_CALL = 256
 # begins with one of the four bytes left out.
 _IS_VISIBLE = np.arange(256) > ord(" ")
 _IS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_STOPS = ".,;:!?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 class Encoder:
     """Gives what ``Tokenizer.encode`` gives without adding special tokens, for many texts.
 
-    A plain byte-level BPE always begins a token at a space before a visible character, so texts
-    are cut there and the segments are remembered. Any other model encodes whole texts.
+    A plain byte-level BPE never lets a token reach from one word into the next, so texts are cut
+    between words and the segments are remembered. Any other model encodes whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,28 +47,37 @@ class Encoder:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return _flat(encoded), offsets_of([len(ids) for ids in encoded])
         data, offsets = bytes_of(texts)
-        is_cut = (data == ord(" ")) & _IS_VISIBLE[np.roll(data, -1)]
-        is_cut[offsets[offsets > 0] - 1] = False
-        segments, bounds = cut_segments(data, offsets, is_cut)
-        ids = self._memo(segments)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
+        segments, bounds = cut_segments(data, offsets, _token_starts(data, offsets))
+        id_bytes, ends = bytes_of(self._memo(segments))
+        ids = id_bytes.view(np.uint32)
+        return ids, ends[bounds] // ids.itemsize
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_segments(self, segments: pa.BinaryArray) -> pa.ListArray:
+    def _encode_segments(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         """Encode many segments in one call, and tell their tokens apart by counting bytes.
 
-        The first segment of a text need not begin at a cut, so it begins a call.
+        Only a space before a visible character parts a segment from whatever comes before it, so
+        any other segment begins a call.
         """
         data, offsets = bytes_of(segments)
         starts = offsets[:-1]
-        follows_cut = (data[starts] == ord(" ")) & _IS_VISIBLE[np.roll(data, -1)[starts]]
-        begins_call = ~follows_cut | (np.diff(offsets) == 1)
+        stands_alone = (data[starts] == ord(" ")) & _IS_VISIBLE[np.roll(data, -1)[starts]]
+        begins_call = ~stands_alone | (np.diff(offsets) == 1)
         begins_call[::_SEGMENTS_PER_CALL] = True
         calls = np.split(data, starts[begins_call][1:])
         ids = _flat(self._ids(call.tobytes().decode()) for call in calls)
-        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        return binaries_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark the spaces before visible characters, and a stop between a letter and such a space."""
+    is_cut = (data == ord(" ")) & _IS_VISIBLE.take(np.roll(data, -1))
+    is_cut[offsets[offsets > 0] - 1] = False
+    before = np.flatnonzero(is_cut[2:])
+    is_cut[before[_IS_LETTER[data[before]] & _IS_STOP[data[before + 1]]] + 1] = True
+    return is_cut
 
 
 def _flat(encoded: Iterable[list[int]]) -> np.ndarray:
@@ -87,7 +100,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", *_STOPS}
             for token in definition["added_tokens"]
         )
     )

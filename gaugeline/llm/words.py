@@ -52,22 +52,7 @@ class Words:
 
     def hashes(self, seed: int = 1) -> np.ndarray:
         """A 64-bit hash of each word, over all its bytes."""
-        padded = np.concatenate([self.data, np.zeros(_BLOCK, np.uint8)])
-        blocks = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-
-        def hash_blocks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            salt = (left.view(np.uint64) + np.uint64(seed << 40)) * _GOLDEN
-            return scramble((blocks[at] & _BLOCK_MASKS[np.minimum(left, _BLOCK)]) ^ salt)
-
-        sizes = self.ends - self.starts
-        hashes = hash_blocks(self.starts, sizes)
-        long = np.flatnonzero(sizes > _BLOCK)
-        further = (sizes[long] - 1) // _BLOCK
-        word = np.repeat(long, further)
-        at = self.starts[word] + _BLOCK * ranges(np.ones_like(further), further)
-        tails = hash_blocks(at, self.ends[word] - at)
-        hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
-        return hashes
+        return stretch_hashes(self.data, self.starts, self.ends, seed)
 
     def run_starts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of ``size`` words within a text, and the count per text."""
@@ -75,6 +60,28 @@ class Words:
         return ranges(self.bounds[:-1], counts), counts
 
 
+def stretch_hashes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 1
+) -> np.ndarray:
+    """A 64-bit hash of each non-empty stretch of bytes, taken eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(_BLOCK, np.uint8)])
+    blocks = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def hash_blocks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        salt = (left.view(np.uint64) + np.uint64(seed << 40)) * _GOLDEN
+        return scramble((blocks[at] & _BLOCK_MASKS[np.minimum(left, _BLOCK)]) ^ salt)
+
+    sizes = ends - starts
+    hashes = hash_blocks(starts, sizes)
+    long = np.flatnonzero(sizes > _BLOCK)
+    further = (sizes[long] - 1) // _BLOCK
+    word = np.repeat(long, further)
+    at = starts[word] + _BLOCK * ranges(np.ones_like(further), further)
+    tails = hash_blocks(at, ends[word] - at)
+    hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+    return hashes
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive hashes, built by doubling the length of the runs."""
     length = 1

@@ -41,10 +41,10 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(spark, byte_fallback,
 
 
 def test_a_full_memo_forgets_without_changing_results():
-    memo = SegmentMemo(pc.binary_length, capacity=64)
+    memo = SegmentMemo(pc.binary_reverse, capacity=64)
     for seed in range(5):
-        sizes = random.Random(seed).choices(range(1, 20), k=50)
-        assert memo(pa.array([b"x" * size for size in sizes])).to_pylist() == sizes
+        segments = [b"x" * size + b"y" for size in random.Random(seed).choices(range(20), k=50)]
+        assert memo(pa.array(segments)).to_pylist() == [segment[::-1] for segment in segments]
 
 
 def test_other_columns_are_carried_and_no_rows_give_none(spark):
