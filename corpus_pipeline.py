@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import carrying, restored
+from gaugeline.llm.columns import carried, carrying, restored
 from gaugeline.llm.credentials import scan_credentials
 from gaugeline.llm.execution import evaluated
 from gaugeline.llm.mixing import repeat_copies
@@ -36,14 +36,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.when(F.size("spans") > 0, F.length("text"))
-        changed["n_chars"] = F.coalesce(length, "row.n_chars")
+        changed["n_chars"] = F.coalesce(length, carried("n_chars"))
     return restored(scanned, **changed)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: never, once or twice, under its own id."""
     mixed = usual_mix(_shielded(docs, "doc_id", "text", "source"))
-    return restored(repeat_copies(mixed.select("row", "copies")))
+    return restored(repeat_copies(mixed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

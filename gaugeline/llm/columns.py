@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DIGEST_BYTES = 16
+_CARRIED = "carried_"
 
 
 def whole_text() -> Column:
@@ -52,14 +53,32 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def carrying(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Just the given columns, beside the caller's whole row in the struct ``row``."""
-    named = (value.alias(name) for name, value in columns.items())
-    return docs.select(F.struct("*").alias("row"), *named)
+    """The given columns, beside all of the caller's under a prefix that keeps them out of reach."""
+    own = (_exactly(name).alias(_CARRIED + name) for name in docs.columns)
+    return docs.select(*own, *(value.alias(name) for name, value in columns.items()))
+
+
+def carried(name: str) -> Column:
+    """The caller's column of this name."""
+    return _exactly(_CARRIED + name)
+
+
+def origin(rows: DataFrame) -> Column:
+    """A hash that tells copies of one text apart by the caller's other columns."""
+    others = (carried(name).cast("string") for name in _carried_names(rows) if name != "text")
+    return F.xxhash64(F.lit(0), *others)
 
 
 def restored(rows: DataFrame, **added: Column) -> DataFrame:
     """Undo ``carrying``: the caller's columns, with the added ones replacing or following them."""
-    row = F.col("row")
-    columns = {name.lower(): row[name].alias(name) for name in rows.schema["row"].dataType.names}
+    columns = {name.lower(): carried(name).alias(name) for name in _carried_names(rows)}
     columns |= {name: value.alias(name) for name, value in added.items()}
     return rows.select(*columns.values())
+
+
+def _carried_names(rows: DataFrame) -> list[str]:
+    return [name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED)]
+
+
+def _exactly(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -76,7 +76,7 @@ def scan_credentials(docs: DataFrame, reach: int = 256, mask: str = "[REDACTED]"
     """
     parts = F.col("parts")
     candidates = detect(whole_text(), STRONG_PARTS + WEAK_PARTS)
-    rows = carrying(docs, text=F.col("text"), parts=once(candidates))
+    rows = carrying(docs, text=F.col("text")).withColumn("parts", once(candidates))
     for step in (_scoped, _without_enclosed, lambda parts: _linked(parts, reach)):
         rows = rows.withColumn("parts", once(F.when(F.size(parts) > 0, step(parts))))
     reported = F.filter(parts, lambda part: _is_strong(part) | part["partner"].isNotNull())

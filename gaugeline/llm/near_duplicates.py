@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
-from gaugeline.llm.columns import carrying, record, restored, text_digest, whole_text
+from gaugeline.llm.columns import carrying, origin, record, restored, text_digest, whole_text
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions
@@ -73,8 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return _classify(docs, similarity, False).select(F.col("root").alias("node")).distinct()
 
     rows = carrying(docs, node=_node(F.col("doc_id").cast("long"), text_digest()))
-    tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    once_each = first_rows(rows.withColumn("tie_break", tie_break), ["node"], ["tie_break"])
+    once_each = first_rows(rows.withColumn("origin", origin(rows)), ["node"], ["origin"])
     return restored(once_each.join(stage_result(docs.sparkSession, roots), "node", "semi"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import binaries_of, chunks, offsets_of, ranges
-from gaugeline.llm.columns import carrying, restored
+from gaugeline.llm.columns import carried, carrying, restored
 from gaugeline.llm.execution import evaluated, per_worker
 from gaugeline.llm.packing_plan import Configuration, plan_packing
 from gaugeline.llm.token_ids import Encoder
@@ -58,7 +58,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = spark.createDataFrame(_slot_runs(plan_packing(histogram, capacity)))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
+    in_lane = Window.partitionBy("length", "lane").orderBy(carried("doc_id"), carried("piece"))
     ranked = (
         rows.withColumn("rank", F.row_number().over(in_lane) - 1)
         .join(lanes.select("length", "lane", before.alias("before")), ["length", "lane"])

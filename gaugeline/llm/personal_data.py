@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import let, once
 from gaugeline.functions.payloads import record
-from gaugeline.llm.columns import carrying, restored, text_digest, whole_text
+from gaugeline.llm.columns import carried, carrying, origin, restored, text_digest, whole_text
 from gaugeline.llm.execution import evaluated, narrowed
 from gaugeline.llm.spans import (
     Detector,
@@ -107,15 +107,13 @@ def sanitise(
     found = F.col("found")
     rows = carrying(docs, digest=text_digest(), found=once(detect(whole_text(), identifiers)))
     affected = evaluated(docs.sparkSession, lambda: rows.where(F.size(found) > 0))
-    texts = affected.select("digest", "found", F.col("row.text").alias("text"))
+    texts = affected.select("digest", "found", carried("text").alias("text"))
     terms = evaluated(docs.sparkSession, lambda: _exposed_terms(docs, texts, policy))
 
-    # Copies of one text differ only in their other columns, so those spread them.
-    spread = affected.withColumn("origin", F.hash(F.col("row").cast("string")))
-    judged = lookup(spread, terms, ["digest"], ["origin"])
+    judged = lookup(affected.withColumn("origin", origin(affected)), terms, ["digest"], ["origin"])
     spans = _all_spans(found, F.col("terms"), term_rank=len(identifiers))
-    marked = judged.select("row", once(spans).alias("spans"))
-    text = replace_spans(F.col("row.text"), F.col("spans"), lambda span: span["replacement"])
+    marked = judged.withColumn("spans", once(spans))
+    text = replace_spans(carried("text"), F.col("spans"), lambda span: span["replacement"])
     changed = restored(marked, text=text, spans=F.col("spans"))
     return changed.union(restored(rows.where(F.size(found) == 0), spans=F.array()))
 

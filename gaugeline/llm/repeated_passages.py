@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.payloads import record
 from gaugeline.llm import seeds
 from gaugeline.llm.batches import text_function
-from gaugeline.llm.columns import carrying, restored, whole_text
+from gaugeline.llm.columns import carried, carrying, restored, whole_text
 from gaugeline.llm.execution import evaluated, narrowed
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
@@ -42,7 +42,7 @@ def remove_repeated_passages(
     """
     version = F.xxhash64(whole_text())
     rows = carrying(docs, doc_id=F.col("doc_id").cast("long"), version=version)
-    texts = rows.select(*_DOCUMENT, "row.text").dropna()
+    texts = rows.select(*_DOCUMENT, carried("text").alias("text")).dropna()
 
     def find_repeats() -> DataFrame:
         winnow = partial(seeds.winnow, window=window, anchor_words=min(anchor_words, window))
@@ -60,8 +60,8 @@ def remove_repeated_passages(
     cut = text_function(lambda: partial(seeds.cut, window=window), seeds.CUT_TYPE)
     result = F.col("result")
     return restored(
-        rows.join(repeats, _DOCUMENT, "left").withColumn("result", cut("row.text", "repeats")),
-        text=F.coalesce(result["text"], "row.text"),
+        rows.join(repeats, _DOCUMENT, "left").withColumn("result", cut(carried("text"), "repeats")),
+        text=F.coalesce(result["text"], carried("text")),
         **{name: result[name] for name in ("n_words", "n_removed", "removed")},
     )
 
