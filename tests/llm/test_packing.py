@@ -51,7 +51,7 @@ def test_odd_histograms():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_segments_give_the_tokenizers_own_ids(name):
     rng = random.Random(8)
-    pieces = [" ", " ", " ", "\n", " ", "　", "\x85", "\x1c", "the", "'s", "'", "7", "é"]
+    pieces = [" ", " ", " ", "\n", "\xa0", "　", "\x85", "\x1c", "the", "'s", "'", "7", "é"]
     pieces += ["—", "😀", ".", "<|endoftext|>", "\x00"]
     definition = Path(tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
@@ -69,9 +69,8 @@ def test_sequences_hold_every_piece_of_every_row_without_gaps(spark):
     ids = [*range(64), *[99] * 29, None]
     docs = with_clashing_columns(documents(spark, texts, ids))
     placed = place_pieces(cut_into_pieces(docs, path, capacity, end_id=2), capacity)
-    packed = {
-        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()
-    }
+    sequences = assemble_sequences(placed).collect()
+    packed = {row.sequence_id: tuple(np.frombuffer(row.ids, "<u4")) for row in sequences}
     assert max(map(len, packed.values())) == capacity
 
     expected = Counter()
@@ -82,7 +81,7 @@ def test_sequences_hold_every_piece_of_every_row_without_gaps(spark):
             start = max(end - capacity, 0)
             expected[doc_id, piece, start, tokens[start:end]] += 1
     assert expected == Counter(
-        (row.doc_id, row.piece, row.start, tuple(packed[row.sequence_id][row.offset :][: row.length]))
+        (row.doc_id, row.piece, row.start, packed[row.sequence_id][row.offset :][: row.length])
         for row in placed.collect()
     )
 

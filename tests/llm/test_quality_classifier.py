@@ -38,7 +38,7 @@ def model(spark):
 
 def test_a_text_has_its_words_their_grams_its_phrases_and_an_end():
     subwords = Subwords.of(pa.array(["", "é😀 a", "a a a a a", None]), bucket_bits=20)
-    counts = [sorted(np.rint(shares / shares.min())) for _, shares in map(subwords.shares, range(4))]
+    counts = [sorted(np.rint(parts / parts.min())) for _, parts in map(subwords.shares, range(4))]
     assert counts == [[1], [1] * 7, [1, 1, 2, 5, 5], [1]]
 
 

@@ -29,7 +29,7 @@ def expected_counts(text):
 
 def test_counts_equal_brute_force_on_odd_and_long_texts(spark):
     rng = random.Random(1)
-    pieces = ["a", "b", "😀", "#", " ", "\x1c", " ", " ", " ", "\n", "\r\n", "\t", "\x0b"]
+    pieces = ["a", "b", "😀", "#", "\xa0", "\x1c", " ", " ", " ", "\n", "\r\n", "\t", "\x0b"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(120))) for _ in range(150)]
     texts += [None, "", " \n ", "a a a", "a a a a", "a a a a", prose(1, 60_000), "x " * 60_000]
     rows = by_id(apply_quality_rules(documents(spark, texts)))
