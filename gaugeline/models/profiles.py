@@ -1,27 +1,30 @@
 """Group flow meters by the shape of their day, with k-means.
 
-Good starting centres are searched on a lightweight coreset of fixed size (Bachem, Lucic and
-Krause, 2018), where restarts and Hartigan's single moves are cheap. Lloyd's iterations then run
-over all profiles on the cluster. The coreset is drawn by hash, so the clusters do not depend on
-the partitioning, as they would with the sampled start of ``pyspark.ml``.
+Many k-means++ starts run side by side, so each pass over the profiles serves them all. Every step
+is an aggregation over all profiles, and only centres are collected. Draws go by hash, so the
+clusters do not depend on the partitioning, as they would with the sampled start of ``pyspark.ml``.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import once
+from gaugeline.functions.payloads import record
 
 HOURS = 24
-CORESET_SIZE = 1_000
 
-_RESTARTS = 20
-_MOST_ITERATIONS = 30
-_SETTLED_MOVEMENT = 1e-4
+Centres = list[list[float]]
+_CENTRES_TYPE = "array<array<double>>"
+
+# A start has settled when a pass takes less than this share off its sum of squared distances.
+_SETTLED_GAIN = 1e-4
 
 
 def daily_profiles(flow_points: DataFrame) -> DataFrame:
@@ -40,28 +43,18 @@ def daily_profiles(flow_points: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, coreset_size: int = CORESET_SIZE
+    profiles: DataFrame, clusters: int = 4, starts: int = 64
 ) -> tuple[DataFrame, DataFrame]:
     """The profiles with ``cluster_id`` and ``distance``, and each cluster's mean profile.
 
-    Clusters are numbered by their least sensor id. ``profiles`` is read once per iteration.
+    Every start is iterated until it has settled, and the best one counts. Clusters are numbered by
+    their least sensor id. ``profiles`` is read once per iteration.
     """
-    centres = np.ones((1, HOURS))
-    groups = _describe_groups(profiles, centres)
-    if groups:
-        centres = _best_start(*_coreset(profiles, groups[0], coreset_size), clusters)
-        groups = _describe_groups(profiles, centres)
-    for _ in range(_MOST_ITERATIONS):
-        if all(np.abs(centres[g.nearest] - g.mean).max() < _SETTLED_MOVEMENT for g in groups):
-            break
-        # Rounding removes the last digits, which depend on the order in which sums were merged.
-        centres = np.round([group.mean for group in groups], 9)
-        groups = _describe_groups(profiles, centres)
-
+    centres, groups = _best_start(profiles, _seeds(profiles, clusters, starts))
     in_order = F.lit([group.nearest for group in groups]).cast("array<int>")
-    means = _literal(np.array([group.mean for group in groups]))
+    means = _literal([group.mean for group in groups], _CENTRES_TYPE)
     cluster_id = (F.array_position(in_order, F.col("nearest")) - 1).cast("int")
-    members = _with_nearest(profiles, centres).withColumn("cluster_id", cluster_id)
+    members = _with_nearest(profiles, {0: centres}).withColumn("cluster_id", cluster_id)
     mean = F.get(means, "cluster_id")
     distance = F.sqrt(_squared_distance(mean))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("sensors"))
@@ -71,8 +64,8 @@ def cluster_profiles(
     )
 
 
-def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+def _literal(value: object, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -80,77 +73,57 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    ranked = F.transform(
-        _literal(centres),
-        lambda centre, index: F.struct(_squared_distance(centre), index.alias("index")),
-    )
-    return profiles.withColumn("nearest", once(F.array_min(ranked)["index"]))
-
-
-def _describe_groups(profiles: DataFrame, centres: np.ndarray) -> list[Row]:
-    """One row per centre that is nearest to any profile, ordered by least sensor id."""
-    hours = [f"profile[{hour}]" for hour in range(HOURS)]
-    groups = _with_nearest(profiles, centres).groupBy("nearest").agg(
+def _with_nearest(profiles: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
+    """A row per profile and ``start``, with its ``nearest`` centre and their squared distance."""
+    listed = [{"start": start, "centres": own} for start, own in centres.items()]
+    starts = _literal(listed, f"array<struct<start int, centres {_CENTRES_TYPE}>>")
+
+    def nearest(start: Column) -> Column:
+        def offer(centre: Column, index: Column) -> Column:
+            return record(cost=_squared_distance(centre), nearest=index, start=start["start"])
+
+        return F.array_min(F.transform(start["centres"], offer))
+
+    return profiles.select("*", F.inline(F.transform(starts, nearest)))
+
+
+def _seeds(profiles: DataFrame, clusters: int, starts: int) -> dict[int, Centres]:
+    """Draw each next centre with odds by its squared distance from the start's earlier ones."""
+    seeds = defaultdict(list)
+    odds = profiles.withColumns({"start": F.explode(F.lit(list(range(starts)))), "cost": F.lit(1)})
+    for number in range(clusters):
+        uniform = (F.pmod(F.xxhash64("sensor_id", "start", F.lit(number)), 2**52) + 0.5) / 2**52
+        race = F.struct(-F.log(uniform) / F.col("cost"), "sensor_id")
+        drawn = odds.where("cost > 0").groupBy("start").agg(F.min_by("profile", race))
+        for start, profile in drawn.collect():
+            seeds[start].append(profile)
+        odds = _with_nearest(profiles, seeds)
+    return dict(seeds)
+
+
+def _best_start(profiles: DataFrame, moving: dict[int, Centres]) -> tuple[Centres, list[Row]]:
+    """Run Lloyd's iterations; return the best start's centres and the groups that they form."""
+    costs, settled = {}, {}
+    while moving:
+        for start, groups in _describe_groups(profiles, moving).items():
+            # Rounding removes the last digits, which depend on the order in which sums were merged.
+            cost = round(sum(group.cost for group in groups), 9)
+            if cost < (1 - _SETTLED_GAIN) * costs.get(start, math.inf):
+                moving[start] = [[round(mean, 9) for mean in group.mean] for group in groups]
+            else:
+                settled[start] = moving.pop(start), groups
+            costs[start] = cost
+    return settled[min(sorted(costs), key=costs.get)] if costs else ([], [])
+
+
+def _describe_groups(profiles: DataFrame, centres: Mapping[int, Centres]) -> dict[int, list[Row]]:
+    """Per start, one row for each centre that is nearest to any profile, by least sensor id."""
+    groups = _with_nearest(profiles, centres).groupBy("start", "nearest").agg(
         F.min("sensor_id").alias("least_sensor"),
-        F.count("*").alias("sensors"),
-        F.array(*[F.expr(f"avg({hour})") for hour in hours]).alias("mean"),
-        F.array(*[F.expr(f"var_pop({hour})") for hour in hours]).alias("variance"),
+        F.sum("cost").alias("cost"),
+        F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)]).alias("mean"),
     )
-    return sorted(groups.collect(), key=lambda group: group.least_sensor)
-
-
-def _coreset(profiles: DataFrame, fleet: Row, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` weighted profiles. Those far from the fleet's mean are the likeliest."""
-    oddness = _squared_distance(_literal(np.array([fleet.mean]))[0]) / (sum(fleet.variance) or 1.0)
-    chance = F.least((1 + oddness) * (size / (2 * fleet.sensors)), F.lit(1.0))
-    draw = F.pmod(F.xxhash64("sensor_id"), F.lit(2**53)) / 2**53
-    drawn = profiles.select("profile", chance.alias("chance"), draw.alias("draw"))
-    sample = drawn.where("draw < chance").orderBy("draw").limit(4 * size).collect()
-    return np.array([row.profile for row in sample]), np.array([1 / row.chance for row in sample])
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs on the coreset."""
-    random = np.random.default_rng(0)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, HOURS)), weights
-        while len(centres) < clusters and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * _distances(sample, centres).min(axis=1)
-        return _improved(sample, weights, centres)
-
-    runs = [run() for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ _distances(sample, centres).min(axis=1))
-
-
-def _improved(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move all profiles to their nearest centre or, when none would move, the one that gains most.
-
-    A profile pulls the centre of a small cluster towards itself, so leaving can pay even if no
-    other centre is nearer.
-    """
-    rows, labels = np.arange(len(sample)), _distances(sample, centres).argmin(axis=1)
-    for _ in range(_MOST_ITERATIONS):
-        used, labels = np.unique(labels, return_inverse=True)
-        members = weights * (labels == np.arange(len(used))[:, None])
-        sizes = members.sum(axis=1)
-        centres = members @ sample / sizes[:, None]
-        distances = _distances(sample, centres)
-        if (distances.argmin(axis=1) != labels).any():
-            labels = distances.argmin(axis=1)
-            continue
-        others = sizes[labels] - weights
-        saved = distances[rows, labels] * sizes[labels] / np.where(others > 0, others, np.inf)
-        gains = weights[:, None] * (saved[:, None] - distances * sizes / (sizes + weights[:, None]))
-        gains[rows, labels] = 0
-        if gains.max() <= 0:
-            break
-        row, cluster = np.unravel_index(gains.argmax(), gains.shape)
-        labels[row] = cluster
-    return centres
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres) ** 2).sum(axis=2)
+    by_start = defaultdict(list)
+    for group in sorted(groups.collect(), key=lambda group: group.least_sensor):
+        by_start[group.start].append(group)
+    return by_start

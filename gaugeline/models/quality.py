@@ -16,6 +16,7 @@ from gaugeline.functions.readings import INPUT_ORDER, arrival_day, has_finite_va
 from gaugeline.operators.points import breached_side, with_rules
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.quantiles import exact_quantiles
+from gaugeline.workspace import stage
 
 STANDINGS = ["idle", "no_rule", "low", "high", "in_range"]
 
@@ -32,11 +33,16 @@ _PRIOR_READINGS = 2
 def describe_readings(
     readings: DataFrame, usual_values: DataFrame, unit_rules: DataFrame
 ) -> DataFrame:
-    """The finite readings with the features ``surprise`` and ``standing``, and ``is_bad``."""
+    """The finite readings with the features ``surprise`` and ``standing``, and ``is_bad``.
+
+    A sensor without usual values of its own is compared with the others that use its unit.
+    """
     value = F.col("value")
     ruled = with_rules(readings.where(has_finite_value()), unit_rules)
     placed = lookup(ruled, usual_values, ["sensor_id", "unit"], INPUT_ORDER)
-    distance = F.try_divide(F.abs(value - F.col("usual_value")), F.col("usual_spread"))
+    placed = lookup(placed, stage(_usual_by_unit(usual_values)), ["unit"], INPUT_ORDER)
+    offset = F.abs(value - F.coalesce("usual_value", "unit_value"))
+    distance = F.try_divide(offset, F.coalesce("usual_spread", "unit_spread"))
     level = F.log2(1 + F.nanvl(F.coalesce(distance, F.lit(0.0)), F.lit(0.0))) * LEVELS_PER_DOUBLING
     standing = (
         F.when(value == 0, "idle")
@@ -62,6 +68,16 @@ def usual_values(readings: DataFrame) -> DataFrame:
     return quartiles.select(*keys, "usual_value", spread.alias("usual_spread"))
 
 
+def _usual_by_unit(usual: DataFrame) -> DataFrame:
+    """The middle of the sensors' usual values, and a spread that covers how they differ."""
+    shares = {"lower": 0.05, "unit_value": 0.5, "upper": 0.95}
+    histogram = usual.groupBy("unit", "usual_value").count()
+    own_spreads = usual.groupBy("unit").agg(F.min("usual_spread").alias("least"))
+    spread = F.greatest((F.col("upper") - F.col("lower")) / 2, "least").alias("unit_spread")
+    quantiles = exact_quantiles(histogram, ["unit"], "usual_value", shares)
+    return quantiles.join(own_spreads, "unit").select("unit", "unit_value", spread)
+
+
 def train(described: DataFrame, test_from: date) -> DataFrame:
     """The chance ``p_bad`` in every cell of the features, from labels received before a day."""
     counts = (

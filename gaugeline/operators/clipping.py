@@ -7,35 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.evaluation import let, once
-from gaugeline.functions.payloads import record
 from gaugeline.operators.points import point_series
 from gaugeline.skew.lookup import lookup
-from gaugeline.skew.series import Fold
 from gaugeline.workspace import stage
 
 _KEYS = ["sensor_id", "unit"]
 
 
 def clipped_sensor_ranges(
-    readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 10, longest_array: int = 100_000
+    readings: DataFrame, sigmas: float = 3.0, max_rounds: int = 10
 ) -> DataFrame:
     """Per sensor and unit, drop the points beyond ``sigmas`` standard deviations until none are.
 
-    The series of a sensor with at most ``longest_array`` points go through all rounds inside one
-    row each. All others are clipped by one distributed aggregation per round, with the same result.
+    What is left of a series is always a range of values, so its bounds are all the state, and each
+    round is one aggregation.
     """
-    sized = point_series(readings).with_folds({}, {"size": Fold.count()})
-    values = stage(sized.rows.select(*_KEYS, "instant", "value", "size"))
-    is_long = F.col("size") > longest_array
-    ranges = _clip_in_arrays(values.where(~is_long), sigmas, max_rounds)
-    if values.where(is_long).isEmpty():
-        return ranges
-    return ranges.unionByName(_clip_by_aggregation(values.where(is_long), sigmas, max_rounds))
-
-
-def _clip_by_aggregation(values: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
-    """What is left of a series is always a range of values, so its bounds are all the state."""
+    values = stage(point_series(readings).rows.select(*_KEYS, "instant", "value"))
 
     def is_inlier(value: str) -> Column:
         return F.abs(F.col(value) - F.col("mean_value")) <= sigmas * F.col("deviation")
@@ -64,47 +51,3 @@ def _describe(values: DataFrame, points: Column, rounds: int) -> DataFrame:
         F.min("value").alias("low_value"),
         F.max("value").alias("high_value"),
     )
-
-
-def _clip_in_arrays(values: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
-    def next_round(state: Column, number: Column) -> Column:
-        def after(left: Column) -> Column:
-            has_dropped = F.size(left) < F.size(state["left"])
-            return record(left=left, rounds=state["rounds"] + has_dropped.cast("int"))
-
-        is_constant = F.array_min(state["left"]) == F.array_max(state["left"])
-        is_settled = (state["rounds"] < number - 1) | is_constant
-        clipped = let(_inliers(state["left"], sigmas), after)
-        return F.when(is_settled, state).otherwise(clipped)
-
-    series = values.groupBy(*_KEYS).agg(F.sort_array(F.collect_list("value")).alias("all_values"))
-    start = record(left=F.col("all_values"), rounds=F.lit(0))
-    final = F.aggregate(F.lit(list(range(1, max_rounds + 1))), start, next_round)
-    left = F.col("final.left")
-    return series.withColumn("final", once(final)).select(
-        *_KEYS,
-        F.size("all_values").cast("long").alias("points"),
-        F.size(left).cast("long").alias("kept"),
-        "final.rounds",
-        _mean(left).alias("mean_value"),
-        F.array_min(left).alias("low_value"),
-        F.array_max(left).alias("high_value"),
-    )
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
-def _inliers(values: Column, sigmas: float) -> Column:
-    def around(mean: Column) -> Column:
-        def within(squares: Column) -> Column:
-            deviation = F.sqrt(squares / F.greatest(F.size(values) - 1, F.lit(1)))
-            return F.filter(values, lambda value: F.abs(value - mean) <= sigmas * deviation)
-
-        def add_square(total: Column, value: Column) -> Column:
-            return total + (value - mean) * (value - mean)
-
-        return F.aggregate(values, F.lit(0.0), add_square, within)
-
-    return let(_mean(values), around)

@@ -41,13 +41,16 @@ def predict_reading_quality(
 ) -> DataFrame:
     """Rate how likely unflagged readings are to be bad, from the flags that other readings carry.
 
-    Flags received before ``day`` train the model, unless ``out`` already holds one. The later
+    Flags received before ``day`` train the model, unless ``out`` already holds one for that day.
+    It consists of ``usual_values`` and ``rates`` in the folder ``quality_model_<day>``. The later
     flags test it, and the result of that test is written to ``quality_report``.
     """
     tables, output = Tables(spark, folder), Output.at(spark, out)
-    usual = output.publish("usual_values", quality.usual_values(tables.readings))
-    described = quality.describe_readings(tables.readings, usual, tables.unit_rules)
-    model = output.snapshot("quality_model")
+    stored = Output(spark, f"{output.folder}/quality_model_{day}")
+    usual, model = stored.snapshot("usual_values"), stored.snapshot("rates")
+    if not model.exists():
+        usual.replace(quality.usual_values(tables.readings))
+    described = quality.describe_readings(tables.readings, usual.read(), tables.unit_rules)
     if not model.exists():
         model.replace(quality.train(described, day))
     scores = output.publish("quality_scores", quality.score(described, model.read(), day))

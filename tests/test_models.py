@@ -212,14 +212,31 @@ def test_quality_scores_ignore_later_flags_and_partitioning(spark, awkward_folde
 
 def test_a_stored_quality_model_scores_data_without_flags(spark, sample_folder, tmp_path, out):
     models.predict_reading_quality(spark, sample_folder, out.folder)
-    model_files = out.snapshot("quality_model").read().inputFiles()
+    model = out.snapshot("quality_model_2026-03-31/rates")
+    model_files = model.read().inputFiles()
     values = [2 + pos % 5 / 10 for pos in range(40)] + [1.7e308]
     folder = write_tables(
         tmp_path / "in", readings=[reading(1, pos, value=v) for pos, v in enumerate(values)]
     )
     scores = models.predict_reading_quality(spark, folder, out.folder)
     assert tuples(scores.where("p_bad > 0.5"), "pos") == [(40,)]
-    assert out.snapshot("quality_model").read().inputFiles() == model_files
+    assert model.read().inputFiles() == model_files
+
+
+def test_a_lone_bad_reading_scores_as_it_did_among_all_others(spark, sample_folder, tmp_path, out):
+    bad = models.predict_reading_quality(spark, sample_folder, out.folder).where("is_bad")
+    readings = Tables(spark, sample_folder).readings
+    chosen = readings.join(bad, ["batch_id", "pos"]).dropDuplicates(["sensor_id"])
+    rows = records(chosen)
+    folder = write_tables(
+        tmp_path / "in", readings=rows, unit_rules=records(Tables(spark, sample_folder).unit_rules)
+    )
+    alone = models.predict_reading_quality(spark, folder, out.folder)
+    expected = sorted((row["batch_id"], row["pos"], row["p_bad"]) for row in rows)
+    assert rows and tuples(alone, "batch_id", "pos", "p_bad") == expected
+
+    other_day = models.predict_reading_quality(spark, folder, out.folder, date(2026, 3, 1))
+    assert tuples(other_day, "batch_id", "pos", "p_bad") != expected
 
 
 def clustered(spark, shapes, partitions=1, **options):
@@ -242,13 +259,13 @@ def test_clusters_of_a_few_profiles_are_the_best_possible(spark):
     assert sum(distance**2 for *_, distance in clustered(spark, shapes)) == pytest.approx(least)
 
 
-def test_a_small_coreset_finds_a_rare_pattern_whatever_the_partitioning(spark):
+def test_a_rare_pattern_is_found_whatever_the_partitioning(spark):
     draw = np.random.default_rng(2)
     labels = [0] * 400 + [1] * 300 + [2] * 200 + [3] * 2
     patterns = draw.normal(1, [[0.3], [0.3], [0.3], [3]], size=(4, 24))
     shapes = patterns[labels] + draw.normal(0, 0.05, size=(len(labels), 24))
     for partitions in (1, 7):
-        assert [row[1] for row in clustered(spark, shapes, partitions, coreset_size=50)] == labels
+        assert [row[1] for row in clustered(spark, shapes, partitions)] == labels
 
 
 def test_equal_profiles_form_one_cluster(spark):
@@ -276,8 +293,7 @@ def test_flow_profiles_on_the_sample(spark, sample_folder, out):
         )
 
 
-@pytest.mark.parametrize("longest_array", [0, 50, 10_000])
-def test_clipping_is_the_same_in_one_row_and_across_the_cluster(spark, longest_array):
+def test_clipping_equals_numpy(spark):
     draw = np.random.default_rng(4)
     series = {
         "wild": [*draw.normal(5, 1, 300), *(10.0**power for power in range(2, 16))],
@@ -302,5 +318,5 @@ def test_clipping_is_the_same_in_one_row_and_across_the_cluster(spark, longest_a
         for batch_id, (sensor, values) in enumerate(series.items())
         for pos, value in enumerate(values)
     ]
-    ranges = clipped_sensor_ranges(frame(spark, "readings", rows), longest_array=longest_array)
+    ranges = clipped_sensor_ranges(frame(spark, "readings", rows))
     assert tuples(ranges) == [pytest.approx(row) for row in sorted(expected)]
