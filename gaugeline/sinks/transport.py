@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import http.client
 import selectors
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import SplitResult, unquote, urljoin, urlsplit
+from urllib.request import getproxies, proxy_bypass
 
 
 class Answer(NamedTuple):
@@ -23,41 +25,54 @@ class Answer(NamedTuple):
 Transport = Callable[[str, str, Mapping[str, str], float], Answer]
 
 _MOVED_STATUSES = (301, 307, 308)
+_SEE_OTHER_STATUSES = (302, 303)
 _MOST_REDIRECTS = 5
 
 
+class _Route(NamedTuple):
+    """A connection, and what each request over it has to tell a proxy."""
+
+    connection: http.client.HTTPConnection
+    path_prefix: str = ""
+    headers: Mapping[str, str] = {}
+
+
 class HttpTransport:
     """Posts over one kept-alive connection per host.
 
     A server that has moved has stored nothing. Its redirect is followed if it stays on the host or
     only upgrades to HTTPS. Otherwise the post fails, so the bearer token never goes elsewhere.
+    A 302 or 303 may point to what was stored and is an answer, but one to another host, such as a
+    login page, fails too. ``http_proxy``, ``https_proxy`` and ``no_proxy`` of the executor apply.
     """
 
     def __init__(self) -> None:
-        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        self._routes: dict[tuple[str, str], _Route] = {}
 
     def __call__(self, url: str, body: str, headers: Mapping[str, str], timeout: float) -> Answer:
         for _ in range(_MOST_REDIRECTS + 1):
             answer = self._post(url, body, headers, timeout)
-            if answer.status_code not in _MOVED_STATUSES:
+            if answer.status_code not in _MOVED_STATUSES + _SEE_OTHER_STATUSES:
                 return answer
             old, new = urlsplit(url), urlsplit(urljoin(url, answer.location))
             if new.netloc != old.netloc or new.scheme not in (old.scheme, "https"):
                 break
+            if answer.status_code in _SEE_OTHER_STATUSES:
+                return answer
             url = new.geturl()
         raise ConnectionError(f"Redirect {answer.status_code} to {answer.location} not followed")
 
     def close(self) -> None:
         """Close all connections; the next post opens a new one."""
-        while self._connections:
-            self._connections.popitem()[1].close()
+        while self._routes:
+            self._routes.popitem()[1].connection.close()
 
     def _post(self, url: str, body: str, headers: Mapping[str, str], timeout: float) -> Answer:
         target = urlsplit(url)
-        connection = self._connection(target.scheme, target.netloc, timeout)
+        connection, prefix, proxy_headers = self._route(target.scheme, target.netloc, timeout)
         path = f"{target.path}?{target.query}" if target.query else target.path
         try:
-            connection.request("POST", path, body.encode(), dict(headers))
+            connection.request("POST", prefix + path, body.encode(), {**headers, **proxy_headers})
             reply = connection.getresponse()
             content = reply.read()
         except (OSError, http.client.HTTPException) as error:
@@ -71,16 +86,37 @@ class HttpTransport:
             float(wait) if wait.isdecimal() else None,
         )
 
-    def _connection(self, scheme: str, host: str, timeout: float) -> http.client.HTTPConnection:
-        if (scheme, host) not in self._connections:
-            kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
-            if scheme not in kinds:
-                raise ValueError("The base URL must start with http:// or https://")
-            self._connections[scheme, host] = kinds[scheme](host, timeout=timeout)
-        connection = self._connections[scheme, host]
-        if connection.sock is not None and _was_dropped(connection.sock):
-            connection.close()
-        return connection
+    def _route(self, scheme: str, host: str, timeout: float) -> _Route:
+        if (scheme, host) not in self._routes:
+            self._routes[scheme, host] = _new_route(scheme, host, timeout)
+        route = self._routes[scheme, host]
+        if route.connection.sock is not None and _was_dropped(route.connection.sock):
+            route.connection.close()
+        return route
+
+
+def _new_route(scheme: str, host: str, timeout: float) -> _Route:
+    kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+    if scheme not in kinds:
+        raise ValueError("The base URL must start with http:// or https://")
+    address = getproxies().get(scheme)
+    if not address or proxy_bypass(host):
+        return _Route(kinds[scheme](host, timeout=timeout))
+    proxy = urlsplit(address if "://" in address else f"http://{address}")
+    if proxy.scheme != "http":
+        raise ValueError("The address of a proxy must start with http://")
+    connection = kinds[scheme](proxy.hostname, proxy.port or http.client.HTTP_PORT, timeout=timeout)
+    if scheme == "http":
+        return _Route(connection, f"http://{host}", _proxy_headers(proxy))
+    connection.set_tunnel(host, headers=_proxy_headers(proxy))
+    return _Route(connection)
+
+
+def _proxy_headers(proxy: SplitResult) -> dict[str, str]:
+    if proxy.username is None:
+        return {}
+    login = unquote(f"{proxy.username}:{proxy.password or ''}")
+    return {"Proxy-Authorization": f"Basic {base64.b64encode(login.encode()).decode()}"}
 
 
 def _was_dropped(sock) -> bool:

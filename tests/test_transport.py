@@ -24,6 +24,7 @@ class Wire:
 
     def connect(self, address, timeout, *_):
         self.timeouts.append(timeout)
+        self.address = address
         return self
 
     def sendall(self, data):
@@ -70,6 +71,37 @@ def test_posts_share_one_connection(wire):
     assert wire.sent.endswith('Content-Length: 15\r\nX-Test: 1\r\n\r\n{"name":"Süd"}'.encode())
 
 
+@pytest.mark.parametrize("status", [302, 303])
+def test_being_sent_to_another_host_is_no_delivery(wire, status):
+    reply = "HTTP/1.1 {} Found\r\nLocation: {}\r\nContent-Length: 0\r\n\r\n"
+    wire.replies = [reply.format(status, to).encode() for to in ("/Things(7)", "http://login.test")]
+    assert HttpTransport()(URL, "{}", {}, 15) == Answer(status, "/Things(7)")
+    with pytest.raises(ConnectionError, match="not followed"):
+        HttpTransport()(URL, "{}", {}, 15)
+
+
+def test_posts_go_through_the_proxy_of_the_environment(wire, monkeypatch):
+    # The proxy's login is made up for the test.
+    monkeypatch.setenv("http_proxy", "http://me:p%40ss@proxy.test:3128")
+    monkeypatch.setenv("no_proxy", "near.test")
+    wire.replies = [CREATED, CREATED]
+    HttpTransport()(URL, "{}", {}, 15)
+    assert wire.address == ("proxy.test", 3128)
+    assert wire.sent.startswith(f"POST {URL} HTTP/1.1\r\nHost: store.test\r\n".encode())
+    assert b"Proxy-Authorization: Basic bWU6cEBzcw==" in wire.sent
+    HttpTransport()("http://near.test/v1/Things", "{}", {}, 15)
+    assert wire.address == ("near.test", 80)
+
+
+def test_a_proxy_sees_nothing_of_a_secure_post(wire, monkeypatch):
+    monkeypatch.setenv("https_proxy", "proxy.test:3128")
+    monkeypatch.setenv("no_proxy", "")
+    wire.replies = [b"HTTP/1.1 403 Forbidden\r\n\r\n"]
+    with pytest.raises(ConnectionError, match="Tunnel"):
+        HttpTransport()("https://store.test/v1/Things", "{}", {"X-Test": "1"}, 15)
+    assert wire.sent.startswith(b"CONNECT store.test:443 ") and b"X-Test" not in wire.sent
+
+
 def test_a_connection_that_the_server_closed_is_opened_again(wire):
     wire.replies, wire.is_dropped = [CREATED, CREATED], True
     post = HttpTransport()
