@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import SENSOR_FIELDS
@@ -10,11 +12,9 @@ from gaugeline.functions.readings import INPUT_ORDER, has_finite_value, instant,
 from gaugeline.functions.times import seconds_between
 from gaugeline.operators.points import POINT_KEY
 from gaugeline.skew.lookup import lookup
-from gaugeline.skew.series import Fold, Series
+from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
-_FINGERPRINT = ["hash_a", "hash_b", "hash_c"]
-
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """The instants for which a sensor has several readings, and whether their values conflict."""
@@ -34,42 +34,69 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
 
 def repeated_batches(readings: DataFrame) -> DataFrame:
-    """The batches whose readings equal those of an earlier batch, one by one and in order."""
-    copies = Series.of(stage(_fingerprints(readings)), ["readings", *_FINGERPRINT], ["batch_id"])
-    numbered = copies.with_running(
-        number=Fold.count(), original=Fold.min(F.struct("batch_id", "received_at"))
-    )
-    return numbered.rows.where("number > 1").select(
+    """The batches whose readings equal those of an earlier batch, one by one and in order.
+
+    A fingerprint names each batch's likely original, and their entries are then compared. Batches
+    that fail this comparison can still repeat each other, so they go through it again.
+    """
+    entries = readings.select(*INPUT_ORDER, "received_at", _content().alias("content"))
+    unplaced, confirmed = stage(_fingerprints(entries)), []
+    while not confirmed or not unplaced.isEmpty():
+        compared = stage(_compared(stage(_with_likely_original(unplaced)), entries))
+        confirmed.append(compared.where("agrees"))
+        unplaced = compared.where("NOT agrees").select(unplaced.columns)
+    repeats = reduce(DataFrame.union, confirmed)
+    return Series.of(repeats, ["original_batch_id"], ["batch_id"]).numbered("copy_no").rows.select(
         "batch_id",
-        F.col("original.batch_id").alias("original_batch_id"),
-        (F.col("number") - 1).alias("copy_no"),
+        "original_batch_id",
+        "copy_no",
         "readings",
-        seconds_between(F.col("original.received_at"), F.col("received_at")).alias("delay_s"),
+        seconds_between(F.col("original_at"), F.col("received_at")).alias("delay_s"),
     )
 
 
-def _fingerprints(readings: DataFrame) -> DataFrame:
-    """Reduce each batch's content to 192 bits without gathering the batch.
+def _content() -> Column:
+    defaults = [quality().alias("quality"), thing_name().alias("thing_name")]
+    return F.struct(*SENSOR_FIELDS, "value", "event_time", "utc_offset", *defaults)
 
-    Every reading is hashed together with its rank in the batch, so the hashes can be combined in
-    any order and still depend on the order of the readings.
-    """
-    # The hash skips null inputs, so whether there is an offset goes in as a value of its own.
-    content = [
-        *SENSOR_FIELDS,
-        "value",
-        "event_time",
-        F.isnull("utc_offset"),
-        "utc_offset",
-        quality(),
-        thing_name(),
-    ]
-    hashed = readings.withColumns(
-        {name: F.xxhash64(F.lit(name), *content) for name in _FINGERPRINT}
-    )
-    ranked = Series.of(hashed, ["batch_id"], ["pos"]).numbered("rank").rows
-    return ranked.groupBy("batch_id").agg(
+
+def _entry_hash() -> Column:
+    """The rank goes in, so that hashes combined in any order still depend on the entries' order."""
+    return F.xxhash64("content", "rank")
+
+
+def _ranked(entries: DataFrame) -> DataFrame:
+    return Series.of(entries, ["batch_id"], ["pos"]).numbered("rank").rows
+
+
+def _fingerprints(entries: DataFrame) -> DataFrame:
+    hashed = entries.withColumn("content", F.xxhash64("content"))
+    return _ranked(hashed).groupBy("batch_id").agg(
         F.count("*").alias("readings"),
         F.min("received_at").alias("received_at"),
-        *[F.bit_xor(F.xxhash64(name, "rank")).alias(name) for name in _FINGERPRINT],
+        F.bit_xor(_entry_hash()).alias("fingerprint"),
+    )
+
+
+def _with_likely_original(batches: DataFrame) -> DataFrame:
+    alike = ["readings", "fingerprint"]
+    firsts = batches.groupBy(alike).agg(
+        F.min("batch_id").alias("original_batch_id"),
+        F.min_by("received_at", "batch_id").alias("original_at"),
+    )
+    return lookup(batches, firsts, alike, ["batch_id"]).where("batch_id > original_batch_id")
+
+
+def _compared(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add whether each candidate ``agrees`` with its original at every rank."""
+    pairs = candidates.select("batch_id", "original_batch_id")
+    involved = pairs.select(F.explode(F.array("*")).alias("batch_id")).distinct()
+    ranked = stage(_ranked(lookup(entries, involved, ["batch_id"], ["pos"], "semi")))
+    own = lookup(ranked, pairs, ["batch_id"], ["pos"], "inner")
+    originals = ranked.selectExpr("batch_id AS original_batch_id", "rank", "content AS original")
+    verdicts = (
+        lookup(own, originals, ["original_batch_id", "rank"], ["batch_id"], "inner")
+        .groupBy("batch_id")
+        .agg(F.expr("bool_and(content = original)").alias("agrees"))
     )
+    return candidates.join(verdicts, "batch_id")
