@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import DEFAULT_QUALITY, INPUT_ORDER, has_finite_value, instant
@@ -26,6 +26,13 @@ def points(readings: DataFrame) -> DataFrame:
     return apply_defaults(last_rows(_measurements(readings), POINT_KEY, INPUT_ORDER))
 
 
+def newest_points(readings: DataFrame, count: int) -> DataFrame:
+    """Each sensor's ``count`` newest points. All older readings are dropped before the shuffle."""
+    age = F.dense_rank().over(Window.partitionBy("sensor_id").orderBy(F.desc("instant")))
+    newest = _measurements(readings).withColumn("age", age).where(F.col("age") <= count).drop("age")
+    return apply_defaults(last_rows(newest, POINT_KEY, INPUT_ORDER))
+
+
 def point_series(readings: DataFrame, key: str = "sensor_id", ties: Sequence[str] = ()) -> Series:
     """The points in time order per sensor, or per a ``key`` that pools sensors, like a station.
 

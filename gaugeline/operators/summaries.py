@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.readings import DEFAULT_QUALITY, INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import HOUR, epoch_micros, floor_time, from_epoch_micros, micros
 from gaugeline.operators.observations import resolve_datastreams
-from gaugeline.operators.points import clean_series, point_series
+from gaugeline.operators.points import clean_series, newest_points, point_series
+from gaugeline.operators.registry import usable_mappings
 from gaugeline.skew.ranking import top_rows
 from gaugeline.skew.series import Series
 
@@ -25,7 +26,7 @@ def hour_start() -> Column:
 
 def latest_observations(readings: DataFrame, registry: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` newest points of each datastream, by time of measurement."""
-    pooled = point_series(resolve_datastreams(readings, registry), "datastream_id").rows
+    pooled = newest_points(readings, count).join(usable_mappings(registry), "sensor_id")
     newest_first = [F.desc(name) for name in ("instant", *INPUT_ORDER)]
     return top_rows(pooled, ["datastream_id"], newest_first, count, "recency").select(
         "datastream_id",
