@@ -67,8 +67,6 @@ def _add_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
         )
     if "every" in parameters:
         parser.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    if "horizon" in parameters:
-        parser.add_argument("--horizon", help='forget what arrived this long ago, such as "2 days"')
     if "day" in parameters:
         parser.add_argument("--day", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
     if "first_pause_s" in parameters:

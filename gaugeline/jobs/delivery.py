@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 import time
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,14 @@ from gaugeline.operators.observations import (
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.pacing import OUTAGE_STATUSES, OVERLOAD_STATUS, Pacing
-from gaugeline.sinks.server import POSTED_COLUMNS, BulkPoster, ObservationPoster
+from gaugeline.sinks.server import (
+    PER_SENSOR,
+    POSTED_COLUMNS,
+    UNORDERED,
+    BulkPoster,
+    ObservationPoster,
+    PacedPoster,
+)
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
@@ -37,8 +46,6 @@ from gaugeline.workspace import stage
 ATTEMPTS = "observation_responses"
 INVALID = "invalid"
 
-_logger = logging.getLogger(__name__)
-
 
 def push_observations(
     readings: DataFrame,
@@ -46,27 +53,39 @@ def push_observations(
     out: Output,
     settings: Settings,
     transport: Transport,
-    in_sensor_order: bool = True,
+    ordered: Sequence[str] = PER_SENSOR,
 ) -> DataFrame:
-    """Post each deliverable reading once and write one row per reading to ``delivery_log``.
+    """Post each deliverable reading once, and return the row of each reading in ``delivery_log``.
 
     The outcome is ``invalid`` for a value that is not finite, ``preview`` without a server or with
-    an empty registry, ``unmapped``, or ``sent`` whatever the answer. Without ``in_sensor_order``
-    only the order within a batch is kept, which lets a busy sensor use all connections.
+    an empty registry, ``unmapped``, or ``sent`` whatever the answer. Readings that agree in
+    ``ordered`` are posted in input order. The log keeps the rows of earlier runs' other readings.
     """
+    is_live = settings.base is not None and not registry.isEmpty()
+    poster = ObservationPoster(out.log(ATTEMPTS), settings, transport) if is_live else None
+    resolve = partial(resolve_datastreams, registry=registry, how="left")
+    return deliver(readings, resolve, out, poster, ordered)
+
+
+def deliver(
+    readings: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    out: Output,
+    poster: ObservationPoster | None,
+    ordered: Sequence[str],
+) -> DataFrame:
+    """Stage what is unposted with the ``datastream_id`` that ``resolve`` adds, post it and log."""
     attempts = out.log(ATTEMPTS)
     is_rerun = attempts.exists()
-    is_live = settings.base is not None and not registry.isEmpty()
     outcome = (
         F.when(~has_finite_value(), INVALID)
-        .when(F.lit(not is_live), PREVIEW)
+        .when(F.lit(poster is None), PREVIEW)
         .when(F.col("datastream_id").isNull(), UNMAPPED)
         .otherwise(SENT)
     )
-    waiting = resolve_datastreams(attempts.unseen(readings, INPUT_ORDER), registry, "left")
-    if is_live:
-        poster = ObservationPoster(attempts, settings, transport)
-        poster.drain(waiting.where(outcome == SENT), in_sensor_order)
+    waiting = stage(resolve(attempts.unseen(readings, INPUT_ORDER)).select(POSTED_COLUMNS))
+    if poster:
+        poster.drain(waiting.where(outcome == SENT), ordered)
 
     log = waiting.where(outcome != SENT).select(
         *INPUT_ORDER,
@@ -86,7 +105,7 @@ def push_observations(
         if is_rerun:
             sent = sent.join(readings, INPUT_ORDER, "semi")
         log = log.unionByName(sent.select(log.columns))
-    return out.publish("delivery_log", log)
+    return out.log("delivery_log").upsert(log, INPUT_ORDER)
 
 
 def onboard_and_backfill(
@@ -96,7 +115,7 @@ def onboard_and_backfill(
     held = stage(unmapped_readings(readings, registry))
     sensors = register_new_sensors(held, registry, out, settings, transport)
     updated = out.snapshot("registry").read()
-    log = push_observations(held, updated, out, settings, transport, in_sensor_order=False)
+    log = push_observations(held, updated, out, settings, transport, UNORDERED)
     counts = log.groupBy("sensor_id").agg(
         F.count_if(F.col("outcome") != INVALID).alias("held"),
         F.count_if(F.col("outcome") == SENT).alias("sent"),
@@ -124,7 +143,7 @@ def resume_delivery(
     attempted = earlier.select(INPUT_ORDER).distinct().hint("merge")
     outstanding = deliverable_readings(readings, registry).join(attempted, INPUT_ORDER, "anti")
     outbox = stage(attempts.unseen(outstanding, INPUT_ORDER).select(POSTED_COLUMNS))
-    ObservationPoster(attempts, settings, transport, earlier).drain(outbox, in_sensor_order=True)
+    ObservationPoster(attempts, settings, transport, earlier).drain(outbox, PER_SENSOR)
     numbered = Series.of(attempts.read(), ["sensor_id"], INPUT_ORDER).numbered("send_no")
     return numbered.rows.select(
         *INPUT_ORDER,
@@ -162,13 +181,17 @@ def retry_failed_deliveries(
     attempts = out.log(ATTEMPTS)
     poster = ObservationPoster(attempts, settings, transport, earlier)
     for retry_no in range(1, max_rounds + 1):
-        due = failed.where(is_transient("last_status"))
+        unsettled = failed.where(is_transient("last_status"))
+        due = unsettled
         if attempts.exists():
-            handled = attempts.read().where(~is_transient() | (F.col("retry_no") >= retry_no))
-            due = due.join(handled, INPUT_ORDER, "anti")
+            tried = attempts.read()
+            unsettled = stage(unsettled.join(tried.where(~is_transient()), INPUT_ORDER, "anti"))
+            if unsettled.isEmpty():
+                break
+            due = stage(unsettled.join(tried.where(f"retry_no >= {retry_no}"), INPUT_ORDER, "anti"))
         if first_pause_s and retry_no > 1 and not due.isEmpty():
             time.sleep(first_pause_s * 2 ** (retry_no - 2))
-        poster.post(due, retry_no=retry_no)
+        poster.drain(due, retry_no=retry_no)
 
     retries = attempts.read().groupBy(*INPUT_ORDER).agg(
         F.max("retry_no").alias("rounds"), of_last_attempt("status_code").alias("new_status")
@@ -202,22 +225,15 @@ def paced_delivery(
     outlasted the job's patience. The next run posts the pending ones.
     """
     attempts = out.log(ATTEMPTS)
-    poster = ObservationPoster(attempts, settings, transport)
+    poster = PacedPoster(attempts, settings, transport, pacing)
     status = F.col("status_code")
     is_outage = status.isNull() | status.isin(*OUTAGE_STATUSES)
     is_pending = is_outage | (status == OVERLOAD_STATUS)
 
-    deliverable = deliverable_readings(readings, registry).select(POSTED_COLUMNS)
-    backlog = deliverable
+    backlog = deliverable = stage(deliverable_readings(readings, registry).select(POSTED_COLUMNS))
     if attempts.exists():
-        backlog = backlog.join(attempts.read().where(~is_pending), INPUT_ORDER, "anti")
-    waves = poster.waves(backlog)
-    for wave in waves:
-        poster.post(wave, pacing=pacing)
-        first_tries = attempts.read_newest().where("retry_no = 0")
-        if wave is not waves[-1] and first_tries.count() < wave.count():
-            _logger.warning("The server stays down; the rest of the backlog is left pending")
-            break
+        backlog = stage(backlog.join(attempts.read().where(~is_pending), INPUT_ORDER, "anti"))
+    poster.drain_until_down(backlog)
 
     tried = attempts.read().groupBy(*INPUT_ORDER).agg(
         F.count("*").alias("attempts"),
@@ -253,6 +269,7 @@ def deliver_in_bulk(
     if answers.exists():
         settled = bulk_outcomes(answers.read().where(~is_transient()))
         backlog = backlog.join(settled.hint("merge"), INPUT_ORDER, "anti")
-    poster.post(bulk_requests(backlog, chunk_size, with_members=True))
-    posted = bulk_outcomes(answers.read_newest())
+    run = uuid.uuid4().hex
+    poster.drain(bulk_requests(backlog, chunk_size, with_members=True), run)
+    posted = bulk_outcomes(answers.read_tagged(run))
     return posted if settled is None else posted.unionByName(settled)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.answers import is_usable_id
+from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.jobs import delivery, registration
 from gaugeline.jobs.screening import screen
 from gaugeline.operators import documents, entities, routing
@@ -12,10 +16,13 @@ from gaugeline.operators.delivery_reports import request_answers
 from gaugeline.operators.documents import LIVE, PREVIEW
 from gaugeline.operators.entity_ids import registration_report
 from gaugeline.operators.validation import accepted_readings, reject_invalid_batches
-from gaugeline.settings import Settings
+from gaugeline.settings import OBSERVATION, Settings
 from gaugeline.sinks.output import Output
+from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, ObservationPoster
 from gaugeline.sinks.transport import Transport
+from gaugeline.skew.lookup import lookup
 from gaugeline.sources import schemas
+from gaugeline.sources.datastream_map import map_entries
 from gaugeline.workspace import stage
 
 REJECTED = "rejected"
@@ -41,8 +48,9 @@ def dry_run(
     """Write to ``push_dry_runs`` the answer to each valid request that its bridge cannot push."""
     checked = screen(envelopes, out)
     batches = reject_invalid_batches(checked)
-    configured = routing.with_settings_in_force(batches, connector_settings, settings)
-    return _write_dry_runs(configured, out, settings, routing.PUSH)
+    in_force = routing.settings_in_force(batches, connector_settings, settings)
+    held_back = routing.held_back_batches(batches, in_force)
+    return _write_dry_runs(held_back, out, settings, routing.PUSH)
 
 
 def route_and_dry_run(
@@ -54,10 +62,11 @@ def route_and_dry_run(
     """
     checked = screen(envelopes, out)
     batches = reject_invalid_batches(checked)
-    configured = stage(routing.with_settings_in_force(batches, connector_settings, settings))
+    in_force = stage(routing.settings_in_force(batches, connector_settings, settings))
+    held_back = routing.held_back_batches(batches, in_force)
     for action in (routing.PUSH, routing.REGISTER):
-        _write_dry_runs(configured, out, settings, action)
-    return routing.route_batches(configured, settings)
+        _write_dry_runs(held_back, out, settings, action)
+    return routing.route_batches(in_force, settings)
 
 
 def ingest_and_deliver(
@@ -65,6 +74,7 @@ def ingest_and_deliver(
 ) -> DataFrame:
     """Post the readings of the valid requests and write one row per request to ``answers``.
 
+    Within a request, each sensor's readings are posted in order.
     Without a server or with an empty registry, ``push_dry_runs`` shows what would have been sent.
     """
     has_datastreams = not registry.isEmpty()
@@ -75,16 +85,47 @@ def ingest_and_deliver(
         configured = routing.with_fixed_settings(batches, settings, has_datastreams)
         _write_dry_runs(configured, out, settings, routing.PUSH)
     log = delivery.push_observations(
-        accepted_readings(checked), registry, out, settings, transport, in_sensor_order=False
+        accepted_readings(checked), registry, out, settings, transport, PER_REQUEST_AND_SENSOR
     )
     requests = checked.select("batch_id", _mode(is_live))
-    return out.publish("answers", request_answers(requests, log.where(F.lit(is_live))))
+    endpoint = F.when(F.col("mode") == LIVE, settings.endpoint(OBSERVATION)).cast("string")
+    answers = request_answers(requests, log.where(F.lit(is_live))).withColumn("endpoint", endpoint)
+    return out.log("answers").upsert(answers, ["batch_id"])
+
+
+def deliver_by_bridge_settings(
+    envelopes: DataFrame,
+    connector_settings: DataFrame,
+    out: Output,
+    settings: Settings,
+    transport: Transport,
+) -> DataFrame:
+    """Post the requests that their bridges route live to this server, by those bridges' own maps.
+
+    A run serves the one server of ``settings``, so that its token and its log stay with it. The
+    result has the row of ``delivery_log`` for each reading of those requests.
+    """
+    poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport)
+    checked = screen(envelopes, out)
+    batches = reject_invalid_batches(checked)
+    in_force = routing.settings_in_force(batches, connector_settings, settings)
+    is_ours = (F.col("base") == settings.base) & F.col("has_datastreams")
+    routed = stage(in_force.where(is_ours).select("batch_id", "config_id"))
+    maps = connector_settings.select("config_id", map_entries())
+    resolve = partial(
+        lookup,
+        dimension=stage(maps.where(is_usable_id("datastream_id"))),
+        on=["config_id", "sensor_id"],
+        spread_by=INPUT_ORDER,
+    )
+    readings = lookup(accepted_readings(checked), routed, ["batch_id"], ["pos"], "inner")
+    return delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_SENSOR)
 
 
 def ingest_and_register(
     envelopes: DataFrame, registry: DataFrame, out: Output, settings: Settings, transport: Transport
 ) -> DataFrame:
-    """Register each valid request on its own and write one row per request to ``answers``.
+    """Register each valid request on its own and answer it in ``registration_answers``.
 
     Without a server, ``register_dry_runs`` shows what would have been created.
     """
@@ -109,7 +150,7 @@ def ingest_and_register(
         .fillna(0, ["created"])
         .withColumn("results", F.coalesce("results", F.array()))
     )
-    return out.publish("answers", answers)
+    return out.log("registration_answers").upsert(answers, ["batch_id"])
 
 
 def _mode(is_live: bool) -> Column:

@@ -9,19 +9,20 @@ from gaugeline.operators import validation
 from gaugeline.operators.data_checks import with_violations
 from gaugeline.operators.observations import preview_observations
 from gaugeline.sinks.output import Output
+from gaugeline.sinks.tables import DAY_COLUMN
 from gaugeline.workspace import stage
 
 
 def screen(envelopes: DataFrame, out: Output, tag: str | None = None) -> DataFrame:
     """Parse the requests once, log the invalid ones in ``rejected_envelopes`` and return all.
 
-    A stream passes the ``tag`` of its micro-batch, which spares it the search for rows that an
-    earlier run has quarantined.
+    A stream passes the ``tag`` of its micro-batch. What another job or an earlier run has
+    quarantined in the same folder is not logged again.
     """
     checked = stage(validation.check_envelopes(envelopes))
     quarantine = out.log("rejected_envelopes")
     rejected = validation.rejected_envelopes(checked)
-    quarantine.append(rejected if tag else quarantine.unseen(rejected, ["batch_id"]), tag)
+    quarantine.append(quarantine.unseen(rejected, ["batch_id"]), tag)
     return checked
 
 
@@ -40,7 +41,7 @@ def land_readings(envelopes: DataFrame, out: Output) -> DataFrame:
 def publish_observations(readings: DataFrame, out: Output) -> DataFrame:
     """Add each reading to ``observations``, by day, or to ``non_finite_readings``."""
     out.log("non_finite_readings").append_new(readings.where(~has_finite_value()), INPUT_ORDER)
-    observations = out.log("observations", by_day=True)
+    observations = out.log("observations", by=DAY_COLUMN)
     observations.append_new(preview_observations(readings), INPUT_ORDER)
     return observations.read()
 

@@ -1,7 +1,7 @@
 """Keep the stored observations and their hourly means up to date as requests arrive.
 
-Both tables are kept by day. An update rewrites only the days that the new readings fall on, and
-readers see either all of its changes or none.
+An update rewrites only the periods that the new readings fall in, hours of observations and days of
+means, and readers see either all of its changes or none.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from gaugeline.operators.points import POINT_KEY, clean, points
 from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, periods_of, with_day, with_hour
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import last_rows
 from gaugeline.workspace import stage
@@ -30,22 +30,22 @@ def merge_observation_store(archive: DataFrame, envelopes: DataFrame, out: Outpu
     The result is the whole store, with what this merge did to each row: ``inserted``, ``updated``
     or ``kept``.
     """
-    store = out.daily("observations")
+    store = out.hourly("observations")
     if not store.exists():
-        store.replace_days(_marked(_stored_points(archive), "kept"))
+        store.replace_periods(_marked(with_hour(_stored_points(archive), "instant"), "kept"))
 
-    incoming = _incoming_points(envelopes, out)
-    days = days_of(incoming)
-    stored = store.read(days)
+    incoming = with_hour(_incoming_points(envelopes, out), "instant")
+    hours = periods_of(incoming, HOUR_COLUMN)
+    stored = store.read(hours)
     # Only keys meet in this join. Corrections are few, so the next ones move no stored rows.
     replaced = stage(stored.select(POINT_KEY).join(incoming, POINT_KEY, "semi"))
-    store.replace_days(
+    store.replace_periods(
         _marked(stored.join(replaced, POINT_KEY, "anti"), "kept")
         .unionByName(_marked(incoming.join(replaced, POINT_KEY, "semi"), "updated"))
         .unionByName(_marked(incoming.join(replaced, POINT_KEY, "anti"), "inserted"))
     )
 
-    was_rewritten = F.col(DAY_COLUMN).cast("string").isin(days)
+    was_rewritten = F.col(HOUR_COLUMN).cast("string").isin(hours)
     this_action = F.when(was_rewritten, F.col("last_action")).otherwise("kept")
     return store.read().select(*POINT_KEY, *_CONTENT, this_action.alias("action"))
 
@@ -62,15 +62,15 @@ def refresh_hourly_means(
     hourly = out.daily("hourly_means")
     archived_points, later_points = out.daily("archived_points"), out.daily("later_points")
     if not hourly.exists():
-        archived_points.replace_days(_stored_points(archive))
+        archived_points.replace_periods(with_day(_stored_points(archive), "instant"))
         means = hourly_means(clean(archived_points.read(), unit_rules))
-        hourly.replace_days(with_day(means, "hour_start"))
+        hourly.replace_periods(with_day(means, "hour_start"))
 
-    later = incoming = _incoming_points(envelopes, out)
-    days = days_of(incoming)
+    later = incoming = with_day(_incoming_points(envelopes, out), "instant")
+    days = periods_of(incoming)
     if later_points.exists():
         later = later_points.read(days).join(incoming, POINT_KEY, "anti").unionByName(incoming)
-    later_points.replace_days(later)
+    later_points.replace_periods(later)
 
     touched = stage(incoming.select("sensor_id", hour_start()).distinct())
     versions = (
@@ -84,7 +84,7 @@ def refresh_hourly_means(
     old = hourly.read(days).drop(DAY_COLUMN)
     new = stage(hourly_means(clean(current, unit_rules)))
     refreshed = old.join(touched, _HOUR_KEY, "anti").unionByName(new)
-    hourly.replace_days(with_day(refreshed, "hour_start"), days)
+    hourly.replace_periods(with_day(refreshed, "hour_start"), days)
     return (
         touched.join(old.toDF(*_HOUR_KEY, "old_points", "old_mean"), _HOUR_KEY, "left")
         .join(new.toDF(*_HOUR_KEY, "new_points", "new_mean"), _HOUR_KEY, "left")
@@ -97,7 +97,7 @@ def _marked(stored_points: DataFrame, action: str) -> DataFrame:
 
 
 def _stored_points(readings: DataFrame) -> DataFrame:
-    return with_day(points(readings).select(*POINT_KEY, *_CONTENT), "instant")
+    return points(readings).select(*POINT_KEY, *_CONTENT)
 
 
 def _incoming_points(envelopes: DataFrame, out: Output) -> DataFrame:

@@ -116,14 +116,14 @@ def registry_history(registry: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def with_datastreams_at_arrival(
-    readings: DataFrame, registry: DataFrame, responses: DataFrame
+    readings: DataFrame, registry: DataFrame, assigned: DataFrame
 ) -> DataFrame:
     """Add the ``datastream_id`` that each reading's sensor had when the reading arrived.
 
-    That is the last id learned strictly before ``received_at``, else the stored one, else null.
+    That is the last id ``assigned`` strictly before ``received_at``, else the stored one, or null.
     """
     learned = (
-        assignments(responses)
+        assigned.join(readings.select("sensor_id").distinct(), "sensor_id", "semi")
         .groupBy("sensor_id", F.col("responded_at").alias("received_at"))
         .agg(F.max(F.struct("response_id", "datastream_id")).alias("learned"))
     )

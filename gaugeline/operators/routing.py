@@ -11,7 +11,9 @@ from gaugeline.functions.text import joined
 from gaugeline.operators import documents
 from gaugeline.operators.documents import LIVE, PREVIEW
 from gaugeline.settings import Settings
+from gaugeline.skew.lookup import lookup
 from gaugeline.skew.series import Fold, Series
+from gaugeline.workspace import stage
 
 PUSH = "push"
 REGISTER = "register"
@@ -25,14 +27,20 @@ MESSAGES = {
 }
 
 
-def with_settings_in_force(
+def settings_in_force(
     batches: DataFrame, connector_settings: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Add ``config_id``, ``connector``, ``base`` and ``has_datastreams`` as of each arrival.
+    """Per batch: ``config_id``, ``connector``, ``base`` and ``has_datastreams`` as of its arrival.
 
     Deployments and requests are merged into one timeline per bridge, along which the newest
-    deployment is carried forward. No request is ever paired with all versions of its bridge.
+    deployment is carried forward. No request is ever paired with all versions of its bridge. Of
+    the readings, only ``reading_count`` and ``property_count`` go along.
     """
+    arrivals = batches.select(
+        *("batch_id", "bridge_id", "received_at"),
+        F.size("readings").cast("long").alias("reading_count"),
+        F.size(documents.distinct_properties()).alias("property_count"),
+    )
     version = record(
         deployed_at=F.col("deployed_at"),
         config_id=F.col("config_id"),
@@ -44,11 +52,11 @@ def with_settings_in_force(
         "bridge_id", F.col("deployed_at").alias("received_at")
     ).agg(F.max(version).alias("version"))
     # A deployment has a null batch_id, so it sorts before a request of the same moment.
-    timeline = batches.unionByName(deployments, allowMissingColumns=True)
+    timeline = arrivals.unionByName(deployments, allowMissingColumns=True)
     series = Series.of(timeline, ["bridge_id"], ["received_at", "batch_id"])
     requests = series.with_running(in_force=Fold.max(F.col("version"))).rows
     return requests.where("batch_id IS NOT NULL").select(
-        *batches.columns,
+        *arrivals.columns,
         "in_force.config_id",
         F.coalesce("in_force.connector", F.lit(settings.connector_name)).alias("connector"),
         "in_force.base",
@@ -56,6 +64,17 @@ def with_settings_in_force(
     )
 
 
+def held_back_batches(batches: DataFrame, in_force: DataFrame) -> DataFrame:
+    """The batches that cannot be pushed, with their readings and the settings in force.
+
+    The batches of bridges that are fully live are dropped first, by a list of the other bridges.
+    """
+    held = stage(in_force.where("base IS NULL OR NOT has_datastreams"))
+    bridges = stage(held.select("bridge_id").distinct())
+    suspects = lookup(batches, bridges, ["bridge_id"], ["batch_id"], "semi")
+    return suspects.join(held.drop("bridge_id", "received_at"), "batch_id")
+
+
 def route_batches(configured: DataFrame, settings: Settings) -> DataFrame:
     """Two rows per batch, for ``push`` and ``register``, with the mode and why it is not live.
 
@@ -64,8 +83,8 @@ def route_batches(configured: DataFrame, settings: Settings) -> DataFrame:
     is_push = F.col("action") == PUSH
     reason = F.col("reason")
     path = F.when(is_push, settings.observations_path).otherwise(settings.datastreams_path)
-    readings = F.size("readings").cast("long")
-    entities = 1 + 2 * readings + F.size(documents.distinct_properties())
+    readings = F.col("reading_count")
+    entities = 1 + 2 * readings + F.col("property_count")
     inner_mode = F.when(reason == NO_SERVER, PREVIEW).when(reason == NO_DATASTREAMS, LIVE)
     return _with_reasons(configured, [PUSH, REGISTER]).select(
         "batch_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from gaugeline.plans import (
     observations,
     quality,
     registry,
+    rehearsals,
     requests,
     streams,
     summaries,
@@ -23,9 +25,17 @@ MODULES = [
     requests, observations, entities, registry, delivery, quality, summaries, models, streams
 ]
 
-PLANS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def _plans_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+PLANS = _plans_in(*MODULES)
+
+# The same, but those that post do so to the stand-in server.
+REHEARSED_PLANS = PLANS | _plans_in(rehearsals)

@@ -18,7 +18,7 @@ def push_observations(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Post all readings, in order per sensor, and log exactly one outcome for each."""
@@ -34,7 +34,7 @@ def deliver_in_bulk(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Load the archive with 50 observations per request, and give the outcome of each reading."""
@@ -49,7 +49,7 @@ def onboard_and_backfill(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Register the unmapped sensors and post the readings that had been waiting for them."""
@@ -64,7 +64,7 @@ def resume_delivery(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Finish a delivery that stopped, by posting the readings that its log does not mention."""
@@ -83,7 +83,7 @@ def retry_failed_deliveries(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
     first_pause_s: float = 0.0,
 ) -> DataFrame:
@@ -104,7 +104,7 @@ def paced_live_delivery(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
     pacing: Pacing | None = None,
 ) -> DataFrame:

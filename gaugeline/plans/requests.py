@@ -97,22 +97,39 @@ def ingest_and_deliver(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Validate the requests, post their mapped readings and answer each with its results."""
     tables = Tables(spark, folder)
     transport = transport or rehearsal.transport_for(settings)
-    return ingest.ingest_and_deliver(
+    answers = ingest.ingest_and_deliver(
         tables.envelopes, tables.registry, Output.at(spark, out), settings, transport
     )
+    return answers.drop("endpoint")
+
+
+def deliver_by_bridge_settings(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Post the requests that their bridges route to this server, by each bridge's own map."""
+    tables = Tables(spark, folder)
+    transport = transport or rehearsal.transport_for(settings)
+    log = ingest.deliver_by_bridge_settings(
+        tables.envelopes, tables.connector_settings, Output.at(spark, out), settings, transport
+    )
+    return log.drop("body", "message")
 
 
 def register_entities(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Validate the requests, register each on its own and answer it with the ids that it got."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import Tables
 from gaugeline.streaming import alerts, deliveries, readings, requests
@@ -40,7 +40,7 @@ def stream_ingest(
     folder: str,
     out: str | None = None,
     every: str | None = None,
-    settings: Settings = rehearsal.SETTINGS,
+    settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
     """Deliver requests as they arrive, each against the mappings known at its arrival."""
@@ -54,7 +54,7 @@ def stream_ingest(
         transport or rehearsal.transport_for(settings),
         every,
     ).awaitTermination()
-    return output.log("delivery_log").read()
+    return output.log(requests.delivery_log_name(settings)).read()
 
 
 def stream_discover_sensors(
@@ -78,24 +78,12 @@ def stream_bridge_sessions(
 
 
 def stream_drop_repeats(
-    spark: SparkSession,
-    folder: str,
-    out: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, folder: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pass each measurement on once however often it is submitted, and let corrections through.
-
-    With a ``horizon``, such as ``"2 days"``, a measurement is forgotten that long after it arrived.
-    """
+    """Pass each measurement on once however often it is submitted, and let corrections through."""
     tables, output = Tables(spark, folder), Output.at(spark, out)
-    if horizon:
-        readings.stream_drop_recent_repeats(
-            tables.stream("readings"), output, horizon, every
-        ).awaitTermination()
-        return spark.read.parquet(f"{output.folder}/measurements.parquet")
     readings.stream_drop_repeats(tables.stream("readings"), output, every).awaitTermination()
-    return output.log("measurements").read().drop(DAY_COLUMN)
+    return output.log("measurements").read().drop(HOUR_COLUMN)
 
 
 def stream_window_stats(
@@ -104,7 +92,7 @@ def stream_window_stats(
     """Keep three-hour sliding statistics of each asset and property up to date."""
     tables, output = Tables(spark, folder), Output.at(spark, out)
     readings.stream_window_stats(tables.stream("readings"), output, every).awaitTermination()
-    return output.daily("windows").read().drop(DAY_COLUMN)
+    return readings.current_windows(output)
 
 
 def stream_sensor_state(

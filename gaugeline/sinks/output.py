@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.sinks.tables import DailyTable, Log, Snapshot
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, Log, PeriodTable, Snapshot
 from gaugeline.workspace import new_folder
 
 
@@ -22,9 +22,9 @@ class Output:
         """The given folder, or else a new one in the cluster's shared folder."""
         return cls(spark, folder or new_folder(spark, "output"))
 
-    def log(self, name: str, by_day: bool = False) -> Log:
-        """A table that is appended to."""
-        return Log(self.spark, f"{self.folder}/{name}", by_day)
+    def log(self, name: str, by: str | None = None, file_format: str = "parquet") -> Log:
+        """A table that is appended to, optionally in one folder per day or hour."""
+        return Log(self.spark, f"{self.folder}/{name}", by, file_format)
 
     def snapshot(self, name: str) -> Snapshot:
         """A table that is replaced as a whole."""
@@ -34,9 +34,13 @@ class Output:
         """A snapshot in JSON Lines files, one document per line."""
         return Snapshot(self.spark, f"{self.folder}/{name}", file_format="json")
 
-    def daily(self, name: str) -> DailyTable:
+    def daily(self, name: str) -> PeriodTable:
         """A table that is replaced day by day."""
-        return DailyTable(self.spark, f"{self.folder}/{name}")
+        return PeriodTable(self.spark, f"{self.folder}/{name}", DAY_COLUMN)
+
+    def hourly(self, name: str) -> PeriodTable:
+        """A table that is replaced hour by hour."""
+        return PeriodTable(self.spark, f"{self.folder}/{name}", HOUR_COLUMN)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a snapshot and return a scan of it."""

@@ -49,16 +49,23 @@ class Pacer:
         connections: int,
         clock: Callable[[], float] = time.monotonic,
         sleep: Callable[[float], None] = time.sleep,
+        pace: float = 1.0,
     ) -> None:
         self._pacing = pacing
         self._clock = clock
         self._sleep = sleep
-        self._full_rate = self._rate = pacing.posts_per_second / connections
+        self._full_rate = pacing.posts_per_second / connections
+        self._rate = pace * self._full_rate
         self._pause_s = pacing.first_pause_s
         self._next_post = clock()
         self._tries = 0
         self._give_ups = 0
 
+    @property
+    def pace(self) -> float:
+        """The share of its full rate at which the connection posts."""
+        return self._rate / self._full_rate
+
     @property
     def server_is_down(self) -> bool:
         return self._give_ups >= self._pacing.give_ups

@@ -25,6 +25,7 @@ ANSWER_SCHEMA = pa.schema(
         "location_header": pa.string(),
         "response_text": pa.string(),
         "transport_error": pa.string(),
+        "pace": pa.float64(),
     }
 )
 
@@ -37,6 +38,7 @@ class _Attempt(NamedTuple):
     location_header: str | None
     response_text: str | None
     transport_error: str | None
+    pace: float | None
     retry_after_s: float | None
 
 
@@ -44,7 +46,8 @@ class Sender:
     """Posts requests in the order in which they come, and goes on after failures.
 
     Each attempt gives one row: the request's own columns followed by ``ANSWER_SCHEMA``. Without
-    pacing there is exactly one attempt per request.
+    pacing there is exactly one attempt per request. With pacing, ``pace`` is the share of its full
+    rate at which the connection goes on after the answer.
     """
 
     def __init__(
@@ -54,6 +57,7 @@ class Sender:
         connections: int,
         retry_no: int = 0,
         pacing: Pacing | None = None,
+        first_pace: float = 1.0,
     ) -> None:
         self._transport = transport
         self._timeout_s = settings.timeout_s
@@ -64,10 +68,11 @@ class Sender:
         self._connections = connections
         self._retry_no = retry_no
         self._pacing = pacing
+        self._first_pace = first_pace
 
     def post_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The function for ``mapInArrow``. The batches need the ``REQUEST_COLUMNS``."""
-        pacer = self._pacing and Pacer(self._pacing, self._connections)
+        pacer = self._pacing and Pacer(self._pacing, self._connections, pace=self._first_pace)
         try:
             for batch in batches:
                 yield self._post_batch(batch, pacer)
@@ -98,8 +103,9 @@ class Sender:
         while not pacer.server_is_down:
             pacer.wait()
             attempt = self._attempt(*request, retry_no)
-            yield attempt
-            if not pacer.should_repeat(attempt.status_code, attempt.retry_after_s):
+            repeats = pacer.should_repeat(attempt.status_code, attempt.retry_after_s)
+            yield attempt._replace(pace=pacer.pace)
+            if not repeats:
                 return
             retry_no += 1
 
@@ -117,7 +123,7 @@ class Sender:
         latency_ms = int((time.monotonic() - started) * 1000)
         if self._token:
             location, text, failure = map(self._without_token, (location, text, failure))
-        return _Attempt(sent_at, latency_ms, retry_no, status, location, text, failure, wait)
+        return _Attempt(sent_at, latency_ms, retry_no, status, location, text, failure, None, wait)
 
     def _without_token(self, text: str | None) -> str | None:
         """Error pages sometimes echo the request's headers."""

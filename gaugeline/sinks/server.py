@@ -3,6 +3,8 @@
 A DataFrame that posts would post again each time it is read. None is ever handed out: the posts
 happen once, while their answers are written to a ``Log``, and callers read that log.
 
+Every backlog is posted and logged wave by wave, so a stop repeats one wave at most.
+
 Delivery is at least once. A task that is lost and run again repeats its posts, with the same
 ``Idempotency-Key`` headers, so that a server or gateway can recognise the repeats.
 """
@@ -11,8 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import add_micros
 from gaugeline.session import shuffle_partitions
 from gaugeline.settings import BULK, OBSERVATION, Settings
+from gaugeline.sinks import outbox
 from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import ANSWER_SCHEMA, REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log
@@ -48,11 +50,10 @@ POSTED_COLUMNS = [
     "quality",
 ]
 
-# A batch is posted in order by one task, unless it is longer than this.
-_BATCH_PIECE_ROWS = 10_000
-
-# A backlog that would need more waves gets larger ones instead.
-_MOST_WAVES = 64
+# Readings that agree in these columns are posted in input order, over one connection.
+PER_SENSOR = ["sensor_id"]
+PER_REQUEST_AND_SENSOR = ["batch_id", "sensor_id"]
+UNORDERED = list(INPUT_ORDER)
 
 _logger = logging.getLogger(__name__)
 
@@ -77,25 +78,21 @@ class _Poster:
         if earlier is not None:
             self._unnumbered.append(earlier)
 
-    def _answers(
-        self,
-        requests: DataFrame,
-        logged: Sequence[str],
-        retry_no: int = 0,
-        pacing: Pacing | None = None,
-    ) -> DataFrame:
+    def _sender(self, **options) -> Sender:
+        return Sender(self._settings, self._transport, self._connections, **options)
+
+    def _answers(self, requests: DataFrame, logged: Sequence[str], sender: Sender) -> DataFrame:
         """Post the ``url`` and ``body`` of each row when the result is written."""
         key = F.md5(F.concat_ws(":", *INPUT_ORDER, "body"))
         outgoing = requests.select(*logged, "url", "body", key).toDF(*logged, *REQUEST_COLUMNS)
         added = from_arrow_schema(ANSWER_SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([*outgoing.schema[: len(logged)], *added])
-        sender = Sender(self._settings, self._transport, self._connections, retry_no, pacing)
         response_id = F.monotonically_increasing_id() + self._first_free_id()
         answers = outgoing.mapInArrow(sender.post_partition, schema)
         return answers.select(response_id.alias("response_id"), "*")
 
     def _commit(self, answers: DataFrame, tag: str | None = None) -> None:
-        self.log.append(answers, tag)
+        self.log.append_part(answers, tag)
         self._unnumbered.append(self.log.read_newest())
 
     def _first_free_id(self) -> int:
@@ -104,28 +101,38 @@ class _Poster:
             self._next_id = max(self._next_id, (greatest or 0) + 1)
         return self._next_id
 
+    def _waves(self, backlog: DataFrame, ordered: Sequence[str]) -> Iterable[DataFrame]:
+        waves = outbox.in_lanes(backlog, ordered, self._connections, self._settings.wave_rows)
+        return self._beginning_the_log(waves, backlog)
+
+    def _beginning_the_log(
+        self, waves: Iterable[DataFrame], backlog: DataFrame
+    ) -> Iterable[DataFrame]:
+        """Nothing to post commits nothing, unless there would then be no log to read."""
+        yield from waves
+        if not self.log.exists():
+            yield backlog.limit(0)
+
 
 class ObservationPoster(_Poster):
     """Posts readings that have a ``datastream_id``, one JSON observation each.
 
-    Batches are posted side by side, each in its own order, so no sensor can hold up a task.
-    ``in_sensor_order`` keeps each sensor's input order instead, which makes its posts serial.
     The log has the columns of ``observation_responses``, so all delivery reports can read it.
     """
 
-    def post(
+    def drain(
         self,
-        readings: DataFrame,
-        in_sensor_order: bool = False,
+        staged: DataFrame,
+        ordered: Sequence[str] = UNORDERED,
         tag: str | None = None,
         retry_no: int = 0,
-        pacing: Pacing | None = None,
     ) -> None:
-        """Post the readings and log all answers in one commit."""
-        lanes = readings.select(POSTED_COLUMNS).repartition(
-            self._connections, *_lane_key(in_sensor_order)
-        )
-        requests = lanes.sortWithinPartitions(*INPUT_ORDER).withColumns(
+        """Post a backlog, which is read several times and so should be a plain scan."""
+        for wave in self._waves(staged.select(POSTED_COLUMNS), ordered):
+            self._post(wave, self._sender(retry_no=retry_no), tag)
+
+    def _post(self, wave: DataFrame, sender: Sender, tag: str | None = None) -> None:
+        requests = wave.withColumns(
             {
                 "phenomenon_time": phenomenon_time(),
                 "url": F.lit(self._settings.endpoint(OBSERVATION)),
@@ -133,70 +140,65 @@ class ObservationPoster(_Poster):
             }
         )
         logged = [*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time"]
-        self._commit(self._answers(requests, logged, retry_no, pacing), tag)
+        self._commit(self._answers(requests, logged, sender), tag)
 
-    def drain(self, readings: DataFrame, in_sensor_order: bool = False) -> None:
-        """Post a backlog wave by wave, so that a stop or a lost task repeats one wave at most."""
-        for wave in self.waves(readings, in_sensor_order):
-            self.post(wave, in_sensor_order)
 
-    def waves(self, readings: DataFrame, in_sensor_order: bool = False) -> list[DataFrame]:
-        """Cut a backlog into stretches of the input order, the oldest first.
+class PacedPoster(ObservationPoster):
+    """Posts readings within a rate limit, and repeats those that meet overload or an outage."""
 
-        The busiest connection gets about ``wave_rows`` readings of each, so no task has to carry
-        the whole backlog of a busy sensor.
-        """
-        backlog = readings.select(POSTED_COLUMNS)
-        lane = F.pmod(F.hash(*_lane_key(in_sensor_order)), F.lit(self._connections))
-        longest = backlog.groupBy(lane).count().agg(F.max("count")).first()[0] or 0
-        count = min(math.ceil(longest / self._settings.wave_rows), _MOST_WAVES)
-        if count <= 1:
-            return [backlog]
-        stretches = backlog.repartitionByRange(count * self._connections, *INPUT_ORDER)
-        wave = F.floor(F.spark_partition_id() / self._connections)
-        staged = stage(stretches.withColumn("wave", wave), partition_by="wave")
-        return [staged.where(F.col("wave") == number) for number in range(count)]
+    def __init__(self, log: Log, settings: Settings, transport: Transport, pacing: Pacing) -> None:
+        super().__init__(log, settings, transport)
+        # The lanes share the rate, so a lane that waits for a core would leave its share unused.
+        self._connections = min(self._connections, log.spark.sparkContext.defaultParallelism)
+        self._pacing = pacing
+
+    def drain_until_down(self, staged: DataFrame) -> None:
+        """Post a backlog as far as the server is up. Each wave goes on at the pace of the last."""
+        pace = 1.0
+        for wave in self._waves(staged.select(POSTED_COLUMNS), UNORDERED):
+            self._post(wave, self._sender(pacing=self._pacing, first_pace=pace))
+            progress = [F.count_if(F.col("retry_no") == 0), F.max_by("pace", "sent_at")]
+            tried, pace = self.log.read_newest().agg(*progress).first()
+            if tried < wave.count():
+                _logger.warning("The server stays down; the rest of the backlog is left pending")
+                return
 
 
 class BulkPoster(_Poster):
     """Posts many observations of one datastream per request."""
 
-    def post(self, chunks: DataFrame) -> None:
+    def drain(self, chunks: DataFrame, tag: str) -> None:
         """Post the ``entries`` of each row and log the answer with the row's ``members``."""
-        lanes = chunks.withColumns({name: F.col("members")[0][name] for name in INPUT_ORDER})
-        requests = lanes.repartition(self._connections, *INPUT_ORDER).withColumns(
-            {
-                "url": F.lit(self._settings.endpoint(BULK)),
-                "body": payloads.json_body(payloads.bulk_observations()),
-            }
-        )
-        self._commit(self._answers(requests, ["datastream_id", "members"]))
+        staged = stage(chunks.withColumns({key: F.col("members")[0][key] for key in INPUT_ORDER}))
+        request = {
+            "url": F.lit(self._settings.endpoint(BULK)),
+            "body": payloads.json_body(payloads.bulk_observations()),
+        }
+        for wave in self._waves(staged, UNORDERED):
+            requests = wave.withColumns(request)
+            self._commit(self._answers(requests, ["datastream_id", "members"], self._sender()), tag)
 
 
 class EntityPoster(_Poster):
     """Creates entities. The log has the columns of ``entity_responses`` and each answer's id."""
 
-    def post(
+    def drain(
         self, entities: DataFrame, url: Column, body: Column, also_log: Sequence[str] = ()
     ) -> None:
         """Post one request per row of ``batch_id``, ``pos``, ``kind`` and ``local_key``.
 
-        Each task takes an equal stretch of the input, so response ids rise in input order and
-        "the last answer wins" means the last reading's.
+        Waves and their tasks take consecutive stretches of the input, so response ids rise in
+        input order and "the last answer wins" means the last reading's.
         """
-        order = [*INPUT_ORDER, "kind"]
-        lanes = entities.repartitionByRange(self._connections, *order).sortWithinPartitions(*order)
-        requests = lanes.withColumns({"url": url, "body": body})
-        answers = with_entity_ids(self._answers(requests, [*order, "local_key", *also_log]))
+        order, staged = [*INPUT_ORDER, "kind"], stage(entities)
+        logged = [*order, "local_key", *also_log]
         responded_at = add_micros(F.col("sent_at"), F.col("latency_ms").cast("long") * 1000)
-        self._commit(answers.withColumn("responded_at", responded_at).drop("sent_at", "retry_no"))
-
-
-def _lane_key(in_sensor_order: bool) -> list[Column]:
-    """Readings that agree in these columns go over the same connection."""
-    if in_sensor_order:
-        return [F.col("sensor_id")]
-    return [F.col("batch_id"), F.floor(F.col("pos") / _BATCH_PIECE_ROWS)]
+        waves = outbox.in_stretches(staged, order, self._connections, self._settings.wave_rows)
+        for wave in self._beginning_the_log(waves, staged):
+            requests = wave.withColumns({"url": url, "body": body})
+            answers = with_entity_ids(self._answers(requests, logged, self._sender()))
+            timed = answers.withColumn("responded_at", responded_at)
+            self._commit(timed.drop("sent_at", "retry_no", "pace"))
 
 
 def _tie_to_server(log: Log, base: str) -> None:

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.files import Files
+from gaugeline.functions.times import HOUR, epoch_micros, micros
+from gaugeline.workspace import stage
 
 DAY_COLUMN = "utc_day"
+HOUR_COLUMN = "utc_hour"
 
 _COMMIT_PREFIX = "commit="
-_DAY_PREFIX = f"{DAY_COLUMN}="
 _MANIFEST_FILE = "_manifest.json"
 _MARKER_FILE = "_COMMITTED"
 
@@ -42,10 +44,15 @@ def with_day(rows: DataFrame, time: Column | str) -> DataFrame:
     return rows.withColumn(DAY_COLUMN, F.to_date(time))
 
 
-def days_of(rows: DataFrame) -> list[str]:
-    """The distinct ``utc_day`` values as text. The calendar bounds their number."""
-    days = rows.select(DAY_COLUMN).distinct().select(F.col(DAY_COLUMN).cast("string"))
-    return sorted(day for (day,) in days.collect())
+def with_hour(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``utc_hour``, the hours from 1970 to a time, under which a table by hour files a row."""
+    return rows.withColumn(HOUR_COLUMN, F.floor(epoch_micros(F.col(time)) / micros(HOUR)))
+
+
+def periods_of(rows: DataFrame, period: str = DAY_COLUMN) -> list[str]:
+    """The distinct days or hours as text: one for each folder that the rows belong in."""
+    periods = rows.select(period).distinct().select(F.col(period).cast("string"))
+    return sorted(name for (name,) in periods.collect())
 
 
 def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -60,14 +67,14 @@ def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 class Table:
-    """Reads an output table of any kind."""
+    """Reads an output table of any kind. ``by`` is the day or hour column that files its rows."""
 
     def __init__(
-        self, spark: SparkSession, path: str, by_day: bool = False, file_format: str = "parquet"
+        self, spark: SparkSession, path: str, by: str | None = None, file_format: str = "parquet"
     ) -> None:
         self.spark = spark
         self.path = path
-        self._by_day = by_day
+        self._by = by
         self._format = file_format
         self._files = Files(spark, path)
 
@@ -75,9 +82,14 @@ class Table:
         """Whether any write has completed."""
         return self._newest() is not None
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows or, in a table by day, those of some days."""
-        return self._scan(lambda folder: days is None or _day(folder) in days)
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows or, in a table by day or hour, those of some such periods."""
+        wanted = None if periods is None else set(periods)
+        return self._scan(lambda folder: wanted is None or _period(folder) in wanted)
+
+    def ends_with(self, tag: str | None) -> bool:
+        """Whether the newest write has this tag."""
+        return bool(tag) and (self._newest() or "").endswith(f"-{tag}")
 
     def unused_folders(self) -> list[str]:
         """What replaced and unfinished writes left behind, for a retention job to clear."""
@@ -110,11 +122,11 @@ class Table:
 
     def _write(self, rows: DataFrame, tag: str | None, keep: _Keep) -> None:
         newest = self._newest()
-        if tag and newest and newest.endswith(f"-{tag}"):
-            return
         taken = [int(name.removeprefix(_COMMIT_PREFIX).split("-")[0]) for name in self._commits()]
         commit = f"{_COMMIT_PREFIX}{max(taken, default=0) + 1:08d}" + (f"-{tag}" if tag else "")
-        writer = rows.write.partitionBy(DAY_COLUMN) if self._by_day else rows.write
+        # There are so many hours that every task would otherwise write many tiny files.
+        placed = rows.hint("rebalance", HOUR_COLUMN) if self._by == HOUR_COLUMN else rows
+        writer = placed.write.partitionBy(self._by) if self._by else placed.write
         writer.save(f"{self.path}/{commit}", self._format, **_FORMAT_OPTIONS[self._format])
 
         old, new = self._manifest()["folders"] if newest else [], self._data_folders(commit)
@@ -123,19 +135,37 @@ class Table:
         self._files.create(f"{commit}/{_MARKER_FILE}")
 
     def _data_folders(self, commit: str) -> list[str]:
-        if not self._by_day:
+        if not self._by:
             return [commit]
         names = self._files.names(commit)
-        return [f"{commit}/{name}" for name in names if name.startswith(_DAY_PREFIX)]
+        return [f"{commit}/{name}" for name in names if name.startswith(f"{self._by}=")]
 
 
 class Log(Table):
-    """A table to which rows are only ever added, optionally in one folder per ``utc_day``."""
+    """A table that grows by the rows of each write."""
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows."""
+        if not self.ends_with(tag):
+            self.append_part(rows, tag)
+
+    def append_part(self, rows: DataFrame, tag: str | None) -> None:
+        """Add the rows even if others have been added under the tag."""
         self._write(rows, tag, keep=lambda old, new: old)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> DataFrame:
+        """Add the rows and return a scan of them. Only a key that is taken costs a rewrite."""
+        if not self.exists():
+            self.append(rows, tag)
+            return self.read_newest()
+        rows, stored = stage(rows), self.read()
+        if in_range_of(stored, rows, key[0]).join(rows, list(key), "semi").isEmpty():
+            self.append(rows, tag)
+        elif not self.ends_with(tag):
+            merged = rows.unionByName(stored.join(rows, list(key), "anti"))
+            self._write(merged, tag, keep=lambda old, new: [])
+        return rows
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not in the table yet, so that a rerun adds nothing."""
         self.append(self.unseen(rows, key))
@@ -151,43 +181,46 @@ class Log(Table):
         newest = self._newest()
         return self._scan(lambda folder: folder.partition("/")[0] == newest)
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that were added under a tag."""
+        return self._scan(lambda folder: folder.partition("/")[0].endswith(f"-{tag}"))
+
 
 class Snapshot(Table):
     """A table that every write replaces as a whole."""
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the table's content and return a scan of it."""
-        self._write(rows, tag, keep=lambda old, new: [])
+        if not self.ends_with(tag):
+            self._write(rows, tag, keep=lambda old, new: [])
         return self.read()
 
 
-class DailyTable(Table):
-    """A table of which a write replaces some days and leaves the files of all others alone."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, by_day=True)
+class PeriodTable(Table):
+    """A table of which a write replaces some days or hours and leaves all other files alone."""
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[str] = (), tag: str | None = None
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[str] = (), tag: str | None = None
     ) -> None:
-        """Replace the days that occur in the rows, and empty those of ``days`` that do not."""
+        """Replace the periods that occur in the rows, and empty those given that do not."""
 
-        def other_days(old: list[str], new: list[str]) -> list[str]:
-            replaced = {*days, *map(_day, new)}
-            return [folder for folder in old if _day(folder) not in replaced]
+        def others(old: list[str], new: list[str]) -> list[str]:
+            replaced = {*periods, *map(_period, new)}
+            return [folder for folder in old if _period(folder) not in replaced]
 
-        self._write(rows, tag, other_days)
+        if not self.ends_with(tag):
+            self._write(rows, tag, others)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """The rows together with all that is stored for their days, ready to be merged."""
+        """The rows together with all that is stored for their periods, ready to be merged."""
         if not self.exists():
             return rows
-        return rows.unionByName(self.read(days_of(rows)).select(rows.columns))
+        return rows.unionByName(self.read(periods_of(rows, self._by)).select(rows.columns))
 
-    def days(self) -> list[str]:
-        """The days that have rows."""
-        return sorted(map(_day, self._manifest()["folders"]))
+    def periods(self) -> list[str]:
+        """The periods that have rows."""
+        return sorted(map(_period, self._manifest()["folders"]))
 
 
-def _day(folder: str) -> str:
-    return folder.partition(_DAY_PREFIX)[2]
+def _period(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]

@@ -15,13 +15,14 @@ from gaugeline.functions.times import micros, micros_between
 from gaugeline.operators.points import breached_limit, breached_side, with_rules
 from gaugeline.sinks.output import Output
 from gaugeline.skew.lookup import lookup
-from gaugeline.skew.ranking import top_rows
+from gaugeline.skew.ranking import first_rows, top_rows
 from gaugeline.streaming.runner import for_each_batch
 from gaugeline.workspace import cached, stage
 
 QUIET_PERIOD = timedelta(hours=6)
 BREACHES_PER_PERIOD = 1_000
 
+_ALERT_KEY = ["received_at", "sensor_id"]
 _ARRIVAL_ORDER = ["received_at", *INPUT_ORDER]
 _DETAILS = ["value", "unit", "side", "limit_value"]
 
@@ -35,7 +36,8 @@ def stream_range_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each breach that comes at least ``quiet`` after its sensor's last alert.
 
-    The stream has to come in order of ``received_at``, ties in input order.
+    The stream has to come in order of ``received_at``. If a later micro-batch brings a breach that
+    arrived together with an alert but is before it in input order, it takes that alert's place.
     """
     alerts, waits = out.log("alerts"), out.snapshot("last_alerts")
 
@@ -43,15 +45,20 @@ def stream_range_alerts(
         ruled = with_rules(rows, unit_rules, "inner")
         sided = ruled.withColumns({"side": breached_side(), "limit_value": breached_limit()})
         breaches = sided.where("side IS NOT NULL").select("sensor_id", *_ARRIVAL_ORDER, *_DETAILS)
-        before = waits.read() if waits.exists() else None
-        alerts.append(raise_alerts(breaches, before, quiet), tag)
-
-        times = alerts.read_newest().select("sensor_id", F.col("received_at").alias("last_alert"))
-        times = times if before is None else times.unionByName(before)
-        waits.replace(times.groupBy("sensor_id").agg(F.max("last_alert").alias("last_alert")), tag)
+        if waits.exists():
+            before = waits.read()
+            times = before.select("sensor_id", F.col("received_at").alias("last_alert"))
+            raised = raise_alerts(breaches, times, quiet).unionByName(_displacing(breaches, before))
+        else:
+            raised = raise_alerts(breaches, None, quiet)
+            before = raised.select("sensor_id", *_ARRIVAL_ORDER).limit(0)
+        known = alerts.upsert(raised, _ALERT_KEY, tag).select(before.columns).union(before)
+        newest_first = [F.desc("received_at"), *INPUT_ORDER]
+        waits.replace(top_rows(known, ["sensor_id"], newest_first, 1, "rank").drop("rank"), tag)
 
     needed = ["sensor_id", *_ARRIVAL_ORDER, "observed_property", "unit", "value"]
-    return for_each_batch(readings.where(has_finite_value()).select(needed), out, alert, every)
+    finite = readings.where(has_finite_value()).select(needed)
+    return for_each_batch(finite, out, "alerts", alert, every)
 
 
 def raise_alerts(
@@ -86,6 +93,14 @@ def raise_alerts(
     return alerts.select(*INPUT_ORDER, "sensor_id", "received_at", *_DETAILS)
 
 
+def _displacing(breaches: DataFrame, last_alerts: DataFrame) -> DataFrame:
+    """The first breach of each sensor that ties with its last alert and should have been it."""
+    holders = last_alerts.select(*_ALERT_KEY, F.struct(*INPUT_ORDER).alias("holder"))
+    tied = lookup(breaches, holders, _ALERT_KEY, INPUT_ORDER, "inner")
+    earlier = tied.where(F.struct(*INPUT_ORDER) < F.col("holder")).drop("holder")
+    return first_rows(earlier, _ALERT_KEY, INPUT_ORDER)
+
+
 def _walk(timed: DataFrame, quiet: timedelta, per_period: int) -> DataFrame:
     """Per sensor: the ``alerts`` that are certain, and whether the walk ``has_stopped`` early."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.functions.times import floor_time
 from gaugeline.operators.observations import resolve_datastreams
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, in_range_of, periods_of, with_day
 from gaugeline.skew.lookup import lookup
 from gaugeline.streaming.first_seen import append_first_seen
 from gaugeline.streaming.runner import Current, for_each_batch
@@ -31,9 +32,10 @@ def stream_overdue_deliveries(
     """Keep ``overdue``: the deliverable readings without an ok attempt by their ``deadline``.
 
     A reading is in the table from its arrival until a timely confirmation is seen, so either
-    stream may run ahead. While they run, rows whose deadline lies ahead are merely waiting.
+    stream may run ahead. While they run, rows whose deadline lies ahead are merely waiting. A
+    micro-batch judges again only the readings that it brings or has an attempt for.
     """
-    overdue, ledger = out.daily("overdue"), out.log("attempts_seen", by_day=True)
+    overdue, ledger = out.daily("overdue"), out.log("attempts_by_arrival", DAY_COLUMN)
     arrivals = with_day(readings.where(has_finite_value()), "received_at").select(
         *INPUT_ORDER, "sensor_id", (F.col("received_at") + patience).alias("deadline"), DAY_COLUMN
     )
@@ -52,19 +54,28 @@ def stream_overdue_deliveries(
         ledger.append(events.where("response_id IS NOT NULL").select(tries.columns), tag)
         arrived = events.where("response_id IS NULL")
         waiting = stage(resolve_datastreams(arrived, registry(), "semi").select(arrivals.columns))
-        days = days_of(waiting.select(DAY_COLUMN).union(ledger.read_newest().select(DAY_COLUMN)))
+        keys = [*INPUT_ORDER, DAY_COLUMN]
+        touched = waiting.select(keys).union(ledger.read_newest().select(keys))
+        days, untouched = periods_of(touched), []
         if overdue.exists():
-            waiting = waiting.unionByName(overdue.read(days).select(arrivals.columns))
-        overdue.replace_days(_unconfirmed(waiting, ledger.read(days), patience), days, tag)
+            stored = overdue.read(days)
+            untouched.append(stored.join(touched, keys, "anti"))
+            again = stored.join(touched, keys, "semi").select(arrivals.columns)
+            waiting = stage(waiting.unionByName(again))
+        known = in_range_of(ledger.read(days), waiting, "batch_id")
+        judged = reduce(DataFrame.unionByName, untouched, _unconfirmed(waiting, known, patience))
+        overdue.replace_periods(judged, days, tag)
 
-    return for_each_batch(arrivals.unionByName(tries, allowMissingColumns=True), out, settle, every)
+    events = arrivals.unionByName(tries, allowMissingColumns=True)
+    return for_each_batch(events, out, "overdue", settle, every)
 
 
 def _unconfirmed(waiting: DataFrame, tries: DataFrame, patience: timedelta) -> DataFrame:
     deadlines = waiting.select(*INPUT_ORDER, "deadline")
     timely = (
-        lookup(tries.drop(DAY_COLUMN).distinct(), deadlines, INPUT_ORDER, ["response_id"], "inner")
+        lookup(tries.drop(DAY_COLUMN), deadlines, INPUT_ORDER, ["response_id"], "inner")
         .where(F.col("sent_at").between(F.col("deadline") - patience, F.col("deadline")))
+        .distinct()
         .groupBy(*INPUT_ORDER)
         .agg(F.count("*").alias("failed_attempts"), F.bool_or("ok").alias("is_confirmed"))
     )
@@ -79,7 +90,7 @@ def stream_delivery_health(
     width: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
     """Keep ``health``: the failures and latency of the posts in each window of this width."""
-    health, ledger = out.daily("health"), out.log("attempts_seen", by_day=True)
+    health, ledger = out.daily("health"), out.log("attempts_seen", HOUR_COLUMN)
     status = F.col("status_code")
     counts = {
         "attempts": F.count("*"),
@@ -102,7 +113,7 @@ def stream_delivery_health(
         parts = health.with_stored(with_day(added, "window_start"))
         totals = parts.groupBy("window_start", DAY_COLUMN)
         merged = totals.agg(*[F.sum(name).alias(name) for name in counts])
-        health.replace_days(merged.withColumns(rates), tag=tag)
+        health.replace_periods(merged.withColumns(rates), tag=tag)
 
     needed = attempts.select("response_id", "sent_at", "status_code", "latency_ms")
-    return for_each_batch(needed, out, add, every)
+    return for_each_batch(needed, out, "health", add, every)

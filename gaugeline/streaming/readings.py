@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value, instant, quality, thing_name
-from gaugeline.functions.times import HOUR, epoch_micros, seconds_between
+from gaugeline.functions.times import HOUR, seconds_between
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import with_day
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, with_day
 from gaugeline.skew.series import Fold, Series
 from gaugeline.streaming.first_seen import append_first_seen
-from gaugeline.streaming.runner import for_each_batch, for_each_update, to_files
+from gaugeline.streaming.runner import for_each_batch, for_each_update
 
 # Readings that agree in these are one measurement.
 MEASUREMENT = ["sensor_id", "instant", "unit", "value", "quality"]
 
+_WINDOW_SERIES = ["thing_name", "observed_property", "unit"]
+
 
 def stream_drop_repeats(
     readings: DataFrame, out: Output, every: str | None = None
@@ -26,28 +29,10 @@ def stream_drop_repeats(
     """Append each distinct measurement to ``measurements`` once. A correction is a new one."""
 
     def append(rows: DataFrame, tag: str) -> None:
-        append_first_seen(out.log("measurements", by_day=True), rows, MEASUREMENT, "instant", tag)
-
-    return for_each_batch(_measurements(readings).select(MEASUREMENT), out, append, every)
+        append_first_seen(out.log("measurements", HOUR_COLUMN), rows, MEASUREMENT, "instant", tag)
 
-
-def stream_drop_recent_repeats(
-    readings: DataFrame, out: Output, horizon: str, every: str | None = None
-) -> StreamingQuery:
-    """Append to ``measurements.parquet`` what has not arrived before within the ``horizon``.
-
-    This suits short intervals, since a micro-batch looks up only its own rows. In return a repeat
-    that comes later gets through, all copies of a measurement pass through one task, and the stream
-    has to come in order of ``received_at``.
-    """
-    arrival = F.timestamp_micros(epoch_micros(F.col("received_at")))
-    distinct = (
-        _measurements(readings)
-        .select(*MEASUREMENT, arrival.alias("arrival"))
-        .withWatermark("arrival", horizon)
-        .dropDuplicatesWithinWatermark(MEASUREMENT)
-    )
-    return to_files(distinct.drop("arrival"), out, "measurements", every)
+    measurements = _measurements(readings).select(MEASUREMENT)
+    return for_each_batch(measurements, out, "measurements", append, every)
 
 
 def stream_window_stats(
@@ -57,32 +42,38 @@ def stream_window_stats(
     length: str = "3 hours",
     slide: str = "1 hour",
 ) -> StreamingQuery:
-    """Keep ``windows``: sliding statistics of the finite values by asset, property and unit."""
-    windows = out.daily("windows")
-    series = ["thing_name", "observed_property", "unit"]
+    """Keep ``windows``: sliding statistics of the finite values by asset, property and unit.
+
+    A micro-batch appends its own share of each window and reads nothing, however late its readings
+    are. ``current_windows`` adds the shares up.
+    """
     values = readings.where(has_finite_value()).select(
-        thing_name().alias("thing_name"), *series[1:], instant().alias("instant"), "value"
+        thing_name().alias("thing_name"), *_WINDOW_SERIES[1:], instant().alias("instant"), "value"
     )
 
     def add(rows: DataFrame, tag: str) -> None:
         window_start = F.window("instant", length, slide).start.alias("window_start")
-        fresh = rows.groupBy(*series, window_start).agg(
+        fresh = rows.groupBy(*_WINDOW_SERIES, window_start).agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
         )
-        parts = windows.with_stored(with_day(fresh, "window_start"))
-        total = F.sum(F.col("mean_value") * F.col("readings"))
-        merged = parts.groupBy(*series, "window_start").agg(
-            F.sum("readings").alias("readings"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            (total / F.sum("readings")).alias("mean_value"),
-        )
-        windows.replace_days(with_day(merged, "window_start"), tag=tag)
+        out.log("windows", DAY_COLUMN).append(with_day(fresh, "window_start"), tag)
 
-    return for_each_batch(values, out, add, every)
+    return for_each_batch(values, out, "windows", add, every)
+
+
+def current_windows(out: Output, days: Collection[str] | None = None) -> DataFrame:
+    """The statistics of each window so far, or of those that start on some days."""
+    total = F.sum(F.col("mean_value") * F.col("readings"))
+    shares = out.log("windows").read(days)
+    return shares.groupBy(*_WINDOW_SERIES, "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (total / F.sum("readings")).alias("mean_value"),
+    )
 
 
 def stream_sensor_state(
@@ -113,7 +104,7 @@ def stream_sensor_state(
         is_silent = F.col("last_received_at") < now - silent_after
         state.replace(rows.withColumn("silent", is_silent), tag)
 
-    return for_each_update(sensors, out, upsert, every)
+    return for_each_update(sensors, out, "sensor_state", upsert, every)
 
 
 def stream_late_readings(
@@ -137,11 +128,11 @@ def stream_late_readings(
         out.log("late_readings").append(_late_readings(timeline, late_after), tag)
         marks.replace(_high_water_marks(timeline), tag)
 
-    return for_each_batch(readings, out, check, every)
+    return for_each_batch(readings, out, "late_readings", check, every)
 
 
 def _measurements(readings: DataFrame) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, which the state store would take for another key.
+    # Adding zero turns -0.0 into 0.0, so that both are stored alike.
     return readings.where(has_finite_value()).withColumns(
         {"instant": instant(), "value": F.col("value") + 0.0, "quality": quality()}
     )

@@ -13,16 +13,17 @@ from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import floor_time
 from gaugeline.jobs.delivery import ATTEMPTS
 from gaugeline.jobs.screening import screen
-from gaugeline.operators import validation
+from gaugeline.operators import routing, validation
 from gaugeline.operators.observations import preview_observations, unmapped_readings
-from gaugeline.operators.registry import with_datastreams_at_arrival
+from gaugeline.operators.registry import assignments, with_datastreams_at_arrival
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import ObservationPoster
-from gaugeline.sinks.tables import DAY_COLUMN, days_of, with_day
+from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, POSTED_COLUMNS, ObservationPoster
+from gaugeline.sinks.tables import DAY_COLUMN, Log, periods_of, with_day
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import spread_envelopes
 from gaugeline.streaming.runner import Current, Handler, for_each_batch, to_files
+from gaugeline.workspace import stage
 
 SESSION_GAP = timedelta(minutes=90)
 
@@ -34,7 +35,7 @@ def stream_preview(envelopes: DataFrame, out: Output, every: str | None = None)
         flat = preview_observations(readings).select("*", "parameters.*")
         out.log("observations").append(flat.drop("parameters", DAY_COLUMN), tag)
 
-    return _for_accepted_readings(envelopes, out, append, every)
+    return _for_accepted_readings(envelopes, out, "preview", append, every)
 
 
 def stream_land_readings(
@@ -64,18 +65,35 @@ def stream_ingest(
 
     Every accepted reading gets a row in ``delivery_log``, posted or not. Mappings are taken as of
     ``received_at``, so a backlog that is worked off later is delivered as it would have been live.
+    Without a server, or while no sensor is registered at all, nothing is sent and each request
+    gets a document in ``push_dry_runs``.
     """
-    poster = ObservationPoster(out.log(ATTEMPTS), settings, transport)
+    attempts = out.log(ATTEMPTS)
+    poster = settings.base and ObservationPoster(attempts, settings, transport)
+    assigned = _parsed_once(entity_responses, out.log("assignments"))
 
-    def deliver(readings: DataFrame, tag: str) -> None:
-        resolved = with_datastreams_at_arrival(readings, registry(), entity_responses())
-        poster.post(resolved.where("datastream_id IS NOT NULL"), tag=tag)
-        posted = poster.log.read_newest().select(*INPUT_ORDER, "datastream_id", "status_code")
-        log = readings.select(*INPUT_ORDER, "sensor_id", phenomenon_time().alias("phenomenon_time"))
-        log = log.join(posted, INPUT_ORDER, "left").withColumn("ok", is_ok())
-        out.log("delivery_log").append(log, tag)
+    def deliver(requests: DataFrame, tag: str) -> None:
+        checked = screen(spread_envelopes(requests), out, tag)
+        mappings = [registry(), assigned()]
+        has_datastreams = not all(table.isEmpty() for table in mappings)
+        if not (poster and has_datastreams):
+            batches = validation.reject_invalid_batches(checked)
+            configured = routing.with_fixed_settings(batches, settings, has_datastreams)
+            dry_runs = routing.dry_run(configured, settings, routing.PUSH)
+            out.log("push_dry_runs", file_format="json").append(dry_runs, tag)
+
+        readings = validation.accepted_readings(checked)
+        if attempts.ends_with(tag):
+            readings = readings.join(attempts.read_tagged(tag), INPUT_ORDER, "anti")
+        outbox = stage(with_datastreams_at_arrival(readings, *mappings).select(POSTED_COLUMNS))
+        out.log(delivery_log_name(settings)).append(_outcomes(outbox, poster, tag), tag)
+
+    return for_each_batch(envelopes, out, "ingest" if poster else "dry_run", deliver, every)
 
-    return _for_accepted_readings(envelopes, out, deliver, every)
+
+def delivery_log_name(settings: Settings) -> str:
+    """An ingest without a server keeps its own log and progress, so going live later posts all."""
+    return "delivery_log" if settings.base else "dry_run_log"
 
 
 def stream_discover_sensors(
@@ -98,7 +116,7 @@ def stream_discover_sensors(
         )
         queue.replace(sensors.select("sensor_id", "first.*", "waiting"), tag)
 
-    return _for_accepted_readings(envelopes, out, enqueue, every)
+    return _for_accepted_readings(envelopes, out, "discovery", enqueue, every)
 
 
 def stream_bridge_sessions(
@@ -122,22 +140,53 @@ def stream_bridge_sessions(
         periods = _combine_periods(single.withColumn("group", floor_time(F.col("started_at"), gap)))
         days = []
         if sessions.exists():
-            reached = days_of(with_day(requests, F.col("received_at") - gap))
-            days = [day for day in sessions.days() if reached and day >= reached[0]]
+            reached = periods_of(with_day(requests, F.col("received_at") - gap))
+            days = [day for day in sessions.periods() if reached and day >= reached[0]]
             periods = periods.unionByName(sessions.read(days).drop(DAY_COLUMN))
-        sessions.replace_days(with_day(_join_periods(periods, gap), "ended_at"), days, tag)
+        sessions.replace_periods(with_day(_join_periods(periods, gap), "ended_at"), days, tag)
+
+    return for_each_batch(envelopes, out, "sessions", extend, every)
+
 
-    return for_each_batch(envelopes, out, extend, every)
+def _parsed_once(entity_responses: Current, parsed: Log) -> Current:
+    """The ids that registrations have assigned, parsing only the answers that are new."""
+    files_seen: set[str] = set()
+
+    def current() -> DataFrame:
+        responses = entity_responses()
+        files = set(responses.inputFiles())
+        if not files or files - files_seen:
+            parsed.append(assignments(parsed.unseen(responses, ["response_id"])))
+            files_seen.update(files)
+        return parsed.read()
+
+    return current
+
+
+def _outcomes(outbox: DataFrame, poster: ObservationPoster | None, tag: str) -> DataFrame:
+    """Post what can be posted, and give a row for each reading of the micro-batch."""
+    is_due = F.isnotnull("datastream_id") & F.lit(poster is not None)
+    log = outbox.where(~is_due).select(
+        *INPUT_ORDER,
+        "sensor_id",
+        phenomenon_time().alias("phenomenon_time"),
+        "datastream_id",
+        F.lit(None).cast("int").alias("status_code"),
+    )
+    if poster:
+        poster.drain(outbox.where(is_due), PER_REQUEST_AND_SENSOR, tag)
+        log = log.union(poster.log.read_tagged(tag).select(log.columns))
+    return log.withColumn("ok", is_ok())
 
 
 def _for_accepted_readings(
-    envelopes: DataFrame, out: Output, handle: Handler, every: str | None
+    envelopes: DataFrame, out: Output, name: str, handle: Handler, every: str | None
 ) -> StreamingQuery:
     def handle_requests(requests: DataFrame, tag: str) -> None:
         checked = screen(spread_envelopes(requests), out, tag)
         handle(validation.accepted_readings(checked), tag)
 
-    return for_each_batch(envelopes, out, handle_requests, every)
+    return for_each_batch(envelopes, out, name, handle_requests, every)
 
 
 def _join_periods(periods: DataFrame, gap: timedelta) -> DataFrame:

@@ -21,20 +21,28 @@ Current = Callable[[], DataFrame]
 
 
 def for_each_batch(
-    stream: DataFrame, out: Output, handle: Handler, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    out: Output,
+    name: str,
+    handle: Handler,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``handle`` on the rows of each micro-batch."""
+    """Run ``handle`` on the rows of each micro-batch.
+
+    The checkpoint and the tags carry the stream's ``name``, so streams can share an output folder.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         with staging_scope():
-            handle(rows, f"batch{number}")
+            handle(rows, f"{name}_{number}")
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode)
-    return _start(writer, f"{out.folder}/_checkpoint", every)
+    return _start(writer, f"{out.folder}/_checkpoint_{name}", every)
 
 
 def for_each_update(
-    aggregates: DataFrame, out: Output, handle: Handler, every: str | None
+    aggregates: DataFrame, out: Output, name: str, handle: Handler, every: str | None
 ) -> StreamingQuery:
     """Run ``handle`` on the rows of a streaming aggregation that each micro-batch changed."""
 
@@ -42,7 +50,7 @@ def for_each_update(
     def handle_staged(rows: DataFrame, tag: str) -> None:
         handle(stage(rows), tag)
 
-    return for_each_batch(aggregates, out, handle_staged, every, "update")
+    return for_each_batch(aggregates, out, name, handle_staged, every, "update")
 
 
 def to_files(stream: DataFrame, out: Output, table: str, every: str | None) -> StreamingQuery:

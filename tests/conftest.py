@@ -1,18 +1,16 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
-import os
-
 import pytest
 
 from gaugeline.session import build_session
 from gaugeline.sinks.output import Output
 from tests.support.awkward import awkward_tables
-from tests.support.rows import write_tables
+from tests.support.rows import find_sample_folder, write_tables
 from tests.support.servers import Recorder
 from tests.support.sessions import FORCED_SKEW, session_settings
 
 # Code that sees a few rows never repays the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -Xmn2g -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -Xmn384m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.codegen.cache.maxEntries": 5_000,
         "spark.default.parallelism": 2,
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": False,
     }
@@ -51,7 +50,7 @@ def server(tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return find_sample_folder() or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+from gaugeline.sinks.rehearsal import SETTINGS
 from tests.support.rows import ABSENT, at, element, envelope, mappings, reading, rule
 
 SENSORS = {
@@ -173,7 +174,7 @@ def _connector_settings(draw):
             "bridge_id": draw.choice([1, 1, 1, 2, 3, 9]),
             "deployed_at": at(60 * draw.randint(1, 20)),
             "connector_name": draw.choice([None, "", "north link"]),
-            "base_url": draw.choice([None, "", "//", " ", "http://a/v1//"] + ["http://b"] * 4),
+            "base_url": draw.choice([None, "", "//", " ", "http://a/v1//"] + [SETTINGS.base] * 4),
             "datastream_map": draw.choice([f" {datastream_map()}\n"] * 10 + MAPS),
         }
         for config_id in range(60)

@@ -1,6 +1,7 @@
 """Build small input tables. All sensors, stations and values here are made up for the tests."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -101,3 +102,9 @@ def write_tables(folder, **tables):
     for table in BY_TABLE:
         add_file(folder, table, tables.get(table, []))
     return str(folder)
+
+
+def find_sample_folder():
+    """The folder of the sample tables, or None if the environment names none."""
+    samples = os.environ.get("TEST_DATA_DIR")
+    return samples and os.path.join(samples, "sf0.01")

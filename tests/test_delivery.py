@@ -1,17 +1,21 @@
 """What the delivery jobs send, in which order, and what they send again."""
 
 import json
+from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.jobs import delivery
 from gaugeline.operators import delivery_reports, server_health
 from gaugeline.plans.catalogue import PLANS
 from gaugeline.plans.sql import statements
 from gaugeline.settings import Settings
-from gaugeline.sinks import rehearsal
+from gaugeline.sinks import outbox, rehearsal
 from gaugeline.sinks.pacing import Pacing
+from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, PER_SENSOR
 from gaugeline.sinks.transport import Answer
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import crash_at_commit
@@ -86,6 +90,57 @@ def test_waves_change_no_result(spark, awkward_folder, out, name):
     assert attempts.read_newest().count() < attempts.read().count()
 
 
+def test_a_long_backlog_gets_as_many_full_waves_as_it_needs(spark):
+    readings = numbered_readings(spark, "a" * 141)
+    waves = list(outbox.in_lanes(readings, PER_SENSOR, connections=2, wave_rows=2))
+    assert len(waves) == 71
+    assert [tuples(waves[n], "value") for n in (0, 69, 70)] == [
+        [(0,), (1,)], [(138,), (139,)], [(140,)]
+    ]
+
+
+def test_a_heavy_sensor_has_its_own_lane_and_holds_no_other_back(spark):
+    readings = numbered_readings(spark, "aaaaaaabcd" * 5)
+    first, *later = outbox.in_lanes(readings, PER_SENSOR, connections=2, wave_rows=15)
+    lanes = first.selectExpr("spark_partition_id()", "sensor_id = 'a'")
+    assert Counter(tuples(lanes)) == {(0, True): 15, (1, False): 15}
+    assert [wave.where("sensor_id = 'a'").count() for wave in later] == [15, 5]
+
+
+def test_a_very_large_request_keeps_the_order_of_each_sensor(spark, registry, out):
+    rows = [reading(1, pos, "abc"[pos % 3]) for pos in range(25_000)]
+    readings = frame(spark, "readings", rows)
+    delivery.push_observations(readings, registry, out, LIVE, accepting, PER_REQUEST_AND_SENSOR)
+    posts = tuples(out.log(delivery.ATTEMPTS).read(), "sensor_id", "sent_at", "response_id", "pos")
+    assert [pos for *_, pos in posts] == sorted(range(25_000), key=lambda pos: pos % 3)
+
+
+def test_a_push_resolves_its_readings_in_one_pass(spark, registry, out, server):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    readings = numbered_readings(spark, "abxab")
+    settings = replace(LIVE, wave_rows=1)
+    delivery.push_observations(
+        readings.mapInArrow(counted, readings.schema), registry, out, settings, server
+    )
+    assert passes.value == 5
+
+
+def test_the_delivery_log_keeps_the_readings_of_earlier_runs(spark, registry, out, server):
+    readings = numbered_readings(spark, "axaaaa")
+    for batch_id in (0, 1, 1):
+        batch = readings.where(f"batch_id = {batch_id}")
+        log = delivery.push_observations(batch, registry, out, LIVE, server)
+        assert tuples(log, "batch_id") == [(batch_id,)] * 3
+    stored = out.log("delivery_log").read().groupBy("outcome").count()
+    assert tuples(stored) == [("sent", 5), ("unmapped", 1)]
+
+
 def test_a_rerun_posts_only_what_has_become_deliverable(spark, registry, out, server):
     readings = numbered_readings(spark, "axa")
     first = delivery.push_observations(readings, registry, out, LIVE, server)
@@ -175,6 +230,32 @@ def test_retries_end_at_a_success_a_refusal_or_the_last_round(spark, registry, o
     assert tuples(out.snapshot("dead_letters").read(), "value") == [(1,), (2,), (3,)]
 
 
+def test_retries_stop_when_nothing_is_left(spark, registry, out, server):
+    readings, earlier = numbered_readings(spark, "a"), earlier_log(spark, {0: [503]})
+    for _ in range(2):
+        delivery.retry_failed_deliveries(readings, registry, earlier, out, LIVE, server)
+    assert len(list(Path(out.folder, delivery.ATTEMPTS).glob("commit=*"))) == 1
+
+
+def test_the_rate_is_reached_with_far_more_connections_than_cores(spark, registry, out, server):
+    readings, settings = numbered_readings(spark, "a" * 400), replace(LIVE, connections=80)
+    delivery.paced_delivery(readings, registry, out, settings, server, Pacing(200))
+    # The high bits of a response id tell the task that made the post.
+    lanes = out.log(delivery.ATTEMPTS).read().groupBy(F.shiftright("response_id", 33))
+    spans = tuples(lanes.agg((F.max("sent_at") - F.min("sent_at")).alias("span")), "span")
+    assert len(spans) == spark.sparkContext.defaultParallelism
+    assert all(span.total_seconds() < 6 for (span,) in spans)
+
+
+def test_a_slowdown_carries_into_the_next_wave(spark, registry, out):
+    def overloaded_once(url, body, headers, timeout):
+        return Answer(429 if '"result":1.0' in body and "Retry-Attempt" not in headers else 201)
+
+    readings, settings = numbered_readings(spark, "aaa"), replace(LIVE, connections=1, wave_rows=2)
+    delivery.paced_delivery(readings, registry, out, settings, overloaded_once, Pacing(1000))
+    assert tuples(out.log(delivery.ATTEMPTS).read_newest(), "pace") == [(pytest.approx(0.54),)]
+
+
 def test_all_connections_together_keep_to_the_rate_limit(spark, registry, out, server):
     readings = numbered_readings(spark, "a" * 180)
     outcomes = delivery.paced_delivery(readings, registry, out, LIVE, server, Pacing(90))

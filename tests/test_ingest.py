@@ -13,6 +13,7 @@ from tests.support.rows import at, element, envelope, frame, mappings
 from tests.support.servers import answering
 
 LIVE = Settings(base_url="http://store.test/v1//")
+ENDPOINT = "http://store.test/v1/Observations"
 PUMP = {
     "sensor_id": "rpm", "sensor_name": "Tacho", "observed_property": "pump_speed", "unit": "rpm"
 }
@@ -106,13 +107,15 @@ def test_a_delivery_goes_on_after_failures_and_counts_them_as_sent(spark, envelo
     known = registry(spark, inlet="1", outlet="", main="3", rpm="42")
     answers = ingest.ingest_and_deliver(envelopes, known, out, LIVE, server)
     assert tuples(answers.drop("results")) == [
-        (1, "live", 3, 2, 1), (2, "live", 0, 0, 0), (3, "rejected", 0, 0, 0)
+        (1, "live", 3, 2, 1, ENDPOINT),
+        (2, "live", 0, 0, 0, ENDPOINT),
+        (3, "rejected", 0, 0, 0, None),
     ]
     results = records(answers.where("batch_id = 1"))[0]["results"]
     assert [result["status_code"] for result in results] == [500, None, 201, 201]
-    assert server.results() == [1.82, 24.6, 1450]
-    assert server.requests()[2]["url"] == "http://store.test/v1/Observations"
-    assert server.bodies()[2] == {
+    assert sorted(server.results()) == [1.82, 24.6, 1450]
+    assert {request["url"] for request in server.requests()} == {ENDPOINT}
+    assert server.bodies()[server.results().index(1450)] == {
         **MEASUREMENT, "Datastream": {"@iot.id": "42"}, "parameters": PUMP
     }
     assert out.snapshot("delivery_log").read().count() == 4
@@ -126,7 +129,7 @@ def test_a_delivery_that_cannot_go_live_is_a_dry_run(
     spark, envelopes, out, server, settings, ids, reason, inner_mode
 ):
     answers = ingest.ingest_and_deliver(envelopes, registry(spark, **ids), out, settings, server)
-    assert tuples(answers.where("batch_id = 1")) == [(1, "preview", 0, 0, 0, [])]
+    assert tuples(answers.where("batch_id = 1")) == [(1, "preview", 0, 0, 0, [], None)]
     dry_run = documents(out, "push_dry_runs")[1]
     assert (dry_run["message"], dry_run["preview"]["mode"]) == (MESSAGES[reason], inner_mode)
     assert server.requests() == []
@@ -134,7 +137,7 @@ def test_a_delivery_that_cannot_go_live_is_a_dry_run(
 
 def test_a_registry_of_blank_ids_is_live_but_sends_nothing(spark, envelopes, out, server):
     answers = ingest.ingest_and_deliver(envelopes, registry(spark, rpm=""), out, LIVE, server)
-    assert tuples(answers.where("batch_id = 1").drop("results")) == [(1, "live", 0, 0, 4)]
+    assert tuples(answers.where("batch_id = 1").drop("results")) == [(1, "live", 0, 0, 4, ENDPOINT)]
     assert server.requests() == []
 
 

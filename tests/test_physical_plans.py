@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from gaugeline.operators import documents, observations, validation
-from gaugeline.plans.catalogue import PLANS
+from gaugeline.operators import documents, observations, routing, validation
+from gaugeline.plans.catalogue import REHEARSED_PLANS as PLANS
 from gaugeline.settings import Settings
 from gaugeline.skew.series import Series
 from gaugeline.sources.tables import Tables
@@ -46,7 +46,6 @@ def test_requests_are_parsed_once_and_previewed_without_a_shuffle(spark, awkward
         "range_excursions",
         "sampling_gaps",
         "resample_series",
-        "latest_observations",
         "pump_operating_points",
         "daily_pumped_volume",
         "pump_runs",
@@ -60,6 +59,23 @@ def test_a_time_series_query_shuffles_once_and_reads_no_names(
     assert not re.search("sensor_name|thing_name|Python|Cartesian|NestedLoop", plan)
 
 
+def test_only_the_newest_readings_are_shuffled_even_without_a_broadcast(
+    spark, awkward_folder, explained, forced_skew
+):
+    plan = explained(PLANS["latest_observations"](spark, awkward_folder))
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert nodes.index("WindowGroupLimit") < nodes.index("Exchange")
+    assert not re.search("sensor_name|thing_name|Python|Cartesian|NestedLoop", plan)
+
+
+def test_routing_moves_no_readings(spark, awkward_folder, explained):
+    tables = Tables(spark, awkward_folder)
+    batches = validation.reject_invalid_batches(stage(validation.check_envelopes(tables.envelopes)))
+    plan = explained(routing.settings_in_force(batches, tables.connector_settings, Settings()))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    assert shuffled and not any("readings#" in columns for columns in shuffled)
+
+
 def test_the_registry_is_filtered_in_its_scan_and_broadcast_only_when_small(
     spark, awkward_folder, explained
 ):

@@ -1,6 +1,8 @@
 """What the registration jobs create, and what they do not create twice."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -50,6 +52,31 @@ def test_the_last_reading_decides_which_duplicate_is_remembered(readings, regist
     )
 
 
+def test_a_stop_in_the_middle_repeats_one_wave_at_most(readings, registry, out, server):
+    arguments = (readings, registry, out, replace(LIVE, wave_rows=1), server)
+    with crash_at_commit(registration.RESPONSES, committed=True):
+        registration.register_batches(*arguments)
+    with crash_at_commit(registration.RESPONSES, committed=False):
+        registration.register_batches(*arguments)
+    results = tuples(registration.register_batches(*arguments), "batch_id", "pos", "datastream_id")
+    assert len(server.requests()) == 2 + 2 + 5 + 5 + LIVE.connections
+    assert dict(tuples(out.snapshot("registry").read()))["a"] == results[-1][-1]
+
+
+def test_without_a_server_the_requests_are_only_planned(readings, registry, out, server):
+    def planned():
+        return Counter(row.kind for row in out.snapshot("planned_requests").read().collect())
+
+    batches = registration.register_batches(readings, registry, out, Settings(), server)
+    assert tuples(batches, "datastream_id", "status_code", "ok") == [(None, None, False)] * 5
+    assert planned() == {"Thing": 2, "ObservedProperty": 2, "Sensor": 5, "Datastream": 5}
+    sensors = registration.register_new_sensors(readings, registry, out, Settings(), server)
+    actions = dict(tuples(sensors, "sensor_id", "action"))
+    assert actions == {"a": "preview", "blank": "preview", "known": "kept"}
+    assert planned() == {"Thing": 1, "ObservedProperty": 1, "Sensor": 2, "Datastream": 2}
+    assert server.requests() == [] and tuples(out.snapshot("registry").read()) == tuples(registry)
+
+
 def test_a_datastream_is_posted_with_a_null_for_a_parent_that_failed(
     readings, registry, out, server
 ):
@@ -92,9 +119,9 @@ def test_onboarding_after_a_crash_creates_and_posts_nothing_twice(
     assert kinds[4:] == ["Datastreams"] * 2 + ["Observations"] * 3
 
 
-def test_registering_needs_a_server(readings, registry, out, server):
+def test_a_job_without_a_preview_needs_a_server(readings, registry, out, server):
     with pytest.raises(ValueError, match="base_url"):
-        registration.register_new_sensors(readings, registry, out, Settings(), server)
+        delivery.deliver_in_bulk(readings, registry, out, Settings(), server)
 
 
 def test_merging_the_same_answers_again_changes_no_id(spark, awkward_folder):

@@ -53,9 +53,9 @@ def test_a_log_ignores_unfinished_writes_and_replayed_tags(spark, out):
 
 def test_days_are_replaced_emptied_and_read_one_by_one(spark, out):
     table = out.daily("table")
-    table.replace_days(by_day(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    table.replace_periods(by_day(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
     monday_files = table.read([str(MONDAY)]).inputFiles()
-    table.replace_days(by_day(spark, (TUESDAY, 20)), days=[str(TUESDAY), str(WEDNESDAY)])
+    table.replace_periods(by_day(spark, (TUESDAY, 20)), [str(TUESDAY), str(WEDNESDAY)])
     assert tuples(table.read()) == [(MONDAY, 1), (TUESDAY, 20)]
     assert tuples(table.read([str(TUESDAY), "1999-01-01"])) == [(TUESDAY, 20)]
     assert table.read([]).collect() == []
@@ -64,12 +64,12 @@ def test_days_are_replaced_emptied_and_read_one_by_one(spark, out):
 
 def test_a_write_is_unused_once_all_of_its_days_are_replaced(spark, out):
     table = out.daily("table")
-    table.replace_days(by_day(spark, (MONDAY, 1), (TUESDAY, 2)))
-    table.replace_days(by_day(spark, (TUESDAY, 20)))
+    table.replace_periods(by_day(spark, (MONDAY, 1), (TUESDAY, 2)))
+    table.replace_periods(by_day(spark, (TUESDAY, 20)))
     assert table.unused_folders() == []
-    table.replace_days(by_day(spark, (MONDAY, 10)))
+    table.replace_periods(by_day(spark, (MONDAY, 10)))
     with crash_at_commit("table", committed=False):
-        table.replace_days(by_day(spark, (MONDAY, 100)))
+        table.replace_periods(by_day(spark, (MONDAY, 100)))
     assert table.unused_folders() == [f"{table.path}/commit=00000001"]
 
 

@@ -32,9 +32,11 @@ def arriving(spark, batch_id, values):
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, archive, out):
-    envelopes, table = arriving(spark, 1, {180: 20, 200: 30}), out.daily("observations")
+    envelopes, table = arriving(spark, 1, {180: 20, 200: 30}), out.hourly("observations")
     store.merge_observation_store(archive, arriving(spark, 0, {}), out)
-    untouched_files = table.read([FIRST_DAY]).inputFiles()
+    # The last of these hours is on the day of the corrections.
+    other_hours = table.periods()[::2]
+    untouched_files = sorted(table.read(other_hours).inputFiles())
     with crash_at_commit("observations", committed=False):
         store.merge_observation_store(archive, envelopes, out)
     assert tuples(table.read(), "value") == [(1,), (2,), (4,), (8,)]
@@ -44,7 +46,8 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, archive, out):
     assert tuples(merged, "value", "action") == actions
     again = store.merge_observation_store(archive, envelopes, out)
     assert tuples(again.drop("action")) == tuples(merged.drop("action"))
-    assert table.read([FIRST_DAY]).inputFiles() == untouched_files
+    assert tuples(table.read(other_hours), "value") == [(1,), (8,)]
+    assert sorted(table.read(other_hours).inputFiles()) == untouched_files
 
 
 def test_refreshes_build_on_each_other_and_leave_other_hours_alone(spark, archive, out):

@@ -1,12 +1,14 @@
 """A stream's result does not depend on how it is cut, nor on stops and crashes."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from gaugeline.plans.catalogue import PLANS
+from gaugeline.plans import streams
+from gaugeline.plans.catalogue import REHEARSED_PLANS as PLANS
 from gaugeline.plans.sql import statements
 from gaugeline.settings import Settings
 from gaugeline.sources.tables import FILES_PER_TRIGGER_SETTING, Tables
@@ -15,9 +17,20 @@ from gaugeline.workspace import CHECKPOINT_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import crash_at_commit
-from tests.support.rows import add_file, at, element, envelope, reading, rule, write_tables
+from tests.support.rows import (
+    add_file,
+    at,
+    element,
+    envelope,
+    mappings,
+    reading,
+    rule,
+    write_tables,
+)
 from tests.support.sessions import session_settings
 
+LIVE = Settings(base_url="http://store.test/v1")
+
 # Each plan with the tables that it streams, and a table after whose write it is made to crash.
 IN_ANY_ORDER = [
     ("stream_preview", ["envelopes"], "observations"),
@@ -62,7 +75,8 @@ def test_rows_may_arrive_in_any_order(spark, tmp_path, name, streamed, crash_tab
 @pytest.mark.parametrize("name, streamed, crash_table", IN_ARRIVAL_ORDER)
 def test_an_ordered_stream_may_be_cut_anywhere(spark, tmp_path, name, streamed, crash_table):
     tables = awkward_tables(seed=3)
-    tables[streamed[0]].sort(key=lambda row: (row["received_at"], row["batch_id"], row.get("pos")))
+    random.Random(3).shuffle(tables[streamed[0]])
+    tables[streamed[0]].sort(key=lambda row: row["received_at"])
     check_in_three_runs(spark, tmp_path, name, tables, streamed, crash_table)
 
 
@@ -99,7 +113,7 @@ def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(
         sources = (
             tables.stream("envelopes"), lambda: tables.registry, lambda: tables.entity_responses
         )
-        return requests.stream_ingest(*sources, out, Settings(base_url="http://s"), server, every)
+        return requests.stream_ingest(*sources, out, LIVE, server, every)
 
     query = start("100 milliseconds")
     try:
@@ -131,19 +145,67 @@ def test_landed_readings_feed_the_next_stream_across_restarts(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{landing}/rejected_elements.parquet"), "pos") == [(1,)] * 3
 
 
-def test_repeats_are_dropped_within_the_horizon_and_forgotten_after_it(spark, tmp_path, out):
-    def arrival(minute, value):
-        return reading(minute, value=value, received_at=at(minute))
-
-    folder = write_tables(tmp_path / "in")
-    for rows, passed in (
-        ([arrival(0, 0.0), arrival(1, -0.0), arrival(2, "nan")], [0]),
-        ([arrival(30, 0.0), arrival(200, 5.0)], [0, 5]),
-        ([arrival(210, 0.0), arrival(211, 5.0)], [0, 0, 5]),
-    ):
-        add_file(folder, "readings", rows)
-        measurements = PLANS["stream_drop_repeats"](spark, folder, out.folder, horizon="1 hour")
-        assert sorted(row.value for row in measurements.collect()) == passed
+def test_the_first_of_tied_breaches_is_the_alert_wherever_the_cuts_fall(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", unit_rules=[rule(max_value=5.0)])
+    for arrivals in ([(9, 0), (5, 400)], [(3, 400)], [(4, 400), (1, 401), (2, 760)]):
+        add_file(folder, "readings", [reading(n, value=9, minute=minute) for n, minute in arrivals])
+        if len(arrivals) == 1:
+            with crash_at_commit("alerts", committed=True):
+                PLANS["stream_range_alerts"](spark, folder, out.folder)
+        raised = PLANS["stream_range_alerts"](spark, folder, out.folder)
+    assert tuples(raised, "received_at", "batch_id") == [(at(0), 9), (at(400), 3), (at(760), 2)]
+
+
+def test_previews_and_dry_runs_leave_everything_for_the_live_ingest(spark, tmp_path, out, server):
+    envelopes = [envelope(1, [element(value=4)]), envelope(2, "{")]
+    folder = write_tables(tmp_path / "in", envelopes=envelopes, registry=mappings(a="7"))
+    assert streams.stream_preview(spark, folder, out.folder).count() == 1
+    dry = streams.stream_ingest(spark, folder, out.folder, transport=server)
+    assert tuples(dry, "datastream_id", "status_code") == [("7", None)]
+    assert tuples(out.documents("push_dry_runs").read(), "batch_id", "mode") == [(1, "preview")]
+    assert server.results() == []
+
+    live = streams.stream_ingest(spark, folder, out.folder, settings=LIVE, transport=server)
+    assert tuples(live, "datastream_id", "status_code") == [("7", 201)]
+    assert server.results() == [4]
+    assert tuples(out.log("rejected_envelopes").read(), "batch_id") == [(2,)]
+
+
+def test_an_ingest_without_any_mapping_writes_dry_runs(spark, tmp_path, out, server):
+    folder = write_tables(tmp_path / "in", envelopes=[envelope(1, [element()])])
+    streams.stream_ingest(spark, folder, out.folder, settings=LIVE, transport=server)
+    dry_runs = out.documents("push_dry_runs").read()
+    assert tuples(dry_runs, "mode", "preview.mode") == [("preview", "live")]
+
+
+def test_a_stop_within_a_micro_batch_repeats_no_logged_wave(spark, tmp_path, out, server):
+    envelopes = [envelope(1, [element(value=number) for number in range(7)])]
+    folder = write_tables(tmp_path / "in", envelopes=envelopes, registry=mappings(a="7"))
+    options = {"settings": replace(LIVE, wave_rows=3), "transport": server}
+    with crash_at_commit("observation_responses", committed=True):
+        streams.stream_ingest(spark, folder, out.folder, **options)
+    assert server.results() == [0, 1, 2]
+    assert streams.stream_ingest(spark, folder, out.folder, **options).where("ok").count() == 7
+    assert server.results() == list(range(7))
+
+
+def test_one_new_reading_writes_only_its_own_windows(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", readings=[reading(n, minute=60 * n) for n in range(24)])
+    PLANS["stream_window_stats"](spark, folder, out.folder)
+    add_file(folder, "readings", [reading(99, minute=600)])
+    windows = PLANS["stream_window_stats"](spark, folder, out.folder)
+    assert out.log("windows").read_newest().count() == windows.where("readings = 4").count() == 3
+
+
+def test_late_readings_are_looked_up_in_their_own_hours_only(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", readings=[reading(n, minute=60 * n) for n in (3, 4, 5)])
+    PLANS["stream_drop_repeats"](spark, folder, out.folder)
+    _, middle, _ = sorted(Path(out.folder, "measurements").rglob("*.parquet"))
+    # The file is damaged on purpose, so that any read of it would fail.
+    middle.write_bytes(b"unreadable")
+    add_file(folder, "readings", [reading(8, minute=180), reading(9, minute=301)])
+    PLANS["stream_drop_repeats"](spark, folder, out.folder)
+    assert tuples(out.log("measurements").read_newest(), "instant") == [(at(301),)]
 
 
 def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_path, out):
