@@ -6,9 +6,11 @@ those matches carries only the best score and its number of pieces, and never tr
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -36,7 +38,10 @@ class UnigramVocabulary:
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramVocabulary:
-        """The ordinary pieces and scores of a SentencePiece model, but not its normalisation."""
+        """The ordinary pieces and scores of a SentencePiece model, but not its normalisation.
+
+        A BPE model yields a unigram tokenizer over its pieces, whose counts are not the BPE's.
+        """
         model = SentencePieceProcessor(model_file=path)
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         pieces = range(model.get_piece_size())
@@ -44,14 +49,23 @@ class UnigramVocabulary:
         scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
         return cls(scores, any(map(model.is_byte, pieces)))
 
+    @classmethod
+    def from_json(cls, path: str) -> UnigramVocabulary:
+        """The pieces and scores of a ``tokenizers`` file, but not its normalisation."""
+        model = json.loads(Path(path).read_text("utf-8"))["model"]
+        if model["type"] != "Unigram":
+            raise ValueError(f"{path} holds no unigram model")
+        return cls(dict(model["vocab"]), model.get("byte_fallback", False))
+
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens``, the number of pieces in the best segmentation of each whole text.
 
-    The tokenizer's rules apply. A text gets a leading blank. A character that is no piece may stand
-    as unknown, and a run of those is one token unless it falls back to bytes. Of segmentations that
-    tie, the one with the longer last piece wins. A null or empty text has no tokens, and each row
-    is counted alone, so repeated rows agree.
+    The rules are those of the unigram model in the ``tokenizers`` library. A text gets a leading
+    blank, and scores add up in double precision. A character that is no piece may stand as unknown,
+    and a run of those is one token unless it falls back to bytes. Of segmentations that tie, the
+    one with the longer last piece wins. A null or empty text has no tokens, and each row is counted
+    alone, so repeated rows agree.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((dict(vocabulary.scores), vocabulary.byte_fallback))

@@ -40,6 +40,15 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(spark, byte_fallback,
     assert_equal_to_tokenizer(spark, UnigramVocabulary(scores, byte_fallback), texts)
 
 
+def test_a_vocabulary_is_read_from_a_unigram_file_only(tmp_path):
+    path, pieces = str(tmp_path / "unigram.json"), [("<unk>", 0.0), ("a", -1.5)]
+    Tokenizer(models.Unigram(pieces, 0, False)).save(path)
+    assert UnigramVocabulary.from_json(path) == UnigramVocabulary(dict(pieces), False)
+    Tokenizer(models.BPE()).save(path)
+    with pytest.raises(ValueError, match="no unigram model"):
+        UnigramVocabulary.from_json(path)
+
+
 def test_a_full_memo_forgets_without_changing_results():
     memo = SegmentMemo(pc.binary_reverse, capacity=64)
     for seed in range(5):
