@@ -116,3 +116,15 @@ def test_a_staging_scope_removes_only_what_was_staged_in_it(spark):
 def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         ScratchFolder(spark, str(tmp_path))
+
+
+def test_a_staged_result_outlives_what_was_staged_to_build_it(spark):
+    shared, setting = Path(workspace.shared_folder(spark)), "spark.sql.shuffle.partitions"
+    folders, usual = set(shared.glob("stage-*")), spark.conf.get(setting)
+
+    def build():
+        return workspace.stage(spark.range(int(spark.conf.get(setting))))
+
+    assert workspace.stage_result(spark, build, {setting: "3"}).count() == 3
+    assert len(set(shared.glob("stage-*")) - folders) == 1
+    assert spark.conf.get(setting) == usual
