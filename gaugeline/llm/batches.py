@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+_SUM_PARTS = 64
 
 
 def text_function(
@@ -32,6 +34,40 @@ def text_function(
     return lambda *columns: run(F.struct(*columns))
 
 
+def summed(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray
+) -> np.ndarray:
+    """The sum of one array per partition, each with the shape and type of ``like``.
+
+    The executors add the arrays up part by part, so only the sum itself is collected.
+    """
+    dtype, schema = like.dtype, "part long, numbers binary"
+
+    def as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, numbers in parts.items():
+            if numbers.any():
+                packed = numbers.astype(dtype).tobytes()
+                yield pa.record_batch({"part": [part], "numbers": [packed]})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from as_rows(dict(enumerate(np.array_split(compute(batches).ravel(), _SUM_PARTS))))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums in double precision keep the order of arrival out of a single-precision result.
+        totals = defaultdict(np.int64)
+        for batch in batches:
+            for part, numbers in zip(batch["part"].to_pylist(), batch["numbers"]):
+                totals[part] += np.frombuffer(numbers.as_buffer(), dtype)
+        yield from as_rows(totals)
+
+    total = np.zeros(like.size, dtype)
+    places = np.array_split(total, _SUM_PARTS)
+    parts = rows.mapInArrow(split, schema).repartition("part").mapInArrow(add_up, schema)
+    for part, numbers in parts.collect():
+        places[part][:] = np.frombuffer(numbers, dtype)
+    return total.reshape(like.shape)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut so that each has about ``CHUNK_BYTES`` in a column. No row is cut."""
     for batch in batches:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeline.llm.batches import chunk_slices
+from gaugeline.llm.batches import chunk_slices, summed
 from gaugeline.llm.words import Words, run_hashes
 
 _BUCKET_BITS = 18
 _REST_BITS = np.uint64(64 - _BUCKET_BITS)
 _REST_MASK = np.uint64(2 ** (64 - _BUCKET_BITS) - 1)
-_SKETCH_PARTS = 64
-_SKETCH_SCHEMA = "part long, counts binary"
 
 
 def shingle_sets(
@@ -46,27 +43,12 @@ def shingle_sets(
 def rank_buckets(texts: DataFrame, size: int) -> np.ndarray:
     """Count the shingles of all texts in a fixed number of buckets, and rank those by count."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(2**_BUCKET_BITS, np.int64)
         for batch in batches:
             for shingles in shingle_sets(batch["text"], size):
                 counts[(shingles >> _REST_BITS).view(np.int64)] += 1
-        yield from _sketch_rows(dict(enumerate(np.split(counts, _SKETCH_PARTS))))
+        return counts
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                totals[part] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield from _sketch_rows(totals)
-
-    partial = texts.select("text").mapInArrow(count, _SKETCH_SCHEMA)
-    sketch = np.zeros((_SKETCH_PARTS, 2**_BUCKET_BITS // _SKETCH_PARTS), np.int64)
-    for part, counts in partial.repartition("part").mapInArrow(add_up, _SKETCH_SCHEMA).collect():
-        sketch[part] = np.frombuffer(counts, np.int64)
-    return np.argsort(np.argsort(sketch.ravel(), stable=True)).astype(np.uint64)
-
-
-def _sketch_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if filled := {part: counts.tobytes() for part, counts in parts.items() if counts.any()}:
-        yield pa.record_batch({"part": list(filled), "counts": list(filled.values())})
+    totals = summed(texts.select("text"), count, like=count([]))
+    return np.argsort(np.argsort(totals, stable=True)).astype(np.uint64)
