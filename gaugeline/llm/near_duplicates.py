@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
 from gaugeline.llm.columns import carrying, origin, record, restored, text_digest, whole_text
+from gaugeline.llm.execution import evaluated
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions
 from gaugeline.skew.components import least_connected
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import first_rows
-from gaugeline.workspace import stage, stage_result
+from gaugeline.workspace import stage
 
 _NO_ID = 2**63 - 1
 _NODE_TYPE = "struct<id long, digest binary>"
@@ -61,7 +62,7 @@ def link_near_duplicates(
     Counting must look at every link between different texts. Without ``count_links`` the column is
     left out, and a large group of near copies costs time only in proportion to its size.
     """
-    classes = stage_result(docs.sparkSession, lambda: _classify(docs, similarity, count_links))
+    classes = evaluated(docs.sparkSession, lambda: _classify(docs, similarity, count_links))
     component = F.nullif("root.id", F.lit(_NO_ID)).alias("component_id")
     return classes.select("doc_id", "n_shingles", component, *["n_links"] * count_links)
 
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     rows = carrying(docs, node=_node(F.col("doc_id").cast("long"), text_digest()))
     once_each = first_rows(rows.withColumn("origin", origin(rows)), ["node"], ["origin"])
-    return restored(once_each.join(stage_result(docs.sparkSession, roots), "node", "semi"))
+    return restored(once_each.join(evaluated(docs.sparkSession, roots), "node", "semi"))
 
 
 def _node(doc_id: Column, digest: Column) -> Column:
