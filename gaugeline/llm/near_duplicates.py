@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.payloads import record
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
-from gaugeline.llm.columns import carrying, origin, record, restored, text_digest, whole_text
-from gaugeline.llm.execution import evaluated
+from gaugeline.llm.columns import carrying, origin, restored, text_digest, whole_text
+from gaugeline.llm.execution import evaluated, narrowed
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions
@@ -95,8 +96,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
         .withColumn("node", _node(F.col("first_id"), F.col("digest")))
     )
     housed = stage(_with_homes(sets, profiles))
-    named = texts.select(_node(F.col("doc_id"), F.col("digest")).alias("node"), "text")
-    members = stage(named.join(housed, "node").dropDuplicates(["node"]))
+    members = stage(_with_texts(housed, texts))
     seats = members.withColumns({"home": F.explode("homes"), "is_settled": F.lit(False)})
 
     found = stage(_join_tiles(seats, similarity, neighbours_only=not count_links))
@@ -148,7 +148,7 @@ def _with_homes(sets: DataFrame, profiles: DataFrame) -> DataFrame:
         .drop("last")
     )
     lists = (
-        lookup(postings, shared, ["shingle"], ["key"], "inner")
+        lookup(narrowed(postings, shared, ["shingle"]), shared, ["shingle"], ["key"], "inner")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("length", "shingle", "leader"))).alias("lists"))
     )
@@ -167,6 +167,14 @@ def _with_homes(sets: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(housed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each set's text from its first row, so that no other copy of it is moved."""
+    key = ["id", "digest"]
+    wanted = housed.select("*", "node.*")
+    named = texts.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "digest", "text")
+    return narrowed(named, wanted, key).dropDuplicates(key).join(wanted, key).drop(*key)
+
+
 def _group_counts(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Into how many groups each home's ``open`` and its ``settled`` sets are cut."""
     by_shingles = F.least(F.col("n_shingles") / similarity.group_shingles, F.lit(1.0))
