@@ -132,16 +132,22 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
     disclosed = disclosing.select("entity").distinct()
     at_risk = lookup(mentions.select("digest", "entity"), disclosed, ["entity"], ["digest"], "semi")
     at_risk = stage(at_risk.distinct())
-    occurrences = (
-        texts.join(at_risk, "digest", "semi")
-        .select("digest", F.inline(matches(F.col("text"), _TERM)))
-        .select("digest", "start", "end", F.lower("value").alias("term"))
-    )
-    return (
-        lookup(occurrences, _with_replacements(disclosing, policy), ["term"], ["digest"], "inner")
+    risky = stage(texts.join(at_risk, "digest", "semi").select("digest", "text"))
+
+    # A term may disclose many entities, so it is judged once per text and only then located.
+    used = risky.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+    exposed = stage(
+        lookup(used, _with_replacements(disclosing, policy), ["term"], ["digest"], "inner")
         .join(at_risk, ["digest", "entity"], "semi")
-        .groupBy("digest", "start", "end")
+        .groupBy("digest", "term")
         .agg(F.min("replacement").alias("value"))
+    )
+    occurrences = risky.select("digest", F.inline(matches(F.col("text"), _TERM))).select(
+        "digest", "start", "end", F.lower("value").alias("term")
+    )
+    return (
+        narrowed(occurrences, exposed, ["digest", "term"])
+        .join(exposed, ["digest", "term"])
         .groupBy("digest")
         .agg(F.collect_list(F.struct("start", "end", "value")).alias("terms"))
     )
@@ -198,8 +204,13 @@ def _terms_and_stems(text: Column, policy: DisclosurePolicy) -> Column:
         stems = F.transform(F.array_distinct(heads), lambda head: _stem(head, policy))
         return F.array_union(terms, stems)
 
+    return let(_terms(text), with_stems)
+
+
+def _terms(text: Column) -> Column:
+    """The terms in lower case, once for each way in which the text spells them."""
     spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
-    return let(F.transform(spellings, lambda spelling: F.lower(spelling)), with_stems)
+    return F.transform(spellings, lambda spelling: F.lower(spelling))
 
 
 def _stem(term: Column, policy: DisclosurePolicy) -> Column:

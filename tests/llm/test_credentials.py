@@ -37,7 +37,7 @@ def reported(spark, *texts, **options):
 def test_strong_parts_equal_plain_regular_expressions(spark):
     rng = random.Random(2)
     pieces = ["token", "API_KEY", "Secret", "ſecret", "=", ":", " ", '"', "'", "abc", "😀", "\n\n"]
-    pieces += ["0123456789ab", "AKIA", "MADEUP00", "﻿", "user=", "://"]
+    pieces += ["0123456789ab", "AKIA", "MADEUP00", "\ufeff", "user=", "://"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(200))) for _ in range(200)]
     texts += [None, "", "token:token:abcdefg", "a" * 300_000, "é token=abcdef " * 4000]
     scanned = scan_credentials(documents(spark, texts))
@@ -73,9 +73,9 @@ def test_the_nearest_partner_wins_and_the_earlier_on_a_tie(spark):
 
 
 def test_overlapping_spans_are_masked_once_and_the_rest_stays(spark):
-    text = f'😀 token = "{"ab" * 20}"﻿ and {ACCESS}﻿.'
+    text = f'😀 token = "{"ab" * 20}"\ufeff and {ACCESS}\ufeff.'
     rows = by_id(scan_credentials(documents(spark, [text, text, None, ""], ids=[0, 0, 1, 2])))
-    masked = '😀 [REDACTED]"﻿ and [REDACTED]﻿.'
+    masked = '😀 [REDACTED]"\ufeff and [REDACTED]\ufeff.'
     assert [row.text for row in rows] == [masked, masked, None, ""]
 
 

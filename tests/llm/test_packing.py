@@ -51,7 +51,7 @@ def test_odd_histograms():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_segments_give_the_tokenizers_own_ids(name):
     rng = random.Random(8)
-    pieces = [" ", " ", " ", "\n", "\xa0", "　", "\x85", "\x1c", "the", "'s", "'", "7", "é"]
+    pieces = [" ", " ", " ", "\n", "\xa0", "\u3000", "\x85", "\x1c", "the", "'s", "'", "7", "é"]
     pieces += ["—", "😀", ".", "<|endoftext|>", "\x00"]
     definition = Path(tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
