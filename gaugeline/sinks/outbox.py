@@ -16,6 +16,9 @@ from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
+# Heavy keys are looked for if a lane is this many times as long as the average.
+_UNEVEN = 1.25
+
 
 def in_lanes(
     backlog: DataFrame, ordered: Sequence[str], connections: int, wave_rows: int
@@ -25,9 +28,18 @@ def in_lanes(
     The lanes advance at one rate, so the others finish early instead of keeping step with a long
     one.
     """
-    laned = backlog.withColumn("lane", _lane(backlog, ordered, connections))
-    longest = laned.groupBy("lane").count().agg(F.max("count")).first()[0] or 0
-    for wave in _cut(laned, ["lane"], INPUT_ORDER, wave_rows, longest):
+    key = F.xxhash64(*ordered)
+    lane = _lane(key, connections, heavy=[])
+    lengths = _lengths(backlog, lane)
+    share = sum(lengths) / connections
+    if max(lengths, default=0) > _UNEVEN * share:
+        # Fewer keys than there are connections can exceed that share.
+        sizes = backlog.groupBy(key).count().where(F.col("count") > share)
+        if heavy := sorted(heavy_key for heavy_key, _ in sizes.collect()):
+            lane = _lane(key, connections, heavy)
+            lengths = _lengths(backlog, lane)
+    laned = backlog.withColumn("lane", lane)
+    for wave in _cut(laned, ["lane"], INPUT_ORDER, wave_rows, max(lengths, default=0)):
         yield wave.repartitionById(connections, "lane").sortWithinPartitions(*INPUT_ORDER)
 
 
@@ -39,19 +51,17 @@ def in_stretches(
         yield wave.repartitionByRange(connections, *order).sortWithinPartitions(*order)
 
 
-def _lane(backlog: DataFrame, ordered: Sequence[str], connections: int) -> Column:
-    """A key that has a lane's share of the rows by itself gets a lane of its own."""
-    key, heavy = F.xxhash64(*ordered), []
-    if list(ordered) != list(INPUT_ORDER):
-        sizes = backlog.groupBy(key.alias("key")).count()
-        share = sizes.agg(F.sum("count") / connections).scalar()
-        # Fewer keys than there are connections can exceed that share.
-        heavy = sorted(row.key for row in sizes.where(F.col("count") > share).collect())
+def _lane(key: Column, connections: int, heavy: list[int]) -> Column:
+    """Each heavy key has a lane of its own, and all others share the rest."""
     own = F.array_position(F.lit(heavy).cast("array<long>"), key) - 1
     shared = len(heavy) + F.pmod(key, F.lit(connections - len(heavy)))
     return F.when(own >= 0, own).otherwise(shared).cast("int")
 
 
+def _lengths(backlog: DataFrame, lane: Column) -> list[int]:
+    return [length for _, length in backlog.groupBy(lane).count().collect()]
+
+
 def _cut(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, longest: int
 ) -> Iterator[DataFrame]:
