@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.batches import chunks, text_function
+from gaugeline.llm.batches import chunks, summed, text_function
 from gaugeline.llm.columns import whole_text
 from gaugeline.llm.execution import evaluated
 from gaugeline.llm.subwords import Subwords
@@ -139,7 +139,7 @@ def _after_epoch(
 ) -> QualityModel:
     shared = examples.sparkSession.sparkContext.broadcast(model.weights)
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         own, steps = QualityModel(shared.value.copy()), 0
         for chunk in chunks(batches):
             subwords = Subwords.of(chunk["text"], own.bucket_bits)
@@ -147,15 +147,13 @@ def _after_epoch(
                 progress = (epoch + min(1, steps * training.shards / count)) / training.epochs
                 own.learn(*subwords.shares(text), label, training.learning_rate * (1 - progress))
                 steps += 1
-        yield pa.record_batch({"weights": [own.weights.tobytes()], "steps": [steps]})
+        return own.weights * (steps / count)
 
     shards = (
         examples.withColumn("draw", F.xxhash64(F.lit(epoch), "draw"))
         .repartitionById(training.shards, F.hash("draw"))
         .sortWithinPartitions("draw")
-        .mapInArrow(descend, "weights binary, steps long")
-        .collect()
     )
+    mean = summed(shards, descend, like=model.weights)
     shared.destroy()
-    mean = sum(np.frombuffer(weights, np.float32) * (steps / count) for weights, steps in shards)
-    return QualityModel(mean.reshape(model.weights.shape))
+    return QualityModel(mean)
