@@ -21,6 +21,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words joined by one space. Only the white space that is anything else is touched."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s++|(?<!\x20))", " "))
+
+
 def count_of(text: Column, pattern: str) -> Column:
     """The number of matches of a regular expression."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")
@@ -31,11 +36,6 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, _DIGEST_BYTES)
 
 
-def record(**fields: Column) -> Column:
-    """A struct of the named fields. Structs compare field by field, in this order."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name that the rows do not use."""
     taken = {column.lower() for column in rows.columns}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import whole_text, words_of
+from gaugeline.llm.columns import single_spaced, whole_text
 from gaugeline.llm.credentials import STRONG_PARTS, scan_credentials
 from gaugeline.llm.execution import evaluated
 from gaugeline.llm.mixing import letter_share, mix_sources
@@ -45,7 +45,7 @@ def credential_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words lost to passages of earlier documents and a digest of the rest."""
-    kept = F.sha2(F.array_join(words_of(whole_text()), " "), 256).alias("kept_sha256")
+    kept = F.sha2(single_spaced(whole_text()), 256).alias("kept_sha256")
     trimmed = remove_repeated_passages(read_table(spark, folder), window=50)
     return evaluated(spark, lambda: trimmed.select("doc_id", "n_words", "n_removed", kept))
 

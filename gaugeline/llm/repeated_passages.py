@@ -58,9 +58,11 @@ def remove_repeated_passages(
 
     repeats = evaluated(docs.sparkSession, find_repeats)
     cut = text_function(lambda: partial(seeds.cut, window=window), seeds.CUT_TYPE)
+    # The repeats are a sliver of the texts, so hashing them spares sorting those.
+    marked = rows.join(repeats.hint("shuffle_hash"), _DOCUMENT, "left")
     result = F.col("result")
     return restored(
-        rows.join(repeats, _DOCUMENT, "left").withColumn("result", cut(carried("text"), "repeats")),
+        marked.withColumn("result", cut(carried("text"), "repeats")),
         text=F.coalesce(result["text"], carried("text")),
         **{name: result[name] for name in ("n_words", "n_removed", "removed")},
     )
