@@ -17,16 +17,7 @@ from gaugeline.functions.evaluation import let, once
 from gaugeline.functions.payloads import record
 from gaugeline.llm.columns import carried, carrying, origin, restored, text_digest, whole_text
 from gaugeline.llm.execution import evaluated, narrowed
-from gaugeline.llm.spans import (
-    Detector,
-    Excerpt,
-    as_span,
-    detect,
-    matches,
-    replace_spans,
-    running,
-    with_excerpts,
-)
+from gaugeline.llm.spans import Detector, as_span, detect, matches, replace_spans, running
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
 
@@ -76,15 +67,14 @@ IDENTIFIERS = (
 class DisclosurePolicy:
     """When a term counts as giving an entity away.
 
-    A term co-occurs with an entity in a document if it lies within ``reach`` characters of a
-    mention. It discloses the entity if PMI is at least ``threshold`` times IC, where 1 means that
-    the term never occurs without it, and if at least ``least_texts`` different texts show the two
-    together. A term generalises to its stem, the first ``stem_length`` characters and a star.
+    A term co-occurs with an entity in every document that has both, however far apart. It
+    discloses the entity if PMI is at least ``threshold`` times IC, where 1 means that the term
+    never occurs without it, and if at least ``least_texts`` different texts show the two together.
+    A term generalises to its stem, the first ``stem_length`` characters and a star.
     """
 
     threshold: float = 0.9
     least_texts: int = 1
-    reach: int = 100
     stem_length: int = 3
 
 
@@ -127,21 +117,20 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
             F.count("*").alias("copies"),
         )
     )
-    mentions = stage(texts.select("digest", "copies", F.inline(_mentions(policy.reach))))
-    disclosing = stage(_disclosing_terms(docs, mentions, policy))
-    disclosed = disclosing.select("entity").distinct()
-    at_risk = lookup(mentions.select("digest", "entity"), disclosed, ["entity"], ["digest"], "semi")
-    at_risk = stage(at_risk.distinct())
-    risky = stage(texts.join(at_risk, "digest", "semi").select("digest", "text"))
+    total = max(docs.count(), 1)
+    mentions = stage(_mentions(texts, policy).where(F.col("with_entity") < total))
+    pairs = _candidate_pairs(docs, texts, mentions, total, policy)
+    disclosing = stage(_disclosing_terms(pairs, total, policy))
+    replacements = stage(_with_replacements(disclosing, policy))
 
     # A term may disclose many entities, so it is judged once per text and only then located.
-    used = risky.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+    keys = ["entities", "term"]
     exposed = stage(
-        lookup(used, _with_replacements(disclosing, policy), ["term"], ["digest"], "inner")
-        .join(at_risk, ["digest", "entity"], "semi")
+        lookup(narrowed(pairs, replacements, keys), replacements, keys, ["digest"], "inner")
         .groupBy("digest", "term")
         .agg(F.min("replacement").alias("value"))
     )
+    risky = narrowed(texts, exposed, ["digest"]).join(exposed, "digest", "semi")
     occurrences = risky.select("digest", F.inline(matches(F.col("text"), _TERM))).select(
         "digest", "start", "end", F.lower("value").alias("term")
     )
@@ -153,48 +142,68 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
     )
 
 
-def _mentions(reach: int) -> Column:
-    """The ``entity`` of each span in ``found``, and the whole terms around it as ``context``."""
+def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per ``digest``, its groups of ``entities``, with their number of rows as ``with_entity``.
 
-    def describe(excerpt: Excerpt, span: Column) -> Column:
-        # The text has a blank before it, and one character more than the reach is cut on each side.
-        start, end = span["start"] + 1, span["end"] + 1
-        before = excerpt(F.greatest(start - reach - 1, F.lit(0)), start)
-        after = excerpt(end, end + reach + 1)
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}+\z", "")
-        entity = F.concat_ws(":", span["kind"], F.lower(span["value"]))
-        return record(entity=entity, context=context)
+    Entities that occur in the same texts are disclosed by the same terms, so they form one group.
+    It is named by the sums of the halves of those texts' digests, which need no list of them.
+    """
 
-    return with_excerpts(
-        F.concat(F.lit(" "), "text", F.lit(" ")),
-        lambda excerpt: F.transform("found", lambda span: describe(excerpt, span)),
-    )
+    def half(start: int) -> Column:
+        return F.conv(F.hex(F.substring("digest", start, 8)), 16, 10).cast("decimal(28, 0)")
 
+    names = F.transform(
+        "found", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"]))
+    )
+    name = F.explode(F.array_distinct(names)).alias("name")
+    named = stage(texts.select("digest", "copies", name))
+    groups = named.groupBy("name").agg(
+        F.unhex(F.md5(F.concat_ws(":", F.sum(half(1)), F.sum(half(9))))).alias("entities"),
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+    )
+    groups = stage(groups.where(F.col("texts") >= policy.least_texts))
+    mentions = lookup(named, groups, ["name"], ["digest"], "inner")
+    return mentions.select("digest", "copies", "entities", "with_entity").distinct()
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that break the policy. Stems count as terms here."""
 
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.select(*keys, "digest", "copies").distinct().groupBy(*keys)
-        counts = counts.agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return stage(counts.where(F.col("texts") >= policy.least_texts).drop("texts"))
+def _candidate_pairs(
+    docs: DataFrame, texts: DataFrame, mentions: DataFrame, total: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each mention with each ``term`` of its whole text that is rare enough to disclose it.
 
-    entities = supported(mentions, ["entity"], "with_entity")
-    nearby = lookup(mentions, entities, ["entity"], ["digest"], "inner").withColumn(
-        "term", F.explode(_terms_and_stems(F.col("context"), policy))
-    )
-    pairs = supported(nearby, ["entity", "with_entity", "term"], "with_both")
-    everywhere = docs.select(F.explode(_terms_and_stems(whole_text(), policy)).alias("term"))
-    vocabulary = (
-        narrowed(everywhere, pairs, ["term"]).groupBy("term").agg(F.count("*").alias("with_term"))
+    A term shares at most ``with_entity`` rows with an entity, which bounds the number of rows
+    ``with_term`` at which it can still reach the threshold. Stems count as terms here.
+    """
+    with_entity, with_term = F.col("with_entity"), F.col("with_term")
+    # One row to spare, so that rounding never drops a term that is exactly on the threshold.
+    bound = with_entity * F.pow(total / with_entity, 1 - policy.threshold) + 1
+    bounds = stage(mentions.groupBy("digest").agg(F.max(bound).alias("bound")))
+    widest = bounds.agg(F.max("bound")).first()[0] or 0
+
+    term = F.explode(_terms_and_stems(whole_text(), policy)).alias("term")
+    used = stage(texts.join(bounds, "digest").select("digest", "bound", term))
+    everywhere = narrowed(docs.select(term), used, ["term"])
+    vocabulary = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
+    frequencies = stage(vocabulary.where(with_term <= widest))
+    rare = stage(
+        lookup(narrowed(used, frequencies, ["term"]), frequencies, ["term"], ["digest"], "inner")
+        .where(with_term <= F.col("bound"))
+        .drop("bound")
     )
-    frequencies = stage(vocabulary.join(pairs.select("term").distinct(), "term"))
-    information = -F.log(F.col("with_entity") / max(docs.count(), 1))
+    return lookup(rare, mentions, ["digest"], ["term"], "inner").where(with_term <= bound)
+
+
+def _disclosing_terms(pairs: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """The pairs of ``entities`` and ``term`` that break the policy."""
+    information = -F.log(F.col("with_entity") / total)
     revealed = F.log(F.col("with_both") / F.col("with_term")) + information
     return (
-        lookup(pairs, frequencies, ["term"], ["entity"], "inner")
-        .where((information > 0) & (revealed >= policy.threshold * information))
-        .select("entity", "term")
+        pairs.groupBy("entities", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.least_texts)
+        .where(revealed >= policy.threshold * information)
+        .select("entities", "term")
     )
 
 
@@ -220,12 +229,12 @@ def _stem(term: Column, policy: DisclosurePolicy) -> Column:
 def _with_replacements(disclosing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Give each disclosing term its stem as ``replacement``, or nothing if that discloses too."""
     is_stem = F.col("term").endswith(_STEM_MARK)
-    stems = disclosing.where(is_stem).toDF("entity", "stem").withColumn("removal", F.lit(""))
+    stems = disclosing.where(is_stem).toDF("entities", "stem").withColumn("removal", F.lit(""))
     return (
         disclosing.where(~is_stem)
         .withColumn("stem", _stem(F.col("term"), policy))
-        .join(stems, ["entity", "stem"], "left")
-        .select("entity", "term", F.coalesce("removal", "stem").alias("replacement"))
+        .join(stems, ["entities", "stem"], "left")
+        .select("entities", "term", F.coalesce("removal", "stem").alias("replacement"))
     )
 
 
@@ -243,7 +252,14 @@ def _all_spans(found: Column, terms: Column, term_rank: int) -> Column:
             reached = F.coalesce(F.get(covered, at - 1), F.lit(0))
             return (span["kind"] != TERM_KIND) | (span["end"] > reached)
 
-        return F.transform(F.filter(spans, stands_out), describe)
+        def clipped(span: Column, at: Column) -> Column:
+            # A term that runs into an identifier must neither swallow its label nor quote it.
+            following = F.get(spans, at + 1)["start"]
+            runs_in = (span["kind"] == TERM_KIND) & (following < span["end"])
+            front = span.withField("end", following).withField("value", F.lit(""))
+            return F.when(runs_in, front).otherwise(span)
+
+        return F.transform(F.filter(F.transform(spans, clipped), stands_out), describe)
 
     term_spans = F.transform(terms, lambda term: as_span(term, term_rank, TERM_KIND))
     return let(
