@@ -83,7 +83,8 @@ def deliver(
         .when(F.col("datastream_id").isNull(), UNMAPPED)
         .otherwise(SENT)
     )
-    waiting = stage(resolve(attempts.unseen(readings, INPUT_ORDER)).select(POSTED_COLUMNS))
+    columns = poster.columns if poster else POSTED_COLUMNS
+    waiting = stage(resolve(attempts.unseen(readings, INPUT_ORDER)).select(*columns))
     if poster:
         poster.drain(waiting.where(outcome == SENT), ordered)
 

@@ -18,7 +18,7 @@ from gaugeline.operators.entity_ids import registration_report
 from gaugeline.operators.validation import accepted_readings, reject_invalid_batches
 from gaugeline.settings import OBSERVATION, Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, ObservationPoster
+from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, RoutedPoster
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.lookup import lookup
 from gaugeline.sources import schemas
@@ -100,17 +100,19 @@ def deliver_by_bridge_settings(
     settings: Settings,
     transport: Transport,
 ) -> DataFrame:
-    """Post the requests that their bridges route live to this server, by those bridges' own maps.
+    """Post every request that its bridge routes live, to that bridge's server and by its own map.
 
-    A run serves the one server of ``settings``, so that its token and its log stay with it. The
-    result has the row of ``delivery_log`` for each reading of those requests.
+    A server gets only the token that ``settings`` has for it. Their ``base_url`` is still needed:
+    it allows sending, and keeps the log of a rehearsal apart from a live one. Each answer is logged
+    with its ``endpoint``. The result has the row of ``delivery_log`` for each live reading.
     """
-    poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport)
+    poster = RoutedPoster(out.log(delivery.ATTEMPTS), settings, transport)
     checked = screen(envelopes, out)
     batches = reject_invalid_batches(checked)
     in_force = routing.settings_in_force(batches, connector_settings, settings)
-    is_ours = (F.col("base") == settings.base) & F.col("has_datastreams")
-    routed = stage(in_force.where(is_ours).select("batch_id", "config_id"))
+    live = in_force.where("base IS NOT NULL AND has_datastreams")
+    endpoint = F.concat("base", F.lit(settings.path(OBSERVATION))).alias("endpoint")
+    routed = stage(live.select("batch_id", "config_id", endpoint))
     maps = connector_settings.select("config_id", map_entries())
     resolve = partial(
         lookup,

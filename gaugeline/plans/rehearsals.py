@@ -19,7 +19,7 @@ def ingest_and_deliver(spark: SparkSession, folder: str, out: str | None = None)
 def deliver_by_bridge_settings(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
-    """Deliver the requests whose bridges name the stand-in's address."""
+    """Deliver all live requests, with the stand-in answering for every bridge's server."""
     return requests.deliver_by_bridge_settings(spark, folder, out, settings=SETTINGS)
 
 

@@ -116,7 +116,7 @@ def deliver_by_bridge_settings(
     settings: Settings = Settings(),
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Post the requests that their bridges route to this server, by each bridge's own map."""
+    """Post every live request to its own bridge's server, by that bridge's own map."""
     tables = Tables(spark, folder)
     transport = transport or rehearsal.transport_for(settings)
     log = ingest.deliver_by_bridge_settings(

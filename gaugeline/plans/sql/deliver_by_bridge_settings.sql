@@ -5,4 +5,4 @@ SELECT batch_id, pos, sensor_id, phenomenon_time,
        coalesce(status_code = 201, false) AS ok
 FROM incoming_readings JOIN configured_requests USING (batch_id)
 LEFT JOIN configured_ids USING (config_id, sensor_id)
-WHERE base = 'https://store.example/v1' AND has_datastreams
+WHERE base IS NOT NULL AND has_datastreams

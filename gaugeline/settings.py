@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 THING = "Thing"
@@ -20,6 +21,9 @@ class Settings:
     ``connections`` is the number of tasks that share the posts of a step, each over one
     connection; unset, it follows the session's shuffle partitions. ``wave_rows`` is about how
     many posts a connection makes before the answers to a large backlog are committed to the log.
+
+    ``auth_token`` is for ``base_url`` alone. Where bridges name their own servers,
+    ``server_tokens`` gives the tokens of the others by base URL.
     """
 
     base_url: str = ""
@@ -42,10 +46,14 @@ class Settings:
     sensor_link_prefix: str = "https://example.org/sensors/"
     property_link_prefix: str = "https://example.org/observed-properties/"
 
+    server_tokens: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
+
     def __post_init__(self) -> None:
         # An HTTP client would refuse such a token with an error that quotes it.
         if not (self.auth_token.isascii() and self.auth_token.isprintable()):
             raise ValueError("auth_token must be printable ASCII")
+        if not all(each.isascii() and each.isprintable() for each in self.server_tokens.values()):
+            raise ValueError("server_tokens must be printable ASCII")
         if self.connections is not None and self.connections < 1:
             raise ValueError("connections must be at least 1")
         if self.wave_rows < 1:
@@ -70,3 +78,8 @@ class Settings:
     def endpoint(self, kind: str) -> str | None:
         """The URL at which entities of this kind are created, or None without a server."""
         return self.base and self.base + self.path(kind)
+
+    def tokens_by_endpoint(self, kind: str) -> dict[str, str]:
+        """The token of each server, by the URL at which it creates entities of this kind."""
+        tokens = [*self.server_tokens.items(), (self.base_url, self.auth_token)]
+        return {base.rstrip("/") + self.path(kind): token for base, token in tokens if token}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from http.client import InvalidURL
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,6 +49,9 @@ class Sender:
     Each attempt gives one row: the request's own columns followed by ``ANSWER_SCHEMA``. Without
     pacing there is exactly one attempt per request. With pacing, ``pace`` is the share of its full
     rate at which the connection goes on after the answer.
+
+    ``tokens_by_url`` is for URLs that come from the data. Each then gets its own token or none,
+    and a malformed one fails its request instead of the task.
     """
 
     def __init__(
@@ -58,13 +62,14 @@ class Sender:
         retry_no: int = 0,
         pacing: Pacing | None = None,
         first_pace: float = 1.0,
+        tokens_by_url: Mapping[str, str] | None = None,
     ) -> None:
         self._transport = transport
         self._timeout_s = settings.timeout_s
-        self._token = settings.auth_token
-        self._headers = {"Content-Type": "application/json"}
-        if self._token:
-            self._headers["Authorization"] = f"Bearer {self._token}"
+        is_routed = tokens_by_url is not None
+        self._tokens = tokens_by_url or {}
+        self._default_token = "" if is_routed else settings.auth_token
+        self._failures = (OSError, ValueError, InvalidURL) if is_routed else (OSError,)
         self._connections = connections
         self._retry_no = retry_no
         self._pacing = pacing
@@ -110,7 +115,9 @@ class Sender:
             retry_no += 1
 
     def _attempt(self, url: str, body: str, key: str, retry_no: int) -> _Attempt:
-        headers = {**self._headers, IDEMPOTENCY_HEADER: key}
+        headers = {"Content-Type": "application/json", IDEMPOTENCY_HEADER: key}
+        if token := self._tokens.get(url, self._default_token):
+            headers["Authorization"] = f"Bearer {token}"
         if retry_no:
             headers[RETRY_HEADER] = str(retry_no)
         status = location = text = wait = failure = None
@@ -118,13 +125,14 @@ class Sender:
         started = time.monotonic()
         try:
             status, location, text, wait = self._transport(url, body, headers, self._timeout_s)
-        except OSError as error:
+        except self._failures as error:
             failure = str(error) or type(error).__name__
         latency_ms = int((time.monotonic() - started) * 1000)
-        if self._token:
-            location, text, failure = map(self._without_token, (location, text, failure))
+        if token:
+            location, text, failure = (_without(token, each) for each in (location, text, failure))
         return _Attempt(sent_at, latency_ms, retry_no, status, location, text, failure, None, wait)
 
-    def _without_token(self, text: str | None) -> str | None:
-        """Error pages sometimes echo the request's headers."""
-        return text and text.replace(self._token, "[token]")
+
+def _without(token: str, text: str | None) -> str | None:
+    """Error pages sometimes echo the request's headers."""
+    return text and text.replace(token, "[token]")

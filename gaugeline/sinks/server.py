@@ -120,6 +120,9 @@ class ObservationPoster(_Poster):
     The log has the columns of ``observation_responses``, so all delivery reports can read it.
     """
 
+    columns = POSTED_COLUMNS
+    _logged = (*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time")
+
     def drain(
         self,
         staged: DataFrame,
@@ -128,19 +131,35 @@ class ObservationPoster(_Poster):
         retry_no: int = 0,
     ) -> None:
         """Post a backlog, which is read several times and so should be a plain scan."""
-        for wave in self._waves(staged.select(POSTED_COLUMNS), ordered):
+        for wave in self._waves(staged.select(*self.columns), ordered):
             self._post(wave, self._sender(retry_no=retry_no), tag)
 
     def _post(self, wave: DataFrame, sender: Sender, tag: str | None = None) -> None:
         requests = wave.withColumns(
             {
                 "phenomenon_time": phenomenon_time(),
-                "url": F.lit(self._settings.endpoint(OBSERVATION)),
+                "url": self._url(),
                 "body": payloads.json_body(payloads.live_observation()),
             }
         )
-        logged = [*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time"]
-        self._commit(self._answers(requests, logged, sender), tag)
+        self._commit(self._answers(requests, self._logged, sender), tag)
+
+    def _url(self) -> Column:
+        return F.lit(self._settings.endpoint(OBSERVATION))
+
+
+class RoutedPoster(ObservationPoster):
+    """Posts each reading to its own ``endpoint``, with that server's token, and logs where to."""
+
+    columns = (*POSTED_COLUMNS, "endpoint")
+    _logged = (*ObservationPoster._logged, "endpoint")
+
+    def _sender(self, **options) -> Sender:
+        tokens = self._settings.tokens_by_endpoint(OBSERVATION)
+        return super()._sender(tokens_by_url=tokens, **options)
+
+    def _url(self) -> Column:
+        return F.col("endpoint")
 
 
 class PacedPoster(ObservationPoster):
