@@ -2,7 +2,7 @@
 
 A credential is a secret together with whose it is (an identifier) or where it works (an endpoint).
 Some parts are unmistakable. A user name, a URL or a short password is only a weak candidate, and
-is reported when the complementary part is close by.
+is reported when the complementary part is in the same scope.
 """
 
 from __future__ import annotations
@@ -62,13 +62,16 @@ ROLES = {
 _SCOPE_BREAK = Detector("break", r"\n[\x20\t]*+(?:-{3,}+|\[[\w\x20.-]++\])?[\x20\t\r]*+(?=\n)")
 
 
-def scan_credentials(docs: DataFrame, reach: int = 256, mask: str = "[REDACTED]") -> DataFrame:
+def scan_credentials(
+    docs: DataFrame, reach: int | None = None, mask: str = "[REDACTED]"
+) -> DataFrame:
     """Replace the secrets in ``text`` by ``mask``, and list them in ``spans``.
 
     A span has a ``kind``, its ``start`` and ``end`` in the original text, and ``partner``: the
-    start of the nearest complementary part in the same scope and at most ``reach`` characters
-    away. Secrets complement identifiers and endpoints. Strong parts are always reported, weak
-    ones only if they have a partner and do not lie inside a strong part.
+    start of the nearest complementary part in the same scope, however far away unless ``reach``
+    gives a greatest distance in characters. Secrets complement identifiers and endpoints. Strong
+    parts are always reported, weak ones only if they have a partner and do not lie inside a strong
+    part.
 
     No scope leaves its document, so the interval join is a merge over the sorted parts inside the
     row. It needs no shuffle and lists no pairs. Of two equally near partners the earlier wins.
@@ -119,7 +122,7 @@ def _without_enclosed(parts: Column) -> Column:
     return let(running(strong_ends, F.greatest), keep)
 
 
-def _linked(parts: Column, reach: int) -> Column:
+def _linked(parts: Column, reach: int | None) -> Column:
     """Give each part its ``partner``, which is null if there is none."""
 
     def choose(part: Column, nearest: Column) -> Column:
@@ -134,7 +137,7 @@ def _linked(parts: Column, reach: int) -> Column:
     return F.zip_with(parts, nearest, choose)
 
 
-def _nearest(parts: Column, kinds: tuple[str, ...], reach: int) -> Column:
+def _nearest(parts: Column, kinds: tuple[str, ...], reach: int | None) -> Column:
     """For each part, the start of the nearest part of these kinds that is in scope and in reach.
 
     Only two can be nearest: the one that reaches furthest of those that start before it, and the
@@ -151,7 +154,9 @@ def _nearest(parts: Column, kinds: tuple[str, ...], reach: int) -> Column:
 
     def offer(part: Column, target: Column) -> Column:
         gap = F.greatest(target["start"] - part["end"], part["start"] - target["end"], F.lit(0))
-        is_near = (target["scope"] == part["scope"]) & (gap <= reach)
+        is_near = target["scope"] == part["scope"]
+        if reach is not None:
+            is_near &= gap <= reach
         return F.when(is_near, record(gap=gap, start=target["start"]))
 
     before = running(targets("scope", "end", "start"), F.greatest)

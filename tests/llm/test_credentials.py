@@ -66,6 +66,14 @@ def test_links_stay_within_scope_and_reach(spark):
     assert reported(spark, f"user=al{' ' * 10}pwd=x1!", reach=10) == [["user", "passphrase"]]
 
 
+def test_the_scope_alone_bounds_a_link_by_default(spark):
+    # A made-up configuration block.
+    between = "\n" + "retries=3\n" * 500
+    texts = [f"user=alice{between}pwd=x1!", f"user=alice{between}\npwd=x1!"]
+    rows = by_id(scan_credentials(documents(spark, texts)))
+    assert [row.text for row in rows] == [f"[REDACTED]{between}[REDACTED]", texts[1]]
+
+
 def test_the_nearest_partner_wins_and_the_earlier_on_a_tie(spark):
     texts = ["user=al pwd=x1! user=bo", "user=al  pwd=x1! user=bo"]
     rows = by_id(scan_credentials(documents(spark, texts)))
