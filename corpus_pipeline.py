@@ -16,7 +16,7 @@ from gaugeline.llm.credentials import scan_credentials
 from gaugeline.llm.execution import evaluated
 from gaugeline.llm.mixing import repeat_copies
 from gaugeline.llm.near_duplicates import drop_near_duplicates
-from gaugeline.llm.plans import packing_layout, read_table, usual_mix
+from gaugeline.llm.plans import packed_pieces, read_table, usual_mix
 from gaugeline.llm.quality_rules import apply_quality_rules
 
 
@@ -47,8 +47,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A document that came twice is packed twice."""
-    return packing_layout(docs)
+    """Place the token ids of every row in sequences. A document that came twice is packed twice."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the packed pieces."""
+    """Apply the stages to the folder's ``documents``, and return the placed pieces and their ids."""
     docs = read_table(spark, sf_dir)
     for _, step in STAGES:
         docs = evaluated(spark, partial(step, spark, docs, sf_dir))

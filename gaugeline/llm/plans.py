@@ -90,9 +90,18 @@ def packed_documents(
 
 def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The place of each piece, with a checksum in place of its ids."""
+    return place_pieces(_pieces(docs, tokenizer_folder).drop("ids"), SEQUENCE_LENGTH)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The place of each piece together with its ``ids``, as ``assemble_sequences`` takes them."""
+    return place_pieces(_pieces(docs, tokenizer_folder), SEQUENCE_LENGTH)
+
+
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
     path = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
     pieces = cut_into_pieces(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

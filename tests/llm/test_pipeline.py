@@ -2,7 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from gaugeline.llm.packing import assemble_sequences
+from gaugeline.llm.plans import END_OF_DOCUMENT_ID, PACKING_TOKENIZER
+from gaugeline.llm.segments import tokenizer_file
 from gaugeline.workspace import stage
 from tests.llm.corpora import assert_carried, documents, prose, with_clashing_columns
 
@@ -29,6 +35,18 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert Counter(row.doc_id for row in pieces) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_last_stage_holds_the_tokens_of_the_training_sequences(spark):
+    texts = ["the pump runs", "the valve is [REDACTED]", "the pump runs"]
+    _, pack = corpus_pipeline.STAGES[-1]
+    packed = []
+    for row in assemble_sequences(pack(spark, documents(spark, texts, [0, 1, 0]), "")).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        packed += [piece.tolist() for piece in pieces]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER, None)))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert sorted(packed) == sorted([*each.ids, END_OF_DOCUMENT_ID] for each in encoded)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
