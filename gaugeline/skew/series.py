@@ -98,7 +98,8 @@ class Series:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None
     ) -> Series:
         if heavy:
-            rows = _with_segments(rows, heavy, F.struct(*order))
+            with_cuts = heavy.attach(rows, CUTS, F.col(CUTS))
+            rows = with_count_up_to(with_cuts, CUTS, F.struct(*order), heavy.most_cuts, _SEGMENT)
         return cls(rows, list(keys), list(order), heavy)
 
     @property
@@ -290,13 +291,15 @@ class Series:
         )
 
 
-def _with_segments(rows: DataFrame, heavy: HeavyKeys, position: Column) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search of one projection per step."""
-    rows = heavy.attach(rows, CUTS, F.col(CUTS))
-    rows = rows.withColumn(_SEGMENT, F.when(F.col(CUTS).isNotNull(), 0))
-    found = F.col(_SEGMENT)
-    for power in reversed(range(heavy.most_cuts.bit_length())):
+def with_count_up_to(rows: DataFrame, array: str, value: Column, most: int, name: str) -> DataFrame:
+    """Replace a sorted array of at ``most`` so many items by the number of those up to the value.
+
+    This is a binary search with one projection per step. A null array gives null.
+    """
+    rows = rows.withColumn(name, F.when(F.col(array).isNotNull(), 0))
+    found = F.col(name)
+    for power in reversed(range(most.bit_length())):
         further = found + 2**power
-        passed = F.get(CUTS, further - 1) <= position
-        rows = rows.withColumn(_SEGMENT, F.when(passed, further).otherwise(found))
-    return rows.drop(CUTS).withColumn(_SEGMENT, once(found))
+        passed = F.get(array, further - 1) <= value
+        rows = rows.withColumn(name, F.when(passed, further).otherwise(found))
+    return rows.drop(array).withColumn(name, once(found))
