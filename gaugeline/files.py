@@ -18,11 +18,14 @@ class Files:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(below):
             return []
-        entries = self._system.listStatus(self._path(below))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        # The paths come over as one text, "{a,b}", which spares three JVM calls for each of them.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(path.rpartition("/")[2] for path in listing[1:-1].split(",") if path)
+        paths = self._listing(self._system.listStatus(self._path(below)))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted names that match a pattern with ``*``, which may lead through subfolders."""
+        entries = self._system.globStatus(self._path(pattern))
+        depth, paths = pattern.count("/") + 1, self._listing(entries) if entries else []
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -48,6 +51,17 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(new) or not self._system.rename(self._path(old), self._path(new)):
+            raise OSError(f"Could not rename {old} to {new} in {self.folder}")
+
+    def _listing(self, entries) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The paths come over as one text, "{a,b}", which spares three JVM calls for each of them.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [path for path in listing[1:-1].split(",") if path]
+
     def _path(self, name: str):
         return self._java("org.apache.hadoop.fs.Path")(self._root, name)
 

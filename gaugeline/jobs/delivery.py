@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -39,6 +38,7 @@ from gaugeline.sinks.server import (
     ObservationPoster,
     PacedPoster,
 )
+from gaugeline.sinks.tables import Changes, in_range_of
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
@@ -47,6 +47,11 @@ ATTEMPTS = "observation_responses"
 INVALID = "invalid"
 
 
+def delivery_log(out: Output) -> Changes:
+    """The table with the current outcome of each reading. A run adds just its own readings."""
+    return out.changes("delivery_log", INPUT_ORDER)
+
+
 def push_observations(
     readings: DataFrame,
     registry: DataFrame,
@@ -98,15 +103,16 @@ def deliver(
         F.lit(False).alias("ok"),
         F.lit(None).cast("string").alias("body"),
         F.when(outcome == UNMAPPED, UNMAPPED_MESSAGE).alias("message"),
+        F.lit(None).cast("string").alias("endpoint"),
     )
     if attempts.exists():
         sent = attempts.read().withColumns(
             {"outcome": F.lit(SENT), "ok": is_ok(), "body": excerpt(), "message": F.lit(None)}
         )
         if is_rerun:
-            sent = sent.join(readings, INPUT_ORDER, "semi")
+            sent = in_range_of(sent, readings, "batch_id").join(readings, INPUT_ORDER, "semi")
         log = log.unionByName(sent.select(log.columns))
-    return out.log("delivery_log").upsert(log, INPUT_ORDER)
+    return delivery_log(out).append(log)
 
 
 def onboard_and_backfill(
@@ -270,7 +276,5 @@ def deliver_in_bulk(
     if answers.exists():
         settled = bulk_outcomes(answers.read().where(~is_transient()))
         backlog = backlog.join(settled.hint("merge"), INPUT_ORDER, "anti")
-    run = uuid.uuid4().hex
-    poster.drain(bulk_requests(backlog, chunk_size, with_members=True), run)
-    posted = bulk_outcomes(answers.read_tagged(run))
+    posted = bulk_outcomes(poster.drain(bulk_requests(backlog, chunk_size, with_members=True)))
     return posted if settled is None else posted.unionByName(settled)

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.answers import is_usable_id
-from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.jobs import delivery, registration
 from gaugeline.jobs.screening import screen
 from gaugeline.operators import documents, entities, routing
@@ -18,16 +14,25 @@ from gaugeline.operators.entity_ids import registration_report
 from gaugeline.operators.validation import accepted_readings, reject_invalid_batches
 from gaugeline.settings import OBSERVATION, Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, RoutedPoster
+from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR
+from gaugeline.sinks.tables import Changes
 from gaugeline.sinks.transport import Transport
-from gaugeline.skew.lookup import lookup
 from gaugeline.sources import schemas
-from gaugeline.sources.datastream_map import map_entries
 from gaugeline.workspace import stage
 
 REJECTED = "rejected"
 
 
+def dry_runs(out: Output, action: str = routing.PUSH) -> Changes:
+    """The JSON documents of the requests whose action could not go live, of all jobs and runs."""
+    return out.changes(f"{action}_dry_runs", ["batch_id"], file_format="json")
+
+
+def write_dry_runs(batches: DataFrame, out: Output, settings: Settings, action: str) -> DataFrame:
+    """Add a document for each batch whose settings hold the action back, and return these."""
+    return dry_runs(out, action).append(routing.dry_run(batches, settings, action))
+
+
 def ingest_preview(envelopes: DataFrame, out: Output, settings: Settings) -> DataFrame:
     """Write one JSON document per valid request to ``previews``. Nothing is sent."""
     checked = screen(envelopes, out)
@@ -46,11 +51,10 @@ def dry_run(
     envelopes: DataFrame, connector_settings: DataFrame, out: Output, settings: Settings
 ) -> DataFrame:
     """Write to ``push_dry_runs`` the answer to each valid request that its bridge cannot push."""
-    checked = screen(envelopes, out)
-    batches = reject_invalid_batches(checked)
-    in_force = routing.settings_in_force(batches, connector_settings, settings)
-    held_back = routing.held_back_batches(batches, in_force)
-    return _write_dry_runs(held_back, out, settings, routing.PUSH)
+    batches = reject_invalid_batches(screen(envelopes, out))
+    history = routing.settings_history(routing.settings_versions(connector_settings))
+    configured = routing.with_settings_in_force(batches, history, settings)
+    return write_dry_runs(configured, out, settings, routing.PUSH)
 
 
 def route_and_dry_run(
@@ -60,13 +64,13 @@ def route_and_dry_run(
 
     What cannot go live gets a document in ``push_dry_runs`` or ``register_dry_runs``.
     """
-    checked = screen(envelopes, out)
-    batches = reject_invalid_batches(checked)
-    in_force = stage(routing.settings_in_force(batches, connector_settings, settings))
-    held_back = routing.held_back_batches(batches, in_force)
+    batches = reject_invalid_batches(screen(envelopes, out))
+    history = routing.settings_history(routing.settings_versions(connector_settings))
+    configured = routing.with_settings_in_force(batches, history, settings)
+    held_back = stage(configured.where(routing.obstacle().isNotNull()))
     for action in (routing.PUSH, routing.REGISTER):
-        _write_dry_runs(held_back, out, settings, action)
-    return routing.route_batches(in_force, settings)
+        write_dry_runs(held_back, out, settings, action)
+    return routing.route_batches(batches, history, settings)
 
 
 def ingest_and_deliver(
@@ -83,45 +87,14 @@ def ingest_and_deliver(
     if not is_live:
         batches = reject_invalid_batches(checked)
         configured = routing.with_fixed_settings(batches, settings, has_datastreams)
-        _write_dry_runs(configured, out, settings, routing.PUSH)
+        write_dry_runs(configured, out, settings, routing.PUSH)
     log = delivery.push_observations(
         accepted_readings(checked), registry, out, settings, transport, PER_REQUEST_AND_SENSOR
     )
     requests = checked.select("batch_id", _mode(is_live))
     endpoint = F.when(F.col("mode") == LIVE, settings.endpoint(OBSERVATION)).cast("string")
     answers = request_answers(requests, log.where(F.lit(is_live))).withColumn("endpoint", endpoint)
-    return out.log("answers").upsert(answers, ["batch_id"])
-
-
-def deliver_by_bridge_settings(
-    envelopes: DataFrame,
-    connector_settings: DataFrame,
-    out: Output,
-    settings: Settings,
-    transport: Transport,
-) -> DataFrame:
-    """Post every request that its bridge routes live, to that bridge's server and by its own map.
-
-    A server gets only the token that ``settings`` has for it. Their ``base_url`` is still needed:
-    it allows sending, and keeps the log of a rehearsal apart from a live one. Each answer is logged
-    with its ``endpoint``. The result has the row of ``delivery_log`` for each live reading.
-    """
-    poster = RoutedPoster(out.log(delivery.ATTEMPTS), settings, transport)
-    checked = screen(envelopes, out)
-    batches = reject_invalid_batches(checked)
-    in_force = routing.settings_in_force(batches, connector_settings, settings)
-    live = in_force.where("base IS NOT NULL AND has_datastreams")
-    endpoint = F.concat("base", F.lit(settings.path(OBSERVATION))).alias("endpoint")
-    routed = stage(live.select("batch_id", "config_id", endpoint))
-    maps = connector_settings.select("config_id", map_entries())
-    resolve = partial(
-        lookup,
-        dimension=stage(maps.where(is_usable_id("datastream_id"))),
-        on=["config_id", "sensor_id"],
-        spread_by=INPUT_ORDER,
-    )
-    readings = lookup(accepted_readings(checked), routed, ["batch_id"], ["pos"], "inner")
-    return delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_SENSOR)
+    return out.changes("answers", ["batch_id"]).append(answers)
 
 
 def ingest_and_register(
@@ -144,7 +117,7 @@ def ingest_and_register(
         responses = out.log(registration.RESPONSES).read()
     else:
         configured = routing.with_fixed_settings(batches, settings, has_datastreams=False)
-        _write_dry_runs(configured, out, settings, routing.REGISTER)
+        write_dry_runs(configured, out, settings, routing.REGISTER)
         responses = out.spark.createDataFrame([], schemas.ENTITY_RESPONSES)
     answers = (
         checked.select("batch_id", _mode(is_live))
@@ -152,12 +125,8 @@ def ingest_and_register(
         .fillna(0, ["created"])
         .withColumn("results", F.coalesce("results", F.array()))
     )
-    return out.log("registration_answers").upsert(answers, ["batch_id"])
+    return out.changes("registration_answers", ["batch_id"]).append(answers)
 
 
 def _mode(is_live: bool) -> Column:
     return F.when(F.col("valid"), LIVE if is_live else PREVIEW).otherwise(REJECTED).alias("mode")
-
-
-def _write_dry_runs(batches: DataFrame, out: Output, settings: Settings, action: str) -> DataFrame:
-    return out.documents(f"{action}_dry_runs").replace(routing.dry_run(batches, settings, action))

@@ -13,16 +13,13 @@ from gaugeline.sinks.tables import DAY_COLUMN
 from gaugeline.workspace import stage
 
 
-def screen(envelopes: DataFrame, out: Output, tag: str | None = None) -> DataFrame:
+def screen(envelopes: DataFrame, out: Output) -> DataFrame:
     """Parse the requests once, log the invalid ones in ``rejected_envelopes`` and return all.
 
-    A stream passes the ``tag`` of its micro-batch. What another job or an earlier run has
-    quarantined in the same folder is not logged again.
+    What another job or an earlier run has quarantined in the same folder is not logged again.
     """
     checked = stage(validation.check_envelopes(envelopes))
-    quarantine = out.log("rejected_envelopes")
-    rejected = validation.rejected_envelopes(checked)
-    quarantine.append(quarantine.unseen(rejected, ["batch_id"]), tag)
+    out.log("rejected_envelopes").append_new(validation.rejected_envelopes(checked), ["batch_id"])
     return checked
 
 

@@ -1,7 +1,6 @@
 """Keep the stored observations and their hourly means up to date as requests arrive.
 
-An update rewrites only the periods that the new readings fall in, hours of observations and days of
-means, and readers see either all of its changes or none.
+An update appends only the rows that it changes, and readers see either all of them or none.
 """
 
 from __future__ import annotations
@@ -15,39 +14,35 @@ from gaugeline.operators.points import POINT_KEY, clean, points
 from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, periods_of, with_day, with_hour
+from gaugeline.sinks.tables import DAY_COLUMN, Store, on_days_of, with_day
 from gaugeline.skew.lookup import lookup
-from gaugeline.skew.ranking import last_rows
 from gaugeline.workspace import stage
 
 _CONTENT = [*INPUT_ORDER, "observed_property", "unit", "value", "quality"]
 _HOUR_KEY = ["sensor_id", "hour_start"]
 
 
+def observation_store(out: Output) -> Store:
+    """The table ``observations``, with one row per sensor and instant."""
+    return out.store("observations", POINT_KEY)
+
+
+def hourly_means_store(out: Output) -> Store:
+    """The table ``hourly_means``, with one row per sensor and hour that has clean points."""
+    return out.store("hourly_means", _HOUR_KEY)
+
+
 def merge_observation_store(archive: DataFrame, envelopes: DataFrame, out: Output) -> DataFrame:
     """Upsert the valid requests into ``observations``, which starts as the points of ``archive``.
 
     The result is the whole store, with what this merge did to each row: ``inserted``, ``updated``
     or ``kept``.
     """
-    store = out.hourly("observations")
-    if not store.exists():
-        store.replace_periods(_marked(with_hour(_stored_points(archive), "instant"), "kept"))
-
-    incoming = with_hour(_incoming_points(envelopes, out), "instant")
-    hours = periods_of(incoming, HOUR_COLUMN)
-    stored = store.read(hours)
-    # Only keys meet in this join. Corrections are few, so the next ones move no stored rows.
-    replaced = stage(stored.select(POINT_KEY).join(incoming, POINT_KEY, "semi"))
-    store.replace_periods(
-        _marked(stored.join(replaced, POINT_KEY, "anti"), "kept")
-        .unionByName(_marked(incoming.join(replaced, POINT_KEY, "semi"), "updated"))
-        .unionByName(_marked(incoming.join(replaced, POINT_KEY, "anti"), "inserted"))
-    )
-
-    was_rewritten = F.col(HOUR_COLUMN).cast("string").isin(hours)
-    this_action = F.when(was_rewritten, F.col("last_action")).otherwise("kept")
-    return store.read().select(*POINT_KEY, *_CONTENT, this_action.alias("action"))
+    store = _loaded_store(archive, out)
+    before = store.read()
+    merged = _merge(store, envelopes, out)
+    kept = before.join(merged, POINT_KEY, "anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(merged.select(kept.columns)).drop(DAY_COLUMN)
 
 
 def refresh_hourly_means(
@@ -56,50 +51,53 @@ def refresh_hourly_means(
     """Redo the hours of ``hourly_means`` that the valid requests touch; return them, old and new.
 
     A correction can replace a point or spoil it, so a touched hour is recomputed from its points
-    rather than adjusted. Only the first run reads ``archive``. It files the points by day in
-    ``archived_points``, and those that come after it are kept in ``later_points``.
+    rather than adjusted. These are kept in ``observations``; only the first run reads ``archive``.
     """
-    hourly = out.daily("hourly_means")
-    archived_points, later_points = out.daily("archived_points"), out.daily("later_points")
-    if not hourly.exists():
-        archived_points.replace_periods(with_day(_stored_points(archive), "instant"))
-        means = hourly_means(clean(archived_points.read(), unit_rules))
-        hourly.replace_periods(with_day(means, "hour_start"))
-
-    later = incoming = with_day(_incoming_points(envelopes, out), "instant")
-    days = periods_of(incoming)
-    if later_points.exists():
-        later = later_points.read(days).join(incoming, POINT_KEY, "anti").unionByName(incoming)
-    later_points.replace_periods(later)
-
-    touched = stage(incoming.select("sensor_id", hour_start()).distinct())
-    versions = (
-        archived_points.read(days)
-        .withColumn("is_later", F.lit(False))
-        .unionByName(later_points.read(days).withColumn("is_later", F.lit(True)))
-        .select("*", hour_start())
-    )
-    in_touched_hours = lookup(versions, touched, _HOUR_KEY, INPUT_ORDER, "semi")
-    current = last_rows(in_touched_hours, POINT_KEY, ["is_later"])
-    old = hourly.read(days).drop(DAY_COLUMN)
-    new = stage(hourly_means(clean(current, unit_rules)))
-    refreshed = old.join(touched, _HOUR_KEY, "anti").unionByName(new)
-    hourly.replace_periods(with_day(refreshed, "hour_start"), days)
-    return (
+    store, hourly = _loaded_store(archive, out), hourly_means_store(out)
+    if not hourly.is_loaded():
+        hourly.append(with_day(hourly_means(clean(store.read(), unit_rules)), "hour_start"))
+    merged = _merge(store, envelopes, out)
+
+    touched = stage(merged.select("sensor_id", hour_start(), DAY_COLUMN).distinct())
+    nearby = on_days_of(store.read(), touched).select("*", hour_start())
+    current = lookup(nearby, touched.select(_HOUR_KEY), _HOUR_KEY, INPUT_ORDER, "semi")
+    old = on_days_of(hourly.read(), touched).select(*_HOUR_KEY, "points", "mean")
+    compared = stage(
         touched.join(old.toDF(*_HOUR_KEY, "old_points", "old_mean"), _HOUR_KEY, "left")
-        .join(new.toDF(*_HOUR_KEY, "new_points", "new_mean"), _HOUR_KEY, "left")
-        .fillna(0, ["old_points", "new_points"])
+        .join(hourly_means(clean(current, unit_rules)), _HOUR_KEY, "left")
+        .fillna(0, ["old_points", "points"])
     )
-
-
-def _marked(stored_points: DataFrame, action: str) -> DataFrame:
-    return stored_points.withColumn("last_action", F.lit(action))
+    changed = compared.where("points <> old_points OR mean <> old_mean").select(
+        *_HOUR_KEY, "points", "mean", DAY_COLUMN
+    )
+    hourly.append(changed.where("points > 0"), removed=changed.where("points = 0"))
+    renamed = compared.withColumnsRenamed({"points": "new_points", "mean": "new_mean"})
+    return renamed.drop(DAY_COLUMN)
+
+
+def _loaded_store(archive: DataFrame, out: Output) -> Store:
+    store = observation_store(out)
+    if not store.is_loaded():
+        store.append(_stored_points(archive))
+    return store
+
+
+def _merge(store: Store, envelopes: DataFrame, out: Output) -> DataFrame:
+    """Append the incoming points that differ from those stored; return all, with the ``action``."""
+    incoming = stage(_stored_points(accepted_readings(screen(envelopes, out))))
+    # Corrections are few, so the stored rows are narrowed down before they are joined in full.
+    replaced = on_days_of(store.read(), incoming).join(incoming, POINT_KEY, "semi")
+    contents = replaced.select(*POINT_KEY, F.struct(*_CONTENT).alias("old"))
+    merged = stage(
+        incoming.join(contents, POINT_KEY, "left").select(
+            *incoming.columns,
+            F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action"),
+            F.struct(*_CONTENT).eqNullSafe(F.col("old")).alias("is_stored"),
+        )
+    )
+    store.append(merged.where("NOT is_stored").select(incoming.columns))
+    return merged
 
 
 def _stored_points(readings: DataFrame) -> DataFrame:
-    return points(readings).select(*POINT_KEY, *_CONTENT)
-
-
-def _incoming_points(envelopes: DataFrame, out: Output) -> DataFrame:
-    checked = screen(envelopes, out)
-    return stage(_stored_points(accepted_readings(checked)))
+    return with_day(points(readings).select(*POINT_KEY, *_CONTENT), "instant")

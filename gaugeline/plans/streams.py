@@ -48,7 +48,7 @@ def stream_ingest(
     requests.stream_ingest(
         tables.stream("envelopes"),
         lambda: tables.registry,
-        lambda: tables.entity_responses,
+        tables.stream("entity_responses", eager=True),
         output,
         settings,
         transport or rehearsal.transport_for(settings),
@@ -74,7 +74,7 @@ def stream_bridge_sessions(
     """Track the periods in which each bridge kept posting."""
     tables, output = Tables(spark, folder), Output.at(spark, out)
     requests.stream_bridge_sessions(tables.stream("envelopes"), output, every).awaitTermination()
-    return output.daily("sessions").read().drop(DAY_COLUMN)
+    return requests.sessions_table(output).read().drop(DAY_COLUMN)
 
 
 def stream_drop_repeats(
@@ -121,7 +121,7 @@ def stream_range_alerts(
     alerts.stream_range_alerts(
         tables.stream("readings"), tables.unit_rules, output, every
     ).awaitTermination()
-    return output.log("alerts").read()
+    return alerts.alerts_table(output).read()
 
 
 def stream_overdue_deliveries(
@@ -136,7 +136,7 @@ def stream_overdue_deliveries(
         output,
         every,
     ).awaitTermination()
-    return output.daily("overdue").read().drop(DAY_COLUMN)
+    return deliveries.overdue_table(output).read().drop(DAY_COLUMN)
 
 
 def stream_delivery_health(
@@ -146,4 +146,5 @@ def stream_delivery_health(
     tables, output = Tables(spark, folder), Output.at(spark, out)
     attempts = tables.stream("observation_responses")
     deliveries.stream_delivery_health(attempts, output, every).awaitTermination()
-    return output.daily("health").read().drop(DAY_COLUMN, "timed_attempts", "total_latency_ms")
+    windows = deliveries.health_table(output).read()
+    return windows.drop(DAY_COLUMN, "timed_attempts", "total_latency_ms")

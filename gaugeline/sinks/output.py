@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, Log, PeriodTable, Snapshot
+from gaugeline.sinks.tables import Changes, Log, Snapshot, Store
 from gaugeline.workspace import new_folder
 
 
@@ -26,6 +27,16 @@ class Output:
         """A table that is appended to, optionally in one folder per day or hour."""
         return Log(self.spark, f"{self.folder}/{name}", by, file_format)
 
+    def changes(
+        self, name: str, key: Sequence[str], by: str | None = None, file_format: str = "parquet"
+    ) -> Changes:
+        """A log in which the latest row of each key counts."""
+        return Changes(self.log(name, by, file_format), key)
+
+    def store(self, name: str, key: Sequence[str]) -> Store:
+        """A large table by day that takes changes by key, each whole or not at all."""
+        return Store(self.spark, f"{self.folder}/{name}", key)
+
     def snapshot(self, name: str) -> Snapshot:
         """A table that is replaced as a whole."""
         return Snapshot(self.spark, f"{self.folder}/{name}")
@@ -34,14 +45,6 @@ class Output:
         """A snapshot in JSON Lines files, one document per line."""
         return Snapshot(self.spark, f"{self.folder}/{name}", file_format="json")
 
-    def daily(self, name: str) -> PeriodTable:
-        """A table that is replaced day by day."""
-        return PeriodTable(self.spark, f"{self.folder}/{name}", DAY_COLUMN)
-
-    def hourly(self, name: str) -> PeriodTable:
-        """A table that is replaced hour by hour."""
-        return PeriodTable(self.spark, f"{self.folder}/{name}", HOUR_COLUMN)
-
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a snapshot and return a scan of it."""
         return self.snapshot(name).replace(rows)

@@ -1,18 +1,15 @@
-"""Output tables that a stop never leaves half written.
+"""Output tables: ordinary partitioned folders that Spark's writer fills and any engine can read.
 
-Every write goes to a new subfolder ``commit=<number>``, with a manifest of all the folders that
-make up the table from then on. It counts once its marker file exists. Nothing is overwritten or
-removed, so a reader sees a table as it was before a write or after it. A table takes one writer at
-a time.
-
-A write may carry a tag, such as the number of a micro-batch. Repeating the tag of the newest
-commit writes nothing, which makes the replay of a micro-batch harmless.
+Every write goes to a partition ``run=<name>``, so nothing is ever rewritten or removed. A row is
+changed by writing it again; the latest one counts on read. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +17,14 @@ from pyspark.sql.types import StructType
 
 from gaugeline.files import Files
 from gaugeline.functions.times import HOUR, epoch_micros, micros
-from gaugeline.workspace import stage
+from gaugeline.skew.ranking import last_rows
 
 DAY_COLUMN = "utc_day"
 HOUR_COLUMN = "utc_hour"
+RUN_COLUMN = "run"
+REMOVED_COLUMN = "is_removed"
 
-_COMMIT_PREFIX = "commit="
-_MANIFEST_FILE = "_manifest.json"
-_MARKER_FILE = "_COMMITTED"
+_SCHEMA_FILE = "_schema.json"
 
 # By default JSON files lose their null members and everything finer than a millisecond.
 _FORMAT_OPTIONS = {
@@ -35,8 +32,8 @@ _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
-# Given a table's folders and those of a new write, returns the former that stay.
-_Keep = Callable[[list[str], list[str]], list[str]]
+# A task's file becomes part of the table when that task ends, whatever becomes of the others.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def with_day(rows: DataFrame, time: Column | str) -> DataFrame:
@@ -49,10 +46,10 @@ def with_hour(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(HOUR_COLUMN, F.floor(epoch_micros(F.col(time)) / micros(HOUR)))
 
 
-def periods_of(rows: DataFrame, period: str = DAY_COLUMN) -> list[str]:
-    """The distinct days or hours as text: one for each folder that the rows belong in."""
-    periods = rows.select(period).distinct().select(F.col(period).cast("string"))
-    return sorted(name for (name,) in periods.collect())
+def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the days that the other rows have. No other day's files are opened."""
+    days = rows.agg(F.collect_set(DAY_COLUMN)).scalar()
+    return stored.where(F.array_contains(days, F.col(DAY_COLUMN)))
 
 
 def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -66,161 +63,226 @@ def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(least, greatest))
 
 
+def new_run() -> str:
+    """A name for a run that starts now."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S_%f}"
+
+
 class Table:
-    """Reads an output table of any kind. ``by`` is the day or hour column that files its rows."""
+    """A folder of files. Its schema lies beside them, as JSON and empty tables would lose it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, by: str | None = None, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path
-        self._by = by
         self._format = file_format
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._newest() is not None
+        """Whether the table can be read."""
+        return self._files.exists(_SCHEMA_FILE)
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """All rows or, in a table by day or hour, those of some such periods."""
-        wanted = None if periods is None else set(periods)
-        return self._scan(lambda folder: wanted is None or _period(folder) in wanted)
-
-    def ends_with(self, tag: str | None) -> bool:
-        """Whether the newest write has this tag."""
-        return bool(tag) and (self._newest() or "").endswith(f"-{tag}")
-
-    def unused_folders(self) -> list[str]:
-        """What replaced and unfinished writes left behind, for a retention job to clear."""
-        used = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
-        newest = self._newest()
-        older = [commit for commit in self._commits() if commit < newest]
-        return [f"{self.path}/{commit}" for commit in older if commit not in used]
-
-    def _commits(self) -> list[str]:
-        return [name for name in self._files.names() if name.startswith(_COMMIT_PREFIX)]
-
-    def _newest(self) -> str | None:
-        for commit in reversed(self._commits()):
-            if self._files.exists(f"{commit}/{_MARKER_FILE}"):
-                return commit
-        return None
-
-    def _manifest(self) -> dict:
-        newest = self._newest()
-        if newest is None:
+    def declare(self, schema: StructType) -> None:
+        """Make the table exist, if need be without rows. Its columns cannot change later."""
+        if not self.exists():
+            self._files.create(_SCHEMA_FILE, schema.json())
+        elif set(schema.names) != set(self._schema().names):
+            raise ValueError(f"{self.path} belongs to another job; choose a new output folder")
+
+    def next_run(self) -> int:
+        """The number after that of the last run, in a table whose runs are numbered."""
+        return max(self._runs(), default=-1) + 1
+
+    def _schema(self) -> StructType:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return json.loads(self._files.read_text(f"{newest}/{_MANIFEST_FILE}"))
-
-    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        manifest = self._manifest()
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [f"{self.path}/{folder}" for folder in manifest["folders"] if is_wanted(folder)]
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        return reader.load(paths, self._format, schema).select(schema.names)
-
-    def _write(self, rows: DataFrame, tag: str | None, keep: _Keep) -> None:
-        newest = self._newest()
-        taken = [int(name.removeprefix(_COMMIT_PREFIX).split("-")[0]) for name in self._commits()]
-        commit = f"{_COMMIT_PREFIX}{max(taken, default=0) + 1:08d}" + (f"-{tag}" if tag else "")
-        # There are so many hours that every task would otherwise write many tiny files.
-        placed = rows.hint("rebalance", HOUR_COLUMN) if self._by == HOUR_COLUMN else rows
-        writer = placed.write.partitionBy(self._by) if self._by else placed.write
-        writer.save(f"{self.path}/{commit}", self._format, **_FORMAT_OPTIONS[self._format])
-
-        old, new = self._manifest()["folders"] if newest else [], self._data_folders(commit)
-        manifest = {"schema": rows.schema.jsonValue(), "folders": keep(old, new) + new}
-        self._files.create(f"{commit}/{_MANIFEST_FILE}", json.dumps(manifest))
-        self._files.create(f"{commit}/{_MARKER_FILE}")
-
-    def _data_folders(self, commit: str) -> list[str]:
-        if not self._by:
-            return [commit]
-        names = self._files.names(commit)
-        return [f"{commit}/{name}" for name in names if name.startswith(f"{self._by}=")]
+        return StructType.fromJson(json.loads(self._files.read_text(_SCHEMA_FILE)))
+
+    def _load(self, schema: StructType, folders: Collection[str] | None = None) -> DataFrame:
+        paths = [self.path] if folders is None else [f"{self.path}/{name}" for name in folders]
+        options = {"basePath": self.path, **_FORMAT_OPTIONS[self._format]}
+        return self.spark.read.load(paths, self._format, schema, **options)
+
+    def _save(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        options = {**_FORMAT_OPTIONS[self._format], **_COMMIT_BY_TASK}
+        rows.write.partitionBy(list(partitions)).save(self.path, self._format, "append", **options)
+
+    def _save_whole(self, rows: DataFrame, run: int, partitions: Sequence[str] = ()) -> None:
+        """Write a run under a name that readers ignore, and rename it once it is complete."""
+        hidden = f"_unfinished-{uuid.uuid4().hex}"
+        unfinished = Table(self.spark, f"{self.path}/{hidden}", self._format)
+        unfinished.declare(rows.schema)
+        unfinished._save(rows, partitions)
+        self._files.rename(hidden, f"{RUN_COLUMN}={run}")
+
+    def _values(self, column: str) -> list[str]:
+        """The values that the first partition column has."""
+        names = (name.partition("=") for name in self._files.names())
+        return [value for name, _, value in names if name == column]
+
+    def _runs(self) -> list[int]:
+        return sorted(map(int, self._values(RUN_COLUMN)))
 
 
 class Log(Table):
-    """A table that grows by the rows of each write."""
+    """A table that grows by the rows of each write. ``by`` names a column, such as the day, to file
+    them under.
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add the rows."""
-        if not self.ends_with(tag):
-            self.append_part(rows, tag)
+    A write that fails keeps the rows of its finished tasks. Jobs go by keys to add just the rest.
+    """
 
-    def append_part(self, rows: DataFrame, tag: str | None) -> None:
-        """Add the rows even if others have been added under the tag."""
-        self._write(rows, tag, keep=lambda old, new: old)
+    def __init__(
+        self, spark: SparkSession, path: str, by: str | None = None, file_format: str = "parquet"
+    ) -> None:
+        super().__init__(spark, path, file_format)
+        self._by = by
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> DataFrame:
-        """Add the rows and return a scan of them. Only a key that is taken costs a rewrite."""
-        if not self.exists():
-            self.append(rows, tag)
-            return self.read_newest()
-        rows, stored = stage(rows), self.read()
-        if in_range_of(stored, rows, key[0]).join(rows, list(key), "semi").isEmpty():
-            self.append(rows, tag)
-        elif not self.ends_with(tag):
-            merged = rows.unionByName(stored.join(rows, list(key), "anti"))
-            self._write(merged, tag, keep=lambda old, new: [])
-        return rows
+    def append(self, rows: DataFrame, run: str | int | None = None) -> None:
+        """Add the rows to a run, by default to a new one."""
+        self.declare(rows.schema)
+        named = rows.withColumn(RUN_COLUMN, F.lit(new_run() if run is None else run))
+        self._save(named, [self._by, RUN_COLUMN] if self._by else [RUN_COLUMN])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not in the table yet, so that a rerun adds nothing."""
         self.append(self.unseen(rows, key))
 
+    def complete_run(self, rows: DataFrame, key: Sequence[str], run: str | int) -> None:
+        """Add the rows that the run lacks, so that the replay of a micro-batch repeats none."""
+        self.append(self.missing_from_run(rows, key, run), run)
+
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table. The key's first column should rise over time."""
         if not self.exists():
             return rows
         return rows.join(in_range_of(self.read(), rows, key[0]), list(key), "anti")
 
-    def read_newest(self) -> DataFrame:
-        """The rows that the newest write added."""
-        newest = self._newest()
-        return self._scan(lambda folder: folder.partition("/")[0] == newest)
+    def missing_from_run(self, rows: DataFrame, key: Sequence[str], run: str | int) -> DataFrame:
+        """The rows whose key the run does not have."""
+        if not self._run_folders(run):
+            return rows
+        return rows.join(self.read_run(run), list(key), "anti").select(rows.columns)
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that were added under a tag."""
-        return self._scan(lambda folder: folder.partition("/")[0].endswith(f"-{tag}"))
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those that are filed under some values of ``by``."""
+        return self.read_with_runs(periods).drop(RUN_COLUMN)
+
+    def read_with_runs(self, periods: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the ``run`` that added each row."""
+        if periods is None:
+            return self._scan(None)
+        present = set(periods).intersection(self.periods())
+        return self._scan([f"{self._by}={period}" for period in sorted(present)])
+
+    def read_run(self, run: str | int) -> DataFrame:
+        """The rows that one run has added."""
+        return self._scan(self._run_folders(run)).drop(RUN_COLUMN)
+
+    def periods(self, of: DataFrame | None = None) -> list[str]:
+        """The values of ``by`` that have a folder or, of these, the ones that some rows have."""
+        if self._by is None:
+            raise ValueError(f"Name the column by which {self.path} is filed")
+        present = self._values(self._by)
+        if of is None or not present:
+            return present
+        own = F.collect_set(self._by).cast("array<string>")
+        return of.agg(F.array_intersect(own, F.split(F.lit(",".join(present)), ","))).first()[0]
+
+    def _run_folders(self, run: str | int) -> list[str]:
+        own = f"{RUN_COLUMN}={run}"
+        return self._files.matches(f"{self._by}=*/{own}" if self._by else own)
+
+    def _scan(self, folders: Collection[str] | None) -> DataFrame:
+        return self._load(self._schema().add(RUN_COLUMN, "string"), folders)
+
+
+class Changes:
+    """A log of numbered runs in which the latest row of each ``key`` counts."""
+
+    def __init__(self, log: Log, key: Sequence[str]) -> None:
+        self.log = log
+        self._key = list(key)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows, one for each key, as the next run, and return a scan of them."""
+        run = self.log.next_run()
+        self.log.append(rows, run)
+        return self.log.read_run(run)
+
+    def complete_run(self, rows: DataFrame, run: int, removed: DataFrame | None = None) -> None:
+        """Write what a micro-batch has changed. The keys of the ``removed`` rows cease to count."""
+        self.log.complete_run(_with_removals(rows, removed), self._key, run)
+
+    def read(self, periods: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows that count now, or that did before a run."""
+        run = F.col(RUN_COLUMN)
+        rows = self.log.read_with_runs(periods).withColumn(RUN_COLUMN, run.cast("long"))
+        return _latest(rows if before is None else rows.where(run < before), self._key)
+
+
+class Store(Table):
+    """A large first load by day and the changes to it, each of which counts whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self._key = [*key, DAY_COLUMN]
+
+    def is_loaded(self) -> bool:
+        """Whether the first load is complete."""
+        return bool(self._runs())
+
+    def append(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Let the rows, one for each key, count from now on, and the ``removed`` ones no longer."""
+        marked = _with_removals(rows, rows.limit(0) if removed is None else removed)
+        self.declare(marked.schema)
+        self._save_whole(marked, self.next_run(), [DAY_COLUMN])
+
+    def read(self) -> DataFrame:
+        """The rows that count now. The first load is only filtered by the keys changed since."""
+        schema = self._schema().add(RUN_COLUMN, "long")
+        folders = [f"{RUN_COLUMN}={run}" for run in self._runs()]
+        loaded = self._load(schema, folders[:1]).drop(RUN_COLUMN, REMOVED_COLUMN)
+        if len(folders) < 2:
+            return loaded
+        changes = self._load(schema, folders[1:])
+        unchanged = loaded.join(changes, self._key, "anti")
+        return unchanged.unionByName(_latest(changes, self._key)).select(loaded.columns)
 
 
 class Snapshot(Table):
-    """A table that every write replaces as a whole."""
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make the rows the table's content and return a scan of it."""
-        if not self.ends_with(tag):
-            self._write(rows, tag, keep=lambda old, new: [])
-        return self.read()
+    """A table that every write replaces as a whole: only its newest run counts."""
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._runs())
 
-class PeriodTable(Table):
-    """A table of which a write replaces some days or hours and leaves all other files alone."""
+    def replace(self, rows: DataFrame, run: int | None = None) -> DataFrame:
+        """Make the rows the table's content and return a scan of it.
 
-    def replace_periods(
-        self, rows: DataFrame, periods: Collection[str] = (), tag: str | None = None
-    ) -> None:
-        """Replace the periods that occur in the rows, and empty those given that do not."""
+        A stream gives the number of its micro-batch as the ``run``, and a replay writes nothing.
+        """
+        run = self.next_run() if run is None else run
+        if not self._version(run).exists():
+            self._save_whole(rows, run)
+        return self.read(run)
 
-        def others(old: list[str], new: list[str]) -> list[str]:
-            replaced = {*periods, *map(_period, new)}
-            return [folder for folder in old if _period(folder) not in replaced]
+    def read(self, run: int | None = None) -> DataFrame:
+        """The content that a run has left, by default the newest."""
+        version = self._version(self.next_run() - 1 if run is None else run)
+        return version._load(version._schema())
 
-        if not self.ends_with(tag):
-            self._write(rows, tag, others)
+    def _version(self, run: int) -> Table:
+        return Table(self.spark, f"{self.path}/{RUN_COLUMN}={run}", self._format)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """The rows together with all that is stored for their periods, ready to be merged."""
-        if not self.exists():
-            return rows
-        return rows.unionByName(self.read(periods_of(rows, self._by)).select(rows.columns))
 
-    def periods(self) -> list[str]:
-        """The periods that have rows."""
-        return sorted(map(_period, self._manifest()["folders"]))
+def _with_removals(rows: DataFrame, removed: DataFrame | None) -> DataFrame:
+    if removed is None:
+        return rows
+    gone = removed.withColumn(REMOVED_COLUMN, F.lit(True))
+    return rows.withColumn(REMOVED_COLUMN, F.lit(False)).unionByName(gone, allowMissingColumns=True)
 
 
-def _period(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = last_rows(rows, key, [RUN_COLUMN]).drop(RUN_COLUMN)
+    if REMOVED_COLUMN not in rows.columns:
+        return latest
+    return latest.where(~F.col(REMOVED_COLUMN)).drop(REMOVED_COLUMN)

@@ -41,6 +41,12 @@ UNIT_RULES = (
     "shift DOUBLE, min_value DOUBLE, max_value DOUBLE"
 )
 
+# A technician's comparison of a sensor with a portable instrument, both in the base unit.
+FIELD_CHECKS = (
+    "check_id BIGINT, sensor_id STRING, checked_at TIMESTAMP_NTZ, shown_value DOUBLE, "
+    "reference_value DOUBLE"
+)
+
 BY_TABLE = {
     "envelopes": ENVELOPES,
     "readings": READINGS,
@@ -50,6 +56,7 @@ BY_TABLE = {
     "observation_responses": OBSERVATION_RESPONSES,
     "installations": INSTALLATIONS,
     "unit_rules": UNIT_RULES,
+    "field_checks": FIELD_CHECKS,
 }
 
 

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.files import Files
-from gaugeline.sinks.tables import Table
+from gaugeline.sinks.tables import Log, Snapshot
 from gaugeline.sources import schemas
 from gaugeline.sources.datastream_map import read_datastream_map
 from gaugeline.sources.request_files import read_request_files
@@ -27,7 +28,8 @@ _FILE_FORMATS = {
         "escape": '"',
     },
 }
-_JOB_OUTPUT = ""
+_LOG = "log"
+_JOB_OUTPUTS = {_LOG: Log, "snapshot": Snapshot}
 _SPOOL = "spool"
 _MAP = "map"
 _SPECIAL_FORMS = {"envelopes": [_SPOOL], "registry": [_MAP]}
@@ -45,6 +47,12 @@ def spread_envelopes(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, "batch_id")
 
 
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader whose micro-batches take all new files, or ``spark.gaugeline.filesPerTrigger``."""
+    files = spark.conf.get(FILES_PER_TRIGGER_SETTING, None)
+    return spark.readStream.option("maxFilesPerTrigger", files) if files else spark.readStream
+
+
 @dataclass(frozen=True)
 class Tables:
     """The inputs in ``folder``, which may also be several folders with commas between them.
@@ -63,12 +71,12 @@ class Tables:
         current = places[-1:] if table in _REPLACED else places
         return reduce(DataFrame.unionByName, [self._read(table, *place) for place in current])
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's files as they arrive, oldest first.
+    def stream(self, table: str, eager: bool = False) -> DataFrame:
+        """The table's files as they arrive, oldest first, in the steps of ``paced_reader``.
 
-        A micro-batch takes all new files, or ``spark.gaugeline.filesPerTrigger`` of them.
+        An ``eager`` stream takes all new files, so that it never lags behind one that it steers.
         """
-        streams = [self._stream(table, *place) for place in self._places(table)]
+        streams = [self._stream(table, *place, eager) for place in self._places(table)]
         return reduce(DataFrame.unionByName, streams)
 
     @property
@@ -103,6 +111,10 @@ class Tables:
     def unit_rules(self) -> DataFrame:
         return self.read("unit_rules")
 
+    @property
+    def field_checks(self) -> DataFrame:
+        return self.read("field_checks")
+
     def _places(self, table: str) -> list[tuple[str, str]]:
         """Each folder that has the table, with the form that it has there."""
         forms = [*_SPECIAL_FORMS.get(table, []), *_FILE_FORMATS]
@@ -113,28 +125,34 @@ class Tables:
                 raise FileNotFoundError(f"There is no folder {folder}")
             names = files.names()
             places += [(folder, form) for form in forms if _name(table, form) in names]
-            if table in names and Table(self.spark, f"{folder}/{table}").exists():
-                places.append((folder, _JOB_OUTPUT))
+            if table in names and (form := self._output_form(f"{folder}/{table}")):
+                places.append((folder, form))
         if not places:
             raise FileNotFoundError(f"There is no table {table} in {self.folder}")
         return places
 
+    def _output_form(self, path: str) -> str | None:
+        forms = (form for form, kind in _JOB_OUTPUTS.items() if kind(self.spark, path).exists())
+        return next(forms, None)
+
     def _read(self, table: str, folder: str, form: str) -> DataFrame:
         path = f"{folder}/{_name(table, form)}"
-        if form == _JOB_OUTPUT:
-            return Table(self.spark, path).read().select(schemas.columns(table))
+        if form in _JOB_OUTPUTS:
+            return _JOB_OUTPUTS[form](self.spark, path).read().select(schemas.columns(table))
         if form == _SPOOL:
             return read_request_files(self.spark.read, path)
         if form == _MAP:
             return read_datastream_map(self.spark, path)
         return self.spark.read.load(path, form, schemas.BY_TABLE[table], **_FILE_FORMATS[form])
 
-    def _stream(self, table: str, folder: str, form: str) -> DataFrame:
-        name, reader = _name(table, form), self.spark.readStream
-        if files := self.spark.conf.get(FILES_PER_TRIGGER_SETTING, None):
-            reader = reader.option("maxFilesPerTrigger", files)
+    def _stream(self, table: str, folder: str, form: str, eager: bool) -> DataFrame:
+        name = _name(table, form)
+        reader = self.spark.readStream if eager else paced_reader(self.spark)
         if form == _SPOOL:
             return read_request_files(reader, f"{folder}/{name}")
+        if form == _LOG:
+            schema = schemas.BY_TABLE[table]
+            return reader.load(f"{folder}/{name}", "parquet", schema, recursiveFileLookup=True)
         if form not in _FILE_FORMATS:
             raise ValueError(f"{folder}/{name} cannot be read as a stream")
         if Files(self.spark, folder).is_file(name):
@@ -144,4 +162,4 @@ class Tables:
 
 
 def _name(table: str, form: str) -> str:
-    return f"{table}.{form}" if form else table
+    return table if form in _JOB_OUTPUTS else f"{table}.{form}"

@@ -4,5 +4,6 @@ Readings may come days late or from a wrong clock and must still count, so no jo
 on the time of measurement. State that would then grow for ever is not held in Spark's state store.
 It is kept in the job's own tables, by day, and a micro-batch reads only the days that it touches.
 
-Every write carries the tag of its micro-batch, so a replay after a crash counts nothing twice.
+Each micro-batch writes a run of its own and reads state as it was before that run, so a replay
+after a crash only adds what the run lacks.
 """

@@ -14,9 +14,10 @@ from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.functions.times import micros, micros_between
 from gaugeline.operators.points import breached_limit, breached_side, with_rules
 from gaugeline.sinks.output import Output
+from gaugeline.sinks.tables import Changes
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import first_rows, top_rows
-from gaugeline.streaming.runner import for_each_batch
+from gaugeline.streaming.runner import MicroBatch, for_each_batch
 from gaugeline.workspace import cached, stage
 
 QUIET_PERIOD = timedelta(hours=6)
@@ -27,6 +28,11 @@ _ARRIVAL_ORDER = ["received_at", *INPUT_ORDER]
 _DETAILS = ["value", "unit", "side", "limit_value"]
 
 
+def alerts_table(out: Output) -> Changes:
+    """The table ``alerts``."""
+    return out.changes("alerts", _ALERT_KEY)
+
+
 def stream_range_alerts(
     readings: DataFrame,
     unit_rules: DataFrame,
@@ -39,22 +45,23 @@ def stream_range_alerts(
     The stream has to come in order of ``received_at``. If a later micro-batch brings a breach that
     arrived together with an alert but is before it in input order, it takes that alert's place.
     """
-    alerts, waits = out.log("alerts"), out.snapshot("last_alerts")
+    alerts, waits = alerts_table(out), out.snapshot("last_alerts")
 
-    def alert(rows: DataFrame, tag: str) -> None:
+    def alert(rows: DataFrame, batch: MicroBatch) -> None:
         ruled = with_rules(rows, unit_rules, "inner")
         sided = ruled.withColumns({"side": breached_side(), "limit_value": breached_limit()})
         breaches = sided.where("side IS NOT NULL").select("sensor_id", *_ARRIVAL_ORDER, *_DETAILS)
-        if waits.exists():
-            before = waits.read()
+        if batch.number:
+            before = waits.read(batch.number - 1)
             times = before.select("sensor_id", F.col("received_at").alias("last_alert"))
             raised = raise_alerts(breaches, times, quiet).unionByName(_displacing(breaches, before))
         else:
             raised = raise_alerts(breaches, None, quiet)
             before = raised.select("sensor_id", *_ARRIVAL_ORDER).limit(0)
-        known = alerts.upsert(raised, _ALERT_KEY, tag).select(before.columns).union(before)
-        newest_first = [F.desc("received_at"), *INPUT_ORDER]
-        waits.replace(top_rows(known, ["sensor_id"], newest_first, 1, "rank").drop("rank"), tag)
+        alerts.complete_run(raised, batch.number)
+        known = alerts.log.read_run(batch.number).select(before.columns).union(before)
+        newest = top_rows(known, ["sensor_id"], [F.desc("received_at"), *INPUT_ORDER], 1, "rank")
+        waits.replace(newest.drop("rank"), batch.number)
 
     needed = ["sensor_id", *_ARRIVAL_ORDER, "observed_property", "unit", "value"]
     finite = readings.where(has_finite_value()).select(needed)

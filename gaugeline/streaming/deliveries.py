@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +13,23 @@ from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.functions.times import floor_time
 from gaugeline.operators.observations import resolve_datastreams
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, in_range_of, periods_of, with_day
+from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, Changes, in_range_of, with_day
 from gaugeline.skew.lookup import lookup
 from gaugeline.streaming.first_seen import append_first_seen
-from gaugeline.streaming.runner import Current, for_each_batch
+from gaugeline.streaming.runner import Current, MicroBatch, for_each_batch, for_each_pair
 from gaugeline.workspace import stage
 
 
+def overdue_table(out: Output) -> Changes:
+    """The table ``overdue``, by the day on which each reading arrived."""
+    return out.changes("overdue", INPUT_ORDER, DAY_COLUMN)
+
+
+def health_table(out: Output) -> Changes:
+    """The table ``health``, by the day on which each window starts."""
+    return out.changes("health", ["window_start"], DAY_COLUMN)
+
+
 def stream_overdue_deliveries(
     readings: DataFrame,
     attempts: DataFrame,
@@ -35,7 +44,7 @@ def stream_overdue_deliveries(
     stream may run ahead. While they run, rows whose deadline lies ahead are merely waiting. A
     micro-batch judges again only the readings that it brings or has an attempt for.
     """
-    overdue, ledger = out.daily("overdue"), out.log("attempts_by_arrival", DAY_COLUMN)
+    overdue, ledger = overdue_table(out), out.log("attempts_by_arrival", DAY_COLUMN)
     arrivals = with_day(readings.where(has_finite_value()), "received_at").select(
         *INPUT_ORDER, "sensor_id", (F.col("received_at") + patience).alias("deadline"), DAY_COLUMN
     )
@@ -50,24 +59,21 @@ def stream_overdue_deliveries(
         F.explode(arrival_days).alias(DAY_COLUMN),
     )
 
-    def settle(events: DataFrame, tag: str) -> None:
-        ledger.append(events.where("response_id IS NOT NULL").select(tries.columns), tag)
-        arrived = events.where("response_id IS NULL")
-        waiting = stage(resolve_datastreams(arrived, registry(), "semi").select(arrivals.columns))
-        keys = [*INPUT_ORDER, DAY_COLUMN]
-        touched = waiting.select(keys).union(ledger.read_newest().select(keys))
-        days, untouched = periods_of(touched), []
-        if overdue.exists():
-            stored = overdue.read(days)
-            untouched.append(stored.join(touched, keys, "anti"))
-            again = stored.join(touched, keys, "semi").select(arrivals.columns)
-            waiting = stage(waiting.unionByName(again))
-        known = in_range_of(ledger.read(days), waiting, "batch_id")
-        judged = reduce(DataFrame.unionByName, untouched, _unconfirmed(waiting, known, patience))
-        overdue.replace_periods(judged, days, tag)
-
-    events = arrivals.unionByName(tries, allowMissingColumns=True)
-    return for_each_batch(events, out, "overdue", settle, every)
+    def settle(arrived: DataFrame, tried: DataFrame, batch: MicroBatch) -> None:
+        ledger.complete_run(tried, ["response_id", DAY_COLUMN], batch.run)
+        tried = ledger.read_run(batch.run)
+        waiting = resolve_datastreams(arrived, registry(), "semi").select(arrivals.columns)
+        again = waiting.limit(0)
+        if batch.number:
+            stored = overdue.read(overdue.log.periods(of=tried), before=batch.number)
+            again = stage(stored.join(tried, INPUT_ORDER, "semi").select(arrivals.columns))
+        waiting = stage(waiting.union(again))
+        known = in_range_of(ledger.read(ledger.periods(of=waiting)), waiting, "batch_id")
+        unconfirmed = stage(_unconfirmed(waiting, known, patience))
+        confirmed = again.join(unconfirmed, INPUT_ORDER, "anti")
+        overdue.complete_run(unconfirmed, batch.number, removed=confirmed)
+
+    return for_each_pair(arrivals, tries, out, "overdue", settle, every)
 
 
 def _unconfirmed(waiting: DataFrame, tries: DataFrame, patience: timedelta) -> DataFrame:
@@ -90,7 +96,7 @@ def stream_delivery_health(
     width: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
     """Keep ``health``: the failures and latency of the posts in each window of this width."""
-    health, ledger = out.daily("health"), out.log("attempts_seen", HOUR_COLUMN)
+    health, ledger = health_table(out), out.log("attempts_seen", HOUR_COLUMN)
     status = F.col("status_code")
     counts = {
         "attempts": F.count("*"),
@@ -105,15 +111,19 @@ def stream_delivery_health(
         "mean_latency_ms": F.try_divide("total_latency_ms", "timed_attempts"),
     }
 
-    def add(rows: DataFrame, tag: str) -> None:
-        append_first_seen(ledger, rows, ["response_id"], "sent_at", tag)
+    def add(rows: DataFrame, batch: MicroBatch) -> None:
+        append_first_seen(ledger, rows, ["response_id"], "sent_at", batch.run)
         window_start = floor_time(F.col("sent_at"), width).alias("window_start")
-        fresh = ledger.read_newest().groupBy(window_start)
+        fresh = ledger.read_run(batch.run).groupBy(window_start)
         added = fresh.agg(*[count.alias(name) for name, count in counts.items()])
-        parts = health.with_stored(with_day(added, "window_start"))
+        parts = with_day(added, "window_start")
+        if batch.number:
+            parts = stage(parts)
+            stored = health.read(health.log.periods(of=parts), before=batch.number)
+            parts = parts.union(stored.join(parts, "window_start", "semi").select(parts.columns))
         totals = parts.groupBy("window_start", DAY_COLUMN)
         merged = totals.agg(*[F.sum(name).alias(name) for name in counts])
-        health.replace_periods(merged.withColumns(rates), tag=tag)
+        health.complete_run(merged.withColumns(rates), batch.number)
 
     needed = attempts.select("response_id", "sent_at", "status_code", "latency_ms")
     return for_each_batch(needed, out, "health", add, every)

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugeline.sinks.tables import HOUR_COLUMN, Log, in_range_of, periods_of, with_hour
+from gaugeline.sinks.tables import Log, in_range_of, with_hour
 from gaugeline.workspace import stage
 
 
-def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], time: str, tag: str) -> None:
+def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], time: str, run: str) -> None:
     """Append each distinct row once, under the hour of its ``time``, unless its key is logged.
 
     ``dropDuplicates`` on the stream would hold every key ever seen in the state store and send all
@@ -19,8 +19,8 @@ def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], time: str,
     fresh = with_hour(rows.distinct(), time)
     if log.exists():
         fresh = stage(fresh)
-        candidates = in_range_of(log.read(periods_of(fresh, HOUR_COLUMN)), fresh, time)
+        candidates = in_range_of(log.read(log.periods(of=fresh)), fresh, time)
         # A small micro-batch is broadcast to the scan of its hours, which then need no shuffle.
         repeats = candidates.join(fresh, list(key), "semi")
         fresh = fresh.join(repeats, list(key), "anti").select(fresh.columns)
-    log.append(fresh, tag)
+    log.append(fresh, run)

@@ -15,7 +15,7 @@ from gaugeline.sinks.output import Output
 from gaugeline.sinks.tables import DAY_COLUMN, HOUR_COLUMN, with_day
 from gaugeline.skew.series import Fold, Series
 from gaugeline.streaming.first_seen import append_first_seen
-from gaugeline.streaming.runner import for_each_batch, for_each_update
+from gaugeline.streaming.runner import MicroBatch, for_each_batch, for_each_update
 
 # Readings that agree in these are one measurement.
 MEASUREMENT = ["sensor_id", "instant", "unit", "value", "quality"]
@@ -28,8 +28,9 @@ def stream_drop_repeats(
 ) -> StreamingQuery:
     """Append each distinct measurement to ``measurements`` once. A correction is a new one."""
 
-    def append(rows: DataFrame, tag: str) -> None:
-        append_first_seen(out.log("measurements", HOUR_COLUMN), rows, MEASUREMENT, "instant", tag)
+    def append(rows: DataFrame, batch: MicroBatch) -> None:
+        seen = out.log("measurements", HOUR_COLUMN)
+        append_first_seen(seen, rows, MEASUREMENT, "instant", batch.run)
 
     measurements = _measurements(readings).select(MEASUREMENT)
     return for_each_batch(measurements, out, "measurements", append, every)
@@ -51,7 +52,7 @@ def stream_window_stats(
         thing_name().alias("thing_name"), *_WINDOW_SERIES[1:], instant().alias("instant"), "value"
     )
 
-    def add(rows: DataFrame, tag: str) -> None:
+    def add(rows: DataFrame, batch: MicroBatch) -> None:
         window_start = F.window("instant", length, slide).start.alias("window_start")
         fresh = rows.groupBy(*_WINDOW_SERIES, window_start).agg(
             F.count("*").alias("readings"),
@@ -59,7 +60,8 @@ def stream_window_stats(
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
         )
-        out.log("windows", DAY_COLUMN).append(with_day(fresh, "window_start"), tag)
+        shares, key = with_day(fresh, "window_start"), [*_WINDOW_SERIES, "window_start"]
+        out.log("windows", DAY_COLUMN).complete_run(shares, key, batch.run)
 
     return for_each_batch(values, out, "windows", add, every)
 
@@ -67,7 +69,7 @@ def stream_window_stats(
 def current_windows(out: Output, days: Collection[str] | None = None) -> DataFrame:
     """The statistics of each window so far, or of those that start on some days."""
     total = F.sum(F.col("mean_value") * F.col("readings"))
-    shares = out.log("windows").read(days)
+    shares = out.log("windows", DAY_COLUMN).read(days)
     return shares.groupBy(*_WINDOW_SERIES, "window_start").agg(
         F.sum("readings").alias("readings"),
         F.min("min_value").alias("min_value"),
@@ -96,13 +98,14 @@ def stream_sensor_state(
         F.max(F.when(has_finite_value(), point)).alias("newest"),
     )
 
-    def upsert(changed: DataFrame, tag: str) -> None:
+    def upsert(changed: DataFrame, batch: MicroBatch) -> None:
         rows = changed.select("*", "newest.*").drop("newest", *INPUT_ORDER)
-        if state.exists():
-            rows = rows.unionByName(state.read().drop("silent").join(changed, "sensor_id", "anti"))
+        if batch.number:
+            before = state.read(batch.number - 1).drop("silent")
+            rows = rows.unionByName(before.join(changed, "sensor_id", "anti"))
         now = rows.agg(F.max("last_received_at")).scalar()
         is_silent = F.col("last_received_at") < now - silent_after
-        state.replace(rows.withColumn("silent", is_silent), tag)
+        state.replace(rows.withColumn("silent", is_silent), batch.number)
 
     return for_each_update(sensors, out, "sensor_state", upsert, every)
 
@@ -117,16 +120,17 @@ def stream_late_readings(
     """
     marks = out.snapshot("high_water_marks")
 
-    def check(rows: DataFrame, tag: str) -> None:
+    def check(rows: DataFrame, batch: MicroBatch) -> None:
         passed_on = out.log("readings")
-        passed_on.append(rows, tag)
-        timeline = passed_on.read_newest().select(
+        passed_on.complete_run(rows, INPUT_ORDER, batch.run)
+        timeline = passed_on.read_run(batch.run).select(
             *INPUT_ORDER, "sensor_id", "received_at", instant().alias("instant")
         )
-        if marks.exists():
-            timeline = timeline.unionByName(marks.read(), allowMissingColumns=True)
-        out.log("late_readings").append(_late_readings(timeline, late_after), tag)
-        marks.replace(_high_water_marks(timeline), tag)
+        if batch.number:
+            timeline = timeline.unionByName(marks.read(batch.number - 1), allowMissingColumns=True)
+        late = _late_readings(timeline, late_after)
+        out.log("late_readings").complete_run(late, INPUT_ORDER, batch.run)
+        marks.replace(_high_water_marks(timeline), batch.number)
 
     return for_each_batch(readings, out, "late_readings", check, every)
 

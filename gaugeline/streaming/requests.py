@@ -12,6 +12,7 @@ from gaugeline.functions.answers import is_ok
 from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
 from gaugeline.functions.times import floor_time
 from gaugeline.jobs.delivery import ATTEMPTS
+from gaugeline.jobs.ingest import write_dry_runs
 from gaugeline.jobs.screening import screen
 from gaugeline.operators import routing, validation
 from gaugeline.operators.observations import preview_observations, unmapped_readings
@@ -19,21 +20,31 @@ from gaugeline.operators.registry import assignments, with_datastreams_at_arriva
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, POSTED_COLUMNS, ObservationPoster
-from gaugeline.sinks.tables import DAY_COLUMN, Log, periods_of, with_day
+from gaugeline.sinks.tables import DAY_COLUMN, Changes, with_day
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import spread_envelopes
-from gaugeline.streaming.runner import Current, Handler, for_each_batch, to_files
+from gaugeline.streaming.runner import (
+    Current,
+    Handler,
+    MicroBatch,
+    for_each_batch,
+    for_each_pair,
+    to_files,
+)
 from gaugeline.workspace import stage
 
 SESSION_GAP = timedelta(minutes=90)
 
+_SESSION_KEY = ["bridge_id", "started_at"]
+
 
 def stream_preview(envelopes: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
     """Append the observations of each valid request to ``observations``. Nothing is sent."""
 
-    def append(readings: DataFrame, tag: str) -> None:
+    def append(readings: DataFrame, batch: MicroBatch) -> None:
         flat = preview_observations(readings).select("*", "parameters.*")
-        out.log("observations").append(flat.drop("parameters", DAY_COLUMN), tag)
+        observations = flat.drop("parameters", DAY_COLUMN)
+        out.log("observations").complete_run(observations, INPUT_ORDER, batch.run)
 
     return _for_accepted_readings(envelopes, out, "preview", append, every)
 
@@ -55,7 +66,7 @@ def stream_land_readings(
 def stream_ingest(
     envelopes: DataFrame,
     registry: Current,
-    entity_responses: Current,
+    entity_responses: DataFrame,
     out: Output,
     settings: Settings,
     transport: Transport,
@@ -67,28 +78,31 @@ def stream_ingest(
     ``received_at``, so a backlog that is worked off later is delivered as it would have been live.
     Without a server, or while no sensor is registered at all, nothing is sent and each request
     gets a document in ``push_dry_runs``.
+
+    ``entity_responses`` is a stream as well. Each of its files is read once, also across restarts,
+    and the ids in it are added to ``assignments``.
     """
-    attempts = out.log(ATTEMPTS)
+    attempts, assigned = out.log(ATTEMPTS), out.log("assignments")
     poster = settings.base and ObservationPoster(attempts, settings, transport)
-    assigned = _parsed_once(entity_responses, out.log("assignments"))
 
-    def deliver(requests: DataFrame, tag: str) -> None:
-        checked = screen(spread_envelopes(requests), out, tag)
-        mappings = [registry(), assigned()]
+    def deliver(requests: DataFrame, responses: DataFrame, batch: MicroBatch) -> None:
+        assigned.complete_run(assignments(responses), ["response_id"], batch.run)
+        checked = screen(spread_envelopes(requests), out)
+        mappings = [registry(), assigned.read()]
         has_datastreams = not all(table.isEmpty() for table in mappings)
         if not (poster and has_datastreams):
             batches = validation.reject_invalid_batches(checked)
             configured = routing.with_fixed_settings(batches, settings, has_datastreams)
-            dry_runs = routing.dry_run(configured, settings, routing.PUSH)
-            out.log("push_dry_runs", file_format="json").append(dry_runs, tag)
+            write_dry_runs(configured, out, settings, routing.PUSH)
 
-        readings = validation.accepted_readings(checked)
-        if attempts.ends_with(tag):
-            readings = readings.join(attempts.read_tagged(tag), INPUT_ORDER, "anti")
+        accepted = validation.accepted_readings(checked)
+        readings = attempts.missing_from_run(accepted, INPUT_ORDER, batch.run)
         outbox = stage(with_datastreams_at_arrival(readings, *mappings).select(POSTED_COLUMNS))
-        out.log(delivery_log_name(settings)).append(_outcomes(outbox, poster, tag), tag)
+        outcomes = _outcomes(outbox, poster, batch.run)
+        out.log(delivery_log_name(settings)).complete_run(outcomes, INPUT_ORDER, batch.run)
 
-    return for_each_batch(envelopes, out, "ingest" if poster else "dry_run", deliver, every)
+    name = "ingest" if poster else "dry_run"
+    return for_each_pair(envelopes, entity_responses, out, name, deliver, every)
 
 
 def delivery_log_name(settings: Settings) -> str:
@@ -106,19 +120,24 @@ def stream_discover_sensors(
     queue = out.snapshot("registration_queue")
     details = ["bridge_id", "received_at", "sensor_name", "observed_property", "unit", "thing_name"]
 
-    def enqueue(readings: DataFrame, tag: str) -> None:
+    def enqueue(readings: DataFrame, batch: MicroBatch) -> None:
         seen = readings.select("sensor_id", *INPUT_ORDER, *details, F.lit(1).alias("waiting"))
-        if queue.exists():
-            seen = seen.unionByName(queue.read())
+        if batch.number:
+            seen = seen.unionByName(queue.read(batch.number - 1))
         sensors = unmapped_readings(seen, registry()).groupBy("sensor_id").agg(
             F.min(F.struct(*INPUT_ORDER, *details)).alias("first"),
             F.sum("waiting").alias("waiting"),
         )
-        queue.replace(sensors.select("sensor_id", "first.*", "waiting"), tag)
+        queue.replace(sensors.select("sensor_id", "first.*", "waiting"), batch.number)
 
     return _for_accepted_readings(envelopes, out, "discovery", enqueue, every)
 
 
+def sessions_table(out: Output) -> Changes:
+    """The table ``sessions``, by the day of each session's last request."""
+    return out.changes("sessions", _SESSION_KEY, DAY_COLUMN)
+
+
 def stream_bridge_sessions(
     envelopes: DataFrame, out: Output, every: str | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
@@ -126,9 +145,9 @@ def stream_bridge_sessions(
 
     Open sessions are in the table too. A late request can extend a session or join two.
     """
-    sessions = out.daily("sessions")
+    sessions = sessions_table(out)
 
-    def extend(requests: DataFrame, tag: str) -> None:
+    def extend(requests: DataFrame, batch: MicroBatch) -> None:
         single = requests.select(
             "bridge_id",
             F.col("received_at").alias("started_at"),
@@ -138,32 +157,23 @@ def stream_bridge_sessions(
         )
         # Requests in one slot of the gap's length share a session, so a busy bridge shrinks here.
         periods = _combine_periods(single.withColumn("group", floor_time(F.col("started_at"), gap)))
-        days = []
-        if sessions.exists():
-            reached = periods_of(with_day(requests, F.col("received_at") - gap))
-            days = [day for day in sessions.periods() if reached and day >= reached[0]]
-            periods = periods.unionByName(sessions.read(days).drop(DAY_COLUMN))
-        sessions.replace_periods(with_day(_join_periods(periods, gap), "ended_at"), days, tag)
+        reached = periods.limit(0)
+        if batch.number:
+            # A session's end only moves on, so its latest row is on the last day that has any.
+            since = periods.agg(F.to_date(F.min("started_at") - gap).cast("string")).first()[0]
+            days = [day for day in sessions.log.periods() if since and day >= since]
+            stored = sessions.read(days, before=batch.number).select(periods.columns)
+            reached = stage(stored.join(periods, "bridge_id", "semi"))
+        joined = stage(_join_periods(periods.union(reached), gap))
+        changed, absorbed = joined.subtract(reached), reached.join(joined, _SESSION_KEY, "anti")
+        sessions.complete_run(
+            with_day(changed, "ended_at"), batch.number, removed=with_day(absorbed, "ended_at")
+        )
 
     return for_each_batch(envelopes, out, "sessions", extend, every)
 
 
-def _parsed_once(entity_responses: Current, parsed: Log) -> Current:
-    """The ids that registrations have assigned, parsing only the answers that are new."""
-    files_seen: set[str] = set()
-
-    def current() -> DataFrame:
-        responses = entity_responses()
-        files = set(responses.inputFiles())
-        if not files or files - files_seen:
-            parsed.append(assignments(parsed.unseen(responses, ["response_id"])))
-            files_seen.update(files)
-        return parsed.read()
-
-    return current
-
-
-def _outcomes(outbox: DataFrame, poster: ObservationPoster | None, tag: str) -> DataFrame:
+def _outcomes(outbox: DataFrame, poster: ObservationPoster | None, run: str) -> DataFrame:
     """Post what can be posted, and give a row for each reading of the micro-batch."""
     is_due = F.isnotnull("datastream_id") & F.lit(poster is not None)
     log = outbox.where(~is_due).select(
@@ -174,17 +184,17 @@ def _outcomes(outbox: DataFrame, poster: ObservationPoster | None, tag: str) ->
         F.lit(None).cast("int").alias("status_code"),
     )
     if poster:
-        poster.drain(outbox.where(is_due), PER_REQUEST_AND_SENSOR, tag)
-        log = log.union(poster.log.read_tagged(tag).select(log.columns))
+        poster.drain(outbox.where(is_due), PER_REQUEST_AND_SENSOR, run)
+        log = log.union(poster.log.read_run(run).select(log.columns))
     return log.withColumn("ok", is_ok())
 
 
 def _for_accepted_readings(
     envelopes: DataFrame, out: Output, name: str, handle: Handler, every: str | None
 ) -> StreamingQuery:
-    def handle_requests(requests: DataFrame, tag: str) -> None:
-        checked = screen(spread_envelopes(requests), out, tag)
-        handle(validation.accepted_readings(checked), tag)
+    def handle_requests(requests: DataFrame, batch: MicroBatch) -> None:
+        checked = screen(spread_envelopes(requests), out)
+        handle(validation.accepted_readings(checked), batch)
 
     return for_each_batch(envelopes, out, name, handle_requests, every)
 

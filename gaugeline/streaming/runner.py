@@ -6,15 +6,29 @@ A stream runs at the interval ``every``. Without one it works off what has arriv
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.sinks.output import Output
 from gaugeline.workspace import stage, staging_scope
 
-# Takes the rows of a micro-batch and the tag for its writes.
-Handler = Callable[[DataFrame, str], None]
+
+class MicroBatch(NamedTuple):
+    """A step of the named stream. Steps count from 0, and a replay has the same number."""
+
+    stream: str
+    number: int
+
+    @property
+    def run(self) -> str:
+        """The run under which the step adds to logs, which other jobs may share."""
+        return f"{self.stream}_{self.number}"
+
+
+Handler = Callable[[DataFrame, MicroBatch], None]
 
 # Reads a table afresh, so that every micro-batch sees it as it stands then.
 Current = Callable[[], DataFrame]
@@ -30,12 +44,12 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Run ``handle`` on the rows of each micro-batch.
 
-    The checkpoint and the tags carry the stream's ``name``, so streams can share an output folder.
+    The checkpoint and the runs carry the stream's ``name``, so streams can share an output folder.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         with staging_scope():
-            handle(rows, f"{name}_{number}")
+            handle(rows, MicroBatch(name, number))
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode)
     return _start(writer, f"{out.folder}/_checkpoint_{name}", every)
@@ -47,12 +61,33 @@ def for_each_update(
     """Run ``handle`` on the rows of a streaming aggregation that each micro-batch changed."""
 
     # Computing a micro-batch also commits its state, which has to happen once and in full.
-    def handle_staged(rows: DataFrame, tag: str) -> None:
-        handle(stage(rows), tag)
+    def handle_staged(rows: DataFrame, batch: MicroBatch) -> None:
+        handle(stage(rows), batch)
 
     return for_each_batch(aggregates, out, name, handle_staged, every, "update")
 
 
+def for_each_pair(
+    first: DataFrame,
+    second: DataFrame,
+    out: Output,
+    name: str,
+    handle: Callable[[DataFrame, DataFrame, MicroBatch], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Run ``handle`` on what is new in two streams, whenever either has advanced.
+
+    They are read as one, so a single checkpoint holds the offsets of both.
+    """
+
+    def handle_both(rows: DataFrame, batch: MicroBatch) -> None:
+        firsts, seconds = rows.where("_is_first"), rows.where("_is_first IS NULL")
+        handle(firsts.select(first.columns), seconds.select(second.columns), batch)
+
+    both = first.withColumn("_is_first", F.lit(True)).unionByName(second, allowMissingColumns=True)
+    return for_each_batch(both, out, name, handle_both, every)
+
+
 def to_files(stream: DataFrame, out: Output, table: str, every: str | None) -> StreamingQuery:
     """Append the rows to ``<table>.parquet`` with Spark's file sink, for other streams to read."""
     writer = stream.writeStream.format("parquet").option("path", f"{out.folder}/{table}.parquet")

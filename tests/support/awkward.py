@@ -84,6 +84,8 @@ def awkward_tables(seed):
         ],
         "unit_rules": RULES,
     }
+    tables["connector_settings"] += _working_settings(draw)
+    tables["field_checks"] = _field_checks(draw)
     return {table: draw.sample(rows, len(rows)) for table, rows in tables.items()}
 
 
@@ -181,6 +183,42 @@ def _connector_settings(draw):
     ]
 
 
+def _working_settings(draw):
+    """Versions whose maps name sensors that report, so that readings are posted and released."""
+
+    def datastream_map():
+        ids = [draw.randrange(60), str(draw.randrange(60)), "", None]
+        return json.dumps({_sensor(draw): draw.choice(ids) for _ in range(5)})
+
+    return [
+        {
+            "config_id": config_id,
+            "bridge_id": draw.choice([1, 1, 1, 2]),
+            "deployed_at": _time(draw, slots=330),
+            "connector_name": None,
+            "base_url": draw.choice(["/", "http://a/v1/", SETTINGS.base, SETTINGS.base]),
+            "datastream_map": datastream_map(),
+        }
+        for config_id in range(-20, 0)
+    ]
+
+
+def _field_checks(draw):
+    # Some of the values are deliberately unusable.
+    values = [1.0, 1.0, 1.1, 0.9, 2.0, 0.5, 10.0, -1.0, 0.0, -0.0, math.nan, math.inf, None]
+    visits = [(draw.choice([_sensor(draw)] * 9 + ["Main"]), _time(draw)) for _ in range(70)]
+    return [
+        {
+            "check_id": check_id,
+            "sensor_id": sensor,
+            "checked_at": time,
+            "shown_value": draw.choice(values[:6] * 3 + values),
+            "reference_value": draw.choice(values[:4] * 6 + values),
+        }
+        for check_id, (sensor, time) in enumerate(draw.choices(visits, k=140))
+    ]
+
+
 def _entity_responses(draw, readings):
     registered = [row for row in readings if row["batch_id"] % 9 == 0] + readings[-40:]
     keys = {"Thing": "bridge_id", "ObservedProperty": "observed_property"}

@@ -6,20 +6,38 @@ from unittest import mock
 import pytest
 
 from gaugeline.files import Files
+from gaugeline.sinks.tables import Table
+
+# As if only some tasks of the write had finished.
+PARTLY = "partly"
 
 
 @contextmanager
 def crash_at_commit(table, committed):
-    """Fail the next write to a table, just after it has counted or just before."""
-    create = Files.create
-
-    def create_or_crash(files, name, text=""):
-        is_hit = name.endswith("_COMMITTED") and files.folder.endswith(f"/{table}")
-        if committed or not is_hit:
-            create(files, name, text)
-        if is_hit:
-            raise RuntimeError("simulated crash")
-
-    with mock.patch.object(Files, "create", create_or_crash):
-        with pytest.raises(Exception, match="simulated crash"):
-            yield
+    """Fail the next write to a table, after all of its rows have counted, some of them or none."""
+    save, rename = Table._save, Files.rename
+
+    def save_or_crash(target, rows, *partitions):
+        if not target.path.endswith(f"/{table}"):
+            return save(target, rows, *partitions)
+        if committed == PARTLY:
+            save(target, rows.where("monotonically_increasing_id() % 2 = 0"), *partitions)
+        elif committed:
+            save(target, rows, *partitions)
+        else:
+            rows.write.save(format="noop", mode="append")
+        raise RuntimeError("simulated crash")
+
+    def rename_or_crash(files, old, new):
+        if not files.folder.endswith(f"/{table}"):
+            return rename(files, old, new)
+        if committed:
+            rename(files, old, new)
+        raise RuntimeError("simulated crash")
+
+    with (
+        mock.patch.object(Table, "_save", save_or_crash),
+        mock.patch.object(Files, "rename", rename_or_crash),
+        pytest.raises(Exception, match="simulated crash"),
+    ):
+        yield

@@ -65,6 +65,12 @@ def envelope(batch_id, body, minute=0, bridge_id=1):
     return {"batch_id": batch_id, "bridge_id": bridge_id, "received_at": at(minute), "body": text}
 
 
+def deployment(config_id, base_url, ids, minute=0, bridge_id=1, **changes):
+    """A row of ``connector_settings`` whose map has these ids by sensor."""
+    version = {"config_id": config_id, "bridge_id": bridge_id, "deployed_at": at(minute)}
+    return {**version, "base_url": base_url, "datastream_map": json.dumps(ids), **changes}
+
+
 def mappings(**ids):
     """Rows of ``registry``."""
     return [{"sensor_id": sensor, "datastream_id": found} for sensor, found in ids.items()]

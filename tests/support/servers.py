@@ -32,6 +32,18 @@ def answering(status, if_body_has=""):
     return post
 
 
+def hanging(base_url):
+    """Let every request to one server run into its timeout, and accept those to the others."""
+
+    def post(url, body, headers, timeout):
+        if not url.startswith(base_url):
+            return accepting(url, body, headers, timeout)
+        time.sleep(timeout)
+        raise TimeoutError
+
+    return post
+
+
 def crashing_once(if_body_has):
     """Bring down the first attempt of the task that posts a certain request."""
 

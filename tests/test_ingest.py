@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from gaugeline.jobs import ingest
+from gaugeline.jobs import delivery, ingest
 from gaugeline.operators.routing import MESSAGES, NO_DATASTREAMS, NO_SERVER
 from gaugeline.settings import Settings
-from gaugeline.sinks.transport import HttpTransport
 from tests.support.compare import records, tuples
 from tests.support.rows import at, element, envelope, frame, mappings
 from tests.support.servers import answering
@@ -119,7 +118,7 @@ def test_a_delivery_goes_on_after_failures_and_counts_them_as_sent(spark, envelo
     assert server.bodies()[server.results().index(1450)] == {
         **MEASUREMENT, "Datastream": {"@iot.id": "42"}, "parameters": PUMP
     }
-    assert out.snapshot("delivery_log").read().count() == 4
+    assert delivery.delivery_log(out).read().count() == 4
 
 
 @pytest.mark.parametrize(
@@ -173,43 +172,15 @@ def test_registering_without_a_server_is_a_dry_run(spark, envelopes, out, server
     assert server.requests() == []
 
 
-def bridges(spark, urls):
-    """One request and one version of the settings for each URL."""
-    versions = [
-        {
-            "config_id": n,
-            "bridge_id": n,
-            "deployed_at": at(-1),
-            "base_url": url,
-            "datastream_map": json.dumps({"a": n}),
-        }
-        for n, url in enumerate(urls)
-    ]
-    requests = [envelope(n, [element(value=n)], bridge_id=n) for n in range(len(urls))]
-    return frame(spark, "envelopes", requests), frame(spark, "connector_settings", versions)
-
-
-def test_one_run_delivers_to_every_bridges_server_with_its_own_token(spark, out, server):
-    # The servers and tokens are made up for the test.
-    settings = Settings("http://a.test", "made-up-a", server_tokens={"http://b.test/": "made-up-b"})
-    tables = bridges(spark, ["http://a.test/", "http://b.test", "http://a.test.other", ""])
-    log = ingest.deliver_by_bridge_settings(*tables, out, settings, server)
-    assert sorted(tuples(log, "batch_id", "ok")) == [(0, True), (1, True), (2, True)]
-    sent = sorted(
-        (note["body"]["result"], note["url"], note["headers"].get("Authorization"))
-        for note in server.requests()
-    )
-    assert sent == [
-        (0, "http://a.test/Observations", "Bearer made-up-a"),
-        (1, "http://b.test/Observations", "Bearer made-up-b"),
-        (2, "http://a.test.other/Observations", None),
-    ]
-    logged = tuples(out.log("observation_responses").read(), "batch_id", "endpoint")
-    assert sorted(logged) == [post[:2] for post in sent]
-
-
-def test_a_bridges_malformed_url_is_logged_as_a_failed_post(spark, out):
-    # These made-up addresses are refused before any connection is opened.
-    tables = bridges(spark, ["store.test", "http://[store.test"])
-    log = ingest.deliver_by_bridge_settings(*tables, out, LIVE, HttpTransport())
-    assert tuples(log, "outcome", "ok") == [("sent", False)] * 2
+def test_dry_runs_and_answers_add_up_over_runs(spark, envelopes, out, server):
+    for job in (ingest.ingest_and_deliver, ingest.ingest_and_register):
+        for batch_id in (1, 2, 2):
+            job(envelopes.where(f"batch_id = {batch_id}"), registry(spark), out, Settings(), server)
+    for table in (
+        ingest.dry_runs(out, "push"),
+        ingest.dry_runs(out, "register"),
+        out.changes("answers", ["batch_id"]),
+        out.changes("registration_answers", ["batch_id"]),
+    ):
+        assert tuples(table.read(), "batch_id", "mode") == [(1, "preview"), (2, "preview")]
+        assert table.log.read().count() == 3

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from gaugeline.plans.streams import stream_preview
+from gaugeline.plans.streams import stream_drop_repeats, stream_preview
 from gaugeline.sources.tables import Tables
 from tests.support.compare import tuples
 from tests.support.rows import at, element, frame, mappings, reading, write_tables
@@ -39,7 +39,14 @@ def test_later_folders_add_readings_but_replace_the_registry(spark, tmp_path, ou
     assert tuples(tables.readings, "batch_id") == [(1,), (2,)]
     assert tuples(tables.registry) == [("a", "3")]
     with pytest.raises(ValueError, match="cannot be read as a stream"):
-        tables.stream("readings")
+        tables.stream("registry")
+
+
+def test_the_log_of_one_job_is_a_stream_for_the_next(spark, tmp_path, out):
+    for value in (1, 2):
+        out.log("readings").append(frame(spark, "readings", [reading(value, value=value)]))
+        passed_on = stream_drop_repeats(spark, out.folder, str(tmp_path / "next"))
+    assert tuples(passed_on, "value") == [(1,), (2,)]
 
 
 def test_a_missing_table_or_folder_is_an_error(spark, tmp_path, awkward_folder):

@@ -6,13 +6,14 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlsplit
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import workspace
 from gaugeline.files import ScratchFolder
 from tests.support.compare import tuples
-from tests.support.crashes import crash_at_commit
+from tests.support.crashes import PARTLY, crash_at_commit
 
 MONDAY, TUESDAY, WEDNESDAY = date(2026, 3, 30), date(2026, 3, 31), date(2026, 4, 1)
 
@@ -39,38 +40,60 @@ def test_a_stopped_write_leaves_the_old_snapshot_whole(spark, out):
     assert first.count() == 3
 
 
-def test_a_log_ignores_unfinished_writes_and_replayed_tags(spark, out):
+def test_a_replayed_run_adds_only_the_rows_that_it_lacks(spark, out):
     log = out.log("log")
-    log.append(spark.range(2), "batch0")
-    log.append(spark.range(2), "batch0")
-    with crash_at_commit("log", committed=False):
-        log.append(spark.range(2, 4), "batch1")
-    log.append(spark.range(2, 4), "batch1")
-    log.append_new(spark.range(5), ["id"])
-    assert tuples(log.read()) == [(number,) for number in range(5)]
-    assert tuples(log.read_newest()) == [(4,)]
-
-
-def test_days_are_replaced_emptied_and_read_one_by_one(spark, out):
-    table = out.daily("table")
-    table.replace_periods(by_day(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    for _ in range(2):
+        log.complete_run(spark.range(2), ["id"], "first")
+    for committed in (False, PARTLY):
+        with crash_at_commit("log", committed):
+            log.complete_run(spark.range(2, 8), ["id"], "second")
+    assert 0 < log.read_run("second").count() < 6
+    log.complete_run(spark.range(2, 8), ["id"], "second")
+    log.append_new(spark.range(9), ["id"])
+    assert tuples(log.read()) == [(number,) for number in range(9)]
+    assert log.read_run("never").collect() == []
+
+
+def test_a_log_is_a_plain_partitioned_table(spark, out):
+    log = out.log("log", by="utc_day")
+    log.append(by_day(spark, (MONDAY, 1), (TUESDAY, 2)), "first")
+    log.append(by_day(spark, (TUESDAY, 3)), "second")
+    expected = [(1, MONDAY, "first"), (2, TUESDAY, "first"), (3, TUESDAY, "second")]
+    assert tuples(spark.read.parquet(log.path)) == expected
+    files = duckdb.read_parquet(f"{log.path}/*/*/*.parquet", hive_partitioning=True)
+    assert sorted(files.select("value, utc_day, run").fetchall()) == expected
+
+
+def test_a_log_refuses_the_rows_of_another_job(spark, out):
+    out.log("log").append(spark.range(1))
+    with pytest.raises(ValueError, match="another job"):
+        out.log("log").append(by_day(spark, (MONDAY, 1)))
+
+
+def test_the_latest_row_of_a_key_counts_and_days_are_read_one_by_one(spark, out):
+    table = out.changes("table", ["utc_day"], by="utc_day")
+    table.complete_run(by_day(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)), 9, by_day(spark))
     monday_files = table.read([str(MONDAY)]).inputFiles()
-    table.replace_periods(by_day(spark, (TUESDAY, 20)), [str(TUESDAY), str(WEDNESDAY)])
-    assert tuples(table.read()) == [(MONDAY, 1), (TUESDAY, 20)]
-    assert tuples(table.read([str(TUESDAY), "1999-01-01"])) == [(TUESDAY, 20)]
+    table.complete_run(by_day(spark, (TUESDAY, 20)), 10, removed=by_day(spark, (WEDNESDAY, 3)))
+    assert tuples(table.read(), "utc_day", "value") == [(MONDAY, 1), (TUESDAY, 20)]
+    assert tuples(table.read(before=10), "value") == [(1,), (2,), (3,)]
+    assert tuples(table.read([str(TUESDAY), "1999-01-01"]), "value") == [(20,)]
     assert table.read([]).collect() == []
     assert table.read([str(MONDAY)]).inputFiles() == monday_files
+    assert table.log.periods(of=by_day(spark, (MONDAY, 0), (date.min, 0))) == [str(MONDAY)]
 
 
-def test_a_write_is_unused_once_all_of_its_days_are_replaced(spark, out):
-    table = out.daily("table")
-    table.replace_periods(by_day(spark, (MONDAY, 1), (TUESDAY, 2)))
-    table.replace_periods(by_day(spark, (TUESDAY, 20)))
-    assert table.unused_folders() == []
-    table.replace_periods(by_day(spark, (MONDAY, 10)))
+def test_a_store_takes_a_change_whole_and_leaves_its_first_load_alone(spark, out):
+    table = out.store("table", ["value"])
+    table.append(by_day(spark, (MONDAY, 1), (TUESDAY, 2)))
+    loaded_files = set(table.read().inputFiles())
+    change = by_day(spark, (TUESDAY, 20)), by_day(spark, (TUESDAY, 2))
     with crash_at_commit("table", committed=False):
-        table.replace_periods(by_day(spark, (MONDAY, 100)))
-    assert table.unused_folders() == [f"{table.path}/commit=00000001"]
+        table.append(*change)
+    assert tuples(table.read(), "value") == [(1,), (2,)]
+    table.append(*change)
+    assert tuples(table.read(), "value") == [(1,), (20,)]
+    assert loaded_files < set(table.read().inputFiles())
 
 
 def test_documents_keep_null_members_and_microseconds(spark, out):

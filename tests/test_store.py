@@ -1,6 +1,7 @@
 """Tables that are built once and then kept up to date."""
 
 import math
+from pathlib import Path
 
 import pytest
 
@@ -31,12 +32,14 @@ def arriving(spark, batch_id, values):
     return frame(spark, "envelopes", [envelope(batch_id, elements)])
 
 
+def written_later(table):
+    """All rows in the files of a store, but for its first load."""
+    return table.spark.read.parquet(table.path).where("run > 0")
+
+
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, archive, out):
-    envelopes, table = arriving(spark, 1, {180: 20, 200: 30}), out.hourly("observations")
+    envelopes, table = arriving(spark, 1, {180: 20, 200: 30}), store.observation_store(out)
     store.merge_observation_store(archive, arriving(spark, 0, {}), out)
-    # The last of these hours is on the day of the corrections.
-    other_hours = table.periods()[::2]
-    untouched_files = sorted(table.read(other_hours).inputFiles())
     with crash_at_commit("observations", committed=False):
         store.merge_observation_store(archive, envelopes, out)
     assert tuples(table.read(), "value") == [(1,), (2,), (4,), (8,)]
@@ -46,12 +49,22 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, archive, out):
     assert tuples(merged, "value", "action") == actions
     again = store.merge_observation_store(archive, envelopes, out)
     assert tuples(again.drop("action")) == tuples(merged.drop("action"))
-    assert tuples(table.read(other_hours), "value") == [(1,), (8,)]
-    assert sorted(table.read(other_hours).inputFiles()) == untouched_files
+    assert tuples(written_later(table), "value") == [(20,), (30,)]
+
+
+def test_a_merge_opens_only_the_days_of_the_new_readings(spark, archive, out):
+    store.merge_observation_store(archive, arriving(spark, 0, {}), out)
+    (first_day,) = Path(out.folder, "observations").glob(f"*/*={FIRST_DAY}/*.parquet")
+    # The file is damaged on purpose, so that any read of it would fail.
+    first_day.write_bytes(b"unreadable")
+    store.merge_observation_store(archive, arriving(spark, 1, {180: 20}), out)
+    second_day = store.observation_store(out).read().where(f"utc_day > '{FIRST_DAY}'")
+    assert tuples(second_day, "value") == [(4,), (8,), (20,)]
 
 
 def test_refreshes_build_on_each_other_and_leave_other_hours_alone(spark, archive, out):
-    rules, table = frame(spark, "unit_rules", [rule(max_value=100.0)]), out.daily("hourly_means")
+    rules = frame(spark, "unit_rules", [rule(max_value=100.0)])
+    table = store.hourly_means_store(out)
 
     def refresh(envelopes):
         store.refresh_hourly_means(archive, envelopes, rules, out)
@@ -59,12 +72,12 @@ def test_refreshes_build_on_each_other_and_leave_other_hours_alone(spark, archiv
 
     correction = arriving(spark, 2, {180: 20, 240: 999})
     assert refresh(correction) == [(at(0), 1, 1), (at(180), 2, 12)]
-    untouched_files = table.read([FIRST_DAY]).inputFiles()
     assert refresh(correction) == [(at(0), 1, 1), (at(180), 2, 12)]
+    assert tuples(written_later(table), "hour_start") == [(at(180),), (at(240),)]
     assert refresh(arriving(spark, 1, {200: 30, 240: 9})) == [
         (at(0), 1, 1), (at(180), 3, 18), (at(240), 1, 9)
     ]
-    assert table.read([FIRST_DAY]).inputFiles() == untouched_files
+    assert written_later(table).count() == 4
 
 
 def test_publishing_twice_leaves_the_same_observations(spark, archive, out):
@@ -72,7 +85,7 @@ def test_publishing_twice_leaves_the_same_observations(spark, archive, out):
     first = screening.publish_observations(readings, out)
     second = screening.publish_observations(readings, out)
     assert set(second.inputFiles()) == set(first.inputFiles())
-    assert tuples(out.log("observations").read([FIRST_DAY]), "result") == [(1,)]
+    assert tuples(out.log("observations", "utc_day").read([FIRST_DAY]), "result") == [(1,)]
     assert tuples(out.log("non_finite_readings").read(), "batch_id") == [(51,)]
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from gaugeline.jobs import ingest
 from gaugeline.plans import streams
 from gaugeline.plans.catalogue import REHEARSED_PLANS as PLANS
 from gaugeline.plans.sql import statements
@@ -16,7 +17,7 @@ from gaugeline.streaming import alerts, requests
 from gaugeline.workspace import CHECKPOINT_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
-from tests.support.crashes import crash_at_commit
+from tests.support.crashes import PARTLY, crash_at_commit
 from tests.support.rows import (
     add_file,
     at,
@@ -31,7 +32,7 @@ from tests.support.sessions import session_settings
 
 LIVE = Settings(base_url="http://store.test/v1")
 
-# Each plan with the tables that it streams, and a table after whose write it is made to crash.
+# Each plan with the tables that it streams, and a table in whose write it is made to crash.
 IN_ANY_ORDER = [
     ("stream_preview", ["envelopes"], "observations"),
     ("stream_ingest", ["envelopes"], "observation_responses"),
@@ -41,6 +42,7 @@ IN_ANY_ORDER = [
     ("stream_window_stats", ["readings"], "windows"),
     ("stream_sensor_state", ["readings"], "sensor_state"),
     ("stream_delivery_health", ["observation_responses"], "attempts_seen"),
+    ("stream_delivery_health", ["observation_responses"], "health"),
     ("stream_overdue_deliveries", ["readings", "observation_responses"], "overdue"),
 ]
 IN_ARRIVAL_ORDER = [
@@ -60,7 +62,7 @@ def check_in_three_runs(spark, tmp_path, name, tables, streamed, crash_table):
             size = len(tables[table])
             add_file(folder, table, tables[table][part * size // 3 : (part + 1) * size // 3])
         if part == 1:
-            with crash_at_commit(crash_table, committed=True):
+            with crash_at_commit(crash_table, committed=PARTLY):
                 PLANS[name](spark, folder, out)
         else:
             result = PLANS[name](spark, folder, out)
@@ -103,6 +105,15 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     assert tuples(result) == [(1, at(0), at(180), 3, 6)]
 
 
+def test_a_request_writes_only_the_session_that_it_extends(spark, tmp_path, out):
+    fleet = [envelope(bridge, "", bridge_id=bridge) for bridge in range(20)]
+    folder = write_tables(tmp_path / "in", envelopes=fleet)
+    PLANS["stream_bridge_sessions"](spark, folder, out.folder)
+    add_file(folder, "envelopes", [envelope(99, "", minute=30, bridge_id=7)])
+    assert PLANS["stream_bridge_sessions"](spark, folder, out.folder).count() == 20
+    assert tuples(requests.sessions_table(out).log.read_run(1), "bridge_id", "requests") == [(7, 2)]
+
+
 def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(
     spark, tmp_path, out, server
 ):
@@ -111,7 +122,7 @@ def test_a_running_ingest_picks_up_a_registration_and_a_restart_sends_nothing(
 
     def start(every):
         sources = (
-            tables.stream("envelopes"), lambda: tables.registry, lambda: tables.entity_responses
+            tables.stream("envelopes"), lambda: tables.registry, tables.stream("entity_responses")
         )
         return requests.stream_ingest(*sources, out, LIVE, server, every)
 
@@ -162,7 +173,7 @@ def test_previews_and_dry_runs_leave_everything_for_the_live_ingest(spark, tmp_p
     assert streams.stream_preview(spark, folder, out.folder).count() == 1
     dry = streams.stream_ingest(spark, folder, out.folder, transport=server)
     assert tuples(dry, "datastream_id", "status_code") == [("7", None)]
-    assert tuples(out.documents("push_dry_runs").read(), "batch_id", "mode") == [(1, "preview")]
+    assert tuples(ingest.dry_runs(out).read(), "batch_id", "mode") == [(1, "preview")]
     assert server.results() == []
 
     live = streams.stream_ingest(spark, folder, out.folder, settings=LIVE, transport=server)
@@ -174,8 +185,25 @@ def test_previews_and_dry_runs_leave_everything_for_the_live_ingest(spark, tmp_p
 def test_an_ingest_without_any_mapping_writes_dry_runs(spark, tmp_path, out, server):
     folder = write_tables(tmp_path / "in", envelopes=[envelope(1, [element()])])
     streams.stream_ingest(spark, folder, out.folder, settings=LIVE, transport=server)
-    dry_runs = out.documents("push_dry_runs").read()
-    assert tuples(dry_runs, "mode", "preview.mode") == [("preview", "live")]
+    assert tuples(ingest.dry_runs(out).read(), "mode", "preview.mode") == [("preview", "live")]
+
+    elsewhere = write_tables(tmp_path / "other", envelopes=[envelope(2, [])])
+    assert tuples(PLANS["dry_run"](spark, elsewhere, out.folder), "batch_id") == [(2,)]
+    assert tuples(ingest.dry_runs(out).read(), "batch_id") == [(1,), (2,)]
+
+
+def test_after_a_restart_only_new_registration_files_are_read(spark, tmp_path, out, server):
+    folder = write_tables(tmp_path / "in")
+    for number, sensor in enumerate("ab"):
+        answer = {"response_id": number, "kind": "Datastream", "local_key": sensor}
+        created = {"responded_at": at(-1), "location_header": f"/Datastreams({number})"}
+        add_file(folder, "entity_responses", [answer | created])
+        add_file(folder, "envelopes", [envelope(number, [element(), element(sensor_id="b")])])
+        log = streams.stream_ingest(spark, folder, out.folder, settings=LIVE, transport=server)
+        # The files are damaged on purpose, so that another read of them would fail.
+        for file in Path(folder, "entity_responses.parquet").iterdir():
+            file.write_bytes(b"unreadable")
+    assert tuples(log, "batch_id", "datastream_id") == [(0, None), (0, "0"), (1, "0"), (1, "1")]
 
 
 def test_a_stop_within_a_micro_batch_repeats_no_logged_wave(spark, tmp_path, out, server):
@@ -194,7 +222,8 @@ def test_one_new_reading_writes_only_its_own_windows(spark, tmp_path, out):
     PLANS["stream_window_stats"](spark, folder, out.folder)
     add_file(folder, "readings", [reading(99, minute=600)])
     windows = PLANS["stream_window_stats"](spark, folder, out.folder)
-    assert out.log("windows").read_newest().count() == windows.where("readings = 4").count() == 3
+    written = out.log("windows", "utc_day").read_run("windows_1")
+    assert written.count() == windows.where("readings = 4").count() == 3
 
 
 def test_late_readings_are_looked_up_in_their_own_hours_only(spark, tmp_path, out):
@@ -205,7 +234,8 @@ def test_late_readings_are_looked_up_in_their_own_hours_only(spark, tmp_path, ou
     middle.write_bytes(b"unreadable")
     add_file(folder, "readings", [reading(8, minute=180), reading(9, minute=301)])
     PLANS["stream_drop_repeats"](spark, folder, out.folder)
-    assert tuples(out.log("measurements").read_newest(), "instant") == [(at(301),)]
+    written = out.log("measurements", "utc_hour").read_run("measurements_1")
+    assert tuples(written, "instant") == [(at(301),)]
 
 
 def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_path, out):
@@ -216,7 +246,7 @@ def test_a_backlog_is_taken_in_steps_that_leave_no_scratch_behind(spark, tmp_pat
     with session_settings(spark, {FILES_PER_TRIGGER_SETTING: "1"}):
         measurements = PLANS["stream_drop_repeats"](spark, folder, out.folder)
     assert tuples(measurements, "value") == [(1,), (2,)]
-    assert len(list(Path(out.folder, "measurements").glob("commit=*"))) == 2
+    assert len(list(Path(out.folder, "measurements").glob("*/run=*"))) == 2
     assert set(shared.glob("stage-*")) == staged
 
 
