@@ -16,14 +16,15 @@ PARENT_KINDS = (THING, SENSOR, OBSERVED_PROPERTY)
 
 @dataclass(frozen=True)
 class Settings:
-    """Connector settings. Without a ``base_url`` nothing is ever sent.
+    """Connector settings. Without a ``base_url`` nothing is sent, but to a bridge's own server.
 
     ``connections`` is the number of tasks that share the posts of a step, each over one
     connection; unset, it follows the session's shuffle partitions. ``wave_rows`` is about how
     many posts a connection makes before the answers to a large backlog are committed to the log.
 
     ``auth_token`` is for ``base_url`` alone. Where bridges name their own servers,
-    ``server_tokens`` gives the tokens of the others by base URL.
+    ``server_tokens`` gives the tokens of the others by base URL, and a server that takes half of
+    ``timeout_s`` for ``patience`` posts in a row has to wait until the others are served.
     """
 
     base_url: str = ""
@@ -31,6 +32,7 @@ class Settings:
     timeout_s: float = 15.0
     connections: int | None = None
     wave_rows: int = 250_000
+    patience: int = 3
 
     things_path: str = "/Things"
     sensors_path: str = "/Sensors"
@@ -56,8 +58,8 @@ class Settings:
             raise ValueError("server_tokens must be printable ASCII")
         if self.connections is not None and self.connections < 1:
             raise ValueError("connections must be at least 1")
-        if self.wave_rows < 1:
-            raise ValueError("wave_rows must be at least 1")
+        if min(self.wave_rows, self.patience) < 1:
+            raise ValueError("wave_rows and patience must be at least 1")
 
     @property
     def base(self) -> str | None:
@@ -79,7 +81,12 @@ class Settings:
         """The URL at which entities of this kind are created, or None without a server."""
         return self.base and self.base + self.path(kind)
 
-    def tokens_by_endpoint(self, kind: str) -> dict[str, str]:
-        """The token of each server, by the URL at which it creates entities of this kind."""
+    def tokens_by_endpoint(self) -> dict[str, str]:
+        """The token of each server, under every URL at which it creates entities."""
         tokens = [*self.server_tokens.items(), (self.base_url, self.auth_token)]
-        return {base.rstrip("/") + self.path(kind): token for base, token in tokens if token}
+        return {
+            base.rstrip("/") + self.path(kind): token
+            for base, token in tokens
+            for kind in (*PARENT_KINDS, DATASTREAM, OBSERVATION)
+            if token
+        }

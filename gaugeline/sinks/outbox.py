@@ -1,4 +1,4 @@
-"""Cut a staged backlog into waves, and each wave into one partition per connection.
+"""Cut a staged backlog into waves, and each wave into lanes: one partition per connection.
 
 A backlog gets as many waves as it needs, and an empty one gets none. Each wave is shuffled only
 when its turn comes.
@@ -7,22 +7,37 @@ when its turn comes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.skew.series import Series
-from gaugeline.workspace import stage
+from gaugeline.workspace import cached, stage
 
 # Heavy keys are looked for if a lane is this many times as long as the average.
 _UNEVEN = 1.25
 
 
+@dataclass(frozen=True)
+class Wave:
+    """Rows that are posted together. ``deal`` gives no lane more than ``longest`` of them."""
+
+    rows: DataFrame
+    deal: Callable[[DataFrame], DataFrame]
+    longest: int
+
+    def dealt(self) -> DataFrame:
+        """One partition per lane, sorted in the order of posting."""
+        return self.deal(self.rows)
+
+
 def in_lanes(
     backlog: DataFrame, ordered: Sequence[str], connections: int, wave_rows: int
-) -> Iterator[DataFrame]:
+) -> Iterator[Wave]:
     """Waves with the next ``wave_rows`` of every lane. Rows that agree in ``ordered`` share a lane.
 
     The lanes advance at one rate, so the others finish early instead of keeping step with a long
@@ -38,40 +53,94 @@ def in_lanes(
         if heavy := sorted(heavy_key for heavy_key, _ in sizes.collect()):
             lane = _lane(key, connections, heavy)
             lengths = _lengths(backlog, lane)
-    laned = backlog.withColumn("lane", lane)
-    for wave in _cut(laned, ["lane"], INPUT_ORDER, wave_rows, max(lengths, default=0)):
-        yield wave.repartitionById(connections, "lane").sortWithinPartitions(*INPUT_ORDER)
+    return _advancing(backlog.withColumn("lane", lane), lengths, connections, wave_rows)
+
+
+def by_server(
+    backlog: DataFrame, ordered: Sequence[str], connections: int, wave_rows: int
+) -> Iterator[Wave]:
+    """Like ``in_lanes``, but each ``server`` has lanes of its own, as ``allot_lanes`` deals them.
+
+    A server that gets none takes a single one of the lanes that are left.
+    """
+    server = F.xxhash64("server")
+    with cached(backlog.groupBy(server.alias("server")).count()) as sizes:
+        total = sizes.agg(F.sum("count")).first()[0] or 0
+        largest = dict(sizes.orderBy(F.desc("count"), "server").take(connections))
+    widths = allot_lanes(list(largest.values()), total, connections)
+    *firsts, taken = accumulate(widths, initial=0)
+
+    place = F.array_position(_longs(list(largest)[: len(widths)]), server).cast("int") - 1
+    own = F.get(_longs(firsts), place) + F.pmod(F.xxhash64(*ordered), F.get(_longs(widths), place))
+    shared = taken + F.pmod(server, F.lit(max(connections - taken, 1)))
+    lane = F.coalesce(own, shared).cast("int")
+    lengths = _lengths(backlog, lane) if total else []
+    return _advancing(backlog.withColumn("lane", lane), lengths, connections, wave_rows)
+
+
+def allot_lanes(largest: Sequence[int], total: int, connections: int) -> list[int]:
+    """How many lanes the largest backlogs of a ``total`` get, given in descending order.
+
+    If these are all the backlogs, each gets one lane and its share of the others. If there are
+    more, only those that fill a lane get any, and at least one lane is left for the rest.
+    """
+    if sum(largest) < total:
+        return [width for size in largest if (width := size * connections // total)]
+    spare = connections - len(largest)
+    ends = [math.ceil(size * spare / total) for size in accumulate(largest)]
+    return [1 + end - start for start, end in zip([0, *ends], ends)]
 
 
 def in_stretches(
     backlog: DataFrame, order: Sequence[str], connections: int, wave_rows: int
-) -> Iterator[DataFrame]:
+) -> Iterator[Wave]:
     """Waves that follow each other in ``order``, as do the partitions of each."""
-    for wave in _cut(backlog, [], order, wave_rows * connections, backlog.count()):
-        yield wave.repartitionByRange(connections, *order).sortWithinPartitions(*order)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(connections, *order).sortWithinPartitions(*order)
+
+    return _cut(backlog, [], order, wave_rows * connections, backlog.count(), deal)
+
+
+def _advancing(
+    laned: DataFrame, lengths: Sequence[int], connections: int, wave_rows: int
+) -> Iterator[Wave]:
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(connections, "lane").sortWithinPartitions(*INPUT_ORDER)
+
+    return _cut(laned, ["lane"], INPUT_ORDER, wave_rows, max(lengths, default=0), deal)
 
 
 def _lane(key: Column, connections: int, heavy: list[int]) -> Column:
     """Each heavy key has a lane of its own, and all others share the rest."""
-    own = F.array_position(F.lit(heavy).cast("array<long>"), key) - 1
+    own = F.array_position(_longs(heavy), key) - 1
     shared = len(heavy) + F.pmod(key, F.lit(connections - len(heavy)))
     return F.when(own >= 0, own).otherwise(shared).cast("int")
 
 
+def _longs(numbers: list[int]) -> Column:
+    return F.lit(numbers).cast("array<long>")
+
+
 def _lengths(backlog: DataFrame, lane: Column) -> list[int]:
     return [length for _, length in backlog.groupBy(lane).count().collect()]
 
 
 def _cut(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, longest: int
-) -> Iterator[DataFrame]:
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int,
+    longest: int,
+    deal: Callable[[DataFrame], DataFrame],
+) -> Iterator[Wave]:
     """The first ``size`` rows of every key, then the next, until the ``longest`` key is used up."""
     count = math.ceil(longest / size)
     if count == 1:
-        yield rows
+        yield Wave(rows, deal, longest)
     elif count:
         numbered = Series.of(rows, keys, order).numbered("wave").rows
         wave = F.floor((F.col("wave") - 1) / size)
         staged = stage(numbered.withColumn("wave", wave), partition_by="wave")
         for number in range(count):
-            yield staged.where(F.col("wave") == number)
+            yield Wave(staged.where(F.col("wave") == number), deal, size)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from http.client import InvalidURL
 from typing import NamedTuple
 
@@ -43,15 +45,20 @@ class _Attempt(NamedTuple):
     retry_after_s: float | None
 
 
+# Takes the values of the ``REQUEST_COLUMNS``, and makes as many attempts as are due.
+_Policy = Callable[[tuple[str, str, str]], Iterable[_Attempt]]
+
+
 class Sender:
     """Posts requests in the order in which they come, and goes on after failures.
 
-    Each attempt gives one row: the request's own columns followed by ``ANSWER_SCHEMA``. Without
-    pacing there is exactly one attempt per request. With pacing, ``pace`` is the share of its full
-    rate at which the connection goes on after the answer.
+    Each attempt gives one row: the request's own columns followed by ``ANSWER_SCHEMA``. By default
+    there is exactly one attempt per request. With ``pacing``, ``pace`` is the share of its full
+    rate at which the connection goes on after the answer. With ``patience``, a URL that is slow so
+    many times in a row gets a ``pace`` of zero, and its other requests are left unattempted.
 
-    ``tokens_by_url`` is for URLs that come from the data. Each then gets its own token or none,
-    and a malformed one fails its request instead of the task.
+    ``routed`` is for URLs that come from the data. Each then gets its own token or none, and a
+    malformed one fails its request instead of the task.
     """
 
     def __init__(
@@ -59,42 +66,54 @@ class Sender:
         settings: Settings,
         transport: Transport,
         connections: int,
+        routed: bool = False,
         retry_no: int = 0,
         pacing: Pacing | None = None,
         first_pace: float = 1.0,
-        tokens_by_url: Mapping[str, str] | None = None,
+        patience: int | None = None,
     ) -> None:
         self._transport = transport
         self._timeout_s = settings.timeout_s
-        is_routed = tokens_by_url is not None
-        self._tokens = tokens_by_url or {}
-        self._default_token = "" if is_routed else settings.auth_token
-        self._failures = (OSError, ValueError, InvalidURL) if is_routed else (OSError,)
+        self._tokens = settings.tokens_by_endpoint() if routed else {}
+        self._default_token = "" if routed else settings.auth_token
+        self._failures = (OSError, ValueError, InvalidURL) if routed else (OSError,)
         self._connections = connections
         self._retry_no = retry_no
         self._pacing = pacing
         self._first_pace = first_pace
+        self._patience = patience
+
+    @property
+    def most_attempts(self) -> int:
+        """The greatest number of rows that one request can give."""
+        return self._pacing.attempts if self._pacing else 1
 
     def post_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The function for ``mapInArrow``. The batches need the ``REQUEST_COLUMNS``."""
-        pacer = self._pacing and Pacer(self._pacing, self._connections, pace=self._first_pace)
+        policy = self._policy()
         try:
             for batch in batches:
-                yield self._post_batch(batch, pacer)
+                yield self._post_batch(batch, policy)
         finally:
             if hasattr(self._transport, "close"):
                 self._transport.close()
 
-    def _post_batch(self, batch: pa.RecordBatch, pacer: Pacer | None) -> pa.RecordBatch:
+    def _policy(self) -> _Policy | None:
+        if self._pacing:
+            pacer = Pacer(self._pacing, self._connections, pace=self._first_pace)
+            return partial(self._paced_attempts, pacer=pacer)
+        return partial(self._patient_attempts, slow=Counter()) if self._patience else None
+
+    def _post_batch(self, batch: pa.RecordBatch, policy: _Policy | None) -> pa.RecordBatch:
         texts = [batch.column(name).to_numpy(zero_copy_only=False) for name in REQUEST_COLUMNS]
         requests = zip(*texts)
         logged = batch.drop_columns(REQUEST_COLUMNS)
-        if pacer is None:
+        if policy is None:
             attempts = [self._attempt(*request, self._retry_no) for request in requests]
         else:
             rows, attempts = [], []
             for row, request in enumerate(requests):
-                for attempt in self._paced_attempts(request, pacer):
+                for attempt in policy(request):
                     rows.append(row)
                     attempts.append(attempt)
             logged = logged.take(pa.array(rows, pa.int32()))
@@ -114,6 +133,14 @@ class Sender:
                 return
             retry_no += 1
 
+    def _patient_attempts(self, request: tuple[str, str, str], slow: Counter) -> Iterator[_Attempt]:
+        url = request[0]
+        if slow[url] < self._patience:
+            attempt = self._attempt(*request, self._retry_no)
+            is_slow = attempt.latency_ms / 1000 >= self._timeout_s / 2
+            slow[url] = slow[url] + 1 if is_slow else 0
+            yield attempt._replace(pace=0.0) if slow[url] == self._patience else attempt
+
     def _attempt(self, url: str, body: str, key: str, retry_no: int) -> _Attempt:
         headers = {"Content-Type": "application/json", IDEMPOTENCY_HEADER: key}
         if token := self._tokens.get(url, self._default_token):

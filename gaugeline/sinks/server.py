@@ -3,7 +3,8 @@
 A DataFrame that posts would post again each time it is read. None is ever handed out: the posts
 happen once, while their answers are written to a ``Log``, and callers read that log.
 
-Every backlog is posted and logged wave by wave, so a stop repeats one wave at most.
+Every backlog is posted wave by wave, and each lane's answers are in the log as soon as that lane
+has finished. A stop therefore repeats only the unfinished lanes of one wave.
 
 Delivery is at least once. A task that is lost and run again repeats its posts, with the same
 ``Idempotency-Key`` headers, so that a server or gateway can recognise the repeats.
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -26,14 +29,17 @@ from gaugeline.files import Files
 from gaugeline.functions import payloads
 from gaugeline.functions.answers import with_entity_ids
 from gaugeline.functions.readings import INPUT_ORDER, phenomenon_time
+from gaugeline.functions.text import joined
 from gaugeline.functions.times import add_micros
 from gaugeline.session import shuffle_partitions
-from gaugeline.settings import BULK, OBSERVATION, Settings
+from gaugeline.settings import BULK, DATASTREAM, OBSERVATION, PARENT_KINDS, Settings
 from gaugeline.sinks import outbox
+from gaugeline.sinks.outbox import Wave
 from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import ANSWER_SCHEMA, REQUEST_COLUMNS, Sender
-from gaugeline.sinks.tables import Log
+from gaugeline.sinks.tables import Log, new_run
 from gaugeline.sinks.transport import Transport
+from gaugeline.skew.numbering import place_in_partition
 from gaugeline.workspace import stage
 
 # The sender travels with its tasks, so executors do not need this package installed.
@@ -55,111 +61,149 @@ PER_SENSOR = ["sensor_id"]
 PER_REQUEST_AND_SENSOR = ["batch_id", "sensor_id"]
 UNORDERED = list(INPUT_ORDER)
 
+# These tell the creations of entities apart.
+CREATION_KEY = [*INPUT_ORDER, "kind"]
+
+# Turns a wave, and options for its sender, into the rows for the log.
+_Post = Callable[..., DataFrame]
+
 _logger = logging.getLogger(__name__)
 
 
 class _Poster:
-    """Numbers the answers in ``log`` after those already there and those in ``earlier``."""
+    """Numbers the answers in ``log`` after those already there and those in ``earlier``.
+
+    A ``routed`` poster sends each row to the base URL in its column ``server``, with the token that
+    the settings have for that server. Any other sends all to the ``base_url`` of the settings.
+    """
 
     def __init__(
-        self, log: Log, settings: Settings, transport: Transport, earlier: DataFrame | None = None
+        self,
+        log: Log,
+        settings: Settings,
+        transport: Transport,
+        earlier: DataFrame | None = None,
+        routed: bool = False,
     ) -> None:
-        if settings.base is None:
+        if settings.base is None and not routed:
             raise ValueError("Posting needs a base_url")
         if log.spark.conf.get("spark.speculation", "false").lower() == "true":
             _logger.warning("spark.speculation is on: speculative tasks will repeat posts")
-        _tie_to_server(log, settings.base)
+        _tie_to_server(log, settings.base or "")
         self.log = log
+        self.run = new_run()
         self._connections = settings.connections or shuffle_partitions(log.spark)
         self._settings = settings
         self._transport = transport
+        self._route = ["server"] if routed else []
         self._next_id = 1
         self._unnumbered = [log.read()] if log.exists() else []
         if earlier is not None:
             self._unnumbered.append(earlier)
 
-    def _sender(self, **options) -> Sender:
-        return Sender(self._settings, self._transport, self._connections, **options)
+    def _endpoint(self, path: Column | str) -> Column:
+        return joined(F.col("server") if self._route else self._settings.base, path)
 
-    def _answers(self, requests: DataFrame, logged: Sequence[str], sender: Sender) -> DataFrame:
-        """Post the ``url`` and ``body`` of each row when the result is written."""
+    def _answers(
+        self, wave: Wave, request: dict[str, Column], logged: Sequence[str], **options
+    ) -> DataFrame:
+        """Post the ``url`` and ``body`` of the request when the result is written."""
+        sender = Sender(
+            self._settings, self._transport, self._connections, bool(self._route), **options
+        )
         key = F.md5(F.concat_ws(":", *INPUT_ORDER, "body"))
-        outgoing = requests.select(*logged, "url", "body", key).toDF(*logged, *REQUEST_COLUMNS)
+        outgoing = wave.dealt().withColumns(request).select(*logged, "url", "body", key)
         added = from_arrow_schema(ANSWER_SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([*outgoing.schema[: len(logged)], *added])
-        response_id = F.monotonically_increasing_id() + self._first_free_id()
-        answers = outgoing.mapInArrow(sender.post_partition, schema)
-        return answers.select(response_id.alias("response_id"), "*")
+        answers = outgoing.toDF(*logged, *REQUEST_COLUMNS).mapInArrow(sender.post_partition, schema)
 
-    def _commit(self, answers: DataFrame, tag: str | None = None) -> None:
-        self.log.append_part(answers, tag)
-        self._unnumbered.append(self.log.read_newest())
+        lane, ids_per_lane = F.spark_partition_id(), wave.longest * sender.most_attempts
+        response_id = self._next_id + lane.cast("long") * ids_per_lane + place_in_partition()
+        self._next_id += self._connections * ids_per_lane
+        return answers.select(response_id.alias("response_id"), "*", lane.alias("lane"))
 
-    def _first_free_id(self) -> int:
+    def _log_waves(self, backlog: DataFrame, waves: Iterable[Wave], post: _Post, run: str) -> None:
+        for wave in waves:
+            self._log_wave(wave, post, run)
+        self._begin_log(backlog, post)
+
+    def _log_wave(self, wave: Wave, post: _Post, run: str, **options) -> Column:
+        """Post and log a wave. The result tells its rows from the run's earlier ones."""
         while self._unnumbered:
             greatest = self._unnumbered.pop().agg(F.max("response_id")).first()[0]
             self._next_id = max(self._next_id, (greatest or 0) + 1)
-        return self._next_id
-
-    def _waves(self, backlog: DataFrame, ordered: Sequence[str]) -> Iterable[DataFrame]:
-        waves = outbox.in_lanes(backlog, ordered, self._connections, self._settings.wave_rows)
-        return self._beginning_the_log(waves, backlog)
+        is_own = F.col("response_id") >= self._next_id
+        self.log.append(post(wave, **options), run)
+        return is_own
 
-    def _beginning_the_log(
-        self, waves: Iterable[DataFrame], backlog: DataFrame
-    ) -> Iterable[DataFrame]:
-        """Nothing to post commits nothing, unless there would then be no log to read."""
-        yield from waves
+    def _begin_log(self, backlog: DataFrame, post: _Post) -> None:
+        """Leave a log to read even if there was nothing to post."""
         if not self.log.exists():
-            yield backlog.limit(0)
+            self.log.declare(post(Wave(backlog, lambda rows: rows, longest=0)).schema)
+
+    def _log_by_server(
+        self, backlog: DataFrame, ordered: Sequence[str], key: list[str], post: _Post, run: str
+    ) -> None:
+        """Post to all servers side by side, and leave those that stall until the others are done.
+
+        Lanes of its own keep a hanging server from delaying the others within a wave. Setting it
+        aside keeps it from delaying their next waves.
+        """
+        layout = (ordered, self._connections, self._settings.wave_rows)
+        is_own = stalled = None
+        for wave in outbox.by_server(backlog, *layout):
+            if stalled is not None:
+                wave = replace(wave, rows=wave.rows.join(stalled, "server", "anti"))
+            of_wave = self._log_wave(wave, post, run, patience=self._settings.patience)
+            is_own = of_wave if is_own is None else is_own
+            logged = self.log.read_run(run).where(is_own)
+            given_up = logged.where("pace = 0").select("server")
+            stalled = None if given_up.isEmpty() else stage(given_up.distinct())
+        self._begin_log(backlog, post)
+        if stalled is not None:
+            _logger.warning("Only servers that are very slow to answer are left")
+            rest = stage(backlog.join(stalled, "server", "semi").join(logged, key, "anti"))
+            self._log_waves(rest, outbox.by_server(rest, *layout), post, run)
 
 
 class ObservationPoster(_Poster):
     """Posts readings that have a ``datastream_id``, one JSON observation each.
 
-    The log has the columns of ``observation_responses``, so all delivery reports can read it.
+    The log has the columns of ``observation_responses``, so all delivery reports can read it, and
+    the datastream and ``endpoint`` of each post.
     """
 
-    columns = POSTED_COLUMNS
-    _logged = (*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time")
+    @property
+    def columns(self) -> list[str]:
+        """What the poster needs of a reading."""
+        return [*POSTED_COLUMNS, *self._route]
 
     def drain(
         self,
         staged: DataFrame,
         ordered: Sequence[str] = UNORDERED,
-        tag: str | None = None,
+        run: str | None = None,
         retry_no: int = 0,
     ) -> None:
         """Post a backlog, which is read several times and so should be a plain scan."""
-        for wave in self._waves(staged.select(*self.columns), ordered):
-            self._post(wave, self._sender(retry_no=retry_no), tag)
-
-    def _post(self, wave: DataFrame, sender: Sender, tag: str | None = None) -> None:
-        requests = wave.withColumns(
-            {
-                "phenomenon_time": phenomenon_time(),
-                "url": self._url(),
-                "body": payloads.json_body(payloads.live_observation()),
-            }
-        )
-        self._commit(self._answers(requests, self._logged, sender), tag)
-
-    def _url(self) -> Column:
-        return F.lit(self._settings.endpoint(OBSERVATION))
-
+        backlog, post = staged.select(self.columns), partial(self._post, retry_no=retry_no)
+        if self._route:
+            self._log_by_server(backlog, ordered, INPUT_ORDER, post, run or self.run)
+        else:
+            self._log_waves(backlog, self._waves(backlog, ordered), post, run or self.run)
 
-class RoutedPoster(ObservationPoster):
-    """Posts each reading to its own ``endpoint``, with that server's token, and logs where to."""
+    def _waves(self, backlog: DataFrame, ordered: Sequence[str]) -> Iterable[Wave]:
+        return outbox.in_lanes(backlog, ordered, self._connections, self._settings.wave_rows)
 
-    columns = (*POSTED_COLUMNS, "endpoint")
-    _logged = (*ObservationPoster._logged, "endpoint")
-
-    def _sender(self, **options) -> Sender:
-        tokens = self._settings.tokens_by_endpoint(OBSERVATION)
-        return super()._sender(tokens_by_url=tokens, **options)
-
-    def _url(self) -> Column:
-        return F.col("endpoint")
+    def _post(self, wave: Wave, **options) -> DataFrame:
+        endpoint = self._endpoint(self._settings.path(OBSERVATION))
+        request = {
+            "phenomenon_time": phenomenon_time(),
+            "url": endpoint,
+            "body": payloads.json_body(payloads.live_observation()),
+        }
+        logged = [*INPUT_ORDER, "sensor_id", "datastream_id", "phenomenon_time", *self._route]
+        return self._answers(wave, request, logged, **options).withColumn("endpoint", endpoint)
 
 
 class PacedPoster(ObservationPoster):
@@ -173,12 +217,14 @@ class PacedPoster(ObservationPoster):
 
     def drain_until_down(self, staged: DataFrame) -> None:
         """Post a backlog as far as the server is up. Each wave goes on at the pace of the last."""
-        pace = 1.0
-        for wave in self._waves(staged.select(POSTED_COLUMNS), UNORDERED):
-            self._post(wave, self._sender(pacing=self._pacing, first_pace=pace))
-            progress = [F.count_if(F.col("retry_no") == 0), F.max_by("pace", "sent_at")]
-            tried, pace = self.log.read_newest().agg(*progress).first()
-            if tried < wave.count():
+        backlog, pace = staged.select(self.columns), 1.0
+        self._begin_log(backlog, self._post)
+        progress = [F.count_if(F.col("retry_no") == 0), F.max_by("pace", "sent_at")]
+        for wave in self._waves(backlog, UNORDERED):
+            options = {"pacing": self._pacing, "first_pace": pace}
+            of_wave = self._log_wave(wave, self._post, self.run, **options)
+            tried, pace = self.log.read_run(self.run).where(of_wave).agg(*progress).first()
+            if tried < wave.rows.count():
                 _logger.warning("The server stays down; the rest of the backlog is left pending")
                 return
 
@@ -186,38 +232,44 @@ class PacedPoster(ObservationPoster):
 class BulkPoster(_Poster):
     """Posts many observations of one datastream per request."""
 
-    def drain(self, chunks: DataFrame, tag: str) -> None:
-        """Post the ``entries`` of each row and log the answer with the row's ``members``."""
+    def drain(self, chunks: DataFrame) -> DataFrame:
+        """Post the ``entries`` of each row, and return the answers with the rows' ``members``."""
         staged = stage(chunks.withColumns({key: F.col("members")[0][key] for key in INPUT_ORDER}))
         request = {
-            "url": F.lit(self._settings.endpoint(BULK)),
+            "url": self._endpoint(self._settings.path(BULK)),
             "body": payloads.json_body(payloads.bulk_observations()),
         }
-        for wave in self._waves(staged, UNORDERED):
-            requests = wave.withColumns(request)
-            self._commit(self._answers(requests, ["datastream_id", "members"], self._sender()), tag)
+        post = partial(self._answers, request=request, logged=["datastream_id", "members"])
+        waves = outbox.in_lanes(staged, UNORDERED, self._connections, self._settings.wave_rows)
+        self._log_waves(staged, waves, post, self.run)
+        return self.log.read_run(self.run)
 
 
 class EntityPoster(_Poster):
     """Creates entities. The log has the columns of ``entity_responses`` and each answer's id."""
 
-    def drain(
-        self, entities: DataFrame, url: Column, body: Column, also_log: Sequence[str] = ()
-    ) -> None:
+    def drain(self, entities: DataFrame, body: Column, also_log: Sequence[str] = ()) -> None:
         """Post one request per row of ``batch_id``, ``pos``, ``kind`` and ``local_key``.
 
-        Waves and their tasks take consecutive stretches of the input, so response ids rise in
-        input order and "the last answer wins" means the last reading's.
+        With a single server, waves and their tasks take consecutive stretches of the input, so
+        response ids rise in input order and "the last answer wins" means the last reading's.
         """
-        order, staged = [*INPUT_ORDER, "kind"], stage(entities)
-        logged = [*order, "local_key", *also_log]
+        kinds = [*PARENT_KINDS, DATASTREAM]
+        paths = [F.when(F.col("kind") == kind, self._settings.path(kind)) for kind in kinds]
+        request = {"url": self._endpoint(F.coalesce(*paths)), "body": body}
+        logged = list(dict.fromkeys([*CREATION_KEY, "local_key", *also_log, *self._route]))
         responded_at = add_micros(F.col("sent_at"), F.col("latency_ms").cast("long") * 1000)
-        waves = outbox.in_stretches(staged, order, self._connections, self._settings.wave_rows)
-        for wave in self._beginning_the_log(waves, staged):
-            requests = wave.withColumns({"url": url, "body": body})
-            answers = with_entity_ids(self._answers(requests, logged, self._sender()))
-            timed = answers.withColumn("responded_at", responded_at)
-            self._commit(timed.drop("sent_at", "retry_no", "pace"))
+
+        def post(wave: Wave, **options) -> DataFrame:
+            answers = with_entity_ids(self._answers(wave, request, logged, **options))
+            return answers.withColumn("responded_at", responded_at).drop("sent_at", "retry_no")
+
+        staged = stage(entities)
+        if self._route:
+            self._log_by_server(staged, CREATION_KEY, CREATION_KEY, post, self.run)
+        else:
+            layout = (CREATION_KEY, self._connections, self._settings.wave_rows)
+            self._log_waves(staged, outbox.in_stretches(staged, *layout), post, self.run)
 
 
 def _tie_to_server(log: Log, base: str) -> None:

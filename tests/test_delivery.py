@@ -1,6 +1,7 @@
 """What the delivery jobs send, in which order, and what they send again."""
 
 import json
+import time
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -52,6 +53,11 @@ def earlier_log(spark, statuses):
     return frame(spark, "observation_responses", rows + rows[:1])
 
 
+def count_waves(attempts):
+    """The number of writes to a log. Spark names the files of one write alike, after the task."""
+    return len({file.name.split("-", 2)[2] for file in Path(attempts.path).rglob("part-*")})
+
+
 @pytest.mark.parametrize("wave_rows, has_waves", [(1_000, False), (32, True)])
 def test_each_sensor_is_posted_once_and_in_input_order(
     spark, registry, out, server, wave_rows, has_waves
@@ -66,7 +72,7 @@ def test_each_sensor_is_posted_once_and_in_input_order(
         posted = [value for value in server.results() if sensors[int(value)] == sensor]
         assert posted == [place for place, own in enumerate(sensors) if own == sensor]
     attempts = out.log(delivery.ATTEMPTS)
-    assert (attempts.read_newest().count() < len(sensors)) == has_waves
+    assert (count_waves(attempts) > 1) == has_waves
     assert attempts.read().select("response_id").distinct().count() == len(sensors)
 
 
@@ -86,15 +92,14 @@ def test_waves_change_no_result(spark, awkward_folder, out, name):
     settings = replace(rehearsal.SETTINGS, connections=2, wave_rows=150)
     result = PLANS[name](spark, awkward_folder, out.folder, settings)
     assert_same_rows(records(result), run_sql(awkward_folder, statements()[name]))
-    attempts = out.log(delivery.ATTEMPTS)
-    assert attempts.read_newest().count() < attempts.read().count()
+    assert count_waves(out.log(delivery.ATTEMPTS)) > 1
 
 
 def test_a_long_backlog_gets_as_many_full_waves_as_it_needs(spark):
     readings = numbered_readings(spark, "a" * 141)
     waves = list(outbox.in_lanes(readings, PER_SENSOR, connections=2, wave_rows=2))
     assert len(waves) == 71
-    assert [tuples(waves[n], "value") for n in (0, 69, 70)] == [
+    assert [tuples(waves[n].rows, "value") for n in (0, 69, 70)] == [
         [(0,), (1,)], [(138,), (139,)], [(140,)]
     ]
 
@@ -102,9 +107,9 @@ def test_a_long_backlog_gets_as_many_full_waves_as_it_needs(spark):
 def test_a_heavy_sensor_has_its_own_lane_and_holds_no_other_back(spark):
     readings = numbered_readings(spark, "aaaaaaabcd" * 5)
     first, *later = outbox.in_lanes(readings, PER_SENSOR, connections=2, wave_rows=15)
-    lanes = first.selectExpr("spark_partition_id()", "sensor_id = 'a'")
+    lanes = first.dealt().selectExpr("spark_partition_id()", "sensor_id = 'a'")
     assert Counter(tuples(lanes)) == {(0, True): 15, (1, False): 15}
-    assert [wave.where("sensor_id = 'a'").count() for wave in later] == [15, 5]
+    assert [wave.rows.where("sensor_id = 'a'").count() for wave in later] == [15, 5]
 
 
 def test_a_very_large_request_keeps_the_order_of_each_sensor(spark, registry, out):
@@ -137,10 +142,49 @@ def test_the_delivery_log_keeps_the_readings_of_earlier_runs(spark, registry, ou
         batch = readings.where(f"batch_id = {batch_id}")
         log = delivery.push_observations(batch, registry, out, LIVE, server)
         assert tuples(log, "batch_id") == [(batch_id,)] * 3
-    stored = out.log("delivery_log").read().groupBy("outcome").count()
+    stored = delivery.delivery_log(out).read().groupBy("outcome").count()
     assert tuples(stored) == [("sent", 5), ("unmapped", 1)]
 
 
+def test_a_rerun_of_one_reading_writes_one_row(spark, registry, out, server):
+    readings, table = numbered_readings(spark, "ax" * 50), delivery.delivery_log(out)
+    delivery.push_observations(readings, registry, out, LIVE, server)
+    mapped_since = frame(spark, "registry", mappings(x="9"))
+    delivery.push_observations(readings.where("value = 1"), mapped_since, out, LIVE, server)
+    assert spark.read.parquet(table.log.path).count() == 100 + 1
+    assert tuples(table.read().groupBy("outcome").count()) == [("sent", 51), ("unmapped", 49)]
+
+
+def test_a_lane_that_fails_does_not_make_the_finished_lanes_post_again(
+    spark, registry, out, server
+):
+    logged = Path(out.folder, delivery.ATTEMPTS)
+
+    def failing_after_the_other_lane(url, body, headers, timeout):
+        if '"sensor_id":"b"' not in body:
+            return Answer(201)
+        deadline = time.monotonic() + 60
+        while not any(logged.glob("run=*/part-*")) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        raise RuntimeError("lane lost")
+
+    arguments = (numbered_readings(spark, "aaab" * 5), registry, out, replace(LIVE, connections=2))
+    with pytest.raises(Exception, match="lane lost"):
+        delivery.push_observations(*arguments, failing_after_the_other_lane)
+    assert delivery.push_observations(*arguments, server).where("ok").count() == 20
+    assert server.results() == [3, 7, 11, 15, 19]
+
+
+def test_response_ids_grow_with_the_posts_and_not_with_the_runs(spark, registry, out, server):
+    readings = numbered_readings(spark, "abc" * 3)
+    for batch_id in range(3):
+        batch = readings.where(f"batch_id = {batch_id}")
+        delivery.push_observations(batch, registry, out, LIVE, server)
+    ids = tuples(out.log(delivery.ATTEMPTS).read(), "response_id", "batch_id")
+    assert [batch_id for _, batch_id in ids] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    assert len(dict(ids)) == 9 and max(dict(ids)) <= 9 * LIVE.connections
+
+
 def test_a_rerun_posts_only_what_has_become_deliverable(spark, registry, out, server):
     readings = numbered_readings(spark, "axa")
     first = delivery.push_observations(readings, registry, out, LIVE, server)
@@ -234,14 +278,13 @@ def test_retries_stop_when_nothing_is_left(spark, registry, out, server):
     readings, earlier = numbered_readings(spark, "a"), earlier_log(spark, {0: [503]})
     for _ in range(2):
         delivery.retry_failed_deliveries(readings, registry, earlier, out, LIVE, server)
-    assert len(list(Path(out.folder, delivery.ATTEMPTS).glob("commit=*"))) == 1
+    assert count_waves(out.log(delivery.ATTEMPTS)) == 1
 
 
 def test_the_rate_is_reached_with_far_more_connections_than_cores(spark, registry, out, server):
     readings, settings = numbered_readings(spark, "a" * 400), replace(LIVE, connections=80)
     delivery.paced_delivery(readings, registry, out, settings, server, Pacing(200))
-    # The high bits of a response id tell the task that made the post.
-    lanes = out.log(delivery.ATTEMPTS).read().groupBy(F.shiftright("response_id", 33))
+    lanes = out.log(delivery.ATTEMPTS).read().groupBy("lane")
     spans = tuples(lanes.agg((F.max("sent_at") - F.min("sent_at")).alias("span")), "span")
     assert len(spans) == spark.sparkContext.defaultParallelism
     assert all(span.total_seconds() < 6 for (span,) in spans)
@@ -253,7 +296,8 @@ def test_a_slowdown_carries_into_the_next_wave(spark, registry, out):
 
     readings, settings = numbered_readings(spark, "aaa"), replace(LIVE, connections=1, wave_rows=2)
     delivery.paced_delivery(readings, registry, out, settings, overloaded_once, Pacing(1000))
-    assert tuples(out.log(delivery.ATTEMPTS).read_newest(), "pace") == [(pytest.approx(0.54),)]
+    second_wave = out.log(delivery.ATTEMPTS).read().where("pos = 2")
+    assert tuples(second_wave, "pace") == [(pytest.approx(0.54),)]
 
 
 def test_all_connections_together_keep_to_the_rate_limit(spark, registry, out, server):
