@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.json_values import object_members
@@ -11,9 +11,8 @@ from gaugeline.functions.text import joined
 from gaugeline.operators import documents
 from gaugeline.operators.documents import LIVE, PREVIEW
 from gaugeline.settings import Settings
-from gaugeline.skew.lookup import lookup
-from gaugeline.skew.series import Fold, Series
-from gaugeline.workspace import stage
+from gaugeline.skew.as_of import History
+from gaugeline.skew.ranking import last_rows
 
 PUSH = "push"
 REGISTER = "register"
@@ -27,73 +26,79 @@ MESSAGES = {
 }
 
 
-def settings_in_force(
-    batches: DataFrame, connector_settings: DataFrame, settings: Settings
-) -> DataFrame:
-    """Per batch: ``config_id``, ``connector``, ``base`` and ``has_datastreams`` as of its arrival.
+def settings_versions(connector_settings: DataFrame) -> DataFrame:
+    """Each version with its ``connector`` name, its ``server`` and its map as ``datastreams``.
 
-    Deployments and requests are merged into one timeline per bridge, along which the newest
-    deployment is carried forward. No request is ever paired with all versions of its bridge. Of
-    the readings, only ``reading_count`` and ``property_count`` go along.
+    The server is the base URL without trailing slashes, and null if nothing else is left.
     """
-    arrivals = batches.select(
-        *("batch_id", "bridge_id", "received_at"),
-        F.size("readings").cast("long").alias("reading_count"),
-        F.size(documents.distinct_properties()).alias("property_count"),
+    return connector_settings.select(
+        *("config_id", "bridge_id", "deployed_at"),
+        F.col("connector_name").alias("connector"),
+        F.nullif(F.rtrim("base_url", F.lit("/")), F.lit("")).alias("server"),
+        object_members(F.col("datastream_map")).alias("datastreams"),
     )
-    version = record(
-        deployed_at=F.col("deployed_at"),
-        config_id=F.col("config_id"),
-        connector=F.col("connector_name"),
-        base=F.nullif(F.rtrim("base_url", F.lit("/")), F.lit("")),
-        has_datastreams=F.size(object_members(F.col("datastream_map"))) > 0,
-    )
-    deployments = connector_settings.groupBy(
-        "bridge_id", F.col("deployed_at").alias("received_at")
-    ).agg(F.max(version).alias("version"))
-    # A deployment has a null batch_id, so it sorts before a request of the same moment.
-    timeline = arrivals.unionByName(deployments, allowMissingColumns=True)
-    series = Series.of(timeline, ["bridge_id"], ["received_at", "batch_id"])
-    requests = series.with_running(in_force=Fold.max(F.col("version"))).rows
-    return requests.where("batch_id IS NOT NULL").select(
-        *arrivals.columns,
+
+
+def effective_versions(versions: DataFrame) -> DataFrame:
+    """Of the versions that a bridge got at the same moment, only that with the greatest id."""
+    return last_rows(versions, ["bridge_id", "deployed_at"], ["config_id"])
+
+
+def settings_history(versions: DataFrame) -> History:
+    """The versions, without their maps, ready to be searched by bridge and time."""
+    brief = versions.withColumn("has_datastreams", F.size("datastreams") > 0).drop("datastreams")
+    return History.of(effective_versions(brief), ["bridge_id"], F.col("deployed_at"))
+
+
+def with_settings_in_force(rows: DataFrame, history: History, settings: Settings) -> DataFrame:
+    """Add ``config_id``, ``connector``, ``server`` and ``has_datastreams`` as of each arrival.
+
+    The rows are requests or readings. They stay where they are as long as the history is small
+    enough to be broadcast, and none is ever paired with all versions of its bridge.
+    """
+    return history.attach(rows, F.col("received_at"), "in_force", ["batch_id"]).select(
+        *rows.columns,
         "in_force.config_id",
         F.coalesce("in_force.connector", F.lit(settings.connector_name)).alias("connector"),
-        "in_force.base",
+        "in_force.server",
         F.coalesce("in_force.has_datastreams", F.lit(False)).alias("has_datastreams"),
     )
 
 
-def held_back_batches(batches: DataFrame, in_force: DataFrame) -> DataFrame:
-    """The batches that cannot be pushed, with their readings and the settings in force.
+def obstacle(action: str = PUSH) -> Column:
+    """Why the row's settings do not allow the action to go live; null if they do."""
+    no_server = F.when(F.col("server").isNull(), NO_SERVER)
+    if action == REGISTER:
+        return no_server
+    return no_server.when(~F.col("has_datastreams"), NO_DATASTREAMS)
 
-    The batches of bridges that are fully live are dropped first, by a list of the other bridges.
-    """
-    held = stage(in_force.where("base IS NULL OR NOT has_datastreams"))
-    bridges = stage(held.select("bridge_id").distinct())
-    suspects = lookup(batches, bridges, ["bridge_id"], ["batch_id"], "semi")
-    return suspects.join(held.drop("bridge_id", "received_at"), "batch_id")
 
-
-def route_batches(configured: DataFrame, settings: Settings) -> DataFrame:
+def route_batches(batches: DataFrame, history: History, settings: Settings) -> DataFrame:
     """Two rows per batch, for ``push`` and ``register``, with the mode and why it is not live.
 
     ``items`` is the number of requests that the action would make.
     """
+    counted = batches.select(
+        *("batch_id", "bridge_id", "received_at"),
+        F.size("readings").cast("long").alias("reading_count"),
+        F.size(documents.distinct_properties()).alias("property_count"),
+    )
+    actions = [record(action=action, reason=obstacle(action)) for action in (PUSH, REGISTER)]
+    configured = with_settings_in_force(counted, history, settings)
     is_push = F.col("action") == PUSH
     reason = F.col("reason")
     path = F.when(is_push, settings.observations_path).otherwise(settings.datastreams_path)
     readings = F.col("reading_count")
     entities = 1 + 2 * readings + F.col("property_count")
     inner_mode = F.when(reason == NO_SERVER, PREVIEW).when(reason == NO_DATASTREAMS, LIVE)
-    return _with_reasons(configured, [PUSH, REGISTER]).select(
+    return configured.select("*", F.inline(F.array(*actions))).select(
         "batch_id",
         "action",
         "config_id",
         "connector",
         F.when(reason.isNull(), LIVE).otherwise(PREVIEW).alias("mode"),
         "reason",
-        joined(F.col("base"), path).alias("endpoint"),
+        joined(F.col("server"), path).alias("endpoint"),
         inner_mode.alias("inner_mode"),
         F.when(is_push, readings).otherwise(entities).alias("items"),
     )
@@ -102,13 +107,12 @@ def route_batches(configured: DataFrame, settings: Settings) -> DataFrame:
 def dry_run(configured: DataFrame, settings: Settings, action: str) -> DataFrame:
     """For each batch whose action cannot go live: why not, and the preview of that action."""
     build = {PUSH: documents.preview_document, REGISTER: documents.registration_document}[action]
-    message = F.when(F.col("reason") == NO_SERVER, MESSAGES[NO_SERVER])
-    held_back = _with_reasons(configured, [action]).where("reason IS NOT NULL")
-    return held_back.select(
+    message = F.when(obstacle(action) == NO_SERVER, MESSAGES[NO_SERVER])
+    return configured.where(obstacle(action).isNotNull()).select(
         "batch_id",
         F.lit(PREVIEW).alias("mode"),
         message.otherwise(MESSAGES[NO_DATASTREAMS]).alias("message"),
-        build(settings, F.col("connector"), F.col("base")).alias("preview"),
+        build(settings, F.col("connector"), F.col("server")).alias("preview"),
     )
 
 
@@ -118,13 +122,7 @@ def with_fixed_settings(batches: DataFrame, settings: Settings, has_datastreams:
         {
             "config_id": F.lit(None).cast("long"),
             "connector": F.lit(settings.connector_name),
-            "base": F.lit(settings.base).cast("string"),
+            "server": F.lit(settings.base).cast("string"),
             "has_datastreams": F.lit(has_datastreams),
         }
     )
-
-
-def _with_reasons(configured: DataFrame, actions: list[str]) -> DataFrame:
-    lacks_datastreams = (F.col("action") == PUSH) & ~F.col("has_datastreams")
-    reason = F.when(F.col("base").isNull(), NO_SERVER).when(lacks_datastreams, NO_DATASTREAMS)
-    return configured.withColumn("action", F.explode(F.lit(actions))).withColumn("reason", reason)

@@ -71,7 +71,12 @@ def test_only_the_newest_readings_are_shuffled_even_without_a_broadcast(
 def test_routing_moves_no_readings(spark, awkward_folder, explained):
     tables = Tables(spark, awkward_folder)
     batches = validation.reject_invalid_batches(stage(validation.check_envelopes(tables.envelopes)))
-    plan = explained(routing.settings_in_force(batches, tables.connector_settings, Settings()))
+    history = routing.settings_history(routing.settings_versions(tables.connector_settings))
+    plan = explained(routing.with_settings_in_force(batches, history, Settings()))
+    assert [count_nodes(plan, name) for name in ("Exchange", "Sort", "Window")] == [0, 0, 0]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explained(routing.route_batches(batches, history, Settings()))
     shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
     assert shuffled and not any("readings#" in columns for columns in shuffled)
 
