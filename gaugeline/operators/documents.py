@@ -72,6 +72,19 @@ def registration_document(settings: Settings, connector: Column, base: Column) -
     )
 
 
+def fleet_registration_document(settings: Settings, connector: Column, base: Column) -> Column:
+    """Like ``registration_document``, but each sensor attaches to the Thing that it names."""
+
+    def with_thing(datastream: Column, reading: Column) -> Column:
+        return datastream.withField("thing_name", reading["thing_name"])
+
+    plan = registration_document(settings, connector, base)
+    names = F.array_distinct("readings.thing_name")
+    things = F.transform(names, lambda name: payloads.thing(name, settings, connector))
+    attached = F.zip_with(plan["datastreams"], "readings", with_thing)
+    return plan.withField("datastreams", attached).withField("things", things).dropFields("thing")
+
+
 def distinct_properties() -> Column:
     """The observed properties of the row's ``readings`` in first-seen order."""
     return F.array_distinct("readings.observed_property")

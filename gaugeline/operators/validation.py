@@ -7,6 +7,7 @@ therefore needs no shuffle, and the same code serves tables and streams.
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -91,17 +92,21 @@ def apply_defaults(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"quality": quality(), "thing_name": thing_name()})
 
 
-def valid_readings(checked: DataFrame) -> DataFrame:
-    """Every valid reading as a typed row; ``batch_valid`` tells whether its whole batch is."""
+def valid_readings(checked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every valid reading as a typed row; ``batch_valid`` tells whether its whole batch is.
+
+    ``also`` names further columns of the request that go along.
+    """
     elements = checked.select("*", F.posexplode("readings").alias("pos", "reading"))
     fields = [F.col("reading")[name].alias(name) for name in _READING_COLUMNS]
     sound = elements.where(is_sound(F.col("reading")))
-    return apply_defaults(sound.select(*_ORIGIN, *fields, F.col("valid").alias("batch_valid")))
+    typed = sound.select(*_ORIGIN, *fields, F.col("valid").alias("batch_valid"), *also)
+    return apply_defaults(typed)
 
 
-def accepted_readings(checked: DataFrame) -> DataFrame:
+def accepted_readings(checked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The readings of the valid requests, with the columns of the ``readings`` table."""
-    return valid_readings(reject_invalid_batches(checked)).drop("batch_valid")
+    return valid_readings(reject_invalid_batches(checked), also).drop("batch_valid")
 
 
 def reading_rejects(checked: DataFrame) -> DataFrame:
@@ -109,10 +114,10 @@ def reading_rejects(checked: DataFrame) -> DataFrame:
     return checked.where("NOT valid").select("batch_id", F.inline(_all_faults()))
 
 
-def rejected_envelopes(checked: DataFrame) -> DataFrame:
+def rejected_envelopes(checked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The invalid requests with their ``faults``, whole, to be repaired and fed in again."""
     return checked.where("NOT valid").select(
-        "batch_id", "bridge_id", "received_at", "body", _all_faults().alias("faults")
+        "batch_id", "bridge_id", "received_at", "body", _all_faults().alias("faults"), *also
     )
 
 

@@ -16,6 +16,11 @@ def map_entries(text: str = "datastream_map") -> Column:
     return F.explode(object_members(F.col(text))).alias("sensor_id", "datastream_id")
 
 
+def map_text(entries: str) -> Column:
+    """An array of ``sensor_id`` and ``datastream_id`` pairs as the JSON text of a map."""
+    return F.to_json(F.map_from_entries(entries))
+
+
 def read_datastream_map(spark: SparkSession, path: str) -> DataFrame:
     """Read one file as a registry."""
     return spark.read.text(path, wholetext=True).select(map_entries("value"))
