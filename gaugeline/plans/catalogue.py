@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from gaugeline.plans import (
+    bridges,
     delivery,
     entities,
     models,
@@ -22,7 +23,16 @@ from gaugeline.plans import (
 )
 
 MODULES = [
-    requests, observations, entities, registry, delivery, quality, summaries, models, streams
+    requests,
+    observations,
+    entities,
+    registry,
+    delivery,
+    bridges,
+    quality,
+    summaries,
+    models,
+    streams,
 ]
 
 
