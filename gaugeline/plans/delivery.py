@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import delivery
+from gaugeline.jobs import delivery, repairs
 from gaugeline.operators import delivery_reports, server_health
 from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
@@ -27,7 +27,7 @@ def push_observations(
     log = delivery.push_observations(
         tables.readings, tables.registry, Output.at(spark, out), settings, transport
     )
-    return log.drop("message")
+    return log.drop("message", "endpoint")
 
 
 def deliver_in_bulk(
@@ -122,6 +122,26 @@ def paced_live_delivery(
     )
 
 
+def regather_observations(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Post the observations that lie only in outdated datastreams to their sensor's current one."""
+    tables = Tables(spark, folder)
+    return repairs.regather_observations(
+        tables.readings,
+        tables.registry,
+        tables.entity_responses,
+        tables.observation_responses,
+        Output.at(spark, out),
+        settings,
+        transport or rehearsal.transport_for(settings),
+    )
+
+
 def delivery_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the current delivery outcome of every archived reading."""
     return Output.at(spark, out).publish("delivery_log", _outcomes(Tables(spark, folder)))

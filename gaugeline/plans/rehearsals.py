@@ -1,4 +1,4 @@
-"""The plans that post, bound to the stand-in server. Left to themselves they send nothing.
+"""The plans that post, bound to the stand-in server, so that nothing leaves the tasks.
 
 A rehearsal's statuses and ids are invented, so its output folder must not be used to go live.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.plans import delivery, entities, requests, streams
+from gaugeline.plans import bridges, delivery, entities, requests, streams
 from gaugeline.sinks.rehearsal import SETTINGS
 
 
@@ -20,7 +20,7 @@ def deliver_by_bridge_settings(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
     """Deliver all live requests, with the stand-in answering for every bridge's server."""
-    return requests.deliver_by_bridge_settings(spark, folder, out, settings=SETTINGS)
+    return bridges.deliver_by_bridge_settings(spark, folder, out, settings=SETTINGS)
 
 
 def register_entities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -71,3 +71,28 @@ def paced_live_delivery(spark: SparkSession, folder: str, out: str | None = None
 def stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest the requests that have arrived against the stand-in."""
     return streams.stream_ingest(spark, folder, out, settings=SETTINGS)
+
+
+def deliver_per_bridge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Answer all requests, with the stand-in answering for every bridge's server."""
+    return bridges.deliver_per_bridge(spark, folder, out, settings=SETTINGS)
+
+
+def commission_bridges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Commission all bridges, with the stand-in answering for each one's server."""
+    return bridges.commission_bridges(spark, folder, out, settings=SETTINGS)
+
+
+def stream_go_live(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hold and release the readings that have arrived, against the stand-in."""
+    return bridges.stream_go_live(spark, folder, out, settings=SETTINGS)
+
+
+def repair_registrations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Finish the broken registrations against the stand-in."""
+    return entities.repair_registrations(spark, folder, out, settings=SETTINGS)
+
+
+def regather_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Post the stray observations against the stand-in."""
+    return delivery.regather_observations(spark, folder, out, settings=SETTINGS)
