@@ -21,15 +21,20 @@ from gaugeline.skew.series import Series
 POINT_KEY = ["sensor_id", "instant"]
 
 
+def measurements(readings: DataFrame) -> DataFrame:
+    """The readings with a finite value, each with its ``instant``."""
+    return readings.where(has_finite_value()).withColumn("instant", instant())
+
+
 def points(readings: DataFrame) -> DataFrame:
     """The readings that are points, with their ``instant`` and their defaults filled in."""
-    return apply_defaults(last_rows(_measurements(readings), POINT_KEY, INPUT_ORDER))
+    return apply_defaults(last_rows(measurements(readings), POINT_KEY, INPUT_ORDER))
 
 
 def newest_points(readings: DataFrame, count: int) -> DataFrame:
     """Each sensor's ``count`` newest points. All older readings are dropped before the shuffle."""
     age = F.dense_rank().over(Window.partitionBy("sensor_id").orderBy(F.desc("instant")))
-    newest = _measurements(readings).withColumn("age", age).where(F.col("age") <= count).drop("age")
+    newest = measurements(readings).withColumn("age", age).where(F.col("age") <= count).drop("age")
     return apply_defaults(last_rows(newest, POINT_KEY, INPUT_ORDER))
 
 
@@ -40,7 +45,7 @@ def point_series(readings: DataFrame, key: str = "sensor_id", ties: Sequence[str
     one instant are sorted by ``ties``, which must be properties of the sensor, and by sensor id.
     """
     order = ["instant"] if key == "sensor_id" else ["instant", *ties, "sensor_id"]
-    series = Series.of_latest(_measurements(readings), [key], order, INPUT_ORDER)
+    series = Series.of_latest(measurements(readings), [key], order, INPUT_ORDER)
     return series.transform(apply_defaults)
 
 
@@ -79,7 +84,3 @@ def of_roles(readings: DataFrame, installations: DataFrame, *roles: str) -> Data
     """The readings of the sensors in these roles, with ``station_id`` and ``sensor_role``."""
     mounted = installations.where(F.col("sensor_role").isin(*roles))
     return lookup(readings, mounted, ["sensor_id"], INPUT_ORDER, "inner")
-
-
-def _measurements(readings: DataFrame) -> DataFrame:
-    return readings.where(has_finite_value()).withColumn("instant", instant())

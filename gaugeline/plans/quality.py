@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
-from gaugeline.jobs import screening
+from gaugeline.jobs import calibration, screening
 from gaugeline.operators import clipping, data_checks, repeats, sensor_faults
 from gaugeline.sinks.output import Output
 from gaugeline.sources.tables import Tables
@@ -81,3 +81,11 @@ def range_excursions(spark: SparkSession, folder: str) -> DataFrame:
 def clipped_sensor_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Work out each sensor's usual range by dropping its outliers until none are left."""
     return clipping.clipped_sensor_ranges(Tables(spark, folder).readings)
+
+
+def recalibrate_series(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Correct the series for the errors measured on site, and report each sensor's accuracy."""
+    tables = Tables(spark, folder)
+    return calibration.recalibrate_series(
+        tables.readings, tables.unit_rules, tables.field_checks, Output.at(spark, out)
+    )
