@@ -13,7 +13,9 @@ from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.transport import Transport
-from gaugeline.sources.tables import Tables
+from gaugeline.sources.request_files import read_request_lines
+from gaugeline.sources.tables import Tables, paced_reader
+from gaugeline.streaming.imports import import_request_lines
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +46,16 @@ def land_readings(spark: SparkSession, folder: str, out: str | None = None) -> D
     return screening.land_readings(Tables(spark, folder).envelopes, Output.at(spark, out))
 
 
+def import_request_files(
+    spark: SparkSession, folder: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Import files of one request per line under lasting ids, and land the accepted readings."""
+    output = Output.at(spark, out)
+    lines = read_request_lines(paced_reader(spark), folder)
+    import_request_lines(lines, output, every).awaitTermination()
+    return output.log("verdicts").read()
+
+
 def ingest_preview(
     spark: SparkSession, folder: str, out: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
@@ -109,22 +121,6 @@ def ingest_and_deliver(
     return answers.drop("endpoint")
 
 
-def deliver_by_bridge_settings(
-    spark: SparkSession,
-    folder: str,
-    out: str | None = None,
-    settings: Settings = Settings(),
-    transport: Transport | None = None,
-) -> DataFrame:
-    """Post every live request to its own bridge's server, by that bridge's own map."""
-    tables = Tables(spark, folder)
-    transport = transport or rehearsal.transport_for(settings)
-    log = ingest.deliver_by_bridge_settings(
-        tables.envelopes, tables.connector_settings, Output.at(spark, out), settings, transport
-    )
-    return log.drop("body", "message")
-
-
 def register_entities(
     spark: SparkSession,
     folder: str,

@@ -1,4 +1,4 @@
-"""Bridge requests that a gateway spooled to disk, one JSON file per request."""
+"""Bridge requests that a gateway spooled to disk, one per file or one per line."""
 
 from __future__ import annotations
 
@@ -28,6 +28,23 @@ def read_request_files(reader: DataFrameReader | DataStreamReader, folder: str)
     )
 
 
+def read_request_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Each line of the files ``*.jsonl`` and ``*.jsonl.gz`` as a ``body``, null if not UTF-8.
+
+    Only a line feed ends a line. A large file that is not compressed is read in several splits;
+    ``split_start`` tells them apart, and within each the lines come in the order of the file.
+    """
+    lines = reader.text(f"{folder}/*.{{jsonl,jsonl.gz}}", lineSep="\n")
+    # The name comes escaped as in a path, where a plus is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        name.alias("file_name"),
+        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.try_validate_utf8("value").alias("body"),
+    )
+
+
 def _name_part(group: int) -> Column:
     complaint = F.concat(F.lit("Expected <bridge_id>-<batch_id>.json, found "), "path")
     number = F.regexp_extract("path", _FILE_NAME, group).try_cast("long")
