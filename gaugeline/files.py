@@ -14,6 +14,11 @@ class Files:
         self._root = self._java("org.apache.hadoop.fs.Path")(folder)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def names(self, below: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(below):
