@@ -122,3 +122,14 @@ SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
 FROM sets
 """
+
+EXACT_DUPLICATE_REPORT = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY size DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
+FROM texts
+"""

@@ -17,7 +17,8 @@ DOCUMENT_SCHEMA = pa.schema(
 # Names that the operators work with or return, and one that needs quoting.
 CLASHING_NAMES = """
     row _fields digest found parts spans terms key size copies stratum node version repeats result
-    kept n_words score n_tokens length lane pos col label draw a.b
+    kept n_words score n_tokens length lane pos col label draw a.b id mark origin stays tree start
+    end level own pair n_a n_best groups
 """.split()
 
 _FUNCTION_WORDS = ["the", "of", "and", "to", "with"]
