@@ -63,6 +63,11 @@ def carried(name: str) -> Column:
     return _exactly(_CARRIED + name)
 
 
+def without_carried(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows without some of the caller's columns."""
+    return rows.drop(*(_CARRIED + name for name in names))
+
+
 def origin(rows: DataFrame) -> Column:
     """A hash that tells copies of one text apart by the caller's other columns."""
     others = (carried(name).cast("string") for name in _carried_names(rows) if name != "text")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import single_spaced, whole_text
 from gaugeline.llm.credentials import STRONG_PARTS, scan_credentials
+from gaugeline.llm.exact_duplicates import DigestIndex, deduplicate
 from gaugeline.llm.execution import evaluated
+from gaugeline.llm.manifest import audit, build_manifest
 from gaugeline.llm.mixing import letter_share, mix_sources
 from gaugeline.llm.near_duplicates import link_near_duplicates
 from gaugeline.llm.packing import cut_into_pieces, place_pieces
@@ -18,12 +20,16 @@ from gaugeline.llm.repeated_passages import remove_repeated_passages
 from gaugeline.llm.search import top_inner_products
 from gaugeline.llm.segments import tokenizer_file
 from gaugeline.llm.spans import span_report
+from gaugeline.llm.token_alignment import align_tokens
 from gaugeline.llm.token_counts import UnigramVocabulary, count_tokens
+from gaugeline.llm.token_links import count_links, score_links
+from gaugeline.workspace import new_folder, stage
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT_ID = 2
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = (PACKING_TOKENIZER, COUNTING_VOCABULARY)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -124,3 +130,38 @@ def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def exact_duplicate_report(
+    spark: SparkSession, folder: str, index_folder: str | None = None
+) -> DataFrame:
+    """Per document, the row that stays for its text. Name the same index for each increment."""
+    with DigestIndex(spark, index_folder or new_folder(spark, "digest-index")) as index:
+        verdicts = deduplicate(read_table(spark, folder), index)
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document, its place in the Merkle manifest and whether a copy of the table holds it."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    columns = ["doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified"]
+    return evaluated(docs.sparkSession, lambda: audit(build_manifest(docs), copy).select(columns))
+
+
+def token_alignment_report(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Per document, how its two tokenisations align and how usual its links are in the corpus."""
+    paths = [tokenizer_file(name, tokenizer_folder) for name in ALIGNED_TOKENIZERS]
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+
+    def report() -> DataFrame:
+        aligned = align_tokens(read_table(spark, folder), *paths, as_text=True)
+        tokens = stage(aligned.select(*sizes, groups, "tokens_a", "tokens_b"))
+        scored = score_links(tokens, count_links(tokens))
+        return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+    return evaluated(spark, report)

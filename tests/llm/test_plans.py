@@ -14,6 +14,7 @@ from tests.support.compare import assert_same_rows, records
         (plans.repeated_passage_report, statements.REPEATED_PASSAGE_REPORT),
         (plans.nearest_vectors, statements.NEAREST_VECTORS),
         (plans.near_duplicate_classes, statements.NEAR_DUPLICATE_CLASSES),
+        (plans.exact_duplicate_report, statements.EXACT_DUPLICATE_REPORT),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
