@@ -1,13 +1,11 @@
-"""Savings for jobs over long texts: small batches, fewer shuffled rows, models loaded once."""
+"""Savings for jobs over long texts: small batches, and models that are loaded once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.workspace import stage_result
 
@@ -19,9 +17,6 @@ TEXT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
-_FILTER_WORDS = 1 << 18
-_BITS_PER_KEY = 3
-
 
 def evaluated(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Compute what ``build`` returns now, in small batches, and return a scan of it."""
@@ -39,20 +34,3 @@ def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Ma
         return holder.value[0]
 
     return get
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys are among the wanted ones, and some others, without a shuffle.
-
-    This is a blocked Bloom filter of a fixed number of words, which is what makes it safe to
-    broadcast. It lets more through as the wanted keys grow, so an exact join has to follow.
-    """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(_FILTER_WORDS))
-    places = (F.shiftright(digest, 58 - 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    mask = reduce(Column.bitwiseOR, bits)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask]
-    return rows.join(F.broadcast(words), passes, "semi")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.payloads import record
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
 from gaugeline.llm.columns import carrying, origin, restored, text_digest, whole_text
-from gaugeline.llm.execution import evaluated, narrowed
+from gaugeline.llm.execution import evaluated
+from gaugeline.llm.key_filter import narrowed
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.evaluation import let, once
 from gaugeline.functions.payloads import record
 from gaugeline.llm.columns import carried, carrying, origin, restored, text_digest, whole_text
-from gaugeline.llm.execution import evaluated, narrowed
+from gaugeline.llm.execution import evaluated
+from gaugeline.llm.key_filter import narrowed
 from gaugeline.llm.spans import Detector, as_span, detect, matches, replace_spans, running
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage

@@ -17,7 +17,8 @@ from gaugeline.functions.payloads import record
 from gaugeline.llm import seeds
 from gaugeline.llm.batches import text_function
 from gaugeline.llm.columns import carried, carrying, restored, whole_text
-from gaugeline.llm.execution import evaluated, narrowed
+from gaugeline.llm.execution import evaluated
+from gaugeline.llm.key_filter import narrowed
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
 
@@ -38,7 +39,8 @@ def remove_repeated_passages(
     words. ``anchor_words`` changes only the work: short anchors are fewer, long ones rarer.
 
     Rows that tie in ``doc_id`` take nothing from each other, and repeated rows get one result. A
-    row with a null id neither loses nor causes anything. A null text stays null.
+    row with a null id neither loses nor causes anything. A null text stays null. A text of any
+    length is searched whole; its matches are extended a thousand words at a time.
     """
     version = F.xxhash64(whole_text())
     rows = carrying(docs, doc_id=F.col("doc_id").cast("long"), version=version)

@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import single_spaced
-from gaugeline.llm.execution import narrowed
+from gaugeline.llm.key_filter import FILTER_BYTES_SETTING, narrowed, with_suspicion
 from gaugeline.llm.words import Words, run_hashes
 from tests.llm.corpora import by_id, documents, split
+from tests.support.sessions import session_settings
 
 PIECES = ["a", "é", "\0", "\xa0", "\x1c", "eight ch", "sevench", " ", " ", "\n", "\x0b", "\r\n"]
 TEXTS = ["".join(random.Random(n).choices(PIECES, k=n % 40)) for n in range(300)]
@@ -30,7 +32,19 @@ def test_single_spacing_equals_joining_the_words(spark):
     assert [row.text for row in rows] == [" ".join(split(text)) for text in TEXTS]
 
 
-def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
-    rows = spark.range(100_000)
+@pytest.mark.parametrize("count", [100_000, 2_000_000])
+def test_narrowing_keeps_every_wanted_row_and_as_few_others_at_any_size(spark, count):
+    rows = spark.range(count)
     kept = narrowed(rows, rows.where("id % 10 = 0"), ["id"])
-    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_100
+    wanted, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert wanted == count // 10 and others < count // 1000
+
+
+@pytest.mark.parametrize(("filter_bytes", "suspects"), [(1000, range(1000, 2000)), (100, [10_000])])
+def test_a_filter_keeps_to_its_memory_limit_and_loses_no_row(spark, filter_bytes, suspects):
+    rows = spark.range(10_000)
+    with session_settings(spark, {FILTER_BYTES_SETTING: str(filter_bytes)}):
+        marked = with_suspicion(rows, rows.where("id % 10 = 0"), ["id"], "is_suspect").collect()
+    assert sorted(row.id for row in marked) == list(range(10_000))
+    assert all(row.is_suspect for row in marked if row.id % 10 == 0)
+    assert sum(row.is_suspect for row in marked) in suspects
