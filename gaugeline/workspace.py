@@ -16,6 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Nobody reads a scratch folder before its write has ended. So tasks may move their own files into
+# place, which spares the driver renaming them one by one, and no marker is needed.
+_SCRATCH_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -68,7 +75,7 @@ def _stage(rows: DataFrame, partition_by: str | None, owner: ExitStack | None) -
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, new_folder(spark, "stage"))
     try:
-        rows.write.parquet(scratch.folder, partitionBy=partition_by)
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(scratch.folder, partitionBy=partition_by)
     finally:
         if owner:
             owner.callback(scratch.remove)
