@@ -1,18 +1,19 @@
 """Jobs for a fleet in which every bridge names its own server and has its own datastream map.
 
 These jobs post wherever the settings of a bridge point. A server gets only the token that
-``Settings`` has for it, and one that hangs does not hold up the others.
+``Settings`` has for it. One that hangs is set aside: a job takes all other bridges through all its
+steps and writes their results, and only then waits for that server.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.answers import is_usable_id
+from gaugeline.functions.answers import is_ok, is_usable_id
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.functions.text import joined
 from gaugeline.jobs import delivery
@@ -25,7 +26,12 @@ from gaugeline.operators.documents import LIVE, PREVIEW
 from gaugeline.operators.validation import accepted_readings, reject_invalid_batches
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, EntityPoster, ObservationPoster
+from gaugeline.sinks.server import (
+    CREATION_KEY,
+    PER_REQUEST_AND_SENSOR,
+    EntityPoster,
+    ObservationPoster,
+)
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.lookup import lookup
 from gaugeline.sources.datastream_map import map_entries
@@ -56,27 +62,42 @@ def deliver_per_bridge(
     results, and gets a document in ``push_dry_runs``. The central registry plays no part.
     """
     poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport, routed=True)
-    batches = reject_invalid_batches(screen(envelopes, out))
-    history = routing.settings_history(routing.settings_versions(connector_settings))
-    configured = stage(routing.with_settings_in_force(batches, history, settings))
-    write_dry_runs(configured, out, settings, routing.PUSH)
+    requests = _routed_requests(envelopes, connector_settings, out, settings)
+    return _answer_in_turns(requests, connector_settings, out, poster)
 
-    is_live = routing.obstacle().isNull()
-    live = configured.where(is_live)
-    in_use = connector_settings.join(live.select("config_id").distinct(), "config_id", "semi")
-    maps = stage(in_use.select("config_id", map_entries()).where(is_usable_id("datastream_id")))
-    resolve = partial(lookup, dimension=maps, on=["config_id", "sensor_id"], spread_by=INPUT_ORDER)
-    readings = accepted_readings(live, also=["config_id", "server"])
-    outcomes = delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_SENSOR)
 
-    requests = configured.select(
-        "batch_id",
-        "config_id",
-        F.when(is_live, LIVE).otherwise(PREVIEW).alias("mode"),
-        joined(F.col("server"), settings.observations_path).alias("endpoint"),
+def retry_per_bridge(
+    envelopes: DataFrame,
+    connector_settings: DataFrame,
+    out: Output,
+    settings: Settings,
+    transport: Transport,
+    max_rounds: int = 5,
+    first_pause_s: float = 0.0,
+) -> DataFrame:
+    """Complete ``deliver_per_bridge``, then post again what met a transient fault.
+
+    A retry goes to the server and datastream of the first attempt, whatever has been deployed
+    since. Each reading whose first attempt failed ends as ``delivered``, ``permanent`` or
+    ``exhausted``. The last two go to ``dead_letters``, and its request gets a new row in ``answers``.
+    """
+    poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport, routed=True)
+    requests = _routed_requests(envelopes, connector_settings, out, settings)
+    _answer_in_turns(requests, connector_settings, out, poster)
+
+    first_failures = poster.log.read().where((F.col("retry_no") == 0) & ~is_ok())
+    addresses = first_failures.selectExpr(
+        *INPUT_ORDER, "server", "endpoint", "datastream_id", "status_code AS last_status"
+    )
+    failed = stage(accepted_readings(requests).join(addresses, INPUT_ORDER))
+    for readings in poster.watch.turns(failed):
+        delivery.post_again(readings, poster, max_rounds, first_pause_s)
+
+    retried = stage(requests.join(failed.select("batch_id").distinct(), "batch_id", "semi"))
+    _answer_in_turns(retried, connector_settings, out, poster)
+    return delivery.settle_retries(failed, out).select(
+        *INPUT_ORDER, "sensor_id", "endpoint", "datastream_id", "rounds", "status_code", "outcome"
     )
-    answers = out.changes("answers", ["batch_id"]).append(request_answers(requests, outcomes))
-    return Delivery(answers, outcomes)
 
 
 def commission_bridges(
@@ -100,14 +121,55 @@ def commission_bridges(
     out.documents("registration_previews").replace(previews)
 
     poster = EntityPoster(out.log(RESPONSES), settings, transport, routed=True)
-    registrar, live = Registrar(poster, settings, _ID_SCOPE), new.where("server IS NOT NULL")
-    parents = entities.distinct_parents(live, scope=[*_ID_SCOPE, "connector"])
-    registrar.post_parents(registrar.unknown(parents))
-    waiting = registrar.unknown(entities.as_datastreams(live))
-    parent_ids = stage(registrar.parent_ids())
-    registrar.post_datastreams(entity_ids.with_known_parent_ids(waiting, parent_ids, _ID_SCOPE))
-
-    answered = new.join(registrar.datastream_ids(), [*_ID_SCOPE, "sensor_id"], "left")
-    report = out.publish("bridges", commissioning.commissioning_report(answered, bridges))
-    out.documents("datastream_maps").replace(commissioning.deployable_maps(report))
+    registrar = Registrar(poster, settings, _ID_SCOPE)
+
+    def untried(candidates: DataFrame) -> DataFrame:
+        return poster.log.missing_from_run(registrar.unknown(candidates), CREATION_KEY, poster.run)
+
+    for live in poster.watch.turns(new.where("server IS NOT NULL")):
+        parents = entities.distinct_parents(live, scope=[*_ID_SCOPE, "connector"])
+        waiting = untried(entities.as_datastreams(live))
+        registrar.post_parents(untried(parents))
+        parent_ids = stage(registrar.parent_ids())
+        registrar.post_datastreams(entity_ids.with_known_parent_ids(waiting, parent_ids, _ID_SCOPE))
+
+        answered = new.join(registrar.datastream_ids(), [*_ID_SCOPE, "sensor_id"], "left")
+        report = out.publish("bridges", commissioning.commissioning_report(answered, bridges))
+        out.documents("datastream_maps").replace(commissioning.deployable_maps(report))
     return report.drop("connector")
+
+
+def _routed_requests(
+    envelopes: DataFrame, connector_settings: DataFrame, out: Output, settings: Settings
+) -> DataFrame:
+    """The valid requests with their settings. Those that cannot go live get their documents."""
+    batches = reject_invalid_batches(screen(envelopes, out))
+    history = routing.settings_history(routing.settings_versions(connector_settings))
+    configured = stage(routing.with_settings_in_force(batches, history, settings))
+    write_dry_runs(configured, out, settings, routing.PUSH)
+    mode = F.when(routing.obstacle().isNull(), LIVE).otherwise(PREVIEW)
+    endpoint = joined(F.col("server"), settings.observations_path)
+    return configured.withColumns({"mode": mode, "endpoint": endpoint})
+
+
+def _answer_in_turns(
+    requests: DataFrame, connector_settings: DataFrame, out: Output, poster: ObservationPoster
+) -> Delivery:
+    turns = [_answer(own, connector_settings, out, poster) for own in poster.watch.turns(requests)]
+    return Delivery(*(reduce(DataFrame.unionByName, tables) for tables in zip(*turns)))
+
+
+def _answer(
+    requests: DataFrame, connector_settings: DataFrame, out: Output, poster: ObservationPoster
+) -> Delivery:
+    """Post what is unposted, and answer the requests whose server has not been set aside."""
+    live = requests.where(F.col("mode") == LIVE)
+    in_use = connector_settings.join(live.select("config_id").distinct(), "config_id", "semi")
+    maps = stage(in_use.select("config_id", map_entries()).where(is_usable_id("datastream_id")))
+    resolve = partial(lookup, dimension=maps, on=["config_id", "sensor_id"], spread_by=INPUT_ORDER)
+    readings = accepted_readings(live, also=["config_id", "server"])
+    outcomes = delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_SENSOR)
+
+    served = poster.watch.served(requests).select("batch_id", "config_id", "mode", "endpoint")
+    answers = out.changes("answers", ["batch_id"]).append(request_answers(served, outcomes))
+    return Delivery(answers, outcomes.join(poster.watch.set_aside(requests), "batch_id", "anti"))

@@ -40,6 +40,7 @@ from gaugeline.sinks.server import (
 )
 from gaugeline.sinks.tables import Changes, in_range_of
 from gaugeline.sinks.transport import Transport
+from gaugeline.skew.ranking import last_rows
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
@@ -110,7 +111,8 @@ def deliver(
             {"outcome": F.lit(SENT), "ok": is_ok(), "body": excerpt(), "message": F.lit(None)}
         )
         if is_rerun:
-            sent = in_range_of(sent, readings, "batch_id").join(readings, INPUT_ORDER, "semi")
+            own = in_range_of(sent, readings, "batch_id").join(readings, INPUT_ORDER, "semi")
+            sent = last_rows(own, INPUT_ORDER, ["response_id"])
         log = log.unionByName(sent.select(log.columns))
     return delivery_log(out).append(log)
 
@@ -184,14 +186,21 @@ def retry_failed_deliveries(
     )
     deliverable = deliverable_readings(readings, registry).select(POSTED_COLUMNS)
     failed = stage(deliverable.join(failures, INPUT_ORDER))
+    poster = ObservationPoster(out.log(ATTEMPTS), settings, transport, earlier)
+    post_again(failed, poster, max_rounds, first_pause_s)
+    return settle_retries(failed, out).select(
+        *INPUT_ORDER, "sensor_id", "earlier_attempts", "rounds", "status_code", "outcome"
+    )
 
-    attempts = out.log(ATTEMPTS)
-    poster = ObservationPoster(attempts, settings, transport, earlier)
+
+def post_again(
+    failed: DataFrame, poster: ObservationPoster, max_rounds: int, first_pause_s: float
+) -> None:
+    """Retry the readings whose ``last_status`` is transient, but for the rounds already logged."""
     for retry_no in range(1, max_rounds + 1):
-        unsettled = failed.where(is_transient("last_status"))
-        due = unsettled
-        if attempts.exists():
-            tried = attempts.read()
+        due = unsettled = poster.watch.served(failed.where(is_transient("last_status")))
+        if poster.log.exists():
+            tried = poster.log.read()
             unsettled = stage(unsettled.join(tried.where(~is_transient()), INPUT_ORDER, "anti"))
             if unsettled.isEmpty():
                 break
@@ -200,7 +209,10 @@ def retry_failed_deliveries(
             time.sleep(first_pause_s * 2 ** (retry_no - 2))
         poster.drain(due, retry_no=retry_no)
 
-    retries = attempts.read().groupBy(*INPUT_ORDER).agg(
+
+def settle_retries(failed: DataFrame, out: Output) -> DataFrame:
+    """Add the ``rounds``, final ``status_code`` and ``outcome``, and write ``dead_letters``."""
+    retries = out.log(ATTEMPTS).read().where("retry_no > 0").groupBy(*INPUT_ORDER).agg(
         F.max("retry_no").alias("rounds"), of_last_attempt("status_code").alias("new_status")
     )
     final_status = F.when(F.col("rounds") > 0, F.col("new_status")).otherwise(F.col("last_status"))
@@ -213,9 +225,7 @@ def retry_failed_deliveries(
         .drop("last_status", "new_status")
     )
     out.publish("dead_letters", ends.where(~is_ok()))
-    return ends.select(
-        *INPUT_ORDER, "sensor_id", "earlier_attempts", "rounds", "status_code", "outcome"
-    )
+    return ends
 
 
 def paced_delivery(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import bridges
-from gaugeline.jobs.delivery import delivery_log
 from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import Tables
 from gaugeline.streaming import go_live
+from gaugeline.streaming.runner import await_all
+from gaugeline.streaming.slow_lane import stream_slow_lane
 
 
 def commission_bridges(
@@ -55,6 +56,26 @@ def deliver_by_bridge_settings(
     return outcomes.drop("body", "message", "endpoint")
 
 
+def retry_per_bridge(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+    first_pause_s: float = 0.0,
+) -> DataFrame:
+    """Complete that delivery, and repeat its failed posts up to five times at their own servers."""
+    tables = Tables(spark, folder)
+    return bridges.retry_per_bridge(
+        tables.envelopes,
+        tables.connector_settings,
+        Output.at(spark, out),
+        settings,
+        transport or rehearsal.transport_for(settings, rehearsal.recovering_server),
+        first_pause_s=first_pause_s,
+    )
+
+
 def stream_go_live(
     spark: SparkSession,
     folder: str,
@@ -65,15 +86,13 @@ def stream_go_live(
 ) -> DataFrame:
     """Hold arriving readings that lack a server or mapping, and post them once settings allow."""
     tables, output = Tables(spark, folder), Output.at(spark, out)
-    go_live.stream_go_live(
-        tables.stream("envelopes"),
-        tables.stream("connector_settings", eager=True),
-        output,
-        settings,
-        transport or rehearsal.transport_for(settings),
-        every,
-    ).awaitTermination()
-    return delivery_log(output).read().drop("endpoint", "ok")
+    sources = tables.stream("envelopes"), tables.stream("connector_settings", eager=True)
+    arguments = output, settings, transport or rehearsal.transport_for(settings), every
+    arrivals = go_live.stream_go_live(*sources, *arguments)
+    if every is None:
+        arrivals.awaitTermination()
+    await_all([arrivals, stream_slow_lane(*arguments)])
+    return go_live.current_outcomes(output).drop("endpoint", "ok")
 
 
 def _deliver(

@@ -78,6 +78,11 @@ def deliver_per_bridge(spark: SparkSession, folder: str, out: str | None = None)
     return bridges.deliver_per_bridge(spark, folder, out, settings=SETTINGS)
 
 
+def retry_per_bridge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Deliver and retry all requests, with the stand-in answering for every bridge's server."""
+    return bridges.retry_per_bridge(spark, folder, out, settings=SETTINGS)
+
+
 def commission_bridges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Commission all bridges, with the stand-in answering for each one's server."""
     return bridges.commission_bridges(spark, folder, out, settings=SETTINGS)

@@ -54,8 +54,8 @@ class Sender:
 
     Each attempt gives one row: the request's own columns followed by ``ANSWER_SCHEMA``. By default
     there is exactly one attempt per request. With ``pacing``, ``pace`` is the share of its full
-    rate at which the connection goes on after the answer. With ``patience``, a URL that is slow so
-    many times in a row gets a ``pace`` of zero, and its other requests are left unattempted.
+    rate at which the connection goes on after the answer. With ``patience``, a server that is slow
+    so many times in a row gets a ``pace`` of zero, and its other requests are left unattempted.
 
     ``routed`` is for URLs that come from the data. Each then gets its own token or none, and a
     malformed one fails its request instead of the task.
@@ -134,12 +134,12 @@ class Sender:
             retry_no += 1
 
     def _patient_attempts(self, request: tuple[str, str, str], slow: Counter) -> Iterator[_Attempt]:
-        url = request[0]
-        if slow[url] < self._patience:
+        server = request[0].rpartition("/")[0]
+        if slow[server] < self._patience:
             attempt = self._attempt(*request, self._retry_no)
             is_slow = attempt.latency_ms / 1000 >= self._timeout_s / 2
-            slow[url] = slow[url] + 1 if is_slow else 0
-            yield attempt._replace(pace=0.0) if slow[url] == self._patience else attempt
+            slow[server] = slow[server] + 1 if is_slow else 0
+            yield attempt._replace(pace=0.0) if slow[server] == self._patience else attempt
 
     def _attempt(self, url: str, body: str, key: str, retry_no: int) -> _Attempt:
         headers = {"Content-Type": "application/json", IDEMPOTENCY_HEADER: key}

@@ -39,6 +39,7 @@ from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import ANSWER_SCHEMA, REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log, new_run
 from gaugeline.sinks.transport import Transport
+from gaugeline.sinks.watch import Watch
 from gaugeline.skew.numbering import place_in_partition
 from gaugeline.workspace import stage
 
@@ -74,7 +75,8 @@ class _Poster:
     """Numbers the answers in ``log`` after those already there and those in ``earlier``.
 
     A ``routed`` poster sends each row to the base URL in its column ``server``, with the token that
-    the settings have for that server. Any other sends all to the ``base_url`` of the settings.
+    the settings have for that server, and passes over those that its ``watch`` has set aside. Any
+    other sends all to the ``base_url`` of the settings.
     """
 
     def __init__(
@@ -92,6 +94,7 @@ class _Poster:
         _tie_to_server(log, settings.base or "")
         self.log = log
         self.run = new_run()
+        self.watch = Watch(settings.patience)
         self._connections = settings.connections or shuffle_partitions(log.spark)
         self._settings = settings
         self._transport = transport
@@ -142,28 +145,19 @@ class _Poster:
             self.log.declare(post(Wave(backlog, lambda rows: rows, longest=0)).schema)
 
     def _log_by_server(
-        self, backlog: DataFrame, ordered: Sequence[str], key: list[str], post: _Post, run: str
+        self, backlog: DataFrame, ordered: Sequence[str], post: _Post, run: str
     ) -> None:
-        """Post to all servers side by side, and leave those that stall until the others are done.
+        """Post to all servers side by side.
 
         Lanes of its own keep a hanging server from delaying the others within a wave. Setting it
         aside keeps it from delaying their next waves.
         """
         layout = (ordered, self._connections, self._settings.wave_rows)
-        is_own = stalled = None
-        for wave in outbox.by_server(backlog, *layout):
-            if stalled is not None:
-                wave = replace(wave, rows=wave.rows.join(stalled, "server", "anti"))
-            of_wave = self._log_wave(wave, post, run, patience=self._settings.patience)
-            is_own = of_wave if is_own is None else is_own
-            logged = self.log.read_run(run).where(is_own)
-            given_up = logged.where("pace = 0").select("server")
-            stalled = None if given_up.isEmpty() else stage(given_up.distinct())
+        for wave in outbox.by_server(self.watch.served(backlog), *layout):
+            served = replace(wave, rows=self.watch.served(wave.rows))
+            of_wave = self._log_wave(served, post, run, patience=self.watch.patience)
+            self.watch.note(self.log.read_run(run).where(of_wave))
         self._begin_log(backlog, post)
-        if stalled is not None:
-            _logger.warning("Only servers that are very slow to answer are left")
-            rest = stage(backlog.join(stalled, "server", "semi").join(logged, key, "anti"))
-            self._log_waves(rest, outbox.by_server(rest, *layout), post, run)
 
 
 class ObservationPoster(_Poster):
@@ -188,7 +182,7 @@ class ObservationPoster(_Poster):
         """Post a backlog, which is read several times and so should be a plain scan."""
         backlog, post = staged.select(self.columns), partial(self._post, retry_no=retry_no)
         if self._route:
-            self._log_by_server(backlog, ordered, INPUT_ORDER, post, run or self.run)
+            self._log_by_server(backlog, ordered, post, run or self.run)
         else:
             self._log_waves(backlog, self._waves(backlog, ordered), post, run or self.run)
 
@@ -266,7 +260,7 @@ class EntityPoster(_Poster):
 
         staged = stage(entities)
         if self._route:
-            self._log_by_server(staged, CREATION_KEY, CREATION_KEY, post, self.run)
+            self._log_by_server(staged, CREATION_KEY, post, self.run)
         else:
             layout = (CREATION_KEY, self._connections, self._settings.wave_rows)
             self._log_waves(staged, outbox.in_stretches(staged, *layout), post, self.run)

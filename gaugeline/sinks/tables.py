@@ -85,14 +85,15 @@ class Table:
         """Make the table exist, if need be without rows. Its columns cannot change later."""
         if not self.exists():
             self._files.create(_SCHEMA_FILE, schema.json())
-        elif set(schema.names) != set(self._schema().names):
+        elif set(schema.names) != set(self.schema().names):
             raise ValueError(f"{self.path} belongs to another job; choose a new output folder")
 
     def next_run(self) -> int:
         """The number after that of the last run, in a table whose runs are numbered."""
         return max(self._runs(), default=-1) + 1
 
-    def _schema(self) -> StructType:
+    def schema(self) -> StructType:
+        """The table's columns."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return StructType.fromJson(json.loads(self._files.read_text(_SCHEMA_FILE)))
@@ -192,7 +193,7 @@ class Log(Table):
         return self._files.matches(f"{self._by}=*/{own}" if self._by else own)
 
     def _scan(self, folders: Collection[str] | None) -> DataFrame:
-        return self._load(self._schema().add(RUN_COLUMN, "string"), folders)
+        return self._load(self.schema().add(RUN_COLUMN, "string"), folders)
 
 
 class Changes:
@@ -238,7 +239,7 @@ class Store(Table):
 
     def read(self) -> DataFrame:
         """The rows that count now. The first load is only filtered by the keys changed since."""
-        schema = self._schema().add(RUN_COLUMN, "long")
+        schema = self.schema().add(RUN_COLUMN, "long")
         folders = [f"{RUN_COLUMN}={run}" for run in self._runs()]
         loaded = self._load(schema, folders[:1]).drop(RUN_COLUMN, REMOVED_COLUMN)
         if len(folders) < 2:
@@ -268,7 +269,7 @@ class Snapshot(Table):
     def read(self, run: int | None = None) -> DataFrame:
         """The content that a run has left, by default the newest."""
         version = self._version(self.next_run() - 1 if run is None else run)
-        return version._load(version._schema())
+        return version._load(version.schema())
 
     def _version(self, run: int) -> Table:
         return Table(self.spark, f"{self.path}/{RUN_COLUMN}={run}", self._format)

@@ -14,13 +14,14 @@ from gaugeline.jobs.screening import screen
 from gaugeline.operators import releases, routing, validation
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, ObservationPoster
+from gaugeline.sinks.server import ObservationPoster
 from gaugeline.sinks.tables import Changes
 from gaugeline.sinks.transport import Transport
 from gaugeline.skew.lookup import lookup
 from gaugeline.sources import schemas
 from gaugeline.sources.tables import spread_envelopes
 from gaugeline.streaming.runner import MicroBatch, for_each_pair
+from gaugeline.streaming.slow_lane import post_or_defer, with_deferred_answers
 from gaugeline.workspace import stage
 
 # The backlog is filed in this many groups of bridges. An output folder depends on the number.
@@ -31,7 +32,13 @@ _ARRIVAL = ["bridge_id", "received_at"]
 
 def backlog_table(out: Output) -> Changes:
     """The table ``backlog``: the readings that wait, whole, and what each is ``held_for``."""
-    return out.changes("backlog", INPUT_ORDER, _GROUP_COLUMN)
+    # With the bridge in the key, other bridges' rows are dropped before the latest are chosen.
+    return out.changes("backlog", ["bridge_id", *INPUT_ORDER], _GROUP_COLUMN)
+
+
+def current_outcomes(out: Output) -> DataFrame:
+    """One row for every accepted reading: whether it waits, and else where it went and how."""
+    return with_deferred_answers(delivery_log(out).read(), out)
 
 
 def stream_go_live(
@@ -51,6 +58,8 @@ def stream_go_live(
 
     Settings should be in their stream by the time that they take effect. If they come later, the
     waiting readings are judged again, but a post that was made under older settings stands.
+
+    The readings of a server that stalls are left to ``stream_slow_lane``, which has to run too.
     """
     known, backlog = out.log("settings_versions"), backlog_table(out)
     poster = ObservationPoster(out.log(ATTEMPTS), settings, transport, routed=True)
@@ -73,7 +82,9 @@ def stream_go_live(
         readings = routing.with_settings_in_force(arrived.unionByName(waiting), history, settings)
         scheduled = releases.schedule_releases(readings, versions)
         news = stage(scheduled.where("released_at IS NOT NULL OR NOT held_for <=> was_held_for"))
-        delivery_log(out).complete_run(_post_released(news, poster, batch.run), batch.number)
+        post_or_defer(news.where("released_at IS NOT NULL"), poster, out, batch.run)
+        outcomes = _outcomes(news, poster.log.read_run(batch.run))
+        delivery_log(out).complete_run(outcomes, batch.number)
         _update_backlog(backlog, news, batch)
 
     return for_each_pair(envelopes, connector_settings, out, "go_live", advance, every)
@@ -87,13 +98,8 @@ def _waiting_for(deployments: DataFrame, backlog: Changes, batch: MicroBatch) ->
     return stage(own.withColumnRenamed("held_for", "was_held_for"))
 
 
-def _post_released(news: DataFrame, poster: ObservationPoster, run: str) -> DataFrame:
-    """Post the readings that are released, and give the row for the log of these and the others."""
-    released = news.where("released_at IS NOT NULL")
-    poster.drain(
-        poster.log.missing_from_run(released, INPUT_ORDER, run), PER_REQUEST_AND_SENSOR, run
-    )
-    answers = poster.log.read_run(run).select(*INPUT_ORDER, "status_code", "endpoint")
+def _outcomes(news: DataFrame, attempts: DataFrame) -> DataFrame:
+    answers = attempts.select(*INPUT_ORDER, "status_code", "endpoint")
     schedule = ["sensor_id", "held_for", "released_at", "config_id", "datastream_id"]
     outcomes = news.select(*INPUT_ORDER, *schedule).join(answers, INPUT_ORDER, "left")
     return outcomes.withColumn("ok", is_ok())
@@ -106,7 +112,7 @@ def _update_backlog(backlog: Changes, news: DataFrame, batch: MicroBatch) -> Non
     backlog.complete_run(
         held.select(*schemas.columns("readings"), "held_for", _GROUP_COLUMN),
         batch.number,
-        removed=freed.select(*INPUT_ORDER, _GROUP_COLUMN),
+        removed=freed.select("bridge_id", *INPUT_ORDER, _GROUP_COLUMN),
     )
 
 

@@ -16,7 +16,7 @@ from gaugeline.operators.routing import MESSAGES, NO_DATASTREAMS, NO_SERVER
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox
 from gaugeline.sinks.server import UNORDERED
-from gaugeline.sinks.transport import HttpTransport
+from gaugeline.sinks.transport import Answer, HttpTransport
 from gaugeline.sources.datastream_map import read_datastream_map
 from tests.support.compare import records, tuples
 from tests.support.rows import deployment, element, envelope, frame, reading
@@ -131,6 +131,31 @@ def test_a_hanging_server_is_served_after_the_others_are_posted_and_logged(spark
     assert tuples(log, "batch_id", "ok") == [(n, n % 2 == 0) for n in range(24)]
     logged = tuples(out.log(delivery.ATTEMPTS).read(), "response_id", "batch_id")
     assert {batch_id for _, batch_id in logged[14:]} == set(posted[14:])
+    answered = tuples(out.log("answers").read_with_runs(), "batch_id", "run", "sent")
+    assert answered == [(n, str(n % 2), 1) for n in range(24)]
+
+
+def test_retries_go_where_the_first_attempt_went_and_renew_the_answers(spark, out, server):
+    def by_value(url, body, headers, timeout):
+        statuses = [[201], [503, 500, 201], [400], [503, 503, 503]][int(json.loads(body)["result"])]
+        return Answer(statuses[int(headers.get("Retry-Attempt", 0))])
+
+    requests, versions = one_request_each(spark, [NORTH, SOUTH, NORTH, NORTH])
+    server.transport = by_value
+    bridges.deliver_per_bridge(requests, versions, out, Settings(), server)
+    moved = versions.replace(SOUTH, "http://new.test", "base_url")
+    for _ in range(2):
+        ends = bridges.retry_per_bridge(requests, moved, out, Settings(), server, max_rounds=2)
+        assert tuples(ends, "batch_id", "rounds", "outcome") == [
+            (1, 2, "delivered"), (2, 0, "permanent"), (3, 2, "exhausted")
+        ]
+    assert sorted(server.results()) == [0, 1, 1, 1, 2, 3, 3, 3]
+    assert len(server.requests(f"{SOUTH}/Observations")) == 3
+    answers = out.changes("answers", ["batch_id"]).read()
+    assert tuples(answers, "batch_id", "results.status_code") == [
+        (0, [201]), (1, [201]), (2, [400]), (3, [503])
+    ]
+    assert tuples(out.snapshot("dead_letters").read(), "value", "server") == [(2, NORTH), (3, NORTH)]
 
 
 @pytest.fixture
@@ -204,3 +229,15 @@ def test_commissioning_again_posts_only_what_has_no_id_on_that_server(fleet, out
     again = [note["url"] for note in server.requests()[8:]]
     assert [url for url in again if SOUTH in url] == [f"{SOUTH}/Sensors", f"{SOUTH}/Datastreams"]
     assert len(again) == 2 + 4
+
+
+def test_a_hanging_server_does_not_delay_the_other_bridges_maps(fleet, out, server):
+    settings = Settings(timeout_s=0.4, connections=2, patience=1)
+    server.transport = hanging(SOUTH)
+    report = bridges.commission_bridges(*fleet, out, settings, server)
+    urls = [note["url"] for note in server.requests()]
+    assert urls[4] == f"{NORTH}/Datastreams" and urls[-1] == f"{SOUTH}/Datastreams"
+    assert len(urls) == len(set(urls)) == 8
+    assert tuples(report, "bridge_id", "registered") == [(1, 1), (2, 0), (3, 0)]
+    first_maps, last_maps = (tuples(out.documents("datastream_maps").read(run)) for run in (0, 1))
+    assert first_maps == last_maps

@@ -11,11 +11,12 @@ from gaugeline.plans.sql import statements
 from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sources.tables import FILES_PER_TRIGGER_SETTING, Tables
-from gaugeline.streaming import go_live
+from gaugeline.streaming import go_live, slow_lane
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import PARTLY, crash_at_commit
 from tests.support.rows import add_file, at, deployment, element, envelope, write_tables
+from tests.support.servers import accepting, hanging
 from tests.support.sessions import session_settings
 
 # The servers are made up for the tests.
@@ -108,3 +109,40 @@ def test_the_backlog_is_read_only_for_bridges_with_new_settings(spark, tmp_path,
     result = bridges.stream_go_live(spark, folder, out.folder, transport=server)
     assert tuples(result, "batch_id", "held_for") == [(1, "no_server"), (2, "no_server"), (3, None)]
     assert server.results() == [3]
+
+
+@pytest.fixture
+def two_servers(tmp_path):
+    """Two files of requests, of which the odd ones are for the server in the south."""
+    versions = [deployment(n, url, {"a": n}, bridge_id=n) for n, url in enumerate([NORTH, SOUTH])]
+    add_file(tmp_path / "in", "connector_settings", versions)
+    for numbers in (range(6), range(6, 12)):
+        requests = [envelope(n, [element(value=n)], bridge_id=n % 2) for n in numbers]
+        add_file(tmp_path / "in", "envelopes", requests)
+    return str(tmp_path / "in")
+
+
+def test_a_hanging_server_delays_no_later_micro_batch(spark, two_servers, out, server):
+    options = {"settings": Settings(timeout_s=0.4, connections=2, patience=1), "transport": server}
+    server.transport = hanging(SOUTH)
+    with session_settings(spark, {FILES_PER_TRIGGER_SETTING: "1"}):
+        for _ in range(2):
+            result = bridges.stream_go_live(spark, two_servers, out.folder, **options)
+    posted = server.results()
+    assert sorted(posted[:8]) == sorted([1, 7, *range(0, 12, 2)]) and posted[8:] == [3, 5, 9, 11]
+    statuses = [(n, None if n % 2 else 201) for n in range(12)]
+    assert tuples(result, "batch_id", "status_code") == statuses
+
+
+def test_a_replay_leaves_deferred_readings_to_the_slow_lane(spark, two_servers, out, server):
+    options = {"settings": Settings(timeout_s=0.4, connections=2, patience=1), "transport": server}
+    server.transport = hanging(SOUTH)
+    with crash_at_commit("deferred_readings", PARTLY):
+        bridges.stream_go_live(spark, two_servers, out.folder, **options)
+    server.transport = accepting
+    bridges.stream_go_live(spark, two_servers, out.folder, **options)
+    assert sorted(server.results()) == list(range(12))
+    assert not out.log(slow_lane.DEFERRED_ATTEMPTS).read().isEmpty()
+    assert tuples(go_live.current_outcomes(out), "batch_id", "endpoint", "ok") == [
+        (n, f"{[NORTH, SOUTH][n % 2]}/Observations", n != 1) for n in range(12)
+    ]
