@@ -1,8 +1,8 @@
 """Find secrets, and the scattered parts of a credential that only count when they lie together.
 
 A credential is a secret together with whose it is (an identifier) or where it works (an endpoint).
-Some parts are unmistakable. A user name, a URL or a short password is only a weak candidate, and
-is reported when the complementary part is in the same scope.
+Some parts are unmistakable. A user name, a service's address or a short password is only a weak
+candidate, and is reported when a part that belongs with it is in the same scope.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from gaugeline.llm.spans import Detector, detect, replace_spans, running
 
 _IS_SET_TO = r"""["']?\x20*+[:=]\x20*+["']?"""
 _ASSIGNMENT = rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
+_ANY_VALUE = r"""[^\s"',;]{3,}"""
+# A closing quote, the end of the line or of a map, a comment, or the next setting.
+_ENDS_SETTING = r"""["']|(?<!\.)[,;]?[\x20\t]*+(?:[\r\n#}]|$|[\w.-]++\x20*+[:=](?!//))"""
 _SIGNS = (":", "=")
 _SHORTEST_ASSIGNED = 6
 
@@ -31,8 +34,20 @@ def _mixes_characters(match: Column) -> Column:
     return match.rlike("[0-9]") & match.rlike("[A-Z]") & match.rlike("[a-z]")
 
 
+def _is_service_address(match: Column) -> Column:
+    """Anything but a plain link to a web site."""
+    return ~match.rlike(r"\Ahttps?://(?!api[.-])[\w.-]++\z")
+
+
 def _setting(kind: str, names: str, value: str) -> Detector:
-    return Detector(kind, rf"(?<![A-Za-z])(?i:{names}){_IS_SET_TO}{value}", clues=_SIGNS)
+    """A setting as configuration spells it: ``name=value``, ``"name": value`` or ``name: value``.
+
+    Prose has colons too, so the last form must not follow a word or run on into a sentence.
+    """
+    name, value = f"(?i:{names})", rf"""\x20*+["']?(?>{value})"""
+    explicit = rf"""{name}(?:["']?\x20*+=|["']\x20*+:){value}"""
+    bare = rf"(?<![A-Za-z]\x20){name}\x20*+:{value}(?={_ENDS_SETTING})"
+    return Detector(kind, rf"(?<![A-Za-z])(?:{explicit}|{bare})", clues=_SIGNS)
 
 
 STRONG_PARTS = (
@@ -42,20 +57,26 @@ STRONG_PARTS = (
 )
 WEAK_PARTS = (
     _setting("user", "user(?:_?name|_?id)?|uid|login|account|client_?id", r"[\w.@-]{2,}"),
-    _setting("passphrase", "pass(?:word|wd|phrase)?|pwd|pin|secret|key", r"""[^\s"',;]{3,}"""),
+    _setting("passphrase", "pass(?:word|wd|phrase)?|pwd|pin|secret|key", _ANY_VALUE),
     Detector("opaque", r"(?<![\w+/.-])[\w+/-]{20,}+={0,2}", _mixes_characters),
     Detector("userinfo", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", clues=("://",)),
     Detector(
         "url",
         r"(?<![a-z0-9+.-])[a-z][a-z0-9+.-]++://(?:[^\s/@]++@)?[\w.-]*\w(?::[0-9]+)?",
+        _is_service_address,
         clues=("://",),
     ),
-    _setting("host", "host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?!://)(?::[0-9]+)?"),
+    _setting("host", "host(?:name)?|server|endpoint|ur[il]", _ANY_VALUE),
 )
-ROLES = {
-    "secret": ("assign", "hex", "passphrase", "opaque", "userinfo"),
-    "identifier": ("access", "user"),
-    "endpoint": ("url", "host"),
+
+# Each kind of secret, and the identifiers and endpoints that belong with it. A bare hexadecimal
+# number is mostly a checksum, so an address beside it says nothing.
+COMPLEMENTS = {
+    "assign": ("access", "user", "url", "host"),
+    "passphrase": ("access", "user", "url", "host"),
+    "opaque": ("access", "user", "url", "host"),
+    "hex": ("access", "user"),
+    "userinfo": ("url",),
 }
 
 # A blank line, a rule of dashes or a [section] heading begins a new scope.
@@ -69,13 +90,13 @@ def scan_credentials(
 
     A span has a ``kind``, its ``start`` and ``end`` in the original text, and ``partner``: the
     start of the nearest complementary part in the same scope, however far away unless ``reach``
-    gives a greatest distance in characters. Secrets complement identifiers and endpoints. Strong
-    parts are always reported, weak ones only if they have a partner and do not lie inside a strong
-    part.
+    gives a greatest distance in characters. ``COMPLEMENTS`` says which kinds belong together.
+    Strong parts are always reported, weak ones only if they have a partner and do not lie inside a
+    strong part.
 
     No scope leaves its document, so the interval join is a merge over the sorted parts inside the
     row. It needs no shuffle and lists no pairs. Of two equally near partners the earlier wins.
-    Repeated rows agree, and a null text stays null and has no spans.
+    Repeated rows agree, and a null text stays null and has no spans. A long text is searched whole.
     """
     parts = F.col("parts")
     candidates = detect(whole_text(), STRONG_PARTS + WEAK_PARTS)
@@ -93,8 +114,9 @@ def _is_strong(part: Column) -> Column:
     return part["rank"] < len(STRONG_PARTS)
 
 
-def _is_secret(part: Column) -> Column:
-    return part["kind"].isin(*ROLES["secret"])
+def _partner_kinds(kind: str) -> list[str]:
+    secrets = (secret for secret, others in COMPLEMENTS.items() if kind in others)
+    return [*COMPLEMENTS.get(kind, secrets)]
 
 
 def _scoped(parts: Column) -> Column:
@@ -125,19 +147,19 @@ def _without_enclosed(parts: Column) -> Column:
 def _linked(parts: Column, reach: int | None) -> Column:
     """Give each part its ``partner``, which is null if there is none."""
 
-    def choose(part: Column, nearest: Column) -> Column:
-        partner = F.when(_is_secret(part), nearest["context"]).otherwise(nearest["secret"])
-        return part.withField("partner", partner)
+    def sweep(kinds: Column, rank: Column) -> Column:
+        return F.when(F.array_contains(parts["rank"], rank), _nearest(parts, kinds, reach))
 
-    nearest = F.zip_with(
-        _nearest(parts, ROLES["secret"], reach),
-        _nearest(parts, ROLES["identifier"] + ROLES["endpoint"], reach),
-        lambda secret, context: record(secret=secret, context=context),
-    )
-    return F.zip_with(parts, nearest, choose)
+    def attach(nearest: Column) -> Column:
+        return F.transform(
+            parts, lambda part, at: part.withField("partner", nearest[part["rank"]][at])
+        )
+
+    kinds_by_rank = F.lit([_partner_kinds(part.kind) for part in STRONG_PARTS + WEAK_PARTS])
+    return let(F.transform(kinds_by_rank, sweep), attach)
 
 
-def _nearest(parts: Column, kinds: tuple[str, ...], reach: int | None) -> Column:
+def _nearest(parts: Column, kinds: Column, reach: int | None) -> Column:
     """For each part, the start of the nearest part of these kinds that is in scope and in reach.
 
     Only two can be nearest: the one that reaches furthest of those that start before it, and the
@@ -145,12 +167,11 @@ def _nearest(parts: Column, kinds: tuple[str, ...], reach: int | None) -> Column
     """
 
     def targets(*order: str) -> Column:
-        return F.transform(
-            parts,
-            lambda part: F.when(
-                part["kind"].isin(*kinds), record(**{name: part[name] for name in order})
-            ),
-        )
+        def as_target(part: Column) -> Column:
+            place = record(**{name: part[name] for name in order})
+            return F.when(F.array_contains(kinds, part["kind"]), place)
+
+        return F.transform(parts, as_target)
 
     def offer(part: Column, target: Column) -> Column:
         gap = F.greatest(target["start"] - part["end"], part["start"] - target["end"], F.lit(0))

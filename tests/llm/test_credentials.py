@@ -4,10 +4,11 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.llm.credentials import STRONG_PARTS, scan_credentials
-from gaugeline.llm.spans import span_report
+from gaugeline.llm.credentials import COMPLEMENTS, STRONG_PARTS, WEAK_PARTS, scan_credentials
+from gaugeline.llm.spans import detect, span_report
 from tests.llm.corpora import assert_carried, by_id, documents, prose, with_clashing_columns
 
 ACCESS = "AKIA" + "MADEUP0" * 3
@@ -60,6 +61,69 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
     ) == [["user", "passphrase"], ["access", "opaque"], ["host", "assign"], ["url", "userinfo"]]
 
 
+def test_prose_and_checksums_link_nothing(spark):
+    commit = "0123456789abcdef" * 2
+    texts = [
+        "The key: patience. More at https://blog.example/post",
+        "Key: patience, she said.\nHost: Alice. And the server: nobody",
+        f"Fixed in {commit}. {prose(1, 3000)} See https://docs.example/guide or ftp://old.example",
+        "Use token=madeup99 as https://docs.example/guide explains",
+    ]
+    assert reported(spark, *texts) == [[], [], ["hex"], ["assign"]]
+
+
+def test_configuration_links_in_its_usual_spellings(spark):
+    blocks = [
+        "database:\n  host: db.example  # primary\n  user: alice\r\n  pwd: x1!",
+        '{"url": "https://db.example/v1", "user": "alice", "pwd": "x1!"}',
+        "export DB_HOST=db.example DB_USER=alice DB_PASS='x1!'",
+        "server: db.example, login: alice, pin: 4711",
+    ]
+    assert reported(spark, *blocks) == [["host", "user", "passphrase"]] * 4
+    assert reported(spark, f"curl -H {OPAQUE} https://api.pay.example/v1") == [["opaque", "url"]]
+
+
+def linked_by_all_pairs(text, parts, reach):
+    """The spans that remain of a text's candidates when each is compared with every other."""
+    strong = [part for part in parts if part.rank < len(STRONG_PARTS)]
+    visible = [
+        part
+        for part in parts
+        if part in strong or not any(own.start <= part.start < part.end <= own.end for own in strong)
+    ]
+    spans = []
+    for part in visible:
+        offers = [
+            (max(other.start - part.end, part.start - other.end, 0), other.start)
+            for other in visible
+            if other.kind in COMPLEMENTS.get(part.kind, ())
+            or part.kind in COMPLEMENTS.get(other.kind, ())
+            if "\n\n" not in text[min(part.start, other.start) : max(part.start, other.start)]
+        ]
+        gap = min((gap for gap, _ in offers if reach is None or gap <= reach), default=None)
+        if gap is not None or part in strong:
+            nearest = {start for own, start in offers if own == gap} or {None}
+            spans.append((part.start, part.end, part.kind, nearest))
+    return spans
+
+
+@pytest.mark.parametrize("reach", [None, 20])
+def test_links_equal_a_comparison_of_all_parts(spark, reach):
+    rng = random.Random(4)
+    pieces = ["user=al", "pwd=x1!", "host=db.example", "token=madeup99", "secret=madeup99", "ab" * 12]
+    pieces += [ACCESS, OPAQUE, "redis://cache.example", "https://bo:x1@git.example", "and so on"]
+    pieces += ["\n\n"] * 3
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(300)]
+    docs = documents(spark, texts)
+    docs = docs.withColumn("candidates", detect(F.col("text"), STRONG_PARTS + WEAK_PARTS))
+    rows = by_id(scan_credentials(docs, reach))
+    for text, row in zip(texts, rows, strict=True):
+        expected = linked_by_all_pairs(text, row.candidates, reach)
+        assert [span[:3] for span in row.spans] == [span[:3] for span in expected]
+        assert all(span.partner in nearest for span, (*_, nearest) in zip(row.spans, expected))
+    assert {span.kind for row in rows for span in row.spans} >= {part.kind for part in WEAK_PARTS}
+
+
 def test_links_stay_within_scope_and_reach(spark):
     apart = ["user=al\n\npwd=x1!", "user=al\n[b]\npwd=x1!", f"user=al{' ' * 11}pwd=x1!"]
     assert reported(spark, *apart, reach=10) == [[]] * 3
