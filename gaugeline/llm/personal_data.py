@@ -17,7 +17,7 @@ from gaugeline.functions.evaluation import let, once
 from gaugeline.functions.payloads import record
 from gaugeline.llm.columns import carried, carrying, origin, restored, text_digest, whole_text
 from gaugeline.llm.execution import evaluated
-from gaugeline.llm.key_filter import narrowed
+from gaugeline.llm.key_filter import narrowed, with_suspicion
 from gaugeline.llm.spans import Detector, as_span, detect, matches, replace_spans, running
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
@@ -27,6 +27,9 @@ TERM_KIND = "term"
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 _STEM_MARK = "*"
 
+# A text with more groups of entities than this is a listing, such as a staff directory or a log.
+_LISTING_GROUPS = 8
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -71,11 +74,13 @@ class DisclosurePolicy:
     A term co-occurs with an entity in every document that has both, however far apart. It
     discloses the entity if PMI is at least ``threshold`` times IC, where 1 means that the term
     never occurs without it, and if at least ``least_texts`` different texts show the two together.
-    A term generalises to its stem, the first ``stem_length`` characters and a star.
+    In a single text, every rare word would seem to disclose. Near copies count as different texts,
+    so drop them first. A term generalises to its stem, the first ``stem_length`` characters and a
+    star.
     """
 
     threshold: float = 0.9
-    least_texts: int = 1
+    least_texts: int = 2
     stem_length: int = 3
 
 
@@ -88,15 +93,17 @@ def sanitise(
 
     Each value that a detector finds is a protected entity, and becomes its kind in brackets. In
     the documents that mention an entity, every term that discloses it becomes its stem, or is
-    removed if the stem discloses it too. Documents without an identifier stay as they are. A span
-    has a ``kind``, its ``start`` and ``end`` in the original text, and its ``replacement``.
+    removed if the stem too discloses an entity of that document. Documents without an identifier
+    stay as they are. A span has a ``kind``, its ``start`` and ``end`` in the original text, and its
+    ``replacement``.
 
     Every row counts in the probabilities, repeated ones too, but copies of one text are one piece
     of evidence and get one result. ``doc_id`` plays no part. A null text stays null, with no spans.
     A term exactly on the threshold discloses; an entity that is in every row has nothing to hide.
+    A long text is read whole, and a long listing does not pair its terms with all its entities.
     """
-    found = F.col("found")
-    rows = carrying(docs, digest=text_digest(), found=once(detect(whole_text(), identifiers)))
+    found, detected = F.col("found"), detect(whole_text(), identifiers)
+    rows = carrying(docs, digest=text_digest(), found=once(detected))
     affected = evaluated(docs.sparkSession, lambda: rows.where(F.size(found) > 0))
     texts = affected.select("digest", "found", carried("text").alias("text"))
     terms = evaluated(docs.sparkSession, lambda: _exposed_terms(docs, texts, policy))
@@ -106,7 +113,16 @@ def sanitise(
     marked = judged.withColumn("spans", once(spans))
     text = replace_spans(carried("text"), F.col("spans"), lambda span: span["replacement"])
     changed = restored(marked, text=text, spans=F.col("spans"))
-    return changed.union(restored(rows.where(F.size(found) == 0), spans=F.array()))
+    return changed.union(restored(_unaffected(docs, texts, detected), spans=F.array()))
+
+
+def _unaffected(docs: DataFrame, affected: DataFrame, detected: Column) -> DataFrame:
+    """The rows without an identifier. Only texts that hash like an affected one are searched."""
+    version = F.xxhash64("text").alias("version")
+    rows = carrying(docs, text=F.col("text"), version=version)
+    marked = with_suspicion(rows, affected.select(version), ["version"], "is_suspect")
+    is_clean = F.when(F.col("is_suspect"), F.size(detected) == 0).otherwise(True)
+    return marked.withColumn("is_clean", once(is_clean)).where("is_clean")
 
 
 def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -119,18 +135,12 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
         )
     )
     total = max(docs.count(), 1)
-    mentions = stage(_mentions(texts, policy).where(F.col("with_entity") < total))
-    pairs = _candidate_pairs(docs, texts, mentions, total, policy)
-    disclosing = stage(_disclosing_terms(pairs, total, policy))
-    replacements = stage(_with_replacements(disclosing, policy))
+    mentions = stage(_mentions(texts, total, policy))
+    rare = stage(_rare_terms(docs, texts, mentions, policy))
+    pairs = stage(_candidate_pairs(rare, stage(_with_cohorts(mentions))))
 
     # A term may disclose many entities, so it is judged once per text and only then located.
-    keys = ["entities", "term"]
-    exposed = stage(
-        lookup(narrowed(pairs, replacements, keys), replacements, keys, ["digest"], "inner")
-        .groupBy("digest", "term")
-        .agg(F.min("replacement").alias("value"))
-    )
+    exposed = stage(_with_replacements(stage(_disclosing_terms(pairs, total, policy)), policy))
     risky = narrowed(texts, exposed, ["digest"]).join(exposed, "digest", "semi")
     occurrences = risky.select("digest", F.inline(matches(F.col("text"), _TERM))).select(
         "digest", "start", "end", F.lower("value").alias("term")
@@ -143,69 +153,105 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
     )
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _mentions(texts: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
     """Per ``digest``, its groups of ``entities``, with their number of rows as ``with_entity``.
 
     Entities that occur in the same texts are disclosed by the same terms, so they form one group.
-    It is named by the sums of the halves of those texts' digests, which need no list of them.
+    A term shares at most ``with_entity`` rows with it, which gives a ``bound`` on the number of
+    rows that the term can have and still reach the threshold.
     """
-
-    def half(start: int) -> Column:
-        return F.conv(F.hex(F.substring("digest", start, 8)), 16, 10).cast("decimal(28, 0)")
-
     names = F.transform(
         "found", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"]))
     )
     name = F.explode(F.array_distinct(names)).alias("name")
     named = stage(texts.select("digest", "copies", name))
     groups = named.groupBy("name").agg(
-        F.unhex(F.md5(F.concat_ws(":", F.sum(half(1)), F.sum(half(9))))).alias("entities"),
+        _fingerprint_of_texts().alias("entities"),
         F.sum("copies").alias("with_entity"),
         F.count("*").alias("texts"),
     )
-    groups = stage(groups.where(F.col("texts") >= policy.least_texts))
+    with_entity = F.col("with_entity")
+    groups = stage(groups.where((F.col("texts") >= policy.least_texts) & (with_entity < total)))
+    # One row to spare, so that rounding never drops a term that is exactly on the threshold.
+    bound = (with_entity * F.pow(total / with_entity, 1 - policy.threshold) + 1).alias("bound")
     mentions = lookup(named, groups, ["name"], ["digest"], "inner")
-    return mentions.select("digest", "copies", "entities", "with_entity").distinct()
+    return mentions.select("digest", "copies", "entities", with_entity, bound).distinct()
+
+
+def _fingerprint_of_texts() -> Column:
+    """An aggregate that names a set of texts by the sums of their digests' halves."""
+    halves = (F.conv(F.hex(F.substring("digest", start, 8)), 16, 10) for start in (1, 9))
+    sums = (F.sum(half.cast("decimal(28, 0)")) for half in halves)
+    return F.unhex(F.md5(F.concat_ws(":", *sums)))
+
+
+def _with_cohorts(mentions: DataFrame) -> DataFrame:
+    """Let each listing mention cohorts instead of ``entities``, and add the others' ``cohort``.
+
+    A cohort has the entities that are in the same listings. These add equally to a term's count
+    with each member, and if they alone make the term disclose any, it discloses the rarest.
+    """
+    is_listing = (F.count("*") > _LISTING_GROUPS).alias("is_listing")
+    listings = stage(mentions.groupBy("digest").agg(is_listing).where("is_listing"))
+    marked = lookup(mentions, listings, ["digest"], ["entities"])
+    listed = marked.where("is_listing").groupBy("entities")
+    cohorts = stage(listed.agg(_fingerprint_of_texts().alias("cohort")))
+    return (
+        lookup(marked, cohorts, ["entities"], ["digest"])
+        .withColumn("entities", F.when(F.isnull("is_listing"), F.col("entities")))
+        .groupBy("digest", "copies", "entities", "cohort")
+        .agg(F.min("with_entity").alias("with_entity"), F.max("bound").alias("bound"))
+    )
 
 
-def _candidate_pairs(
-    docs: DataFrame, texts: DataFrame, mentions: DataFrame, total: int, policy: DisclosurePolicy
+def _rare_terms(
+    docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
-    """Each mention with each ``term`` of its whole text that is rare enough to disclose it.
+    """Each ``term`` of a whole text whose rows ``with_term`` allow it to disclose an entity there.
 
-    A term shares at most ``with_entity`` rows with an entity, which bounds the number of rows
-    ``with_term`` at which it can still reach the threshold. Stems count as terms here.
+    Stems count as terms here.
     """
-    with_entity, with_term = F.col("with_entity"), F.col("with_term")
-    # One row to spare, so that rounding never drops a term that is exactly on the threshold.
-    bound = with_entity * F.pow(total / with_entity, 1 - policy.threshold) + 1
-    bounds = stage(mentions.groupBy("digest").agg(F.max(bound).alias("bound")))
+    bounds = stage(mentions.groupBy("digest").agg(F.max("bound").alias("bound")))
     widest = bounds.agg(F.max("bound")).first()[0] or 0
-
     term = F.explode(_terms_and_stems(whole_text(), policy)).alias("term")
     used = stage(texts.join(bounds, "digest").select("digest", "bound", term))
     everywhere = narrowed(docs.select(term), used, ["term"])
     vocabulary = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
-    frequencies = stage(vocabulary.where(with_term <= widest))
-    rare = stage(
-        lookup(narrowed(used, frequencies, ["term"]), frequencies, ["term"], ["digest"], "inner")
-        .where(with_term <= F.col("bound"))
-        .drop("bound")
-    )
-    return lookup(rare, mentions, ["digest"], ["term"], "inner").where(with_term <= bound)
+    frequencies = stage(vocabulary.where(F.col("with_term").between(policy.least_texts, widest)))
+    likely = narrowed(used, frequencies, ["term"])
+    counted = lookup(likely, frequencies, ["term"], ["digest"], "inner")
+    return counted.where("with_term <= bound").drop("bound")
+
+
+def _candidate_pairs(rare: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each rare term of a text with each group of entities, or each cohort, that it may disclose."""
+    return lookup(rare, mentions, ["digest"], ["term"], "inner").where("with_term <= bound")
 
 
 def _disclosing_terms(pairs: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of ``entities`` and ``term`` that break the policy."""
+    """Each ``digest`` with each ``term`` that breaks the policy for one of its entities."""
+    counts = stage(
+        pairs.groupBy("entities", "cohort", "term", "with_entity", "with_term").agg(
+            record(rows=F.sum("copies"), texts=F.count("*")).alias("shared")
+        )
+    )
+    in_listings = counts.where("entities IS NULL").selectExpr("cohort", "term", "shared AS listed")
+    elsewhere = F.when(F.isnotnull("entities"), F.col("shared"))
+    with_both, texts = (
+        F.coalesce(elsewhere[name], F.lit(0)) + F.coalesce(F.col("listed")[name], F.lit(0))
+        for name in ("rows", "texts")
+    )
     information = -F.log(F.col("with_entity") / total)
-    revealed = F.log(F.col("with_both") / F.col("with_term")) + information
-    return (
-        pairs.groupBy("entities", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.least_texts)
-        .where(revealed >= policy.threshold * information)
-        .select("entities", "term")
+    revealed = F.log(with_both / F.col("with_term")) + information
+    disclosed = stage(
+        lookup(counts, in_listings, ["cohort", "term"], ["entities"])
+        .where((texts >= policy.least_texts) & (revealed >= policy.threshold * information))
+        .select(F.explode(F.array_compact(F.array("entities", "cohort"))).alias("subject"), "term")
+        .distinct()
     )
+    places = pairs.select("digest", F.coalesce("entities", "cohort").alias("subject"), "term")
+    telling = lookup(places, disclosed, ["subject", "term"], ["digest"], "semi")
+    return telling.select("digest", "term").distinct()
 
 
 def _terms_and_stems(text: Column, policy: DisclosurePolicy) -> Column:
@@ -228,14 +274,14 @@ def _stem(term: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _with_replacements(disclosing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Give each disclosing term its stem as ``replacement``, or nothing if that discloses too."""
+    """Give each disclosing term its stem as its new ``value``, or nothing if that discloses too."""
     is_stem = F.col("term").endswith(_STEM_MARK)
-    stems = disclosing.where(is_stem).toDF("entities", "stem").withColumn("removal", F.lit(""))
+    stems = disclosing.where(is_stem).toDF("digest", "stem").withColumn("removal", F.lit(""))
     return (
         disclosing.where(~is_stem)
         .withColumn("stem", _stem(F.col("term"), policy))
-        .join(stems, ["entities", "stem"], "left")
-        .select("entities", "term", F.coalesce("removal", "stem").alias("replacement"))
+        .join(stems, ["digest", "stem"], "left")
+        .select("digest", "term", F.coalesce("removal", "stem").alias("value"))
     )
 
 
