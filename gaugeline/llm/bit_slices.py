@@ -6,67 +6,101 @@ a bitmap with one bit of one attribute for all rows, so one word operation serve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _WORD_BITS = 64
 
 
 class BitSlicedIndex:
-    """The slices of a block of rows, given as a matrix of integers."""
-
-    def __init__(self, rows: np.ndarray) -> None:
-        self._row_count, self._attributes = rows.shape
-        # Shifting an attribute, or complementing it for a negative weight, moves all scores alike.
-        shifted = (rows - rows.min(axis=0)).T
-        self._slices = []
-        for bit in range(int(shifted.max(initial=0)).bit_length()):
-            plain = _bitmaps((shifted >> bit & 1).astype(bool))
-            self._slices.append(np.concatenate([plain, ~plain, np.zeros_like(plain[:1])]))
-
-    def top_rows(self, queries: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
-        """For each query a mask of its best ``count`` allowed rows. Ties go to the earlier row."""
-        tied = _bitmaps(allowed)
+    """The ``slices`` of a block of rows, by bit and attribute, the least significant bit first.
+
+    Rows and queries are matrices of whole numbers held as floats, so none is too large.
+    """
+
+    def __init__(self, slices: np.ndarray) -> None:
+        self.slices = slices
+        bits, self._attributes, words = slices.shape
+        # A negative weight selects the complement of a slice, and padding the empty bitmap.
+        empty = np.zeros((bits, 1, words), np.uint64)
+        self._selectable = np.concatenate([slices, ~slices, empty], axis=1)
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> BitSlicedIndex:
+        """Slice the rows. With its sign bit inverted, a value is shifted to be non-negative."""
+        *digits, is_negative = _bits(rows.T, _bit_length(np.maximum(rows, -1 - rows)) + 1)
+        return cls(np.stack([_bitmaps(masks) for masks in (*digits, ~is_negative)]))
+
+    def top_rows(
+        self, queries: np.ndarray, allowed: np.ndarray, count: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """Each query's best ``count`` allowed rows with their scores. Ties go to the earlier."""
+        queries, tied = queries[:, : self._attributes], _bitmaps(allowed)
         certain = np.zeros_like(tied)
-        for score_slice in reversed(self._score_slices(queries, tied.shape)):
+        score_slices = self._score_slices(queries, tied.shape)
+        for score_slice in score_slices[::-1]:
             leading = certain | (tied & score_slice)
             too_many = np.bitwise_count(leading).sum(axis=1, keepdims=True) > count
             certain = np.where(too_many, certain, leading)
             tied &= np.where(too_many, score_slice, ~score_slice)
-        chosen, boundary = self._masks(certain), self._masks(tied)
+        chosen, boundary = _masks(certain), _masks(tied)
         open_places = count - chosen.sum(axis=1, keepdims=True)
-        return chosen | (boundary & (boundary.cumsum(axis=1) <= open_places))
+        askers, rows = np.nonzero(chosen | (boundary & (boundary.cumsum(axis=1) <= open_places)))
+
+        digits = score_slices.view(np.uint8)[:, askers, rows // 8] >> (7 - rows % 8) & 1
+        sums = np.packbits(digits.T, axis=1, bitorder="little")
+        biases = list(map(self._bias, queries))
+        for query, row, total in zip(askers, rows, sums):
+            yield query, row, int.from_bytes(total.tobytes(), "little") - biases[query]
+
+    def _bias(self, query: np.ndarray) -> int:
+        """What shifting and complementing have added to the query's score of every row."""
+        positive, negative = (sum(map(int, side[side > 0])) for side in (query, -query))
+        return (positive + negative) * 2 ** (len(self.slices) - 1) - negative
 
-    def _score_slices(self, queries: np.ndarray, shape: tuple[int, ...]) -> list[np.ndarray]:
+    def _score_slices(self, queries: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
         """The slices of every query's scores, the least significant first.
 
         Bit j of a weight brings slice b of its attribute into column j + b of a long addition.
         """
         selections = self._selections(queries)
-        columns = len(selections) + len(self._slices) - 1 if selections and self._slices else 0
+        columns = len(selections) + len(self.slices) - 1 if selections else 0
         carries, sums = np.zeros((0, *shape), np.uint64), []
         while len(sums) < columns or carries.any():
             addends = [
-                self._slices[len(sums) - bit][selection]
+                self._selectable[len(sums) - bit][selection]
                 for bit, selection in enumerate(selections)
-                if 0 <= len(sums) - bit < len(self._slices)
+                if 0 <= len(sums) - bit < len(self.slices)
             ]
             total, carries = _add_column(np.concatenate([carries, *addends]))
             sums.append(total)
-        return sums
+        return np.array(sums, np.uint64).reshape(-1, *shape)
 
     def _selections(self, queries: np.ndarray) -> list[np.ndarray]:
         """For each bit of the weights, the bitmaps that it selects, padded with the empty one."""
         weights, empty = np.abs(queries).T, 2 * self._attributes
-        bitmap = np.arange(self._attributes)[:, None] + self._attributes * (queries.T < 0)
-        selections = []
-        for bit in range(int(weights.max(initial=0)).bit_length()):
-            is_set = (weights >> bit & 1).astype(bool)
-            selected = np.sort(np.where(is_set, bitmap, empty), axis=0)
-            selections.append(selected[: is_set.sum(axis=0).max()])
-        return selections
-
-    def _masks(self, bitmaps: np.ndarray) -> np.ndarray:
-        return np.unpackbits(bitmaps.view(np.uint8), axis=1, count=self._row_count).view(bool)
+        bitmap = np.arange(len(weights))[:, None] + self._attributes * (queries.T < 0)
+        return [
+            np.sort(np.where(is_set, bitmap, empty), axis=0)[: is_set.sum(axis=0).max()]
+            for is_set in _bits(weights, _bit_length(weights))
+        ]
+
+
+def _bit_length(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _bits(values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The lowest bits of whole numbers in two's complement. Halving a float loses nothing."""
+    for _ in range(count):
+        halves = np.floor(values / 2)
+        yield values != 2 * halves
+        values = halves
+
+
+def _masks(bitmaps: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bitmaps.view(np.uint8), axis=1).view(bool)
 
 
 def _bitmaps(masks: np.ndarray) -> np.ndarray:

@@ -1,19 +1,33 @@
-"""Exact top-k search by the inner product of quantised vectors, on a bit-sliced index."""
+"""Exact top-k search by the inner product of quantised vectors, on a bit-sliced index.
+
+Tables of vectors have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts
+as floor(scale * x), and a missing one as zero. Rows with a null id, a null vector or a component
+that is null or does not stay finite take no part.
+"""
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.llm.bit_slices import BitSlicedIndex
+from gaugeline.session import shuffle_partitions
 from gaugeline.skew.ranking import top_rows
 from gaugeline.workspace import stage
 
-_HIT_COLUMNS = ("query_id", "query", "vec_id", "score")
+_INDEX_SCHEMA = "row_block long, scale long, vec_ids binary, shape array<long>, slices binary"
+_HIT_COLUMNS = ("query_id", "query", "vec_id", "overflow", "score")
+_TILE = ["query_block", "row_block"]
 _QUERIES_AT_ONCE = 8
 
+# A block of vectors up to this length is full. Twice the length halves it.
+_USUAL_LENGTH = 256
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -22,85 +36,113 @@ def top_inner_products(
     scale: int = 256,
     block_rows: int = 8192,
     block_queries: int = 2048,
+) -> DataFrame:
+    """Build the index of the vectors and search it once."""
+    index = stage(build_index(vectors, scale, block_rows))
+    return search_index(index, queries, count, block_queries)
+
+
+def build_index(vectors: DataFrame, scale: int = 256, block_rows: int = 8192) -> DataFrame:
+    """One row with the slices of each block of about ``block_rows`` vectors. Store it to search it.
+
+    Repeated rows are indexed each. Very long vectors get smaller blocks, so a task's memory depends
+    on ``block_rows`` alone. No rows give an empty index.
+    """
+    rows, _ = _in_blocks(_usable(vectors, scale), block_rows, "row_block")
+    blocks = _grouped(rows, ["row_block"])
+    return blocks.applyInArrow(lambda block: _index_block(block, scale), _INDEX_SCHEMA)
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, count: int, block_queries: int = 2048
 ) -> DataFrame:
     """The ``count`` best vectors of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts
-    as floor(scale * x), and a missing one as zero. Ties go to the smaller id. Rows with a null id,
-    a null vector or a null or non-finite component take no part. No row with the query's own id is
-    a candidate. Other repeated rows are candidates each, and a repeated query is answered once.
+    Ties go to the smaller id. No row with the query's own id is a candidate, and a repeated query
+    is answered once. Scores of any size are compared exactly, and it is an error only if one that
+    has to be returned does not fit 64 bits.
 
-    Each block of queries meets each block of vectors in a task of its own, so nothing is broadcast
-    and memory depends on the block sizes alone. Scores beyond 64 bits raise an error.
+    Each block of queries meets each block of slices in a tile of its own, so nothing is broadcast.
     """
-    asked = _dealt(_quantised(queries, scale).distinct())
-    indexed = _dealt(_quantised(vectors, scale))
-    query_blocks = max(1, -(-asked.count() // block_queries))
-    row_blocks = max(1, -(-indexed.count() // block_rows))
-    tile = ["query_block", "row_block"]
-    asked = asked.withColumns(dict(zip(tile, [_own_block(query_blocks), _all_blocks(row_blocks)])))
-    indexed = indexed.withColumns(
-        dict(zip(tile, [_all_blocks(query_blocks), _own_block(row_blocks)]))
-    )
+    last_block, scale = index.agg(F.max("row_block"), F.max("scale")).fillna(0).first()
+    distinct = _usable(queries, scale).distinct()
+    asked, query_blocks = _in_blocks(distinct, block_queries, "query_block")
     hits = (
-        asked.groupBy(tile)
-        .cogroup(indexed.groupBy(tile))
+        _grouped(_copied(asked, "row_block", last_block + 1), _TILE)
+        .cogroup(_grouped(_copied(index, "query_block", query_blocks), _TILE))
         .applyInArrow(
             lambda left, right: _search_tile(left, right, count),
             ", ".join(f"{name} long" for name in _HIT_COLUMNS),
         )
     )
-    best = top_rows(hits, ["query"], [F.desc("score"), "vec_id"], count, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_rows(hits, ["query"], [F.desc("overflow"), F.desc("score"), "vec_id"], count, "rank")
+    complaint = F.raise_error("A score does not fit 64 bits; choose a smaller scale")
+    return best.select("query_id", "rank", "vec_id", F.coalesce("score", complaint).alias("score"))
 
 
-def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    levels = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+def _usable(vectors: DataFrame, scale: int) -> DataFrame:
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), levels.alias("levels"))
-
-
-def _dealt(vectors: DataFrame) -> DataFrame:
-    """Number the rows, and write them so that the numbers survive a lost executor."""
-    return stage(vectors.withColumn("number", F.monotonically_increasing_id()))
-
-
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.hash("number"), F.lit(blocks))
-
-
-def _all_blocks(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _search_tile(asked: pa.Table, indexed: pa.Table, count: int) -> pa.Table:
-    if not asked.num_rows or not indexed.num_rows:
-        return pa.schema([(name, pa.int64()) for name in _HIT_COLUMNS]).empty_table()
-    indexed = indexed.sort_by("vec_id")
-    queries, rows = _matrix(asked["levels"]), _matrix(indexed["levels"])
-    shared = min(queries.shape[1], rows.shape[1])
-    queries, rows = queries[:, :shared], rows[:, :shared]
-    largest = [np.abs(side.astype(float)).max(axis=0) + 1 for side in (queries, rows)]
-    if np.dot(*largest) >= 2**62:
-        raise ValueError("Scores do not fit 64 bits; choose a smaller scale")
-
-    index = BitSlicedIndex(rows)
-    query_ids, row_ids = asked["vec_id"].to_numpy(), indexed["vec_id"].to_numpy()
-    found = []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        batch = slice(first, first + _QUERIES_AT_ONCE)
-        winners = index.top_rows(queries[batch], query_ids[batch, None] != row_ids, count)
-        found.append(np.argwhere(winners) + [first, 0])
-    query, row = np.concatenate(found).T
-    scores = (queries[query] * rows[row]).sum(axis=1)
-    columns = [query_ids[query], asked["number"].to_numpy()[query], row_ids[row], scores]
-    return pa.table(columns, names=list(_HIT_COLUMNS))
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _in_blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """The rows with a ``number`` and a block, written so that both survive a lost executor."""
+    octave = F.ceil(F.log2(F.greatest(F.size("embedding") / _USUAL_LENGTH, F.lit(1.0))))
+    added = {"octave": octave.cast("int"), "number": F.monotonically_increasing_id()}
+    numbered = stage(vectors.withColumns(added))
+    counts = dict(numbered.groupBy("octave").count().collect())
+    blocks = [
+        math.ceil(counts.get(octave, 0) / max(size >> octave, 1))
+        for octave in range(max(counts, default=0) + 1)
+    ]
+    *firsts, total = accumulate(blocks, initial=0)
+    first, width = (F.lit(numbers)[F.col("octave")] for numbers in (firsts, blocks))
+    return numbered.withColumn(name, first + F.pmod(F.xxhash64("number"), width)), total
+
+
+def _copied(rows: DataFrame, name: str, blocks: int) -> DataFrame:
+    last = F.lit(max(blocks - 1, 0)).cast("long")
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+
+
+def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """A group is much work for few bytes, so Spark must not merge the partitions by their size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(keys)
+
+
+def _index_block(rows: pa.Table, scale: int) -> pa.Table:
+    rows = rows.sort_by("vec_id")
+    slices = BitSlicedIndex.of(_levels(rows["embedding"], scale)).slices
+    block = {
+        "row_block": rows["row_block"][0].as_py(),
+        "scale": scale,
+        "vec_ids": rows["vec_id"].to_numpy().tobytes(),
+        "shape": slices.shape,
+        "slices": slices.tobytes(),
+    }
+    return pa.Table.from_pylist([block])
+
+
+def _search_tile(asked: pa.Table, blocks: pa.Table, count: int) -> pa.Table:
+    query_ids, numbers, hits = asked["vec_id"].to_numpy(), asked["number"].to_numpy(), []
+    for block in blocks.to_pylist():
+        index = BitSlicedIndex(np.frombuffer(block["slices"], np.uint64).reshape(block["shape"]))
+        row_ids = np.frombuffer(block["vec_ids"], np.int64)
+        queries = _levels(asked["embedding"], block["scale"])
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = slice(first, first + _QUERIES_AT_ONCE)
+            allowed = query_ids[batch, None] != row_ids
+            for query, row, score in index.top_rows(queries[batch], allowed, count):
+                overflow = (score >= 2**63) - (score < -(2**63))
+                hit = query_ids[first + query], numbers[first + query], row_ids[row], overflow
+                hits.append(dict(zip(_HIT_COLUMNS, (*hit, None if overflow else score))))
+    return pa.Table.from_pylist(hits, pa.schema(dict.fromkeys(_HIT_COLUMNS, pa.int64())))
+
+
+def _levels(vectors: pa.ChunkedArray, scale: int) -> np.ndarray:
     vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    return np.floor(matrix * scale)

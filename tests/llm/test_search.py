@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gaugeline.llm.bit_slices import BitSlicedIndex
-from gaugeline.llm.search import top_inner_products
+from gaugeline.llm.search import build_index, search_index, top_inner_products
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import tuples
 
@@ -25,10 +25,20 @@ def test_the_index_finds_the_top_rows_with_ties_to_the_first(limit, shape):
     rows = rng.integers(-limit, limit + 1, shape)
     queries = rng.integers(-limit, limit + 1, (6, shape[1]))
     allowed = rng.random((6, shape[0])) < 0.9
-    found = BitSlicedIndex(rows).top_rows(queries, allowed, 5)
-    for scores, may, chosen in zip(queries @ rows.T, allowed, found, strict=True):
-        best = sorted(np.flatnonzero(may), key=lambda row: -scores[row])[:5]
-        assert sorted(best) == list(np.flatnonzero(chosen))
+    expected = [
+        (query, row, scores[row])
+        for query, scores in enumerate(queries @ rows.T)
+        for row in sorted(sorted(np.flatnonzero(allowed[query]), key=lambda row: -scores[row])[:5])
+    ]
+    assert list(BitSlicedIndex.of(rows).top_rows(queries, allowed, 5)) == expected
+
+
+def test_scores_far_beyond_64_bits_are_exact():
+    rows = np.array([[1e40, 1], [1e40, 2], [-1e40, 3], [0, -4]])
+    queries = np.array([[-3e30, -1.0]])
+    scores = [int(row[0]) * int(queries[0, 0]) - int(row[1]) for row in rows]
+    found = BitSlicedIndex.of(rows).top_rows(queries, np.ones((1, 4), bool), 3)
+    assert list(found) == [(0, row, scores[row]) for row in (0, 2, 3)]
 
 
 def test_many_blocks_equal_brute_force_when_a_third_are_one_vector(spark):
@@ -55,6 +65,27 @@ def test_odd_vectors_have_defined_results(spark):
     assert tuples(found) == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, 0), (0, 4, 3, -1)]
 
 
+def test_only_a_score_that_is_returned_has_to_fit(spark):
+    table = vectors(spark, enumerate([[1e7, 0], [1, 1], [0.5, 1], [-1e30, 0]]))
+    asked = table.where("vec_id = 0")
+    best = [(0, 1, 1, 2_560_000_000 * 256), (0, 2, 2, 2_560_000_000 * 128)]
+    assert tuples(top_inner_products(asked, table, 2)) == best
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(asked, table, 3).collect()
+
+
+def test_a_stored_index_keeps_long_vectors_in_blocks_of_their_own(spark, tmp_path):
+    long = [0.0] * 99_999
+    rows = [*((n, [n]) for n in range(100)), (100, [*long, 3]), (101, [*long, 5])]
+    build_index(vectors(spark, rows), scale=1).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    assert tuples(index.selectExpr("shape[1]", "length(vec_ids) / 8")) == [(1, 100), (100_000, 2)]
+    found = search_index(index, vectors(spark, [(100, [1, *long[1:], 20]), (200, [2])]), 2)
+    assert tuples(found, "query_id", "rank", "vec_id", "score") == [
+        (100, 1, 101, 100), (100, 2, 99, 99), (200, 1, 99, 198), (200, 2, 98, 196)
+    ]
+
+
 def test_no_rows_give_none(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(0, [1])])
     assert top_inner_products(nothing, one, 5).collect() == []
