@@ -74,7 +74,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    A null id is listed like any other, other columns are ignored, and no pieces give no sequences.
+    """
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, more: F.concat(front, more))
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (

@@ -18,7 +18,7 @@ DOCUMENT_SCHEMA = pa.schema(
 CLASHING_NAMES = """
     row _fields digest found parts spans terms key size copies stratum node version repeats result
     kept n_words score n_tokens length lane pos col label draw a.b id mark origin stays tree start
-    end level own pair n_a n_best groups
+    end level own pair n_a n_best groups rank slot before
 """.split()
 
 _FUNCTION_WORDS = ["the", "of", "and", "to", "with"]
@@ -38,7 +38,8 @@ def documents(spark, texts, ids=None, sources=None):
 
 def with_clashing_columns(rows):
     """The rows with further columns, each of which holds its own name."""
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING_NAMES))
+    free = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in free))
 
 
 def assert_carried(row, *replaced):

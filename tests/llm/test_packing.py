@@ -1,8 +1,11 @@
-"""Packing: the plan against bounds, and the sequences by a round trip through the tokenizer."""
+"""Packing: the plan against the optimum, and the sequences by a round trip through the tokenizer."""
 
 import math
 import random
+import zlib
 from collections import Counter
+from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +15,10 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from gaugeline.llm.packing_plan import plan_packing
-from gaugeline.llm.plans import PACKING_TOKENIZER, packing_layout
+from gaugeline.llm.plans import PACKING_TOKENIZER, packed_pieces, packing_layout
 from gaugeline.llm.segments import tokenizer_file
 from gaugeline.llm.token_ids import Encoder
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import assert_carried, documents, prose, with_clashing_columns
 
 
 def sequences_in(histogram, capacity):
@@ -42,6 +45,25 @@ def test_the_plan_is_near_the_volume_bound_at_any_count(scale):
     assert sequences_in(histogram, 256) <= 1.003 * bound
 
 
+def fewest_sequences(histogram, capacity):
+    """The optimum, by trying every filling of the next sequence."""
+
+    @cache
+    def fewest(counts):
+        fillings = product(*(range(count + 1) for count in counts))
+        fitting = (own for own in fillings if 0 < np.dot(own, list(histogram)) <= capacity)
+        return min((1 + fewest(tuple(np.subtract(counts, own))) for own in fitting), default=0)
+
+    return fewest(tuple(histogram.values()))
+
+
+def test_the_plan_of_a_small_histogram_is_optimal_or_one_above():
+    rng = random.Random(8)
+    histograms = [{n: rng.randint(1, 3) for n in rng.sample(range(2, 20), 4)} for _ in range(40)]
+    excess = [sequences_in(counts, 24) - fewest_sequences(counts, 24) for counts in histograms]
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
+
+
 def test_odd_histograms():
     assert [sequences_in(counts, 8) for counts in ({}, {8: 3}, {1: 17}, {5: 4})] == [0, 3, 3, 4]
     with pytest.raises(ValueError, match="from 1 to 8"):
@@ -86,5 +108,26 @@ def test_sequences_hold_every_piece_of_every_row_without_gaps(spark):
     )
 
 
+def test_the_layout_has_the_checksum_of_each_pieces_ids(spark):
+    texts = [prose(1, 900), "é 😀", None]
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    tokens = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    rows = packing_layout(documents(spark, texts)).collect()
+    for row in rows:
+        ids = tokens[row.doc_id][row.start : row.start + row.length]
+        assert row.ids_crc32 == zlib.crc32(b"".join(one.to_bytes(4, "little") for one in ids))
+    assert sum(row.length for row in rows) == sum(map(len, tokens))
+
+
+def test_placing_carries_other_columns_and_assembling_lists_null_ids(spark):
+    docs = documents(spark, ["a", "b"], ids=[None, 1])
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 8, end_id=2)
+    placed = place_pieces(with_clashing_columns(pieces), 8)
+    assert_carried(placed.first(), "start", "length")
+    (sequence,) = assemble_sequences(placed).collect()
+    assert (set(sequence.doc_ids), sequence.offsets) == ({None, 1}, [0, 2])
+
+
 def test_no_rows_give_none(spark):
     assert packing_layout(documents(spark, [])).collect() == []
+    assert assemble_sequences(packed_pieces(documents(spark, []))).collect() == []
