@@ -87,7 +87,8 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     length = 1
     while length < size:
         step = min(length, size - length)
-        hashes = scramble(hashes[:-step] * _GOLDEN + hashes[step:])
+        # The halves of "a b c" are those of "a b b c", so the step has to count too.
+        hashes = scramble(hashes[:-step] * (_GOLDEN + np.uint64(2 * step)) + hashes[step:])
         length += step
     return hashes
 

@@ -1,6 +1,7 @@
 """Words, their hashes and the prefilter of joins."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ def test_runs_of_words_hash_alike_exactly_if_they_are_equal():
         assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(np.unique(hashes))
 
 
+def test_runs_of_different_lengths_hash_differently():
+    runs = [run for size in range(1, 9) for run in product([1, 2], repeat=size)]
+    assert len({run_hashes(np.array(run, np.uint64), len(run))[0] for run in runs}) == len(runs)
+
+
 def test_single_spacing_equals_joining_the_words(spark):
     rows = by_id(documents(spark, TEXTS).withColumn("text", single_spaced(F.col("text"))))
     assert [row.text for row in rows] == [" ".join(split(text)) for text in TEXTS]

@@ -1,4 +1,7 @@
-"""The classifier's features, and its accuracy on texts that it has not seen."""
+"""The classifier against plain arithmetic, and its accuracy on texts that it has not seen."""
+
+import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,7 @@ from gaugeline.llm.quality_classifier import (
     train_quality_model,
 )
 from gaugeline.llm.subwords import Subwords
-from tests.llm.corpora import assert_carried, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import assert_carried, by_id, documents, prose, split, with_clashing_columns
 
 SMALL = Training(bucket_bits=14, shards=2, epochs=3)
 
@@ -42,6 +45,71 @@ def test_a_text_has_its_words_their_grams_its_phrases_and_an_end():
     assert counts == [[1], [1] * 7, [1, 1, 2, 5, 5], [1]]
 
 
+def plain_features(text):
+    words = split(text)
+    features = [("end",), *(("word", word) for word in words)]
+    for padded in (f" {word} " for word in words):
+        sizes = (3, 4, 5)
+        features += [padded[at : at + n] for n in sizes for at in range(len(padded) - n + 1)]
+    phrases = list(zip(words, words[1:], words[2:]))
+    features += [("again",) if one in phrases[:at] else one for at, one in enumerate(phrases)]
+    return Counter(features)
+
+
+def test_texts_share_buckets_exactly_as_they_share_plain_features():
+    texts = [*(example(number)[0] for number in range(6)), "é😀 a é😀 a é😀", ""]
+    subwords = Subwords.of(pa.array(texts), bucket_bits=48)
+    plain = list(map(plain_features, texts))
+    hashed = [
+        Counter(dict(zip(buckets, np.rint(shares * features.total()))))
+        for features, (buckets, shares) in zip(plain, map(subwords.shares, range(len(texts))))
+    ]
+
+    def counts_by_text(bags):
+        return Counter(tuple(bag[feature] for bag in bags) for feature in set().union(*bags))
+
+    assert counts_by_text(hashed) == counts_by_text(plain)
+
+
+def mean_vector(weights, buckets, shares):
+    return sum(float(share) * weights[bucket].astype(float) for bucket, share in zip(buckets, shares))
+
+
+def probability(hidden, output, label):
+    odds = [math.exp(sum(weights * hidden)) for weights in output]
+    return odds[label] / sum(odds)
+
+
+def slope(function, values, nudge=1e-6):
+    """The gradient, by a small step in each direction."""
+    steps = nudge * np.eye(values.size).reshape(-1, *values.shape)
+    rises = [function(values + step) - function(values - step) for step in steps]
+    return np.reshape(rises, values.shape) / (2 * nudge)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_step_follows_the_numerical_gradient_of_the_likelihood(label):
+    before = np.random.default_rng(5).normal(size=(2**8 + 2, 4))
+    features = Subwords.of(pa.array([prose(3, 9)]), bucket_bits=8).shares(0)
+    stepped = QualityModel(before.copy())
+    stepped.learn(*features, label, rate=0.5)
+
+    hidden, output = mean_vector(before, *features), before[-2:]
+    by_hidden = slope(lambda moved: math.log(probability(moved, output, label)), hidden)
+    by_output = slope(lambda moved: math.log(probability(hidden, moved, label)), output)
+    assert mean_vector(stepped.weights, *features) - hidden == pytest.approx(by_hidden / 2, 1e-4)
+    assert stepped.weights[-2:] - output == pytest.approx(by_output / 2 / (4 + sum(hidden**2)), 1e-4)
+
+
+def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
+    texts = [example(number)[0] for number in range(500, 506)] + [""]
+    subwords = Subwords.of(pa.array(texts), model.bucket_bits)
+    means = [mean_vector(model.weights, *subwords.shares(text)) for text in range(len(texts))]
+    expected = [probability(hidden, model.weights[-2:], label=1) for hidden in means]
+    scored = by_id(score_quality(documents(spark, texts), model))
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-5)
+
+
 def test_scoring_averages_the_same_features_as_training():
     subwords = Subwords.of(pa.array([prose(1), "", "é " * 9, prose(1)]), bucket_bits=10)
     values = np.random.default_rng(0).normal(size=2**10)
