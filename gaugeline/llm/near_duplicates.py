@@ -8,6 +8,7 @@ joins a tile of two groups. Copies of a text count as one set, and no pair ever
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -37,12 +38,17 @@ _NODE_TYPE = "struct<id long, digest binary>"
 # that many more prefix shingles, so each set may ignore as many of its longest lists.
 _SPARE_DIVISOR = 20
 
+# A smaller group costs more in the start of its tiles than it saves in their size.
+_SMALLEST_GROUP = 16
+# Groups that meet along a tree have this many children, so a home's links form short chains.
+_BRANCHES = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts link if their sets of ``shingle_words`` words have ``percent`` Jaccard similarity.
 
-    ``group_sets`` and ``group_shingles`` size the groups of a large home. They change no result.
+    ``group_sets`` and ``group_shingles`` limit the groups of a large home. They change no result.
     """
 
     shingle_words: int = 5
@@ -59,7 +65,8 @@ def link_near_duplicates(
     The component is named by the smallest id that links reach, and ``n_links`` counts the other
     rows linked with this one. A pair exactly on the threshold links. A text without words, or a
     null one, links with nothing. Every row is a document of its own, also if its id is repeated or
-    null; a null id names a component only if that has no other.
+    null; a null id names a component only if that has no other. A very long text is shingled whole
+    and fills a group by itself.
 
     Counting must look at every link between different texts. Without ``count_links`` the column is
     left out, and a large group of near copies costs time only in proportion to its size.
@@ -100,10 +107,11 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
     members = stage(_with_texts(housed, texts))
     seats = members.withColumns({"home": F.explode("homes"), "is_settled": F.lit(False)})
 
-    found = stage(_join_tiles(seats, similarity, neighbours_only=not count_links))
+    groups = _group_counts(seats, similarity, all_meet=count_links)
+    found = stage(_join_tiles(seats, groups, similarity, all_meet=count_links))
     roots = least_connected(found.select("node", "root"))
     if not count_links:
-        roots = _completed(roots, seats, similarity)
+        roots = _completed(roots, seats, groups.where("open > 2"), similarity)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = stage(sets.join(links, "node", "left").join(roots, "node", "left"))
     return lookup(profiles.select("doc_id", "digest"), verdicts, ["digest"], ["doc_id"]).select(
@@ -176,34 +184,47 @@ def _with_texts(housed: DataFrame, texts: DataFrame) -> DataFrame:
     return narrowed(named, wanted, key).dropDuplicates(key).join(wanted, key).drop(*key)
 
 
-def _group_counts(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Into how many groups each home's ``open`` and its ``settled`` sets are cut."""
-    by_shingles = F.least(F.col("n_shingles") / similarity.group_shingles, F.lit(1.0))
-    load = F.greatest(by_shingles, F.lit(1 / similarity.group_sets))
-
-    def groups(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, load).otherwise(0.0))).cast("int")
-
-    is_settled = F.col("is_settled")
-    counts = seats.groupBy("home").agg(
-        groups(~is_settled).alias("open"),
-        groups(is_settled).alias("settled"),
-        F.count("*").alias("sets"),
-    )
-    return stage(counts.where("sets > 1").drop("sets"))
-
+def _group_counts(seats: DataFrame, similarity: Similarity, all_meet: bool) -> DataFrame:
+    """Into how many groups each home's ``open`` and its ``settled`` sets are cut.
 
-def _join_tiles(seats: DataFrame, similarity: Similarity, neighbours_only: bool) -> DataFrame:
-    """Join the groups of each home with each other, but no two settled ones."""
+    A tile gets about one partition's share of all sets or, if all groups are to meet, of all pairs.
+    So a home keeps as many tasks busy as its share of the work calls for.
+    """
+    load = F.least(F.col("n_shingles") / similarity.group_shingles, F.lit(1.0))
+    parts = {"open": ~F.col("is_settled"), "settled": F.col("is_settled")}
+    measures = [
+        record(sets=F.count_if(is_in), load=F.sum(F.when(is_in, load))).alias(name)
+        for name, is_in in parts.items()
+    ]
+    measured = seats.groupBy("home").agg(*measures)
+    homes = stage(measured.where("open.sets > 0 AND open.sets + settled.sets > 1"))
+    totals = ["sum(open.sets + settled.sets)", "sum(open.sets * (open.sets / 2 + settled.sets))"]
+    partitions = shuffle_partitions(seats.sparkSession)
+    sets, pairs = ((total or 0) / partitions for total in homes.selectExpr(totals).first())
+    share = math.sqrt(pairs) if all_meet else sets / 2
+    size = min(max(share, _SMALLEST_GROUP), similarity.group_sets)
+
+    def groups(part: Column) -> Column:
+        return F.ceil(F.greatest(part["sets"] / size, part["load"])).cast("int")
+
+    return homes.withColumns({name: groups(F.col(name)) for name in parts})
+
+
+def _join_tiles(
+    seats: DataFrame, groups: DataFrame, similarity: Similarity, all_meet: bool
+) -> DataFrame:
+    """Join the groups of each home along a tree, or all with all but no two settled ones."""
     own = F.expr("if(is_settled, open + pmod(hash(node), settled), pmod(hash(node), open))")
     last = F.expr("if(is_settled, open, open + settled) - 1")
     partners = F.sequence(F.lit(0), last)
-    if neighbours_only:
-        partners = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, last))
-    counts = _group_counts(seats, similarity).where("open > 0")
+    if not all_meet:
+        children = F.sequence(own * _BRANCHES + 1, (own + 1) * _BRANCHES)
+        family = F.array_append(children, F.floor((own - 1) / _BRANCHES).cast("int"))
+        relatives = F.filter(family, lambda group: group.between(0, last))
+        partners = F.when(last > 0, relatives).otherwise(partners)
     tile = ["home", "low", "high"]
     return (
-        lookup(seats, counts, ["home"], ["node"], "inner")
+        lookup(seats, groups, ["home"], ["node"], "inner")
         .withColumns({"group": own, "partner": F.explode(partners)})
         .withColumns({"low": F.least("group", "partner"), "high": F.greatest("group", "partner")})
         .select(*tile, "group", "node", "copies", "homes", "text")
@@ -247,12 +268,13 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return result.filter((links > 0) | (roots != np.arange(len(sets))))
 
 
-def _completed(roots: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Finish the homes in which only neighbouring groups have met.
+def _completed(
+    roots: DataFrame, seats: DataFrame, large: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Finish the ``large`` homes, in which not all groups have met.
 
     The sets in a home's largest component are settled, since links among them change nothing.
     """
-    large = _group_counts(seats, similarity).where("open > 2")
     if large.isEmpty():
         return roots
     waiting = stage(lookup(seats, large, ["home"], ["node"], "semi").join(roots, "node", "left"))
@@ -261,5 +283,8 @@ def _completed(roots: DataFrame, seats: DataFrame, similarity: Similarity) -> Da
     largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     judged = lookup(waiting, stage(largest), ["home"], ["node"])
     seats = judged.withColumn("is_settled", F.col("root") == F.col("largest"))
-    found = _join_tiles(seats, similarity, neighbours_only=False)
+    groups = _group_counts(seats, similarity, all_meet=True)
+    if groups.isEmpty():
+        return roots
+    found = _join_tiles(seats, groups, similarity, all_meet=True)
     return least_connected(roots.union(found.select("node", "root")))

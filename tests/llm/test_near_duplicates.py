@@ -1,10 +1,12 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+import uuid
 
 import numpy as np
 import pytest
 
+from gaugeline.llm import near_duplicates
 from gaugeline.llm.near_duplicates import Similarity, drop_near_duplicates, link_near_duplicates
 from gaugeline.llm.skipping_join import SkippingJoin
 from tests.llm.corpora import (
@@ -78,6 +80,21 @@ def test_classes_without_counts_lose_no_link(spark, corpus):
     assert tuples(found) == [row[:3] for row in expected_classes(corpus)]
 
 
+def test_one_large_family_is_spread_over_many_small_tiles(spark, monkeypatch, tmp_path):
+    join_tile = near_duplicates._join_tile
+
+    def noting_size(tile, similarity):
+        (tmp_path / f"{tile.num_rows}-{uuid.uuid4().hex}").touch()
+        return join_tile(tile, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_join_tile", noting_size)
+    family = documents(spark, [f"{prose(1)} ending{number}" for number in range(800)])
+    found = link_near_duplicates(family, count_links=False)
+    assert tuples(found, "component_id") == [(0,)] * 800
+    sizes = [int(note.name.partition("-")[0]) for note in tmp_path.iterdir()]
+    assert max(sizes) < 800 / 5 and sum(sizes) < 800 * 2.5
+
+
 def test_rows_with_repeated_or_null_ids_are_documents_of_their_own(spark):
     long = prose(1, 40_000)
     docs = documents(spark, [long, long, f"{long} x", "b", "c"], ids=[7, 7, None, 7, None])
