@@ -83,8 +83,8 @@ def token_count_report(
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its class of near duplicates and its number of links."""
-    return link_near_duplicates(read_table(spark, folder))
+    """Per document, its number of shingles and its class of near duplicates."""
+    return link_near_duplicates(read_table(spark, folder), count_links=False)
 
 
 def packed_documents(

@@ -118,8 +118,7 @@ WITH RECURSIVE texts AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other) FROM reached WHERE doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 
