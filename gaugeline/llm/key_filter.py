@@ -13,7 +13,7 @@ from gaugeline.skew.ranking import first_rows
 from gaugeline.workspace import stage
 
 FILTER_BYTES_SETTING = "spark.gaugeline.filterBytes"
-DEFAULT_FILTER_BYTES = 64 << 20
+DEFAULT_FILTER_BYTES = 32 << 20
 
 # With these, one unwanted row in a thousand passes; with the fewest bits, one in two.
 _BITS_PER_KEY = 32
