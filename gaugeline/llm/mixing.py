@@ -40,19 +40,22 @@ def mix_sources(
     most_epochs: float = 1.0,
     quality: Column | None = None,
     seed: int = 0,
+    whole_documents: bool = False,
 ) -> DataFrame:
-    """Decide how many ``copies`` of each document a mix of the ``source`` values takes.
+    """Decide how many words of each document a mix of the ``source`` values has ``taken``.
 
     The mix has ``total_share`` times the words of the corpus. Sources share them by ``weights``:
     by name, where a missing name weighs nothing, or as a cycle over the sources in code-point
     order. No source gives more than ``most_epochs`` times its words; the others share the excess.
-    A source first gives complete epochs. For the rest, its documents are taken whole in the order
-    of their keys, the more likely the higher their ``quality``, until it is nearest its target.
+    A source first gives complete epochs. For the rest, its documents are taken in the order of
+    their keys, the more likely the higher their ``quality``. The last gives just the words that
+    are still needed, however long it is. With ``whole_documents`` it gives all or none, whichever
+    is nearer the target.
 
     Also added are the document's words as ``size``, its source's ``source_size`` and ``target``,
-    and ``taken``, which is size times copies. A null source is a source of its own and comes last.
-    A quality that is null, NaN or not positive is the lowest. A key depends only on the seed, the
-    id and the text, so reruns agree, and repeated rows or other ties are taken or left together.
+    and its ``copies``, of which the last may be partial. A null source is a source of its own and
+    comes last. A quality that is null, NaN or not positive is the lowest. A key depends only on the
+    seed, the id and the text, so reruns agree, and repeated rows or other ties give equal shares.
     """
     rows = carrying(
         docs,
@@ -69,16 +72,26 @@ def mix_sources(
         return _with_last_keys(stage(targets), draws)
 
     planned = lookup(rows, evaluated(docs.sparkSession, plan), ["stratum"], ["key"])
-    is_drawn = F.expr("key < last_key OR (key = last_key AND takes_last)")
-    copies = (F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).cast("int")
+    key, size, epochs = F.col("key"), F.col("size"), F.col("epochs")
+    last_share = F.round("last_share") if whole_documents else F.col("last_share")
+    drawn = F.when(key < F.col("last_key"), 1.0).when(key == F.col("last_key"), last_share)
+    share = drawn.otherwise(0.0)
+    taken = size * epochs + F.round(size * share).cast("long")
+    copies = F.ceil(F.coalesce(F.try_divide(taken, size), epochs + share)).cast("int")
     sizes = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return restored(planned, **sizes, taken=F.col("size") * copies, copies=copies)
+    return restored(planned, **sizes, taken=taken, copies=copies)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as its ``copies`` says, with ``epoch`` counting from 0."""
+    """The mix itself: each row as often as its ``copies`` says, with ``epoch`` counting from 0.
+
+    The ``text`` of a partial copy ends after the last word that is taken.
+    """
     epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return mixed.where("copies > 0").withColumn("epoch", epochs)
+    words = F.col("taken") - F.col("epoch") * F.col("size")
+    beginning = F.regexp_substr("text", F.format_string(r"\A(?:\s*+\S++){%d}+", words))
+    text = F.when(words < F.col("size"), beginning).otherwise(F.col("text"))
+    return mixed.where("copies > 0").withColumn("epoch", epochs).withColumn("text", text)
 
 
 def _log_key(quality: Column, seed: int) -> Column:
@@ -126,7 +139,7 @@ def _targets(sources: DataFrame, total_share: float, most_epochs: float) -> Data
 
 
 def _with_last_keys(targets: DataFrame, draws: DataFrame) -> DataFrame:
-    """Find the key at which each source's budget runs out, and whether it is better taken.
+    """Find the key at which each source's budget runs out, and the share that it still gives.
 
     The prefix sum runs over bands of keys first and then within a single band, so that no task
     sorts more than a sliver of even the largest source.
@@ -135,7 +148,7 @@ def _with_last_keys(targets: DataFrame, draws: DataFrame) -> DataFrame:
     band = stage(band.drop("size"))
     in_band = lookup(draws, band, ["stratum", "band"], ["key"], "semi")
     last = _crossing(in_band, band, ["stratum", "band"], "key").selectExpr(
-        "stratum", "key AS last_key", "2 * budget >= size AS takes_last"
+        "stratum", "key AS last_key", "budget / size AS last_share"
     )
     return targets.drop("budget").join(last, "stratum", "left")
 

@@ -116,9 +116,10 @@ def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluated(spark, lambda: usual_mix(read_table(spark, folder)).select(columns))
 
 
-def usual_mix(docs: DataFrame) -> DataFrame:
+def usual_mix(docs: DataFrame, whole_documents: bool = False) -> DataFrame:
     """Half as much again as the corpus, weighing sources 3, 1, 2 in turn, in two epochs at most."""
-    return mix_sources(docs, [3, 1, 2], total_share=1.5, most_epochs=2, quality=letter_share())
+    options = {"quality": letter_share(), "whole_documents": whole_documents}
+    return mix_sources(docs, [3, 1, 2], total_share=1.5, most_epochs=2, **options)
 
 
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Mixing: the targets by hand, and the draws by what they must add up to."""
+"""Mixing: the targets by hand, and the draws against a plain sort of the keys."""
 
+import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm.mixing import mix_sources, repeat_copies
-from gaugeline.llm.plans import usual_mix
-from tests.llm.corpora import assert_carried, documents, with_clashing_columns
+from gaugeline.llm.plans import source_mix_report, usual_mix
+from tests.llm.corpora import assert_carried, by_id, documents, split, with_clashing_columns
 from tests.support.compare import tuples
 
 
@@ -20,7 +22,7 @@ def corpus(spark, counts):
 def test_excess_is_reshared_and_complete_epochs_come_first(spark, forced_skew):
     # Of 4500 words, B (weight 3) and then the null source (3) reach their caps, and the other
     # 3100 go to a (1) and é (2).
-    mixed = usual_mix(corpus(spark, {"é": 110, None: 60, "a": 120, "B": 10}))
+    mixed = usual_mix(corpus(spark, {"é": 110, None: 60, "a": 120, "B": 10}), whole_documents=True)
     rows = mixed.collect()
     targets = {row.source: row.target for row in rows}
     assert targets == pytest.approx({"B": 200, None: 1200, "a": 3100 / 3, "é": 6200 / 3})
@@ -47,6 +49,39 @@ def test_better_documents_are_likelier_and_reruns_agree(spark):
     assert 5 * drawn[1] < drawn[0] < 13 * drawn[1] and drawn[2] == 0
 
 
+def test_the_draws_equal_a_prefix_sum_over_the_sorted_keys(spark):
+    rng = random.Random(9)
+    texts = ["w " * rng.choice([0, 1, 7, 40, 900]) for _ in range(6000)]
+    docs = documents(spark, texts, sources=rng.choices(["a", "a", "b", None], k=len(texts)))
+    docs = docs.selectExpr("*", "1 + doc_id % 5 AS grade", "xxhash64(3, doc_id, text) AS hash")
+    rows = by_id(mix_sources(docs, [1, 2], 1.2, most_epochs=3, quality=F.col("grade"), seed=3))
+
+    def key(row):
+        return -math.log(((row.hash % 2**64 >> 12) + 0.5) / 2**52) / row.grade
+
+    expected, budgets = {}, {row.source: row.target % row.source_size for row in rows}
+    for row in sorted(rows, key=key):
+        drawn = min(row["size"], budgets[row.source])
+        budgets[row.source] -= drawn
+        expected[row.doc_id] = row.target // row.source_size * row["size"] + int(drawn + 0.5)
+    assert {row.doc_id: row.taken for row in rows} == expected
+
+
+def test_repeated_rows_at_the_edge_of_a_budget_give_equal_beginnings(spark):
+    words = [f"w{number}" for number in range(100_000)]
+    docs = documents(spark, [" " + " \n".join(words)] * 4, ids=[7] * 4)
+    copies = repeat_copies(mix_sources(docs, [1], total_share=1.3, most_epochs=2))
+    assert Counter((row.epoch, row.taken, *split(row.text)) for row in copies.collect()) == {
+        (0, 130_000, *words): 4,
+        (1, 130_000, *words[:30_000]): 4,
+    }
+
+
+def test_every_source_of_the_sample_meets_its_target_to_a_word(spark, sample_folder):
+    totals = source_mix_report(spark, sample_folder).groupBy("source", "target").sum("taken")
+    assert all(abs(taken - target) <= 0.5 for _, target, taken in totals.collect())
+
+
 def test_odd_rows_have_defined_results(spark):
     texts = [None, "", "x y", "x y", "w " * 100_000]
     docs = documents(spark, texts, [0, None, 2, 2, 3], ["void", "void", "a", "a", "a"])
