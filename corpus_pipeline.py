@@ -2,6 +2,9 @@
 
 Each stage is written as Parquet to the shared folder and read back by the next, so the loss of an
 executor never costs more than a part of one stage.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last return exactly the columns that they get, whatever these are called.
 """
 
 from __future__ import annotations
@@ -21,17 +24,26 @@ from gaugeline.llm.quality_rules import apply_quality_rules
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them."""
+    """Drop the documents that break a quality rule, null and empty texts among them.
+
+    A long text is judged by its ratios like any other, and repeated rows get the same verdict.
+    """
     return restored(apply_quality_rules(_shielded(docs, "text")).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies or repeated rows, keep the one with the smallest id."""
+    """Of each group of copies, near copies or repeated rows, keep the one with the smallest id.
+
+    A null or empty text is a copy of nothing and stays. A null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all parts of credentials. Every row stays, and a changed text gets a new ``n_chars``."""
+    """Mask all parts of credentials. Every row stays, and a changed text gets a new ``n_chars``.
+
+    A null or empty text stays as it is, and repeated rows are masked alike.
+    """
     scanned = scan_credentials(_shielded(docs, "text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -41,13 +53,21 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: never, once or twice, under its own id."""
-    mixed = usual_mix(_shielded(docs, "doc_id", "text", "source"))
+    """Give each document as often as the mix takes it: never, once or twice, under its own id.
+
+    No text is cut, so a source misses its target by up to half a document. A null or empty text
+    counts no words but is drawn like any other. Repeated rows are taken or left together.
+    """
+    mixed = usual_mix(_shielded(docs, "doc_id", "text", "source"), whole_documents=True)
     return restored(repeat_copies(mixed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in sequences. A document that came twice is packed twice."""
+    """Place the token ids of every row in sequences. A document that came twice is packed twice.
+
+    A null or empty text is just the end id, and a long one is cut into pieces that fit. No column
+    of the input but ``doc_id`` is kept.
+    """
     return packed_pieces(docs)
 
 
