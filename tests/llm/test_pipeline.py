@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,7 +11,13 @@ from gaugeline.llm.packing import assemble_sequences
 from gaugeline.llm.plans import END_OF_DOCUMENT_ID, PACKING_TOKENIZER
 from gaugeline.llm.segments import tokenizer_file
 from gaugeline.workspace import stage
-from tests.llm.corpora import assert_carried, documents, prose, with_clashing_columns
+from tests.llm.corpora import assert_carried, by_id, documents, prose, with_clashing_columns
+
+
+@pytest.fixture
+def odd_docs(spark):
+    long = prose(1, 60_000)
+    return with_clashing_columns(documents(spark, [None, "", long, long], ids=[0, 1, 2, 2]))
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark):
@@ -47,6 +54,42 @@ def test_the_last_stage_holds_the_tokens_of_the_training_sequences(spark):
     assert sorted(packed) == sorted([*each.ids, END_OF_DOCUMENT_ID] for each in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [2, 2]),
+        ("near_duplicates", [0, 1, 2]),
+        ("secret_scan", [0, 1, 2, 2]),
+    ],
+)
+def test_a_filtering_stage_takes_null_empty_long_and_repeated_texts(spark, odd_docs, name, kept):
+    rows = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert by_id(rows) == [by_id(odd_docs)[doc_id] for doc_id in kept]
+
+
+def test_the_last_stages_take_null_empty_long_and_repeated_texts(spark, odd_docs):
+    (_, mix), (_, pack) = corpus_pipeline.STAGES[-2:]
+    given, mixed = by_id(odd_docs), Counter(mix(spark, odd_docs, "").collect())
+    assert set(mixed) == set(given) and mixed[given[2]] == 4
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER, None)))
+    long = len(tokenizer.encode(given[2].text, add_special_tokens=False).ids) + 1
+    lengths = pack(spark, odd_docs, "").groupBy("doc_id").sum("length")
+    assert dict(lengths.collect()) == {0: 1, 1: 1, 2: 2 * long}
+
+
+def test_a_run_packs_the_clean_texts_and_nothing_else(spark, tmp_path):
+    clean = [prose(seed) for seed in range(6)]
+    texts = [*clean, f"{prose(6)} token=madeup99", f"{clean[0]} more", "### " * 80, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER, None)))
+    decoded = {
+        (row.doc_id, tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist())) for row in pieces
+    }
+    assert decoded == set(enumerate([*clean, f"{prose(6)} [REDACTED]"]))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
