@@ -23,6 +23,7 @@ from gaugeline.jobs.screening import screen
 from gaugeline.operators import commissioning, entities, entity_ids, routing
 from gaugeline.operators.delivery_reports import request_answers
 from gaugeline.operators.documents import LIVE, PREVIEW
+from gaugeline.operators.registry import current_settings
 from gaugeline.operators.validation import accepted_readings, reject_invalid_batches
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
@@ -100,6 +101,33 @@ def retry_per_bridge(
     )
 
 
+def push_per_bridge(
+    readings: DataFrame,
+    connector_settings: DataFrame,
+    out: Output,
+    settings: Settings,
+    transport: Transport,
+) -> DataFrame:
+    """Post an archive under each bridge's newest settings, and return every reading's outcome.
+
+    That is ``invalid`` for a value that is not finite, ``preview`` if the bridge has no server or
+    no map, ``unmapped``, or ``sent`` whatever the answer. A later run posts only what has never
+    been posted, so it loads just the past of the sensors that were commissioned in the meantime.
+    """
+    poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport, routed=True)
+    newest = routing.settings_versions(current_settings(connector_settings))
+    live = stage(newest.where("server IS NOT NULL AND size(datastreams) > 0"))
+    entries = live.select("bridge_id", F.explode("datastreams").alias("sensor_id", "datastream_id"))
+    maps = stage(entries.where(is_usable_id("datastream_id")))
+    resolve = partial(lookup, dimension=maps, on=["bridge_id", "sensor_id"], spread_by=INPUT_ORDER)
+    addressed = lookup(readings, live.select("bridge_id", "server"), ["bridge_id"], INPUT_ORDER)
+    turns = [
+        delivery.deliver(own, resolve, out, poster, PER_REQUEST_AND_SENSOR)
+        for own in poster.watch.turns(addressed)
+    ]
+    return reduce(DataFrame.unionByName, turns)
+
+
 def commission_bridges(
     readings: DataFrame,
     connector_settings: DataFrame,
@@ -172,4 +200,4 @@ def _answer(
 
     served = poster.watch.served(requests).select("batch_id", "config_id", "mode", "endpoint")
     answers = out.changes("answers", ["batch_id"]).append(request_answers(served, outcomes))
-    return Delivery(answers, outcomes.join(poster.watch.set_aside(requests), "batch_id", "anti"))
+    return Delivery(answers, outcomes)

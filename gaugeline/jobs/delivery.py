@@ -80,21 +80,28 @@ def deliver(
     poster: ObservationPoster | None,
     ordered: Sequence[str],
 ) -> DataFrame:
-    """Stage what is unposted with the ``datastream_id`` that ``resolve`` adds, post it and log."""
+    """Stage what is unposted with the ``datastream_id`` that ``resolve`` adds, post it and log.
+
+    A routed reading without a server is a preview. One whose server is set aside is not logged yet.
+    """
     attempts = out.log(ATTEMPTS)
     is_rerun = attempts.exists()
+    columns = poster.columns if poster else POSTED_COLUMNS
     outcome = (
         F.when(~has_finite_value(), INVALID)
-        .when(F.lit(poster is None), PREVIEW)
+        .when(F.isnull("server") if "server" in columns else F.lit(poster is None), PREVIEW)
         .when(F.col("datastream_id").isNull(), UNMAPPED)
         .otherwise(SENT)
     )
-    columns = poster.columns if poster else POSTED_COLUMNS
+
+    def served(rows: DataFrame) -> DataFrame:
+        return poster.watch.served(rows) if poster else rows
+
     waiting = stage(resolve(attempts.unseen(readings, INPUT_ORDER)).select(*columns))
     if poster:
         poster.drain(waiting.where(outcome == SENT), ordered)
 
-    log = waiting.where(outcome != SENT).select(
+    log = served(waiting.where(outcome != SENT)).select(
         *INPUT_ORDER,
         "sensor_id",
         phenomenon_time().alias("phenomenon_time"),
@@ -107,7 +114,7 @@ def deliver(
         F.lit(None).cast("string").alias("endpoint"),
     )
     if attempts.exists():
-        sent = attempts.read().withColumns(
+        sent = served(attempts.read()).withColumns(
             {"outcome": F.lit(SENT), "ok": is_ok(), "body": excerpt(), "message": F.lit(None)}
         )
         if is_rerun:

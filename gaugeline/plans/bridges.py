@@ -31,6 +31,22 @@ def commission_bridges(
     )
 
 
+def push_per_bridge(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Load each bridge's archived readings into its own server, by its newest datastream map."""
+    tables = Tables(spark, folder)
+    transport = transport or rehearsal.transport_for(settings)
+    outcomes = bridges.push_per_bridge(
+        tables.readings, tables.connector_settings, Output.at(spark, out), settings, transport
+    )
+    return outcomes.drop("body", "message")
+
+
 def deliver_per_bridge(
     spark: SparkSession,
     folder: str,

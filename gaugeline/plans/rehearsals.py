@@ -73,6 +73,11 @@ def stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> D
     return streams.stream_ingest(spark, folder, out, settings=SETTINGS)
 
 
+def push_per_bridge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Post the archive, with the stand-in answering for every bridge's server."""
+    return bridges.push_per_bridge(spark, folder, out, settings=SETTINGS)
+
+
 def deliver_per_bridge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Answer all requests, with the stand-in answering for every bridge's server."""
     return bridges.deliver_per_bridge(spark, folder, out, settings=SETTINGS)

@@ -241,3 +241,23 @@ def test_a_hanging_server_does_not_delay_the_other_bridges_maps(fleet, out, serv
     assert tuples(report, "bridge_id", "registered") == [(1, 1), (2, 0), (3, 0)]
     first_maps, last_maps = (tuples(out.documents("datastream_maps").read(run)) for run in (0, 1))
     assert first_maps == last_maps
+
+
+def test_an_archive_is_loaded_as_far_as_the_newest_maps_allow(spark, out, server):
+    places = [(1, "a", 0), (1, "b", 1), (1, "a", "inf"), (2, "a", 3), (2, "a", 4), (3, "a", 5)]
+    rows = [reading(n, 0, *rest, bridge_id=bridge) for n, (bridge, *rest) in enumerate(places)]
+    versions = [deployment(1, NORTH, {"a": 7}), deployment(2, SOUTH, {"a": 8}, bridge_id=2)]
+    settings = Settings(timeout_s=0.4, connections=2, patience=1)
+    server.transport = hanging(SOUTH)
+
+    def push():
+        tables = frame(spark, "readings", rows), frame(spark, "connector_settings", versions)
+        log = bridges.push_per_bridge(*tables, out, settings, server)
+        return [outcome for _, outcome in tuples(log, "batch_id", "outcome")]
+
+    assert push() == ["sent", "unmapped", "invalid", "sent", "sent", "preview"]
+    versions.append(deployment(3, NORTH, {"a": 7, "b": 9}, minute=60))
+    assert push() == ["sent", "sent", "invalid", "sent", "sent", "preview"]
+    posted = [(body["result"], body["Datastream"]["@iot.id"]) for body in server.bodies()]
+    assert sorted(posted) == [(0, "7"), (1, "9"), (3, "8"), (4, "8")]
+    assert len(server.requests(f"{SOUTH}/Observations")) == 2
