@@ -73,14 +73,16 @@ class DigestIndex:
         return self._bucketed(rows).join(self.entries().hint("merge"), "digest", how)
 
     def add(self, entries: DataFrame) -> None:
-        """Append the entries, one for each digest, that the index lacks.
-
-        This adds a file to each bucket. To get back to one, or to change the number of buckets,
-        add all ``entries`` to a new index.
-        """
+        """Append the entries, one for each digest, that the index lacks, as a file per bucket."""
         new = self.joined(entries.select("digest", "keep_id"), "anti")
         new.write.insertInto(self._table)
 
+    def compact_into(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new folder with one sorted file per bucket, which no join sorts."""
+        with DigestIndex(self._spark, path, buckets or self.buckets) as compacted:
+            compacted.add(self.entries())
+        return compacted
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, "digest")
 
@@ -104,18 +106,16 @@ def deduplicate(
         identity = _identity(normalise)
         described = docs.select(F.col("doc_id").cast("long"), *identity)
         rows = stage(described.withColumn("row", F.monotonically_increasing_id()))
-        rank = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "row")
-        groups = stage(
-            rows.groupBy("digest").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
-        )
+        groups = stage(rows.groupBy("digest").agg(_best_row(), F.count("*").alias("group_size")))
         index.add(groups.select("digest", F.col("best.doc_id").alias("keep_id")))
 
         is_own = F.col("best.doc_id").eqNullSafe(F.col("keep_id"))
-        verdicts = index.joined(groups, "inner").select(
+        named = index.joined(groups, "inner").select(
             "digest", "keep_id", "group_size", F.when(is_own, F.col("best.row")).alias("kept_row")
         )
+        verdicts = _with_returning_keepers(stage(named), rows)
         kept = F.col("row").eqNullSafe(F.col("kept_row")).alias("kept")
-        judged = lookup(rows, stage(verdicts), ["digest"], ["row"], "inner")
+        judged = lookup(rows, verdicts, ["digest"], ["row"], "inner")
         return judged.select("doc_id", "keep_id", "group_size", kept, "digest", "length")
 
     return stage_result(docs.sparkSession, judge, _SETTINGS)
@@ -129,6 +129,22 @@ def drop_exact_duplicates(
     return surviving_rows(docs, F.struct(*_identity(normalise)), verdicts)
 
 
+def _best_row() -> Column:
+    return F.min(F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "row")).alias("best")
+
+
+def _with_returning_keepers(verdicts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Find the ``kept_row`` where an earlier increment's keeper comes again beside a better row."""
+    keepers = verdicts.where("kept_row IS NULL AND group_size > 1")
+    if keepers.isEmpty():
+        return verdicts
+    wanted = stage(keepers.select("digest", F.concat_ws("", "keep_id").alias("id")))
+    named = rows.withColumn("id", F.concat_ws("", "doc_id"))
+    returning = lookup(named, wanted, ["digest", "id"], ["row"], "semi").groupBy("digest")
+    completed = verdicts.join(returning.agg(_best_row()), "digest", "left")
+    return stage(completed.withColumn("kept_row", F.coalesce("kept_row", "best.row")).drop("best"))
+
+
 def _identity(normalise: Normaliser) -> list[Column]:
     digest = F.unhex(F.sha2(normalise(whole_text()), 256))
     return [digest.alias("digest"), F.length(whole_text()).alias("length")]

@@ -51,6 +51,23 @@ def test_a_later_increment_loses_to_the_index_and_a_repeated_one_changes_nothing
     assert not any(table.name.startswith("digest_index") for table in spark.catalog.listTables())
 
 
+def test_a_keeper_that_comes_again_beside_a_longer_copy_still_stays(spark, index):
+    deduplicate(documents(spark, ["a", "b"], ids=[5, None]), index)
+    again = documents(spark, [" a ", "a", "a", "b", " b"], ids=[1, 5, 5, None, 2])
+    assert tuples(deduplicate(again, index), "doc_id", "keep_id", "kept") == [
+        (None, None, True), (1, 5, False), (2, None, False), (5, 5, False), (5, 5, True)
+    ]
+
+
+def test_a_compacted_index_has_the_same_entries_in_one_file_per_bucket(spark, index, tmp_path):
+    for start in (0, 30):
+        numbers = spark.range(start, start + 50)
+        index.add(numbers.selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS keep_id"))
+    with index.compact_into(str(tmp_path / "compact"), buckets=2) as compacted:
+        assert tuples(compacted.entries()) == tuples(index.entries())
+    assert len(list(tmp_path.glob("compact/part-*"))) == 2
+
+
 def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, index, tmp_path, capsys):
     for start in (0, 50):
         deduplicate(documents(spark, [str(number) for number in range(start, start + 100)]), index)
