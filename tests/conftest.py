@@ -12,6 +12,9 @@ from tests.support.sessions import FORCED_SKEW, session_settings
 # Code that sees a few rows never repays the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -Xmn384m -XX:ReservedCodeCacheSize=512m"
 
+# Every scan and write ships Hadoop's settings, most of which are defaults for other services.
+UNUSED_HADOOP_SETTINGS = r"^(yarn|mapreduce|ipc|ha|dfs|fs\.(s3a|azure|viewfs)|hadoop\.security)\."
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,9 +29,15 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": False,
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("gaugeline tests", "local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
+    # Hadoop loads the last of its defaults with the first write.
+    session.range(1).write.parquet(str(tmp_path_factory.mktemp("first") / "write"))
+    hadoop = session.sparkContext._jsc.hadoopConfiguration()
+    for name in list(hadoop.getValByRegex(UNUSED_HADOOP_SETTINGS)):
+        hadoop.unset(name)
     return session
 
 
