@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import record
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
-from gaugeline.llm.columns import carrying, origin, restored, text_digest, whole_text
+from gaugeline.llm.columns import text_digest, whole_text
 from gaugeline.llm.execution import evaluated
-from gaugeline.llm.key_filter import narrowed
+from gaugeline.llm.key_filter import narrowed, surviving_rows
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions
 from gaugeline.skew.components import least_connected
 from gaugeline.skew.lookup import lookup
-from gaugeline.skew.ranking import first_rows
 from gaugeline.workspace import stage
 
 _NO_ID = 2**63 - 1
@@ -77,14 +76,17 @@ def link_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep of each component the row with the smallest id, and of repeated rows only one."""
+    """Keep of each component the row with the smallest id, and of repeated rows only one.
 
-    def roots() -> DataFrame:
-        return _classify(docs, similarity, False).select(F.col("root").alias("node")).distinct()
+    The survivors are chosen on keys, so a document without a duplicate is not shuffled for it.
+    """
+
+    def verdicts() -> DataFrame:
+        kept = F.col("root") == _node(F.col("doc_id"), F.col("digest"))
+        classes = _classify(docs, similarity, count_links=False)
+        return classes.select("doc_id", F.col("digest").alias("mark"), kept.alias("kept"))
 
-    rows = carrying(docs, node=_node(F.col("doc_id").cast("long"), text_digest()))
-    once_each = first_rows(rows.withColumn("origin", origin(rows)), ["node"], ["origin"])
-    return restored(once_each.join(evaluated(docs.sparkSession, roots), "node", "semi"))
+    return surviving_rows(docs, text_digest(), evaluated(docs.sparkSession, verdicts))
 
 
 def _node(doc_id: Column, digest: Column) -> Column:
@@ -92,7 +94,7 @@ def _node(doc_id: Column, digest: Column) -> Column:
 
 
 def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``n_links`` and the least node ``root`` it reaches."""
+    """Each row's id, ``digest``, ``n_shingles``, ``n_links`` and least reachable node ``root``."""
     texts = docs.select(
         F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text")
     )
@@ -116,6 +118,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
     verdicts = stage(sets.join(links, "node", "left").join(roots, "node", "left"))
     return lookup(profiles.select("doc_id", "digest"), verdicts, ["digest"], ["doc_id"]).select(
         "doc_id",
+        "digest",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"),
         F.coalesce("root", "node", _node(F.col("doc_id"), F.col("digest"))).alias("root"),
