@@ -1,9 +1,11 @@
 """Link documents whose sets of word shingles are similar, exactly, and group them.
 
-Similar sets share a shingle among their rarest, their prefix. Each index list of a prefix shingle
-gets one *home*, chosen so that lists with the same sets mostly get the same one. A text travels
-once to each of its homes, where the skipping join runs. A large home is cut into groups, and a task
-joins a tile of two groups. Copies of a text count as one set, and no pair ever leaves a task.
+Similar sets share a shingle among their rarest, their prefix. Rarity is first judged roughly, by
+hashed counts, and again exactly for the sets that this leaves in a crowd. Each index list of a
+prefix shingle gets one *home*, chosen so that lists with the same sets mostly get the same one. A
+text travels once to each of its homes, where the skipping join runs. A large home is cut into
+groups, and a task joins a tile of two groups. Copies of a text count as one set, and no pair ever
+leaves a task.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from gaugeline.workspace import stage
 
 _NO_ID = 2**63 - 1
 _NODE_TYPE = "struct<id long, digest binary>"
+_SET = ["node", "n_shingles", "copies"]
 
 # Prefixes are longer than they must be by this part of the least overlap. Similar sets then share
 # that many more prefix shingles, so each set may ignore as many of its longest lists.
@@ -47,13 +50,17 @@ _BRANCHES = 16
 class Similarity:
     """Texts link if their sets of ``shingle_words`` words have ``percent`` Jaccard similarity.
 
-    ``group_sets`` and ``group_shingles`` limit the groups of a large home. They change no result.
+    The other fields change no result. ``group_sets`` and ``group_shingles`` limit the groups of a
+    large home. A home is crowded if it has more than ``crowd_sets`` sets, or if one of them has
+    more than ``crowd_homes`` homes.
     """
 
     shingle_words: int = 5
     percent: int = 80
     group_sets: int = 2000
     group_shingles: int = 500_000
+    crowd_sets: int = 4000
+    crowd_homes: int = 16
 
 
 def link_near_duplicates(
@@ -105,7 +112,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", _node(F.col("first_id"), F.col("digest")))
     )
-    housed = stage(_with_homes(sets, profiles))
+    housed = _without_crowds(_with_homes(_seats(sets, profiles)), texts, similarity)
     members = stage(_with_texts(housed, texts))
     seats = members.withColumns({"home": F.explode("homes"), "is_settled": F.lit(False)})
 
@@ -145,8 +152,8 @@ def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return profiled.select("doc_id", "digest", "profile.*")
 
 
-def _with_homes(sets: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The sets that may have a partner, each with its sorted ``homes``.
+def _seats(sets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each set with the ``home`` of each list in its ``prefix``, but for the ``spare`` longest.
 
     A list is first named after its leader, the set with the least key. Then it moves on to the
     least such name among the leader's own lists, which brings a group of near copies together.
@@ -169,14 +176,48 @@ def _with_homes(sets: DataFrame, profiles: DataFrame) -> DataFrame:
         sets.select("*", key)
         .join(lists, "key")
         .where("size(lists) > spare")
-        .select("node", "n_shingles", "copies", "key", F.explode(leaders).alias("leader"))
+        .select(*_SET, "key", F.explode(leaders).alias("leader"))
     )
     moves = led.groupBy("key").agg(F.min("leader")).toDF("leader", "home")
-    return (
-        lookup(led, moves, ["leader"], ["key"])
-        .groupBy("node", "n_shingles", "copies")
-        .agg(F.sort_array(F.collect_set(F.coalesce("home", "leader"))).alias("homes"))
-    )
+    moved = lookup(led, moves, ["leader"], ["key"])
+    return moved.select(*_SET, F.coalesce("home", "leader").alias("home"))
+
+
+def _with_homes(seats: DataFrame) -> DataFrame:
+    """The sets that may have a partner, each with its sorted ``homes``."""
+    return stage(seats.groupBy(_SET).agg(F.sort_array(F.collect_set("home")).alias("homes")))
+
+
+def _without_crowds(housed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Dissolve the crowded homes, and house their sets again by exact counts of all shingles.
+
+    The larger the corpus, the more shingles are frequent and yet hide in their bucket. Two sets
+    that had to meet in a dissolved home both move, so they meet again and no link is lost.
+    """
+    home = F.explode("homes").alias("home")
+    homes = housed.select(F.size("homes").alias("n_homes"), home).groupBy("home")
+    crowds = (F.count("*") > similarity.crowd_sets) | (F.max("n_homes") > similarity.crowd_homes)
+    crowded = stage(homes.agg(crowds.alias("is_crowded")).where("is_crowded"))
+    if crowded.isEmpty():
+        return housed
+
+    seats = lookup(housed.select(*_SET, home), crowded, ["home"], ["node"])
+    movers = _with_texts(stage(seats.where("is_crowded").select(_SET).distinct()), texts)
+    whole = stage(_with_all_shingles(movers, similarity))
+    staying = seats.where("is_crowded IS NULL").select(*_SET, "home")
+    return _with_homes(staying.union(_seats(whole, whole)))
+
+
+def _with_all_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """With a whole set as its prefix, all lists of the least overlap but one are to spare."""
+
+    def shingles(chunk: pa.Array) -> pa.Array:
+        hashes = list(shingle_sets(chunk, similarity.shingle_words))
+        return lists_of(np.concatenate(hashes).view(np.int64), offsets_of(list(map(len, hashes))))
+
+    spare = F.expr(f"(n_shingles * {similarity.percent} - 1) DIV 100 AS spare")
+    prefix = text_function(lambda: shingles, "array<long>")("text").alias("prefix")
+    return sets.select(*_SET, "node.digest", spare, prefix)
 
 
 def _with_texts(housed: DataFrame, texts: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def test_classes_without_counts_lose_no_link(spark, corpus):
     assert tuples(found) == [row[:3] for row in expected_classes(corpus)]
 
 
+def test_sets_that_leave_a_crowded_home_keep_every_link(spark, corpus):
+    found = link_near_duplicates(documents(spark, corpus), Similarity(crowd_sets=8, crowd_homes=2))
+    assert tuples(found) == expected_classes(corpus)
+
+
 def test_one_large_family_is_spread_over_many_small_tiles(spark, monkeypatch, tmp_path):
     join_tile = near_duplicates._join_tile
 
