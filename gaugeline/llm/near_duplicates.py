@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from gaugeline.functions.payloads import record
 from gaugeline.llm.batches import lists_of, offsets_of, text_function
 from gaugeline.llm.columns import text_digest, whole_text
+from gaugeline.llm.contraction import component_roots
 from gaugeline.llm.execution import evaluated
 from gaugeline.llm.key_filter import narrowed, surviving_rows
 from gaugeline.llm.shingles import rank_buckets, shingle_sets
 from gaugeline.llm.skipping_join import SkippingJoin, least_overlap
 from gaugeline.session import shuffle_partitions
-from gaugeline.skew.components import least_connected
 from gaugeline.skew.lookup import lookup
 from gaugeline.workspace import stage
 
@@ -118,7 +118,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
 
     groups = _group_counts(seats, similarity, all_meet=count_links)
     found = stage(_join_tiles(seats, groups, similarity, all_meet=count_links))
-    roots = least_connected(found.select("node", "root"))
+    roots = component_roots(found)
     if not count_links:
         roots = _completed(roots, seats, groups.where("open > 2"), similarity)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -330,5 +330,5 @@ def _completed(
     groups = _group_counts(seats, similarity, all_meet=True)
     if groups.isEmpty():
         return roots
-    found = _join_tiles(seats, groups, similarity, all_meet=True)
-    return least_connected(roots.union(found.select("node", "root")))
+    found = stage(_join_tiles(seats, groups, similarity, all_meet=True))
+    return component_roots(roots.union(found.select("node", "root")))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gaugeline.llm import near_duplicates
+from gaugeline.llm.contraction import component_roots
 from gaugeline.llm.near_duplicates import Similarity, drop_near_duplicates, link_near_duplicates
 from gaugeline.llm.skipping_join import SkippingJoin
 from tests.llm.corpora import (
@@ -52,6 +53,7 @@ def corpus():
     texts = [" ".join(words) for words in versions]
     texts += [f"{prose(50, 100)} {prose(seed, rng.randrange(5, 25))}" for seed in range(60, 90)]
     texts += [None, "", " ", "", "a b", "A\tB", "a b c", "É", "é", prose(99, 14), prose(99, 12)]
+    texts.append("a b b c")
     rng.shuffle(texts)
     return texts
 
@@ -70,6 +72,18 @@ def test_the_skipping_join_answers_every_set_exactly(percent):
         ]
 
 
+@pytest.mark.parametrize("links_at_once", [50, 1000])
+def test_chains_are_followed_however_their_links_are_shared_out(spark, links_at_once):
+    rng = random.Random(2)
+    nodes = [(rng.randrange(-5, 40), rng.randbytes(16)) for _ in range(200)]
+    chains = [nodes[:120], nodes[120:198], nodes[198:]]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    node = "struct<id long, digest binary>"
+    table = spark.createDataFrame(links, f"node {node}, root {node}")
+    expected = [(own, min(chain)) for chain in chains for own in chain if own != min(chain)]
+    assert tuples(component_roots(table, links_at_once)) == sorted(expected)
+
+
 def test_classes_and_link_counts_equal_brute_force_across_tiles(spark, corpus, forced_skew):
     found = link_near_duplicates(documents(spark, corpus), SMALL_GROUPS)
     assert tuples(found) == expected_classes(corpus)
