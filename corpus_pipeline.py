@@ -81,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the placed pieces and their ids."""
+    """Apply the stages to the folder's ``documents``, and return the placed pieces of ids."""
     docs = read_table(spark, sf_dir)
     for _, step in STAGES:
         docs = evaluated(spark, partial(step, spark, docs, sf_dir))

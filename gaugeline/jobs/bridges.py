@@ -79,8 +79,8 @@ def retry_per_bridge(
     """Complete ``deliver_per_bridge``, then post again what met a transient fault.
 
     A retry goes to the server and datastream of the first attempt, whatever has been deployed
-    since. Each reading whose first attempt failed ends as ``delivered``, ``permanent`` or
-    ``exhausted``. The last two go to ``dead_letters``, and its request gets a new row in ``answers``.
+    since. Each reading whose first attempt failed ends as ``delivered``, or in ``dead_letters``
+    as ``permanent`` or ``exhausted``. Its request gets a new row in ``answers``.
     """
     poster = ObservationPoster(out.log(delivery.ATTEMPTS), settings, transport, routed=True)
     requests = _routed_requests(envelopes, connector_settings, out, settings)

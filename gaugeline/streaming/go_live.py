@@ -21,7 +21,7 @@ from gaugeline.skew.lookup import lookup
 from gaugeline.sources import schemas
 from gaugeline.sources.tables import spread_envelopes
 from gaugeline.streaming.runner import MicroBatch, for_each_pair
-from gaugeline.streaming.slow_lane import post_or_defer, with_deferred_answers
+from gaugeline.streaming.slow_lane import deferred_table, post_or_defer, with_deferred_answers
 from gaugeline.workspace import stage
 
 # The backlog is filed in this many groups of bridges. An output folder depends on the number.
@@ -61,7 +61,7 @@ def stream_go_live(
 
     The readings of a server that stalls are left to ``stream_slow_lane``, which has to run too.
     """
-    known, backlog = out.log("settings_versions"), backlog_table(out)
+    known, backlog, deferred = out.log("settings_versions"), backlog_table(out), deferred_table(out)
     poster = ObservationPoster(out.log(ATTEMPTS), settings, transport, routed=True)
 
     def advance(requests: DataFrame, deployments: DataFrame, batch: MicroBatch) -> None:
@@ -82,7 +82,7 @@ def stream_go_live(
         readings = routing.with_settings_in_force(arrived.unionByName(waiting), history, settings)
         scheduled = releases.schedule_releases(readings, versions)
         news = stage(scheduled.where("released_at IS NOT NULL OR NOT held_for <=> was_held_for"))
-        post_or_defer(news.where("released_at IS NOT NULL"), poster, out, batch.run)
+        post_or_defer(news.where("released_at IS NOT NULL"), poster, deferred, batch.run)
         outcomes = _outcomes(news, poster.log.read_run(batch.run))
         delivery_log(out).complete_run(outcomes, batch.number)
         _update_backlog(backlog, news, batch)

@@ -33,12 +33,18 @@ _ANSWER = ["status_code", "endpoint"]
 _CORES_PER_SLOW_CONNECTION = 4
 
 
-def post_or_defer(readings: DataFrame, poster: ObservationPoster, out: Output, run: str) -> None:
+def deferred_table(out: Output) -> Log:
+    """The table ``deferred_readings``. It exists from now on, so that a stream can read it."""
+    deferred = out.log("deferred_readings")
+    deferred.declare(StructType.fromDDL(_DEFERRED_SCHEMA))
+    return deferred
+
+
+def post_or_defer(readings: DataFrame, poster: ObservationPoster, deferred: Log, run: str) -> None:
     """Post the staged readings of a micro-batch, and defer those whose server stalls.
 
     A replay repeats neither the posts that are logged nor those that it has handed over.
     """
-    deferred = _deferred_readings(out)
 
     def unsettled(rows: DataFrame) -> DataFrame:
         unposted = poster.log.missing_from_run(rows, INPUT_ORDER, run)
@@ -55,7 +61,7 @@ def stream_slow_lane(
     out: Output, settings: Settings, transport: Transport, every: str | None = None
 ) -> StreamingQuery:
     """Post each deferred reading once, however long its server takes to answer or to time out."""
-    deferred, cores = _deferred_readings(out), out.spark.sparkContext.defaultParallelism
+    deferred, cores = deferred_table(out), out.spark.sparkContext.defaultParallelism
     connections = min(max(cores // _CORES_PER_SLOW_CONNECTION, 1), settings.connections or cores)
     narrow = replace(settings, connections=connections)
     poster = ObservationPoster(out.log(DEFERRED_ATTEMPTS), narrow, transport, routed=True)
@@ -78,9 +84,3 @@ def with_deferred_answers(outcomes: DataFrame, out: Output) -> DataFrame:
     filled = {name: F.coalesce(name, F.col("late")[name]) for name in _ANSWER}
     completed = outcomes.join(answers, INPUT_ORDER, "left").withColumns(filled)
     return completed.withColumn("ok", is_ok()).drop("late")
-
-
-def _deferred_readings(out: Output) -> Log:
-    deferred = out.log("deferred_readings")
-    deferred.declare(StructType.fromDDL(_DEFERRED_SCHEMA))
-    return deferred

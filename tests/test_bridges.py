@@ -155,7 +155,8 @@ def test_retries_go_where_the_first_attempt_went_and_renew_the_answers(spark, ou
     assert tuples(answers, "batch_id", "results.status_code") == [
         (0, [201]), (1, [201]), (2, [400]), (3, [503])
     ]
-    assert tuples(out.snapshot("dead_letters").read(), "value", "server") == [(2, NORTH), (3, NORTH)]
+    dead_letters = out.snapshot("dead_letters").read()
+    assert tuples(dead_letters, "value", "server") == [(2, NORTH), (3, NORTH)]
 
 
 @pytest.fixture

@@ -134,6 +134,21 @@ def test_a_hanging_server_delays_no_later_micro_batch(spark, two_servers, out, s
     assert tuples(result, "batch_id", "status_code") == statuses
 
 
+def test_the_slow_lane_runs_beside_the_stream_that_feeds_it(spark, two_servers, out, server):
+    tables, server.transport = Tables(spark, two_servers), hanging(SOUTH)
+    sources = tables.stream("envelopes"), tables.stream("connector_settings", eager=True)
+    arguments = out, Settings(timeout_s=0.4, connections=2, patience=1), server, "100 milliseconds"
+    queries = [go_live.stream_go_live(*sources, *arguments), slow_lane.stream_slow_lane(*arguments)]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert sorted(server.results()) == list(range(12))
+    assert go_live.current_outcomes(out).where("endpoint IS NULL").isEmpty()
+
+
 def test_a_replay_leaves_deferred_readings_to_the_slow_lane(spark, two_servers, out, server):
     options = {"settings": Settings(timeout_s=0.4, connections=2, patience=1), "transport": server}
     server.transport = hanging(SOUTH)
