@@ -224,7 +224,7 @@ def _rare_terms(
 
 
 def _candidate_pairs(rare: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each rare term of a text with each group of entities, or each cohort, that it may disclose."""
+    """Each rare term of a text with each group of entities or cohort that it may disclose."""
     return lookup(rare, mentions, ["digest"], ["term"], "inner").where("with_term <= bound")
 
 

@@ -86,11 +86,10 @@ def test_configuration_links_in_its_usual_spellings(spark):
 def linked_by_all_pairs(text, parts, reach):
     """The spans that remain of a text's candidates when each is compared with every other."""
     strong = [part for part in parts if part.rank < len(STRONG_PARTS)]
-    visible = [
-        part
-        for part in parts
-        if part in strong or not any(own.start <= part.start < part.end <= own.end for own in strong)
-    ]
+    enclosed = {
+        part for part in parts for own in strong if own.start <= part.start < part.end <= own.end
+    }
+    visible = [part for part in parts if part in strong or part not in enclosed]
     spans = []
     for part in visible:
         offers = [
@@ -110,9 +109,9 @@ def linked_by_all_pairs(text, parts, reach):
 @pytest.mark.parametrize("reach", [None, 20])
 def test_links_equal_a_comparison_of_all_parts(spark, reach):
     rng = random.Random(4)
-    pieces = ["user=al", "pwd=x1!", "host=db.example", "token=madeup99", "secret=madeup99", "ab" * 12]
+    pieces = ["user=al", "pwd=x1!", "host=db.example", "token=madeup99", "secret=madeup99"]
     pieces += [ACCESS, OPAQUE, "redis://cache.example", "https://bo:x1@git.example", "and so on"]
-    pieces += ["\n\n"] * 3
+    pieces += ["ab" * 12, *["\n\n"] * 3]
     texts = [" ".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(300)]
     docs = documents(spark, texts)
     docs = docs.withColumn("candidates", detect(F.col("text"), STRONG_PARTS + WEAK_PARTS))

@@ -1,4 +1,4 @@
-"""Packing: the plan against the optimum, and the sequences by a round trip through the tokenizer."""
+"""Packing: the plan against the optimum, and the sequences against the tokenizer."""
 
 import math
 import random

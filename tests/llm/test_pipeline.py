@@ -84,9 +84,8 @@ def test_a_run_packs_the_clean_texts_and_nothing_else(spark, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER, None)))
-    decoded = {
-        (row.doc_id, tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist())) for row in pieces
-    }
+    tokens = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces]
+    decoded = {(doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in tokens}
     assert decoded == set(enumerate([*clean, f"{prose(6)} [REDACTED]"]))
 
 

@@ -72,7 +72,7 @@ def test_texts_share_buckets_exactly_as_they_share_plain_features():
 
 
 def mean_vector(weights, buckets, shares):
-    return sum(float(share) * weights[bucket].astype(float) for bucket, share in zip(buckets, shares))
+    return sum(share * weights[bucket].astype(float) for bucket, share in zip(buckets, shares))
 
 
 def probability(hidden, output, label):
@@ -98,7 +98,8 @@ def test_a_step_follows_the_numerical_gradient_of_the_likelihood(label):
     by_hidden = slope(lambda moved: math.log(probability(moved, output, label)), hidden)
     by_output = slope(lambda moved: math.log(probability(hidden, moved, label)), output)
     assert mean_vector(stepped.weights, *features) - hidden == pytest.approx(by_hidden / 2, 1e-4)
-    assert stepped.weights[-2:] - output == pytest.approx(by_output / 2 / (4 + sum(hidden**2)), 1e-4)
+    damping = len(hidden) + sum(hidden**2)
+    assert stepped.weights[-2:] - output == pytest.approx(by_output / 2 / damping, 1e-4)
 
 
 def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
