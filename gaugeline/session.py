@@ -10,6 +10,10 @@ _DEFAULT_OPTIONS = {
     "spark.ui.enabled": False,
     # Recording the call site of every column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
+    # Waves and micro-batches repeat the same plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # An application has one user, so its sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": False,
 }
 
 
