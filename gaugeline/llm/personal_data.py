@@ -26,6 +26,7 @@ TERM_KIND = "term"
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 _STEM_MARK = "*"
+_TERMS_TYPE = "array<struct<start: int, end: int, value: string>>"
 
 # A text with more groups of entities than this is a listing, such as a staff directory or a log.
 _LISTING_GROUPS = 8
@@ -135,12 +136,20 @@ def _exposed_terms(docs: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
         )
     )
     total = max(docs.count(), 1)
+    nothing = texts.limit(0).select("digest", F.lit(None).cast(_TERMS_TYPE).alias("terms"))
     mentions = stage(_mentions(texts, total, policy))
+    if mentions.isEmpty():
+        return nothing
     rare = stage(_rare_terms(docs, texts, mentions, policy))
     pairs = stage(_candidate_pairs(rare, stage(_with_cohorts(mentions))))
 
     # A term may disclose many entities, so it is judged once per text and only then located.
     exposed = stage(_with_replacements(stage(_disclosing_terms(pairs, total, policy)), policy))
+    return nothing if exposed.isEmpty() else _located(exposed, texts)
+
+
+def _located(exposed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Gather for each text the places of its exposed terms."""
     risky = narrowed(texts, exposed, ["digest"]).join(exposed, "digest", "semi")
     occurrences = risky.select("digest", F.inline(matches(F.col("text"), _TERM))).select(
         "digest", "start", "end", F.lower("value").alias("term")
