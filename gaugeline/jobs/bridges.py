@@ -3,6 +3,9 @@
 These jobs post wherever the settings of a bridge point. A server gets only the token that
 ``Settings`` has for it. One that hangs is set aside: a job takes all other bridges through all its
 steps and writes their results, and only then waits for that server.
+
+A request's readings of one sensor and time are posted in order, so that a correction comes last.
+All other readings are spread over their server's connections.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.server import (
     CREATION_KEY,
-    PER_REQUEST_AND_SENSOR,
+    PER_REQUEST_AND_MEASUREMENT,
     EntityPoster,
     ObservationPoster,
 )
@@ -122,7 +125,7 @@ def push_per_bridge(
     resolve = partial(lookup, dimension=maps, on=["bridge_id", "sensor_id"], spread_by=INPUT_ORDER)
     addressed = lookup(readings, live.select("bridge_id", "server"), ["bridge_id"], INPUT_ORDER)
     turns = [
-        delivery.deliver(own, resolve, out, poster, PER_REQUEST_AND_SENSOR)
+        delivery.deliver(own, resolve, out, poster, PER_REQUEST_AND_MEASUREMENT)
         for own in poster.watch.turns(addressed)
     ]
     return reduce(DataFrame.unionByName, turns)
@@ -196,7 +199,7 @@ def _answer(
     maps = stage(in_use.select("config_id", map_entries()).where(is_usable_id("datastream_id")))
     resolve = partial(lookup, dimension=maps, on=["config_id", "sensor_id"], spread_by=INPUT_ORDER)
     readings = accepted_readings(live, also=["config_id", "server"])
-    outcomes = delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_SENSOR)
+    outcomes = delivery.deliver(readings, resolve, out, poster, PER_REQUEST_AND_MEASUREMENT)
 
     served = poster.watch.served(requests).select("batch_id", "config_id", "mode", "endpoint")
     answers = out.changes("answers", ["batch_id"]).append(request_answers(served, outcomes))

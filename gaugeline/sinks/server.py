@@ -60,6 +60,7 @@ POSTED_COLUMNS = [
 # Readings that agree in these columns are posted in input order, over one connection.
 PER_SENSOR = ["sensor_id"]
 PER_REQUEST_AND_SENSOR = ["batch_id", "sensor_id"]
+PER_REQUEST_AND_MEASUREMENT = [*PER_REQUEST_AND_SENSOR, "event_time"]
 UNORDERED = list(INPUT_ORDER)
 
 # These tell the creations of entities apart.

@@ -17,7 +17,7 @@ from gaugeline.functions.answers import is_ok
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import PER_REQUEST_AND_SENSOR, ObservationPoster
+from gaugeline.sinks.server import PER_REQUEST_AND_MEASUREMENT, ObservationPoster
 from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources import schemas
@@ -51,7 +51,7 @@ def post_or_defer(readings: DataFrame, poster: ObservationPoster, deferred: Log,
         return deferred.missing_from_run(unposted, INPUT_ORDER, run)
 
     with poster.watch.impatient():
-        poster.drain(unsettled(readings), PER_REQUEST_AND_SENSOR, run)
+        poster.drain(unsettled(readings), PER_REQUEST_AND_MEASUREMENT, run)
         if poster.watch.stalled is not None:
             rest = unsettled(poster.watch.set_aside(readings))
             deferred.append(rest.select(deferred.schema().names), run)
@@ -68,7 +68,7 @@ def stream_slow_lane(
 
     def post(readings: DataFrame, batch: MicroBatch) -> None:
         unposted = stage(poster.log.missing_from_run(readings, INPUT_ORDER, batch.run))
-        poster.drain(unposted, PER_REQUEST_AND_SENSOR, batch.run)
+        poster.drain(unposted, PER_REQUEST_AND_MEASUREMENT, batch.run)
 
     reader = out.spark.readStream.schema(deferred.schema())
     arrivals = reader.parquet(deferred.path, recursiveFileLookup=True)
