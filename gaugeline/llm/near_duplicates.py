@@ -75,7 +75,7 @@ def link_near_duplicates(
     and fills a group by itself.
 
     Counting must look at every link between different texts. Without ``count_links`` the column is
-    left out, and a large group of near copies costs time only in proportion to its size.
+    left out, and a large, well-linked group of near copies costs time in proportion to its size.
     """
     classes = evaluated(docs.sparkSession, lambda: _classify(docs, similarity, count_links))
     component = F.nullif("root.id", F.lit(_NO_ID)).alias("component_id")
