@@ -58,14 +58,42 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     a lone leaf is its own subroot. A null value counts as a dash, unlike an empty one, and texts of
     any length are hashed whole. Columns outside the layout are ignored. No rows give no nodes.
     """
-    tree = F.coalesce(F.concat(F.lit("="), F.col(layout.group_by).cast("string")), F.lit(""))
-    hashed = docs.select(tree.alias("tree"), "doc_id", layout.leaf().alias("digest"))
-    nodes = _grown(evaluated(docs.sparkSession, lambda: hashed), ["doc_id", "digest"], layout)
-    leftmost = nodes.where("start = 0").groupBy(F.col("tree").alias("subtree"))
-    subroots = leftmost.agg(F.max_by("digest", "end").alias("digest")).withColumn("tree", F.lit(""))
-    top = _grown(stage(subroots), ["subtree"], layout)
-    tiers = [tier.withColumn("in_top_tree", F.lit(tier is top)) for tier in (nodes, top)]
-    return _united(tiers)
+    return _manifest_of(_hashed(docs, layout), layout)
+
+
+def update_manifest(
+    manifest: DataFrame,
+    added: DataFrame,
+    withdrawn: DataFrame | None = None,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """The manifest of the corpus without the ids in ``withdrawn``, and then with the added rows.
+
+    It equals the one built from that corpus, but only the added texts are read: the other leaves
+    are reused. To replace a row, withdraw its id and add it again. An id, null included, withdraws
+    all its rows, and one that is unknown or repeated does no harm. Either table may be empty.
+    """
+    new, kept = _hashed(added, layout), _leaves(manifest)
+    if withdrawn is not None:
+        kept = _matched_by_id(kept, withdrawn, "anti")
+    return _manifest_of(new.unionByName(kept.select(new.columns)), layout)
+
+
+def manifest_excerpt(manifest: DataFrame, docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Just the nodes that prove the rows with these ids: their leaves, ancestors and the top tree.
+
+    Proofs and audits take an excerpt like a manifest and lead to the same root, at a cost that
+    grows with the excerpt alone. So it can go along with a part of the corpus. It cannot be
+    updated. Ids match as in ``update_manifest``, and other columns of ``docs`` are ignored.
+    """
+    nodes = manifest.where("NOT in_top_tree")
+    ancestors = [
+        record(level=F.lit(level), start=_bucket("start", level, layout) * layout.fanout**level)
+        for level in range(_height(nodes) + 1)
+    ]
+    leaves = _matched_by_id(_leaves(manifest), docs, "semi")
+    places = stage(leaves.select("tree", F.inline(F.array(*ancestors))).distinct())
+    return manifest.where("in_top_tree").unionByName(nodes.join(places, places.columns, "semi"))
 
 
 def manifest_root(manifest: DataFrame) -> str | None:
@@ -94,14 +122,13 @@ def audit(manifest: DataFrame, docs: DataFrame, layout: Layout = Layout()) -> Da
     leads from it, and ``verified`` whether that is the root. A lost row gives two nulls and false.
     Of several rows with an id, null included, an unchanged one counts, or else the least digest.
     """
-    id_text = F.concat_ws("", "doc_id").alias("id")
-    hashed = docs.select(id_text, layout.leaf().alias("digest"))
+    hashed = docs.select(_id_text(), layout.leaf().alias("digest"))
     shown = evaluated(docs.sparkSession, lambda: hashed)
     intact = shown.distinct().withColumn("intact", F.col("digest"))
     by_id = shown.groupBy("id").agg(F.min("digest").alias("other"))
 
     leaves = _leaves(manifest)
-    matched = lookup(leaves.select("*", id_text), intact, ["id", "digest"], _LABEL)
+    matched = lookup(leaves.select("*", _id_text()), intact, ["id", "digest"], _LABEL)
     matched = lookup(matched, by_id, ["id"], _LABEL)
     found = matched.select(*leaves.columns, F.coalesce("intact", "other").alias("found_leaf"))
     folded = _proven(found, manifest, layout).withColumn(
@@ -133,6 +160,34 @@ def _leaves(manifest: DataFrame) -> DataFrame:
     return manifest.where("NOT in_top_tree AND level = 0").select(*_LABEL, "digest", "doc_id")
 
 
+def _height(nodes: DataFrame) -> int:
+    return nodes.where("level > 0").agg(F.max("level")).first()[0] or 0
+
+
+def _id_text() -> Column:
+    """The id as a key under which nulls match each other."""
+    return F.concat_ws("", "doc_id").alias("id")
+
+
+def _matched_by_id(leaves: DataFrame, docs: DataFrame, how: str) -> DataFrame:
+    ids = stage(docs.select(_id_text()).distinct())
+    return lookup(leaves.select("*", _id_text()), ids, ["id"], _LABEL, how).drop("id")
+
+
+def _hashed(docs: DataFrame, layout: Layout) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit("="), F.col(layout.group_by).cast("string")), F.lit(""))
+    return docs.select(tree.alias("tree"), "doc_id", layout.leaf().alias("digest"))
+
+
+def _manifest_of(hashed: DataFrame, layout: Layout) -> DataFrame:
+    nodes = _grown(evaluated(hashed.sparkSession, lambda: hashed), ["doc_id", "digest"], layout)
+    leftmost = nodes.where("start = 0").groupBy(F.col("tree").alias("subtree"))
+    subroots = leftmost.agg(F.max_by("digest", "end").alias("digest")).withColumn("tree", F.lit(""))
+    top = _grown(stage(subroots), ["subtree"], layout)
+    tiers = [tier.withColumn("in_top_tree", F.lit(tier is top)) for tier in (nodes, top)]
+    return _united(tiers)
+
+
 def _grown(leaves: DataFrame, order: list[str], layout: Layout) -> DataFrame:
     """All levels of the leaves' trees. No key of a shuffle has more rows than a node's children."""
     # The number parts identical leaves, which a sort by range could not otherwise spread.
@@ -176,8 +231,7 @@ def _with_paths(leaves: DataFrame, nodes: DataFrame, layout: Layout) -> DataFram
     Ancestors are attached from the top down. So no key of a join has more rows than a node has
     children, and only the paths of inner nodes, a fraction of the whole, are ever shuffled.
     """
-    height = nodes.where("level > 0").agg(F.max("level")).first()[0] or 0
-    inner = nodes.select(*_LABEL, "digest", "children", "level")
+    inner, height = nodes.select(*_LABEL, "digest", "children", "level"), _height(nodes)
     levels = [leaves, *(inner.where(F.col("level") == level + 1) for level in range(height))]
     no_steps = F.array().cast(_PROOF_TYPE)
     above = levels.pop().withColumns({"apex": F.col("digest"), "proof": no_steps})

@@ -10,9 +10,12 @@ from gaugeline.llm.manifest import (
     audit,
     build_manifest,
     inclusion_proofs,
+    manifest_excerpt,
     manifest_root,
     unlisted_rows,
+    update_manifest,
 )
+from gaugeline.workspace import stage
 from tests.llm import merkle
 from tests.llm.corpora import DOCUMENT_SCHEMA, assert_carried, documents, with_clashing_columns
 from tests.support.compare import records, tuples
@@ -57,6 +60,36 @@ def test_proofs_equal_those_of_plain_trees(request, spark, rows, tmp_path, fanou
     assert manifest_root(manifest) == expected[0][2]
 
 
+@pytest.fixture(scope="module")
+def sealed(spark, rows):
+    return stage(build_manifest(table(spark, rows)))
+
+
+def test_an_update_equals_the_manifest_of_the_changed_corpus(spark, rows, sealed, forced_skew):
+    gone = [*rows[:9], rows[20], rows[20], {"doc_id": None}, {"doc_id": 9999}]
+    added = [{**rows[0], "text": "replaced"}, {**rows[30], "lang": "new"}, rows[31], rows[31]]
+    changes = (with_clashing_columns(table(spark, part)) for part in (added, gone))
+    updated = update_manifest(sealed, *changes)
+
+    ids = {row["doc_id"] for row in gone}
+    corpus = [row for row in rows if row["doc_id"] not in ids] + added
+    expected = sorted((merkle.leaf(row), *rest) for row, *rest in merkle.proofs(corpus))
+    assert tuples(inclusion_proofs(updated), "leaf", "subroot", "root", "proof") == expected
+
+
+def test_an_excerpt_proves_its_rows_against_the_root_of_the_whole(spark, rows, sealed):
+    one_per_group = {row["lang"]: row["doc_id"] for row in rows if rows.count(row) == 1}
+    ids = {None, *one_per_group.values()}
+    part = with_clashing_columns(table(spark, [row for row in rows if row["doc_id"] in ids]))
+    excerpt = stage(manifest_excerpt(sealed, part))
+
+    proven = [(row, *rest) for row, *rest in merkle.proofs(rows) if row["doc_id"] in ids]
+    expected = sorted((merkle.leaf(row), *rest, True) for row, *rest in proven)
+    assert tuples(audit(excerpt, part), "leaf", "subroot", "root", "proof", "verified") == expected
+    assert excerpt.count() < sealed.count() / 2
+    assert manifest_excerpt(sealed, part.limit(0)).where("NOT in_top_tree").isEmpty()
+
+
 def test_an_audit_finds_changed_lost_and_added_rows(spark):
     docs = documents(spark, ["same", None, "lost", "x", "y", "z"], [0, 1, 2, 3, 3, None])
     copy = documents(spark, ["same", "", "x", "Y", "z", "new"], [0, 1, 3, 3, None, 9])
@@ -82,3 +115,5 @@ def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     assert (row.subroot, row.root, row.proof, row.verified) == (row.leaf, row.leaf, [], True)
     empty = build_manifest(nothing)
     assert manifest_root(empty) is None and audit(empty, one).collect() == []
+    assert manifest_root(update_manifest(empty, one)) == row.leaf
+    assert update_manifest(build_manifest(one), nothing, withdrawn=one).isEmpty()
