@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.batches import binaries_of, bytes_of, run_sums, text_function
+from gaugeline.llm.batches import binaries_of, bytes_of, lists_of, run_sums, text_function
 from gaugeline.llm.columns import with_fields
 from gaugeline.llm.execution import per_worker
 from gaugeline.llm.merge_path import group_bounds
@@ -26,6 +26,7 @@ from gaugeline.llm.spelling import Speller
 CLOSES_GROUP = np.uint32(1 << 31)
 
 _FIELDS = "n_a long, n_b long, n_groups long, n_links long, tokens_a binary, tokens_b binary"
+_UNPACKED = ["ids_a", "groups_a", "ids_b", "groups_b"]
 
 # What follows an id: within a side, after A's side, after a group, and after the whole text.
 _SEPARATORS = [",", "|", ";", ""]
@@ -56,6 +57,31 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, as_text: bool = Fals
     return with_fields(docs, align(F.coalesce(spaced, F.lit(""))))
 
 
+def unpack_tokens(aligned: DataFrame) -> DataFrame:
+    """Replace the packed tokens of ``align_tokens`` by the plain arrays that a trainer reads.
+
+    ``ids_a`` and ``ids_b`` are the ids, and ``groups_a`` and ``groups_b`` give each token its
+    group, counted from 0 in every document. Without tokens, or with null ones, all four are empty.
+    Rows are neither added nor moved, and an input column with one of these names is replaced.
+    """
+
+    def unpack(tokens_a: pa.Array, tokens_b: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([*_unpacked(tokens_a), *_unpacked(tokens_b)], _UNPACKED)
+
+    fields = ", ".join(f"{name} array<int>" for name in _UNPACKED)
+    arrays = text_function(lambda: unpack, f"struct<{fields}>")("tokens_a", "tokens_b")
+    return with_fields(aligned, arrays).drop("tokens_a", "tokens_b")
+
+
+def _unpacked(tokens: pa.Array) -> list[pa.ListArray]:
+    data, byte_offsets = bytes_of(tokens)
+    marked = data.view(np.uint32)
+    offsets = byte_offsets // marked.itemsize
+    closed = np.append(0, np.cumsum(marked >= CLOSES_GROUP))
+    groups = closed[:-1] - np.repeat(closed[offsets[:-1]], np.diff(offsets))
+    return [lists_of(own.astype(np.int32), offsets) for own in (marked & ~CLOSES_GROUP, groups)]
+
+
 def _align_chunk(texts: pa.Array, spellers: list[Speller], id_words: pa.Array | None) -> pa.Array:
     """Align all texts in one merge. The end of a text is an end of both, so no group spans two."""
     encoded = [speller.encode(texts) for speller in spellers]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from gaugeline.llm.merge_path import group_bounds
 from gaugeline.llm.plans import ALIGNED_TOKENIZERS, read_table, token_alignment_report
 from gaugeline.llm.segments import tokenizer_file
-from gaugeline.llm.token_alignment import CLOSES_GROUP, align_tokens
+from gaugeline.llm.token_alignment import CLOSES_GROUP, align_tokens, unpack_tokens
 from gaugeline.llm.token_links import count_links, score_links
 from gaugeline.workspace import stage
 from tests.llm.corpora import assert_carried, by_id, documents, prose, with_clashing_columns
@@ -118,6 +118,17 @@ def test_scores_do_not_depend_on_how_many_pairs_are_broadcast(
         assert [(row.n_best, row.count_sum) for row in scored] == expected
 
 
+def test_unpacked_tokens_name_their_groups(spark, paths, texts, groups_of):
+    aligned = align_tokens(documents(spark, texts), *paths)
+    unpacked = unpack_tokens(aligned.withColumnRenamed("n_a", "ids_a"))
+    for row, groups in zip(by_id(unpacked), map(groups_of, texts), strict=True):
+        for side, found in enumerate([zip(row.ids_a, row.groups_a), zip(row.ids_b, row.groups_b)]):
+            assert list(found) == [(one, n) for n, ids in enumerate(groups) for one in ids[side]]
+    nulls = spark.createDataFrame([(None, None)], "tokens_a binary, tokens_b binary")
+    assert tuples(unpack_tokens(nulls)) == [([], [], [], [])]
+    assert unpack_tokens(nulls.limit(0)).collect() == []
+
+
 def test_a_huge_group_costs_only_its_distinct_pairs(spark):
     def group(*ids):
         return np.array([*ids[:-1], ids[-1] | CLOSES_GROUP], "<u4").tobytes()
