@@ -14,6 +14,8 @@ from gaugeline.skew.lookup import lookup
 from gaugeline.skew.series import Series
 from gaugeline.workspace import stage
 
+SENSOR_KEY = ["bridge_id", "sensor_id"]
+
 _RELEASE = ["config_id", "server", "datastream_id"]
 
 
@@ -34,15 +36,11 @@ def schedule_releases(configured: DataFrame, versions: DataFrame) -> DataFrame:
     null. ``released_at`` is the first moment from then on without one. ``config_id``, ``server``
     and ``datastream_id`` are those of that moment. All four are null while there is none.
     """
-    entry = F.explode("datastreams").alias("sensor_id", "datastream_id")
-    served = versions.where("server IS NOT NULL")
-    periods = served.select("bridge_id", "config_id", "server", "deployed_at", "replaced_at", entry)
+    periods = _openings(versions).select(*SENSOR_KEY, *_RELEASE, "deployed_at", "replaced_at")
     # With time reversed, the first period to end after an arrival is the last to begin before it.
     reversed_end = F.coalesce(-epoch_micros(F.col("replaced_at")), F.lit(ALWAYS))
     reversed_arrival = -epoch_micros(F.col("received_at"))
-    open_periods = History.of(
-        periods.where(is_usable_id("datastream_id")), ["bridge_id", "sensor_id"], reversed_end
-    )
+    open_periods = History.of(periods, SENSOR_KEY, reversed_end)
     matched = open_periods.attach(configured, reversed_arrival - 1, "release", ["batch_id", "pos"])
 
     opened, arrival = F.col("release.deployed_at"), F.col("received_at")
@@ -53,3 +51,43 @@ def schedule_releases(configured: DataFrame, versions: DataFrame) -> DataFrame:
         **{name: F.col("release")[name] for name in _RELEASE},
     }
     return matched.withColumns(schedule).drop("release", "connector", "has_datastreams")
+
+
+def news(scheduled: DataFrame) -> DataFrame:
+    """The readings that are released, or held for another reason than ``was_held_for``."""
+    return scheduled.where("released_at IS NOT NULL OR NOT held_for <=> was_held_for")
+
+
+def within_reach(waiting: DataFrame, deployed: DataFrame) -> DataFrame:
+    """The waiting sensors of bridges with new versions, ``waiting_since`` cut to what these affect.
+
+    A version that gives a sensor a server and a datastream may release all its readings. Any other
+    can only change the reason for which those are held that arrived after it was deployed.
+    """
+    firsts = deployed.groupBy("bridge_id").agg(F.min("deployed_at").alias("deployed_at"))
+    opened = _openings(deployed).select(*SENSOR_KEY, F.lit(True).alias("is_opened")).distinct()
+    own = lookup(waiting, firsts, ["bridge_id"], ["sensor_id"], "inner")
+    since = F.greatest("waiting_since", F.when(F.isnull("is_opened"), F.col("deployed_at")))
+    return own.join(opened, SENSOR_KEY, "left").select(*SENSOR_KEY, since.alias("waiting_since"))
+
+
+def moved_waits(waiting: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """The sensors whose ``waiting_since`` the readings change; it is null where none waits now.
+
+    If ``scheduled`` frees a reading that was held, it must have all that its sensor waited with.
+    """
+    is_held = F.isnull("released_at")
+    touched = scheduled.where(is_held | F.isnotnull("was_held_for")).groupBy(*SENSOR_KEY).agg(
+        F.min(F.when(is_held, F.col("received_at"))).alias("oldest_held"),
+        F.bool_and(is_held).alias("frees_none"),
+    )
+    since = F.least("oldest_held", F.when(F.col("frees_none"), F.col("waiting_since")))
+    moved = touched.join(waiting, SENSOR_KEY, "left").where(~F.equal_null("waiting_since", since))
+    return moved.select(*SENSOR_KEY, since.alias("waiting_since"))
+
+
+def _openings(versions: DataFrame) -> DataFrame:
+    """The versions with a server, once for each ``sensor_id`` with a usable ``datastream_id``."""
+    entry = F.explode("datastreams").alias("sensor_id", "datastream_id")
+    entries = versions.where("server IS NOT NULL").select("*", entry).drop("datastreams")
+    return entries.where(is_usable_id("datastream_id"))

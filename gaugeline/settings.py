@@ -66,6 +66,11 @@ class Settings:
         """The base URL without trailing slashes, or None if no server is configured."""
         return self.base_url.rstrip("/") or None
 
+    @property
+    def slow_answer_s(self) -> float:
+        """From this time on, an answer counts against the ``patience`` with its server."""
+        return self.timeout_s / 2
+
     def path(self, kind: str) -> str:
         """The path below the base URL at which entities of this kind are created."""
         return {

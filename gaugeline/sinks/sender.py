@@ -74,6 +74,7 @@ class Sender:
     ) -> None:
         self._transport = transport
         self._timeout_s = settings.timeout_s
+        self._slow_answer_s = settings.slow_answer_s
         self._tokens = settings.tokens_by_endpoint() if routed else {}
         self._default_token = "" if routed else settings.auth_token
         self._failures = (OSError, ValueError, InvalidURL) if routed else (OSError,)
@@ -137,7 +138,7 @@ class Sender:
         server = request[0].rpartition("/")[0]
         if slow[server] < self._patience:
             attempt = self._attempt(*request, self._retry_no)
-            is_slow = attempt.latency_ms / 1000 >= self._timeout_s / 2
+            is_slow = attempt.latency_ms / 1000 >= self._slow_answer_s
             slow[server] = slow[server] + 1 if is_slow else 0
             yield attempt._replace(pace=0.0) if slow[server] == self._patience else attempt
 

@@ -26,9 +26,10 @@ class Watch:
         self._slow_answers = patience
 
     @contextmanager
-    def impatient(self) -> Iterator[None]:
-        """Within the block, a server that stalls is set aside and gets no further posts."""
+    def impatient(self, known: DataFrame | None = None) -> Iterator[None]:
+        """Within the block, a server that stalls, or is ``known`` to, gets no further posts."""
         self.patience = self._slow_answers
+        self.stalled = None if known is None else known.select("server")
         try:
             yield
         finally:

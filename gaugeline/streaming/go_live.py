@@ -15,30 +15,37 @@ from gaugeline.operators import releases, routing, validation
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.server import ObservationPoster
-from gaugeline.sinks.tables import Changes
+from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Transport
-from gaugeline.skew.lookup import lookup
+from gaugeline.skew.ranking import last_rows
 from gaugeline.sources import schemas
 from gaugeline.sources.tables import spread_envelopes
-from gaugeline.streaming.runner import MicroBatch, for_each_pair
-from gaugeline.streaming.slow_lane import deferred_table, post_or_defer, with_deferred_answers
+from gaugeline.streaming.backlog import Backlog
+from gaugeline.streaming.runner import MicroBatch, arrivals_in, declared_log, for_each_pair
+from gaugeline.streaming.slow_lane import DEFERRED_ATTEMPTS, Handover
 from gaugeline.workspace import stage
 
-# The backlog is filed in this many groups of bridges. An output folder depends on the number.
-_BRIDGE_GROUPS = 32
-_GROUP_COLUMN = "bridge_group"
 _ARRIVAL = ["bridge_id", "received_at"]
+_ANSWER = ["status_code", "endpoint"]
 
 
-def backlog_table(out: Output) -> Changes:
-    """The table ``backlog``: the readings that wait, whole, and what each is ``held_for``."""
-    # With the bridge in the key, other bridges' rows are dropped before the latest are chosen.
-    return out.changes("backlog", ["bridge_id", *INPUT_ORDER], _GROUP_COLUMN)
+def completed_settings(out: Output) -> Log:
+    """The versions of the settings that the stream follows beside those in its input."""
+    return declared_log(out, "completed_settings", schemas.CONNECTOR_SETTINGS)
+
+
+def retry_output(out: Output) -> Output:
+    """The folder for the attempts that repeat the stream's failed posts."""
+    return Output(out.spark, f"{out.folder}/retries")
 
 
 def current_outcomes(out: Output) -> DataFrame:
     """One row for every accepted reading: whether it waits, and else where it went and how."""
-    return with_deferred_answers(delivery_log(out).read(), out)
+    outcomes = delivery_log(out).read()
+    for later in (out.log(DEFERRED_ATTEMPTS), retry_output(out).log(ATTEMPTS)):
+        if later.exists():
+            outcomes = _with_last_answers(outcomes, later.read())
+    return outcomes
 
 
 def stream_go_live(
@@ -53,7 +60,7 @@ def stream_go_live(
 
     Both inputs are streams. A reading without a server or a datastream waits in ``backlog``, and a
     request that finds no server or no map at all gets a document in ``push_dry_runs``. New settings
-    release the backlog of their own bridge, even if no request follows them; nothing else reads it.
+    release the backlog of their own bridge, even if no request follows them.
     ``delivery_log`` has a row for every accepted reading, which a release replaces.
 
     Settings should be in their stream by the time that they take effect. If they come later, the
@@ -61,7 +68,7 @@ def stream_go_live(
 
     The readings of a server that stalls are left to ``stream_slow_lane``, which has to run too.
     """
-    known, backlog, deferred = out.log("settings_versions"), backlog_table(out), deferred_table(out)
+    known, backlog, handover = out.log("settings_versions"), Backlog(out), Handover(out)
     poster = ObservationPoster(out.log(ATTEMPTS), settings, transport, routed=True)
 
     def advance(requests: DataFrame, deployments: DataFrame, batch: MicroBatch) -> None:
@@ -69,9 +76,10 @@ def stream_go_live(
         batches = validation.reject_invalid_batches(screen(spread_envelopes(requests), out))
         arrived = validation.accepted_readings(batches)
         arrived = arrived.withColumn("was_held_for", F.lit(None).cast("string"))
-        waiting = arrived.limit(0)
-        if batch.number:
-            waiting = _waiting_for(known.read_run(batch.run), backlog, batch)
+        waiting, deployed = arrived.limit(0), known.read_run(batch.run)
+        if batch.number and not deployed.isEmpty():
+            affected = backlog.affected_by(deployed, batch.number)
+            waiting = stage(affected.withColumnRenamed("held_for", "was_held_for"))
 
         arrivals = batches.select(_ARRIVAL).union(waiting.select(_ARRIVAL))
         versions = stage(releases.versions_since(known.read(), arrivals))
@@ -80,41 +88,27 @@ def stream_go_live(
         write_dry_runs(configured, out, settings, routing.PUSH)
 
         readings = routing.with_settings_in_force(arrived.unionByName(waiting), history, settings)
-        scheduled = releases.schedule_releases(readings, versions)
-        news = stage(scheduled.where("released_at IS NOT NULL OR NOT held_for <=> was_held_for"))
-        post_or_defer(news.where("released_at IS NOT NULL"), poster, deferred, batch.run)
-        outcomes = _outcomes(news, poster.log.read_run(batch.run))
+        scheduled = stage(releases.schedule_releases(readings, versions))
+        handover.post_or_defer(scheduled.where("released_at IS NOT NULL"), poster, batch.run)
+        outcomes = _outcomes(releases.news(scheduled), poster.log.read_run(batch.run))
         delivery_log(out).complete_run(outcomes, batch.number)
-        _update_backlog(backlog, news, batch)
-
-    return for_each_pair(envelopes, connector_settings, out, "go_live", advance, every)
+        backlog.update(scheduled, batch.number)
 
-
-def _waiting_for(deployments: DataFrame, backlog: Changes, batch: MicroBatch) -> DataFrame:
-    """The backlog of the bridges that have new settings. Other groups of bridges stay unread."""
-    bridges = stage(_with_group(deployments.select("bridge_id").distinct()))
-    held = backlog.read(backlog.log.periods(of=bridges), before=batch.number).drop(_GROUP_COLUMN)
-    own = lookup(held, bridges, ["bridge_id"], INPUT_ORDER, "semi")
-    return stage(own.withColumnRenamed("held_for", "was_held_for"))
+    completed = arrivals_in(completed_settings(out))
+    all_settings = connector_settings.select(completed.columns).union(completed)
+    return for_each_pair(envelopes, all_settings, out, "go_live", advance, every)
 
 
 def _outcomes(news: DataFrame, attempts: DataFrame) -> DataFrame:
-    answers = attempts.select(*INPUT_ORDER, "status_code", "endpoint")
+    answers = attempts.select(*INPUT_ORDER, *_ANSWER)
     schedule = ["sensor_id", "held_for", "released_at", "config_id", "datastream_id"]
     outcomes = news.select(*INPUT_ORDER, *schedule).join(answers, INPUT_ORDER, "left")
     return outcomes.withColumn("ok", is_ok())
 
 
-def _update_backlog(backlog: Changes, news: DataFrame, batch: MicroBatch) -> None:
-    grouped = _with_group(news).hint("rebalance", _GROUP_COLUMN)
-    held = grouped.where("released_at IS NULL")
-    freed = grouped.where("released_at IS NOT NULL AND was_held_for IS NOT NULL")
-    backlog.complete_run(
-        held.select(*schemas.columns("readings"), "held_for", _GROUP_COLUMN),
-        batch.number,
-        removed=freed.select("bridge_id", *INPUT_ORDER, _GROUP_COLUMN),
-    )
-
-
-def _with_group(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_GROUP_COLUMN, F.pmod(F.hash("bridge_id"), F.lit(_BRIDGE_GROUPS)))
+def _with_last_answers(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
+    last = last_rows(attempts, INPUT_ORDER, ["response_id"])
+    answers, later = last.select(*INPUT_ORDER, F.struct(*_ANSWER).alias("later")), F.col("later")
+    filled = {name: F.coalesce(later, F.struct(*_ANSWER))[name] for name in _ANSWER}
+    completed = outcomes.join(answers, INPUT_ORDER, "left").withColumns(filled)
+    return completed.withColumn("ok", is_ok()).drop("later")

@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugeline.sinks.output import Output
+from gaugeline.sinks.tables import Log
 from gaugeline.workspace import stage, staging_scope
 
 
@@ -94,6 +96,18 @@ def to_files(stream: DataFrame, out: Output, table: str, every: str | None) -> S
     return _start(writer, f"{out.folder}/_checkpoint_{table}", every)
 
 
+def declared_log(out: Output, name: str, columns: str) -> Log:
+    """A log that exists from now on, so that a stream can read it before anything is written."""
+    log = out.log(name)
+    log.declare(StructType.fromDDL(columns))
+    return log
+
+
+def arrivals_in(log: Log) -> DataFrame:
+    """The rows that are added to a log, as a stream."""
+    return log.spark.readStream.schema(log.schema()).parquet(log.path, recursiveFileLookup=True)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one of them fails, stop the others and raise."""
     running = list(queries)

@@ -2,6 +2,9 @@
 
 The first stream appends what it could not post to ``deferred_readings``. The slow lane reads that
 table under a checkpoint of its own, and logs its answers in ``deferred_responses``.
+
+A server that has stalled costs the first stream no further timeout, also after a restart: all its
+readings are deferred until the slow lane has had a prompt answer from it.
 """
 
 from __future__ import annotations
@@ -11,57 +14,71 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from gaugeline.functions.answers import is_ok
 from gaugeline.functions.readings import INPUT_ORDER
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.server import PER_REQUEST_AND_MEASUREMENT, ObservationPoster
-from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Transport
+from gaugeline.skew.ranking import last_rows
 from gaugeline.sources import schemas
-from gaugeline.streaming.runner import MicroBatch, for_each_batch
+from gaugeline.streaming.runner import MicroBatch, arrivals_in, declared_log, for_each_batch
 from gaugeline.workspace import stage
 
 DEFERRED_ATTEMPTS = "deferred_responses"
 
 _DEFERRED_SCHEMA = f"{schemas.READINGS}, server STRING, datastream_id STRING"
-_ANSWER = ["status_code", "endpoint"]
+_RECOVERIES_SCHEMA = "server STRING, recovered_at TIMESTAMP_NTZ"
 
 # A waiting task holds a core, so the slow lane takes only one in this many.
 _CORES_PER_SLOW_CONNECTION = 4
 
 
-def deferred_table(out: Output) -> Log:
-    """The table ``deferred_readings``. It exists from now on, so that a stream can read it."""
-    deferred = out.log("deferred_readings")
-    deferred.declare(StructType.fromDDL(_DEFERRED_SCHEMA))
-    return deferred
+class Handover:
+    """The tables between the two streams. The slow lane writes ``recoveries`` and no other."""
 
+    def __init__(self, out: Output) -> None:
+        self.deferred = declared_log(out, "deferred_readings", _DEFERRED_SCHEMA)
+        self.recoveries = declared_log(out, "server_recoveries", _RECOVERIES_SCHEMA)
+        self._stalls = out.log("server_stalls")
 
-def post_or_defer(readings: DataFrame, poster: ObservationPoster, deferred: Log, run: str) -> None:
-    """Post the staged readings of a micro-batch, and defer those whose server stalls.
+    def stalled_servers(self) -> DataFrame | None:
+        """Each ``server`` that has not recovered since ``stalled_at``, or None if there is none."""
+        if not self._stalls.exists():
+            return None
+        events = self._stalls.read().unionByName(self.recoveries.read(), allowMissingColumns=True)
+        times = [F.max(name).alias(name) for name in ("stalled_at", "recovered_at")]
+        servers = events.groupBy("server").agg(*times)
+        stalled = stage(servers.where("recovered_at IS NULL OR recovered_at < stalled_at"))
+        return None if stalled.isEmpty() else stalled.drop("recovered_at")
 
-    A replay repeats neither the posts that are logged nor those that it has handed over.
-    """
+    def post_or_defer(self, readings: DataFrame, poster: ObservationPoster, run: str) -> None:
+        """Post the staged readings of a micro-batch, and defer those whose server stalls.
 
-    def unsettled(rows: DataFrame) -> DataFrame:
-        unposted = poster.log.missing_from_run(rows, INPUT_ORDER, run)
-        return deferred.missing_from_run(unposted, INPUT_ORDER, run)
+        A replay repeats neither the posts that are logged nor those that it has handed over.
+        """
 
-    with poster.watch.impatient():
-        poster.drain(unsettled(readings), PER_REQUEST_AND_MEASUREMENT, run)
-        if poster.watch.stalled is not None:
-            rest = unsettled(poster.watch.set_aside(readings))
-            deferred.append(rest.select(deferred.schema().names), run)
+        def unsettled(rows: DataFrame) -> DataFrame:
+            unposted = poster.log.missing_from_run(rows, INPUT_ORDER, run)
+            return self.deferred.missing_from_run(unposted, INPUT_ORDER, run)
+
+        with poster.watch.impatient(self.stalled_servers()):
+            poster.drain(unsettled(readings), PER_REQUEST_AND_MEASUREMENT, run)
+            if poster.watch.stalled is not None:
+                rest = unsettled(poster.watch.set_aside(readings))
+                self.deferred.append(rest.select(self.deferred.schema().names), run)
+                given_up = poster.log.read_run(run).where("pace = 0").groupBy("server")
+                self._stalls.append(given_up.agg(F.max("sent_at").alias("stalled_at")), run)
 
 
 def stream_slow_lane(
     out: Output, settings: Settings, transport: Transport, every: str | None = None
 ) -> StreamingQuery:
-    """Post each deferred reading once, however long its server takes to answer or to time out."""
-    deferred, cores = deferred_table(out), out.spark.sparkContext.defaultParallelism
+    """Post each deferred reading once, however long its server takes to answer or to time out.
+
+    A server whose last answer in a micro-batch was prompt is given back to the first stream.
+    """
+    handover, cores = Handover(out), out.spark.sparkContext.defaultParallelism
     connections = min(max(cores // _CORES_PER_SLOW_CONNECTION, 1), settings.connections or cores)
     narrow = replace(settings, connections=connections)
     poster = ObservationPoster(out.log(DEFERRED_ATTEMPTS), narrow, transport, routed=True)
@@ -69,18 +86,9 @@ def stream_slow_lane(
     def post(readings: DataFrame, batch: MicroBatch) -> None:
         unposted = stage(poster.log.missing_from_run(readings, INPUT_ORDER, batch.run))
         poster.drain(unposted, PER_REQUEST_AND_MEASUREMENT, batch.run)
+        last = last_rows(poster.log.read_run(batch.run), ["server"], ["sent_at"])
+        prompt = last.where(F.col("latency_ms") / 1000 < settings.slow_answer_s)
+        recovered = prompt.select("server", F.col("sent_at").alias("recovered_at"))
+        handover.recoveries.append(recovered, batch.run)
 
-    reader = out.spark.readStream.schema(deferred.schema())
-    arrivals = reader.parquet(deferred.path, recursiveFileLookup=True)
-    return for_each_batch(arrivals, out, "slow_lane", post, every)
-
-
-def with_deferred_answers(outcomes: DataFrame, out: Output) -> DataFrame:
-    """Fill in ``status_code``, ``endpoint`` and ``ok`` for what the slow lane has posted."""
-    attempts = out.log(DEFERRED_ATTEMPTS)
-    if not attempts.exists():
-        return outcomes
-    answers = attempts.read().select(*INPUT_ORDER, F.struct(*_ANSWER).alias("late"))
-    filled = {name: F.coalesce(name, F.col("late")[name]) for name in _ANSWER}
-    completed = outcomes.join(answers, INPUT_ORDER, "left").withColumns(filled)
-    return completed.withColumn("ok", is_ok()).drop("late")
+    return for_each_batch(arrivals_in(handover.deferred), out, "slow_lane", post, every)

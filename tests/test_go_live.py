@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.jobs.delivery import delivery_log
 from gaugeline.jobs.ingest import dry_runs
@@ -12,6 +13,7 @@ from gaugeline.settings import Settings
 from gaugeline.sinks import rehearsal
 from gaugeline.sources.tables import FILES_PER_TRIGGER_SETTING, Tables
 from gaugeline.streaming import go_live, slow_lane
+from gaugeline.streaming.backlog import Backlog
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.crashes import PARTLY, crash_at_commit
@@ -30,7 +32,7 @@ def in_time_order(tables):
     return sorted(events, key=lambda event: event[:2])
 
 
-@pytest.mark.parametrize("crash_table", ["backlog", "delivery_log"])
+@pytest.mark.parametrize("crash_table", ["backlog", "waiting_sensors", "delivery_log"])
 def test_a_stream_in_three_runs_with_a_crash_posts_each_release_once(
     spark, tmp_path, out, server, crash_table
 ):
@@ -49,7 +51,10 @@ def test_a_stream_in_three_runs_with_a_crash_posts_each_release_once(
     assert_same_rows(records(result), run_sql(folder, statements()["stream_go_live"]))
     assert len(server.requests()) == result.where("released_at IS NOT NULL").count() > 0
     held = tuples(result.where("released_at IS NULL"), "batch_id", "pos", "held_for")
-    assert tuples(go_live.backlog_table(out).read(), "batch_id", "pos", "held_for") == held
+    waiting = Backlog(out).readings()
+    assert tuples(waiting, "batch_id", "pos", "held_for") == held
+    oldest = waiting.groupBy("bridge_id", "sensor_id").agg(F.min("received_at"))
+    assert tuples(Backlog(out).sensors()) == tuples(oldest)
 
 
 def test_requests_in_small_steps_never_overtake_the_settings(spark, tmp_path):
@@ -94,7 +99,7 @@ def test_settings_after_the_last_request_release_the_backlog(spark, tmp_path, ou
     urls = [f"{base}/Observations" for base in (NORTH, NORTH, SOUTH)]
     assert [note["url"] for note in server.requests()] == urls
     assert tuples(delivery_log(out).read().where("ok"), "endpoint") == [(url,) for url in urls]
-    assert tuples(go_live.backlog_table(out).read(), "sensor_id") == [("never",)]
+    assert tuples(Backlog(out).readings(), "sensor_id") == [("never",)]
     assert delivery_log(out).log.read_run(2).count() == 1
 
 
@@ -111,6 +116,34 @@ def test_the_backlog_is_read_only_for_bridges_with_new_settings(spark, tmp_path,
     assert server.results() == [3]
 
 
+def test_a_release_opens_no_day_before_its_sensor_began_to_wait(spark, tmp_path, out, server):
+    day = 24 * 60
+    stray = [envelope(n, [element(sensor_id="never")], minute=n * day) for n in range(3)]
+    new = [envelope(10 + n, [element(value=n)], minute=n * day) for n in (1, 2)]
+    folder = write_tables(tmp_path / "in", envelopes=stray + new)
+    bridges.stream_go_live(spark, folder, out.folder, transport=server)
+    # The first day's file is damaged on purpose, so that any read of it would fail.
+    min(Path(out.folder, "backlog").rglob("*.parquet")).write_bytes(b"unreadable")
+
+    # The sensor is mapped for a minute between its two readings, and later for good.
+    brief = [deployment(1, NORTH, {"a": 7}, day + 1), deployment(2, NORTH, {"b": 8}, day + 2)]
+    add_file(folder, "connector_settings", brief)
+    bridges.stream_go_live(spark, folder, out.folder, transport=server)
+    assert tuples(Backlog(out).sensors()) == [(1, "a", at(2 * day)), (1, "never", at(0))]
+
+    add_file(folder, "connector_settings", [deployment(3, NORTH, {"a": 9}, 3 * day)])
+    result = bridges.stream_go_live(spark, folder, out.folder, transport=server)
+    assert tuples(result, "batch_id", "held_for", "datastream_id") == [
+        (0, "no_server", None),
+        (1, "no_server", None),
+        (2, "unmapped", None),
+        (11, "no_server", "7"),
+        (12, "unmapped", "9"),
+    ]
+    assert server.results() == [1, 2]
+    assert tuples(out.log("waiting_sensors").read_run(2)) == [(1, "a", None)]
+
+
 @pytest.fixture
 def two_servers(tmp_path):
     """Two files of requests, of which the odd ones are for the server in the south."""
@@ -129,11 +162,27 @@ def test_a_hanging_server_delays_no_later_micro_batch(spark, two_servers, out, s
         for _ in range(2):
             result = bridges.stream_go_live(spark, two_servers, out.folder, **options)
     posted = server.results()
-    assert sorted(posted[:8]) == sorted([1, 7, *range(0, 12, 2)]) and posted[8:] == [3, 5, 9, 11]
+    assert sorted(posted[:7]) == sorted([1, *range(0, 12, 2)]) and posted[7:] == [3, 5, 7, 9, 11]
     statuses = [(n, None if n % 2 else 201) for n in range(12)]
     assert tuples(result, "batch_id", "status_code") == statuses
 
 
+def test_a_stalled_server_stays_in_the_slow_lane_until_it_answers_promptly(
+    spark, tmp_path, out, server
+):
+    options = {"settings": Settings(timeout_s=0.4, connections=1, patience=1), "transport": server}
+    folder = write_tables(tmp_path / "in", connector_settings=[deployment(1, SOUTH, {"a": 7})])
+    is_stalled = []
+    for number, transport in enumerate([hanging(SOUTH), hanging(SOUTH), accepting, accepting]):
+        server.transport = transport
+        add_file(folder, "envelopes", [envelope(number, [element(value=number)])])
+        bridges.stream_go_live(spark, folder, out.folder, **options)
+        is_stalled.append(slow_lane.Handover(out).stalled_servers() is not None)
+    assert is_stalled == [True, True, False, False]
+    assert tuples(out.log(slow_lane.DEFERRED_ATTEMPTS).read(), "batch_id") == [(1,), (2,)]
+    assert server.results() == [0, 1, 2, 3]
+
+
 def test_the_slow_lane_runs_beside_the_stream_that_feeds_it(spark, two_servers, out, server):
     tables, server.transport = Tables(spark, two_servers), hanging(SOUTH)
     sources = tables.stream("envelopes"), tables.stream("connector_settings", eager=True)
