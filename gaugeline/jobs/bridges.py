@@ -41,6 +41,12 @@ from gaugeline.skew.lookup import lookup
 from gaugeline.sources.datastream_map import map_entries
 from gaugeline.workspace import stage
 
+MAPS = "datastream_maps"
+
+RETRY_REPORT = [
+    *INPUT_ORDER, "sensor_id", "endpoint", "datastream_id", "rounds", "status_code", "outcome"
+]
+
 # An id means something only to the bridge that asked for it and on the server that gave it.
 _ID_SCOPE = ["bridge_id", "server"]
 
@@ -89,19 +95,33 @@ def retry_per_bridge(
     requests = _routed_requests(envelopes, connector_settings, out, settings)
     _answer_in_turns(requests, connector_settings, out, poster)
 
-    first_failures = poster.log.read().where((F.col("retry_no") == 0) & ~is_ok())
-    addresses = first_failures.selectExpr(
+    addresses = first_failures(poster.log.read())
+    failed = repeat_posts(requests, addresses, poster, max_rounds, first_pause_s)
+
+    retried = stage(requests.join(failed.select("batch_id").distinct(), "batch_id", "semi"))
+    _answer_in_turns(retried, connector_settings, out, poster)
+    return delivery.settle_retries(failed, out).select(RETRY_REPORT)
+
+
+def first_failures(attempts: DataFrame) -> DataFrame:
+    """Where each reading went whose first attempt failed, with that attempt's ``last_status``."""
+    return attempts.where((F.col("retry_no") == 0) & ~is_ok()).selectExpr(
         *INPUT_ORDER, "server", "endpoint", "datastream_id", "status_code AS last_status"
     )
+
+
+def repeat_posts(
+    requests: DataFrame,
+    addresses: DataFrame,
+    poster: ObservationPoster,
+    max_rounds: int,
+    first_pause_s: float,
+) -> DataFrame:
+    """Retry the requests' readings at the addresses of ``first_failures``, and return them."""
     failed = stage(accepted_readings(requests).join(addresses, INPUT_ORDER))
     for readings in poster.watch.turns(failed):
         delivery.post_again(readings, poster, max_rounds, first_pause_s)
-
-    retried = stage(requests.join(failed.select("batch_id").distinct(), "batch_id", "semi"))
-    _answer_in_turns(retried, connector_settings, out, poster)
-    return delivery.settle_retries(failed, out).select(
-        *INPUT_ORDER, "sensor_id", "endpoint", "datastream_id", "rounds", "status_code", "outcome"
-    )
+    return failed
 
 
 def push_per_bridge(
@@ -166,7 +186,7 @@ def commission_bridges(
 
         answered = new.join(registrar.datastream_ids(), [*_ID_SCOPE, "sensor_id"], "left")
         report = out.publish("bridges", commissioning.commissioning_report(answered, bridges))
-        out.documents("datastream_maps").replace(commissioning.deployable_maps(report))
+        out.documents(MAPS).replace(commissioning.deployable_maps(report))
     return report.drop("connector")
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from gaugeline.functions.answers import is_usable_id
 from gaugeline.functions.payloads import SENSOR_FIELDS, record
 from gaugeline.functions.readings import INPUT_ORDER
+from gaugeline.functions.times import add_micros
 from gaugeline.operators import documents, routing
 from gaugeline.operators.documents import LIVE, PREVIEW
 from gaugeline.operators.registry import current_settings
 from gaugeline.settings import Settings
 from gaugeline.skew.lookup import lookup
+from gaugeline.skew.numbering import numbered_in_order
+from gaugeline.sources import schemas
 from gaugeline.sources.datastream_map import map_text
+from gaugeline.workspace import stage
 
 _SENSOR_KEY = ["bridge_id", "sensor_id"]
 
@@ -87,5 +91,21 @@ def deployable_maps(report: DataFrame) -> DataFrame:
     )
 
 
+def next_versions(maps: DataFrame, connector_settings: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``deployable_maps`` as rows of ``connector_settings``.
+
+    Each takes effect a microsecond after its bridge's newest settings and readings, so no wall
+    clock is involved. The ids count down below zero, out of the way of those that people deploy.
+    """
+    arrivals = readings.select("bridge_id", "received_at")
+    events = connector_settings.select("bridge_id", "deployed_at").union(arrivals)
+    next_moment = add_micros(F.max("deployed_at"), F.lit(1)).alias("deployed_at")
+    timed = stage(maps.join(events.groupBy("bridge_id").agg(next_moment), "bridge_id"))
+    first_id = min(connector_settings.agg(F.min("config_id")).first()[0] or 0, 0) - 1
+    numbered = numbered_in_order(timed, [], ["bridge_id"], "number")
+    versions = numbered.withColumn("config_id", first_id - F.col("number"))
+    return versions.select(schemas.columns("connector_settings"))
+
+
 def _configured_ids(bridges: DataFrame) -> DataFrame:
     return bridges.select("bridge_id", F.explode("datastreams").alias("sensor_id", "configured_id"))

@@ -11,7 +11,7 @@ from gaugeline.sinks import rehearsal
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.transport import Transport
 from gaugeline.sources.tables import Tables
-from gaugeline.streaming import go_live
+from gaugeline.streaming import follow_ups, go_live
 from gaugeline.streaming.runner import await_all
 from gaugeline.streaming.slow_lane import stream_slow_lane
 
@@ -111,6 +111,38 @@ def stream_go_live(
     return go_live.current_outcomes(output).drop("endpoint", "ok")
 
 
+def onboard_held_sensors(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Go live with what has arrived, register the sensors left waiting and post their readings."""
+    tables, output = Tables(spark, folder), Output.at(spark, out)
+    options = {"settings": settings, "transport": transport or rehearsal.transport_for(settings)}
+    stream_go_live(spark, folder, output.folder, **options)
+    follow_ups.commission_backlog(tables.connector_settings, output, **options)
+    return stream_go_live(spark, folder, output.folder, **options)
+
+
+def retry_released_readings(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    settings: Settings = Settings(),
+    transport: Transport | None = None,
+    first_pause_s: float = 0.0,
+) -> DataFrame:
+    """Go live with what has arrived, and repeat each failed post up to five times."""
+    tables, output = Tables(spark, folder), Output.at(spark, out)
+    transport = transport or rehearsal.transport_for(settings, rehearsal.recovering_server)
+    stream_go_live(spark, folder, output.folder, settings=settings, transport=transport)
+    return follow_ups.retry_releases(
+        tables.envelopes, output, settings, transport, first_pause_s=first_pause_s
+    )
+
+
 def _deliver(
     spark: SparkSession,
     folder: str,

@@ -98,6 +98,16 @@ def stream_go_live(spark: SparkSession, folder: str, out: str | None = None) ->
     return bridges.stream_go_live(spark, folder, out, settings=SETTINGS)
 
 
+def onboard_held_sensors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register and release the sensors that are held back, against the stand-in."""
+    return bridges.onboard_held_sensors(spark, folder, out, settings=SETTINGS)
+
+
+def retry_released_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Release the readings that have arrived and retry the failed ones, against the stand-in."""
+    return bridges.retry_released_readings(spark, folder, out, settings=SETTINGS)
+
+
 def repair_registrations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Finish the broken registrations against the stand-in."""
     return entities.repair_registrations(spark, folder, out, settings=SETTINGS)

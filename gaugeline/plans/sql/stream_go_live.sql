@@ -1,26 +1,3 @@
--- A reading can be released at its arrival or at any later deployment of its bridge.
-WITH moments AS (
-    SELECT batch_id, bridge_id, received_at AS moment FROM valid_envelopes
-    UNION
-    SELECT batch_id, bridge_id, deployed_at FROM valid_envelopes JOIN connector_settings
-        USING (bridge_id)
-    WHERE deployed_at > received_at
-), in_force AS (
-    SELECT batch_id, moment, config_id, base_url
-    FROM moments JOIN connector_settings USING (bridge_id)
-    WHERE deployed_at <= moment
-    QUALIFY row_number() OVER (
-        PARTITION BY batch_id, moment ORDER BY deployed_at DESC, config_id DESC) = 1
-), releases AS (
-    SELECT batch_id, pos, moment AS released_at, config_id, datastream_id, answer AS status_code
-    FROM incoming_readings JOIN in_force USING (batch_id)
-    JOIN configured_ids USING (config_id, sensor_id)
-    WHERE rtrim(base_url, '/') <> '' AND datastream_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY batch_id, pos ORDER BY moment) = 1
-)
-SELECT batch_id, pos, sensor_id,
-       CASE WHEN released_at = received_at THEN NULL WHEN base IS NULL THEN 'no_server'
-            WHEN NOT has_datastreams THEN 'no_datastreams' ELSE 'unmapped' END AS held_for,
-       released_at, releases.config_id, datastream_id, status_code
-FROM incoming_readings JOIN configured_requests USING (batch_id)
-LEFT JOIN releases USING (batch_id, pos)
+SELECT batch_id, pos, sensor_id, held_for, released_at, config_id, datastream_id,
+       if(released_at IS NULL, NULL, answer) AS status_code
+FROM scheduled_readings
