@@ -5,7 +5,9 @@ An update appends only the rows that it changes, and readers see either all of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import INPUT_ORDER
@@ -15,7 +17,9 @@ from gaugeline.operators.summaries import hour_start, hourly_means
 from gaugeline.operators.validation import accepted_readings
 from gaugeline.sinks.output import Output
 from gaugeline.sinks.tables import DAY_COLUMN, Store, on_days_of, with_day
+from gaugeline.skew.bloom import key_filter
 from gaugeline.skew.lookup import lookup
+from gaugeline.skew.task_sizes import task_count
 from gaugeline.workspace import stage
 
 _CONTENT = [*INPUT_ORDER, "observed_property", "unit", "value", "quality"]
@@ -59,9 +63,9 @@ def refresh_hourly_means(
     merged = _merge(store, envelopes, out)
 
     touched = stage(merged.select("sensor_id", hour_start(), DAY_COLUMN).distinct())
-    nearby = on_days_of(store.read(), touched).select("*", hour_start())
+    nearby = stage(_near(store, merged, ["sensor_id", hour_start()])).select("*", hour_start())
     current = lookup(nearby, touched.select(_HOUR_KEY), _HOUR_KEY, INPUT_ORDER, "semi")
-    old = on_days_of(hourly.read(), touched).select(*_HOUR_KEY, "points", "mean")
+    old = _near(hourly, touched, _HOUR_KEY).select(*_HOUR_KEY, "points", "mean")
     compared = stage(
         touched.join(old.toDF(*_HOUR_KEY, "old_points", "old_mean"), _HOUR_KEY, "left")
         .join(hourly_means(clean(current, unit_rules)), _HOUR_KEY, "left")
@@ -78,7 +82,7 @@ def refresh_hourly_means(
 def _loaded_store(archive: DataFrame, out: Output) -> Store:
     store = observation_store(out)
     if not store.is_loaded():
-        store.append(_stored_points(archive))
+        store.append(_stored_points(archive, task_count(archive)))
     return store
 
 
@@ -86,7 +90,7 @@ def _merge(store: Store, envelopes: DataFrame, out: Output) -> DataFrame:
     """Append the incoming points that differ from those stored; return all, with the ``action``."""
     incoming = stage(_stored_points(accepted_readings(screen(envelopes, out))))
     # Corrections are few, so the stored rows are narrowed down before they are joined in full.
-    replaced = on_days_of(store.read(), incoming).join(incoming, POINT_KEY, "semi")
+    replaced = _near(store, incoming, POINT_KEY).join(incoming, POINT_KEY, "semi")
     contents = replaced.select(*POINT_KEY, F.struct(*_CONTENT).alias("old"))
     merged = stage(
         incoming.join(contents, POINT_KEY, "left").select(
@@ -99,5 +103,14 @@ def _merge(store: Store, envelopes: DataFrame, out: Output) -> DataFrame:
     return merged
 
 
-def _stored_points(readings: DataFrame) -> DataFrame:
-    return with_day(points(readings).select(*POINT_KEY, *_CONTENT), "instant")
+def _near(store: Store, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The stored rows with the wanted keys, and a few others. The rest enter no shuffle.
+
+    The days alone would not do, since one late reading for each is enough to select them all.
+    """
+    by_key = key_filter(wanted, keys)
+    return store.read(lambda rows: by_key(on_days_of(rows, wanted)))
+
+
+def _stored_points(readings: DataFrame, tasks: int = 1) -> DataFrame:
+    return with_day(points(readings, tasks).select(*POINT_KEY, *_CONTENT), "instant")

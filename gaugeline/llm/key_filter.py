@@ -3,25 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import carrying, origin, restored
+from gaugeline.skew.bloom import bloom_filter
 from gaugeline.skew.ranking import first_rows
 from gaugeline.workspace import stage
 
-FILTER_BYTES_SETTING = "spark.gaugeline.filterBytes"
-DEFAULT_FILTER_BYTES = 32 << 20
-
-# With these, one unwanted row in a thousand passes; with the fewest bits, one in two.
-_BITS_PER_KEY = 32
-_FEWEST_BITS_PER_KEY = 2
-_BITS_SET = 4
-_BLOCK_WORDS = 16
-_BLOCK_BITS = 64 * _BLOCK_WORDS
-
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys are among the wanted ones, and some others. An exact join must follow.
@@ -35,7 +25,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
 def with_suspicion(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a column that is true for the rows which ``narrowed`` would return."""
-    blocks, passes = _bloom_filter(wanted, keys)
+    blocks, passes = bloom_filter(wanted, keys)
     if blocks is None:
         return rows.withColumn(name, passes)
     marked = rows.join(blocks, passes, "left").withColumn(name, F.isnotnull("_block"))
@@ -62,32 +52,7 @@ def surviving_rows(docs: DataFrame, mark: Column, verdicts: DataFrame) -> DataFr
 
 def _parted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may be among the wanted ones, and those whose keys are certainly not."""
-    blocks, passes = _bloom_filter(wanted, keys)
+    blocks, passes = bloom_filter(wanted, keys)
     if blocks is None:
         return rows, rows.limit(0)
     return rows.join(blocks, passes, "semi"), rows.join(blocks, passes, "anti")
-
-
-def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, Column]:
-    """The filter's blocks, if it is worth building, and the condition on which a row joins one."""
-    digest = F.xxhash64(*keys)
-    key_count = wanted.agg(F.approx_count_distinct(digest)).first()[0]
-    budget = wanted.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))
-    most_bits = 8 * int(budget)
-    if key_count * _FEWEST_BITS_PER_KEY > most_bits:
-        return None, F.lit(True)
-
-    block = F.pmod(digest, F.lit(min(key_count * _BITS_PER_KEY, most_bits) // _BLOCK_BITS + 1))
-    word, *places = (_six_bits(digest, number) for number in range(1 + _BITS_SET))
-    word %= _BLOCK_WORDS
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(Column.bitwiseOR, bits)
-
-    probes = wanted.select(block.alias("_block"), word.alias("word"), mask.alias("mask"))
-    words = [F.expr(f"bit_or(if(word = {number}, mask, 0L))") for number in range(_BLOCK_WORDS)]
-    blocks = F.broadcast(probes.groupBy("_block").agg(F.array(*words).alias("_words")))
-    return blocks, (block == F.col("_block")) & (mask.bitwiseAND(F.get("_words", word)) == mask)
-
-
-def _six_bits(digest: Column, number: int) -> Column:
-    return F.shiftright(digest, 58 - 6 * number).bitwiseAND(63).cast("int")

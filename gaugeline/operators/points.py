@@ -8,6 +8,7 @@ unit rule.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from gaugeline.operators.validation import apply_defaults
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import last_rows
 from gaugeline.skew.series import Series
+from gaugeline.skew.task_sizes import reduce_by_key
 
 POINT_KEY = ["sensor_id", "instant"]
 
@@ -26,9 +28,13 @@ def measurements(readings: DataFrame) -> DataFrame:
     return readings.where(has_finite_value()).withColumn("instant", instant())
 
 
-def points(readings: DataFrame) -> DataFrame:
-    """The readings that are points, with their ``instant`` and their defaults filled in."""
-    return apply_defaults(last_rows(measurements(readings), POINT_KEY, INPUT_ORDER))
+def points(readings: DataFrame, tasks: int = 1) -> DataFrame:
+    """The readings that are points, with their ``instant`` and their defaults filled in.
+
+    Give the ``task_count`` of a large archive as ``tasks``.
+    """
+    latest = partial(last_rows, keys=POINT_KEY, order=INPUT_ORDER)
+    return apply_defaults(reduce_by_key(measurements(readings), POINT_KEY, latest, tasks))
 
 
 def newest_points(readings: DataFrame, count: int) -> DataFrame:

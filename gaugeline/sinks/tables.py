@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -237,14 +237,17 @@ class Store(Table):
         self.declare(marked.schema)
         self._save_whole(marked, self.next_run(), [DAY_COLUMN])
 
-    def read(self) -> DataFrame:
-        """The rows that count now. The first load is only filtered by the keys changed since."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that count now. The first load is only filtered by the keys changed since.
+
+        ``narrow`` may drop rows by their key and day, before the load and the changes meet.
+        """
         schema = self.schema().add(RUN_COLUMN, "long")
         folders = [f"{RUN_COLUMN}={run}" for run in self._runs()]
-        loaded = self._load(schema, folders[:1]).drop(RUN_COLUMN, REMOVED_COLUMN)
+        loaded = narrow(self._load(schema, folders[:1])).drop(RUN_COLUMN, REMOVED_COLUMN)
         if len(folders) < 2:
             return loaded
-        changes = self._load(schema, folders[1:])
+        changes = narrow(self._load(schema, folders[1:]))
         unchanged = loaded.join(changes, self._key, "anti")
         return unchanged.unionByName(_latest(changes, self._key)).select(loaded.columns)
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import single_spaced
-from gaugeline.llm.key_filter import FILTER_BYTES_SETTING, narrowed, with_suspicion
+from gaugeline.llm.key_filter import narrowed, with_suspicion
 from gaugeline.llm.words import Words, run_hashes
+from gaugeline.skew.bloom import FILTER_BYTES_SETTING
 from tests.llm.corpora import by_id, documents, split
 from tests.support.sessions import session_settings
 

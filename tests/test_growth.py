@@ -1,18 +1,24 @@
 """What keeps the time, the shuffles and the tasks of the large jobs small as the archive grows."""
 
 import re
+import uuid
 from operator import length_hint
 from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeline.jobs import store
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
 from gaugeline.sinks.sender import REQUEST_COLUMNS, Sender
 from gaugeline.sinks.transport import Answer
+from gaugeline.skew.task_sizes import TASK_ROWS_SETTING, reduce_by_key
 from gaugeline.workspace import stage
 from tests.support.compare import tuples
+from tests.support.rows import at, element, envelope, frame, reading, rule
+from tests.support.sessions import session_settings
 
 LIVE = Settings(base_url="http://store.test/v1", connections=3)
 
@@ -28,6 +34,21 @@ def steps(capsys):
     return explain
 
 
+def shuffled_rows(spark, action):
+    """How many rows each stage of the action writes to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    return [figures.lastStageAttempt(number).shuffleWriteRecords() for number in stages]
+
+
 def watched_staging(module):
     return mock.patch.object(module, "stage", wraps=stage)
 
@@ -56,3 +77,33 @@ def test_a_sender_takes_in_what_it_has_room_for_before_the_first_post(room, unre
         first = next(answers)
         assert length_hint(batches) == unread
         assert [len(batch) for batch in (first, *answers)] == [4] * 5
+
+
+def test_a_refresh_does_not_shuffle_the_store_even_without_a_broadcast(spark, out):
+    rows = [reading(50, pos, f"s{pos // 2}", pos, minute=pos % 2) for pos in range(2_000)]
+    archive, rules = frame(spark, "readings", rows), frame(spark, "unit_rules", [rule()])
+    reports = []
+
+    def correct(batch_id, value):
+        correction = element(sensor_id="s0", value=value, timestamp=at(0).isoformat())
+        envelopes = frame(spark, "envelopes", [envelope(batch_id, [correction])])
+        report = store.refresh_hourly_means(archive, envelopes, rules, out)
+        reports.extend(tuples(report, "old_mean", "new_mean"))
+
+    with session_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        correct(1, 5)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < max(shuffled_rows(spark, lambda: correct(2, 9))) < 100
+    assert reports == [(0.5, 3), (3, 5)]
+
+
+@pytest.mark.parametrize("by_range", [False, True])
+def test_a_heavy_key_is_reduced_before_it_reaches_its_task(spark, forced_skew, by_range):
+    rows, totals = stage(spark.range(1_000).selectExpr("IF(id < 100, id, 0) AS key", "1L AS n")), []
+
+    def summed(some):
+        return some.groupBy("key").agg(F.sum("n").alias("n"))
+
+    reduced = reduce_by_key(rows, ["key"], summed, 4, by_range)
+    assert max(shuffled_rows(spark, lambda: totals.extend(tuples(reduced)))) == 100
+    assert totals == [(0, 901), *((key, 1) for key in range(1, 100))]
