@@ -113,6 +113,7 @@ def deliver(
         F.when(outcome == UNMAPPED, UNMAPPED_MESSAGE).alias("message"),
         F.lit(None).cast("string").alias("endpoint"),
     )
+    parts = [log]
     if attempts.exists():
         sent = served(attempts.read()).withColumns(
             {"outcome": F.lit(SENT), "ok": is_ok(), "body": excerpt(), "message": F.lit(None)}
@@ -120,8 +121,8 @@ def deliver(
         if is_rerun:
             own = in_range_of(sent, readings, "batch_id").join(readings, INPUT_ORDER, "semi")
             sent = last_rows(own, INPUT_ORDER, ["response_id"])
-        log = log.unionByName(sent.select(log.columns))
-    return delivery_log(out).append(log)
+        parts.append(sent.select([F.col(name).cast(kind) for name, kind in log.dtypes]))
+    return delivery_log(out).append(*parts)
 
 
 def onboard_and_backfill(

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from http.client import InvalidURL
-from typing import NamedTuple
+from itertools import repeat
 
 import pyarrow as pa
 
@@ -35,18 +35,11 @@ ANSWER_SCHEMA = pa.schema(
     }
 )
 
-
-class _Attempt(NamedTuple):
-    sent_at: int
-    latency_ms: int
-    retry_no: int
-    status_code: int | None
-    location_header: str | None
-    response_text: str | None
-    transport_error: str | None
-    pace: float | None
-    retry_after_s: float | None
-
+# The values of ``ANSWER_SCHEMA`` and then the wait that the server asked for. One is made for every
+# post, and a plain list costs a fraction of a named tuple.
+_Attempt = list
+_LATENCY_MS, _STATUS, _PACE = map(ANSWER_SCHEMA.names.index, ["latency_ms", "status_code", "pace"])
+_RETRY_AFTER_S = len(ANSWER_SCHEMA)
 
 # Takes the values of the ``REQUEST_COLUMNS``, and makes as many attempts as are due.
 _Policy = Callable[[tuple[str, str, str]], Iterable[_Attempt]]
@@ -110,13 +103,12 @@ class Sender:
 
     def _post_batch(self, batch: pa.RecordBatch, policy: _Policy | None) -> pa.RecordBatch:
         texts = [batch.column(name).to_numpy(zero_copy_only=False) for name in REQUEST_COLUMNS]
-        requests = zip(*texts)
         logged = batch.drop_columns(REQUEST_COLUMNS)
         if policy is None:
-            attempts = [self._attempt(*request, self._retry_no) for request in requests]
+            attempts = list(map(self._attempt, *texts, repeat(self._retry_no)))
         else:
             rows, attempts = [], []
-            for row, request in enumerate(requests):
+            for row, request in enumerate(zip(*texts)):
                 for attempt in policy(request):
                     rows.append(row)
                     attempts.append(attempt)
@@ -131,8 +123,9 @@ class Sender:
         while not pacer.server_is_down:
             pacer.wait()
             attempt = self._attempt(*request, retry_no)
-            repeats = pacer.should_repeat(attempt.status_code, attempt.retry_after_s)
-            yield attempt._replace(pace=pacer.pace)
+            repeats = pacer.should_repeat(attempt[_STATUS], attempt[_RETRY_AFTER_S])
+            attempt[_PACE] = pacer.pace
+            yield attempt
             if not repeats:
                 return
             retry_no += 1
@@ -141,9 +134,11 @@ class Sender:
         server = request[0].rpartition("/")[0]
         if slow[server] < self._patience:
             attempt = self._attempt(*request, self._retry_no)
-            is_slow = attempt.latency_ms / 1000 >= self._slow_answer_s
+            is_slow = attempt[_LATENCY_MS] / 1000 >= self._slow_answer_s
             slow[server] = slow[server] + 1 if is_slow else 0
-            yield attempt._replace(pace=0.0) if slow[server] == self._patience else attempt
+            if slow[server] == self._patience:
+                attempt[_PACE] = 0.0
+            yield attempt
 
     def _attempt(self, url: str, body: str, key: str, retry_no: int) -> _Attempt:
         headers = {"Content-Type": "application/json", IDEMPOTENCY_HEADER: key}
@@ -161,7 +156,7 @@ class Sender:
         latency_ms = int((time.monotonic() - started) * 1000)
         if token:
             location, text, failure = (_without(token, each) for each in (location, text, failure))
-        return _Attempt(sent_at, latency_ms, retry_no, status, location, text, failure, None, wait)
+        return [sent_at, latency_ms, retry_no, status, location, text, failure, None, wait]
 
 
 def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -203,10 +203,14 @@ class Changes:
         self.log = log
         self._key = list(key)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, one for each key, as the next run, and return a scan of them."""
+    def append(self, rows: DataFrame, *more: DataFrame) -> DataFrame:
+        """Add the rows, one for each key, as the next run, and return a scan of them.
+
+        Give ``more`` rows apart and not as a union, all of which Spark would sort by their run.
+        """
         run = self.log.next_run()
-        self.log.append(rows, run)
+        for part in (rows, *more):
+            self.log.append(part, run)
         return self.log.read_run(run)
 
     def complete_run(self, rows: DataFrame, run: int, removed: DataFrame | None = None) -> None:

@@ -1,6 +1,7 @@
 """What keeps the time, the shuffles and the tasks of the large jobs small as the archive grows."""
 
 import re
+import sys
 import uuid
 from operator import length_hint
 from unittest import mock
@@ -9,15 +10,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import store
+from gaugeline.jobs import delivery, store
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
 from gaugeline.sinks.sender import REQUEST_COLUMNS, Sender
+from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Answer
 from gaugeline.skew.task_sizes import TASK_ROWS_SETTING, reduce_by_key
 from gaugeline.workspace import stage
 from tests.support.compare import tuples
-from tests.support.rows import at, element, envelope, frame, reading, rule
+from tests.support.rows import at, element, envelope, frame, mappings, reading, rule
+from tests.support.servers import accepting
 from tests.support.sessions import session_settings
 
 LIVE = Settings(base_url="http://store.test/v1", connections=3)
@@ -57,6 +60,20 @@ def requests(count):
     return pa.record_batch({name: ["text"] * count for name in REQUEST_COLUMNS})
 
 
+def calls_per_post(**options):
+    """How many Python functions a sender enters for each request, the transport included."""
+    created, batch, events = Answer(201), requests(1_000), []
+    answers = Sender(LIVE, lambda *_: created, 1, **options).post_partition(iter([batch, batch]))
+    next(answers)
+    sys.setprofile(lambda _frame, event, _value: events.append(event))
+    try:
+        answered = next(answers)
+    finally:
+        sys.setprofile(None)
+    assert answered["status_code"].to_pylist() == [201] * len(batch)
+    return events.count("call") // len(batch)
+
+
 def test_waves_follow_each_other_without_a_sort_of_the_backlog(spark, steps):
     places = spark.range(30_000).selectExpr("id * 7919 % 30000 AS place")
     backlog = stage(places.selectExpr("place div 7 AS batch_id", "place % 7 AS pos", "place"))
@@ -107,3 +124,16 @@ def test_a_heavy_key_is_reduced_before_it_reaches_its_task(spark, forced_skew, b
     reduced = reduce_by_key(rows, ["key"], summed, 4, by_range)
     assert max(shuffled_rows(spark, lambda: totals.extend(tuples(reduced)))) == 100
     assert totals == [(0, 901), *((key, 1) for key in range(1, 100))]
+
+
+def test_a_post_costs_one_call_beside_that_of_the_transport():
+    assert calls_per_post() == 2
+
+
+def test_a_push_writes_its_outcomes_without_sorting_a_union(spark, out, steps):
+    readings = frame(spark, "readings", [reading(1, 0, "a"), reading(1, 1, "x")])
+    registry = frame(spark, "registry", mappings(a="1"))
+    with mock.patch.object(Log, "append", autospec=True, side_effect=Log.append) as append:
+        log = delivery.push_observations(readings, registry, out, LIVE, accepting)
+    assert tuples(log, "pos", "outcome") == [(0, "sent"), (1, "unmapped")]
+    assert not any("Union" in dict(steps(call.args[1])) for call in append.call_args_list)
