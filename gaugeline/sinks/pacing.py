@@ -40,7 +40,8 @@ class Pacing:
 class Pacer:
     """The pace of one of several connections, which gets an equal share of the rate.
 
-    Overload answers halve its rate and successes restore it step by step.
+    Overload answers halve its rate and successes restore it step by step. ``pace`` is the share of
+    its full rate at which it posts.
     """
 
     def __init__(
@@ -51,51 +52,47 @@ class Pacer:
         sleep: Callable[[float], None] = time.sleep,
         pace: float = 1.0,
     ) -> None:
+        self.pace = pace
+        self.server_is_down = False
         self._pacing = pacing
         self._clock = clock
         self._sleep = sleep
         self._full_rate = pacing.posts_per_second / connections
-        self._rate = pace * self._full_rate
         self._pause_s = pacing.first_pause_s
         self._next_post = clock()
         self._tries = 0
         self._give_ups = 0
 
-    @property
-    def pace(self) -> float:
-        """The share of its full rate at which the connection posts."""
-        return self._rate / self._full_rate
-
-    @property
-    def server_is_down(self) -> bool:
-        return self._give_ups >= self._pacing.give_ups
-
     def wait(self) -> None:
         """Block until the next post is due."""
-        now = self._clock()
-        if self._next_post - now >= _SHORTEST_SLEEP_S:
-            self._sleep(self._next_post - now)
-        self._next_post = max(self._next_post, now) + 1 / self._rate
+        now, due = self._clock(), self._next_post
+        if due < now:
+            due = now
+        elif due - now >= _SHORTEST_SLEEP_S:
+            self._sleep(due - now)
+        self._next_post = due + 1 / (self.pace * self._full_rate)
 
     def should_repeat(self, status_code: int | None, retry_after_s: float | None) -> bool:
         """Adapt the pace to an answer, and say whether to post the same request again."""
         if status_code == OVERLOAD_STATUS:
-            self._rate = max(self._rate / 2, self._full_rate / _GREATEST_SLOWDOWN)
-            self._hold(retry_after_s or 1 / self._rate)
+            self.pace = max(self.pace / 2, 1 / _GREATEST_SLOWDOWN)
+            self._hold(retry_after_s or 1 / (self.pace * self._full_rate))
         elif status_code is None or status_code in OUTAGE_STATUSES:
             self._hold(retry_after_s or self._pause_s)
             self._pause_s = min(2 * self._pause_s, self._pacing.longest_pause_s)
         else:
-            recovered = self._rate + self._full_rate / _SUCCESSES_TO_FULL_RATE
-            self._rate = min(recovered, self._full_rate)
+            if self.pace != 1.0:
+                self.pace = min(self.pace + 1 / _SUCCESSES_TO_FULL_RATE, 1.0)
             self._pause_s = self._pacing.first_pause_s
             self._tries = self._give_ups = 0
+            self.server_is_down = False
             return False
         self._tries += 1
         if self._tries < self._pacing.attempts:
             return True
         self._tries = 0
         self._give_ups += 1
+        self.server_is_down = self._give_ups >= self._pacing.give_ups
         return False
 
     def _hold(self, seconds: float) -> None:

@@ -98,7 +98,7 @@ class Sender:
     def _policy(self) -> _Policy | None:
         if self._pacing:
             pacer = Pacer(self._pacing, self._connections, pace=self._first_pace)
-            return partial(self._paced_attempts, pacer=pacer)
+            return partial(self._paced_attempts, pacer)
         return partial(self._patient_attempts, slow=Counter()) if self._patience else None
 
     def _post_batch(self, batch: pa.RecordBatch, policy: _Policy | None) -> pa.RecordBatch:
@@ -118,17 +118,16 @@ class Sender:
             logged = logged.append_column(field, values)
         return logged
 
-    def _paced_attempts(self, request: tuple[str, str, str], pacer: Pacer) -> Iterator[_Attempt]:
-        retry_no = self._retry_no
-        while not pacer.server_is_down:
+    def _paced_attempts(self, pacer: Pacer, request: tuple[str, str, str]) -> list[_Attempt]:
+        url, body, key = request
+        attempts, is_due = [], not pacer.server_is_down
+        while is_due:
             pacer.wait()
-            attempt = self._attempt(*request, retry_no)
-            repeats = pacer.should_repeat(attempt[_STATUS], attempt[_RETRY_AFTER_S])
+            attempt = self._attempt(url, body, key, self._retry_no + len(attempts))
+            is_due = pacer.should_repeat(attempt[_STATUS], attempt[_RETRY_AFTER_S])
             attempt[_PACE] = pacer.pace
-            yield attempt
-            if not repeats:
-                return
-            retry_no += 1
+            attempts.append(attempt)
+        return attempts
 
     def _patient_attempts(self, request: tuple[str, str, str], slow: Counter) -> Iterator[_Attempt]:
         server = request[0].rpartition("/")[0]

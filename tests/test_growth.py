@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.jobs import delivery, store
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
+from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Answer
@@ -137,3 +138,7 @@ def test_a_push_writes_its_outcomes_without_sorting_a_union(spark, out, steps):
         log = delivery.push_observations(readings, registry, out, LIVE, accepting)
     assert tuples(log, "pos", "outcome") == [(0, "sent"), (1, "unmapped")]
     assert not any("Union" in dict(steps(call.args[1])) for call in append.call_args_list)
+
+
+def test_pacing_adds_three_calls_to_a_post():
+    assert calls_per_post(pacing=Pacing(1e9)) == calls_per_post() + 3
