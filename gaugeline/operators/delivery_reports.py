@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from gaugeline.functions.answers import excerpt, is_ok, location_id
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.operators.observations import UNMAPPED_MESSAGE, resolve_datastreams
+from gaugeline.skew.task_sizes import reduce_by_key, task_count
 
 SENT = "sent"
 UNMAPPED = "unmapped"
 UNSENT = "unsent"
 
+_ANSWER = ["status_code", "body", "transport_error"]
+
 
 def of_last_attempt(value: Column | str) -> Column:
     """Aggregate: the value in a group's last attempt, even if that is null."""
@@ -27,12 +30,12 @@ def of_last_attempt(value: Column | str) -> Column:
 def delivery_log(readings: DataFrame, registry: DataFrame, attempts: DataFrame) -> DataFrame:
     """Exactly one outcome per reading: that of its last attempt, or why there is none."""
     resolved = resolve_datastreams(readings, registry, "left")
-    last = attempts.groupBy(*INPUT_ORDER).agg(
-        F.lit(SENT).alias("outcome"),
-        of_last_attempt("status_code").alias("status_code"),
-        of_last_attempt(excerpt()).alias("body"),
-        of_last_attempt("transport_error").alias("transport_error"),
-    )
+    tasks = task_count(readings, attempts)
+    if tasks > 1:
+        resolved = resolved.repartition(tasks, *INPUT_ORDER)
+    answers = attempts.withColumn("body", excerpt()).select(*INPUT_ORDER, "response_id", *_ANSWER)
+    last = reduce_by_key(answers, INPUT_ORDER, _last_answers, tasks)
+    last = last.select(*INPUT_ORDER, F.lit(SENT).alias("outcome"), *_ANSWER)
     not_sent = F.when(F.col("datastream_id").isNull(), UNMAPPED).otherwise(UNSENT)
     outcome = F.coalesce("outcome", not_sent)
     message = F.when(outcome == UNMAPPED, UNMAPPED_MESSAGE).otherwise(F.col("transport_error"))
@@ -143,6 +146,11 @@ def delivery_reconciliation(
     )
 
 
+def _last_answers(answers: DataFrame) -> DataFrame:
+    last = [of_last_attempt(name).alias(name) for name in _ANSWER]
+    return answers.groupBy(*INPUT_ORDER).agg(*last, F.max("response_id").alias("response_id"))
+
+
 def _outcome_counts() -> list[Column]:
     return [
         F.count_if(F.col("outcome") == SENT).alias("sent"),

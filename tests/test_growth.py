@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import delivery, store
+from gaugeline.operators.delivery_reports import delivery_log
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
 from gaugeline.sinks.pacing import Pacing
@@ -142,3 +143,22 @@ def test_a_push_writes_its_outcomes_without_sorting_a_union(spark, out, steps):
 
 def test_pacing_adds_three_calls_to_a_post():
     assert calls_per_post(pacing=Pacing(1e9)) == calls_per_post() + 3
+
+
+@pytest.mark.parametrize("count", [100, 1_000])
+def test_the_tasks_of_the_delivery_log_do_not_grow_with_the_archive(spark, steps, count):
+    readings = frame(spark, "readings", [reading(batch_id) for batch_id in range(count)])
+    rows = [
+        {"response_id": number, "batch_id": number // 2, "status_code": [500, 201][number % 2]}
+        | {"pos": 0, "sensor_id": "a", "sent_at": at(0)}
+        for number in range(count)
+    ]
+    attempts = frame(spark, "observation_responses", rows)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        log = delivery_log(readings, frame(spark, "registry", mappings(a="1")), attempts)
+    names = [name for name, _ in steps(log)]
+    assert ("SortAggregate", "Exchange") not in zip(names, names[1:])
+    assert max(tuples(log.groupBy(F.spark_partition_id()).count(), "count")) <= (100,)
+    assert tuples(log, "batch_id", "status_code") == [
+        (batch_id, 201 if batch_id < count // 2 else None) for batch_id in range(count)
+    ]
