@@ -16,7 +16,7 @@ from gaugeline.operators import entities, repairs
 from gaugeline.operators.delivery_reports import of_last_attempt
 from gaugeline.settings import Settings
 from gaugeline.sinks.output import Output
-from gaugeline.sinks.server import EntityPoster, ObservationPoster
+from gaugeline.sinks.server import POSTED_COLUMNS, EntityPoster, ObservationPoster
 from gaugeline.sinks.transport import Transport
 from gaugeline.workspace import stage
 
@@ -73,12 +73,14 @@ def regather_observations(
     """
     attempts, post_key = out.log(ATTEMPTS), [*INPUT_ORDER, "datastream_id"]
     poster = ObservationPoster(attempts, settings, transport, earlier)
-    due = stray = stage(repairs.stray_observations(readings, registry, responses, earlier))
+    found = repairs.stray_observations(readings, registry, responses, earlier)
+    due = stray = stage(found.select(*POSTED_COLUMNS, "old_ids"))
     if attempts.exists():
         due = stage(stray.join(attempts.read().where(is_ok()), post_key, "anti"))
-    poster.drain(due)
+    poster.drain(due, ["batch_id", repairs.stretch()])
 
     status = of_last_attempt("status_code").alias("status_code")
-    return stray.join(attempts.read().groupBy(*post_key).agg(status), post_key).select(
+    last = attempts.read().groupBy(*post_key).agg(status)
+    return stray.join(last.hint("merge"), post_key).select(
         *INPUT_ORDER, "sensor_id", "old_ids", "datastream_id", "status_code", is_ok().alias("ok")
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.answers import is_ok
+from gaugeline.functions.evaluation import once
 from gaugeline.functions.payloads import record
 from gaugeline.functions.readings import INPUT_ORDER, has_finite_value
 from gaugeline.functions.times import epoch_micros
@@ -14,11 +15,14 @@ from gaugeline.operators.entity_ids import PARENT_ID_COLUMNS
 from gaugeline.operators.registry import assignments, usable_mappings
 from gaugeline.settings import DATASTREAM
 from gaugeline.skew.as_of import ALWAYS, History
+from gaugeline.skew.bloom import key_filter
 from gaugeline.skew.lookup import lookup
 from gaugeline.skew.ranking import first_rows, last_rows
 from gaugeline.skew.series import Fold, Series
 from gaugeline.workspace import stage
 
+_STRETCH_BITS = 4
+
 
 def unfinished_registrations(readings: DataFrame, responses: DataFrame) -> DataFrame:
     """The sensors whose last registration left a parent or the Datastream without an id.
@@ -57,6 +61,15 @@ def with_gained_parents(unfinished: DataFrame, parent_ids: DataFrame) -> DataFra
     return entity_ids.with_known_parent_ids(aside, parent_ids).withColumns(filled).drop("logged")
 
 
+def stretch() -> Column:
+    """Numbers each 16 consecutive positions of a batch.
+
+    Neighbours in a batch are much alike, so a shuffle that keeps them together compresses far
+    better than one by reading. Unlike one by batch, it still spreads a very large batch.
+    """
+    return F.shiftright("pos", _STRETCH_BITS)
+
+
 def stray_observations(
     readings: DataFrame, registry: DataFrame, responses: DataFrame, attempts: DataFrame
 ) -> DataFrame:
@@ -70,17 +83,39 @@ def stray_observations(
     outdated = periods.where("then_id <> datastream_id")
     moved = stage(outdated.select("sensor_id", "datastream_id").distinct())
     finite = readings.where(has_finite_value())
-    suspects = stage(lookup(finite, moved, ["sensor_id"], INPUT_ORDER, "inner"))
+    sources = finite.select(*INPUT_ORDER, "sensor_id")
+    owners = stage(lookup(sources, moved.select("sensor_id"), ["sensor_id"], INPUT_ORDER, "semi"))
 
     accepted = attempts.where(is_ok()).select(*INPUT_ORDER, "response_id", "sent_at")
-    owners = suspects.select(*INPUT_ORDER, "sensor_id")
-    posts = stage(lookup(accepted, owners, INPUT_ORDER, ["response_id"], "inner").distinct())
+    owned = lookup(accepted, owners, INPUT_ORDER, ["response_id"], "inner")
+    posts = stage(owned.drop("response_id").distinct())
     since = F.coalesce(epoch_micros(F.col("responded_at")), F.lit(ALWAYS))
     history = History.of(periods.join(moved, "sensor_id", "semi"), ["sensor_id"], since)
-    placed = history.attach(posts, epoch_micros(F.col("sent_at")) - 1, "period", ["response_id"])
-    holders = placed.where("period IS NOT NULL").groupBy(*INPUT_ORDER)
-    old_ids = holders.agg(F.sort_array(F.collect_set("period.then_id")).alias("old_ids"))
-    return suspects.join(old_ids, INPUT_ORDER).where("NOT array_contains(old_ids, datastream_id)")
+    just_before = epoch_micros(F.col("sent_at")) - 1
+    placed = history.attach(posts, just_before, "period", [*INPUT_ORDER, "sent_at"])
+    suspects = finite.transform(key_filter(moved, ["sensor_id"]))
+    held = _with_holders(suspects, placed.where("period IS NOT NULL"))
+    return held.where("NOT array_contains(old_ids, datastream_id)")
+
+
+def _with_holders(readings: DataFrame, placed: DataFrame) -> DataFrame:
+    """The placed readings, with the ``datastream_id`` and the ``old_ids`` of their periods."""
+    place = F.struct("pos", "sensor_id", "period.datastream_id", "period.then_id")
+    stretches = placed.groupBy("batch_id", stretch().alias("_stretch"))
+    places = stretches.agg(F.collect_set(place).alias("_places"))
+
+    def is_own(each: Column) -> Column:
+        return (each["pos"] == F.col("pos")) & (each["sensor_id"] == F.col("sensor_id"))
+
+    return (
+        readings.withColumn("_stretch", stretch())
+        .join(places, ["batch_id", "_stretch"])
+        .select(*readings.columns, once(F.filter("_places", is_own)).alias("_own"))
+        .where(F.size("_own") > 0)
+        .withColumn("datastream_id", F.get("_own", 0)["datastream_id"])
+        .withColumn("old_ids", F.sort_array("_own.then_id"))
+        .drop("_own")
+    )
 
 
 def _datastream_periods(registry: DataFrame, responses: DataFrame) -> DataFrame:

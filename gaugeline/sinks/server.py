@@ -176,7 +176,7 @@ class ObservationPoster(_Poster):
     def drain(
         self,
         staged: DataFrame,
-        ordered: Sequence[str] = UNORDERED,
+        ordered: Sequence[Column | str] = UNORDERED,
         run: str | None = None,
         retry_no: int = 0,
     ) -> None:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import delivery, store
+from gaugeline.jobs import delivery, repairs, store
 from gaugeline.operators.delivery_reports import delivery_log
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
@@ -162,3 +162,28 @@ def test_the_tasks_of_the_delivery_log_do_not_grow_with_the_archive(spark, steps
     assert tuples(log, "batch_id", "status_code") == [
         (batch_id, 201 if batch_id < count // 2 else None) for batch_id in range(count)
     ]
+
+
+def test_regathering_moves_whole_readings_once_and_beside_their_neighbours(spark, out, steps):
+    readings = frame(spark, "readings", [reading(1, pos, "ab"[pos % 2]) for pos in range(40)])
+    moved = {"response_id": 1, "batch_id": 1, "pos": 0, "kind": "Datastream", "local_key": "a"}
+    moved |= {"responded_at": at(30), "response_text": '{"id": "new"}'}
+    rows = [
+        {"response_id": pos, "batch_id": 1, "pos": pos, "sent_at": at(pos), "status_code": 201}
+        for pos in range(40)
+    ]
+    tables = (
+        stage(readings),
+        frame(spark, "registry", mappings(a="old", b="same")),
+        frame(spark, "entity_responses", [moved]),
+        frame(spark, "observation_responses", rows),
+    )
+    with watched_staging(repairs) as staging:
+        posted = repairs.regather_observations(*tables, out, LIVE, accepting)
+    assert tuples(posted, "pos", "old_ids", "datastream_id") == [
+        (pos, ["old"], "new") for pos in range(0, 31, 2)
+    ]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = steps(staging.call_args.args[0].select("*"))
+    (wide,) = [details for name, details in plan if name == "Exchange" and "sensor_name" in details]
+    assert "thing_name" not in wide and not re.search(r"hashpartitioning\(.*pos#", wide)
