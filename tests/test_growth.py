@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import delivery, repairs, store
+from gaugeline.jobs import bridges, delivery, repairs, store
+from gaugeline.operators import entities
 from gaugeline.operators.delivery_reports import delivery_log
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
@@ -19,6 +20,7 @@ from gaugeline.sinks.sender import REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Answer
 from gaugeline.skew.task_sizes import TASK_ROWS_SETTING, reduce_by_key
+from gaugeline.sources.tables import Tables
 from gaugeline.workspace import stage
 from tests.support.compare import tuples
 from tests.support.rows import at, element, envelope, frame, mappings, reading, rule
@@ -54,6 +56,11 @@ def shuffled_rows(spark, action):
     return [figures.lastStageAttempt(number).shuffleWriteRecords() for number in stages]
 
 
+def first_holder(plan):
+    """The first step that keeps rows in memory: all if it sorts, the distinct ones if it hashes."""
+    return next(name for name, _ in plan if name in ("Sort", "HashAggregate"))
+
+
 def watched_staging(module):
     return mock.patch.object(module, "stage", wraps=stage)
 
@@ -187,3 +194,20 @@ def test_regathering_moves_whole_readings_once_and_beside_their_neighbours(spark
         plan = steps(staging.call_args.args[0].select("*"))
     (wide,) = [details for name, details in plan if name == "Exchange" and "sensor_name" in details]
     assert "thing_name" not in wide and not re.search(r"hashpartitioning\(.*pos#", wide)
+
+
+def test_commissioning_does_not_sort_the_readings(spark, awkward_folder, out, steps):
+    tables = Tables(spark, awkward_folder)
+    with watched_staging(bridges) as staging:
+        bridges.commission_bridges(tables.readings, tables.connector_settings, out, LIVE, accepting)
+    assert first_holder(steps(staging.call_args_list[0].args[0])) == "HashAggregate"
+
+
+def test_the_first_description_is_found_at_the_ends_of_the_range_of_ids(spark):
+    batch_ids = [None, -(2**63), -1, 0, 2**63 - 2, 2**63 - 1]
+    places = [(batch_id, pos) for batch_id in batch_ids for pos in (None, -(2**31), 0, 2**31 - 1)]
+    rows = [
+        reading(*place, f"{first:02}") for first in range(len(places)) for place in places[first:]
+    ]
+    firsts = entities.first_descriptions(frame(spark, "readings", rows[::-1]))
+    assert [row[1:] for row in tuples(firsts, "sensor_id", "batch_id", "pos")] == places
