@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugeline.sinks.tables import Log, in_range_of, with_hour
+from gaugeline.skew.task_sizes import reduce_by_key, task_count
 from gaugeline.workspace import stage
 
 
@@ -14,9 +15,13 @@ def append_first_seen(log: Log, rows: DataFrame, key: Sequence[str], time: str,
     """Append each distinct row once, under the hour of its ``time``, unless its key is logged.
 
     ``dropDuplicates`` on the stream would hold every key ever seen in the state store and send all
-    copies of a row to one task. Here copies collapse before the shuffle, and the log is the memory.
+    copies of a row to one task. Here a large group of copies collapses before the shuffle, and the
+    log is the memory. A large micro-batch is cut by time, so that a task writes to few hours.
     """
-    fresh = with_hour(rows.distinct(), time)
+    columns = [time, *(name for name in rows.columns if name != time)]
+    tasks = task_count(rows)
+    distinct = reduce_by_key(rows, columns, lambda some: some.distinct(), tasks, by_range=True)
+    fresh = with_hour(distinct, time)
     if log.exists():
         fresh = stage(fresh)
         candidates = in_range_of(log.read(log.periods(of=fresh)), fresh, time)

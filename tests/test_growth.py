@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.jobs import bridges, delivery, repairs, store
 from gaugeline.operators import entities
 from gaugeline.operators.delivery_reports import delivery_log
+from gaugeline.plans import streams
 from gaugeline.settings import Settings
 from gaugeline.sinks import outbox, sender
 from gaugeline.sinks.pacing import Pacing
@@ -23,7 +24,7 @@ from gaugeline.skew.task_sizes import TASK_ROWS_SETTING, reduce_by_key
 from gaugeline.sources.tables import Tables
 from gaugeline.workspace import stage
 from tests.support.compare import tuples
-from tests.support.rows import at, element, envelope, frame, mappings, reading, rule
+from tests.support.rows import at, element, envelope, frame, mappings, reading, rule, write_tables
 from tests.support.servers import accepting
 from tests.support.sessions import session_settings
 
@@ -211,3 +212,13 @@ def test_the_first_description_is_found_at_the_ends_of_the_range_of_ids(spark):
     ]
     firsts = entities.first_descriptions(frame(spark, "readings", rows[::-1]))
     assert [row[1:] for row in tuples(firsts, "sensor_id", "batch_id", "pos")] == places
+
+
+def test_a_large_micro_batch_is_cut_into_small_tasks_by_time(spark, tmp_path, out):
+    rows = [reading(copy, pos, value=pos, minute=pos / 5) for copy in (1, 2) for pos in range(600)]
+    folder = write_tables(tmp_path / "tables", readings=rows)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        passed = streams.stream_drop_repeats(spark, folder, out.folder)
+    assert tuples(passed, "value") == [(value,) for value in range(600)]
+    files = tuples(passed.groupBy(F.input_file_name()).count(), "count")
+    assert max(files) <= (100,) and len(files) <= 12 + 1
