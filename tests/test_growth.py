@@ -222,3 +222,8 @@ def test_a_large_micro_batch_is_cut_into_small_tasks_by_time(spark, tmp_path, ou
     assert tuples(passed, "value") == [(value,) for value in range(600)]
     files = tuples(passed.groupBy(F.input_file_name()).count(), "count")
     assert max(files) <= (100,) and len(files) <= 12 + 1
+
+
+def test_deriving_datastreams_does_not_sort_the_readings(spark, awkward_folder, steps):
+    datastreams = entities.derive_datastreams(Tables(spark, awkward_folder).readings, LIVE)
+    assert first_holder(steps(datastreams)) == "HashAggregate"
