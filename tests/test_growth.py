@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import bridges, delivery, repairs, store
+from gaugeline.jobs import bridges, delivery, registration, repairs, store
 from gaugeline.operators import entities
 from gaugeline.operators.delivery_reports import delivery_log
 from gaugeline.plans import streams
@@ -227,3 +227,10 @@ def test_a_large_micro_batch_is_cut_into_small_tasks_by_time(spark, tmp_path, ou
 def test_deriving_datastreams_does_not_sort_the_readings(spark, awkward_folder, steps):
     datastreams = entities.derive_datastreams(Tables(spark, awkward_folder).readings, LIVE)
     assert first_holder(steps(datastreams)) == "HashAggregate"
+
+
+def test_registering_new_sensors_does_not_sort_the_readings(spark, awkward_folder, out, steps):
+    tables = Tables(spark, awkward_folder)
+    with watched_staging(registration) as staging:
+        registration.register_new_sensors(tables.readings, tables.registry, out, LIVE, accepting)
+    assert first_holder(steps(staging.call_args_list[0].args[0])) == "HashAggregate"
