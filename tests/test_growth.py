@@ -20,13 +20,14 @@ from gaugeline.sinks.pacing import Pacing
 from gaugeline.sinks.sender import REQUEST_COLUMNS, Sender
 from gaugeline.sinks.tables import Log
 from gaugeline.sinks.transport import Answer
+from gaugeline.skew.bloom import FILTER_BYTES_SETTING
 from gaugeline.skew.task_sizes import TASK_ROWS_SETTING, reduce_by_key
 from gaugeline.sources.tables import Tables
 from gaugeline.workspace import stage
 from tests.support.compare import tuples
 from tests.support.rows import at, element, envelope, frame, mappings, reading, rule, write_tables
 from tests.support.servers import accepting
-from tests.support.sessions import session_settings
+from tests.support.sessions import FORCED_SKEW, session_settings
 
 LIVE = Settings(base_url="http://store.test/v1", connections=3)
 
@@ -66,6 +67,16 @@ def watched_staging(module):
     return mock.patch.object(module, "stage", wraps=stage)
 
 
+def ever_renamed(spark, count):
+    """Two batches, the later one first, in which sensors a and b never have a name twice."""
+    rows = [
+        reading(batch_id, pos, "ab"[pos % 2], sensor_name=f"Gauge {batch_id}.{pos}")
+        for batch_id in (1, 2)
+        for pos in range(count // 2)
+    ]
+    return frame(spark, "readings", rows[::-1])
+
+
 def requests(count):
     return pa.record_batch({name: ["text"] * count for name in REQUEST_COLUMNS})
 
@@ -229,6 +240,57 @@ def test_deriving_datastreams_does_not_sort_the_readings(spark, awkward_folder,
     assert first_holder(steps(datastreams)) == "HashAggregate"
 
 
+@pytest.mark.parametrize("count", [200, 2_000])
+def test_deriving_datastreams_holds_few_readings_though_names_never_repeat(spark, count):
+    readings, found = ever_renamed(spark, count), []
+
+    def derive():
+        found.extend(tuples(entities.derive_datastreams(readings, LIVE), "sensor_id", "name"))
+
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert max(shuffled_rows(spark, derive)) <= 10
+    assert found == [("a", "Gauge 1.0 Datastream"), ("b", "Gauge 1.1 Datastream")]
+
+
+@pytest.mark.parametrize("filter_bytes", ["0", "1024"])
+def test_a_large_archive_loses_no_first_description_to_nulls_or_copies(spark, filter_bytes):
+    places = [(batch_id, pos) for batch_id in (None, -(2**63), 2**63 - 1) for pos in (None, 0, 7)]
+    keys = [(bridge_id, sensor_id) for bridge_id in (None, 1, 2) for sensor_id in (None, "", "a")]
+    rows = [
+        reading(*place, sensor_id, bridge_id=bridge_id, sensor_name=str(place))
+        for first, (bridge_id, sensor_id) in enumerate(keys)
+        for place in places[first:]
+    ]
+    readings = frame(spark, "readings", 2 * rows[::-1])
+    with session_settings(spark, {TASK_ROWS_SETTING: "10", FILTER_BYTES_SETTING: filter_bytes}):
+        firsts = entities.first_descriptions(readings, scope=["bridge_id"]).collect()
+    assert len(firsts) == len(keys)
+    assert {(row.bridge_id, row.sensor_id): row.sensor_name for row in firsts} == {
+        key: str(place) for key, place in zip(keys, places)
+    }
+
+
+@pytest.mark.parametrize("skew", [{}, FORCED_SKEW], ids=["even", "skewed"])
+def test_the_parents_of_many_batches_are_found_in_small_tasks(spark, steps, skew):
+    rows = [
+        reading(batch_id, pos, observed_property=["flow", "level"][pos % 2], thing_name=f"T{pos}")
+        for batch_id in range(200)
+        for pos in range(4 if batch_id else 400)
+    ]
+    with session_settings(spark, {TASK_ROWS_SETTING: "100", **skew}):
+        parents = entities.parents_per_batch(stage(frame(spark, "readings", rows[::-1])))
+    shared = parents.where("kind <> 'Sensor'")
+    plan = steps(shared)
+    assert any(re.search(r"hashpartitioning\(batch_id#\d+L, 12\)", details) for _, details in plan)
+    names = [name for name, _ in plan]
+    assert names.index("Filter" if skew else "Exchange") < names.index("Sort")
+    assert tuples(shared, "batch_id", "pos", "local_key") == [
+        (batch_id, *first)
+        for batch_id in range(200)
+        for first in [(0, "T0"), (0, "flow"), (1, "level")]
+    ]
+
+
 def test_registering_new_sensors_does_not_sort_the_readings(spark, awkward_folder, out, steps):
     tables = Tables(spark, awkward_folder)
     with watched_staging(registration) as staging:
