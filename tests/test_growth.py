@@ -296,3 +296,16 @@ def test_registering_new_sensors_does_not_sort_the_readings(spark, awkward_folde
     with watched_staging(registration) as staging:
         registration.register_new_sensors(tables.readings, tables.registry, out, LIVE, accepting)
     assert first_holder(steps(staging.call_args_list[0].args[0])) == "HashAggregate"
+
+
+def test_registering_new_sensors_holds_few_readings_though_names_never_repeat(spark, out):
+    tables, found = (ever_renamed(spark, 2_000), frame(spark, "registry", mappings(a="1"))), []
+
+    def register():
+        sensors = registration.register_new_sensors(*tables, out, LIVE, accepting)
+        found.extend(tuples(sensors, "sensor_id", "action"))
+
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert max(shuffled_rows(spark, register)) <= 10
+    assert found == [("a", "kept"), ("b", "registered")]
+    assert tuples(out.log(registration.RESPONSES).read(), "batch_id", "pos") == [(1, 1)] * 4
