@@ -3,6 +3,7 @@
 import re
 import sys
 import uuid
+from collections import Counter
 from operator import length_hint
 from unittest import mock
 
@@ -77,6 +78,17 @@ def ever_renamed(spark, count):
     return frame(spark, "readings", rows[::-1])
 
 
+def fleet(spark, size):
+    """Two readings of each sensor, the later one first, and as many again of sensor s0."""
+    numbers = [*range(size), *[0] * (size // 2)]
+    rows = [
+        reading(batch_id, pos, f"s{number}", sensor_name=f"Gauge {batch_id}.{pos}")
+        for batch_id in (1, 2)
+        for pos, number in enumerate(numbers)
+    ]
+    return stage(frame(spark, "readings", rows[::-1]))
+
+
 def requests(count):
     return pa.record_batch({name: ["text"] * count for name in REQUEST_COLUMNS})
 
@@ -309,3 +321,47 @@ def test_registering_new_sensors_holds_few_readings_though_names_never_repeat(sp
         assert max(shuffled_rows(spark, register)) <= 10
     assert found == [("a", "kept"), ("b", "registered")]
     assert tuples(out.log(registration.RESPONSES).read(), "batch_id", "pos") == [(1, 1)] * 4
+
+
+@pytest.mark.parametrize("skew", [{}, FORCED_SKEW], ids=["even", "skewed"])
+def test_a_large_fleet_is_dealt_to_small_tasks_before_any_holds_it(spark, steps, skew):
+    with session_settings(spark, {TASK_ROWS_SETTING: "100", **skew}):
+        with watched_staging(entities) as staging:
+            firsts = entities.first_descriptions(fleet(spark, 600))
+    places = steps(staging.call_args_list[0].args[0])
+    assert any(re.search(r"hashpartitioning\(sensor_id#\d+, 18\)", text) for _, text in places)
+    names = [name for name, _ in places]
+    assert names.index("Filter" if skew else "Exchange") < names.index("HashAggregate")
+    names = [name for name, _ in steps(firsts)]
+    assert names.index("Exchange") < names.index("Sort") and "HashAggregate" not in names
+    assert max(tuples(firsts.groupBy(F.spark_partition_id()).count(), "count")) <= (150,)
+    assert tuples(firsts, "pos", "sensor_id", "sensor_name") == [
+        (pos, f"s{pos}", f"Gauge 1.{pos}") for pos in range(600)
+    ]
+
+
+@pytest.mark.parametrize("size", [60, 600])
+def test_registering_new_sensors_does_not_describe_the_mapped_ones(spark, out, size):
+    ids = {f"s{number}": str(number) for number in range(2, size)}
+    tables = fleet(spark, size), frame(spark, "registry", mappings(s1="", **ids))
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}), watched_staging(entities) as staging:
+        sensors = registration.register_new_sensors(*tables, out, LIVE, accepting)
+    assert max(call.args[0].count() for call in staging.call_args_list) <= 10
+    assert dict(tuples(sensors, "sensor_id", "action")) == {
+        "s0": "registered", "s1": "registered", **dict.fromkeys(ids, "kept")
+    }
+    answers = out.log(registration.RESPONSES).read().where("kind = 'Datastream'")
+    assert tuples(answers, "local_key", "batch_id", "pos") == [("s0", 1, 0), ("s1", 1, 1)]
+
+
+@pytest.mark.parametrize("filter_bytes", ["0", "1024"])
+@pytest.mark.parametrize("task_rows", ["5", "50", "500"])
+def test_known_sensors_are_left_out_whatever_the_filter_lets_by(spark, task_rows, filter_bytes):
+    readings = fleet(spark, 40).union(frame(spark, "readings", [reading(None, None, None)] * 2))
+    known = spark.sql("SELECT IF(id > 0, 's' || id, NULL) AS sensor_id FROM range(39)")
+    settings = {TASK_ROWS_SETTING: task_rows, FILTER_BYTES_SETTING: filter_bytes}
+    with session_settings(spark, settings):
+        firsts = entities.first_descriptions(readings, known=known.union(known)).collect()
+    assert Counter((row.sensor_id, row.batch_id, row.pos) for row in firsts) == Counter(
+        [(None, None, None), ("s0", 1, 0), ("s39", 1, 39)]
+    )
